@@ -1,12 +1,15 @@
 """Days as the tables spell them: `yyyyMMdd` text, which sorts like the calendar and prunes partitions."""
 
 import re
+from collections import Counter
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_FORMAT = "yyyyMMdd"
+MAX_DAY_BITS = 63
 
 
 def parse_day(day: str) -> date:
@@ -39,6 +42,16 @@ def in_days_up_to(last_day: str, days: int) -> Column:
     return F.col("day").between(shift_day(last_day, 1 - days), last_day)
 
 
+def day_bits(day: Column, days: Sequence[str | None]) -> Column:
+    """A bigint in which bit i says whether `day` is the i-th of `days`, which may repeat."""
+    if len(days) > MAX_DAY_BITS:
+        raise ValueError(f"at most {MAX_DAY_BITS} days can be handled in one pass, not {len(days)}")
+    bits = Counter()
+    for place, listed in enumerate(days):
+        bits[listed] += 1 << place
+    return F.coalesce(*(F.when(day == listed, value) for listed, value in bits.items()), F.lit(0)).cast("bigint")
+
+
 def as_date(day: Column) -> Column:
     """Day text as a date, or null if it is none."""
     return F.try_to_date(day, DAY_FORMAT)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from audiloom.operators.profiles import held_codes
 
-# A model has one weight per code. Beyond this many codes, they are hashed into as many weights.
+# A model has one weight per code. Beyond this many codes no vocabulary is kept: they are hashed, into
+# several times as many slots so that few collide.
 MAX_FEATURES = 2**18
+SLOTS_PER_FEATURE = 16
 
 HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
@@ -25,5 +27,5 @@ def code_vectorizer(profiles: DataFrame) -> Transformer | None:
         return None
     columns = {"inputCol": "segment_list", "outputCol": "features", "binary": True}
     if codes > MAX_FEATURES:
-        return HashingTF(numFeatures=MAX_FEATURES, **columns)
+        return HashingTF(numFeatures=SLOTS_PER_FEATURE * MAX_FEATURES, **columns)
     return CountVectorizer(vocabSize=MAX_FEATURES, **columns).fit(profiles)

@@ -1,62 +1,50 @@
 """Segments that mean something similar to a rule's own, in whichever taxonomy and under whatever label.
 
-A code's meaning is taken from the company it keeps: its vector holds the pointwise mutual information with
-every code that it meets on devices clearly more often than by chance (Levy and Goldberg, "Neural Word Embedding
-as Implicit Matrix Factorization"). Two codes can so be alike without ever sharing a device.
+Meaning is learned from devices and not from words: a code is related to an audience if the audience's devices
+hold it clearly more often than its popularity and their overall activity explain.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiloom.operators.audience_reports import first_per_audience
-from audiloom.operators.cooccurrence import pair_counts
 from audiloom.operators.entries import is_exposed
+from audiloom.operators.profiles import code_holders, held_codes
 from audiloom.operators.rule_reports import keyword_codes, keyword_rules
-from audiloom.operators.rules import rule_codes
-from audiloom.sources.scratch import materialize
+from audiloom.operators.rules import RuleMatcher, rule_codes
 
-# Standard deviations by which two codes must meet more often than expected for it to count.
-MIN_SURPRISE = 3.0
+MIN_SCORE = 1.0
 
 
 def suggest_segments(rules: DataFrame, dictionary: DataFrame, profiles: DataFrame, size: int = 10) -> DataFrame:
-    """For each keyword audience, the `size` most similar codes that it lacks and that its words do not find.
+    """For each keyword audience, the `size` most related codes that it lacks and that its words do not find.
 
-    Rows are (custom_segment, position, segment, label, table_name, similarity), the last a cosine above 0.
+    Rows are (custom_segment, position, segment, label, table_name, shared, lift, score). `shared` counts the
+    members holding the code, `lift` is that over the number expected by chance, and `score` is the excess in
+    standard deviations, damped so that a few chance meetings of a rare code do not count.
     """
     authored = keyword_rules(rules)
-    meetings = _meetings(profiles)
-    own = rule_codes(authored)
-    pooled = own.join(meetings, "segment").groupBy("custom_segment", "context", "chance").agg(F.sum("shared").alias("shared"))
-    audiences = _unit_vectors(pooled, "custom_segment").withColumnRenamed("weight", "audience_weight")
-    similarity = F.round(F.sum(F.col("weight") * F.col("audience_weight")), 9).alias("similarity")
+    members = RuleMatcher(authored).matches(profiles).select("scode", "custom_segment").distinct()
+    member_codes = held_codes(members.join(profiles.select("scode", "segment_list"), "scode"))
+    all_holdings = profiles.agg(F.sum(F.size("segment_list"))).scalar()
+
+    shared, expected = F.col("shared"), F.col("expected")
     candidates = (
-        audiences.join(_unit_vectors(meetings, "segment"), "context")
-        .groupBy("custom_segment", "segment")
-        .agg(similarity)
-        .join(own.unionByName(keyword_codes(authored, dictionary)), ["custom_segment", "segment"], "left_anti")
-    )
-    names = dictionary.where(is_exposed()).groupBy("new_code").agg(F.max(F.struct("segment", "table_name")).alias("entry"))
-    labels = names.select("new_code", "entry.*").toDF("segment", "label", "table_name")
-    best = first_per_audience(candidates, size, F.desc("similarity"), F.col("segment")).join(labels, "segment", "left")
-    return best.select("custom_segment", "position", "segment", "label", "table_name", "similarity")
-
-
-def _meetings(profiles: DataFrame) -> DataFrame:
-    """(segment, context, shared, chance) in both directions; `chance` is the context's share of all meetings."""
-    pairs = materialize(pair_counts(profiles).select("segment_a", "segment_b", "shared"), "code-pairs")
-    both_ways = pairs.union(pairs.select("segment_b", "segment_a", "shared")).toDF("segment", "context", "shared")
-    total = both_ways.agg(F.sum("shared")).first()[0] or 1
-    chances = both_ways.groupBy("context").agg((F.sum("shared") / total).alias("chance"))
-    return both_ways.join(chances, "context")
-
-
-def _unit_vectors(meetings: DataFrame, owner: str) -> DataFrame:
-    """(owner, context, weight): the sparse vector of each code or audience, scaled to length 1."""
-    vector, shared, expected = Window.partitionBy(owner), F.col("shared"), F.col("expected")
-    weight = F.log(shared / expected)
-    return (
-        meetings.withColumn("expected", F.sum(shared).over(vector) * F.col("chance"))
-        .where(shared - expected > MIN_SURPRISE * F.sqrt(expected + 1))
-        .select(owner, "context", (weight / F.sqrt(F.sum(weight * weight).over(vector))).alias("weight"))
+        member_codes.groupBy("custom_segment", "segment")
+        .agg(F.count("*").alias("shared"))
+        .join(code_holders(profiles), "segment")
+        .withColumn("member_holdings", F.sum(shared).over(Window.partitionBy("custom_segment")))
+        .withColumn("expected", F.col("member_holdings") / all_holdings * F.col("holders"))
+        .withColumns({"lift": shared / expected, "score": (shared - expected) / F.sqrt(expected + 1)})
+        .where(F.col("score") > MIN_SCORE)
     )
+    known = rule_codes(authored).unionByName(keyword_codes(authored, dictionary))
+    missed = candidates.join(known, ["custom_segment", "segment"], "left_anti")
+    best = first_per_audience(missed, size, F.desc("score"), F.col("segment")).join(_labels(dictionary), "segment")
+    return best.select("custom_segment", "position", "segment", "label", "table_name", "shared", "lift", "score")
+
+
+def _labels(dictionary: DataFrame) -> DataFrame:
+    """(segment, label, table_name) from one exposed entry per code, preferring an entry that has a label."""
+    entries = dictionary.where(is_exposed()).groupBy("new_code").agg(F.max(F.struct("segment", "table_name")).alias("entry"))
+    return entries.select("new_code", "entry.*").toDF("segment", "label", "table_name")

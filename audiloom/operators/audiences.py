@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from audiloom.functions.codes import collect_codes
 from audiloom.functions.days import shift_day
 from audiloom.functions.identity import is_eligible
-from audiloom.operators.rules import active_rules, code_rule_members
+from audiloom.operators.rules import RuleMatcher, active_rules
 from audiloom.operators.stored_queries import QueryRuleRun, RuleOutcome, run_query_rules
 from audiloom.sources.inputs import Inputs
 
@@ -32,8 +32,9 @@ def build_memberships(inputs: Inputs, profiles: DataFrame, run_date: str) -> tup
     `profiles` are those of the evaluation day.
     """
     queries = run_active_queries(inputs, run_date)
-    by_codes = code_rule_members(profiles, active_rules(inputs["segment_rules"], run_date))
-    return by_codes.unionByName(queries.members()).distinct(), queries.rejected
+    by_codes = RuleMatcher(active_rules(inputs["segment_rules"], run_date)).matches(profiles)
+    matches = by_codes.select("scode", "custom_segment", "scode_type").unionByName(queries.matches())
+    return matches.distinct(), queries.rejected
 
 
 def audience_lists(members: DataFrame) -> DataFrame:

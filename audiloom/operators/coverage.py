@@ -16,10 +16,11 @@ COUNT_COLUMNS = {
 
 def source_segment_counts(signals: DataFrame) -> DataFrame:
     """Per device, its distinct exposed codes from each source and from all of them together."""
-    supplied = (F.bool_or(F.col("source") == source).alias(source) for source in COUNT_COLUMNS)
-    per_code = signals.groupBy("scode", "segment").agg(*supplied)
-    counts = (F.count_if(source).alias(column) for source, column in COUNT_COLUMNS.items())
-    return per_code.groupBy("scode").agg(*counts, F.count("*").alias("total_codes"))
+    supplied = (F.collect_set(F.when(F.col("source") == name, F.col("segment"))).alias(name) for name in COUNT_COLUMNS)
+    lists = {column: F.col(name) for name, column in COUNT_COLUMNS.items()}
+    lists["total_codes"] = F.array_distinct(F.concat(*COUNT_COLUMNS))
+    counts = (F.size(codes).cast("bigint").alias(column) for column, codes in lists.items())
+    return signals.groupBy("scode").agg(*supplied).select("scode", *counts)
 
 
 def source_coverage(signals: DataFrame) -> DataFrame:

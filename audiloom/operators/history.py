@@ -1,23 +1,29 @@
-"""How profiles change from day to day."""
+"""How profiles change from day to day.
 
-from pyspark.sql import Column, DataFrame
+History is computed from holdings: (scode, segment, runs) rows, where bit i of `runs` says that the device held
+the code on the i-th of some run dates. The exposed signals of those dates have this shape, and
+`stored_holdings` gives it to published profiles.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.functions.codes import text_array
-from audiloom.functions.days import as_date
+from audiloom.functions.days import day_bits, day_range
+from audiloom.operators.profiles import codes_of_run, held_codes
 
 
-def profile_changes(profiles: DataFrame, old_day: str, new_day: str) -> DataFrame:
-    """(scode, change, added, removed) for the devices whose codes differ between two profile days."""
+def stored_holdings(profiles: DataFrame, run_dates: Sequence[str]) -> DataFrame:
+    """The holdings of some days of a profile table."""
+    days = profiles.where(F.col("day").isin(*run_dates))
+    return held_codes(days.withColumn("runs", day_bits(F.col("day"), run_dates)))
 
-    def codes_on(day: str) -> Column:
-        return F.coalesce(F.max(F.when(F.col("day") == day, F.col("segment_list"))), text_array([]))
 
-    both = (
-        profiles.where(F.col("day").isin(old_day, new_day))
-        .groupBy("scode")
-        .agg(codes_on(old_day).alias("old"), codes_on(new_day).alias("new"))
-    )
+def profile_changes(holdings: DataFrame) -> DataFrame:
+    """(scode, change, added, removed) for the devices whose codes differ between the holdings' two run dates."""
+    both = holdings.groupBy("scode").agg(codes_of_run(0).alias("old"), codes_of_run(1).alias("new"))
     return both.where(F.col("old") != F.col("new")).select(
         "scode",
         F.when(F.size("old") == 0, "new").when(F.size("new") == 0, "gone").otherwise("changed").alias("change"),
@@ -26,6 +32,24 @@ def profile_changes(profiles: DataFrame, old_day: str, new_day: str) -> DataFram
     )
 
 
+def segment_periods(holdings: DataFrame, first_date: str, last_date: str) -> DataFrame:
+    """Condense the holdings of consecutive run dates into the unbroken periods in which a device held a code."""
+    run_dates = day_range(first_date, last_date)
+    dates = text_array(run_dates)
+    # A '1' or '0' per date, the first date first, with a '0' before and after: each period lies in '01...10'.
+    calendar = F.concat(F.lit("0"), F.reverse(F.bin(F.bit_or("runs"))), F.lit("0"))
+    start = F.col("start")
+    last = F.position(F.lit("10"), "calendar", start) - 1
+    return (
+        holdings.groupBy("scode", "segment")
+        .agg(calendar.alias("calendar"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(len(run_dates)))))
+        .where(F.substring("calendar", start, 2) == "01")
+        .select("scode", "segment", F.element_at(dates, start).alias("valid_from"), F.element_at(dates, last).alias("valid_to"))
+        .withColumn("is_current", F.col("valid_to") == last_date)
+    )
+
+
 def merge_current_profiles(current: DataFrame, profiles: DataFrame) -> DataFrame:
     """Merge profile days into a table of each device's newest profile, with `first_day` and `last_day`.
 
@@ -42,19 +66,3 @@ def merge_current_profiles(current: DataFrame, profiles: DataFrame) -> DataFrame
         F.max("last_day").alias("last_day"),
     )
     return merged.select("scode", "newest.*", "first_day", "last_day")
-
-
-def segment_periods(holdings: DataFrame, current_day: str) -> DataFrame:
-    """Condense (scode, segment, day) rows into the unbroken periods in which a device held a code.
-
-    Within a period, a day's date less its place among the days is constant, which identifies the period.
-    """
-    days = holdings.groupBy("scode", "segment").agg(F.sort_array(F.collect_set("day")).alias("days"))
-    periods = (
-        days.select("scode", "segment", F.posexplode("days").alias("place", "day"))
-        .groupBy("scode", "segment", F.date_sub(as_date(F.col("day")), F.col("place")))
-        .agg(F.min("day").alias("valid_from"), F.max("day").alias("valid_to"))
-    )
-    return periods.select(
-        "scode", "segment", "valid_from", "valid_to", (F.col("valid_to") == current_day).alias("is_current")
-    )

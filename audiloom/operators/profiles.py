@@ -1,6 +1,8 @@
 """Profiles: one row per device and day, (scode, segment_list, day, scode_type)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.functions.codes import collect_codes
@@ -8,7 +10,7 @@ from audiloom.functions.days import in_days_up_to
 from audiloom.functions.identity import device_id_type, is_eligible, is_excluded
 from audiloom.operators.dictionary import code_exposure
 from audiloom.operators.frames import broadcast_if_small
-from audiloom.operators.signals import SignalPolicy, activity_codes, exposed_signals, snapshot_codes, source_codes
+from audiloom.operators.signals import SignalPolicy, activity_codes, exposed_signals, source_codes
 from audiloom.sources.inputs import Inputs
 
 
@@ -27,19 +29,23 @@ def build_profiles(
     signals = exposed_signals(source_codes(inputs, run_date, policy=policy), dictionary).select("scode", "segment")
     if members is not None:
         signals = signals.unionByName(audience_signals(members))
-    return collect_profiles(signals.withColumn("day", F.lit(run_date)))
+    return collect_profiles(signals, run_date)
 
 
 def build_profile_days(
-    inputs: Inputs, dictionary: DataFrame, run_dates: list[str], policy: SignalPolicy = SignalPolicy()
+    inputs: Inputs, dictionary: DataFrame, run_dates: Sequence[str], policy: SignalPolicy = SignalPolicy()
 ) -> DataFrame:
-    """The profiles of several run dates, without audiences, from one scan of each source."""
-    return collect_profiles(exposed_signals(source_codes(inputs, *run_dates, policy=policy), dictionary))
+    """The profiles of several run dates, without audiences, from one scan of each source and one shuffle."""
+    signals = exposed_signals(source_codes(inputs, *run_dates, policy=policy), dictionary)
+    by_date = (part for number, date in enumerate(run_dates) for part in (F.lit(date), codes_of_run(number)))
+    devices = signals.groupBy("scode").agg(F.create_map(*by_date).alias("by_date"))
+    days = devices.select("scode", F.explode("by_date").alias("day", "segment_list"))
+    return _as_profiles(days.where(F.size("segment_list") > 0))
 
 
-def build_snapshot_profiles(inputs: Inputs, dictionary: DataFrame, run_date: str) -> DataFrame:
-    """The part of a run date's profiles that comes from the four snapshots, and so lasts for days."""
-    return collect_profiles(exposed_signals(snapshot_codes(inputs, run_date), dictionary))
+def codes_of_run(number: int) -> Column:
+    """Aggregate over the signals of several run dates: the list of codes on the date with that number."""
+    return collect_codes(F.when(F.bit_get("runs", F.lit(number)) == 1, F.col("segment")))
 
 
 def audience_signals(members: DataFrame) -> DataFrame:
@@ -48,10 +54,10 @@ def audience_signals(members: DataFrame) -> DataFrame:
     return usable.select("scode", F.col("custom_segment").alias("segment"))
 
 
-def collect_profiles(signals: DataFrame) -> DataFrame:
-    """Gather (day, scode, segment) rows into profiles."""
-    lists = signals.groupBy("scode", "day").agg(collect_codes(F.col("segment")).alias("segment_list"))
-    return lists.select("scode", "segment_list", "day", device_id_type(F.col("scode")).alias("scode_type"))
+def collect_profiles(signals: DataFrame, day: str) -> DataFrame:
+    """Gather (scode, segment) rows into the profiles of `day`."""
+    lists = signals.groupBy("scode").agg(collect_codes(F.col("segment")).alias("segment_list"))
+    return _as_profiles(lists.withColumn("day", F.lit(day)))
 
 
 def held_codes(profiles: DataFrame) -> DataFrame:
@@ -70,16 +76,17 @@ def flag_devices(profiles: DataFrame, devices: DataFrame, flag: str) -> DataFram
     return profiles.join(listed, "scode", "left").fillna({flag: False})
 
 
-def merge_signals(signals: DataFrame) -> DataFrame:
+def merge_signals(signals: DataFrame, day: str) -> DataFrame:
     """Unfiltered profiles from translated signals: hidden codes, untyped ids and empty lists are all there."""
-    return collect_profiles(signals.where(~is_excluded(F.col("scode"))))
+    return collect_profiles(signals.where(~is_excluded(F.col("scode"))), day)
 
 
 def restrict_to_exposed(profiles: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Reduce profiles to typed devices and exposed codes. A device without any such code drops out."""
     exposed = code_exposure(dictionary).where("exposed").select(F.col("new_code").alias("segment"))
     held = held_codes(profiles.where(F.col("scode_type").isNotNull()))
-    return collect_profiles(held.join(broadcast_if_small(exposed), "segment", "left_semi"))
+    kept = held.join(broadcast_if_small(exposed), "segment", "left_semi")
+    return _as_profiles(kept.groupBy("scode", "day").agg(collect_codes(F.col("segment")).alias("segment_list")))
 
 
 def activity_lookback(activity: DataFrame, dictionary: DataFrame, last_day: str, days: int = 7) -> DataFrame:
@@ -89,3 +96,7 @@ def activity_lookback(activity: DataFrame, dictionary: DataFrame, last_day: str,
     return seen_on.select(
         "scode", "segment", F.size("days").cast("bigint").alias("active_days"), F.array_max("days").alias("last_day")
     )
+
+
+def _as_profiles(lists: DataFrame) -> DataFrame:
+    return lists.select("scode", "segment_list", "day", device_id_type(F.col("scode")).alias("scode_type"))

@@ -76,7 +76,8 @@ def buyer_totals(events: DataFrame) -> DataFrame:
         valid_purchases(events)
         .groupBy("scode")
         .agg(
-            F.max("day").alias("last_day"),
+            # A maximum of numbers keeps this a hash aggregation; one of text would sort all purchases.
+            F.max(F.col("day").try_cast("int")).cast("string").alias("last_day"),
             F.count("*").alias("purchases"),
             F.sum(spend_amount(F.col("price"))).alias("spend"),
         )

@@ -1,14 +1,17 @@
-"""Signals: what the activity log and the four snapshots say about each device."""
+"""Signals: what the activity log and the four snapshots say about each device.
+
+Every source is first brought into one shape, its source codes: (day, source, origin, scode, namespace, code).
+`source` is the table, and `origin` also tells the two maps of `activity` apart. A row without codes leaves one
+null code, so that its device is not lost. A join with the dictionary then turns source codes into segments.
+"""
 
-from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.functions.codes import text_array
-from audiloom.functions.days import shift_day
+from audiloom.functions.days import day_bits, shift_day
 from audiloom.functions.identity import is_eligible
 from audiloom.operators.dictionary import GLOBAL_NAMESPACE, exposed_lookup
 from audiloom.operators.entries import CARRIER_NAMESPACE, CATEGORY_NAMESPACE
@@ -18,17 +21,19 @@ from audiloom.operators.snapshots import snapshot_days
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import SNAPSHOT_TABLES
 
+SOURCES = ("activity", *SNAPSHOT_TABLES)
 UNKNOWN_ADDRESS = "0"
 
 
 @dataclass(frozen=True)
 class SignalPolicy:
-    """How source rows are read.
+    """Which sources are read, and how.
 
     By default brand keys share the category namespace, so a brand whose key equals a category's also gets that
     category; and a persona row with one null list counts as broken and gives nothing.
     """
 
+    sources: tuple[str, ...] = SOURCES
     brand_namespace: str = CATEGORY_NAMESPACE
     null_list_as_empty: bool = False
 
@@ -46,7 +51,7 @@ def activity_codes(activity: DataFrame, policy: SignalPolicy = SignalPolicy()) -
 
 def persona_codes(persona: DataFrame, policy: SignalPolicy = SignalPolicy()) -> DataFrame:
     """The source codes of persona rows: their interests and their app use."""
-    lists = [F.col("ic_segment_list"), F.col("apc_segment_list")]
+    lists = ["ic_segment_list", "apc_segment_list"]
     if policy.null_list_as_empty:
         lists = [F.coalesce(codes, F.array()) for codes in lists]
     return _one_row_per_code(persona, "persona", F.concat(*lists))
@@ -55,7 +60,7 @@ def persona_codes(persona: DataFrame, policy: SignalPolicy = SignalPolicy()) ->
 def location_codes(locations: DataFrame) -> DataFrame:
     """The source codes of location rows: home and workplace, where known."""
     places = (
-        F.concat(F.lit(prefix), F.nullif(F.col(column), F.lit(UNKNOWN_ADDRESS)))
+        F.concat(F.lit(prefix), F.nullif(column, F.lit(UNKNOWN_ADDRESS)))
         for prefix, column in ((HOME_PREFIX, "home_address"), (WORK_PREFIX, "work_address"))
     )
     return _one_row_per_code(locations, "locations", F.array(*places))
@@ -71,52 +76,53 @@ def carrier_codes(carriers: DataFrame) -> DataFrame:
     return _one_row_per_code(carriers, "carriers", F.array("pred_carrier"), CARRIER_NAMESPACE)
 
 
-def snapshot_codes(inputs: Inputs, *run_dates: str, policy: SignalPolicy = SignalPolicy()) -> DataFrame:
-    """The source codes of the four snapshots in force on each run date, with the run date as `day`."""
-    tables = {name: inputs[name] for name in SNAPSHOT_TABLES}
-    in_force = {name: _rows_for(tables[name], days) for name, days in snapshot_days(tables, run_dates).items()}
-    return union_all(
-        [
-            persona_codes(in_force["persona"], policy),
-            location_codes(in_force["locations"]),
-            prediction_codes(in_force["predictions"]),
-            carrier_codes(in_force["carriers"]),
-        ]
-    )
-
-
 def source_codes(inputs: Inputs, *run_dates: str, policy: SignalPolicy = SignalPolicy()) -> DataFrame:
-    """All that a run reads, untranslated: the previous day's activity and the snapshots in force.
+    """All that the given runs read: the activity of the day before each, and the snapshots in force on it.
 
-    Rows are (day, source, origin, scode, namespace, code), with the run date as `day`. `source` is the table
-    and `origin` tells its two maps apart. A row without codes leaves a null code, so its device is not lost.
-    Each table is scanned once, however many run dates there are.
+    A snapshot that serves several runs is read once. The added column `runs` has bit i set in the rows that
+    the i-th run date reads.
     """
-    activity = _rows_for(inputs["activity"], {run_date: shift_day(run_date, -1) for run_date in run_dates})
-    return activity_codes(activity, policy).unionByName(snapshot_codes(inputs, *run_dates, policy=policy))
+    readers = {
+        "activity": partial(activity_codes, policy=policy),
+        "persona": partial(persona_codes, policy=policy),
+        "locations": location_codes,
+        "predictions": prediction_codes,
+        "carriers": carrier_codes,
+    }
+    days_read = snapshot_days({name: inputs[name] for name in policy.sources if name in SNAPSHOT_TABLES}, run_dates)
+    days_read["activity"] = {run_date: shift_day(run_date, -1) for run_date in run_dates}
+
+    def read(source: str) -> DataFrame:
+        day, days = F.col("day"), days_read[source]
+        codes = readers[source](inputs[source].where(day.isin(sorted(set(days.values())))))
+        return codes.withColumn("runs", day_bits(day, [days.get(run_date) for run_date in run_dates]))
+
+    return union_all(map(read, policy.sources))
 
 
 def translated_signals(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(day, source, scode, segment) for every id, with hidden and unknown global codes left in.
+    """Source codes with their `segment`, for every id and with hidden and unknown global codes left in.
 
     `segment` is null where a row had no code, or a code that no exposed entry translates.
     """
     is_global = F.col("namespace") == GLOBAL_NAMESPACE
     translations = broadcast_if_small(exposed_lookup(dictionary).where(~is_global))
-    segment = F.when(is_global, F.nullif(F.col("code"), F.lit(""))).otherwise(F.col("segment"))
     joined = codes.where(F.col("scode").isNotNull()).join(translations, ["namespace", "code"], "left")
-    return joined.select("day", "source", "scode", segment.alias("segment"))
+    return joined.withColumn("segment", F.when(is_global, F.nullif("code", F.lit(""))).otherwise(F.col("segment")))
 
 
 def exposed_signals(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(day, source, scode, segment) for eligible ids and exposed codes: what profiles are made of."""
+    """Source codes with their `segment`, for eligible ids and exposed codes: what profiles are made of."""
     eligible = codes.where(is_eligible(F.col("scode")))
-    joined = eligible.join(broadcast_if_small(exposed_lookup(dictionary)), ["namespace", "code"])
-    return joined.select("day", "source", "scode", "segment")
+    return eligible.join(broadcast_if_small(exposed_lookup(dictionary)), ["namespace", "code"])
 
 
 def _one_row_per_code(
-    rows: DataFrame, source: str, codes: Column, namespace: Column | str = GLOBAL_NAMESPACE, origin: Column | None = None
+    rows: DataFrame,
+    source: str,
+    codes: Column,
+    namespace: Column | str = GLOBAL_NAMESPACE,
+    origin: Column | None = None,
 ) -> DataFrame:
     return rows.select(
         "day",
@@ -126,14 +132,3 @@ def _one_row_per_code(
         F.lit(namespace).alias("namespace"),
         F.explode_outer(codes.cast("array<string>")).alias("code"),
     )
-
-
-def _rows_for(table: DataFrame, day_by_run_date: Mapping[str, str]) -> DataFrame:
-    """The rows that each run date reads, with the run date in place of their own day."""
-    readers = defaultdict(list)
-    for run_date, day in day_by_run_date.items():
-        readers[day].append(run_date)
-    if not readers:
-        return table.where(F.lit(False))
-    run_dates = F.coalesce(*(F.when(F.col("day") == day, text_array(dates)) for day, dates in readers.items()))
-    return table.where(F.col("day").isin(*readers)).withColumn("day", F.explode(run_dates))

@@ -7,6 +7,7 @@ only profiles that share a signature are compared.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,17 @@ from audiloom.operators.frames import SaltedSide, broadcast_if_small, union_all
 from audiloom.operators.profiles import code_holders, held_codes
 from audiloom.sources.scratch import materialize
 
-# Codes per signature, by the length of a pair's shorter profile. Wider signatures are more selective, but a
-# long profile would have too many of them.
-SIGNATURE_WIDTHS = {3: (1, 24), 2: (25, 96), 1: (97, 2**31 - 1)}
+
+class Tier(NamedTuple):
+    """Pairs whose shorter profile has `shortest` to `longest` codes are found by signatures of `width` codes."""
+
+    width: int
+    shortest: int
+    longest: int
+
+
+# Wider signatures are more selective, but a long profile would have too many of them.
+TIERS = (Tier(3, 1, 24), Tier(2, 25, 96), Tier(1, 97, 2**31 - 1))
 
 
 def similar_devices(profiles: DataFrame, min_jaccard: Fraction = Fraction(3, 4), min_codes: int = 10) -> DataFrame:
@@ -34,7 +43,7 @@ def similar_devices(profiles: DataFrame, min_jaccard: Fraction = Fraction(3, 4),
     with_itself = distinct.where(F.col("count") > 1).select(
         "profile", F.col("profile").alias("partner"), F.lit(1.0).alias("jaccard")
     )
-    alike = _similar_profiles(distinct, min_jaccard).unionByName(with_itself)
+    alike = _similar_profiles(distinct, min_jaccard, min_codes).unionByName(with_itself)
 
     holders = SaltedSide(devices.select("profile", "scode"), "profile", spread_by="scode")
     half = holders.join(alike).select(F.col("partner").alias("profile"), F.col("scode").alias("other"), "jaccard")
@@ -49,11 +58,13 @@ def _rarest_first(distinct: DataFrame, holders: DataFrame) -> DataFrame:
     return materialize(ranked.groupBy("profile", "count").agg(codes.alias("codes")), "distinct-profiles")
 
 
-def _similar_profiles(distinct: DataFrame, threshold: Fraction) -> DataFrame:
+def _similar_profiles(distinct: DataFrame, threshold: Fraction, min_codes: int) -> DataFrame:
     """(profile, partner, jaccard), once for each pair of different profiles that reaches the threshold."""
     # Of a pair's codes, the shorter profile has a greater share in common than the longer one.
-    shorter = _signatures(distinct, common_share=2 * threshold / (1 + threshold), stretch=Fraction(1))
-    longer = _signatures(distinct, common_share=threshold, stretch=1 / threshold)
+    shorter_share = 2 * threshold / (1 + threshold)
+    tiers = _tiers(shorter_share, min_codes)
+    shorter = union_all(_signatures(distinct, tier, shorter_share, tier.longest) for tier in tiers)
+    longer = union_all(_signatures(distinct, tier, threshold, int(tier.longest / threshold)) for tier in tiers)
     length, partner_length = F.col("length"), F.col("partner_length")
     in_order = (length < partner_length) | ((length == partner_length) & (F.col("profile") < F.col("partner")))
     candidates = (
@@ -74,28 +85,27 @@ def _similar_profiles(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _signatures(distinct: DataFrame, common_share: Fraction, stretch: Fraction) -> DataFrame:
-    """(profile, length, signature) for each way in which the codes that it has in common with another can begin.
+def _tiers(common_share: Fraction, min_codes: int) -> list[Tier]:
+    """The usual tiers, and one of single codes for profiles too short to be sure of a full signature in common."""
+    too_short = int((max(tier.width for tier in TIERS) - 1) / common_share)
+    return [tier for tier in (Tier(1, 1, too_short), *TIERS) if tier.longest >= min_codes]
 
-    A profile takes part in a width if it is up to `stretch` times as long as those that the width is meant for.
-    """
-    length = F.size("codes")
-    spare = length - _ceil_share(length, common_share)
 
-    def of_width(width: int, shortest: int, longest: int) -> DataFrame:
-        rows = distinct.where(length.between(shortest, int(longest * stretch))).select(
-            "profile", length.alias("length"), F.lit(width).alias("signature"), F.slice("codes", 1, spare + width).alias("rest")
+def _signatures(distinct: DataFrame, tier: Tier, common_share: Fraction, longest: int) -> DataFrame:
+    """(profile, length, signature) for each way in which a common part of that share of a profile can begin."""
+    length = F.size("codes")
+    front = F.slice("codes", 1, length - _ceil_share(length, common_share) + tier.width)
+    rows = distinct.where(length.between(tier.shortest, longest)).select(
+        "profile", length.alias("length"), F.lit(tier.width).alias("signature"), front.alias("rest")
+    )
+    for _ in range(tier.width):
+        rows = rows.select("*", F.posexplode("rest").alias("place", "code")).select(
+            "profile",
+            "length",
+            F.xxhash64("signature", "code").alias("signature"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
-        for _ in range(width):
-            rows = rows.select("*", F.posexplode("rest").alias("place", "code")).select(
-                "profile",
-                "length",
-                F.xxhash64("signature", "code").alias("signature"),
-                F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-            )
-        return rows.drop("rest")
-
-    return union_all(of_width(width, *lengths) for width, lengths in SIGNATURE_WIDTHS.items())
+    return rows.drop("rest")
 
 
 def _ceil_share(count: Column, share: Fraction) -> Column:

@@ -26,24 +26,20 @@ def snapshot_days(tables: Mapping[str, DataFrame], run_dates: Sequence[str]) ->
     Knowing the days lets later scans prune by literals. Recent partitions are searched first, and the rest of
     a table's history only if it has nothing there.
     """
-    recent = F.col("day") >= shift_day(min(run_dates), -RECENT_DAYS)
-    days = _greatest_days(tables, run_dates, recent)
-    stale = {name: table for name, table in tables.items() if min(run_dates) not in days[name]}
-    if stale:
-        for name, older in _greatest_days(stale, run_dates, ~recent).items():
-            days[name] = older | days[name]
-    return days
-
-
-def _greatest_days(
-    tables: Mapping[str, DataFrame], run_dates: Sequence[str], period: Column
-) -> dict[str, dict[str, str]]:
-    day = F.col("day")
+    due, recent = F.col("day") <= max(run_dates), F.col("day") >= shift_day(min(run_dates), -RECENT_DAYS)
+    days = _distinct_days(tables, due & recent)
+    stale = {name: table for name, table in tables.items() if all(day > min(run_dates) for day in days[name])}
+    days |= _distinct_days(stale, due)
+    return {
+        name: {run_date: day for day in sorted(known) for run_date in run_dates if day <= run_date}
+        for name, known in days.items()
+    }
+
+
+def _distinct_days(tables: Mapping[str, DataFrame], period: Column) -> dict[str, list[str]]:
+    """Each table's days within `period`, in one job. The calendar bounds what is collected."""
+    if not tables:
+        return {}
     rows = union_all(table.select(F.lit(name).alias("source"), "day") for name, table in tables.items())
-    per_table = (
-        rows.where(period & (day <= max(run_dates)))
-        .groupBy("source")
-        .agg(*(F.max(F.when(day <= run_date, day)).alias(run_date) for run_date in run_dates))
-    )
-    found = {row.source: {date: row[date] for date in run_dates if row[date]} for row in per_table.collect()}
-    return {name: found.get(name, {}) for name in tables}
+    found = rows.where(period).distinct().collect()
+    return {name: [row.day for row in found if row.source == name] for name in tables}

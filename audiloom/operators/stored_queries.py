@@ -8,19 +8,20 @@ call whatever the session can, so only trusted authors should be able to store r
 import logging
 import re
 import threading
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiloom.functions.days import parse_day
 from audiloom.functions.identity import device_id_type, is_eligible
-from audiloom.operators.frames import broadcast_if_small, union_all
+from audiloom.operators.frames import union_all
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.literals import literal_table
 from audiloom.sources.scratch import materialize
@@ -30,9 +31,12 @@ log = logging.getLogger(__name__)
 DAY_PLACEHOLDER = "{day}"
 QUERIES_PER_JOB = 32
 
-# SQLSTATE classes that blame the query: unsupported feature, cardinality violation, data exception,
-# constraint violation, syntax or naming error, and an error that the query raises itself.
-QUERY_FAULTS = ("0A", "21", "22", "23", "42", "P0")
+# Errors that blame the query. The SQLSTATE classes are: unsupported feature, cardinality violation, data
+# exception, constraint violation, syntax or naming error, and an error that the query raises itself. Some
+# functions report a bad value by a plain Java exception.
+QUERY_FAULT = re.compile(
+    r"SQLSTATE: (0A|21|22|23|42|P0)|\b(Arithmetic|NumberFormat|DateTime|DateTimeParse|PatternSyntax)Exception\b"
+)
 
 _RULE_SCHEMA = "custom_segment string, day string, query_id int, problem string"
 _RESULT_SCHEMA = "query_id int, scode string, row_count bigint"
@@ -63,12 +67,21 @@ class QueryRuleRun:
     def rejected(self) -> list[RuleOutcome]:
         return [outcome for outcome in self.outcomes if outcome.problem]
 
+    def matches(self) -> DataFrame:
+        """(scode, custom_segment, scode_type), once per rule text. Ids need not be eligible, only non-null."""
+        audiences = defaultdict(set)
+        for outcome in self.outcomes:
+            audiences[outcome.query_id].add(outcome.custom_segment)
+        by_query = F.lit([sorted(audiences[query_id]) for query_id in sorted(audiences)]).cast("array<array<string>>")
+        return self.results.where(F.col("scode").isNotNull()).select(
+            "scode",
+            F.explode(by_query[F.col("query_id")]).alias("custom_segment"),
+            device_id_type(F.col("scode")).alias("scode_type"),
+        )
+
     def members(self) -> DataFrame:
-        """Distinct (scode, custom_segment, scode_type). Ids need not be eligible, only non-null."""
-        audiences = broadcast_if_small(self._rules().select("query_id", "custom_segment"))
-        members = self.results.where(F.col("scode").isNotNull()).join(audiences, "query_id")
-        distinct = members.select("scode", "custom_segment").distinct()
-        return distinct.withColumn("scode_type", device_id_type(F.col("scode")))
+        """The distinct matches, with the versions of each audience united."""
+        return self.matches().distinct()
 
     def report(self) -> DataFrame:
         """One row per rule row: what it yields if it is accepted, and otherwise why it is not."""
@@ -80,12 +93,9 @@ class QueryRuleRun:
         per_query = self.results.groupBy("query_id").agg(*(total.alias(name) for name, total in totals.items()))
         accepted = F.col("problem").isNull()
         counts = (F.when(accepted, F.coalesce(name, F.lit(0))).alias(name) for name in totals)
-        rules = self._rules().join(per_query, "query_id", "left")
+        rules = literal_table(self.results.sparkSession, self.outcomes, _RULE_SCHEMA).join(per_query, "query_id", "left")
         return rules.select("custom_segment", "day", accepted.alias("accepted"), *counts, "problem")
 
-    def _rules(self) -> DataFrame:
-        return literal_table(self.results.sparkSession, self.outcomes, _RULE_SCHEMA)
-
 
 def run_query_rules(rules: DataFrame, inputs: Inputs, day: str) -> QueryRuleRun:
     """Run the given rule rows for `day`. A rejected rule is logged, adds nothing and does not stop the others.
@@ -105,10 +115,11 @@ def run_query_rules(rules: DataFrame, inputs: Inputs, day: str) -> QueryRuleRun:
 
     results, failures = _execute(plans)
     problems |= failures
-    run = QueryRuleRun(
-        [RuleOutcome(row.custom_segment, row.day, query_ids[row.query], problems.get(query_ids[row.query])) for row in rows],
-        union_all(results) if results else literal_table(inputs.spark, [], _RESULT_SCHEMA),
-    )
+    outcomes = [
+        RuleOutcome(audience, stored_on, query_ids[text], problems.get(query_ids[text]))
+        for audience, stored_on, text in rows
+    ]
+    run = QueryRuleRun(outcomes, union_all(results) if results else literal_table(inputs.spark, [], _RESULT_SCHEMA))
     for outcome in run.rejected:
         log.warning("rejected the query of %s stored on %s: %s", outcome.custom_segment, outcome.day, outcome.problem)
     return run
@@ -163,10 +174,11 @@ def _blaming_the_query() -> Iterator[None]:
     """
     try:
         yield
+    except AnalysisException as error:
+        raise RejectedQueryError(str(error).strip().splitlines()[0]) from error
     except (PySparkException, Py4JJavaError) as error:
-        for line in str(error).splitlines():
-            state = re.search(r"SQLSTATE: (\w{5})", line)
-            if state and state[1].startswith(QUERY_FAULTS):
+        for line in f"{type(error).__name__}: {error}".splitlines():
+            if QUERY_FAULT.search(line):
                 raise RejectedQueryError(line.strip()) from error
         raise
 

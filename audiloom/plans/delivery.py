@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from audiloom.operators.audiences import audience_lists, membership_changes
+from audiloom.functions.days import shift_day
+from audiloom.operators.audiences import audience_lists, membership_changes, membership_day
 from audiloom.operators.history import merge_current_profiles
-from audiloom.sources.schemas import AUDIENCE_CHANGES, AUDIENCE_LISTS, CURRENT_PROFILES
+from audiloom.sources.schemas import AUDIENCE_CHANGES, AUDIENCE_LISTS, CURRENT_PROFILES, MEMBERS, PROFILES
 from audiloom.sources.warehouse import Warehouse
 
 
+def deliver(warehouse: Warehouse, run_date: str) -> None:
+    """Bring all three delivery tables up to a finished run. After the very first run, every member is an add."""
+    day = membership_day(run_date)
+    members, profiles = warehouse.read_day(MEMBERS, day), warehouse.read_day(PROFILES, run_date)
+    publish_audience_lists(warehouse, members, day)
+    export_audience_changes(warehouse, warehouse.read_day(MEMBERS, shift_day(day, -1), missing_ok=True), members, day)
+    upsert_current_profiles(warehouse, profiles)
+
+
 def publish_audience_lists(warehouse: Warehouse, members: DataFrame, day: str) -> None:
     """Publish one membership day as one list of audiences per device."""
     warehouse.replace_day(AUDIENCE_LISTS, day, audience_lists(members))

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from audiloom.functions.days import in_days_up_to
+from audiloom.functions.days import in_days_up_to, shift_day
 from audiloom.operators.sketches import activity_sketches, period_reach, profile_sketches, rule_reach
-from audiloom.sources.schemas import ACTIVITY_SKETCHES, PROFILE_SKETCHES
+from audiloom.sources.inputs import Inputs
+from audiloom.sources.schemas import ACTIVITY_SKETCHES, DICTIONARY, PROFILE_SKETCHES, PROFILES
 from audiloom.sources.warehouse import Warehouse
 
 
+def publish_sketches(warehouse: Warehouse, inputs: Inputs, run_date: str) -> None:
+    """Sketch the activity that a finished run read and the profiles that it published."""
+    activity = inputs["activity"].where(in_days_up_to(shift_day(run_date, -1), 1))
+    publish_activity_sketches(warehouse, activity, warehouse.read_day(DICTIONARY, run_date))
+    publish_profile_sketches(warehouse, warehouse.read_day(PROFILES, run_date), run_date)
+
+
 def publish_activity_sketches(warehouse: Warehouse, activity: DataFrame, dictionary: DataFrame) -> None:
     """Store a sketch per segment for each day in `activity`, replacing those days."""
     warehouse.replace_days(ACTIVITY_SKETCHES, activity_sketches(activity, dictionary))

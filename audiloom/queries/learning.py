@@ -11,11 +11,13 @@ from audiloom.models.recommendations import recommend_categories
 from audiloom.models.suggestions import suggest_segments
 from audiloom.operators.audiences import evaluation_day
 from audiloom.operators.dictionary import build_dictionary
-from audiloom.operators.profiles import build_profiles
+from audiloom.operators.profiles import collect_profiles
 from audiloom.operators.purchases import repeat_buyers
 from audiloom.operators.rules import active_rules
+from audiloom.operators.signals import SignalPolicy, activity_codes, exposed_signals, source_codes
 from audiloom.queries.common import RUN_DATE, profiles_on, stored_profiles_on
 from audiloom.sources.inputs import Inputs
+from audiloom.sources.schemas import SNAPSHOT_TABLES
 from audiloom.sources.scratch import materialize
 
 
@@ -56,10 +58,16 @@ def category_recommendations(spark: SparkSession, data_dir: str, run_date: str =
 def related_segment_suggestions(
     spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, size: int = 10
 ) -> DataFrame:
-    """For each active keyword audience, codes of similar meaning that its keywords miss."""
+    """For each active keyword audience, codes of similar meaning that its keywords miss.
+
+    A day of browsing says little about most products, so the profiles are widened by the week's activity.
+    """
     inputs = Inputs(spark, data_dir)
-    dictionary = build_dictionary(inputs)
-    profiles = materialize(build_profiles(inputs, dictionary, run_date), "profiles")
+    dictionary = materialize(build_dictionary(inputs), "dictionary")
+    week = activity_codes(inputs["activity"].where(in_days_up_to(shift_day(run_date, -1), 7)))
+    snapshots = source_codes(inputs, run_date, policy=SignalPolicy(sources=SNAPSHOT_TABLES))
+    signals = exposed_signals(week.unionByName(snapshots.drop("runs")), dictionary)
+    profiles = materialize(collect_profiles(signals, run_date), "profiles")
     return suggest_segments(active_rules(inputs["segment_rules"], run_date), dictionary, profiles, size)
 
 

@@ -35,9 +35,7 @@ BASE_PROFILES_SQL = sql.as_profiles(sql.holdings(), RUN_DATE)
 
 def device_signals(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Every id's codes by source, from the previous day's activity and the four snapshots in force."""
-    inputs = Inputs(spark, data_dir)
-    signals = translated_signals(source_codes(inputs, run_date), build_dictionary(inputs))
-    return signals.select("source", "scode", "segment").dropna().distinct()
+    return _all_signals(Inputs(spark, data_dir), run_date).select("source", "scode", "segment").dropna().distinct()
 
 
 DEVICE_SIGNALS_SQL = sql.signals()
@@ -46,7 +44,7 @@ DEVICE_SIGNALS_SQL = sql.signals()
 def merged_signals(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """All that is known about each device before hidden codes and untyped ids are removed."""
     inputs = Inputs(spark, data_dir)
-    merged = merge_signals(translated_signals(source_codes(inputs, run_date), build_dictionary(inputs)))
+    merged = merge_signals(_all_signals(inputs, run_date), run_date)
     code_count = F.size("segment_list").cast("bigint").alias("code_count")
     return with_joined_segments(merged.select("scode", "segment_list", code_count, "scode_type"))
 
@@ -70,7 +68,7 @@ def profiles_under_edition(
     It shows which codes stored profiles would lose if the pinned edition were moved on.
     """
     inputs = Inputs(spark, data_dir)
-    merged = merge_signals(translated_signals(source_codes(inputs, run_date), build_dictionary(inputs)))
+    merged = merge_signals(_all_signals(inputs, run_date), run_date)
     return with_joined_segments(restrict_to_exposed(merged, build_dictionary(inputs, category_edition=edition)))
 
 
@@ -83,8 +81,7 @@ PROFILES_UNDER_EDITION_SQL = sql.as_profiles(
 
 def source_segment_counts(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Per device, how many profile codes each source supplies."""
-    inputs = Inputs(spark, data_dir)
-    return coverage.source_segment_counts(exposed_signals(source_codes(inputs, run_date), build_dictionary(inputs)))
+    return coverage.source_segment_counts(_kept_signals(Inputs(spark, data_dir), run_date))
 
 
 SOURCE_SEGMENT_COUNTS_SQL = f"""
@@ -101,8 +98,7 @@ FROM ({sql.kept_signals()}) GROUP BY scode
 
 def source_coverage(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Profiles counted by the combination of sources that feeds them."""
-    inputs = Inputs(spark, data_dir)
-    return coverage.source_coverage(exposed_signals(source_codes(inputs, run_date), build_dictionary(inputs)))
+    return coverage.source_coverage(_kept_signals(Inputs(spark, data_dir), run_date))
 
 
 SOURCE_COVERAGE_SQL = f"""
@@ -128,8 +124,7 @@ WHERE day BETWEEN '20230725' AND '20230731' AND {sql.eligible("scode")} GROUP BY
 
 def profile_changes(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """What changed in each profile since the previous day, for incremental delivery."""
-    inputs, days = Inputs(spark, data_dir), [shift_day(run_date, -1), run_date]
-    changes = history.profile_changes(build_profile_days(inputs, build_dictionary(inputs), days), *days)
+    changes = history.profile_changes(_kept_signals(Inputs(spark, data_dir), shift_day(run_date, -1), run_date))
     return changes.withColumns({name: joined(F.col(name)) for name in ("added", "removed")})
 
 
@@ -146,8 +141,9 @@ GROUP BY scode HAVING added <> '' OR removed <> ''
 
 def segment_history(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, days: int = 7) -> DataFrame:
     """A week of daily profiles, condensed into the periods in which each device held each code."""
-    inputs, run_dates = Inputs(spark, data_dir), day_range(shift_day(run_date, 1 - days), run_date)
-    return history.segment_periods(held_codes(build_profile_days(inputs, build_dictionary(inputs), run_dates)), run_date)
+    first_date = shift_day(run_date, 1 - days)
+    holdings = _kept_signals(Inputs(spark, data_dir), *day_range(first_date, run_date))
+    return history.segment_periods(holdings, first_date, run_date)
 
 
 _WEEK_OF_HOLDINGS = " UNION ALL ".join(
@@ -180,3 +176,11 @@ SELECT scode, arg_max(segments, day) AS segments, scode_type, min(day) AS first_
 FROM ({" UNION ALL ".join(sql.as_profiles(sql.holdings(day), day) for day in day_range("20230729", RUN_DATE))})
 GROUP BY scode, scode_type
 """
+
+
+def _all_signals(inputs: Inputs, run_date: str) -> DataFrame:
+    return translated_signals(source_codes(inputs, run_date), build_dictionary(inputs))
+
+
+def _kept_signals(inputs: Inputs, *run_dates: str) -> DataFrame:
+    return exposed_signals(source_codes(inputs, *run_dates), build_dictionary(inputs))

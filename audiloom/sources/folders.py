@@ -1,17 +1,19 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can write to."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    spark: SparkSession
+    path: str
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def qualified(self) -> "Folder":
         """The same folder under its absolute path, with the file system's scheme."""

@@ -2,6 +2,9 @@
 
 import hashlib
 import re
+import secrets
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,9 @@ from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import Table
 
 PUBLISHED = "_PUBLISHED"
+BEGUN_DAYS = "_begun_days"
 VERSION_PREFIX = "version-"
+COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class UnpublishedDayError(RuntimeError):
@@ -33,6 +38,7 @@ class Warehouse:
         self.database = database or f"audiloom_{hashlib.sha256(self._root.path.encode()).hexdigest()[:16]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"{self.database!r} is not a database name")
+        self._opened: dict[Table, Folder] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self._root.path)}")
 
     def name(self, table: Table) -> str:
@@ -43,26 +49,19 @@ class Warehouse:
         return self._current_version(table) is not None
 
     def create(self, table: Table) -> Folder:
-        """Create the table if the catalog lacks it, taking in any files it already has. Returns its folder."""
-        stored = self._current_version(table)
-        folder = stored or self._next_version(table)
-        if stored is None:
+        """Create the table if it is absent, taking in any files that it already has. Returns its folder."""
+        folder = self._current_version(table)
+        if folder is None:
+            folder = self._next_version(table)
             folder.mark(PUBLISHED)
-        if not self.spark.catalog.tableExists(self.name(table)):
-            partitioning = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
-            # Static overwriting, whatever the session prefers, is what lets `replace_day` clear a whole day.
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING {table.file_format} "
-                f"OPTIONS (partitionOverwriteMode 'static') {partitioning} LOCATION {_quoted(folder.path)}"
-            )
-            if stored is not None:
-                self.register_partitions(table)
+        if self._opened.get(table) != folder:
+            self._declare(table, folder)
+            self._opened[table] = folder
         return folder
 
     def register_partitions(self, table: Table) -> None:
         """Make partitions that were written by path visible to table reads. Repeating it changes nothing."""
-        if table.partitions:
-            self.spark.catalog.recoverPartitions(self.name(table))
+        self.spark.catalog.recoverPartitions(self.name(table))
 
     def read(self, table: Table) -> DataFrame:
         """All rows of the table, through the catalog."""
@@ -71,8 +70,11 @@ class Warehouse:
 
     def read_day(self, table: Table, day: str, missing_ok: bool = False) -> DataFrame:
         """A day that `replace_day` finished. With `missing_ok`, a day that was never begun gives no rows."""
-        folder = self._day_folder(table, day)
-        if not folder.is_marked(PUBLISHED) and (folder.exists() or not missing_ok):
+        parse_day(day)
+        version = self.create(table)
+        folder = version / f"day={day}"
+        begun = folder.exists() or (version / BEGUN_DAYS).is_marked(day)
+        if not folder.is_marked(PUBLISHED) and (begun or not missing_ok):
             raise UnpublishedDayError(f"day {day} of {table.name} is not published; run the step that writes it")
         return self.spark.table(self.name(table)).where(F.col("day") == day)
 
@@ -81,17 +83,15 @@ class Warehouse:
 
         The overwrite takes the day's marker with it, so a write that stops midway leaves the day unpublished.
         """
-        folder = self._day_folder(table, day)
-        columns = [name for name in table.columns if name != "day"]
-        arranged = rows.select(*columns)
+        parse_day(day)
+        version = self.create(table)
+        arranged = rows.select(*(name for name in table.columns if name != "day"))
         if table.rebalance:
             # Each small partition is gathered in one file, and each large one is spread over many tasks.
             arranged = arranged.hint("rebalance", *table.partitions[1:])
-        partition = ", ".join([f"day = '{day}'", *table.partitions[1:]])
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({partition}) SELECT * FROM {{rows}}", rows=arranged
-        )
-        folder.mark(PUBLISHED)
+        (version / BEGUN_DAYS).mark(day)
+        self._insert("OVERWRITE", table, [f"day = '{day}'", *table.partitions[1:]], arranged)
+        (version / f"day={day}").mark(PUBLISHED)
 
     def replace_days(self, table: Table, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, and no others, in a table partitioned by day alone."""
@@ -102,7 +102,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows and leave the stored ones as they are."""
         self.create(table)
-        rows.select(*table.columns).write.insertInto(self.name(table))
+        self._insert("INTO", table, table.partitions, rows.select(*table.columns))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may derive from the table itself, which stays intact on failure."""
@@ -114,14 +114,38 @@ class Warehouse:
         """Drop the table, if there is one, and create it anew without rows."""
         self._switch_to(table, self._next_version(table))
 
+    def _insert(self, mode: str, table: Table, partition: Sequence[str], rows: DataFrame) -> None:
+        # Static overwriting, whatever the session prefers, is what clears a whole day. An attempt number of its
+        # own keeps the commit from taking along the task files that a killed write has left behind.
+        options = f"'partitionOverwriteMode' = 'static', '{COMMIT_ATTEMPT}' = '{secrets.randbits(31)}'"
+        self.spark.sql(
+            f"INSERT {mode} {self.name(table)} WITH ({options}) PARTITION ({', '.join(partition)}) TABLE {{rows}}",
+            rows=rows,
+        )
+
     def _switch_to(self, table: Table, version: Folder) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
         version.mark(PUBLISHED)
         self.create(table)
 
-    def _day_folder(self, table: Table, day: str) -> Folder:
-        parse_day(day)
-        return self.create(table) / f"day={day}"
+    def _declare(self, table: Table, folder: Folder) -> None:
+        """Point the catalog at `folder`. Dropping an external table leaves its files alone."""
+        name = self.name(table)
+        if self.spark.catalog.tableExists(name):
+            details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+            location = unquote(details["Location"])
+            if details["Type"] != "EXTERNAL" or not location.startswith(unquote(f"{self._root.path}/")):
+                raise ValueError(f"{name} belongs to another warehouse, at {location}")
+            # A metastore has followed other writers, which a session's own catalog has not.
+            if location == unquote(folder.path) and self.spark.conf.get("spark.sql.catalogImplementation") == "hive":
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        partitioning = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
+        self.spark.sql(
+            f"CREATE TABLE {name} ({table.schema}) USING {table.file_format} "
+            f"{partitioning} LOCATION {_quoted(folder.path)}"
+        )
+        if table.partitions and folder.names(f"{table.partitions[0]}="):
+            self.register_partitions(table)
 
     def _current_version(self, table: Table) -> Folder | None:
         home = self._root / table.name

@@ -1,10 +1,11 @@
 """DuckDB over a folder of input tables, as an independent way to the expected results."""
 
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from audiloom.functions.days import day_range
 from audiloom.sources.schemas import INPUT_SCHEMAS
@@ -19,6 +20,15 @@ SPARK_TYPES = {
 }
 
 
+class Result(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+
+def fetch(frame: DataFrame) -> Result:
+    return Result(frame.dtypes, frame.collect())
+
+
 def connect(data_dir: str):
     """A connection with the input tables, and with what each stored query yields for each day that runs bind."""
     connection = duckdb.connect()
@@ -37,11 +47,11 @@ def connect(data_dir: str):
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection, statement: str) -> None:
+def assert_matches_sql(result: Result, connection, statement: str) -> None:
     """Columns, types and rows, repeats included, must be those of the statement."""
     expected = connection.sql(statement)
     assert result.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-    actual_rows, expected_rows = _in_order(result.collect()), _in_order(expected.fetchall())
+    actual_rows, expected_rows = _in_order(result.rows), _in_order(expected.fetchall())
     assert len(actual_rows) == len(expected_rows)
     for actual, wanted in zip(actual_rows, expected_rows):
         assert actual == [pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in wanted]
