@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--warehouse", required=True, help="the folder of published tables")
     publishing.add_argument("--database", help="the catalog database of the published tables")
     publishing.add_argument("--brand-file", help="read the brand entries from this CSV file")
-    publishing.add_argument("--targets-from", nargs=2, metavar=("JDBC_URL", "TABLE"), help="read targets from a database")
+    publishing.add_argument("--targets-from", nargs=2, metavar=("URL", "TABLE"), help="read the targets over JDBC")
     publishing.add_argument("--stored-events", action="store_true", help="read the events that load-events has stored")
 
     dated = argparse.ArgumentParser(add_help=False, parents=[publishing])
@@ -146,7 +146,9 @@ def _add_keyword_audience(spark: SparkSession, args: argparse.Namespace) -> None
     """Register an audience of the codes that some words find in the date's published dictionary."""
     _, warehouse = _open(spark, args)
     dictionary = warehouse.read_day(DICTIONARY, args.date)
-    authoring.register_keyword_audience(warehouse, dictionary, args.audience, args.words, args.date, args.way, args.sign)
+    authoring.register_keyword_audience(
+        warehouse, dictionary, args.audience, args.words, args.date, way=args.way, sign=args.sign
+    )
 
 
 def _add_query_audience(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,45 +1,42 @@
 """Groups of devices with similar profiles, as candidate audiences."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiloom.models.features import code_vectorizer
-from audiloom.operators.frames import broadcast_if_small
-from audiloom.operators.profiles import held_codes
+from audiloom.models.groups import best_group, by_group, initial_groups, item_totals, with_fits
+from audiloom.operators.frames import cached_by_device
 from audiloom.sources.scratch import materialize
 
 
-def cluster_devices(profiles: DataFrame, clusters: int = 12, iterations: int = 12, seed: int = 1) -> DataFrame:
+def cluster_devices(profiles: DataFrame, clusters: int = 12, passes: int = 3) -> DataFrame:
     """(scode, code_count, cluster_id, distance) by k-means on profiles scaled to unit length.
 
-    `distance` is the squared distance from the mean of the device's group: small for its typical members.
+    `distance` is the squared distance from the mean of the device's final group: small for typical members.
     """
-    devices = profiles.select("scode", "segment_list", F.size("segment_list").cast("bigint").alias("code_count"))
-    vectorizer = code_vectorizer(devices)
-    if vectorizer is None:
-        return devices.select("scode", "code_count", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    vectors = Normalizer(inputCol="features", outputCol="unit").transform(vectorizer.transform(devices))
-    k_means = KMeans(featuresCol="unit", predictionCol="cluster_id", k=clusters, maxIter=iterations, seed=seed)
-    assigned = k_means.fit(vectors).transform(vectors).select(*devices.columns, "cluster_id")
-    return _with_distances(materialize(assigned, "device-clusters"))
+    with cached_by_device(profiles.select("scode", F.col("segment_list").alias("items"))) as devices:
+        assigned = initial_groups(devices, clusters)
+        for _ in range(passes):
+            compared = _with_closeness(devices, assigned, clusters)
+            assigned = compared.select("scode", "items", best_group(F.col("closeness")).alias("group"))
+        assigned = materialize(assigned, "device-clusters")
+    return _with_closeness(assigned, assigned, clusters).select(
+        "scode",
+        F.size("items").cast("bigint").alias("code_count"),
+        F.col("group").alias("cluster_id"),
+        F.greatest(1 - F.col("closeness")[F.col("group")], F.lit(0.0)).alias("distance"),
+    )
 
 
-def _with_distances(assigned: DataFrame) -> DataFrame:
-    """Distances from the true group means, which the fitted centres miss by the last reassignment.
+def _with_closeness(devices: DataFrame, assigned: DataFrame, clusters: int) -> DataFrame:
+    """Add `closeness`: per group of `assigned`, 1 less the device's squared distance from the group's mean.
 
-    For a unit vector x and a mean m, the squared distance is 1 - 2 x.m + m.m, and x.m needs only the codes held.
+    For a unit vector x and a mean m that is 2 x.m - m.m, and x.m involves only the codes that the device holds.
     """
-    entries = held_codes(assigned).withColumn("value", 1 / F.sqrt("code_count"))
-    sums = entries.groupBy("cluster_id", "segment").agg(F.sum("value").alias("total"))
-    means = sums.join(assigned.groupBy("cluster_id").count(), "cluster_id").select(
-        "cluster_id", "segment", (F.col("total") / F.col("count")).alias("mean")
-    )
-    with_norms = means.withColumn("norm", F.sum(F.col("mean") ** 2).over(Window.partitionBy("cluster_id")))
-    distance = 1 - 2 * F.sum(F.col("value") * F.col("mean")) + F.max("norm")
-    return (
-        entries.join(broadcast_if_small(materialize(with_norms, "cluster-means")), ["cluster_id", "segment"])
-        .groupBy("scode", "code_count", "cluster_id")
-        .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
-    )
+    entry = 1 / F.sqrt(F.size("items"))
+    # A device's squared entries add up to 1, so their total over a group is its number of devices.
+    totals = item_totals(assigned, entries=entry, squares=entry * entry)
+    means = totals.withColumn("mean", F.col("entries") / F.sum("squares").over(Window.partitionBy("group")))
+    mean = F.col("mean")
+    norms = F.lit(means.agg(by_group(mean * mean, clusters)).first()[0]).cast("array<double>")
+    fitted = with_fits(devices, means.groupBy("item").agg(by_group(mean, clusters).alias("weights")), clusters)
+    return fitted.withColumn("closeness", F.zip_with("fits", norms, lambda fit, norm: 2 * entry * fit - norm))

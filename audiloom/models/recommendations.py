@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiloom.functions.identity import is_eligible
-from audiloom.operators.frames import broadcast_if_small, cached_by_device
+from audiloom.models.groups import best_group, by_group, initial_groups, item_totals, with_fits
+from audiloom.operators.frames import broadcast_if_small, cached_by_device, spread
 from audiloom.operators.ranking import with_rows_before
 from audiloom.sources.scratch import materialize
 
@@ -16,68 +17,52 @@ from audiloom.sources.scratch import materialize
 def recommend_categories(history: DataFrame, size: int = 10, tastes: int = 24, passes: int = 3) -> DataFrame:
     """(scode, position, category_key, score): each eligible device's best `size` categories not yet browsed.
 
-    `history` holds activity rows. Groups start as the holders of the `tastes` most browsed categories. Each
-    pass then moves every device to the group under which its history is likeliest.
+    `history` holds activity rows. Each pass moves every device to the one of `tastes` groups under which its
+    history is likeliest.
     """
     browsed = history.where(is_eligible(F.col("deviceid"))).select(
-        F.col("deviceid").alias("scode"), F.explode(F.map_keys("category_map")).alias("category_key")
+        F.col("deviceid").alias("scode"), F.explode(F.map_keys("category_map")).alias("item")
     )
-    per_device = browsed.groupBy("scode").agg(F.collect_set("category_key").alias("seen"))
-    with cached_by_device(per_device) as devices:
-        assigned = _by_leading_category(devices, tastes)
+    with cached_by_device(browsed.groupBy("scode").agg(F.sort_array(F.collect_set("item")).alias("items"))) as devices:
+        assigned = initial_groups(devices, tastes)
         for _ in range(passes):
-            assigned = _by_likelihood(devices, _category_chances(assigned, tastes), tastes)
+            log_chances = F.transform("chances", lambda chance: F.log(chance)).alias("weights")
+            fitted = with_fits(devices, _chances(assigned, tastes).select("item", log_chances), tastes)
+            assigned = fitted.select("scode", "items", best_group(F.col("fits")).alias("group"))
         assigned = materialize(assigned, "taste-groups")
-    return _best_unseen(assigned, _category_chances(assigned, tastes), size)
+    return _best_unseen(assigned, _chances(assigned, tastes), size)
 
 
-def _seen(devices: DataFrame) -> DataFrame:
-    return devices.withColumn("category_key", F.explode("seen")).drop("seen")
-
-
-def _by_leading_category(devices: DataFrame, tastes: int) -> DataFrame:
-    """Give each device the `taste` of the least common leading category it has seen, or null if it saw none."""
-    popular = _seen(devices).groupBy("category_key").count().orderBy(F.desc("count"), "category_key").take(tastes)
-    matches = (F.when(F.array_contains("seen", row.category_key), taste) for taste, row in enumerate(popular))
-    return devices.withColumn("taste", F.array_max(F.array(*matches).cast("array<int>")))
-
-
-def _category_chances(assigned: DataFrame, tastes: int) -> DataFrame:
-    """(category_key, chances): the category's share of the browsing in each group.
+def _chances(assigned: DataFrame, tastes: int) -> DataFrame:
+    """(item, chances): the category's share of the browsing in each group.
 
     Every share is averaged with the overall one, so a category that a group has not met yet is still possible.
     """
-    in_group = [F.count_if(F.col("taste") == taste).alias(f"group_{taste}") for taste in range(tastes)]
-    counts = materialize(_seen(assigned).groupBy("category_key").agg(F.count("*").alias("overall"), *in_group), "tastes")
-    names = counts.columns[1:]
-    totals = counts.agg(*map(F.sum, names)).first()
-    overall, *shares = (F.col(name) / (total or 1) for name, total in zip(names, totals))
-    return counts.select("category_key", F.array(*((share + overall) / 2 for share in shares)).alias("chances"))
-
-
-def _by_likelihood(devices: DataFrame, chances: DataFrame, tastes: int) -> DataFrame:
-    weights = chances.select("category_key", F.transform("chances", lambda chance: F.log(chance)).alias("weights"))
-    fits = (
-        _seen(devices)
-        .join(broadcast_if_small(weights), "category_key")
-        .groupBy("scode")
-        .agg(F.array(*(F.sum(F.col("weights")[taste]) for taste in range(tastes))).alias("fits"))
+    totals, holders = item_totals(assigned, holders=F.lit(1)), F.col("holders")
+    overall, in_groups = F.sum(holders), by_group(holders, tastes)
+    all_browsing, group_browsing = totals.agg(overall, in_groups).first()
+    counts = totals.groupBy("item").agg((overall / all_browsing).alias("share"), in_groups.alias("holders"))
+    chances = F.zip_with(
+        "holders",
+        F.lit([total or 1 for total in group_browsing]),
+        lambda in_group, total: (in_group / total + F.col("share")) / 2,
     )
-    best = (F.array_position("fits", F.array_max("fits")) - 1).cast("int")
-    return devices.join(fits.select("scode", best.alias("taste")), "scode")
+    return counts.select("item", chances.alias("chances"))
 
 
 def _best_unseen(assigned: DataFrame, chances: DataFrame, size: int) -> DataFrame:
     """Walk down the group's ranking. At most its seen categories are skipped, which bounds the walk exactly."""
     categories = chances.count()
-    scores = chances.select("category_key", F.posexplode("chances").alias("taste", "score"))
-    ranking = with_rows_before(scores, F.col("taste"), F.desc("score"), F.col("category_key")).drop("taste")
-    top = F.col("taste").cast("bigint") * categories
-    places = F.sequence(top, top + F.least(F.size("seen") + size, F.lit(categories)) - 1)
+    scores = chances.select("item", F.posexplode("chances").alias("group", "score"))
+    ranking = with_rows_before(scores, F.col("group"), F.desc("score"), F.col("item")).drop("group")
+    top = F.col("group").cast("bigint") * categories
+    places = F.sequence(top, top + F.least(F.size("items") + size, F.lit(categories)) - 1)
     unseen = (
-        assigned.withColumn("rows_before", F.explode(places))
+        spread(assigned, "scode")
+        .withColumn("rows_before", F.explode(places))
         .join(broadcast_if_small(ranking), "rows_before")
-        .where(~F.array_contains("seen", F.col("category_key")))
+        .where(~F.array_contains("items", F.col("item")))
     )
     position = F.row_number().over(Window.partitionBy("scode").orderBy("rows_before")).alias("position")
-    return unseen.select("scode", position, "category_key", "score").where(F.col("position") <= size)
+    numbered = unseen.select("scode", position, F.col("item").alias("category_key"), "score")
+    return numbered.where(F.col("position") <= size)

@@ -46,5 +46,6 @@ def suggest_segments(rules: DataFrame, dictionary: DataFrame, profiles: DataFram
 
 def _labels(dictionary: DataFrame) -> DataFrame:
     """(segment, label, table_name) from one exposed entry per code, preferring an entry that has a label."""
-    entries = dictionary.where(is_exposed()).groupBy("new_code").agg(F.max(F.struct("segment", "table_name")).alias("entry"))
+    chosen = F.max(F.struct("segment", "table_name")).alias("entry")
+    entries = dictionary.where(is_exposed()).groupBy("new_code").agg(chosen)
     return entries.select("new_code", "entry.*").toDF("segment", "label", "table_name")

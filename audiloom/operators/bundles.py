@@ -33,16 +33,31 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond"),
     so a long chain takes a number of passes that grows with the logarithm of its length.
     """
-    node, root = F.col("node"), F.col("root")
-    lowest = F.least(node, F.min(root).over(Window.partitionBy("node")))
-    both_ways = F.inline(F.array(F.struct(node, root), F.struct(root.alias("node"), node.alias("root"))))
     while True:
         edges = materialize(edges, "bundle-links")
-        neighbours = edges.select(both_ways)
-        # In a forest of stars, a node with a smaller neighbour has no other neighbour.
-        unsettled = neighbours.groupBy("node").agg(((F.min(root) < node) & (F.count("*") > 1)).alias("unsettled"))
-        if unsettled.where("unsettled").isEmpty():
+        neighbours = edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "root"))
+        if _forms_stars(neighbours):
             return edges
-        large_stars = neighbours.withColumn("lowest", lowest).where(root > node).select(root, "lowest").toDF("node", "root")
-        small_stars = large_stars.withColumn("lowest", lowest).select(F.explode(F.array(node, root)), "lowest")
-        edges = small_stars.toDF("node", "root").where(node != root).distinct()
+        edges = _small_star(_large_star(neighbours))
+
+
+def _forms_stars(neighbours: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    unsettled = (F.min("root") < F.col("node")) & (F.count("*") > 1)
+    return neighbours.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+
+
+def _large_star(neighbours: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    larger = _with_lowest(neighbours).where(F.col("root") > F.col("node"))
+    return larger.select("root", "lowest").toDF("node", "root")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    relinked = _with_lowest(edges).select(F.explode(F.array("node", "root")), "lowest").toDF("node", "root")
+    return relinked.where(F.col("node") != F.col("root")).distinct()
+
+
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("lowest", F.least("node", F.min("root").over(Window.partitionBy("node"))))

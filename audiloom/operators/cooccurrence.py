@@ -89,7 +89,8 @@ def _block_products(profiles: DataFrame) -> DataFrame:
             held_back += len(partners)
             if held_back >= OUTPUT_BATCH_ROWS or code == len(names) - 1:
                 first, second, counts = np.concatenate(cells, axis=1)
-                yield pa.record_batch({"segment_a": names.take(first), "segment_b": names.take(second), "shared": counts})
+                columns = {"segment_a": names.take(first), "segment_b": names.take(second), "shared": counts}
+                yield pa.record_batch(columns)
                 cells, held_back = [], 0
 
     def multiply_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

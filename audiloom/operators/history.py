@@ -39,13 +39,14 @@ def segment_periods(holdings: DataFrame, first_date: str, last_date: str) -> Dat
     # A '1' or '0' per date, the first date first, with a '0' before and after: each period lies in '01...10'.
     calendar = F.concat(F.lit("0"), F.reverse(F.bin(F.bit_or("runs"))), F.lit("0"))
     start = F.col("start")
-    last = F.position(F.lit("10"), "calendar", start) - 1
+    valid_from = F.element_at(dates, start).alias("valid_from")
+    valid_to = F.element_at(dates, F.position(F.lit("10"), "calendar", start) - 1).alias("valid_to")
     return (
         holdings.groupBy("scode", "segment")
         .agg(calendar.alias("calendar"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(len(run_dates)))))
         .where(F.substring("calendar", start, 2) == "01")
-        .select("scode", "segment", F.element_at(dates, start).alias("valid_from"), F.element_at(dates, last).alias("valid_to"))
+        .select("scode", "segment", valid_from, valid_to)
         .withColumn("is_current", F.col("valid_to") == last_date)
     )
 

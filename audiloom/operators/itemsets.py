@@ -6,13 +6,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.functions.codes import text_array
+from audiloom.functions.codes import collect_codes, text_array
 from audiloom.operators.cooccurrence import pair_counts
 from audiloom.operators.frames import broadcast_if_small, union_all
 from audiloom.sources.scratch import materialize
 
 
-def frequent_segment_sets(profiles: DataFrame, min_devices: int = 5, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
+def frequent_segment_sets(
+    profiles: DataFrame, min_devices: int = 5, min_share: Fraction = Fraction(1, 200)
+) -> DataFrame:
     """(segment_list, devices) for every set of two or more codes that meets both thresholds, of any size.
 
     Sets grow one code per pass, always from rarer to more common codes, so each is reached once. A working row
@@ -21,28 +23,31 @@ def frequent_segment_sets(profiles: DataFrame, min_devices: int = 5, min_share:
     """
     threshold = max(min_devices, math.ceil(profiles.count() * min_share), 1)
     pairs = materialize(pair_counts(profiles, threshold), "frequent-pairs")
-    by_rarity = F.when(F.col("devices_a") <= F.col("devices_b"), F.array("segment_a", "segment_b")).otherwise(
-        F.array("segment_b", "segment_a")
-    )
-    partners = broadcast_if_small(
-        pairs.groupBy(by_rarity[0].alias("code")).agg(F.sort_array(F.collect_set(by_rarity[1])).alias("allowed"))
-    )
-
+    partners = broadcast_if_small(_commoner_partners(pairs))
     found = [pairs.select(F.array("segment_a", "segment_b").alias("segment_list"), F.col("shared").alias("devices"))]
-    whole = profiles.select(text_array([]).alias("prefix"), F.col("segment_list").alias("options"), F.lit(1).alias("devices"))
-    rows = _extend(whole, partners)
+
+    devices = F.sum("devices").alias("devices")
+    whole_set = F.sort_array(F.array_append("prefix", F.col("code"))).alias("segment_list")
+    unstarted = profiles.select(text_array([]), "segment_list", F.lit(1)).toDF("prefix", "options", "devices")
+    rows = _extend(unstarted, partners)
     while True:
-        merged = _extend(rows, partners).groupBy("prefix", "options").agg(F.sum("devices").alias("devices"))
-        rows = materialize(merged, "set-prefixes")
-        counts = rows.withColumn("code", F.explode("options")).groupBy("prefix", "code").agg(F.sum("devices").alias("devices"))
+        rows = materialize(_extend(rows, partners).groupBy("prefix", "options").agg(devices), "set-prefixes")
+        counts = rows.withColumn("code", F.explode("options")).groupBy("prefix", "code").agg(devices)
         frequent = materialize(counts.where(F.col("devices") >= threshold), "frequent-sets")
         if frequent.isEmpty():
             return union_all(found)
-        found.append(frequent.select(F.sort_array(F.array_append("prefix", F.col("code"))).alias("segment_list"), "devices"))
+        found.append(frequent.select(whole_set, "devices"))
         extensions = frequent.groupBy("prefix").agg(F.collect_set("code").alias("allowed"))
         rows = _keep_allowed(rows.join(broadcast_if_small(extensions), "prefix"))
 
 
+def _commoner_partners(pairs: DataFrame) -> DataFrame:
+    """(code, allowed): for each code, the more common codes with which it forms a frequent pair."""
+    pair = F.array("segment_a", "segment_b")
+    rarer_first = F.when(F.col("devices_a") <= F.col("devices_b"), pair).otherwise(F.reverse(pair))
+    return pairs.groupBy(rarer_first[0].alias("code")).agg(collect_codes(rarer_first[1]).alias("allowed"))
+
+
 def _extend(rows: DataFrame, partners: DataFrame) -> DataFrame:
     """Move each option into the prefix, keeping the options that form a frequent pair with it."""
     chosen = rows.withColumn("code", F.explode("options")).join(partners, "code")

@@ -1,6 +1,6 @@
 """Reports for rule authors. Each takes the rule rows to report on, usually the active ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.functions.codes import code_set
@@ -56,7 +56,8 @@ def code_contribution(rules: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(F.collect_set("segment").alias("matched"))
     )
     counts = (
-        per_member.select("custom_segment", (F.size("matched") == 1).alias("sole"), F.explode("matched").alias("segment"))
+        per_member.withColumn("sole", F.size("matched") == 1)
+        .withColumn("segment", F.explode("matched"))
         .groupBy("custom_segment", "segment")
         .agg(F.count("*").alias("devices"), F.count_if("sole").alias("sole_devices"))
     )
@@ -77,23 +78,20 @@ def keyword_codes(rules: DataFrame, dictionary: DataFrame) -> DataFrame:
 def keyword_refresh(rules: DataFrame, dictionary: DataFrame, profiles: DataFrame) -> DataFrame:
     """How each keyword audience would change if its words were searched in today's dictionary."""
     authored = keyword_rules(rules)
-    found = keyword_codes(authored, dictionary)
     stored, fresh = F.col("stored"), F.col("fresh")
-    both = rule_codes(authored).withColumn("stored", F.lit(True)).unionByName(found.withColumn("stored", F.lit(False)))
-    codes = materialize(
-        both.groupBy("custom_segment", "segment").agg(F.bool_or(stored).alias("stored"), F.bool_or(~stored).alias("fresh")),
-        "refreshed-codes",
-    )
-    code_counts = codes.groupBy("custom_segment").agg(
-        F.count_if(stored).alias("stored_codes"), F.count_if(fresh).alias("fresh_codes")
-    )
-    device_counts = (
-        held_codes(profiles)
-        .join(broadcast_if_small(codes), "segment")
-        .groupBy("scode", "custom_segment")
-        .agg(F.bool_or(stored).alias("stored"), F.bool_or(fresh).alias("fresh"))
-        .groupBy("custom_segment")
-        .agg(F.count_if(stored & fresh).alias("kept"), F.count_if(~stored).alias("gained"), F.count_if(~fresh).alias("lost"))
-    )
+    in_either_set = [F.bool_or(stored).alias("stored"), F.bool_or(fresh).alias("fresh")]
+    listed = rule_codes(authored).withColumns({"stored": F.lit(True), "fresh": F.lit(False)})
+    found = keyword_codes(authored, dictionary).withColumns({"stored": F.lit(False), "fresh": F.lit(True)})
+    both_sets = listed.unionByName(found).groupBy("custom_segment", "segment").agg(*in_either_set)
+    codes = materialize(both_sets, "refreshed-codes")
+
+    code_counts = _counts_per_audience(codes, stored_codes=stored, fresh_codes=fresh)
+    holders = held_codes(profiles).join(broadcast_if_small(codes), "segment")
+    devices = holders.groupBy("scode", "custom_segment").agg(*in_either_set)
+    device_counts = _counts_per_audience(devices, kept=stored & fresh, gained=~stored, lost=~fresh)
     audiences = authored.select("custom_segment").distinct()
     return audiences.join(code_counts, "custom_segment", "left").join(device_counts, "custom_segment", "left").fillna(0)
+
+
+def _counts_per_audience(rows: DataFrame, **conditions: Column) -> DataFrame:
+    return rows.groupBy("custom_segment").agg(*(F.count_if(test).alias(name) for name, test in conditions.items()))

@@ -49,7 +49,8 @@ def similar_devices(profiles: DataFrame, min_jaccard: Fraction = Fraction(3, 4),
     half = holders.join(alike).select(F.col("partner").alias("profile"), F.col("scode").alias("other"), "jaccard")
     # Devices with the same profile meet in both orders, and each meets itself.
     pairs = holders.join(half).where((F.col("jaccard") < 1) | (F.col("scode") < F.col("other")))
-    return pairs.select(F.least("scode", "other").alias("scode_a"), F.greatest("scode", "other").alias("scode_b"), "jaccard")
+    first, second = F.least("scode", "other"), F.greatest("scode", "other")
+    return pairs.select(first.alias("scode_a"), second.alias("scode_b"), "jaccard")
 
 
 def _rarest_first(distinct: DataFrame, holders: DataFrame) -> DataFrame:

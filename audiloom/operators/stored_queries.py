@@ -93,8 +93,9 @@ class QueryRuleRun:
         per_query = self.results.groupBy("query_id").agg(*(total.alias(name) for name, total in totals.items()))
         accepted = F.col("problem").isNull()
         counts = (F.when(accepted, F.coalesce(name, F.lit(0))).alias(name) for name in totals)
-        rules = literal_table(self.results.sparkSession, self.outcomes, _RULE_SCHEMA).join(per_query, "query_id", "left")
-        return rules.select("custom_segment", "day", accepted.alias("accepted"), *counts, "problem")
+        rules = literal_table(self.results.sparkSession, self.outcomes, _RULE_SCHEMA)
+        with_totals = rules.join(per_query, "query_id", "left")
+        return with_totals.select("custom_segment", "day", accepted.alias("accepted"), *counts, "problem")
 
 
 def run_query_rules(rules: DataFrame, inputs: Inputs, day: str) -> QueryRuleRun:
@@ -190,9 +191,8 @@ def _tables_as_views(inputs: Inputs, texts: Sequence[str]) -> Iterator[None]:
     mentioned = " ".join(texts).lower()
     tables = {name: inputs[name] for name in inputs.names if name.lower() in mentioned}
     with _VIEWS_LOCK:
-        shadowed = {
-            name: spark.table(name) for name in tables if catalog.tableExists(name) and catalog.getTable(name).isTemporary
-        }
+        taken = [name for name in tables if catalog.tableExists(name) and catalog.getTable(name).isTemporary]
+        shadowed = {name: spark.table(name) for name in taken}
         try:
             for name, table in tables.items():
                 table.createOrReplaceTempView(name)

@@ -49,8 +49,8 @@ def register_keyword_audience(
     if sign not in (ANY_OF, ALL_OF):
         raise ValueError(f"the sign must be {ANY_OF!r} or {ALL_OF!r}, not {sign!r}")
     codes = search_segments(dictionary, words, way).agg(collect_codes(F.col("new_code")).alias("segment_list"))
-    fields = {"custom_segment": audience, "stat": ACTIVE, "word_list": text_array(words), "segment_sign": sign, "day": day}
-    warehouse.append(SEGMENT_RULES, codes.withColumns({name: F.lit(value) for name, value in fields.items()}))
+    rule = codes.select(F.lit(audience), F.lit(ACTIVE), text_array(words), "segment_list", F.lit(sign), F.lit(day))
+    warehouse.append(SEGMENT_RULES, rule.toDF(*SEGMENT_RULES.columns))
 
 
 def register_query_audience(warehouse: Warehouse, inputs: Inputs, audience: str, query: str, day: str) -> None:

@@ -48,7 +48,9 @@ FROM ({sql.pairs(f"SELECT scode, custom_segment AS segment FROM ({sql.members()}
 """
 
 
-def audience_segment_affinity(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, size: int = 10) -> DataFrame:
+def audience_segment_affinity(
+    spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, size: int = 10
+) -> DataFrame:
     """Each audience described by the segments that are most over-represented among its members."""
     inputs = Inputs(spark, data_dir)
     members = materialize(members_on(inputs, run_date), "members")

@@ -24,7 +24,8 @@ def eligible(column: str) -> str:
 
 def entry_contains(words: Iterable[str], connective: str) -> str:
     quoted = (word.replace("'", "''") for word in words)
-    return f" {connective} ".join(f"(contains(segment, '{word}') OR contains(description, '{word}'))" for word in quoted)
+    tests = (f"(contains(segment, '{word}') OR contains(description, '{word}'))" for word in quoted)
+    return f" {connective} ".join(tests)
 
 
 PLATFORM_TYPE = "CASE lower(platform) WHEN 'ios' THEN 'idfa' WHEN 'ipados' THEN 'idfa' WHEN 'android' THEN 'adid' END"

@@ -47,12 +47,13 @@ def gender_segment_fill(spark: SparkSession, data_dir: str, run_date: str = RUN_
 
 def device_clusters(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, clusters: int = 12) -> DataFrame:
     """Groups of devices with similar profiles, as candidate audiences."""
-    return cluster_devices(stored_profiles_on(Inputs(spark, data_dir), run_date), clusters)
+    return cluster_devices(profiles_on(Inputs(spark, data_dir), run_date), clusters)
 
 
 def category_recommendations(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, size: int = 10) -> DataFrame:
     """The product categories that each device is most likely to browse next for the first time."""
-    return recommend_categories(Inputs(spark, data_dir)["activity"].where(F.col("day") <= evaluation_day(run_date)), size)
+    history = Inputs(spark, data_dir)["activity"].where(F.col("day") <= evaluation_day(run_date))
+    return recommend_categories(history, size)
 
 
 def related_segment_suggestions(

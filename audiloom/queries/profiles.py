@@ -9,13 +9,7 @@ from audiloom.functions.codes import joined
 from audiloom.functions.days import day_range, shift_day
 from audiloom.operators import coverage, history
 from audiloom.operators.dictionary import build_dictionary
-from audiloom.operators.profiles import (
-    activity_lookback,
-    build_profile_days,
-    held_codes,
-    merge_signals,
-    restrict_to_exposed,
-)
+from audiloom.operators.profiles import activity_lookback, build_profile_days, merge_signals, restrict_to_exposed
 from audiloom.operators.signals import exposed_signals, source_codes, translated_signals
 from audiloom.plans.delivery import upsert_current_profiles
 from audiloom.queries import common_sql as sql
@@ -110,7 +104,9 @@ GROUP BY ALL
 """
 
 
-def activity_lookback_segments(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, days: int = 7) -> DataFrame:
+def activity_lookback_segments(
+    spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, days: int = 7
+) -> DataFrame:
     """Category and brand segments kept alive for a week and not one day, with frequency and recency."""
     inputs = Inputs(spark, data_dir)
     return activity_lookback(inputs["activity"], build_dictionary(inputs), shift_day(run_date, -1), days)

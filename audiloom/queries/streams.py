@@ -73,7 +73,8 @@ JOIN ({sql.members()}) USING (scode) GROUP BY ALL
 def stream_activity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's activity segments per day, late rows included."""
     inputs = Inputs(spark, data_dir)
-    return with_joined_segments(_replayed(ActivityProfiles, inputs, materialize(build_dictionary(inputs), "dictionary")))
+    dictionary = materialize(build_dictionary(inputs), "dictionary")
+    return with_joined_segments(_replayed(ActivityProfiles, inputs, dictionary))
 
 
 ACTIVITY_PROFILES_SQL = f"""

@@ -65,7 +65,11 @@ class PurchaseBursts(StreamJob):
         super().__init__(spark, folder)
         self._gap_minutes = gap_minutes
         self._min_count = min_count
-        self._span = {"first_time": F.min("first_time"), "last_time": F.max("last_time"), "purchases": F.sum("purchases")}
+        self._span = {
+            "first_time": F.min("first_time"),
+            "last_time": F.max("last_time"),
+            "purchases": F.sum("purchases"),
+        }
         self._slots = TotalsTable(
             self.folder / "slots",
             "day string, scode string, slot timestamp_ntz, "

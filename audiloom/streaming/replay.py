@@ -20,7 +20,8 @@ def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
     staged, inbox = work / "staged", work / "inbox"
     place = F.col("_metadata.row_index")
     longest_file = (table.select(place.alias("place")).agg(F.max("place")).first()[0] or 0) + 1
-    table.withColumn("delivery", F.floor(place * deliveries / longest_file)).write.partitionBy("delivery").parquet(staged.path)
+    delivery = F.floor(place * deliveries / longest_file)
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged.path)
 
     parts = sorted(staged.names("delivery="), key=lambda name: int(name.removeprefix("delivery=")))
     files = sum(len((staged / name).names("part-")) for name in parts)

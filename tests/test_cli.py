@@ -48,4 +48,5 @@ def test_a_bad_date_is_a_usage_error(places, capsys):
 
 def test_a_query_takes_a_date_and_writes_its_result(spark, places, tmp_path):
     assert main(["query", "snapshot_readiness", *places[:2], "--date", "20230701", "--output", f"{tmp_path}/out"]) == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out").where("chosen"), "source", "day") == {("locations", "20230701")}
+    chosen = spark.read.parquet(f"{tmp_path}/out").where("chosen")
+    assert rows_of(chosen, "source", "day") == {("locations", "20230701")}

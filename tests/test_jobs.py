@@ -77,7 +77,8 @@ def test_a_rerun_mends_a_half_written_day_and_doubles_nothing(spark, job):
 def test_withdrawing_every_rule_empties_the_day(spark, job):
     job.publish_memberships("20230728")
     assert not job.warehouse.read(schemas.MEMBERS).isEmpty()
-    replace(job, inputs=job.inputs.replacing(query_rules=table(spark, "query_rules", []))).publish_memberships("20230728")
+    without_rules = job.inputs.replacing(query_rules=table(spark, "query_rules", []))
+    replace(job, inputs=without_rules).publish_memberships("20230728")
     assert job.warehouse.read(schemas.MEMBERS).isEmpty()
 
 
@@ -130,7 +131,8 @@ def test_delivery_can_be_repeated(spark, warehouse, tmp_path):
         delivery.deliver(warehouse, "20230801")
     changes = rows_of(warehouse.read(schemas.AUDIENCE_CHANGES), "custom_segment", "scode", "action")
     assert changes == {("c1", adid(1), "remove"), ("c2", adid(2), "add")}
-    assert len(list(tmp_path.glob("**/audience_changes/*/day=20230731/custom_segment=*/scode_type=adid/*.parquet"))) == 2
+    files = list(tmp_path.glob("**/audience_changes/*/day=20230731/custom_segment=*/scode_type=adid/*.parquet"))
+    assert len(files) == 2
     assert lists_of(warehouse.read(schemas.AUDIENCE_LISTS)) == {adid(2): ["c1", "c2"], "CID1": ["c2"]}
     assert lists_of(warehouse.read(schemas.CURRENT_PROFILES)) == {adid(2): ["c1", "c2"]}
 
@@ -152,4 +154,5 @@ def test_the_quarantine_keeps_original_values_and_is_replaced_by_a_rerun(spark,
     counts = intake.quarantine_device_ids(warehouse, inputs)
     assert rows_of(counts) == {("activity", "20230731", "missing", 1), ("activity", "20230731", "adid", 1)}
     [row] = warehouse.read(schemas.QUARANTINE).collect()
-    assert (row.source, row.verdict, tuple(row.activity)) == ("activity", "missing", (None, {1: None}, None, "20230731"))
+    assert (row.source, row.verdict) == ("activity", "missing")
+    assert tuple(row.activity) == (None, {1: None}, None, "20230731")

@@ -33,7 +33,9 @@ TOPIC_OF = {adid(number): "abcd"[number % 4] for number in range(400)}
 @pytest.fixture(scope="module")
 def held():
     generator, everything = random.Random(7), sum(TOPICS.values(), [])
-    return {scode: {*generator.sample(TOPICS[topic], 3), generator.choice(everything)} for scode, topic in TOPIC_OF.items()}
+    return {
+        scode: {*generator.sample(TOPICS[topic], 3), generator.choice(everything)} for scode, topic in TOPIC_OF.items()
+    }
 
 
 def is_held_out(scode: str) -> bool:
@@ -57,7 +59,8 @@ def test_propensity_ranks_held_out_buyers_without_seeing_their_outcomes(spark, h
 
 def test_lookalikes_are_the_best_tenth_and_share_the_seeds_topic(spark, held):
     members = [scode for scode, topic in TOPIC_OF.items() if topic == "b"]
-    rows = classifiers.lookalike_audience(profiles_of(spark, held), devices_of(spark, members)).sort("position").collect()
+    audience = classifiers.lookalike_audience(profiles_of(spark, held), devices_of(spark, members))
+    rows = audience.sort("position").collect()
     candidates = {scode for scode in held if scode not in members or is_held_out(scode)}
     assert [row.position for row in rows] == list(range(1, math.ceil(len(candidates) / 10) + 1))
     assert rows == sorted(rows, key=lambda row: (-row.score, row.scode))

@@ -51,10 +51,11 @@ def test_grades_equal_counting_the_worse_buyers(spark):
 
 def test_open_carts_equal_checking_each_cart_against_each_purchase(spark):
     generator, start = random.Random(3), datetime(2023, 7, 29, 23, 58)
+    pick = generator.choice
     ids = [adid(number) for number in range(40)] + [ZERO_ID] * 20
     times = [str(start + timedelta(seconds=20 * step)) for step in range(12)]
     events = [
-        event(generator.choice(ids), name, time=generator.choice([*times, None]), platform=generator.choice(["iOS", None]))
+        event(pick(ids), name, time=pick([*times, None]), platform=pick(["iOS", None]))
         for name in generator.choices(["cart", "purchase", "view"], k=500)
     ]
     open_carts = {}

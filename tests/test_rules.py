@@ -59,8 +59,8 @@ def test_all_rules_at_once_equal_each_rule_alone(spark):
     generator = random.Random(1)
     held = {f"d{number}": set(generator.sample("abcdefgh", generator.randint(1, 6))) for number in range(60)}
     rule_rows = [
-        code_rule(f"c{number % 25}", generator.choices([*"abcdefghz", None], k=number % 5), generator.choice(["and", "or"]))
-        for number in range(40)
+        code_rule(f"c{number % 25}", generator.choices([*"abcdefghz", None], k=number % 5), sign)
+        for number, sign in enumerate(generator.choices(["and", "or"], k=40))
     ]
     members = rules.code_rule_members(profiles_of(spark, held), table(spark, "segment_rules", rule_rows))
     expected = {(scode, audience) for scode, codes in held.items() for audience in matched_by(rule_rows, codes)}
@@ -113,8 +113,13 @@ def test_nested_audiences_reach_the_same_fixed_point_as_a_plain_loop(spark):
 
 
 def test_the_rule_check_puts_each_code_into_its_first_class(spark):
-    dictionary = dictionary_of(spark, entry("x"), entry("x", exposure="no"), entry("h", exposure="no"), entry("c1", exposure=None))
-    rows = [code_rule("c1", ["x", "x", "c1", "h", "?", None]), code_rule("c2", ["x", "h"], "and"), code_rule("c3", None)]
+    hidden = [entry("x", exposure="no"), entry("h", exposure="no"), entry("c1", exposure=None)]
+    dictionary = dictionary_of(spark, entry("x"), *hidden)
+    rows = [
+        code_rule("c1", ["x", "x", "c1", "h", "?", None]),
+        code_rule("c2", ["x", "h"], "and"),
+        code_rule("c3", None),
+    ]
     rule_table = table(spark, "segment_rules", [*rows, rows[0]])
     assert bag(check_code_rules(rule_table, dictionary, rule_table).drop("day")) == {
         ("c1", "any", 1, 1, 1, 1, True): 2,

@@ -12,7 +12,8 @@ DEVICES = "SELECT deviceid AS scode FROM commerce_events"
 
 def run(spark, texts, events=(), day="20230730"):
     rules = table(spark, "query_rules", [query_rule(audience, text) for audience, text in texts.items()])
-    return run_query_rules(rules, Inputs(spark, commerce_events=table(spark, "commerce_events", events).repartition(2)), day)
+    inputs = Inputs(spark, commerce_events=table(spark, "commerce_events", events).repartition(2))
+    return run_query_rules(rules, inputs, day)
 
 
 def test_every_way_of_writing_one_query_is_accepted(spark):
@@ -77,8 +78,9 @@ def test_faulty_rules_are_reported_and_do_not_stop_the_others(spark, caplog):
 def test_unreadable_data_fails_the_run_and_is_not_blamed_on_a_rule(spark, tmp_path):
     # A file that is deliberately not Parquet.
     (tmp_path / "commerce_events.parquet").write_text("made up for the test")
+    rules = table(spark, "query_rules", [query_rule("c", DEVICES)])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        run_query_rules(table(spark, "query_rules", [query_rule("c", DEVICES)]), Inputs(spark, str(tmp_path)), "20230730")
+        run_query_rules(rules, Inputs(spark, str(tmp_path)), "20230730")
 
 
 def test_many_rules_are_split_over_jobs(spark, monkeypatch):

@@ -45,7 +45,12 @@ def test_a_big_spender_is_added_once_per_day(consume):
 
 def test_purchases_add_up_across_batches_for_their_own_day(consume):
     late = event(TWO, day="20200101")
-    deliveries = [[event(ONE), late, late], [event(ONE), event(ONE), event(TWO)], [event(ONE, "view")], [event(ONE), late]]
+    deliveries = [
+        [event(ONE), late, late],
+        [event(ONE), event(ONE), event(TWO)],
+        [event(ONE, "view")],
+        [event(ONE), late],
+    ]
     assert consume(RepeatBuyers, deliveries) == {("20230730", ONE, 4), ("20200101", TWO, 3)}
 
 
@@ -90,7 +95,11 @@ def test_late_activity_adds_to_its_days_list(consume, dictionary):
 
 
 def test_an_all_of_rule_is_completed_across_batches_but_not_across_days(spark, consume, dictionary):
-    rules = [code_rule("pair", ["3041", "3042"], "and"), code_rule("mixed", ["3041", "s"], "and"), code_rule("standing", ["s"])]
+    rules = [
+        code_rule("pair", ["3041", "3042"], "and"),
+        code_rule("mixed", ["3041", "s"], "and"),
+        code_rule("standing", ["s"]),
+    ]
     deliveries = [
         [(ONE, {1: 1}, None, "20230730"), (TWO, {1: 1}, None, "20230730")],
         [(ONE, {2: 1}, None, "20230730"), (TWO, {2: 1}, None, "20230731")],
