@@ -26,7 +26,7 @@ def collect_codes(code: Column) -> Column:
 
 def holds_all(held: Column, wanted: Column) -> Column:
     """Whether `held` has every element of `wanted`; true if nothing is wanted."""
-    return (F.size(wanted) == 0) | (F.size(F.array_except(wanted, held)) == 0)
+    return F.size(F.array_except(wanted, held)) == 0
 
 
 def joined(codes: Column) -> Column:

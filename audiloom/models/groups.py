@@ -37,6 +37,7 @@ def with_fits(devices: DataFrame, weights: DataFrame, groups: int) -> DataFrame:
     """Add `fits`: per group, the sum over the device's items of their (item, weights) rows."""
     sums = (F.sum(F.col("weights")[group]) for group in range(groups))
     weighted = _held_items(devices).join(broadcast_if_small(weights), "item")
+    # Both sides are partitioned by device already, so a merge join moves nothing.
     return devices.hint("merge").join(weighted.groupBy("scode").agg(F.array(*sums).alias("fits")), "scode")
 
 

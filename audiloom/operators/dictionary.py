@@ -32,7 +32,7 @@ def carrier_entries(spark: SparkSession) -> DataFrame:
 
 def brand_entries(brands: DataFrame) -> DataFrame:
     """The ready-made brand entries without their index. Empty cells are null; nothing else is corrected."""
-    return brands.select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in ENTRY_COLUMNS))
+    return brands.select(*ENTRY_COLUMNS).replace("", None)
 
 
 def build_dictionary(

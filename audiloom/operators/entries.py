@@ -7,6 +7,8 @@ An entry maps a taxonomy's own `old_code`, within the namespace `table_name`, to
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from audiloom.sources.schemas import ENTRY_COLUMNS
+
 TARGET_NAMESPACE = "target"
 CATEGORY_NAMESPACE = "category"
 GEO_NAMESPACE = "geo"
@@ -32,14 +34,8 @@ def as_entries(
     exposure: Column | str = EXPOSED,
 ) -> DataFrame:
     """One entry per row of a taxonomy. Codes become text, and nulls stay null."""
-    return rows.select(
-        old_code.cast("string").alias("old_code"),
-        new_code.cast("string").alias("new_code"),
-        label.alias("segment"),
-        F.lit(namespace).alias("table_name"),
-        description.alias("description"),
-        F.lit(exposure).alias("exposure"),
-    )
+    codes = old_code.cast("string"), new_code.cast("string")
+    return rows.select(*codes, label, F.lit(namespace), description, F.lit(exposure)).toDF(*ENTRY_COLUMNS)
 
 
 def path_of(*levels: Column) -> Column:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audiloom.session import shuffle_partitions
 from audiloom.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -33,7 +34,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash `rows` over all shuffle partitions, for steps whose work is far greater than their input's size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 @contextmanager

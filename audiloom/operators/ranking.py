@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from audiloom.sources.literals import literal_table
 from audiloom.sources.scratch import materialize
 
 
@@ -12,13 +13,14 @@ def with_rows_before(rows: DataFrame, *order: Column, weight: Column | None = No
     """Add `rows_before`: the number, or total `weight`, of the rows that come earlier in `order`.
 
     The order must have no ties; group tied rows and pass their number as the weight. Rows are cut into ranges
-    and summed within each, and only one total per range is collected, to offset the later ranges.
+    and summed within each, and only one total per range is collected and broadcast, to offset the later ones.
     """
     weight = F.lit(1) if weight is None else weight
     # Range bounds are sampled, so the ranges are stored before anything relies on them.
     ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
-    totals = dict(ranged.groupBy("range").agg(F.sum(weight)).collect())
-    offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    offset = F.array(*map(F.lit, offsets))[F.col("range")]
+    totals = dict(sorted(ranged.groupBy("range").agg(F.sum(weight)).collect()))
+    starts = zip(totals, accumulate(totals.values(), initial=0))
+    offsets = F.broadcast(literal_table(rows.sparkSession, starts, "range int, range_start bigint"))
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.withColumn("rows_before", offset + F.sum(weight).over(so_far) - weight).drop("range")
+    rows_before = F.col("range_start") + F.sum(weight).over(so_far) - weight
+    return ranged.join(offsets, "range").select(*rows.columns, rows_before.alias("rows_before"))

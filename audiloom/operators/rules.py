@@ -83,17 +83,19 @@ class RuleMatcher:
     """
 
     def __init__(self, rules: DataFrame):
-        codes = code_set(F.col("segment_list"))
-        triggers = F.when(needs_all(), F.slice(codes, 1, 1)).otherwise(codes)
-        index = rules.select(
-            "custom_segment", F.array_except(codes, triggers).alias("also_needed"), F.explode(triggers).alias("trigger")
+        triggers = F.when(F.col("needs_all"), F.slice("codes", 1, 1)).otherwise(F.col("codes"))
+        index = rule_definitions(rules).select(
+            "custom_segment",
+            F.explode(triggers).alias("trigger"),
+            F.when(F.col("needs_all"), F.col("codes")).alias("needed"),
         )
-        self._index = broadcast_if_small(index.distinct())
+        self._index = broadcast_if_small(index)
 
     def matches(self, profiles: DataFrame) -> DataFrame:
         """The rows of `profiles` with each `custom_segment` they match, once for every trigger that they hold."""
         triggered = profiles.withColumn("trigger", F.explode("segment_list")).join(self._index, "trigger")
-        return triggered.where(holds_all(F.col("segment_list"), F.col("also_needed"))).drop("trigger", "also_needed")
+        needed = F.col("needed")
+        return triggered.where(needed.isNull() | holds_all(F.col("segment_list"), needed)).drop("trigger", "needed")
 
 
 def code_rule_members(profiles: DataFrame, rules: DataFrame) -> DataFrame:

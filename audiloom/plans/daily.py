@@ -10,6 +10,7 @@ wrong inputs is mended by running it again.
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,8 +61,7 @@ class DailyJob:
 
     def publish_dictionary(self, run_date: str) -> None:
         """Step 1: merge the taxonomies."""
-        entries = build_dictionary(self.inputs, self.category_edition, self.target_policy)
-        self.warehouse.replace_day(DICTIONARY, run_date, entries)
+        self.warehouse.replace_day(DICTIONARY, run_date, self._entries)
 
     def publish_memberships(self, run_date: str) -> list[RuleOutcome]:
         """Step 2: evaluate the active rules. Returns the query rules that were rejected.
@@ -80,6 +80,10 @@ class DailyJob:
         profiles = build_profiles(self.inputs, dictionary, run_date, members, self.signal_policy)
         self.warehouse.replace_day(PROFILES, run_date, profiles)
 
+    @cached_property
+    def _entries(self) -> DataFrame:
+        return build_dictionary(self.inputs, self.category_edition, self.target_policy)
+
 
 def published_counts(warehouse: Warehouse) -> DataFrame:
     """(output, day, row_count, code_count): the size of every stored day of the three daily tables."""

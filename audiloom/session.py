@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session. The library works on any session; these settings are those of the command line."""
 
 from collections.abc import Mapping
 
@@ -22,3 +22,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session's owner has chosen for wide steps."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -41,14 +41,14 @@ DEVICE_ID_COLUMNS = {"activity": "deviceid", **dict.fromkeys(SNAPSHOT_TABLES, "s
 class Table:
     """A published table. Its schema lists the partition columns last, in their order.
 
-    `rebalance` is for tables with many partitions a day: it spends a shuffle on writing files of even size.
+    `range_keys` are for tables with many partitions a day: rows are shuffled by them to write fewer, even files.
     """
 
     name: str
     schema: str
     file_format: str
     partitions: tuple[str, ...] = ("day",)
-    rebalance: bool = False
+    range_keys: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -61,7 +61,7 @@ MEMBERS = Table(
     "scode string, day string, custom_segment string, scode_type string",
     "orc",
     ("day", "custom_segment", "scode_type"),
-    rebalance=True,
+    range_keys=("custom_segment", "scode_type", "scode"),
 )
 PROFILES = Table(
     "device_profiles",
@@ -80,7 +80,7 @@ AUDIENCE_CHANGES = Table(
     "scode string, action string, day string, custom_segment string, scode_type string",
     "parquet",
     ("day", "custom_segment", "scode_type"),
-    rebalance=True,
+    range_keys=("custom_segment", "scode_type", "scode"),
 )
 CURRENT_PROFILES = Table(
     "current_profiles",

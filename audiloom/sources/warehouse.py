@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from audiloom.functions.days import parse_day
+from audiloom.session import shuffle_partitions
 from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import Table
 
@@ -86,9 +87,9 @@ class Warehouse:
         parse_day(day)
         version = self.create(table)
         arranged = rows.select(*(name for name in table.columns if name != "day"))
-        if table.rebalance:
-            # Each small partition is gathered in one file, and each large one is spread over many tasks.
-            arranged = arranged.hint("rebalance", *table.partitions[1:])
+        if table.range_keys:
+            # In ranges, each small partition is gathered in one file and each large one spreads over many tasks.
+            arranged = arranged.repartitionByRange(shuffle_partitions(self.spark), *table.range_keys)
         (version / BEGUN_DAYS).mark(day)
         self._insert("OVERWRITE", table, [f"day = '{day}'", *table.partitions[1:]], arranged)
         (version / f"day={day}").mark(PUBLISHED)

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import INPUT_SCHEMAS
@@ -30,11 +30,16 @@ class StreamJob(ABC):
         """Process a batch every `interval`, such as '5 minutes'; without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = (self.folder / "checkpoint").path
-        return self.writer(arrivals).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = self.prepare(arrivals).writeStream.foreachBatch(self.process)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     @abstractmethod
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The job's work on the stream, up to its sink."""
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """The part of the work that needs no earlier rows, as a transformation of the stream."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring one batch of prepared rows into the job's tables. Doing so twice must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from audiloom.functions.days import as_day, time_slot
 from audiloom.functions.identity import device_id_type
@@ -12,21 +11,22 @@ from audiloom.streaming.tables import SetTable, TotalsTable
 
 
 class PriceBandMembers(StreamJob):
-    """Adds a device to a day's big-spender audience with its first purchase in the high price band.
-
-    The stream's state is the audience itself, a small part of the log, and the file sink appends exactly once.
-    """
+    """Adds a device to a day's big-spender audience with its first purchase in the high price band."""
 
     source = "commerce_events"
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        members = price_band_purchases(arrivals).select("day", "scode").dropDuplicates()
-        typed = members.withColumn("scode_type", device_id_type(F.col("scode")))
-        return typed.writeStream.format("parquet").partitionBy("day").option("path", (self.folder / "members").path)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._members = SetTable(self.folder / "members", "day string, scode string, scode_type string")
+
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return price_band_purchases(arrivals).select("day", "scode", device_id_type(F.col("scode")).alias("scode_type"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._members.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        stored = self.spark.read.schema("scode string, scode_type string, day string")
-        return stored.parquet((self.folder / "members").path).select("day", "scode", "scode_type")
+        return self._members.read()
 
 
 class RepeatBuyers(StreamJob):
@@ -41,11 +41,11 @@ class RepeatBuyers(StreamJob):
             self.folder / "counts", "day string, scode string, repeat_count bigint", repeat_count=F.sum("repeat_count")
         )
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return valid_purchases(arrivals).select("day", "scode").writeStream.foreachBatch(self.process)
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return valid_purchases(arrivals).select("day", "scode")
 
-    def process(self, purchases: DataFrame, batch_id: int) -> None:
-        self._counts.merge(daily_purchase_counts(purchases), batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._counts.merge(daily_purchase_counts(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read().where(F.col("repeat_count") >= self._min_count)
@@ -77,7 +77,7 @@ class PurchaseBursts(StreamJob):
             **self._span,
         )
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         time = F.col("event_time")
         spans = _by_event_day(arrivals).select(
             "day",
@@ -87,10 +87,10 @@ class PurchaseBursts(StreamJob):
             time.alias("last_time"),
             F.lit(1).alias("purchases"),
         )
-        return spans.writeStream.foreachBatch(self.process)
+        return spans
 
-    def process(self, spans: DataFrame, batch_id: int) -> None:
-        self._slots.merge(self._joined(spans, "day", "scode", "slot"), batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._slots.merge(self._joined(batch, "day", "scode", "slot"), batch_id)
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("scode").orderBy("slot")
@@ -126,11 +126,11 @@ class AudienceConversions(StreamJob):
             buyers=F.sum("buyers"),
         )
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return _by_event_day(arrivals.where(F.col("day") >= self._first_day)).writeStream.foreachBatch(self.process)
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return _by_event_day(arrivals.where(F.col("day") >= self._first_day))
 
-    def process(self, purchases: DataFrame, batch_id: int) -> None:
-        days = self._purchases.add(purchases, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        days = self._purchases.add(batch, batch_id)
         is_new = F.col("batch") == batch_id
         per_buyer = (
             self._purchases.history(days)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from audiloom.functions.codes import code_set, collect_codes, text_array
 from audiloom.functions.identity import device_id_type, is_eligible
@@ -26,12 +25,12 @@ class ActivityProfiles(StreamJob):
             segment_list=code_set(F.flatten(F.collect_list("segment_list"))),
         )
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         signals = translated_signals(activity_codes(arrivals.where(is_eligible(F.col("deviceid")))), self._dictionary)
-        return signals.select("day", "scode", "segment").writeStream.foreachBatch(self.process)
+        return signals.select("day", "scode", "segment")
 
-    def process(self, signals: DataFrame, batch_id: int) -> None:
-        self._merge(signals, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         lists = self._lists.read().where(F.size("segment_list") > 0)
@@ -57,8 +56,8 @@ class RuleMembers(ActivityProfiles):
         self._matcher = RuleMatcher(rules)
         self._members = SetTable(self.folder / "members", "day string, scode string, custom_segment string")
 
-    def process(self, signals: DataFrame, batch_id: int) -> None:
-        active = self._lists.written_by(batch_id, self._merge(signals, batch_id))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        active = self._lists.written_by(batch_id, self._merge(batch, batch_id))
         codes = F.array_union("segment_list", F.coalesce("standing", text_array([])))
         profiles = active.join(self._standing, "scode", "left").withColumn("segment_list", codes)
         self._members.add(self._matcher.matches(profiles), batch_id)
@@ -77,15 +76,14 @@ class LatestLocations(StreamJob):
         self._as_of = as_of
         self._segments = SetTable(self.folder / "segments", "scode string, segment string, day string")
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         due = arrivals if self._as_of is None else arrivals.where(F.col("day") <= self._as_of)
         # Rows without an id or an address are stored too, because they can be all there is of a newer day.
-        segments = location_codes(due).select("scode", F.col("code").alias("segment"), "day")
-        return segments.writeStream.foreachBatch(self.process)
+        return location_codes(due).select("scode", F.col("code").alias("segment"), "day")
 
-    def process(self, segments: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         current_day = max(self._segments.days(), default="")
-        self._segments.add(segments.where(F.col("day") >= current_day), batch_id)
+        self._segments.add(batch.where(F.col("day") >= current_day), batch_id)
 
     def result(self) -> DataFrame:
         return self._segments.read(self._segments.days()[-1:]).dropna()

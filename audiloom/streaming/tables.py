@@ -46,7 +46,9 @@ class BatchTable:
         return self.history(days).where(F.col("batch") == batch_id).drop("batch")
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.select(*self._columns, F.lit(batch_id).alias("batch")).write.partitionBy("day", "batch")
+        # Rebalancing gives a day with a few late rows one file, and splits a busy day among tasks.
+        filed = rows.select(*self._columns, F.lit(batch_id).alias("batch")).hint("rebalance", "day")
+        writer = filed.write.partitionBy("day", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
 
     def _day_folders(self) -> dict[str, Folder]:
