@@ -14,7 +14,7 @@ from audiloom import queries
 from audiloom.functions.days import parse_day
 from audiloom.operators.categories import PINNED_EDITION
 from audiloom.operators.stored_queries import RejectedQueryError
-from audiloom.plans import authoring, delivery, estimates, intake
+from audiloom.plans import authoring, delivery, estimates, intake, live
 from audiloom.plans.daily import DailyJob
 from audiloom.session import build_session
 from audiloom.sources.brand_file import read_brand_file
@@ -22,6 +22,7 @@ from audiloom.sources.database import read_targets
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import DICTIONARY, EVENT_STORE
 from audiloom.sources.warehouse import UnpublishedDayError, Warehouse
+from audiloom.streaming.job import read_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     command("load-events", _load_events, publishing)
     command("quarantine", _quarantine, publishing)
 
+    stream = command("stream", _stream, dated)
+    stream.add_argument("name", choices=live.JOB_NAMES)
+    stream.add_argument("--arrivals", required=True, help="the folder in which the job's input files arrive")
+    stream.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
+
     query = command("query", _query, reading)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--date", type=_day, help="the run date, for queries that have one")
@@ -182,6 +188,12 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     counts.groupBy("source").pivot("verdict").sum("row_count").show()
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on arriving files, from where it last stopped."""
+    job = live.stream_job(args.name, *_open(spark, args), args.date)
+    job.start(read_arrivals(spark, job.source, args.arrivals), args.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on the inputs."""
     query = ready_made_queries()[args.name]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audiloom.operators.categories import PINNED_EDITION, category_entries, edition_of
+from audiloom.operators.categories import PINNED_EDITION, category_entries, edition_of, override_labels
 from audiloom.operators.entries import CARRIER_NAMESPACE, EXPOSED, is_exposed
 from audiloom.operators.frames import union_all
 from audiloom.operators.regions import geo_entries
@@ -38,11 +38,17 @@ def brand_entries(brands: DataFrame) -> DataFrame:
 def build_dictionary(
     inputs: Inputs, category_edition: str = PINNED_EDITION, target_policy: TargetPolicy = TargetPolicy()
 ) -> DataFrame:
-    """The entries of all five taxonomies. Repeats and clashes stay, for `dictionary_conflicts` to report."""
+    """The entries of all five taxonomies. Repeats and clashes stay, for `dictionary_conflicts` to report.
+
+    If the inputs have a table `label_corrections` of (lv4_code, label), it overrides product labels.
+    """
+    edition = edition_of(inputs["categories"], category_edition)
+    if "label_corrections" in inputs.names:
+        edition = override_labels(edition, inputs["label_corrections"])
     return union_all(
         [
             target_entries(inputs["targets"], target_policy),
-            category_entries(edition_of(inputs["categories"], category_edition)),
+            category_entries(edition),
             geo_entries(inputs["regions"]),
             carrier_entries(inputs.spark),
             brand_entries(inputs["brands"]),

@@ -38,6 +38,9 @@ class SignalPolicy:
     null_list_as_empty: bool = False
 
 
+SNAPSHOTS_ONLY = SignalPolicy(sources=SNAPSHOT_TABLES)
+
+
 def activity_codes(activity: DataFrame, policy: SignalPolicy = SignalPolicy()) -> DataFrame:
     """The source codes of activity rows: the keys of both maps, from one scan, whatever their values."""
     namespaces = {"category_map": CATEGORY_NAMESPACE, "brand_map": policy.brand_namespace}

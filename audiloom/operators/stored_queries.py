@@ -38,7 +38,7 @@ QUERY_FAULT = re.compile(
     r"SQLSTATE: (0A|21|22|23|42|P0)|\b(Arithmetic|NumberFormat|DateTime|DateTimeParse|PatternSyntax)Exception\b"
 )
 
-_RULE_SCHEMA = "custom_segment string, day string, query_id int, problem string"
+_RULE_SCHEMA = "custom_segment string, day string, copies int, query_id int, problem string"
 _RESULT_SCHEMA = "query_id int, scode string, row_count bigint"
 _VIEWS_LOCK = threading.Lock()
 
@@ -48,10 +48,11 @@ class RejectedQueryError(ValueError):
 
 
 class RuleOutcome(NamedTuple):
-    """What became of one rule row. `problem` is None if it was accepted."""
+    """What became of a rule row that is stored `copies` times. `problem` is None if it was accepted."""
 
     custom_segment: str
     day: str
+    copies: int
     query_id: int
     problem: str | None
 
@@ -94,16 +95,17 @@ class QueryRuleRun:
         accepted = F.col("problem").isNull()
         counts = (F.when(accepted, F.coalesce(name, F.lit(0))).alias(name) for name in totals)
         rules = literal_table(self.results.sparkSession, self.outcomes, _RULE_SCHEMA)
-        with_totals = rules.join(per_query, "query_id", "left")
-        return with_totals.select("custom_segment", "day", accepted.alias("accepted"), *counts, "problem")
+        rows = rules.join(per_query, "query_id", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        return rows.select("custom_segment", "day", accepted.alias("accepted"), *counts, "problem")
 
 
 def run_query_rules(rules: DataFrame, inputs: Inputs, day: str) -> QueryRuleRun:
     """Run the given rule rows for `day`. A rejected rule is logged, adds nothing and does not stop the others.
 
-    Only the rule rows leave the cluster, since Spark has to plan their texts. Equal texts run once.
+    The distinct rules, which people wrote, are collected, since Spark has to plan their texts. What they yield
+    stays on the cluster, and equal texts run once.
     """
-    rows = rules.select("custom_segment", "day", F.coalesce("query", F.lit("")).alias("query")).collect()
+    rows = rules.groupBy("custom_segment", "day", F.coalesce("query", F.lit("")).alias("query")).count().collect()
     query_ids = {text: number for number, text in enumerate(sorted({row.query for row in rows}))}
 
     plans, problems = {}, {}
@@ -117,8 +119,8 @@ def run_query_rules(rules: DataFrame, inputs: Inputs, day: str) -> QueryRuleRun:
     results, failures = _execute(plans)
     problems |= failures
     outcomes = [
-        RuleOutcome(audience, stored_on, query_ids[text], problems.get(query_ids[text]))
-        for audience, stored_on, text in rows
+        RuleOutcome(audience, stored_on, copies, query_ids[text], problems.get(query_ids[text]))
+        for audience, stored_on, text, copies in rows
     ]
     run = QueryRuleRun(outcomes, union_all(results) if results else literal_table(inputs.spark, [], _RESULT_SCHEMA))
     for outcome in run.rejected:

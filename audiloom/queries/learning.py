@@ -14,10 +14,9 @@ from audiloom.operators.dictionary import build_dictionary
 from audiloom.operators.profiles import collect_profiles
 from audiloom.operators.purchases import repeat_buyers
 from audiloom.operators.rules import active_rules
-from audiloom.operators.signals import SignalPolicy, activity_codes, exposed_signals, source_codes
+from audiloom.operators.signals import SNAPSHOTS_ONLY, activity_codes, exposed_signals, source_codes
 from audiloom.queries.common import RUN_DATE, profiles_on, stored_profiles_on
 from audiloom.sources.inputs import Inputs
-from audiloom.sources.schemas import SNAPSHOT_TABLES
 from audiloom.sources.scratch import materialize
 
 
@@ -66,7 +65,7 @@ def related_segment_suggestions(
     inputs = Inputs(spark, data_dir)
     dictionary = materialize(build_dictionary(inputs), "dictionary")
     week = activity_codes(inputs["activity"].where(in_days_up_to(shift_day(run_date, -1), 7)))
-    snapshots = source_codes(inputs, run_date, policy=SignalPolicy(sources=SNAPSHOT_TABLES))
+    snapshots = source_codes(inputs, run_date, policy=SNAPSHOTS_ONLY)
     signals = exposed_signals(week.unionByName(snapshots.drop("runs")), dictionary)
     profiles = materialize(collect_profiles(signals, run_date), "profiles")
     return suggest_segments(active_rules(inputs["segment_rules"], run_date), dictionary, profiles, size)

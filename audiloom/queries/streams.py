@@ -6,11 +6,10 @@ from audiloom.operators.audiences import membership_day
 from audiloom.operators.dictionary import build_dictionary
 from audiloom.operators.profiles import build_profiles
 from audiloom.operators.rules import active_rules
-from audiloom.operators.signals import SignalPolicy
+from audiloom.operators.signals import SNAPSHOTS_ONLY
 from audiloom.queries import common_sql as sql
 from audiloom.queries.common import RUN_DATE, members_on, with_joined_segments
 from audiloom.sources.inputs import Inputs
-from audiloom.sources.schemas import SNAPSHOT_TABLES
 from audiloom.sources.scratch import materialize, scratch_path
 from audiloom.streaming.job import StreamJob
 from audiloom.streaming.purchases import AudienceConversions, PriceBandMembers, PurchaseBursts, RepeatBuyers
@@ -87,8 +86,7 @@ def stream_rule_members(spark: SparkSession, data_dir: str, run_date: str = RUN_
     """The memberships that arriving activity completes, without the two-day lag of the daily run."""
     inputs = Inputs(spark, data_dir)
     dictionary = materialize(build_dictionary(inputs), "dictionary")
-    from_snapshots = build_profiles(inputs, dictionary, run_date, policy=SignalPolicy(sources=SNAPSHOT_TABLES))
-    standing = materialize(from_snapshots, "snapshot-profiles")
+    standing = materialize(build_profiles(inputs, dictionary, run_date, policy=SNAPSHOTS_ONLY), "snapshot-profiles")
     return _replayed(RuleMembers, inputs, dictionary, standing, active_rules(inputs["segment_rules"], run_date))
 
 

@@ -35,12 +35,12 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
-        self._root = Folder(spark, location).qualified()
-        self.database = database or f"audiloom_{hashlib.sha256(self._root.path.encode()).hexdigest()[:16]}"
+        self.root = Folder(spark, location).qualified()
+        self.database = database or f"audiloom_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"{self.database!r} is not a database name")
         self._opened: dict[Table, Folder] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self._root.path)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root.path)}")
 
     def name(self, table: Table) -> str:
         """The name by which SQL finds the table."""
@@ -134,7 +134,7 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
             location = unquote(details["Location"])
-            if details["Type"] != "EXTERNAL" or not location.startswith(unquote(f"{self._root.path}/")):
+            if details["Type"] != "EXTERNAL" or not location.startswith(unquote(f"{self.root.path}/")):
                 raise ValueError(f"{name} belongs to another warehouse, at {location}")
             # A metastore has followed other writers, which a session's own catalog has not.
             if location == unquote(folder.path) and self.spark.conf.get("spark.sql.catalogImplementation") == "hive":
@@ -149,12 +149,12 @@ class Warehouse:
             self.register_partitions(table)
 
     def _current_version(self, table: Table) -> Folder | None:
-        home = self._root / table.name
+        home = self.root / table.name
         newest_first = (home / name for name in reversed(home.names(VERSION_PREFIX)))
         return next((version for version in newest_first if version.is_marked(PUBLISHED)), None)
 
     def _next_version(self, table: Table) -> Folder:
-        home = self._root / table.name
+        home = self.root / table.name
         numbers = [int(name.removeprefix(VERSION_PREFIX)) for name in home.names(VERSION_PREFIX)]
         return home / f"{VERSION_PREFIX}{max(numbers, default=0) + 1:06d}"
 

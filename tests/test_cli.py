@@ -1,9 +1,13 @@
+import shutil
+
 import pytest
 
 from audiloom.cli import main
 from audiloom.plans.authoring import BIG_SPENDERS_RULE
 from audiloom.plans.estimates import estimate_segment_reach
+from audiloom.plans.live import JOB_NAMES, stream_job
 from audiloom.sources import schemas
+from audiloom.sources.inputs import Inputs
 from audiloom.sources.warehouse import Warehouse
 from tests.builders import rows_of
 
@@ -13,7 +17,9 @@ def places(spark, data_root, tmp_path):
     return ["--inputs", str(data_root / "sf0.001"), "--warehouse", str(tmp_path / "warehouse")]
 
 
-def test_a_working_day_from_the_command_line(spark, places, tmp_path):
+def test_a_working_day_from_the_command_line(spark, data_root, places, tmp_path):
+    (tmp_path / "arrivals").mkdir()
+    shutil.copy(data_root / "sf0.001" / "activity.parquet", tmp_path / "arrivals")
     (tmp_path / "rule.sql").write_text(BIG_SPENDERS_RULE)
     (tmp_path / "brands.csv").write_text(f",{','.join(schemas.ENTRY_COLUMNS)}\n0,1,b1,Only Brand,category,,yes\n")
     dated = [*places, "--date", "20230801"]
@@ -25,6 +31,7 @@ def test_a_working_day_from_the_command_line(spark, places, tmp_path):
         ["add-keyword-audience", "fans", "Only Brand", *dated],
         ["deliver", *dated],
         ["sketch", *dated],
+        ["stream", "rule_members", "--arrivals", str(tmp_path / "arrivals"), *dated],
     ):
         assert main(command) == 0
 
@@ -33,6 +40,9 @@ def test_a_working_day_from_the_command_line(spark, places, tmp_path):
     assert not warehouse.read(schemas.AUDIENCE_CHANGES).where("custom_segment = 'spenders'").isEmpty()
     assert warehouse.read(schemas.CURRENT_PROFILES).count() == warehouse.read(schemas.PROFILES).count() > 0
     assert not estimate_segment_reach(warehouse, "20230731").isEmpty()
+    inputs = Inputs(spark, str(data_root / "sf0.001"))
+    filled = [name for name in JOB_NAMES if not stream_job(name, inputs, warehouse, "20230801").result().isEmpty()]
+    assert filled == ["rule_members"]
 
 
 def test_a_step_out_of_order_fails_with_a_message(places, caplog):

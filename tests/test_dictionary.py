@@ -67,6 +67,13 @@ def test_label_corrections_never_add_or_remove_rows(spark):
     assert rows_of(corrected, "lv4_name", "corrected") == expected
 
 
+def test_label_corrections_among_the_inputs_reach_the_dictionary(spark):
+    corrections = literal_table(spark, [("9", "shirts")], "lv4_code string, label string")
+    inputs = inputs_of(spark, categories=[leaf("shrits", "9")]).replacing(label_corrections=corrections)
+    products = build_dictionary(inputs).where("table_name = 'category'")
+    assert rows_of(products, "segment", "description") == {("shirts", "a>b>c>shirts")}
+
+
 def test_regions_take_their_deepest_name_and_keep_gaps(spark):
     cases = {
         ("A", "B", "C-1"): ("C-1", "A>B>C-1"),
