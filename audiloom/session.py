@@ -11,7 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # A run generates more than the default 100 classes, and the next day of a backfill needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes building a plan markedly slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
