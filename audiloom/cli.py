@@ -21,6 +21,7 @@ from audiloom.sources.brand_file import read_brand_file
 from audiloom.sources.database import read_targets
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import DICTIONARY, EVENT_STORE
+from audiloom.sources.scratch import scratch_scope
 from audiloom.sources.warehouse import UnpublishedDayError, Warehouse
 from audiloom.streaming.job import read_arrivals
 
@@ -40,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("audiloom").setLevel(logging.INFO)
     try:
-        args.action(build_session(args.master), args)
+        with scratch_scope():
+            args.action(build_session(args.master), args)
     except (RejectedQueryError, UnpublishedDayError) as error:
         log.error("%s", error)
         return 1

@@ -17,14 +17,14 @@ def initial_groups(devices: DataFrame, groups: int) -> DataFrame:
     Random starts do badly on sparse rows, where a single device resembles almost no other. A device that holds
     none of the founding items has a null group until the first reassignment.
     """
-    founders = _held_items(devices).groupBy("item").count().orderBy(F.desc("count"), "item").take(groups)
+    founders = held_items(devices).groupBy("item").count().orderBy(F.desc("count"), "item").take(groups)
     joined = (F.when(F.array_contains("items", row.item), group) for group, row in enumerate(founders))
     return devices.withColumn("group", F.array_max(F.array(*joined).cast("array<int>")))
 
 
 def item_totals(assigned: DataFrame, **values: Column) -> DataFrame:
     """(group, item, ...): the sum of each per-device value over the group's holders of the item."""
-    held = _held_items(assigned.withColumns(values))
+    held = held_items(assigned.withColumns(values))
     return materialize(held.groupBy("group", "item").agg(*(F.sum(name).alias(name) for name in values)), "item-totals")
 
 
@@ -36,7 +36,7 @@ def by_group(value: Column, groups: int) -> Column:
 def with_fits(devices: DataFrame, weights: DataFrame, groups: int) -> DataFrame:
     """Add `fits`: per group, the sum over the device's items of their (item, weights) rows."""
     sums = (F.sum(F.col("weights")[group]) for group in range(groups))
-    weighted = _held_items(devices).join(broadcast_if_small(weights), "item")
+    weighted = held_items(devices).join(broadcast_if_small(weights), "item")
     # Both sides are partitioned by device already, so a merge join moves nothing.
     return devices.hint("merge").join(weighted.groupBy("scode").agg(F.array(*sums).alias("fits")), "scode")
 
@@ -46,5 +46,6 @@ def best_group(fits: Column) -> Column:
     return (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
 
 
-def _held_items(devices: DataFrame) -> DataFrame:
+def held_items(devices: DataFrame) -> DataFrame:
+    """One row per device and item, with `item` in place of the list."""
     return devices.withColumn("item", F.explode("items")).drop("items")

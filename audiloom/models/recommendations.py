@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiloom.functions.identity import is_eligible
-from audiloom.models.groups import best_group, by_group, initial_groups, item_totals, with_fits
-from audiloom.operators.frames import broadcast_if_small, cached_by_device, spread
+from audiloom.models.groups import best_group, by_group, held_items, initial_groups, item_totals, with_fits
+from audiloom.operators.frames import broadcast_if_small, cached_by_device
 from audiloom.operators.ranking import with_rows_before
 from audiloom.sources.scratch import materialize
 
@@ -57,12 +57,9 @@ def _best_unseen(assigned: DataFrame, chances: DataFrame, size: int) -> DataFram
     ranking = with_rows_before(scores, F.col("group"), F.desc("score"), F.col("item")).drop("group")
     top = F.col("group").cast("bigint") * categories
     places = F.sequence(top, top + F.least(F.size("items") + size, F.lit(categories)) - 1)
-    unseen = (
-        spread(assigned, "scode")
-        .withColumn("rows_before", F.explode(places))
-        .join(broadcast_if_small(ranking), "rows_before")
-        .where(~F.array_contains("items", F.col("item")))
-    )
+    walked = assigned.select("scode", F.explode(places).alias("rows_before"))
+    candidates = walked.join(broadcast_if_small(ranking), "rows_before")
+    unseen = candidates.join(held_items(assigned).hint("merge"), ["scode", "item"], "left_anti")
     position = F.row_number().over(Window.partitionBy("scode").orderBy("rows_before")).alias("position")
     numbered = unseen.select("scode", position, F.col("item").alias("category_key"), "score")
     return numbered.where(F.col("position") <= size)

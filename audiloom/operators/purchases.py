@@ -13,12 +13,12 @@ from audiloom.functions.commerce import (
 )
 from audiloom.functions.days import as_date, as_day, days_until, in_days_up_to, time_slot
 from audiloom.functions.identity import is_eligible, platform_id_type
-from audiloom.operators.frames import broadcast_if_small
 from audiloom.operators.ranking import with_rows_before
 from audiloom.sources.scratch import materialize
 
 REPEAT_PURCHASES = 3
 GRADES = 5
+COPIES_AT_ONCE = 1000
 
 
 def valid_purchases(events: DataFrame) -> DataFrame:
@@ -35,13 +35,26 @@ def price_band_purchases(events: DataFrame, low: float = HIGH_PRICE_FLOOR, high:
 def high_value_purchases(
     events: DataFrame, day: str, low: float = HIGH_PRICE_FLOOR, high: float = PRICE_CEILING
 ) -> DataFrame:
-    """One day's purchases in the band, dearest first and ranked, with the id type that the platform implies."""
-    purchases = price_band_purchases(events.where(F.col("day") == day), low, high)
-    prices = with_rows_before(purchases.groupBy("price").count(), F.desc("price"), weight=F.col("count"))
-    ranks = prices.select("price", (F.col("rows_before") + 1).alias("price_rank"))
-    # Device and time break ties only so that a very common price is sorted by many tasks.
-    ranked = purchases.join(broadcast_if_small(ranks), "price").orderBy(F.desc("price"), "scode", "event_time")
-    return ranked.select("scode", platform_id_type(F.col("platform")).alias("platform"), "price", "price_rank")
+    """One day's purchases in the band, dearest first and ranked, with the id type that the platform implies.
+
+    Equal rows are ranked and sorted as one, and repeated only at the end.
+    """
+    in_band = price_band_purchases(events.where(F.col("day") == day), low, high)
+    columns = ["scode", "platform", "price"]
+    typed = in_band.withColumn("platform", platform_id_type(F.col("platform")))
+    purchases = materialize(typed.groupBy(*columns).agg(F.count("*").alias("copies")), "band-purchases")
+
+    copies = F.col("copies")
+    prices = purchases.groupBy("price").agg(F.sum(copies).alias("copies"))
+    ranks = with_rows_before(prices, F.desc("price"), weight=copies).select("price", "rows_before")
+    last_copy = F.least(F.col("first_copy") + COPIES_AT_ONCE, copies) - 1
+    return (
+        purchases.join(ranks, "price")
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_AT_ONCE))))
+        .orderBy(F.desc("price"), "scode", "first_copy")
+        .withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
+        .select(*columns, (F.col("rows_before") + 1).alias("price_rank"))
+    )
 
 
 def repeat_buyers(events: DataFrame, last_day: str, days: int = 1, min_count: int = REPEAT_PURCHASES) -> DataFrame:

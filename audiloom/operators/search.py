@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from audiloom.operators.entries import is_exposed
 
 WAYS = {"or": operator.or_, "and": operator.and_}
+SEARCHED_COLUMNS = ("segment", "description")
 
 
 def search_segments(
@@ -37,17 +38,17 @@ def search_segments(
 def search_each_word(dictionary: DataFrame, words: DataFrame) -> DataFrame:
     """Search for a whole table of words: its rows, by their `word`, with each `new_code` found.
 
-    A word is tested only against entries in which its opening characters occur, at whatever position. That
-    turns the search into an equi-join and loses nothing.
+    A word is tested only against the codes in whose entries its first two characters occur, at whatever
+    position. That turns the search into equi-joins and loses nothing.
     """
-    characters = F.split(F.concat_ws(" ", "segment", "description"), "")
+    characters = F.col("characters")
     pairs = F.zip_with(characters, F.slice(characters, 2, F.size(characters)), lambda one, two: F.concat(one, two))
-    openings = F.explode(F.array_union(characters, pairs)).alias("opening")
-    entries = dictionary.where(F.col("new_code").isNotNull()).select("new_code", "segment", "description", openings)
+    spelled = dictionary.select("new_code", F.split(F.concat_ws(" ", *SEARCHED_COLUMNS), "").alias("characters"))
+    openings = spelled.select("new_code", F.explode(F.array_union(characters, pairs)).alias("opening")).distinct()
     keyed = words.where(F.col("word") != "").withColumn("opening", F.substring("word", 1, 2))
-    hits = entries.join(keyed, "opening").where(_entry_contains(F.col("word")))
-    return hits.select(*words.columns, "new_code").distinct()
+    candidates = keyed.join(openings, "opening").join(dictionary.select("new_code", *SEARCHED_COLUMNS), "new_code")
+    return candidates.where(_entry_contains(F.col("word"))).select(*words.columns, "new_code").distinct()
 
 
 def _entry_contains(word: Column) -> Column:
-    return F.col("segment").contains(word) | F.col("description").contains(word)
+    return reduce(operator.or_, (F.contains(column, word) for column in SEARCHED_COLUMNS))

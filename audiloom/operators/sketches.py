@@ -10,6 +10,7 @@ from audiloom.operators.purchases import valid_purchases
 from audiloom.operators.ranking import with_rows_before
 from audiloom.operators.rules import rule_definitions
 from audiloom.operators.signals import activity_codes, exposed_signals
+from audiloom.session import shuffle_partitions
 from audiloom.sources.scratch import materialize
 
 # Sketch sizes as powers of two. 2^14 entries give a standard error of 0.8%, and 2^13 give 1.1%.
@@ -98,8 +99,8 @@ def heavy_device_ids(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     summary, so the log's distinct ids are never shuffled and the reported counts are in fact exact.
     """
     ids = events.select("deviceid").where(F.col("deviceid").isNotNull())
-    # The summaries are merged in one place, so there is one per core and not one per file.
-    summary = ids.coalesce(events.sparkSession.sparkContext.defaultParallelism).freqItems(["deviceid"], min_share / 2)
+    # The summaries are merged in one place, so their number must not grow with the number of files.
+    summary = ids.coalesce(shuffle_partitions(events.sparkSession)).freqItems(["deviceid"], min_share / 2)
     # The summary holds at most 2 / min_share ids.
     candidates = F.broadcast(summary.select(F.explode("deviceid_freqItems").alias("candidate")))
     tagged = ids.join(candidates, F.col("deviceid") == F.col("candidate"), "left")

@@ -190,7 +190,7 @@ def _blaming_the_query() -> Iterator[None]:
 def _tables_as_views(inputs: Inputs, texts: Sequence[str]) -> Iterator[None]:
     """Offer the inputs that the texts mention under their names, then give the session its own views back."""
     spark, catalog = inputs.spark, inputs.spark.catalog
-    mentioned = " ".join(texts).lower()
+    mentioned = set(re.findall(r"\w+", " ".join(texts).lower()))
     tables = {name: inputs[name] for name in inputs.names if name.lower() in mentioned}
     with _VIEWS_LOCK:
         taken = [name for name in tables if catalog.tableExists(name) and catalog.getTable(name).isTemporary]

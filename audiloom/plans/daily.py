@@ -27,6 +27,7 @@ from audiloom.operators.targets import TargetPolicy
 from audiloom.plans.authoring import with_registered_rules
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import DICTIONARY, MEMBERS, PROFILES
+from audiloom.sources.scratch import scratch_scope
 from audiloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,8 +70,10 @@ class DailyJob:
         On the first two days there are no profiles to read yet, and code-list rules match nobody.
         """
         profiles = self.warehouse.read_day(PROFILES, evaluation_day(run_date), missing_ok=True)
-        members, rejected = build_memberships(with_registered_rules(self.inputs, self.warehouse), profiles, run_date)
-        self.warehouse.replace_day(MEMBERS, membership_day(run_date), members)
+        inputs = with_registered_rules(self.inputs, self.warehouse)
+        with scratch_scope():
+            members, rejected = build_memberships(inputs, profiles, run_date)
+            self.warehouse.replace_day(MEMBERS, membership_day(run_date), members)
         return rejected
 
     def publish_profiles(self, run_date: str, with_audiences: bool = True) -> None:

@@ -43,6 +43,10 @@ class Folder:
         if target.exists() or not file_system.rename(self._hadoop_path(), target._hadoop_path()):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete the folder with its content. This is only for scratch folders of the current run."""
+        self._file_system().delete(self._hadoop_path(), True)
+
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 

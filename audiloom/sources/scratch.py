@@ -2,15 +2,40 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from audiloom.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("scratch folders")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, inside the folder that `spark.checkpoint.dir` names."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = Folder(spark, _shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that were made in it, and no others.
+
+    It suits work that ends in a write. A DataFrame that is handed to a caller may still need its scratch tables.
+    """
+    made: list[Folder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.sources.folders import Folder
-from audiloom.sources.scratch import scratch_path
+from audiloom.sources.scratch import scratch_path, scratch_scope
 from audiloom.streaming.job import StreamJob, read_arrivals
 
 
@@ -16,18 +16,22 @@ def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
     Each file is cut into `deliveries` consecutive parts, which keeps its order of arrival. The job stops before
     the last delivery and resumes from its checkpoint for it, as it would after a restart.
     """
-    work = Folder(job.spark, scratch_path(job.spark, "replay"))
-    staged, inbox = work / "staged", work / "inbox"
+    with scratch_scope():
+        work = Folder(job.spark, scratch_path(job.spark, "replay"))
+        parts, inbox = _cut(table, deliveries, work / "staged"), work / "inbox"
+        files_per_batch = max(math.ceil(sum(len(part.names("part-")) for part in parts) / deliveries), 1)
+        numbered = list(enumerate(parts))
+        for instalment in (numbered[:-1], numbered[-1:]):
+            for number, part in instalment:
+                part.move_to(inbox / str(number))
+            job.start(read_arrivals(job.spark, job.source, (inbox / "*").path, files_per_batch)).awaitTermination()
+    return job.result()
+
+
+def _cut(table: DataFrame, deliveries: int, target: Folder) -> list[Folder]:
+    """Write the table as one folder per delivery, and list them in order."""
     place = F.col("_metadata.row_index")
     longest_file = (table.select(place.alias("place")).agg(F.max("place")).first()[0] or 0) + 1
     delivery = F.floor(place * deliveries / longest_file)
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staged.path)
-
-    parts = sorted(staged.names("delivery="), key=lambda name: int(name.removeprefix("delivery=")))
-    files = sum(len((staged / name).names("part-")) for name in parts)
-    for instalment in (parts[:-1], parts[-1:]):
-        for name in instalment:
-            (staged / name).move_to(inbox / name.removeprefix("delivery="))
-        arrivals = read_arrivals(job.spark, job.source, (inbox / "*").path, max(math.ceil(files / deliveries), 1))
-        job.start(arrivals).awaitTermination()
-    return job.result()
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(target.path)
+    return [part for number in range(deliveries) if (part := target / f"delivery={number}").exists()]

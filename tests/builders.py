@@ -1,11 +1,16 @@
-"""Small hand-made tables. All ids, names and codes in the tests are made up."""
+"""Tables for the tests, and ways to compare them. All ids, names and codes in the tests are made up."""
 
 import contextlib
 import hashlib
 import io
+import random
 import uuid
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.literals import literal_table
@@ -66,6 +71,20 @@ def event(device, name="purchase", price="100", time=None, day="20230730", platf
     return (device, platform, name, price, time and datetime.fromisoformat(time), day)
 
 
+def roughen(sample: Path, target: Path) -> None:
+    """Copy the sample tables in shuffled order, adding repeated rows, repeated keys and nulls wherever allowed."""
+    generator = random.Random(0)
+    for name in INPUT_SCHEMAS:
+        stored = pq.read_table(sample / f"{name}.parquet")
+        rows = stored.to_pylist()
+        nullable = [column for column in stored.column_names if column not in ("day", "tsegment_cd", "row_no")]
+        for row in generator.sample(rows, len(rows) // 20 + 5):
+            column = generator.choice(nullable)
+            rows += [row, row | {column: None}, row | {column: generator.choice(rows)[column]}]
+        generator.shuffle(rows)
+        pq.write_table(pa.Table.from_pylist(rows, stored.schema), target / f"{name}.parquet")
+
+
 def bag(frame, *columns) -> Counter:
     """The rows of a frame with their multiplicities; lists become tuples."""
     rows = (frame.select(*columns) if columns else frame).collect()

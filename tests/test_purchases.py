@@ -28,6 +28,13 @@ def test_the_price_band_is_open_and_sorted_by_number(spark):
     ]
 
 
+def test_a_purchase_sent_very_often_is_listed_as_often(spark):
+    copies = 2 * purchases.COPIES_AT_ONCE + 1
+    events = [event(ZERO_ID, price="3e7")] * copies + [event("next", price="2e7")]
+    ranked = purchases.high_value_purchases(log_of(spark, events), "20230730")
+    assert bag(ranked, "scode", "price_rank") == {(ZERO_ID, 1): copies, ("next", copies + 1): 1}
+
+
 def test_rolling_repeat_buyers_cover_logged_days_without_a_purchase(spark):
     events = [event("", day="20230726", price=None)] * 2 + [event("", day="20230728")]
     events += [event("other", "view", day=day) for day in ("20230801", "20230802")]

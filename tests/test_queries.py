@@ -1,4 +1,4 @@
-"""The ready-made queries against their DuckDB statements, on the sample tables."""
+"""The ready-made queries against their DuckDB statements, on sample tables with odd rows added."""
 
 import bisect
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +21,7 @@ from audiloom.queries import (
     streams,
 )
 from tests import duck
+from tests.builders import roughen
 
 STATEMENTS = {
     jobs.dictionary_job: jobs.PUBLISHED_DICTIONARY_SQL,
@@ -119,8 +120,10 @@ def name_of(query) -> str:
 
 
 @pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def data_dir(data_root, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("rough")
+    roughen(data_root / "sf0.01", folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="module")

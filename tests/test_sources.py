@@ -8,8 +8,9 @@ import pytest
 from audiloom.operators.dictionary import brand_entries
 from audiloom.sources.brand_file import read_brand_file, write_brand_file
 from audiloom.sources.database import read_targets
+from audiloom.sources.folders import Folder
 from audiloom.sources.inputs import Inputs
-from audiloom.sources.scratch import materialize, scratch_path
+from audiloom.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.builders import bag, rows_of, table
 
 HEADER = ",old_code,new_code,segment,table_name,description,exposure"
@@ -65,6 +66,14 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert all(str(Path(shared.removeprefix("file:"))) in name for name in stored.inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
+    before = materialize(spark.range(3), "numbers")
+    with scratch_scope():
+        within = materialize(before, "numbers").inputFiles()
+    assert within and not any(Folder(spark, name).exists() for name in within)
+    assert rows_of(before) == {0, 1, 2}
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
