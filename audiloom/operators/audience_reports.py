@@ -22,6 +22,26 @@ def audience_sizes(members: DataFrame, audiences: DataFrame) -> DataFrame:
     return audiences.select("custom_segment").distinct().join(sizes, "custom_segment", "left").fillna(0)
 
 
+def audience_churn(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per audience, the devices that stayed, joined and left between two membership days.
+
+    `retention` is the share of the old members that stayed, and null for an audience that had none.
+    """
+    both = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
+    balance = F.col("balance")
+    counts = (
+        both.groupBy("custom_segment", "scode")
+        .agg(F.sum("side").alias("balance"))
+        .groupBy("custom_segment")
+        .agg(
+            F.count_if(balance == 0).alias("stayed"),
+            F.count_if(balance > 0).alias("joined"),
+            F.count_if(balance < 0).alias("departed"),
+        )
+    )
+    return counts.withColumn("retention", F.try_divide("stayed", F.col("stayed") + F.col("departed")))
+
+
 def audience_preview(members: DataFrame, size: int = 5) -> DataFrame:
     """The `size` smallest ids of each audience: a stable sample for checking rules by eye."""
     first = first_per_audience(members, size, F.col("scode"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.operators.frames import broadcast_if_small, union_all
-from audiloom.operators.profiles import audience_signals, held_codes
+from audiloom.operators.profiles import audience_signals
 from audiloom.operators.rules import RuleMatcher, rule_codes
 from audiloom.sources.scratch import materialize
 
 
-def nested_members(profiles: DataFrame, rules: DataFrame, query_members: DataFrame) -> DataFrame:
+def nested_members(holdings: DataFrame, rules: DataFrame, query_members: DataFrame) -> DataFrame:
     """(scode, custom_segment, first_round): apply the code-list rules until no device joins anything more.
 
     The eligible `query_members` join in pass 0. Each later pass sees a device's codes and the audiences that it
@@ -21,7 +21,7 @@ def nested_members(profiles: DataFrame, rules: DataFrame, query_members: DataFra
     matcher = RuleMatcher(rules)
     seeds = audience_signals(query_members)
     named = broadcast_if_small(rule_codes(rules).select("segment"))
-    from_profiles = held_codes(profiles).join(named, "segment", "left_semi").select("scode", "segment")
+    from_profiles = holdings.join(named, "segment", "left_semi").select("scode", "segment")
     devices = (
         seeds.withColumn("audience", F.col("segment"))
         .unionByName(from_profiles, allowMissingColumns=True)

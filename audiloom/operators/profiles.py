@@ -1,4 +1,8 @@
-"""Profiles: one row per device and day, (scode, segment_list, day, scode_type)."""
+"""Profiles: one row per device and day, (scode, segment_list, day, scode_type).
+
+Operators that look at one code at a time take holdings: (scode, segment) rows, which may repeat. `held_codes`
+gives them from stored profiles, and exposed signals are holdings already, which saves gathering them first.
+"""
 
 from collections.abc import Sequence
 
@@ -61,7 +65,7 @@ def collect_profiles(signals: DataFrame, day: str) -> DataFrame:
 
 
 def held_codes(profiles: DataFrame) -> DataFrame:
-    """One row per profile and code, with `segment` in place of the list."""
+    """The holdings of profiles: one row per code, with `segment` in place of the list."""
     return profiles.withColumn("segment", F.explode("segment_list")).drop("segment_list")
 
 

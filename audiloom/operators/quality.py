@@ -116,6 +116,26 @@ def unmapped_codes(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def policy_impact(current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Compare the holdings under two ways of reading the sources.
+
+    For each code that would change: its holders now, and the devices that would gain and lose it.
+    """
+    is_current = F.col("is_current")
+    both = current.withColumn("is_current", F.lit(True)).unionByName(proposed.withColumn("is_current", F.lit(False)))
+    per_code = (
+        both.groupBy("segment", "scode")
+        .agg(F.bool_or(is_current).alias("now"), F.bool_or(~is_current).alias("then"))
+        .groupBy("segment")
+        .agg(
+            F.count_if("now").alias("devices"),
+            F.count_if(~F.col("now")).alias("gained"),
+            F.count_if(~F.col("then")).alias("lost"),
+        )
+    )
+    return per_code.where(F.col("gained") + F.col("lost") > 0)
+
+
 def brand_key_collisions(activity: DataFrame, edition: DataFrame) -> DataFrame:
     """The brand keys that equal a leaf category's code, with the device-days on which they occur.
 

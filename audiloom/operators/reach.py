@@ -32,22 +32,21 @@ def segment_reach(profiles: DataFrame, dictionary: DataFrame) -> DataFrame:
     return reach.withColumn("share", F.col("devices") / max(profiles.count(), 1))
 
 
-def category_reach(profiles: DataFrame, edition: DataFrame) -> DataFrame:
+def category_reach(holdings: DataFrame, edition: DataFrame) -> DataFrame:
     """Distinct devices under every reached node of the product taxonomy."""
     nodes = leaf_ancestry(edition).select(F.col("leaf").alias("segment"), "code", "level").distinct()
-    reached = held_codes(profiles).join(broadcast_if_small(nodes), "segment")
+    reached = holdings.join(broadcast_if_small(nodes), "segment")
     return reached.groupBy("code", "level").agg(F.count_distinct("scode").alias("devices"))
 
 
-def region_reach(profiles: DataFrame, regions: DataFrame) -> DataFrame:
+def region_reach(holdings: DataFrame, regions: DataFrame) -> DataFrame:
     """Distinct devices that live, work, or do either in each province (level 1) and city (level 2)."""
     province, city = level_name("r1"), level_name("r2")
     by_level = F.create_map(F.lit(1), province, F.lit(2), path_of(province, city))
     areas = with_role_codes(regions).select("segment", "role", F.explode(by_level).alias("level", "area"))
     role = F.col("role")
     per_device = (
-        held_codes(profiles)
-        .join(broadcast_if_small(areas.dropna().distinct()), "segment")
+        holdings.join(broadcast_if_small(areas.dropna().distinct()), "segment")
         .groupBy("scode", "level", "area")
         .agg(F.bool_or(role == HOME_PREFIX).alias("lives"), F.bool_or(role == WORK_PREFIX).alias("works"))
     )
@@ -58,13 +57,13 @@ def region_reach(profiles: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def greedy_reach_plan(profiles: DataFrame, candidates: DataFrame, steps: int = 10) -> DataFrame:
+def greedy_reach_plan(holdings: DataFrame, candidates: DataFrame, steps: int = 10) -> DataFrame:
     """Choose up to `steps` of the candidate `segment` codes, each time the one that adds the most devices.
 
     Devices with the same candidate codes are stored once, with their number. Every step scans that table and
     fetches a single row, the winner.
     """
-    held = held_codes(profiles).join(broadcast_if_small(candidates.select("segment")), "segment", "left_semi")
+    held = holdings.join(broadcast_if_small(candidates.select("segment")), "segment", "left_semi")
     per_device = held.groupBy("scode").agg(F.sort_array(F.collect_set("segment")).alias("segment_list"))
     groups = materialize(per_device.groupBy("segment_list").count(), "reach-candidates")
 
@@ -79,4 +78,4 @@ def greedy_reach_plan(profiles: DataFrame, candidates: DataFrame, steps: int = 1
         covered += best.added
         plan.append((step, best.segment, best.added, covered))
     schema = "step int, segment string, added_devices bigint, covered_devices bigint"
-    return literal_table(profiles.sparkSession, plan, schema)
+    return literal_table(holdings.sparkSession, plan, schema)

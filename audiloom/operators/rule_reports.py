@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from audiloom.functions.codes import code_set
 from audiloom.operators.dictionary import code_exposure
 from audiloom.operators.frames import broadcast_if_small
-from audiloom.operators.profiles import held_codes
 from audiloom.operators.rules import needs_all, rule_codes
 from audiloom.operators.search import search_each_word
 from audiloom.sources.scratch import materialize
@@ -46,12 +45,11 @@ def check_code_rules(rules: DataFrame, dictionary: DataFrame, audiences: DataFra
     return counted.withColumn("can_match", (live > 0) & ((F.col("mode") == "any") | (dead == 0)))
 
 
-def code_contribution(rules: DataFrame, profiles: DataFrame) -> DataFrame:
+def code_contribution(rules: DataFrame, holdings: DataFrame) -> DataFrame:
     """For each code of an any-of audience: its holders, and those that no other code of the audience brings."""
     codes = rule_codes(rules.where(~needs_all()))
     per_member = (
-        held_codes(profiles)
-        .join(broadcast_if_small(codes), "segment")
+        holdings.join(broadcast_if_small(codes), "segment")
         .groupBy("scode", "custom_segment")
         .agg(F.collect_set("segment").alias("matched"))
     )
@@ -75,7 +73,7 @@ def keyword_codes(rules: DataFrame, dictionary: DataFrame) -> DataFrame:
     return search_each_word(dictionary, words).select("custom_segment", F.col("new_code").alias("segment"))
 
 
-def keyword_refresh(rules: DataFrame, dictionary: DataFrame, profiles: DataFrame) -> DataFrame:
+def keyword_refresh(rules: DataFrame, dictionary: DataFrame, holdings: DataFrame) -> DataFrame:
     """How each keyword audience would change if its words were searched in today's dictionary."""
     authored = keyword_rules(rules)
     stored, fresh = F.col("stored"), F.col("fresh")
@@ -86,7 +84,7 @@ def keyword_refresh(rules: DataFrame, dictionary: DataFrame, profiles: DataFrame
     codes = materialize(both_sets, "refreshed-codes")
 
     code_counts = _counts_per_audience(codes, stored_codes=stored, fresh_codes=fresh)
-    holders = held_codes(profiles).join(broadcast_if_small(codes), "segment")
+    holders = holdings.join(broadcast_if_small(codes), "segment")
     devices = holders.groupBy("scode", "custom_segment").agg(*in_either_set)
     device_counts = _counts_per_audience(devices, kept=stored & fresh, gained=~stored, lost=~fresh)
     audiences = authored.select("custom_segment").distinct()

@@ -22,6 +22,7 @@ from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import SNAPSHOT_TABLES
 
 SOURCES = ("activity", *SNAPSHOT_TABLES)
+LOOKUP_KEY = ["namespace", "code"]
 UNKNOWN_ADDRESS = "0"
 
 
@@ -104,20 +105,21 @@ def source_codes(inputs: Inputs, *run_dates: str, policy: SignalPolicy = SignalP
 
 
 def translated_signals(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Source codes with their `segment`, for every id and with hidden and unknown global codes left in.
+    """Source codes turned into `segment`, for every id and with hidden and unknown global codes left in.
 
     `segment` is null where a row had no code, or a code that no exposed entry translates.
     """
     is_global = F.col("namespace") == GLOBAL_NAMESPACE
     translations = broadcast_if_small(exposed_lookup(dictionary).where(~is_global))
-    joined = codes.where(F.col("scode").isNotNull()).join(translations, ["namespace", "code"], "left")
-    return joined.withColumn("segment", F.when(is_global, F.nullif("code", F.lit(""))).otherwise(F.col("segment")))
+    segment = F.when(is_global, F.nullif("code", F.lit(""))).otherwise(F.col("segment"))
+    joined = codes.where(F.col("scode").isNotNull()).join(translations, LOOKUP_KEY, "left")
+    return joined.withColumn("segment", segment).drop(*LOOKUP_KEY)
 
 
 def exposed_signals(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Source codes with their `segment`, for eligible ids and exposed codes: what profiles are made of."""
+    """Source codes turned into `segment`, for eligible ids and exposed codes: what profiles are made of."""
     eligible = codes.where(is_eligible(F.col("scode")))
-    return eligible.join(broadcast_if_small(exposed_lookup(dictionary)), ["namespace", "code"])
+    return eligible.join(broadcast_if_small(exposed_lookup(dictionary)), LOOKUP_KEY).drop(*LOOKUP_KEY)
 
 
 def _one_row_per_code(

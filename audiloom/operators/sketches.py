@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from audiloom.functions.commerce import numeric_price
 from audiloom.operators.frames import broadcast_if_small, spread
-from audiloom.operators.profiles import held_codes
 from audiloom.operators.purchases import valid_purchases
 from audiloom.operators.ranking import with_rows_before
 from audiloom.operators.rules import rule_definitions
@@ -33,9 +32,9 @@ def period_reach(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("segment").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices_estimate"))
 
 
-def profile_sketches(profiles: DataFrame) -> DataFrame:
+def profile_sketches(holdings: DataFrame) -> DataFrame:
     """(segment, sketch): a theta sketch of each code's holders. Unlike HyperLogLog, these can be intersected."""
-    return held_codes(profiles).groupBy("segment").agg(F.theta_sketch_agg("scode", REACH_PRECISION).alias("sketch"))
+    return holdings.groupBy("segment").agg(F.theta_sketch_agg("scode", REACH_PRECISION).alias("sketch"))
 
 
 def rule_reach(rules: DataFrame, sketches: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from audiloom.functions.days import in_days_up_to, shift_day
+from audiloom.operators.profiles import held_codes
 from audiloom.operators.sketches import activity_sketches, period_reach, profile_sketches, rule_reach
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import ACTIVITY_SKETCHES, DICTIONARY, PROFILE_SKETCHES, PROFILES
@@ -13,7 +14,7 @@ def publish_sketches(warehouse: Warehouse, inputs: Inputs, run_date: str) -> Non
     """Sketch the activity that a finished run read and the profiles that it published."""
     activity = inputs["activity"].where(in_days_up_to(shift_day(run_date, -1), 1))
     publish_activity_sketches(warehouse, activity, warehouse.read_day(DICTIONARY, run_date))
-    publish_profile_sketches(warehouse, warehouse.read_day(PROFILES, run_date), run_date)
+    publish_profile_sketches(warehouse, held_codes(warehouse.read_day(PROFILES, run_date)), run_date)
 
 
 def publish_activity_sketches(warehouse: Warehouse, activity: DataFrame, dictionary: DataFrame) -> None:
@@ -26,9 +27,9 @@ def estimate_segment_reach(warehouse: Warehouse, last_day: str, days: int = 7) -
     return period_reach(warehouse.read(ACTIVITY_SKETCHES).where(in_days_up_to(last_day, days)))
 
 
-def publish_profile_sketches(warehouse: Warehouse, profiles: DataFrame, day: str) -> None:
-    """Store a sketch per segment for one day of profiles."""
-    warehouse.replace_day(PROFILE_SKETCHES, day, profile_sketches(profiles))
+def publish_profile_sketches(warehouse: Warehouse, holdings: DataFrame, day: str) -> None:
+    """Store a sketch per segment for the holdings of one profile day."""
+    warehouse.replace_day(PROFILE_SKETCHES, day, profile_sketches(holdings))
 
 
 def estimate_rule_reach(warehouse: Warehouse, rules: DataFrame, day: str) -> DataFrame:

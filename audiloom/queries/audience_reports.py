@@ -24,6 +24,21 @@ FROM ({sql.ACTIVE_AUDIENCES}) LEFT JOIN ({sql.members()}) USING (custom_segment)
 """
 
 
+def audience_churn(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """How much of each audience turned over since the previous run, to catch a broken source before delivery."""
+    inputs = Inputs(spark, data_dir)
+    return reports.audience_churn(members_on(inputs, shift_day(run_date, -1)), members_on(inputs, run_date))
+
+
+AUDIENCE_CHURN_SQL = f"""
+SELECT custom_segment, count(was_in AND is_in) AS stayed, count(is_in) - stayed AS joined,
+    count(was_in) - stayed AS departed, stayed / nullif(count(was_in), 0) AS retention
+FROM (SELECT *, true AS was_in FROM ({sql.members("20230731")}))
+FULL JOIN (SELECT *, true AS is_in FROM ({sql.members()})) USING (custom_segment, scode)
+GROUP BY custom_segment
+"""
+
+
 def audience_preview(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, size: int = 5) -> DataFrame:
     """A few members of each audience, for checking rules by eye."""
     return reports.audience_preview(members_on(Inputs(spark, data_dir), run_date), size)

@@ -10,7 +10,7 @@ from audiloom.operators.audiences import evaluation_day, run_active_queries
 from audiloom.operators.nested_audiences import nested_members
 from audiloom.operators.purchases import valid_purchases
 from audiloom.queries import common_sql as sql
-from audiloom.queries.common import RUN_DATE, profiles_on
+from audiloom.queries.common import RUN_DATE, holdings_on, profiles_for_rules, profiles_on
 from audiloom.sources.inputs import Inputs
 
 
@@ -21,7 +21,7 @@ def audience_match_any(
     codes: Sequence[str] = ("h61007005", "w61007005", "h62005005", "w62005005"),
 ) -> DataFrame:
     """The devices that hold at least one of some codes, such as living or working in two towns."""
-    profiles = profiles_on(Inputs(spark, data_dir), evaluation_day(run_date))
+    profiles = profiles_on(Inputs(spark, data_dir), evaluation_day(run_date), codes)
     return rules.match_any(profiles, codes).select("scode", "scode_type", "matched")
 
 
@@ -35,7 +35,7 @@ def audience_match_all(
     spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, codes: Sequence[str] = ("1122330", "3001")
 ) -> DataFrame:
     """The devices that hold every one of some codes, such as a carrier together with a gender."""
-    profiles = profiles_on(Inputs(spark, data_dir), evaluation_day(run_date))
+    profiles = profiles_on(Inputs(spark, data_dir), evaluation_day(run_date), codes)
     return rules.match_all(profiles, codes).select("scode", "scode_type")
 
 
@@ -56,7 +56,10 @@ def campaign_target_list(
     """A target list from required, alternative and excluded codes, without the buyers of the past week."""
     inputs = Inputs(spark, data_dir)
     buyers = valid_purchases(inputs["commerce_events"].where(in_days_up_to(shift_day(run_date, -1), 7)))
-    targets = rules.campaign_targets(profiles_on(inputs, run_date), required, alternatives, excluded, suppressed=buyers)
+    # With exclusions alone, devices that hold none of the named codes are wanted too.
+    named = [*required, *alternatives, *excluded] if required or alternatives else None
+    profiles = profiles_on(inputs, run_date, named)
+    targets = rules.campaign_targets(profiles, required, alternatives, excluded, suppressed=buyers)
     return targets.select("scode", "scode_type")
 
 
@@ -71,8 +74,8 @@ HAVING bool_or(segment = '3001') AND bool_or(segment IN ('1015', '1037', '1137')
 def code_rule_members(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The members of every active code-list rule."""
     inputs = Inputs(spark, data_dir)
-    profiles = profiles_on(inputs, evaluation_day(run_date))
-    return rules.code_rule_members(profiles, rules.active_rules(inputs["segment_rules"], run_date))
+    active = rules.active_rules(inputs["segment_rules"], run_date)
+    return rules.code_rule_members(profiles_for_rules(inputs, active, run_date), active)
 
 
 CODE_RULE_MEMBERS_SQL = f"""
@@ -92,7 +95,7 @@ def nested_audience_members(spark: SparkSession, data_dir: str, run_date: str =
     """All memberships with audiences of audiences resolved at once, and the pass in which each arose."""
     inputs = Inputs(spark, data_dir)
     return nested_members(
-        profiles_on(inputs, evaluation_day(run_date)),
+        holdings_on(inputs, evaluation_day(run_date)),
         rules.active_rules(inputs["segment_rules"], run_date),
         run_active_queries(inputs, run_date).members(),
     )

@@ -1,5 +1,7 @@
 """The intermediate results that many queries start from."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from audiloom.operators.audiences import build_memberships, evaluation_day
 from audiloom.operators.dictionary import build_dictionary
 from audiloom.operators.profiles import build_profiles
 from audiloom.operators.rules import active_rules
+from audiloom.operators.signals import exposed_signals, source_codes
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.scratch import materialize, scratch_path
 from audiloom.sources.warehouse import Warehouse
@@ -16,9 +19,28 @@ RUN_DATE = "20230801"
 EXAMPLE_WORDS = ("벨로쥰", "카르뉴프", "Zorvelk", "D'Quenzo", "100%퓨렌")
 
 
-def profiles_on(inputs: Inputs, run_date: str) -> DataFrame:
-    """The profiles of a run date, without audiences."""
-    return build_profiles(inputs, build_dictionary(inputs), run_date)
+def holdings_on(inputs: Inputs, *run_dates: str) -> DataFrame:
+    """The exposed signals of one or more run dates: their profiles, not yet gathered by device."""
+    return exposed_signals(source_codes(inputs, *run_dates), build_dictionary(inputs))
+
+
+def profiles_on(inputs: Inputs, run_date: str, codes: Iterable[str] | None = None) -> DataFrame:
+    """The profiles of a run date, without audiences. Naming the `codes` that matter keeps the rest unshuffled."""
+    dictionary = build_dictionary(inputs)
+    if codes is not None:
+        dictionary = dictionary.where(F.col("new_code").isin(*codes))
+    return build_profiles(inputs, dictionary, run_date)
+
+
+def dictionary_for_rules(inputs: Inputs, rules: DataFrame) -> DataFrame:
+    """The entries of the codes that some code-list rules name. No other code can affect who matches them."""
+    named = rules.select(F.explode("segment_list").alias("new_code"))
+    return build_dictionary(inputs).join(named, "new_code", "left_semi")
+
+
+def profiles_for_rules(inputs: Inputs, rules: DataFrame, run_date: str) -> DataFrame:
+    """The profiles that a run's code-list rules read, reduced to the codes that they name."""
+    return build_profiles(inputs, dictionary_for_rules(inputs, rules), evaluation_day(run_date))
 
 
 def stored_profiles_on(inputs: Inputs, run_date: str) -> DataFrame:
@@ -28,7 +50,8 @@ def stored_profiles_on(inputs: Inputs, run_date: str) -> DataFrame:
 
 def members_on(inputs: Inputs, run_date: str) -> DataFrame:
     """The memberships of a run date, from profiles without audiences."""
-    members, _ = build_memberships(inputs, profiles_on(inputs, evaluation_day(run_date)), run_date)
+    profiles = profiles_for_rules(inputs, active_rules(inputs["segment_rules"], run_date), run_date)
+    members, _ = build_memberships(inputs, profiles, run_date)
     return members
 
 

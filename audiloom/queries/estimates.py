@@ -10,7 +10,7 @@ from audiloom.operators.rules import active_rules
 from audiloom.operators.similar_devices import similar_devices
 from audiloom.plans import estimates
 from audiloom.queries import common_sql as sql
-from audiloom.queries.common import RUN_DATE, members_on, profiles_on, scratch_warehouse, stored_profiles_on
+from audiloom.queries.common import RUN_DATE, holdings_on, members_on, scratch_warehouse, stored_profiles_on
 from audiloom.sources.inputs import Inputs
 
 
@@ -31,7 +31,7 @@ WHERE day BETWEEN '20230725' AND '20230731' AND {sql.eligible("scode")} GROUP BY
 def approx_rule_reach(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The size of every active code-list audience, from one stored sketch per segment."""
     inputs, warehouse, day = Inputs(spark, data_dir), scratch_warehouse(spark), evaluation_day(run_date)
-    estimates.publish_profile_sketches(warehouse, profiles_on(inputs, day), day)
+    estimates.publish_profile_sketches(warehouse, holdings_on(inputs, day), day)
     return estimates.estimate_rule_reach(warehouse, active_rules(inputs["segment_rules"], run_date), day)
 
 

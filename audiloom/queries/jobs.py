@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from audiloom.functions.days import day_range, shift_day
 from audiloom.operators.audiences import evaluation_day, membership_day
 from audiloom.operators.dictionary import build_dictionary
-from audiloom.operators.profiles import build_profiles
 from audiloom.operators.rules import active_rules, code_rule_members
 from audiloom.operators.stored_queries import run_query_rules
 from audiloom.plans import authoring, delivery
@@ -18,6 +17,7 @@ from audiloom.queries.common import (
     EXAMPLE_WORDS,
     RUN_DATE,
     members_on,
+    profiles_for_rules,
     profiles_on,
     scratch_warehouse,
     with_joined_segments,
@@ -111,11 +111,10 @@ def keyword_audience_job(
 ) -> DataFrame:
     """Register an audience by keywords beside the existing rules, and collect its devices by the stored rule."""
     inputs, warehouse, day = Inputs(spark, data_dir), scratch_warehouse(spark), membership_day(run_date)
-    dictionary = build_dictionary(inputs)
     warehouse.append(schemas.SEGMENT_RULES, inputs["segment_rules"])
-    authoring.register_keyword_audience(warehouse, dictionary, audience, words, day)
+    authoring.register_keyword_audience(warehouse, build_dictionary(inputs), audience, words, day)
     rule = _stored_rule(warehouse.read(schemas.SEGMENT_RULES), audience, day)
-    return _on_day(code_rule_members(build_profiles(inputs, dictionary, evaluation_day(run_date)), rule), day)
+    return _on_day(code_rule_members(profiles_for_rules(inputs, rule, run_date), rule), day)
 
 
 KEYWORD_AUDIENCE_SQL = f"""

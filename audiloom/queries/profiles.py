@@ -10,10 +10,10 @@ from audiloom.functions.days import day_range, shift_day
 from audiloom.operators import coverage, history
 from audiloom.operators.dictionary import build_dictionary
 from audiloom.operators.profiles import activity_lookback, build_profile_days, merge_signals, restrict_to_exposed
-from audiloom.operators.signals import exposed_signals, source_codes, translated_signals
+from audiloom.operators.signals import source_codes, translated_signals
 from audiloom.plans.delivery import upsert_current_profiles
 from audiloom.queries import common_sql as sql
-from audiloom.queries.common import RUN_DATE, profiles_on, scratch_warehouse, with_joined_segments
+from audiloom.queries.common import RUN_DATE, holdings_on, profiles_on, scratch_warehouse, with_joined_segments
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import CURRENT_PROFILES, SNAPSHOT_TABLES
 from audiloom.sources.scratch import materialize
@@ -66,16 +66,17 @@ def profiles_under_edition(
     return with_joined_segments(restrict_to_exposed(merged, build_dictionary(inputs, category_edition=edition)))
 
 
+_EXPOSED_IN_NEWER_EDITION = sql.EXPOSED_CODES.replace("day = '20230701'", "day = '20230801'")
 PROFILES_UNDER_EDITION_SQL = sql.as_profiles(
     f"""SELECT DISTINCT scode, segment FROM ({sql.signals()})
-    WHERE {sql.eligible("scode")} AND segment IN ({sql.EXPOSED_CODES.replace("20230701", "20230801")})""",
+    WHERE {sql.eligible("scode")} AND segment IN ({_EXPOSED_IN_NEWER_EDITION})""",
     RUN_DATE,
 )
 
 
 def source_segment_counts(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Per device, how many profile codes each source supplies."""
-    return coverage.source_segment_counts(_kept_signals(Inputs(spark, data_dir), run_date))
+    return coverage.source_segment_counts(holdings_on(Inputs(spark, data_dir), run_date))
 
 
 SOURCE_SEGMENT_COUNTS_SQL = f"""
@@ -92,7 +93,7 @@ FROM ({sql.kept_signals()}) GROUP BY scode
 
 def source_coverage(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Profiles counted by the combination of sources that feeds them."""
-    return coverage.source_coverage(_kept_signals(Inputs(spark, data_dir), run_date))
+    return coverage.source_coverage(holdings_on(Inputs(spark, data_dir), run_date))
 
 
 SOURCE_COVERAGE_SQL = f"""
@@ -120,7 +121,7 @@ WHERE day BETWEEN '20230725' AND '20230731' AND {sql.eligible("scode")} GROUP BY
 
 def profile_changes(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """What changed in each profile since the previous day, for incremental delivery."""
-    changes = history.profile_changes(_kept_signals(Inputs(spark, data_dir), shift_day(run_date, -1), run_date))
+    changes = history.profile_changes(holdings_on(Inputs(spark, data_dir), shift_day(run_date, -1), run_date))
     return changes.withColumns({name: joined(F.col(name)) for name in ("added", "removed")})
 
 
@@ -138,7 +139,7 @@ GROUP BY scode HAVING added <> '' OR removed <> ''
 def segment_history(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, days: int = 7) -> DataFrame:
     """A week of daily profiles, condensed into the periods in which each device held each code."""
     first_date = shift_day(run_date, 1 - days)
-    holdings = _kept_signals(Inputs(spark, data_dir), *day_range(first_date, run_date))
+    holdings = holdings_on(Inputs(spark, data_dir), *day_range(first_date, run_date))
     return history.segment_periods(holdings, first_date, run_date)
 
 
@@ -176,7 +177,3 @@ GROUP BY scode, scode_type
 
 def _all_signals(inputs: Inputs, run_date: str) -> DataFrame:
     return translated_signals(source_codes(inputs, run_date), build_dictionary(inputs))
-
-
-def _kept_signals(inputs: Inputs, *run_dates: str) -> DataFrame:
-    return exposed_signals(source_codes(inputs, *run_dates), build_dictionary(inputs))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from audiloom.operators import quality
 from audiloom.operators.categories import edition_of
 from audiloom.operators.dictionary import build_dictionary
-from audiloom.operators.signals import source_codes
+from audiloom.operators.signals import SignalPolicy, exposed_signals, source_codes
 from audiloom.plans.intake import quarantine_device_ids
 from audiloom.queries import common_sql as sql
 from audiloom.queries.common import RUN_DATE, scratch_warehouse
@@ -103,6 +103,27 @@ GROUP BY source, code HAVING count(*) FILTER (exposure = 'yes') = 0
 """
 
 
+def null_list_losses(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The holders that each segment would gain if a persona row with one null list still gave the other list."""
+    inputs = Inputs(spark, data_dir)
+    dictionary = build_dictionary(inputs)
+    strict, forgiving = (
+        exposed_signals(source_codes(inputs, run_date, policy=policy), dictionary)
+        for policy in (SignalPolicy(), SignalPolicy(null_list_as_empty=True))
+    )
+    return quality.policy_impact(strict, forgiving).drop("lost")
+
+
+NULL_LIST_LOSSES_SQL = f"""
+SELECT segment, count(is_held) AS devices, count(*) - devices AS gained
+FROM (SELECT *, true AS is_held FROM ({sql.holdings()}))
+FULL JOIN (
+    SELECT DISTINCT scode, unnest(list_concat(ic_segment_list, apc_segment_list))::VARCHAR AS segment
+    FROM ({sql.snapshot("persona")}) WHERE {sql.eligible("scode")}) USING (scode, segment)
+WHERE segment IN ({sql.EXPOSED_CODES}) GROUP BY segment HAVING gained > 0
+"""
+
+
 def brand_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a brand key is taken for a product category, because the two share one namespace."""
     inputs = Inputs(spark, data_dir)

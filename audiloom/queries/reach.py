@@ -10,7 +10,7 @@ from audiloom.operators.dictionary import build_dictionary
 from audiloom.operators.entries import CATEGORY_NAMESPACE, is_exposed
 from audiloom.operators.profiles import build_profiles
 from audiloom.queries import common_sql as sql
-from audiloom.queries.common import RUN_DATE, profiles_on, stored_profiles_on, with_joined_segments
+from audiloom.queries.common import RUN_DATE, holdings_on, stored_profiles_on, with_joined_segments
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ FROM ({sql.EXPOSED_CODES}) LEFT JOIN held ON segment = new_code GROUP BY new_cod
 def category_reach_rollup(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The distinct devices under every node of the product taxonomy."""
     inputs = Inputs(spark, data_dir)
-    return reach.category_reach(profiles_on(inputs, run_date), edition_of(inputs["categories"]))
+    return reach.category_reach(holdings_on(inputs, run_date), edition_of(inputs["categories"]))
 
 
 CATEGORY_REACH_ROLLUP_SQL = f"""
@@ -46,7 +46,7 @@ FROM ({sql.holdings()}) JOIN ({sql.CATEGORY_ANCESTRY}) ON leaf = segment GROUP B
 def region_reach_rollup(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The devices that live or work in each province and city."""
     inputs = Inputs(spark, data_dir)
-    return reach.region_reach(profiles_on(inputs, run_date), inputs["regions"])
+    return reach.region_reach(holdings_on(inputs, run_date), inputs["regions"])
 
 
 REGION_REACH_ROLLUP_SQL = f"""
@@ -63,10 +63,9 @@ GROUP BY ALL
 def greedy_reach_plan(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, steps: int = 10) -> DataFrame:
     """Product and brand segments chosen so that together they reach many different devices."""
     inputs = Inputs(spark, data_dir)
-    dictionary = build_dictionary(inputs)
-    products = dictionary.where(is_exposed() & (F.col("table_name") == CATEGORY_NAMESPACE))
+    products = build_dictionary(inputs).where(is_exposed() & (F.col("table_name") == CATEGORY_NAMESPACE))
     candidates = products.select(F.col("new_code").alias("segment"))
-    return reach.greedy_reach_plan(build_profiles(inputs, dictionary, run_date), candidates, steps)
+    return reach.greedy_reach_plan(holdings_on(inputs, run_date), candidates, steps)
 
 
 GREEDY_REACH_PLAN_SQL = f"""

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from audiloom.operators import rule_reports as reports
 from audiloom.operators.audiences import evaluation_day, run_active_queries
 from audiloom.operators.dictionary import build_dictionary
-from audiloom.operators.profiles import build_profiles
 from audiloom.operators.rules import active_rules
 from audiloom.queries import common_sql as sql
-from audiloom.queries.common import RUN_DATE, active_audiences, profiles_on
+from audiloom.queries.common import RUN_DATE, active_audiences, holdings_on
 from audiloom.sources.inputs import Inputs
 
 _ANY_OF_RULES = f"FROM ({sql.active('segment_rules')}) WHERE segment_sign IS DISTINCT FROM 'and'"
@@ -58,7 +57,7 @@ def rule_code_contribution(spark: SparkSession, data_dir: str, run_date: str = R
     """How many devices each code brings to an any-of audience, and how many would be lost without it."""
     inputs = Inputs(spark, data_dir)
     rules = active_rules(inputs["segment_rules"], run_date)
-    return reports.code_contribution(rules, profiles_on(inputs, evaluation_day(run_date)))
+    return reports.code_contribution(rules, holdings_on(inputs, evaluation_day(run_date)))
 
 
 RULE_CODE_CONTRIBUTION_SQL = f"""
@@ -74,9 +73,8 @@ GROUP BY ALL
 def rule_keyword_refresh(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """How each keyword audience would change if its frozen code list were searched again."""
     inputs = Inputs(spark, data_dir)
-    dictionary = build_dictionary(inputs)
-    profiles = build_profiles(inputs, dictionary, evaluation_day(run_date))
-    return reports.keyword_refresh(active_rules(inputs["segment_rules"], run_date), dictionary, profiles)
+    rules = active_rules(inputs["segment_rules"], run_date)
+    return reports.keyword_refresh(rules, build_dictionary(inputs), holdings_on(inputs, evaluation_day(run_date)))
 
 
 RULE_KEYWORD_REFRESH_SQL = f"""

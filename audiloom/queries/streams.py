@@ -8,7 +8,7 @@ from audiloom.operators.profiles import build_profiles
 from audiloom.operators.rules import active_rules
 from audiloom.operators.signals import SNAPSHOTS_ONLY
 from audiloom.queries import common_sql as sql
-from audiloom.queries.common import RUN_DATE, members_on, with_joined_segments
+from audiloom.queries.common import RUN_DATE, dictionary_for_rules, members_on, with_joined_segments
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.scratch import materialize, scratch_path
 from audiloom.streaming.job import StreamJob
@@ -85,9 +85,10 @@ FROM ({sql.ACTIVITY_SEGMENTS}) WHERE {sql.eligible("scode")} GROUP BY day, scode
 def stream_rule_members(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The memberships that arriving activity completes, without the two-day lag of the daily run."""
     inputs = Inputs(spark, data_dir)
-    dictionary = materialize(build_dictionary(inputs), "dictionary")
+    rules = active_rules(inputs["segment_rules"], run_date)
+    dictionary = materialize(dictionary_for_rules(inputs, rules), "dictionary")
     standing = materialize(build_profiles(inputs, dictionary, run_date, policy=SNAPSHOTS_ONLY), "snapshot-profiles")
-    return _replayed(RuleMembers, inputs, dictionary, standing, active_rules(inputs["segment_rules"], run_date))
+    return _replayed(RuleMembers, inputs, dictionary, standing, rules)
 
 
 _DAILY_HOLDINGS = f"""

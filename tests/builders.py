@@ -50,6 +50,12 @@ def profiles_of(spark, codes_by_device, day="20230730"):
     return literal_table(spark, rows, PROFILES.schema)
 
 
+def holdings_of(spark, codes_by_device):
+    """Every holding twice, since they may repeat."""
+    rows = [(scode, code) for scode, codes in codes_by_device.items() for code in codes]
+    return literal_table(spark, rows * 2, "scode string, segment string")
+
+
 def members_of(spark, devices_by_audience):
     rows = [(scode, audience, "adid") for audience, devices in devices_by_audience.items() for scode in devices]
     return literal_table(spark, rows, "scode string, custom_segment string, scode_type string")

@@ -13,7 +13,7 @@ from audiloom.operators.itemsets import frequent_segment_sets
 from audiloom.operators.reach import greedy_reach_plan
 from audiloom.operators.similar_devices import similar_devices
 from audiloom.sources.literals import literal_table
-from tests.builders import profiles_of, rows_of
+from tests.builders import holdings_of, profiles_of, rows_of
 
 # The last two sort differently by code point than by UTF-16 unit.
 CODES = [*"abcdefg", "10", "9", "ｚ", "👟"]
@@ -68,7 +68,7 @@ def test_the_greedy_plan_stops_when_nothing_is_left_to_add(spark, held):
         uncovered = [codes for codes in uncovered if best not in codes]
         expected.append((len(expected) + 1, best, gains[best], len(held) - len(uncovered)))
     offered = literal_table(spark, [(code,) for code in [*candidates, *candidates, None]], "segment string")
-    assert rows_of(greedy_reach_plan(profiles_of(spark, held), offered, steps=20)) == set(expected)
+    assert rows_of(greedy_reach_plan(holdings_of(spark, held), offered, steps=20)) == set(expected)
 
 
 def test_long_chains_end_up_under_their_smallest_node(spark):

@@ -59,6 +59,7 @@ STATEMENTS = {
     audiences.code_rule_members: audiences.CODE_RULE_MEMBERS_SQL,
     audiences.query_rule_members: audiences.QUERY_RULE_MEMBERS_SQL,
     audience_reports.audience_sizes: audience_reports.AUDIENCE_SIZES_SQL,
+    audience_reports.audience_churn: audience_reports.AUDIENCE_CHURN_SQL,
     audience_reports.audience_preview: audience_reports.AUDIENCE_PREVIEW_SQL,
     audience_reports.audience_overlap: audience_reports.AUDIENCE_OVERLAP_SQL,
     audience_reports.audience_segment_affinity: audience_reports.AUDIENCE_SEGMENT_AFFINITY_SQL,
@@ -78,6 +79,7 @@ STATEMENTS = {
     quality.platform_id_agreement: quality.PLATFORM_ID_AGREEMENT_SQL,
     quality.snapshot_readiness: quality.SNAPSHOT_READINESS_SQL,
     quality.unmapped_codes: quality.UNMAPPED_CODES_SQL,
+    quality.null_list_losses: quality.NULL_LIST_LOSSES_SQL,
     quality.brand_key_collisions: quality.BRAND_KEY_COLLISIONS_SQL,
     reach.segment_reach: reach.SEGMENT_REACH_SQL,
     reach.category_reach_rollup: reach.CATEGORY_REACH_ROLLUP_SQL,

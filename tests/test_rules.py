@@ -13,6 +13,7 @@ from tests.builders import (
     devices_of,
     dictionary_of,
     entry,
+    holdings_of,
     members_of,
     profiles_of,
     rows_of,
@@ -108,7 +109,7 @@ def test_nested_audiences_reach_the_same_fixed_point_as_a_plain_loop(spark):
         expected |= {(scode, *membership) for membership in joined.items()}
 
     query_members = members_of(spark, {"by query": [*seeded, "untyped"]})
-    found = nested_members(profiles_of(spark, held), table(spark, "segment_rules", rule_rows), query_members)
+    found = nested_members(holdings_of(spark, held), table(spark, "segment_rules", rule_rows), query_members)
     assert rows_of(found) == expected
 
 
@@ -130,7 +131,7 @@ def test_the_rule_check_puts_each_code_into_its_first_class(spark):
 
 def test_a_codes_sole_devices_hold_no_code_of_any_version(spark):
     rule_table = table(spark, "segment_rules", [code_rule("c", ["a", "z"]), code_rule("c", ["a", "b"])])
-    counts = code_contribution(rule_table, profiles_of(spark, {"1": "a", "2": "ab", "3": "ax"}))
+    counts = code_contribution(rule_table, holdings_of(spark, {"1": "a", "2": "ab", "3": "ax"}))
     assert rows_of(counts) == {("c", "a", 3, 2), ("c", "b", 1, 0), ("c", "z", 0, 0)}
 
 
@@ -142,6 +143,6 @@ def test_a_refresh_counts_kept_gained_and_lost_devices(spark):
         code_rule("no word", ["a"], words=["", None]),
         code_rule("all-of", ["a"], "and", words=["tea"]),
     ]
-    profiles = profiles_of(spark, {"1": "a", "2": "on", "3": "n", "4": "o", "5": "z"})
-    refreshed = keyword_refresh(table(spark, "segment_rules", rows), dictionary, profiles)
+    holdings = holdings_of(spark, {"1": "a", "2": "on", "3": "n", "4": "o", "5": "z"})
+    refreshed = keyword_refresh(table(spark, "segment_rules", rows), dictionary, holdings)
     assert rows_of(refreshed) == {("c1", 2, 2, 2, 1, 1), ("c2", 0, 0, 0, 0, 0)}
