@@ -93,12 +93,10 @@ def cart_abandoners(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE
 
 CART_ABANDONERS_SQL = f"""
 SELECT deviceid AS scode, count(*) AS open_carts, max(event_time) AS last_cart_time
-FROM commerce_events AS cart
-WHERE event_name = 'cart' AND day BETWEEN '20230724' AND '20230730' AND event_time IS NOT NULL
-    AND {sql.eligible("deviceid")}
-    AND NOT EXISTS (
-        FROM ({sql.PURCHASES}) AS bought
-        WHERE bought.day BETWEEN '20230724' AND '20230730'
-            AND bought.deviceid = cart.deviceid AND bought.event_time >= cart.event_time)
+FROM commerce_events LEFT JOIN (
+    SELECT deviceid, max(event_time) AS bought_at FROM ({sql.PURCHASES})
+    WHERE day BETWEEN '20230724' AND '20230730' GROUP BY ALL) USING (deviceid)
+WHERE event_name = 'cart' AND day BETWEEN '20230724' AND '20230730' AND {sql.eligible("deviceid")}
+    AND event_time > coalesce(bought_at, TIMESTAMP '-infinity')
 GROUP BY deviceid
 """
