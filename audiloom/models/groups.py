@@ -37,13 +37,15 @@ def with_fits(devices: DataFrame, weights: DataFrame, groups: int) -> DataFrame:
     """Add `fits`: per group, the sum over the device's items of their (item, weights) rows."""
     sums = (F.sum(F.col("weights")[group]) for group in range(groups))
     weighted = held_items(devices).join(broadcast_if_small(weights), "item")
-    # Both sides are partitioned by device already, so a merge join moves nothing.
+    # With devices that are cached by id, both sides are in place already and a merge join moves nothing.
     return devices.hint("merge").join(weighted.groupBy("scode").agg(F.array(*sums).alias("fits")), "scode")
 
 
 def best_group(fits: Column) -> Column:
     """The number of the group with the greatest fit; of equal ones, the first."""
-    return (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
+    # Single precision hides the order of summation, which could otherwise part two equal devices at a tie.
+    coarse = fits.cast("array<float>")
+    return (F.array_position(coarse, F.array_max(coarse)) - 1).cast("int")
 
 
 def held_items(devices: DataFrame) -> DataFrame:

@@ -78,11 +78,13 @@ def _block_products(profiles: DataFrame) -> DataFrame:
         names = entries.unique().sort()
         codes = pc.index_in(entries, names).to_numpy()
         lengths = lists.value_lengths().to_numpy()
+        # For every place in the flattened lists, the number of later places in the same list.
         following = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes)) - 1
         places_by_code = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
         cells, held_back = [], 0
         for code, places in enumerate(places_by_code):
             spans = following[places]
+            # All places from each of this code's to the end of its list, as one index array.
             later = np.repeat(places + 1 - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
             partners, shared = np.unique(codes[later], return_counts=True)
             cells.append(np.stack([np.full(len(partners), code), partners, shared]))
