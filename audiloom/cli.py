@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from audiloom import queries
 from audiloom.functions.days import parse_day
 from audiloom.operators.categories import PINNED_EDITION
-from audiloom.operators.stored_queries import RejectedQueryError
 from audiloom.plans import authoring, delivery, estimates, intake, live
 from audiloom.plans.daily import DailyJob
 from audiloom.session import build_session
@@ -43,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             args.action(build_session(args.master), args)
-    except (RejectedQueryError, UnpublishedDayError) as error:
+    except (ValueError, UnpublishedDayError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -4,7 +4,7 @@ Devices are sorted into taste groups, and a category's score is its chance withi
 devices of a group share one ranking, so each needs only its top, down to where enough unseen categories remain.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiloom.functions.identity import is_eligible
@@ -36,17 +36,19 @@ def recommend_categories(history: DataFrame, size: int = 10, tastes: int = 24, p
 def _chances(assigned: DataFrame, tastes: int) -> DataFrame:
     """(item, chances): the category's share of the browsing in each group.
 
-    Every share is averaged with the overall one, so a category that a group has not met yet is still possible.
+    Each group's counts are padded with as many again in the overall proportions, so a category that it has not
+    met yet is still possible. A group with less browsing than there are categories leans on them even more.
     """
     totals, holders = item_totals(assigned, holders=F.lit(1)), F.col("holders")
     overall, in_groups = F.sum(holders), by_group(holders, tastes)
-    all_browsing, group_browsing = totals.agg(overall, in_groups).first()
+    all_browsing, group_browsing, categories = totals.agg(overall, in_groups, F.count_distinct("item")).first()
     counts = totals.groupBy("item").agg((overall / all_browsing).alias("share"), in_groups.alias("holders"))
-    chances = F.zip_with(
-        "holders",
-        F.lit([total or 1 for total in group_browsing]),
-        lambda in_group, total: (in_group / total + F.col("share")) / 2,
-    )
+
+    def chance(in_group: Column, browsing: Column) -> Column:
+        padding = F.greatest(browsing, F.lit(categories))
+        return (in_group + padding * F.col("share")) / (browsing + padding)
+
+    chances = F.zip_with("holders", F.lit(group_browsing).cast("array<bigint>"), chance)
     return counts.select("item", chances.alias("chances"))
 
 

@@ -50,6 +50,11 @@ def test_a_step_out_of_order_fails_with_a_message(places, caplog):
     assert "not published" in caplog.text
 
 
+def test_a_reversed_range_fails_with_a_message(places, caplog):
+    assert main(["backfill", "--first", "20230801", "--last", "20230726", *places]) == 1
+    assert "is after the last day" in caplog.text
+
+
 def test_a_bad_date_is_a_usage_error(places, capsys):
     with pytest.raises(SystemExit):
         main(["run", "--date", "2023-08-01", *places])
