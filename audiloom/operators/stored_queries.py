@@ -35,8 +35,11 @@ QUERIES_PER_JOB = 32
 # exception, constraint violation, syntax or naming error, and an error that the query raises itself. Some
 # functions report a bad value by a plain Java exception.
 QUERY_FAULT = re.compile(
-    r"SQLSTATE: (0A|21|22|23|42|P0)|\b(Arithmetic|NumberFormat|DateTime|DateTimeParse|PatternSyntax)Exception\b"
+    r"SQLSTATE: (0A|21|22|23|42|P0)"
+    r"|\b(Arithmetic|DateTime|IllegalArgument|IllegalFormat|NumberFormat|PatternSyntax)\w*Exception\b"
 )
+# Errors of the storage or the network, which may come wrapped in one of those exceptions.
+STORAGE_FAULT = re.compile(r"FAILED_READ_FILE|Wrong FS|\bjava\.(io|net)\.\w+Exception\b")
 
 _RULE_SCHEMA = "custom_segment string, day string, copies int, query_id int, problem string"
 _RESULT_SCHEMA = "query_id int, scode string, row_count bigint"
@@ -180,10 +183,10 @@ def _blaming_the_query() -> Iterator[None]:
     except AnalysisException as error:
         raise RejectedQueryError(str(error).strip().splitlines()[0]) from error
     except (PySparkException, Py4JJavaError) as error:
-        for line in f"{type(error).__name__}: {error}".splitlines():
-            if QUERY_FAULT.search(line):
-                raise RejectedQueryError(line.strip()) from error
-        raise
+        report = f"{type(error).__name__}: {error}"
+        if STORAGE_FAULT.search(report) or not QUERY_FAULT.search(report):
+            raise
+        raise RejectedQueryError(next(filter(QUERY_FAULT.search, report.splitlines())).strip(": ")) from error
 
 
 @contextmanager

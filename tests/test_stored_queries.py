@@ -62,6 +62,8 @@ def test_faulty_rules_are_reported_and_do_not_stop_the_others(spark, caplog):
         "no scode": "SELECT deviceid FROM commerce_events",
         "no table": "SELECT scode FROM coupons",
         "bad cast": f"{DEVICES} WHERE CAST(price AS DOUBLE) > 0",
+        "bad pattern": f"{DEVICES} WHERE deviceid RLIKE day || '('",
+        "bad argument": f"{DEVICES} WHERE size(sequence(1, length(day), -1)) > 0",
         "bad subquery": f"{DEVICES} WHERE price = (SELECT price FROM commerce_events)",
     }
     events = [event(adid(1)), event(adid(1)), event("untyped", price="12,900"), event(None)]
