@@ -18,12 +18,16 @@ Term = tuple[int, ...]
 
 @dataclass(frozen=True)
 class Boosting:
-    """How tables are learned. Cycles stop when one lowers the mean log loss by less than `tolerance`."""
+    """How tables are learned. Cycles stop when one lowers the mean log loss by less than `tolerance`.
 
-    bins: int = 32
+    A split must explain `min_evidence` times what a split of pure noise would, so idle features stay flat.
+    """
+
+    bins: int = 128
     pairs: int = 6
     learning_rate: float = 0.05
-    leaf_penalty: float = 2.0
+    leaf_penalty: float = 0.5
+    min_evidence: float = 10.0
     tolerance: float = 1e-4
 
 
@@ -59,8 +63,7 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, boosting: Boost
 
     Without rows, every probability is one half.
     """
-    quantiles = np.arange(1, boosting.bins) / boosting.bins
-    edges = [np.unique(np.quantile(column, quantiles)) if len(column) else np.empty(0) for column in features.T]
+    edges = [_edges(column, boosting.bins) for column in features.T]
     intercept = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     booster = _Booster(_bin(edges, features), [len(each) + 1 for each in edges], labels, intercept, boosting)
     tables = booster.boost([(feature,) for feature in range(len(edges))])
@@ -68,6 +71,20 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, boosting: Boost
     return AdditiveModel(intercept, edges, tables | booster.boost(pairs[: boosting.pairs]))
 
 
+def _edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Edges halfway between neighbouring values: half of them at quantiles, and half in the widest gaps.
+
+    Quantiles alone would put a small, distant group into one bin with the nearest ordinary rows.
+    """
+    ordered = np.sort(values)
+    gaps = np.diff(ordered)
+    if not len(gaps):
+        return np.empty(0)
+    at_quantiles = len(gaps) * np.arange(1, bins // 2) // (bins // 2)
+    places = np.append(at_quantiles, np.argsort(-gaps, kind="stable")[: bins // 2])
+    return np.unique(ordered[places] + gaps[places] / 2)
+
+
 def _bin(edges: list[np.ndarray], features: np.ndarray) -> np.ndarray:
     return np.stack([np.searchsorted(each, column) for each, column in zip(edges, features.T, strict=True)])
 
@@ -86,9 +103,9 @@ class _Booster:
         tables = {term: np.zeros([self._sizes[feature] for feature in term]) for term in terms}
         previous = np.inf
         while previous - (loss := self._loss()) >= self._boosting.tolerance:
-            previous = loss
+            previous, min_gain = loss, self._boosting.min_evidence * self._noise()
             for term, table in tables.items():
-                step = self._boosting.learning_rate * self._tree(self._histogram(term), depth=2)
+                step = self._boosting.learning_rate * self._tree(self._histogram(term), min_gain, depth=2)
                 table += step
                 self._margins += step[tuple(self._bins[list(term)])]
         return tables
@@ -104,6 +121,11 @@ class _Booster:
         losses = np.logaddexp(0, self._margins) - self._labels * self._margins
         return losses.sum() / max(len(losses), 1)
 
+    def _noise(self) -> float:
+        """What a random split gains on average: the spread of the residuals, relative to the curvature."""
+        likely = sigmoid(self._margins)
+        return np.sum((self._labels - likely) ** 2) / (likely @ (1 - likely) + self._boosting.leaf_penalty)
+
     def _histogram(self, term: Term) -> np.ndarray:
         """The summed residuals and the summed curvatures in each cell of the term's grid, stacked."""
         shape = [self._sizes[feature] for feature in term]
@@ -115,11 +137,11 @@ class _Booster:
     def _worth(self, sums: np.ndarray) -> np.ndarray:
         return sums[0] ** 2 / (sums[1] + self._boosting.leaf_penalty)
 
-    def _tree(self, histogram: np.ndarray, depth: int) -> np.ndarray:
+    def _tree(self, histogram: np.ndarray, min_gain: float, depth: int) -> np.ndarray:
         """A greedy regression tree over a grid, as the Newton step of each cell's leaf."""
         axes = range(1, histogram.ndim)
         whole = histogram.sum(axis=tuple(axes))
-        best, split = self._worth(whole), None
+        best, split = self._worth(whole) + min_gain, None
         for axis in axes if depth else ():
             below = histogram.sum(axis=tuple(other for other in axes if other != axis)).cumsum(axis=1)[:, :-1]
             worth = self._worth(below) + self._worth(whole[:, None] - below)
@@ -128,4 +150,5 @@ class _Booster:
         if split is None:
             return np.full(histogram.shape[1:], whole[0] / (whole[1] + self._boosting.leaf_penalty))
         axis, place = split
-        return np.concatenate([self._tree(side, depth - 1) for side in np.split(histogram, [place], axis)], axis - 1)
+        sides = np.split(histogram, [place], axis)
+        return np.concatenate([self._tree(side, min_gain, depth - 1) for side in sides], axis - 1)

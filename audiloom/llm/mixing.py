@@ -100,7 +100,7 @@ def _cell(mixture: Mixture) -> Column:
 
 
 def _cells_with_targets(docs: DataFrame, mixture: Mixture, tokens: str) -> DataFrame:
-    """One row per combination: `cell`, `tokens`, and for dimension n its hashed `value_n` and that value's `target_n`."""
+    """One row per combination: `cell`, `tokens`, and for dimension n the hashed `value_n` and its `target_n`."""
     values = [F.col(name).alias(f"value_{n}") for n, name in enumerate(mixture.targets)]
     total = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("tokens")
     cells = docs.groupBy(_cell(mixture).alias("cell"), *values).agg(total).where(F.col("tokens") > 0)
@@ -112,7 +112,8 @@ def _cells_with_targets(docs: DataFrame, mixture: Mixture, tokens: str) -> DataF
     for n in range(len(values)):
         target = (F.col("wish") * (scales.get(n) or 0.0)).alias(f"target_{n}")
         targets = margins.where(F.col("dimension") == n).select(F.col("value").alias(f"value_{n}"), target)
-        cells = lookup(cells.withColumn(f"value_{n}", F.xxhash64(f"value_{n}")), targets, [f"value_{n}"], "cell", "inner")
+        hashed = cells.withColumn(f"value_{n}", F.xxhash64(f"value_{n}"))
+        cells = lookup(hashed, targets, [f"value_{n}"], "cell", "inner")
     return materialize(cells, "mixture-targets")
 
 
@@ -163,7 +164,8 @@ def _rake_in_spark(cells: DataFrame, mixture: Mixture) -> DataFrame:
 def _describe(topics: int, texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     long = np.flatnonzero(words.ends - words.starts >= KEYWORD_BYTES)
-    uses, counts = np.unique(words.owners()[long] << 32 | words.vocabulary_hashes()[words.ids[long]], return_counts=True)
+    hashes = words.vocabulary_hashes()[words.ids[long]]
+    uses, counts = np.unique(words.owners()[long] << 32 | hashes, return_counts=True)
     # The count stands above the hash, so the greatest entry is the most repeated word, with ties decided by hash.
     keywords = np.zeros(len(texts), np.int64)
     np.maximum.at(keywords, uses >> 32, counts << 32 | uses & 0xFFFFFFFF)

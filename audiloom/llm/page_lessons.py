@@ -60,6 +60,7 @@ _ARTICLES = (
     "<div id=content>{}</div>",
 )
 _PAGES = ("{}", "{}", "<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>")
+_WORDS = {"phrase": (1, 4), "sentence": (5, 16), "prose": (8, 90)}
 
 
 def lessons(pages: Sequence[str], layouts: int, max_blocks: int, seed: int = 0) -> Iterator[Lesson]:
@@ -81,9 +82,11 @@ def lessons(pages: Sequence[str], layouts: int, max_blocks: int, seed: int = 0)
 def _erase(block: Block, steps: int) -> Block:
     """The block as if the given parts of the page were plain boxes.
 
-    Furniture inside a marked article keeps its mark, since whatever is unmarked there belongs to the article.
+    Furniture keeps its mark where nothing else could tell it from the article: inside a marked article, and where
+    it is running prose.
     """
-    if not block.path & steps or block.path & ~steps & CONTENT_STEPS:
+    is_prose = block.link_share < 0.3 and block.text.count(" ") >= _WORDS["sentence"][1]
+    if not block.path & steps or block.path & ~steps & CONTENT_STEPS or (block.path & FURNITURE_STEPS and is_prose):
         return block
     return block._replace(path=block.path & ~steps | STEP["box"])
 
@@ -112,6 +115,6 @@ class _Typesetter:
         if field in ("links", "items"):
             entry = "{link} " if field == "links" else "<li>{link}</li>"
             return (entry * self._random.randint(2, 6)).format_map(self)
-        length = self._random.randint(*{"phrase": (1, 4), "sentence": (5, 16), "prose": (8, 90)}[field])
+        length = self._random.randint(*_WORDS[field])
         start = self._random.randrange(len(self._words))
         return escape(" ".join(self._words[(start + offset) % len(self._words)] for offset in range(length)))

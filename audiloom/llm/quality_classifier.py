@@ -58,8 +58,8 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn the 0/1 column `label` of `labels` from the texts of at most `max_rows` labelled documents.
 
-    Executors measure the texts, and only the measurements are gathered. Null ids and labels are ignored, and a
-    repeated id counts once. Without any labelled document, the model scores everything 0.5.
+    Executors measure the texts, and only the measurements are gathered. Copies of a text count once. Null labels
+    are ignored, as are ids that are null or stand for several texts. Without examples, everything scores 0.5.
     """
     sample = labelled_sample(docs, labels, [label], max_rows)
     features = blockwise(lambda texts: measure_texts(texts).tolist(), "array<double>")("text")

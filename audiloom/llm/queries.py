@@ -22,7 +22,7 @@ CONTEXT_TOKENS = 2048
 QUALITY_THRESHOLD = 0.3
 TOXICITY_KINDS = 4
 # Half of the tokens, in equal parts from all sources, with small languages and topics raised a little.
-BALANCED_MIXTURE = Mixture({"source": Temperature(0.0), "lang": Temperature(0.8), "topic": Temperature(0.8)}, budget=0.5)
+BALANCED_MIXTURE = Mixture({"source": Temperature(0), "lang": Temperature(0.8), "topic": Temperature(0.8)}, budget=0.5)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

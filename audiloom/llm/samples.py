@@ -23,12 +23,13 @@ def bounded_sample(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int) -> DataFrame:
     """(doc_id, text, labels) for at most `max_rows` documents. `labels` lists the given columns as 0, 1 or null.
 
-    Rows without an id or without any label are left out. An id that repeats counts once, with its greatest
-    labels and its first text in sort order.
+    Copies of a text are one example, with the greatest labels given. Rows without an id or without any label are
+    left out, and so is an id that stands for different texts, since its label fits only one of them.
     """
     marks = F.array(*(F.max((F.col(name).cast("int") > 0).cast("int")) for name in columns))
     known = labels.groupBy("doc_id").agg(marks.alias("labels")).where(F.exists("labels", lambda mark: mark.isNotNull()))
-    present = materialize(known.join(docs.select("doc_id").distinct(), "doc_id"), "labelled-ids")
-    chosen = bounded_sample(present, lot("doc_id"), max_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "labels").agg(F.min(whole_text()).alias("text"))
+    ids = docs.groupBy("doc_id").agg((F.min(F.hash("text")) == F.max(F.hash("text"))).alias("one_text"))
+    usable = materialize(known.join(ids.where("one_text"), "doc_id", "left_semi"), "labelled-ids")
+    texts = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(usable, lot("doc_id"), max_rows)), "doc_id")
+    greatest = F.array(*(F.max(F.col("labels")[place]) for place in range(len(columns))))
+    return texts.groupBy(whole_text().alias("text")).agg(F.min("doc_id").alias("doc_id"), greatest.alias("labels"))

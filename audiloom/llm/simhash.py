@@ -118,7 +118,8 @@ def _with_keepers(docs: DataFrame, simhash: SimHash) -> DataFrame:
     members = roots.union(roots.select(F.col("parent").alias("node"), "parent").distinct()).toDF("fingerprint", "root")
     grouped = distinct.join(members, "fingerprint", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
     grouped = materialize(grouped.withColumn("root", F.coalesce("root", "fingerprint")), "grouped-simhashes")
-    keepers = salted_lookup(grouped, grouped.groupBy("root").agg(first.alias("keeper")), ["root"], "fingerprint", "inner")
+    by_root = grouped.groupBy("root").agg(first.alias("keeper"))
+    keepers = salted_lookup(grouped, by_root, ["root"], "fingerprint", "inner")
     found = salted_lookup(prints, keepers.select("fingerprint", "keeper"), ["fingerprint"], "document", "left")
     return found.withColumn("keeper", F.coalesce("keeper", "document"))
 

@@ -6,6 +6,8 @@ whole tokens: a pre-token equal to one of them counts as one. Only the other pre
 
 import json
 import os
+import re
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import pairwise, product
@@ -20,10 +22,12 @@ from tokenizers import Tokenizer
 from audiloom.llm.arrays import utf8_bytes, utf8_strings
 from audiloom.llm.columns import blockwise, whole_text
 
-REMEMBERED_STRINGS = 400_000
+REMEMBERED_PIECES = 600_000
 REMEMBERED_LENGTH = 48
 # One character of each class that pre-tokenizers treat differently.
 _PROBE_CHARACTERS = "s1.' \n\u00a0\u0301"
+# The letters of the Latin, Greek and Cyrillic scripts, no two of which combine under normalisation.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -33,13 +37,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 @dataclass(frozen=True)
 class TokenCounter:
-    """A tokenizer's definition, with what has been established about it beforehand."""
+    """A tokenizer's definition, with what has been established about it beforehand.
+
+    `cuts_at_words` says that a text may be counted word by word. `spelling` then says what each letter of a plain
+    word, and a space before it, become in the word's pre-token.
+    """
 
     definition: str
     whole_tokens: frozenset[str] = frozenset()
-    cuts_at_spaces: bool = False
+    cuts_at_words: bool = False
+    spelling: dict[int, str] = field(default_factory=dict)
     _piece_counts: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
-    _merged_counts: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def prove(cls, path: str | Path) -> "TokenCounter":
@@ -53,13 +61,13 @@ class TokenCounter:
             raise ValueError(f"{path} is not a BPE tokenizer without dropout")
         word_end = model.get("end_of_word_suffix") or ""
         strings = {entry.removesuffix(word_end) for entry in model["vocab"] if entry.endswith(word_end)}
-        merge = plain._tokenizer.model.tokenize
-        whole_tokens = frozenset(string for string in strings if len(merge(string)) == 1)
-        return replace(plain, whole_tokens=whole_tokens, cuts_at_spaces=plain._survives_cuts())
+        whole_tokens = frozenset(string for string in strings if len(plain._merge(string)) == 1)
+        cuts = plain._survives_cuts()
+        return replace(plain, whole_tokens=whole_tokens, cuts_at_words=cuts, spelling=plain._spell() if cuts else {})
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text. Equal pieces of the texts are looked at once."""
-        pieces, bounds = _cut_at_spaces(texts) if self.cuts_at_spaces else (texts, np.arange(len(texts) + 1))
+        pieces, bounds = _cut_at_words(texts) if self.cuts_at_words else (texts, np.arange(len(texts) + 1))
         encoded = pieces.dictionary_encode()
         known = self._piece_counts
         sizes = [known.get(piece) or self._count_piece(piece) for piece in encoded.dictionary.to_numpy(False)]
@@ -67,15 +75,20 @@ class TokenCounter:
         return np.diff(running[bounds])
 
     def _count_piece(self, piece: str) -> int:
-        normal = self._normalize(piece)
-        if any(added in piece or added in normal for added in self._added_strings):
-            return len(self._tokenizer.encode(piece, add_special_tokens=False))
-        size = sum(1 if each in self.whole_tokens else self._merge(each) for each in self._pre_tokens(normal))
-        return _remember(self._piece_counts, piece, size)
-
-    def _merge(self, pre_token: str) -> int:
-        known = self._merged_counts
-        return known.get(pre_token) or _remember(known, pre_token, len(self._tokenizer.model.tokenize(pre_token)))
+        if self._plain_word.fullmatch(piece):
+            size = self._count_pre_token(piece.translate(self.spelling))
+        else:
+            normal = self._normalize(piece)
+            if any(added in piece or added in normal for added in self._added_strings):
+                size = len(self._tokenizer.encode(piece, add_special_tokens=False))
+            else:
+                size = sum(map(self._count_pre_token, self._pre_tokens(normal)))
+        if len(self._piece_counts) < REMEMBERED_PIECES and len(piece) <= REMEMBERED_LENGTH:
+            self._piece_counts[piece] = size
+        return size
+
+    def _count_pre_token(self, pre_token: str) -> int:
+        return 1 if pre_token in self.whole_tokens else len(self._merge(pre_token))
 
     def _normalize(self, text: str) -> str:
         normalizer = self._tokenizer.normalizer
@@ -88,14 +101,33 @@ class TokenCounter:
     def _survives_cuts(self) -> bool:
         """Whether pieces give the pre-tokens of the whole, for every sequence of four character classes."""
         for added in self._tokenizer.get_added_tokens_decoder().values():
-            if added.lstrip or added.rstrip or added.content.split() != [added.content]:
+            if added.lstrip or added.rstrip or added.content.isalpha() or re.search(r"[\s.,]", added.content):
                 return False
         probes = ["".join(characters) for characters in product(_PROBE_CHARACTERS, repeat=4)]
-        pieces, bounds = _cut_at_spaces(pa.array(probes))
+        pieces, bounds = _cut_at_words(pa.array(probes))
         split = [self._pre_tokens(self._normalize(piece)) for piece in pieces.to_pylist()]
         rejoined = [[each for part in split[start:end] for each in part] for start, end in pairwise(bounds)]
         return rejoined == [self._pre_tokens(self._normalize(probe)) for probe in probes]
 
+    def _spell(self) -> dict[int, str]:
+        """Ask the tokenizer about every letter, and keep those that it writes the same way anywhere in a word."""
+        spelling = {}
+        for letter in _LETTERS:
+            written = "".join(self._pre_tokens(self._normalize(letter)))
+            if written and self._pre_tokens(self._normalize(f"{letter}s{letter}")) == [f"{written}s{written}"]:
+                spelling[ord(letter)] = written
+        spaced = self._pre_tokens(self._normalize(" s"))
+        return spelling | {ord(" "): spaced[0][:-1]} if spelling and len(spaced) == 1 else {}
+
+    @cached_property
+    def _plain_word(self) -> re.Pattern:
+        letters = "".join(map(chr, self.spelling)).strip()
+        return re.compile(f" ?[{letters}]+" if letters else "(?!)")
+
+    @cached_property
+    def _merge(self) -> Callable[[str], list]:
+        return self._tokenizer.model.tokenize
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -120,22 +152,19 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     return docs.withColumns({"n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "n_tokens": tokens})
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the number of each text's first piece, followed by the total.
 
-    A piece starts at a space or line feed that follows visible ASCII, and at a space that precedes it.
+    A piece starts at a space or line feed that follows visible ASCII, at a space that precedes it in the same
+    text, and at a full stop or comma that follows a small letter.
     """
     data, bounds = utf8_bytes(texts)
     visible, space = (data > 32) & (data < 127), data == 32
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (space | (data == 10))[1:] & visible[:-1]
+    cut[1:-1] |= ((data == ord(".")) | (data == ord(",")))[1:] & ((data >= ord("a")) & (data <= ord("z")))[:-1]
+    visible[bounds[bounds < len(data)]] = False
     cut[:-2] |= space[:-1] & visible[1:]
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     return utf8_strings(data, cuts), np.searchsorted(cuts, bounds)
-
-
-def _remember(counts: dict[str, int], string: str, count: int) -> int:
-    if len(counts) < REMEMBERED_STRINGS and len(string) <= REMEMBERED_LENGTH:
-        counts[string] = count
-    return count

@@ -22,20 +22,23 @@ from audiloom.llm.words import Words
 from audiloom.sources.scratch import materialize, scratch_scope
 
 MAX_TRAINING_ROWS = 30_000
-MAX_MARKERS = 1_000
+MAX_MARKERS = 2_000
 THRESHOLD = 0.5
 MIN_MARKER_LIFT = 4.0
 
 # Quotation marks, dashes and other punctuation beyond ASCII that may cling to a word.
 _PUNCTUATION = "\u00a0¡«»¿–—‘’‚“”„…、。「」！，？"
-_DESCRIPTION = "n_words bigint, markers array<struct<marker: int, count: bigint>>"
+_DESCRIPTION = "array<struct<marker: int, surprise: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One linear model per category, in the order of the chain. The last category is the overall verdict."""
+    """One linear model per category, in the order of the chain. The last category is the overall verdict.
 
-    markers: list[str]
+    `markers` gives for each marker word a generous estimate of its uses per byte of harmless text.
+    """
+
+    markers: dict[str, float]
     categories: list[str]
     chain: list[np.ndarray]
 
@@ -67,8 +70,8 @@ def fit_toxicity_model(
     labels give nothing but that verdict, `kinds` asks for so many categories to be discovered: the toxic
     documents are grouped by the abusive words they use, and `kind_1`, `kind_2` and so on lead the chain.
 
-    A null label leaves a document out of that category's model. Null ids are ignored and a repeated id counts
-    once. Equal texts share a fold. Without any toxic example, the model rejects nothing.
+    A null label leaves a document out of that category's model. Copies of a text count once, and ids that are
+    null or stand for several texts are ignored. Without any toxic example, the model rejects nothing.
     """
     with scratch_scope():
         sample = materialize(labelled_sample(docs, labels, categories, max_rows), "toxicity-sample")
@@ -107,16 +110,18 @@ def _verdict(model: ToxicityModel, threshold: float) -> Column:
     return blockwise(judge, f"toxicity double, toxic boolean, category_scores struct<{by_category}>")(whole_text())
 
 
-def _marker_words(sample: DataFrame, limit: int) -> list[str]:
-    """The words that are most clearly commoner in documents with any category than in the others."""
+def _marker_words(sample: DataFrame, limit: int) -> dict[str, float]:
+    """The words that most clearly set documents of any category apart, with their rates in the other documents."""
     flagged = sample.select("text", (F.array_max("labels") == 1).alias("toxic"))
-    toxic_docs, clean_docs = flagged.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    clean_size = F.when(~F.col("toxic"), F.octet_length("text"))
+    sizes = flagged.agg(F.count_if("toxic"), F.count(clean_size), F.sum(clean_size))
+    toxic_docs, clean_docs, clean_bytes = sizes.first()
     tallies = flagged.mapInArrow(_tally_words, "word string, toxic bigint, clean bigint")
     totals = tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     lift = F.col("toxic") / max(toxic_docs, 1) / ((F.col("clean") + 0.5) / (clean_docs + 1))
     candidates = totals.where((F.col("toxic") > 1) & (lift >= MIN_MARKER_LIFT))
     best = candidates.orderBy(F.desc(F.col("toxic") * F.log(lift)), "word").limit(limit)
-    return [row["word"] for row in best.collect()]
+    return {row["word"]: MIN_MARKER_LIFT * (row["clean"] + 1) / (clean_bytes or 1) for row in best.collect()}
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +131,8 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, toxic = Words.of(batch["text"][run]), batch["toxic"][run].to_numpy(False)
             pairs, _ = np.unique(words.ids.astype(np.int64) * len(toxic) + words.owners(), return_counts=True)
             ids, owners = np.divmod(pairs, len(toxic))
-            counts = [np.bincount(ids[toxic[owners] == side], minlength=len(words.vocabulary)) for side in (True, False)]
+            sides = (ids[toxic[owners]], ids[~toxic[owners]])
+            counts = [np.bincount(side, minlength=len(words.vocabulary)) for side in sides]
             yield pa.record_batch([_bare(words), *counts], ["word", "toxic", "clean"])
 
 
@@ -134,26 +140,27 @@ def _bare(words: Words) -> pa.Array:
     return pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION).cast(pa.string())
 
 
-def _describe(markers: list[str], texts: pa.Array) -> pa.StructArray:
-    """For each text, its number of words and how often it uses which markers."""
+def _describe(markers: dict[str, float], texts: pa.Array) -> pa.ListArray:
+    """For each text, how far its uses of each marker exceed chance.
+
+    Without the allowance for chance, any very long text would gather enough stray markers to look toxic.
+    """
     words = Words.of(texts)
-    found = pc.index_in(_bare(words), pa.array(markers, pa.string())).fill_null(-1).to_numpy()[words.ids]
+    found = pc.index_in(_bare(words), pa.array(list(markers), pa.string())).fill_null(-1).to_numpy()[words.ids]
     width = max(len(markers), 1)
     cells, counts = np.unique(words.owners()[found >= 0] * width + found[found >= 0], return_counts=True)
-    uses = pa.StructArray.from_arrays([cells % width, counts], ["marker", "count"])
-    fields = [words.counts, lists_by_owner(uses, cells // width, len(texts))]
-    return pa.StructArray.from_arrays(fields, ["n_words", "markers"])
-
-
-def _features(described: pa.StructArray, markers: int) -> SparseMatrix:
-    """A damped count for each marker, then a constant, then the length, against which stray markers weigh less."""
-    uses = described.field("markers")
-    columns, counts = (field.to_numpy() for field in uses.flatten().flatten())
-    order = np.argsort(columns, kind="stable")
-    rows = pc.list_parent_indices(uses).to_numpy()
-    used = SparseMatrix(rows[order], columns[order], np.log2(1.0 + counts[order]), len(described), markers)
-    length = np.log((described.field("n_words").to_numpy() + 50) / 300)
-    return used.with_column(np.ones(len(described))).with_column(length)
+    (owners, used), sizes = np.divmod(cells, width), pc.binary_length(texts).to_numpy()
+    by_chance = np.fromiter(markers.values(), float)[used] * sizes[owners]
+    surprise = np.maximum(np.log2((1 + counts) / (1 + by_chance)), 0)
+    return lists_by_owner(pa.StructArray.from_arrays([used, surprise], ["marker", "surprise"]), owners, len(texts))
+
+
+def _features(described: pa.ListArray, markers: int) -> SparseMatrix:
+    """One column for each marker, then a constant."""
+    columns, surprises = (field.to_numpy() for field in described.flatten().flatten())
+    rows, order = pc.list_parent_indices(described).to_numpy(), np.argsort(columns, kind="stable")
+    used = SparseMatrix(rows[order], columns[order], surprises[order], len(described), markers)
+    return used.with_column(np.ones(len(described)))
 
 
 def _discover_kinds(features: SparseMatrix, toxic: np.ndarray, markers: int, kinds: int) -> np.ndarray:

@@ -45,4 +45,5 @@ class Words:
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 32-bit hash of each distinct word, the same in every process."""
-        return np.fromiter(map(xxhash.xxh32_intdigest, self.vocabulary.cast(pa.large_binary()).to_numpy(False)), np.int64)
+        encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh32_intdigest, encoded), np.int64)
