@@ -1,42 +1,39 @@
 """Groups of devices with similar profiles, as candidate audiences."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.models.groups import best_group, by_group, initial_groups, item_totals, with_fits
+from audiloom.models.groups import by_group, group_sizes, item_totals, settle_groups, size_of_group, with_fits
 from audiloom.operators.frames import cached_by_device
-from audiloom.sources.scratch import materialize
 
 
-def cluster_devices(profiles: DataFrame, clusters: int = 12, passes: int = 3) -> DataFrame:
+def cluster_devices(profiles: DataFrame, clusters: int = 12, tolerance: float = 0.001) -> DataFrame:
     """(scode, code_count, cluster_id, distance) by k-means on profiles scaled to unit length.
 
     `distance` is the squared distance from the mean of the device's final group: small for typical members.
+    Passes go on until one lowers the sum of distances by less than the share `tolerance`.
     """
     with cached_by_device(profiles.select("scode", F.col("segment_list").alias("items"))) as devices:
-        assigned = initial_groups(devices, clusters)
-        for _ in range(passes):
-            compared = _with_closeness(devices, assigned, clusters)
-            assigned = compared.select("scode", "items", best_group(F.col("closeness")).alias("group"))
-        assigned = materialize(assigned, "device-clusters")
-    return _with_closeness(assigned, assigned, clusters).select(
+        assigned = settle_groups(devices, clusters, partial(_compare, devices, clusters), tolerance)
+    _, compared = _compare(assigned, clusters, item_totals(assigned))
+    return compared.select(
         "scode",
         F.size("items").cast("bigint").alias("code_count"),
         F.col("group").alias("cluster_id"),
-        F.greatest(1 - F.col("closeness")[F.col("group")], F.lit(0.0)).alias("distance"),
+        F.greatest(1 - F.col("fits")[F.col("group")], F.lit(0.0)).alias("distance"),
     )
 
 
-def _with_closeness(devices: DataFrame, assigned: DataFrame, clusters: int) -> DataFrame:
-    """Add `closeness`: per group of `assigned`, 1 less the device's squared distance from the group's mean.
+def _compare(devices: DataFrame, clusters: int, totals: DataFrame) -> tuple[float, DataFrame]:
+    """The groups' sum of distances, and the devices with `fits`: 1 less the squared distance from each mean.
 
     For a unit vector x and a mean m that is 2 x.m - m.m, and x.m involves only the codes that the device holds.
     """
-    entry = 1 / F.sqrt(F.size("items"))
-    # A device's squared entries add up to 1, so their total over a group is its number of devices.
-    totals = item_totals(assigned, entries=entry, squares=entry * entry)
-    means = totals.withColumn("mean", F.col("entries") / F.sum("squares").over(Window.partitionBy("group")))
-    mean = F.col("mean")
-    norms = F.lit(means.agg(by_group(mean * mean, clusters)).first()[0]).cast("array<double>")
-    fitted = with_fits(devices, means.groupBy("item").agg(by_group(mean, clusters).alias("weights")), clusters)
-    return fitted.withColumn("closeness", F.zip_with("fits", norms, lambda fit, norm: 2 * entry * fit - norm))
+    sizes = group_sizes(totals)
+    mean, entry = F.col("entries") / size_of_group(sizes), 1 / F.sqrt(F.size("items"))
+    norms = totals.agg(by_group(mean * mean, clusters)).first()[0]
+    fitted = with_fits(devices, totals.groupBy("item").agg(by_group(mean, clusters).alias("weights")), clusters)
+    closeness = F.zip_with("fits", F.lit(norms).cast("array<double>"), lambda fit, norm: 2 * entry * fit - norm)
+    return sum(size * (1 - norms[group]) for group, size in sizes.items()), fitted.withColumn("fits", closeness)

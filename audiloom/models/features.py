@@ -1,17 +1,12 @@
 """Profiles as input for learning."""
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.operators.profiles import held_codes
 
-# A model has one weight per code. Beyond this many codes no vocabulary is kept: they are hashed, into
-# several times as many slots so that few collide.
-MAX_FEATURES = 2**18
-SLOTS_PER_FEATURE = 16
-
 HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
 
@@ -25,7 +20,4 @@ def code_vectorizer(profiles: DataFrame) -> Transformer | None:
     codes = held_codes(profiles).select("segment").distinct().count()
     if codes == 0:
         return None
-    columns = {"inputCol": "segment_list", "outputCol": "features", "binary": True}
-    if codes > MAX_FEATURES:
-        return HashingTF(numFeatures=SLOTS_PER_FEATURE * MAX_FEATURES, **columns)
-    return CountVectorizer(vocabSize=MAX_FEATURES, **columns).fit(profiles)
+    return CountVectorizer(vocabSize=codes, binary=True, inputCol="segment_list", outputCol="features").fit(profiles)

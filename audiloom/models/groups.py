@@ -4,6 +4,10 @@ Devices are (scode, items) rows. A model is a table with one row per item and an
 so it is joined and not held in memory, and may have any number of items.
 """
 
+import math
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +15,62 @@ from audiloom.operators.frames import broadcast_if_small
 from audiloom.sources.scratch import materialize
 
 
+def settle_groups(
+    devices: DataFrame, groups: int, compare: Callable[[DataFrame], tuple[float, DataFrame]], tolerance: float
+) -> DataFrame:
+    """Add `group`, by moving every device to its best one until a pass saves less than `tolerance` of the cost.
+
+    `compare` takes the groups' `item_totals`. It gives their cost, and the devices with `fits` for each group.
+    """
+    assigned, previous = initial_groups(devices, groups), math.inf
+    for number in count():
+        totals = item_totals(assigned)
+        while moves := _moves_to_empty_groups(totals, groups):
+            assigned = assigned.withColumn("group", F.coalesce(*moves, "group"))
+            totals = item_totals(assigned)
+        cost, compared = compare(totals)
+        assigned = compared.select("scode", "items", best_group(F.col("fits")).alias("group"))
+        if previous - cost <= tolerance * abs(cost):
+            return materialize(assigned, "device-groups")
+        # The first cost leaves out the devices that had no group yet, so it is no yardstick.
+        previous = cost if number else math.inf
+
+
 def initial_groups(devices: DataFrame, groups: int) -> DataFrame:
-    """Add `group`: each of the most common items founds one, and a device joins that of the rarest it holds.
+    """Add `group`: the items that divide the devices most evenly each found one. A device joins the last it holds.
 
     Random starts do badly on sparse rows, where a single device resembles almost no other. A device that holds
     none of the founding items has a null group until the first reassignment.
     """
-    founders = held_items(devices).groupBy("item").count().orderBy(F.desc("count"), "item").take(groups)
-    joined = (F.when(F.array_contains("items", row.item), group) for group, row in enumerate(founders))
+    totals = item_totals(devices.withColumn("group", F.lit(0)))
+    founders = _dividing_items(totals, {0: devices.count()}, groups)
+    joined = (F.when(F.array_contains("items", item), group) for group, (_, item) in enumerate(founders))
     return devices.withColumn("group", F.array_max(F.array(*joined).cast("array<int>")))
 
 
-def item_totals(assigned: DataFrame, **values: Column) -> DataFrame:
-    """(group, item, ...): the sum of each per-device value over the group's holders of the item."""
+def item_totals(assigned: DataFrame) -> DataFrame:
+    """Sums over the holders of each item in each group.
+
+    `holders` counts them, `entries` adds up their unit vectors, and `devices` counts each by the item's share of
+    its list. `signature` is equal for items with the same holders.
+    """
+    size = F.size("items")
+    values = {"holders": F.lit(1), "entries": 1 / F.sqrt(size), "devices": 1 / size, "signature": F.hash("scode")}
     held = held_items(assigned.withColumns(values))
     return materialize(held.groupBy("group", "item").agg(*(F.sum(name).alias(name) for name in values)), "item-totals")
 
 
+def group_sizes(totals: DataFrame) -> dict[int, int]:
+    """The number of devices in each group that has any."""
+    sizes = totals.where(F.col("group").isNotNull()).groupBy("group").agg(F.round(F.sum("devices")).cast("bigint"))
+    return dict(sizes.collect())
+
+
+def size_of_group(sizes: dict[int, int]) -> Column:
+    """The entry of `sizes` for the row's `group`."""
+    return F.coalesce(*(F.when(F.col("group") == group, size) for group, size in sizes.items()), F.lit(None))
+
+
 def by_group(value: Column, groups: int) -> Column:
     """Aggregate: an array with the sum of `value` over the rows of each group, 0 where there are none."""
     return F.array(*(F.sum(F.when(F.col("group") == group, value).otherwise(0)) for group in range(groups)))
@@ -51,3 +94,22 @@ def best_group(fits: Column) -> Column:
 def held_items(devices: DataFrame) -> DataFrame:
     """One row per device and item, with `item` in place of the list."""
     return devices.withColumn("item", F.explode("items")).drop("items")
+
+
+def _moves_to_empty_groups(totals: DataFrame, groups: int) -> list[Column]:
+    """Refound each empty group with the holders of an item that divides another group, while there are such items."""
+    sizes = group_sizes(totals)
+    empty = [group for group in range(groups) if group not in sizes]
+    splits = _dividing_items(totals, sizes, len(empty)) if empty and sizes else []
+    return [
+        F.when((F.col("group") == donor) & F.array_contains("items", item), group)
+        for group, (donor, item) in zip(empty, splits)
+    ]
+
+
+def _dividing_items(totals: DataFrame, sizes: dict[int, int], wanted: int) -> list[tuple]:
+    """The (group, item) pairs that set the most devices apart from the rest of their group, each in its own way."""
+    set_apart = F.least("holders", size_of_group(sizes) - F.col("holders")).alias("set_apart")
+    ways = totals.where(F.col("group").isNotNull()).groupBy("group", "signature", set_apart)
+    dividing = ways.agg(F.min("item").alias("item")).where(F.col("set_apart") > 0)
+    return [(row.group, row.item) for row in dividing.orderBy(F.desc("set_apart"), "item", "group").take(wanted)]

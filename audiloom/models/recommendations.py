@@ -4,42 +4,46 @@ Devices are sorted into taste groups, and a category's score is its chance withi
 devices of a group share one ranking, so each needs only its top, down to where enough unseen categories remain.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiloom.functions.identity import is_eligible
-from audiloom.models.groups import best_group, by_group, held_items, initial_groups, item_totals, with_fits
+from audiloom.models.groups import by_group, held_items, item_totals, settle_groups, with_fits
 from audiloom.operators.frames import broadcast_if_small, cached_by_device
 from audiloom.operators.ranking import with_rows_before
 from audiloom.sources.scratch import materialize
 
 
-def recommend_categories(history: DataFrame, size: int = 10, tastes: int = 24, passes: int = 3) -> DataFrame:
+def recommend_categories(history: DataFrame, size: int = 10, tastes: int = 24, tolerance: float = 0.001) -> DataFrame:
     """(scode, position, category_key, score): each eligible device's best `size` categories not yet browsed.
 
     `history` holds activity rows. Each pass moves every device to the one of `tastes` groups under which its
-    history is likeliest.
+    history is likeliest, until the log-likelihood improves by less than the share `tolerance`.
     """
     browsed = history.where(is_eligible(F.col("deviceid"))).select(
         F.col("deviceid").alias("scode"), F.explode(F.map_keys("category_map")).alias("item")
     )
     with cached_by_device(browsed.groupBy("scode").agg(F.sort_array(F.collect_set("item")).alias("items"))) as devices:
-        assigned = initial_groups(devices, tastes)
-        for _ in range(passes):
-            log_chances = F.transform("chances", lambda chance: F.log(chance)).alias("weights")
-            fitted = with_fits(devices, _chances(assigned, tastes).select("item", log_chances), tastes)
-            assigned = fitted.select("scode", "items", best_group(F.col("fits")).alias("group"))
-        assigned = materialize(assigned, "taste-groups")
-    return _best_unseen(assigned, _chances(assigned, tastes), size)
+        assigned = settle_groups(devices, tastes, partial(_compare, devices, tastes), tolerance)
+    return _best_unseen(assigned, _chances(item_totals(assigned), tastes), size)
+
+
+def _compare(devices: DataFrame, tastes: int, totals: DataFrame) -> tuple[float, DataFrame]:
+    """The groups' negative log-likelihood, and the devices with `fits`: their log-likelihood in each group."""
+    model = _chances(totals, tastes).withColumn("weights", F.transform("chances", lambda chance: F.log(chance)))
+    terms = model.select(F.explode(F.zip_with("holders", "weights", lambda held, weight: -held * weight)).alias("cost"))
+    return terms.agg(F.sum("cost")).first()[0] or 0.0, with_fits(devices, model.select("item", "weights"), tastes)
 
 
-def _chances(assigned: DataFrame, tastes: int) -> DataFrame:
-    """(item, chances): the category's share of the browsing in each group.
+def _chances(totals: DataFrame, tastes: int) -> DataFrame:
+    """(item, holders, chances): the category's devices and its share of the browsing in each group.
 
     Each group's counts are padded with as many again in the overall proportions, so a category that it has not
     met yet is still possible. A group with less browsing than there are categories leans on them even more.
     """
-    totals, holders = item_totals(assigned, holders=F.lit(1)), F.col("holders")
+    holders = F.col("holders")
     overall, in_groups = F.sum(holders), by_group(holders, tastes)
     all_browsing, group_browsing, categories = totals.agg(overall, in_groups, F.count_distinct("item")).first()
     counts = totals.groupBy("item").agg((overall / all_browsing).alias("share"), in_groups.alias("holders"))
@@ -49,7 +53,7 @@ def _chances(assigned: DataFrame, tastes: int) -> DataFrame:
         return (in_group + padding * F.col("share")) / (browsing + padding)
 
     chances = F.zip_with("holders", F.lit(group_browsing).cast("array<bigint>"), chance)
-    return counts.select("item", chances.alias("chances"))
+    return counts.select("item", "holders", chances.alias("chances"))
 
 
 def _best_unseen(assigned: DataFrame, chances: DataFrame, size: int) -> DataFrame:

@@ -60,13 +60,13 @@ def related_segment_suggestions(
 ) -> DataFrame:
     """For each active keyword audience, codes of similar meaning that its keywords miss.
 
-    A day of browsing says little about most products, so the profiles are widened by the week's activity.
+    A day of browsing says little about most products, so the profiles are widened by all earlier activity.
     """
     inputs = Inputs(spark, data_dir)
     dictionary = materialize(build_dictionary(inputs), "dictionary")
-    week = activity_codes(inputs["activity"].where(in_days_up_to(shift_day(run_date, -1), 7)))
+    browsed = activity_codes(inputs["activity"].where(F.col("day") < run_date))
     snapshots = source_codes(inputs, run_date, policy=SNAPSHOTS_ONLY)
-    signals = exposed_signals(week.unionByName(snapshots.drop("runs")), dictionary)
+    signals = exposed_signals(browsed.unionByName(snapshots.drop("runs")), dictionary)
     profiles = materialize(collect_profiles(signals, run_date), "profiles")
     return suggest_segments(active_rules(inputs["segment_rules"], run_date), dictionary, profiles, size)
 

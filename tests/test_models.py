@@ -10,6 +10,7 @@ import pytest
 
 from audiloom.models import classifiers
 from audiloom.models.clusters import cluster_devices
+from audiloom.models.features import code_vectorizer
 from audiloom.models.propagation import propagate_scores
 from audiloom.models.recommendations import recommend_categories
 from audiloom.models.suggestions import suggest_segments
@@ -73,9 +74,12 @@ def test_without_seeds_lookalikes_tie_and_go_by_id(spark, held):
     assert rows_of(audience, "scode", "score") == {(scode, 0.5) for scode in sorted(held)[:40]}
 
 
-@pytest.mark.parametrize("max_features", [2**18, 31])
-def test_gender_is_learned_from_the_other_codes(spark, held, max_features, monkeypatch):
-    monkeypatch.setattr("audiloom.models.features.MAX_FEATURES", max_features)
+def test_every_code_has_a_feature_of_its_own_however_many_there_are(spark):
+    profiles = spark.range(2**18 + 1).selectExpr("array(string(id)) AS segment_list")
+    assert len(code_vectorizer(profiles).transform(profiles).first().features) == 2**18 + 1
+
+
+def test_gender_is_learned_from_the_other_codes(spark, held):
     labelled = {scode: codes | {"3002" if TOPIC_OF[scode] in "ab" else "3001"} for scode, codes in held.items()}
     unclear = {"none": {"a1", "a2", "b3"}, "both": {"3001", "3002", "a1", "a2", "b3"}, "bare": {"3001", "3002"}}
     rows = {row.scode: row for row in classifiers.fill_gender(profiles_of(spark, labelled | unclear)).collect()}
@@ -101,6 +105,19 @@ def test_cluster_distances_are_to_the_true_means(spark, held):
     assert sum(row.distance for row in rows) < 0.9 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+def test_groups_that_share_their_commonest_codes_are_all_found(spark):
+    common = [f"common{number}" for number in range(12)]
+    held = {f"{group}:{copy}": [*common, f"a{group}", f"b{group}"] for group in range(12) for copy in range(9)}
+    found = {(row.scode.split(":")[0], row.cluster_id) for row in cluster_devices(profiles_of(spark, held)).collect()}
+    assert sorted(cluster for _, cluster in found) == list(range(12))
+
+
+def test_a_group_that_loses_all_its_devices_is_founded_again(spark):
+    shapes = {"ab": 5, "ac": 5, "bd": 2, "ce": 2, "be": 2, "cd": 2}
+    held = {f"{codes}{copy}": codes for codes, copies in shapes.items() for copy in range(copies)}
+    assert {row.cluster_id for row in cluster_devices(profiles_of(spark, held), clusters=3).collect()} == {0, 1, 2}
+
+
 def test_few_distinct_profiles_use_few_clusters(spark):
     rows = cluster_devices(profiles_of(spark, {"1": "ab", "2": "ab", "3": "c"})).sort("scode").collect()
     assert rows[0].cluster_id == rows[1].cluster_id != rows[2].cluster_id
