@@ -12,16 +12,18 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiloom.functions.days import parse_day
 from audiloom.functions.identity import device_id_type, is_eligible
 from audiloom.operators.frames import union_all
+from audiloom.operators.query_faults import query_fault
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.literals import literal_table
 from audiloom.sources.scratch import materialize
@@ -31,16 +33,6 @@ log = logging.getLogger(__name__)
 DAY_PLACEHOLDER = "{day}"
 QUERIES_PER_JOB = 32
 
-# Errors that blame the query. The SQLSTATE classes are: unsupported feature, cardinality violation, data
-# exception, constraint violation, syntax or naming error, and an error that the query raises itself. Some
-# functions report a bad value by a plain Java exception.
-QUERY_FAULT = re.compile(
-    r"SQLSTATE: (0A|21|22|23|42|P0)"
-    r"|\b(Arithmetic|DateTime|IllegalArgument|IllegalFormat|NumberFormat|PatternSyntax)\w*Exception\b"
-)
-# Errors of the storage or the network, which may come wrapped in one of those exceptions.
-STORAGE_FAULT = re.compile(r"FAILED_READ_FILE|Wrong FS|\bjava\.(io|net)\.\w+Exception\b")
-
 _RULE_SCHEMA = "custom_segment string, day string, copies int, query_id int, problem string"
 _RESULT_SCHEMA = "query_id int, scode string, row_count bigint"
 _VIEWS_LOCK = threading.Lock()
@@ -138,7 +130,10 @@ def check_query(text: str, inputs: Inputs, day: str) -> None:
 
 
 def _plan(spark: SparkSession, text: str, day: str) -> DataFrame:
-    """The `scode` column of a stored text, analysed but not yet run."""
+    """The `scode` column of a stored text, analysed but not yet run.
+
+    `computed` is always true, but cannot be known without every other column, so that an error in one shows.
+    """
     parse_day(day)
     if not text.strip():
         raise RejectedQueryError("the rule has no text")
@@ -147,29 +142,31 @@ def _plan(spark: SparkSession, text: str, day: str) -> DataFrame:
     with _blaming_the_query():
         # `spark.sql` would execute a command at once. DESCRIBE QUERY accepts nothing but a single query.
         spark.sql(f"DESCRIBE QUERY {bound}", arguments)
-        return spark.sql(bound, arguments).select(F.col("scode").cast("string").alias("scode"))
+        result = spark.sql(bound, arguments)
+        computed = F.octet_length(F.struct("*").cast("string")) > 0 if len(result.columns) > 1 else F.lit(True)
+        return result.select(F.col("scode").cast("string").alias("scode"), computed.alias("computed"))
 
 
 def _execute(plans: Mapping[int, DataFrame]) -> tuple[list[DataFrame], dict[int, str]]:
     """Store the results of the plans, and say by query id why the failing ones failed.
 
-    Plans share a job. One that fails on the data is singled out by halving, so the others still finish.
+    Plans share a job. If that fails on the data, each of its plans runs once more, alone.
     """
-    if not plans:
-        return [], {}
-    if len(plans) <= QUERIES_PER_JOB:
+    results, failures = [], {}
+    jobs = list(batched(plans, QUERIES_PER_JOB))
+    while jobs:
+        query_ids = jobs.pop()
         try:
             with _blaming_the_query():
-                rows = union_all(plan.withColumn("query_id", F.lit(query_id)) for query_id, plan in plans.items())
-                counted = rows.groupBy("query_id", "scode").agg(F.count("*").alias("row_count"))
-                return [materialize(counted, "query-results")], {}
+                rows = union_all(plans[query_id].withColumn("query_id", F.lit(query_id)) for query_id in query_ids)
+                counted = rows.groupBy("query_id", "scode").agg(F.count_if("computed").alias("row_count"))
+                results.append(materialize(counted, "query-results"))
         except RejectedQueryError as error:
-            if len(plans) == 1:
-                return [], dict.fromkeys(plans, str(error))
-    items, middle = list(plans.items()), len(plans) // 2
-    first_results, first_failures = _execute(dict(items[:middle]))
-    last_results, last_failures = _execute(dict(items[middle:]))
-    return first_results + last_results, first_failures | last_failures
+            if len(query_ids) == 1:
+                failures[query_ids[0]] = str(error)
+            else:
+                jobs += batched(query_ids, 1)
+    return results, failures
 
 
 @contextmanager
@@ -180,13 +177,10 @@ def _blaming_the_query() -> Iterator[None]:
     """
     try:
         yield
-    except AnalysisException as error:
-        raise RejectedQueryError(str(error).strip().splitlines()[0]) from error
     except (PySparkException, Py4JJavaError) as error:
-        report = f"{type(error).__name__}: {error}"
-        if STORAGE_FAULT.search(report) or not QUERY_FAULT.search(report):
+        if (fault := query_fault(error)) is None:
             raise
-        raise RejectedQueryError(next(filter(QUERY_FAULT.search, report.splitlines())).strip(": ")) from error
+        raise RejectedQueryError(fault) from error
 
 
 @contextmanager

@@ -77,6 +77,27 @@ def test_faulty_rules_are_reported_and_do_not_stop_the_others(spark, caplog):
     assert all(f"query of {audience} " in caplog.text for audience in faulty)
 
 
+def test_any_failure_of_a_rule_itself_is_a_rejection_that_names_the_cause(spark):
+    faulty = {
+        "SAXParseException": f"{DEVICES} WHERE xpath_string(price, 'a') = 'x'",
+        "COLLECTION_SIZE_LIMIT_EXCEEDED": f"{DEVICES} WHERE size(sequence(0L, 9000000000L + length(price))) > 0",
+        "java.io.IOException": f"{DEVICES} WHERE CAST(price AS DOUBLE) > 0",
+        "CAST_INVALID_INPUT": "SELECT deviceid AS scode, CAST(price AS DOUBLE) AS p FROM commerce_events",
+    }
+    wide = "SELECT deviceid AS scode, map(1, price), NULL, * FROM commerce_events"
+    # A price made up to look like a storage error.
+    outcome = run(spark, {"wide": wide, **faulty}, [event("a", price="java.io.IOException")])
+    assert rows_of(outcome.members(), "scode", "custom_segment") == {("a", "wide")}
+    assert {rule.custom_segment for rule in outcome.rejected if rule.custom_segment in rule.problem} == set(faulty)
+
+
+def test_a_scratch_folder_that_cannot_be_written_fails_the_run(spark, tmp_path, monkeypatch):
+    (tmp_path / "file").touch()
+    monkeypatch.setattr("audiloom.sources.scratch._shared_folder", lambda _: str(tmp_path / "file"))
+    with pytest.raises(Exception, match="Mkdirs failed|not a directory"):
+        run(spark, {"c": DEVICES}, [event("a")])
+
+
 def test_unreadable_data_fails_the_run_and_is_not_blamed_on_a_rule(spark, tmp_path):
     # A file that is deliberately not Parquet.
     (tmp_path / "commerce_events.parquet").write_text("made up for the test")
