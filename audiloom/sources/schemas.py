@@ -42,6 +42,7 @@ class Table:
     """A published table. Its schema lists the partition columns last, in their order.
 
     `range_keys` are for tables with many partitions a day: rows are shuffled by them to write fewer, even files.
+    `bucket_key` is for tables that are replaced whole: a join on that column need not shuffle the stored rows.
     """
 
     name: str
@@ -49,6 +50,7 @@ class Table:
     file_format: str
     partitions: tuple[str, ...] = ("day",)
     range_keys: tuple[str, ...] = ()
+    bucket_key: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -87,6 +89,7 @@ CURRENT_PROFILES = Table(
     "scode string, segment_list array<string>, scode_type string, first_day string, last_day string",
     "parquet",
     (),
+    bucket_key="scode",
 )
 # A quarantined row keeps its original values, with their types, in the struct named after its source.
 QUARANTINE = Table(

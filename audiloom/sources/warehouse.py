@@ -3,11 +3,14 @@
 import hashlib
 import re
 import secrets
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from audiloom.functions.days import parse_day
 from audiloom.session import shuffle_partitions
@@ -16,6 +19,10 @@ from audiloom.sources.schemas import Table
 
 PUBLISHED = "_PUBLISHED"
 BEGUN_DAYS = "_begun_days"
+STAGED = "_staged"
+SUPERSEDED = "_superseded"
+DAY_PREFIX = "day="
+BUCKETS_PREFIX = "_buckets-"
 VERSION_PREFIX = "version-"
 COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
@@ -27,10 +34,10 @@ class UnpublishedDayError(RuntimeError):
 class Warehouse:
     """Creates, replaces and reads the tables below `location`.
 
-    A table's files lie in `<location>/<table>/version-<n>/`. Replacing a whole table starts the next version
-    and leaves the earlier folder to the storage's retention. A version or a day counts only once it holds a
-    `_PUBLISHED` marker, which is written last. The files alone are enough to open a warehouse, so it works
-    with a metastore and without one. Each table takes one writer at a time.
+    A table's files lie in `<location>/<table>/version-<n>/`. A new version or day is written beside the old one,
+    which it replaces only once it is complete and holds a `_PUBLISHED` marker. Nothing that was ever published is
+    deleted; `superseded` lists what retention may take. The files alone are enough to open a warehouse, so it
+    works with a metastore and without one. Each table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -65,64 +72,111 @@ class Warehouse:
         self.spark.catalog.recoverPartitions(self.name(table))
 
     def read(self, table: Table) -> DataFrame:
-        """All rows of the table, through the catalog."""
-        self.create(table)
+        """All rows of the table, through the catalog. A day lost in an interrupted switch is an error."""
+        version = self.create(table)
+        stored = set(version.names(DAY_PREFIX))
+        for day in (version / BEGUN_DAYS).names(""):
+            if f"{DAY_PREFIX}{day}" not in stored:
+                raise _unpublished(table, day)
         return self.spark.table(self.name(table))
 
     def read_day(self, table: Table, day: str, missing_ok: bool = False) -> DataFrame:
-        """A day that `replace_day` finished. With `missing_ok`, a day that was never begun gives no rows."""
+        """A published day. With `missing_ok`, a day that was never begun gives no rows."""
         parse_day(day)
         version = self.create(table)
-        folder = version / f"day={day}"
-        begun = folder.exists() or (version / BEGUN_DAYS).is_marked(day)
+        folder = version / f"{DAY_PREFIX}{day}"
+        begun = folder.exists() or (version / BEGUN_DAYS).is_marked(day) or (version / STAGED).is_marked(day)
         if not folder.is_marked(PUBLISHED) and (begun or not missing_ok):
-            raise UnpublishedDayError(f"day {day} of {table.name} is not published; run the step that writes it")
+            raise _unpublished(table, day)
         return self.spark.table(self.name(table)).where(F.col("day") == day)
 
+    def published_days(self, table: Table) -> list[str]:
+        """The days that `read_day` accepts, in order."""
+        version = self.create(table)
+        complete = (name for name in version.names(DAY_PREFIX) if (version / name).is_marked(PUBLISHED))
+        return [unquote(name.removeprefix(DAY_PREFIX)) for name in complete]
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of replaced versions and days. No new read needs them, so retention may delete them."""
+        home, current = self.root / table.name, self.create(table)
+        versions = [(home / name).path for name in home.names(VERSION_PREFIX)]
+        days = [(current / SUPERSEDED / name).path for name in (current / SUPERSEDED).names("")]
+        return [path for path in versions if path < current.path] + days
+
     def replace_day(self, table: Table, day: str, rows: DataFrame) -> None:
         """Make `rows` the whole content of one day, clearing audiences and id types that they no longer have.
 
-        The overwrite takes the day's marker with it, so a write that stops midway leaves the day unpublished.
+        They may derive from that very day. If the write fails, the day stays as it was.
         """
         parse_day(day)
-        version = self.create(table)
-        arranged = rows.select(*(name for name in table.columns if name != "day"))
+        arranged = _typed(table, rows.withColumn("day", F.lit(day))).drop("day")
         if table.range_keys:
             # In ranges, each small partition is gathered in one file and each large one spreads over many tasks.
             arranged = arranged.repartitionByRange(shuffle_partitions(self.spark), *table.range_keys)
-        (version / BEGUN_DAYS).mark(day)
-        self._insert("OVERWRITE", table, [f"day = '{day}'", *table.partitions[1:]], arranged)
-        (version / f"day={day}").mark(PUBLISHED)
+        writer = arranged.write.format(table.file_format).partitionBy(*table.partitions[1:])
+        with self._staging_days(table, announced=[day]) as staged:
+            writer.save((staged / f"{DAY_PREFIX}{day}").path)
 
     def replace_days(self, table: Table, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows`, and no others, in a table partitioned by day alone."""
-        folder = self.create(table)
-        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(folder.path)
-        self.register_partitions(table)
+        """Replace the days that occur in `rows`, and no others. If the write fails, all stay as they were."""
+        with self._staging_days(table) as staged:
+            _writer(table, rows.hint("rebalance", *table.partitions)).save(staged.path)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows and leave the stored ones as they are."""
         self.create(table)
-        self._insert("INTO", table, table.partitions, rows.select(*table.columns))
+        # An attempt number of its own keeps the commit from taking along the task files of a killed write.
+        options = f"'{COMMIT_ATTEMPT}' = '{secrets.randbits(31)}'"
+        self.spark.sql(f"INSERT INTO {self.name(table)} WITH ({options}) TABLE {{rows}}", rows=_typed(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may derive from the table itself, which stays intact on failure."""
         folder = self._next_version(table)
-        _writer(table, rows).save(folder.path)
+        if table.bucket_key:
+            # Spark writes buckets only through the catalog, so the new version is a table of its own meanwhile.
+            buckets, interim = shuffle_partitions(self.spark), f"{self.name(table)}_{uuid.uuid4().hex}"
+            _writer(table, rows).bucketBy(buckets, table.bucket_key).saveAsTable(interim, path=folder.path)
+            self.spark.sql(f"DROP TABLE {interim}")
+            folder.mark(f"{BUCKETS_PREFIX}{buckets}")
+        else:
+            _writer(table, rows).save(folder.path)
         self._switch_to(table, folder)
 
     def reset(self, table: Table) -> None:
         """Drop the table, if there is one, and create it anew without rows."""
         self._switch_to(table, self._next_version(table))
 
-    def _insert(self, mode: str, table: Table, partition: Sequence[str], rows: DataFrame) -> None:
-        # Static overwriting, whatever the session prefers, is what clears a whole day. An attempt number of its
-        # own keeps the commit from taking along the task files that a killed write has left behind.
-        options = f"'partitionOverwriteMode' = 'static', '{COMMIT_ATTEMPT}' = '{secrets.randbits(31)}'"
-        self.spark.sql(
-            f"INSERT {mode} {self.name(table)} WITH ({options}) PARTITION ({', '.join(partition)}) TABLE {{rows}}",
-            rows=rows,
-        )
+    @contextmanager
+    def _staging_days(self, table: Table, announced: Sequence[str] = ()) -> Iterator[Folder]:
+        """A new folder to write days into. When the block succeeds, they take the place of the stored ones."""
+        version = self.create(table)
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        staged = version / STAGED / attempt
+        for day in announced:
+            (version / STAGED).mark(day)
+        try:
+            yield staged
+            for name in staged.names(DAY_PREFIX):
+                (staged / name).mark(PUBLISHED)
+                (version / BEGUN_DAYS).mark(name.removeprefix(DAY_PREFIX))
+                if (version / name).exists():
+                    (version / name).move_to(version / SUPERSEDED / attempt / name)
+                (staged / name).move_to(version / name)
+                self._register_day(table, version, name)
+        finally:
+            staged.remove()
+
+    def _register_day(self, table: Table, version: Folder, day_folder: str) -> None:
+        """Make the catalog's partitions of one day those that its folder holds. No other day is listed."""
+        name, stored = self.name(table), {day_folder}
+        for column in table.partitions[1:]:
+            stored = {f"{path}/{entry}" for path in stored for entry in (version / path).names(f"{column}=")}
+        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name} {_partition(day_folder)}").collect()}
+        if gone := listed - stored:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, gone))}")
+        if new := stored - listed:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, new))}")
+        self.spark.catalog.refreshTable(name)
 
     def _switch_to(self, table: Table, version: Folder) -> None:
         version.mark(PUBLISHED)
@@ -141,6 +195,8 @@ class Warehouse:
                 return
             self.spark.sql(f"DROP TABLE {name}")
         partitioning = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
+        for marker in folder.names(BUCKETS_PREFIX) if table.bucket_key else ():
+            partitioning += f" CLUSTERED BY ({table.bucket_key}) INTO {marker.removeprefix(BUCKETS_PREFIX)} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE {name} ({table.schema}) USING {table.file_format} "
             f"{partitioning} LOCATION {_quoted(folder.path)}"
@@ -159,8 +215,22 @@ class Warehouse:
         return home / f"{VERSION_PREFIX}{max(numbers, default=0) + 1:06d}"
 
 
+def _unpublished(table: Table, day: str) -> UnpublishedDayError:
+    return UnpublishedDayError(f"day {day} of {table.name} is not published; run the step that writes it")
+
+
+def _typed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)))
+
+
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return rows.select(*table.columns).write.format(table.file_format).partitionBy(*table.partitions)
+    return _typed(table, rows).write.format(table.file_format).partitionBy(*table.partitions)
+
+
+def _partition(path: str) -> str:
+    """The SQL clause for the partition at a relative path such as `day=20230801/scode_type=adid`."""
+    steps = (step.partition("=") for step in path.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {_quoted(unquote(value))}' for column, _, value in steps)})"
 
 
 def _quoted(text: str) -> str:

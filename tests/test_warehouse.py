@@ -46,8 +46,16 @@ def test_a_failure_before_the_write_leaves_the_published_day(spark, warehouse):
     assert rows_of(warehouse.read_day(MEMBERS, "20230731"), "scode") == {"a"}
 
 
-def test_a_day_whose_write_failed_is_refused_until_it_is_written_again(spark, warehouse):
+def test_a_rewrite_that_fails_in_its_last_stage_leaves_the_published_day(spark, warehouse):
     warehouse.replace_day(PROFILES, "20230731", profiles_of(spark, {"a": "x"}))
+    with pytest.raises(Exception, match="staged failure"):
+        warehouse.replace_day(PROFILES, "20230731", failing(spark).withColumn("segment_list", F.array("scode")))
+    by_sql = spark.sql(f"TABLE {warehouse.name(PROFILES)}")
+    for stored in (warehouse.read(PROFILES), warehouse.read_day(PROFILES, "20230731"), by_sql):
+        assert rows_of(stored, "scode") == {"a"}
+
+
+def test_a_new_day_whose_write_failed_is_refused_until_it_is_written_again(spark, warehouse):
     with pytest.raises(Exception, match="staged failure"):
         warehouse.replace_day(PROFILES, "20230731", failing(spark).withColumn("segment_list", F.array("scode")))
     for missing_ok in (False, True):
@@ -58,6 +66,17 @@ def test_a_day_whose_write_failed_is_refused_until_it_is_written_again(spark, wa
     assert rows_of(warehouse.read_day(PROFILES, "20230731"), "scode") == {"b"}
 
 
+def test_a_day_lost_between_the_two_moves_of_a_switch_is_never_overlooked(spark, warehouse):
+    warehouse.replace_day(PROFILES, "20230731", profiles_of(spark, {"a": "x"}))
+    version = warehouse.create(PROFILES)
+    (version / "day=20230731").move_to(version / "_superseded" / "interrupted")
+    with pytest.raises(UnpublishedDayError):
+        warehouse.read(PROFILES)
+    warehouse.replace_day(PROFILES, "20230731", profiles_of(spark, {"b": "x"}))
+    assert rows_of(warehouse.read(PROFILES), "scode") == {"b"}
+    assert warehouse.superseded(PROFILES) == [f"{version.path}/_superseded/interrupted"]
+
+
 @pytest.mark.parametrize("appending", [False, True])
 def test_the_finished_tasks_of_a_killed_write_never_reach_the_table(spark, warehouse, appending):
     task_output = "_temporary/0/task_202307310000_0001_m_000000/day=20230731/custom_segment=c1/scode_type=adid"
@@ -108,3 +127,4 @@ def test_redelivered_days_replace_the_stored_ones_and_keep_every_value(spark, wa
     warehouse.replace_days(EVENT_STORE, table(spark, "commerce_events", second))
     warehouse.register_partitions(EVENT_STORE)
     assert bag(warehouse.read(EVENT_STORE)) == bag(table(spark, "commerce_events", first + second))
+    assert bag(warehouse.read_day(EVENT_STORE, "20230730")) == bag(table(spark, "commerce_events", second))
