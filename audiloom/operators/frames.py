@@ -37,10 +37,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def persist_by_device(rows: DataFrame) -> DataFrame:
+    """Cache `rows` partitioned and sorted by `scode`, so that joins on it shuffle only their other side."""
+    return spread(rows, "scode").sortWithinPartitions("scode").persist()
+
+
 @contextmanager
 def cached_by_device(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` partitioned and sorted by `scode`, so that the passes of an iteration need not shuffle them."""
-    cached = spread(rows, "scode").sortWithinPartitions("scode").persist()
+    """`persist_by_device` for the passes of an iteration."""
+    cached = persist_by_device(rows)
     try:
         cached.count()
         yield cached

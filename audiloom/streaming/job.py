@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from audiloom.operators.frames import persist_by_device
 from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import INPUT_SCHEMAS
 
@@ -25,6 +26,18 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self._fixed_sides: list[DataFrame] = []
+
+    def fixed_side(self, rows: DataFrame) -> DataFrame:
+        """Keep rows that every batch joins on `scode` in place until `release`. Lost parts are computed again."""
+        self._fixed_sides.append(persist_by_device(rows))
+        self._fixed_sides[-1].count()
+        return self._fixed_sides[-1]
+
+    def release(self) -> None:
+        """Free what the job keeps on the executors. It still works afterwards, only more slowly."""
+        while self._fixed_sides:
+            self._fixed_sides.pop().unpersist()
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process a batch every `interval`, such as '5 minutes'; without one, catch up and stop."""

@@ -7,7 +7,7 @@ from audiloom.functions.days import as_day, time_slot
 from audiloom.functions.identity import device_id_type
 from audiloom.operators.purchases import REPEAT_PURCHASES, daily_purchase_counts, price_band_purchases, valid_purchases
 from audiloom.streaming.job import StreamJob
-from audiloom.streaming.tables import SetTable, TotalsTable
+from audiloom.streaming.tables import SetTable, TotalsTable, narrowed_to
 
 
 class PriceBandMembers(StreamJob):
@@ -113,7 +113,7 @@ class AudienceConversions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame, first_day: str):
         super().__init__(spark, folder)
-        self._members = members.select("scode", "custom_segment")
+        self._members = self.fixed_side(members.select("scode", "custom_segment"))
         self._first_day = first_day
         self._purchases = SetTable(
             self.folder / "purchases",
@@ -130,10 +130,10 @@ class AudienceConversions(StreamJob):
         return _by_event_day(arrivals.where(F.col("day") >= self._first_day))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._purchases.add(batch, batch_id)
+        history = self._purchases.history(self._purchases.add(batch, batch_id))
         is_new = F.col("batch") == batch_id
         per_buyer = (
-            self._purchases.history(days)
+            narrowed_to(history, history.where(is_new), ["scode"])
             .groupBy("day", "scode", time_slot(F.col("event_time"), minutes=60).alias("hour_start"))
             .agg(F.count_if(is_new).alias("purchases"), F.bool_and(is_new).alias("new_buyer"))
             .where(F.col("purchases") > 0)

@@ -11,10 +11,10 @@ from audiloom.streaming.job import StreamJob, read_arrivals
 
 
 def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Feed every row of a Parquet-backed table to `job`, and return the job's result.
+    """Feed every row of a table to `job`, and return the job's result.
 
-    Each file is cut into `deliveries` consecutive parts, which keeps its order of arrival. The job stops before
-    the last delivery and resumes from its checkpoint for it, as it would after a restart.
+    Each partition is cut into `deliveries` consecutive parts, which keeps its order of arrival. The job stops
+    before the last delivery and resumes from its checkpoint for it, as it would after a restart.
     """
     with scratch_scope():
         work = Folder(job.spark, scratch_path(job.spark, "replay"))
@@ -25,13 +25,15 @@ def replay(job: StreamJob, table: DataFrame, deliveries: int = 3) -> DataFrame:
             for number, part in instalment:
                 part.move_to(inbox / str(number))
             job.start(read_arrivals(job.spark, job.source, (inbox / "*").path, files_per_batch)).awaitTermination()
+    job.release()
     return job.result()
 
 
 def _cut(table: DataFrame, deliveries: int, target: Folder) -> list[Folder]:
     """Write the table as one folder per delivery, and list them in order."""
-    place = F.col("_metadata.row_index")
-    longest_file = (table.select(place.alias("place")).agg(F.max("place")).first()[0] or 0) + 1
-    delivery = F.floor(place * deliveries / longest_file)
+    # The low 33 bits of this id count the rows of a partition.
+    place = F.monotonically_increasing_id() % 2**33
+    longest = (table.select(place.alias("place")).agg(F.max("place")).first()[0] or 0) + 1
+    delivery = F.least(F.floor(place * deliveries / longest), F.lit(deliveries - 1))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(target.path)
     return [part for number in range(deliveries) if (part := target / f"delivery={number}").exists()]

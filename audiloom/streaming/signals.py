@@ -52,7 +52,7 @@ class RuleMembers(ActivityProfiles):
         self, spark: SparkSession, folder: str, dictionary: DataFrame, standing_profiles: DataFrame, rules: DataFrame
     ):
         super().__init__(spark, folder, dictionary)
-        self._standing = standing_profiles.select("scode", F.col("segment_list").alias("standing"))
+        self._standing = self.fixed_side(standing_profiles.select("scode", F.col("segment_list").alias("standing")))
         self._matcher = RuleMatcher(rules)
         self._members = SetTable(self.folder / "members", "day string, scode string, custom_segment string")
 

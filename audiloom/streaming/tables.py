@@ -2,11 +2,15 @@
 
 The jobs accept rows however late, so a watermark could never retire their state. They keep it in these
 Parquet tables, where days that no batch touches cost nothing. A batch writes only what it changes, into
-`day=<day>/batch=<id>`, and looks only at earlier batches. Replaying it after a failure therefore rewrites the
-same folders with the same rows.
+`day=<day>/generation=<n>/batch=<id>`, and looks only at earlier batches. Replaying it after a failure therefore
+rewrites the same folders with the same rows.
+
+Only a day's newest generation is read. Once that holds `BATCHES_PER_GENERATION` batches, the next batch to touch
+the day merges them into the first batch of a new generation, so the number of files to read stays bounded.
 """
 
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -14,10 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from audiloom.operators.frames import broadcast_if_small
 from audiloom.sources.folders import Folder
 from audiloom.sources.literals import literal_table
 
 DAY_PREFIX = "day="
+GENERATION_PREFIX = "generation="
+BATCH_PREFIX = "batch="
+MERGED = "_MERGED"
+BATCHES_PER_GENERATION = 8
+
+
+def narrowed_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, before any shuffle, the rows of `history` whose keys have a hash that no row of the batch has."""
+    hashes = broadcast_if_small(batch.select(F.xxhash64(*keys).alias("key_hash")))
+    return history.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
 
 
 class BatchTable:
@@ -25,34 +40,63 @@ class BatchTable:
 
     def __init__(self, folder: Folder, schema: str):
         self._folder = folder
-        self._stored_schema = f"{schema}, batch bigint"
+        self._stored_schema = f"{schema}, generation bigint, batch bigint"
         self._columns = StructType.fromDDL(schema).fieldNames()
+        self._own_generations: dict[str, list[Folder]] = defaultdict(list)
 
     def days(self) -> list[str]:
         """The days that hold rows, in order."""
         return list(self._day_folders())
 
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some days, or of all."""
+        return self._current(self.history(days))
+
     def history(self, days: Collection[str] | None = None) -> DataFrame:
-        """All that was written for some days, or for all, with its `batch`. Other days are not even listed."""
+        """What is stored for some days, or for all, with its `batch`. Other days are not even listed."""
         spark = self._folder.spark
-        paths = [folder.path for day, folder in self._day_folders().items() if days is None or day in days]
-        if not paths:
-            return literal_table(spark, [], self._stored_schema)
-        rows = spark.read.schema(self._stored_schema).option("basePath", self._folder.path).parquet(*paths)
+        paths = [_generation(folder, _newest_generation(folder)).path for folder in self._day_folders(days).values()]
+        reader = spark.read.schema(self._stored_schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*paths) if paths else literal_table(spark, [], self._stored_schema)
         return rows.select(*self._columns, "batch")
 
     def written_by(self, batch_id: int, days: Collection[str]) -> DataFrame:
-        """The rows that one batch added or changed."""
+        """The rows that the latest batch added or changed."""
         return self.history(days).where(F.col("batch") == batch_id).drop("batch")
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
+    def _current(self, history: DataFrame) -> DataFrame:
+        return history.drop("batch")
+
+    def _before(self, batch_id: int, days: Collection[str]) -> DataFrame:
+        """The history that a batch builds on, after merging the days that have gathered too many batches."""
+        for day, folder in self._day_folders(days).items():
+            batches = _generation(folder, _newest_generation(folder)).names(BATCH_PREFIX)
+            if len(set(batches) - {f"{BATCH_PREFIX}{batch_id}"}) >= BATCHES_PER_GENERATION:
+                self._start_generation(day, _generation(folder, batch_id), batch_id)
+        return self.history(days).where(F.col("batch") < batch_id)
+
+    def _start_generation(self, day: str, generation: Folder, batch_id: int) -> None:
+        own = self._own_generations[day]
+        if not generation.exists():
+            own.append(generation)
+        merged = self._current(self.history([day]).where(F.col("batch") < batch_id)).drop("day")
+        merged.hint("rebalance").write.mode("overwrite").parquet((generation / f"{BATCH_PREFIX}{batch_id - 1}").path)
+        generation.mark(MERGED)
+        # Of the generations that this run has made, the previous one stays for readers that are under way.
+        while len(own) > 2:
+            own.pop(0).remove()
+
+    def _write(self, rows: DataFrame, batch_id: int, days: Collection[str]) -> None:
+        newest = (F.when(F.col("day") == day, _newest_generation(at)) for day, at in self._day_folders(days).items())
+        places = {"generation": F.coalesce(*newest, F.lit(0)), "batch": F.lit(batch_id)}
         # Rebalancing gives a day with a few late rows one file, and splits a busy day among tasks.
-        filed = rows.select(*self._columns, F.lit(batch_id).alias("batch")).hint("rebalance", "day")
-        writer = filed.write.partitionBy("day", "batch")
+        filed = rows.select(*self._columns).withColumns(places).hint("rebalance", "day")
+        writer = filed.write.partitionBy("day", "generation", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
 
-    def _day_folders(self) -> dict[str, Folder]:
-        return {unquote(name.removeprefix(DAY_PREFIX)): self._folder / name for name in self._folder.names(DAY_PREFIX)}
+    def _day_folders(self, days: Collection[str] | None = None) -> dict[str, Folder]:
+        named = {unquote(name.removeprefix(DAY_PREFIX)): name for name in self._folder.names(DAY_PREFIX)}
+        return {day: self._folder / name for day, name in named.items() if days is None or day in days}
 
 
 class SetTable(BatchTable):
@@ -61,13 +105,10 @@ class SetTable(BatchTable):
     def add(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store the rows that are new, nulls comparing equal. Returns the days that the batch touched."""
         with _with_days(rows.select(*self._columns).distinct()) as (arrived, days):
-            stored = self.history(days).where(F.col("batch") < batch_id).drop("batch")
-            self._write(arrived.subtract(stored), batch_id)
+            stored = self._current(narrowed_to(self._before(batch_id, days), arrived, self._columns))
+            self._write(arrived.subtract(stored), batch_id, days)
         return days
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        return self.history(days).drop("batch")
-
 
 class TotalsTable(BatchTable):
     """A table with one row per key, which includes `day`; the newest batch that wrote a key has its value.
@@ -83,20 +124,26 @@ class TotalsTable(BatchTable):
     def merge(self, changes: DataFrame, batch_id: int) -> list[str]:
         """Combine a batch's own totals with the stored ones. Returns the days that the batch touched."""
         with _with_days(changes) as (arrived, days):
-            earlier = self.history(days).where(F.col("batch") < batch_id)
-            stored = self._newest(earlier.join(arrived, self._keys, "left_semi"))
+            stored = self._current(narrowed_to(self._before(batch_id, days), arrived, self._keys))
             totals = (total.alias(name) for name, total in self._totals.items())
-            self._write(arrived.unionByName(stored).groupBy(*self._keys).agg(*totals), batch_id)
+            self._write(arrived.unionByName(stored).groupBy(*self._keys).agg(*totals), batch_id, days)
         return days
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        return self._newest(self.history(days))
-
-    def _newest(self, history: DataFrame) -> DataFrame:
+    def _current(self, history: DataFrame) -> DataFrame:
         values = (F.max_by(name, "batch").alias(name) for name in self._totals)
         return history.groupBy(*self._keys).agg(*values).select(*self._columns)
 
 
+def _generation(day: Folder, number: int) -> Folder:
+    return day / f"{GENERATION_PREFIX}{number}"
+
+
+def _newest_generation(day: Folder) -> int:
+    """The number of the day's last generation whose merge has finished. Generation 0 needs no merge."""
+    numbers = sorted((int(name.removeprefix(GENERATION_PREFIX)) for name in day.names(GENERATION_PREFIX)), reverse=True)
+    return next((number for number in numbers if _generation(day, number).is_marked(MERGED)), 0)
+
+
 @contextmanager
 def _with_days(rows: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
     """`rows`, cached for the duration, and the calendar days on which they fall."""

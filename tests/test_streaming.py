@@ -4,10 +4,16 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from audiloom.sources.folders import Folder
+from audiloom.sources.literals import literal_table
+from audiloom.sources.schemas import EVENT_STORE
 from audiloom.streaming.job import read_arrivals
 from audiloom.streaming.purchases import AudienceConversions, PriceBandMembers, PurchaseBursts, RepeatBuyers
+from audiloom.streaming.replay import replay
 from audiloom.streaming.signals import ActivityProfiles, LatestLocations, RuleMembers
+from audiloom.streaming.tables import BATCHES_PER_GENERATION, SetTable, TotalsTable
 from tests.builders import adid, code_rule, dictionary_of, entry, event, members_of, profiles_of, rows_of, table
 
 ONE, TWO = adid(1), adid(2)
@@ -125,3 +131,31 @@ def test_a_newer_snapshot_retires_older_ones_for_good(consume):
 def test_a_snapshot_of_nothing_but_null_ids_still_retires_the_one_before(consume):
     deliveries = [[(ONE, "1", "1", "20230715")], [(None, None, None, "20230729")], [(TWO, "1", "1", "20230715")]]
     assert consume(LatestLocations, deliveries) == set()
+
+
+def test_the_files_that_a_batch_reads_and_the_files_kept_stay_bounded(spark, tmp_path):
+    schema = "day string, key int, total bigint"
+    totals = TotalsTable(Folder(spark, str(tmp_path)), schema, total=F.sum("total"))
+    for batch_id in sorted([*range(30), BATCHES_PER_GENERATION - 1, BATCHES_PER_GENERATION]):
+        totals.merge(literal_table(spark, [("20230730", batch_id % 3, 1)], schema), batch_id)
+        assert len(totals.history().inputFiles()) <= BATCHES_PER_GENERATION
+    assert rows_of(totals.read(), "key", "total") == {(0, 10), (1, 10), (2, 10)}
+    assert len(list(tmp_path.glob("day=*/generation=*"))) == 3
+
+
+def test_a_merge_that_died_halfway_is_ignored_and_done_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("audiloom.streaming.tables.BATCHES_PER_GENERATION", 2)
+    schema, unfinished = "day string, key int", tmp_path / "day=20230730/generation=2/batch=1"
+    stored = SetTable(Folder(spark, str(tmp_path)), schema)
+    for batch_id in range(3):
+        if batch_id == 2:
+            unfinished.mkdir(parents=True)
+            (unfinished / "part-0.parquet").write_text("made up for the test")
+        stored.add(literal_table(spark, [("20230730", batch_id), ("20230730", None)], schema), batch_id)
+    assert rows_of(stored.read(), "key") == {0, 1, 2, None}
+
+
+def test_the_event_store_can_be_replayed(spark, warehouse, tmp_path):
+    warehouse.replace_days(EVENT_STORE, table(spark, "commerce_events", [event(ONE)] * 4))
+    job = RepeatBuyers(spark, str(tmp_path / "job"))
+    assert rows_of(replay(job, warehouse.read(EVENT_STORE), deliveries=2)) == {("20230730", ONE, 4)}
