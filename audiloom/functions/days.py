@@ -1,7 +1,8 @@
 """Days as the tables spell them: `yyyyMMdd` text, which sorts like the calendar and prunes partitions."""
 
+import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_FORMAT = "yyyyMMdd"
-MAX_DAY_BITS = 63
+DAYS_PER_WORD = 63
 
 
 def parse_day(day: str) -> date:
@@ -43,13 +44,21 @@ def in_days_up_to(last_day: str, days: int) -> Column:
 
 
 def day_bits(day: Column, days: Sequence[str | None]) -> Column:
-    """A bigint in which bit i says whether `day` is the i-th of `days`, which may repeat."""
-    if len(days) > MAX_DAY_BITS:
-        raise ValueError(f"at most {MAX_DAY_BITS} days can be handled in one pass, not {len(days)}")
-    bits = Counter()
+    """A bit set in which bit i says whether `day` is the i-th of `days`, which may repeat.
+
+    It is an array with one bigint for every `DAYS_PER_WORD` days.
+    """
+    words = math.ceil(len(days) / DAYS_PER_WORD)
+    bits = defaultdict(lambda: [0] * words)
     for place, listed in enumerate(days):
-        bits[listed] += 1 << place
-    return F.coalesce(*(F.when(day == listed, value) for listed, value in bits.items()), F.lit(0)).cast("bigint")
+        bits[listed][place // DAYS_PER_WORD] += 1 << place % DAYS_PER_WORD
+    cases = (F.when(day == listed, F.lit(value)) for listed, value in bits.items())
+    return F.coalesce(*cases, F.lit([0] * words)).cast("array<bigint>")
+
+
+def has_day(bits: Column, place: int) -> Column:
+    """Whether a set from `day_bits` holds the day at `place`."""
+    return F.bit_get(bits[place // DAYS_PER_WORD], F.lit(place % DAYS_PER_WORD)) == 1
 
 
 def as_date(day: Column) -> Column:

@@ -31,14 +31,19 @@ def build_memberships(inputs: Inputs, profiles: DataFrame, run_date: str) -> tup
 
     `profiles` are those of the evaluation day.
     """
+    matches, rejected = rule_matches(inputs, profiles, run_date)
+    return matches.distinct(), rejected
+
+
+def rule_matches(inputs: Inputs, profiles: DataFrame, run_date: str) -> tuple[DataFrame, list[RuleOutcome]]:
+    """As `build_memberships`, but a member may repeat. That saves a shuffle where repeats do no harm."""
     queries = run_active_queries(inputs, run_date)
     by_codes = RuleMatcher(active_rules(inputs["segment_rules"], run_date)).matches(profiles)
-    matches = by_codes.select("scode", "custom_segment", "scode_type").unionByName(queries.matches())
-    return matches.distinct(), queries.rejected
+    return by_codes.select("scode", "custom_segment", "scode_type").unionByName(queries.matches()), queries.rejected
 
 
 def audience_lists(members: DataFrame) -> DataFrame:
-    """(scode, segment_list, scode_type): the audiences of every device whose id has a type."""
+    """(scode, segment_list, scode_type): the audiences of every device whose id has a type. Members may repeat."""
     typed = members.where(F.col("scode_type").isNotNull())
     lists = typed.groupBy("scode", "scode_type").agg(collect_codes(F.col("custom_segment")).alias("segment_list"))
     return lists.select("scode", "segment_list", "scode_type")

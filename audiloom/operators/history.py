@@ -5,13 +5,14 @@ the code on the i-th of some run dates. The exposed signals of those dates have
 `stored_holdings` gives it to published profiles.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.functions.codes import text_array
-from audiloom.functions.days import day_bits, day_range
+from audiloom.functions.days import DAYS_PER_WORD, day_bits, day_range
 from audiloom.operators.profiles import codes_of_run, held_codes
 
 
@@ -36,8 +37,9 @@ def segment_periods(holdings: DataFrame, first_date: str, last_date: str) -> Dat
     """Condense the holdings of consecutive run dates into the unbroken periods in which a device held a code."""
     run_dates = day_range(first_date, last_date)
     dates = text_array(run_dates)
+    words = (F.bit_or(F.col("runs")[word]) for word in range(math.ceil(len(run_dates) / DAYS_PER_WORD)))
     # A '1' or '0' per date, the first date first, with a '0' before and after: each period lies in '01...10'.
-    calendar = F.concat(F.lit("0"), F.reverse(F.bin(F.bit_or("runs"))), F.lit("0"))
+    calendar = F.concat(F.lit("0"), *(F.rpad(F.reverse(F.bin(word)), DAYS_PER_WORD, "0") for word in words), F.lit("0"))
     start = F.col("start")
     valid_from = F.element_at(dates, start).alias("valid_from")
     valid_to = F.element_at(dates, F.position(F.lit("10"), "calendar", start) - 1).alias("valid_to")
@@ -55,15 +57,17 @@ def merge_current_profiles(current: DataFrame, profiles: DataFrame) -> DataFrame
     """Merge profile days into a table of each device's newest profile, with `first_day` and `last_day`.
 
     The later day always wins, so days may arrive in any order and more than once. On equal days the arriving
-    profile wins, which lets a rebuilt day correct the table.
+    profile wins, which lets a rebuilt day correct the table. A table bucketed by `scode` is not shuffled.
     """
-    arriving = profiles.select(
-        "scode", "segment_list", "scode_type", F.col("day").alias("first_day"), F.col("day").alias("last_day")
+    profile = F.struct("segment_list", "scode_type")
+    arriving = profiles.groupBy("scode").agg(
+        F.max_by(profile, "day").alias("arrived"), F.min("day").alias("earliest"), F.max("day").alias("latest")
     )
-    both = current.withColumn("arriving", F.lit(False)).unionByName(arriving.withColumn("arriving", F.lit(True)))
-    merged = both.groupBy("scode").agg(
-        F.max_by(F.struct("segment_list", "scode_type"), F.struct("last_day", "arriving")).alias("newest"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
+    last_day = F.greatest("last_day", "latest")
+    merged = current.join(arriving, "scode", "full").select(
+        "scode",
+        F.when(F.col("latest") == last_day, F.col("arrived")).otherwise(profile).alias("newest"),
+        F.least("first_day", "earliest").alias("first_day"),
+        last_day.alias("last_day"),
     )
     return merged.select("scode", "newest.*", "first_day", "last_day")

@@ -22,22 +22,20 @@ def nested_members(holdings: DataFrame, rules: DataFrame, query_members: DataFra
     seeds = audience_signals(query_members)
     named = broadcast_if_small(rule_codes(rules).select("segment"))
     from_profiles = holdings.join(named, "segment", "left_semi").select("scode", "segment")
-    devices = (
+    starting = (
         seeds.withColumn("audience", F.col("segment"))
         .unionByName(from_profiles, allowMissingColumns=True)
         .groupBy("scode")
         .agg(F.collect_set("segment").alias("segment_list"), F.collect_set("audience").alias("audiences"))
     )
+    devices = materialize(starting, "nested-devices")
 
     found = [seeds.select("scode", F.col("segment").alias("custom_segment"), F.lit(0).alias("first_round"))]
     for number in count(1):
-        new_matches = matcher.matches(devices).where(~F.array_contains("audiences", F.col("custom_segment")))
-        per_device = new_matches.groupBy("scode").agg(
-            F.any_value("segment_list").alias("segment_list"),
-            F.any_value("audiences").alias("audiences"),
-            F.collect_set("custom_segment").alias("joined"),
-        )
-        changed = materialize(per_device, "nested-members")
+        matches = matcher.matches(devices.select("scode", "segment_list"))
+        matched = devices.join(matches.groupBy("scode").agg(F.collect_set("custom_segment").alias("matched")), "scode")
+        gains = matched.withColumn("joined", F.array_except("matched", "audiences")).drop("matched")
+        changed = materialize(gains.where(F.size("joined") > 0), "nested-members")
         if changed.isEmpty():
             return union_all(found)
         found.append(

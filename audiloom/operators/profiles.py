@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.functions.codes import collect_codes
-from audiloom.functions.days import in_days_up_to
+from audiloom.functions.days import has_day, in_days_up_to
 from audiloom.functions.identity import device_id_type, is_eligible, is_excluded
 from audiloom.operators.dictionary import code_exposure
 from audiloom.operators.frames import broadcast_if_small
@@ -49,7 +49,7 @@ def build_profile_days(
 
 def codes_of_run(number: int) -> Column:
     """Aggregate over the signals of several run dates: the list of codes on the date with that number."""
-    return collect_codes(F.when(F.bit_get("runs", F.lit(number)) == 1, F.col("segment")))
+    return collect_codes(F.when(has_day(F.col("runs"), number), F.col("segment")))
 
 
 def audience_signals(members: DataFrame) -> DataFrame:
@@ -87,12 +87,20 @@ def merge_signals(signals: DataFrame, day: str) -> DataFrame:
 
 def restrict_to_exposed(profiles: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Reduce profiles to typed devices and exposed codes. A device without any such code drops out."""
-    exposed = code_exposure(dictionary).where("exposed").select(F.col("new_code").alias("segment"))
     held = held_codes(profiles.where(F.col("scode_type").isNotNull()))
-    kept = held.join(broadcast_if_small(exposed), "segment", "left_semi")
+    kept = held.join(_exposed_codes(dictionary), "segment", "left_semi")
     return _as_profiles(kept.groupBy("scode", "day").agg(collect_codes(F.col("segment")).alias("segment_list")))
 
 
+def exposure_losses(profiles: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Every profile with the codes that another dictionary exposes, and as `lost_list` those that it does not."""
+    held = held_codes(profiles).join(_exposed_codes(dictionary), "segment", "left")
+    return held.groupBy("scode", "day", "scode_type").agg(
+        collect_codes(F.when(F.col("exposed"), F.col("segment"))).alias("segment_list"),
+        collect_codes(F.when(F.col("exposed").isNull(), F.col("segment"))).alias("lost_list"),
+    )
+
+
 def activity_lookback(activity: DataFrame, dictionary: DataFrame, last_day: str, days: int = 7) -> DataFrame:
     """Each device's category and brand segments over a period, with the days it had them and the latest."""
     signals = exposed_signals(activity_codes(activity.where(in_days_up_to(last_day, days))), dictionary)
@@ -102,5 +110,10 @@ def activity_lookback(activity: DataFrame, dictionary: DataFrame, last_day: str,
     )
 
 
+def _exposed_codes(dictionary: DataFrame) -> DataFrame:
+    exposed = code_exposure(dictionary).where("exposed")
+    return broadcast_if_small(exposed.select(F.col("new_code").alias("segment"), "exposed"))
+
+
 def _as_profiles(lists: DataFrame) -> DataFrame:
     return lists.select("scode", "segment_list", "day", device_id_type(F.col("scode")).alias("scode_type"))

@@ -136,6 +136,13 @@ def policy_impact(current: DataFrame, proposed: DataFrame) -> DataFrame:
     return per_code.where(F.col("gained") + F.col("lost") > 0)
 
 
+def sole_contribution(signals: DataFrame, origin: str) -> DataFrame:
+    """For each code that some devices get from `origin` alone: its other holders, and those devices as `gained`."""
+    holdings = signals.groupBy("segment", "scode").agg(F.bool_and(F.col("origin") == origin).alias("alone"))
+    counts = F.count_if(~F.col("alone")).alias("devices"), F.count_if("alone").alias("gained")
+    return holdings.groupBy("segment").agg(*counts).where(F.col("gained") > 0)
+
+
 def brand_key_collisions(activity: DataFrame, edition: DataFrame) -> DataFrame:
     """The brand keys that equal a leaf category's code, with the device-days on which they occur.
 

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.functions.codes import code_set, holds_all, text_array
-from audiloom.operators.frames import broadcast_if_small
+from audiloom.operators.frames import SaltedSide, fits_broadcast
 
 # The status that switches a rule on, and the signs of all-of and any-of rules.
 ACTIVE = "use"
 ALL_OF = "and"
 ANY_OF = "or"
 
+HOLDERS_PER_SLICE = 100_000
+
 
 def active_rules(rules: DataFrame, as_of: str | None = None) -> DataFrame:
     """The rows of either rule table that are switched on, name an audience and were stored by `as_of`.
@@ -77,25 +79,46 @@ def campaign_targets(
 class RuleMatcher:
     """Evaluates any number of code-list rules in one scan of the profiles.
 
-    Rules are indexed by the codes that can trigger them. Each code of an any-of rule is a trigger. An all-of
-    rule has a single trigger, and its other codes are checked on the profile's own row. Partial matches are
-    therefore never shuffled, and versions of an audience never pool their codes.
+    Rules that are few enough to broadcast are indexed by the codes that can trigger them. Each code of an any-of
+    rule is a trigger. An all-of rule has a single trigger, and its other codes are checked on the profile's own
+    row, so nothing is shuffled. More rules than that are joined to single codes, with the holders of popular
+    codes cut into slices, and the hits are counted per rule. Versions of an audience never pool their codes.
     """
 
     def __init__(self, rules: DataFrame):
+        self._rules = rule_definitions(rules)
         triggers = F.when(F.col("needs_all"), F.slice("codes", 1, 1)).otherwise(F.col("codes"))
-        index = rule_definitions(rules).select(
+        index = self._rules.select(
             "custom_segment",
             F.explode(triggers).alias("trigger"),
             F.when(F.col("needs_all"), F.col("codes")).alias("needed"),
         )
-        self._index = broadcast_if_small(index)
+        self._index = F.broadcast(index) if fits_broadcast(index) else None
 
     def matches(self, profiles: DataFrame) -> DataFrame:
-        """The rows of `profiles` with each `custom_segment` they match, once for every trigger that they hold."""
+        """Each `custom_segment` that a profile matches, once or more, with the profile's columns but its list.
+
+        Those columns must tell the profiles apart.
+        """
+        if self._index is None:
+            return self._matches_by_counting(profiles)
         triggered = profiles.withColumn("trigger", F.explode("segment_list")).join(self._index, "trigger")
-        needed = F.col("needed")
-        return triggered.where(needed.isNull() | holds_all(F.col("segment_list"), needed)).drop("trigger", "needed")
+        complete = F.col("needed").isNull() | holds_all(F.col("segment_list"), F.col("needed"))
+        return triggered.where(complete).drop("trigger", "needed", "segment_list")
+
+    def _matches_by_counting(self, profiles: DataFrame) -> DataFrame:
+        keys = [name for name in profiles.columns if name != "segment_list"]
+        held = profiles.select(*keys, F.explode(F.array_distinct("segment_list")).alias("code"))
+        wanted = self._rules.select(
+            "custom_segment",
+            F.when(F.col("needs_all"), F.unhex(F.md5(F.to_json("codes")))).alias("version"),
+            F.when(F.col("needs_all"), F.size("codes")).otherwise(1).alias("needed"),
+            "codes",
+        )
+        by_code = wanted.withColumn("code", F.explode("codes")).drop("codes")
+        hits = SaltedSide(held, "code", "scode", HOLDERS_PER_SLICE).join(by_code)
+        counted = hits.groupBy(*keys, "custom_segment", "version", "needed").count()
+        return counted.where(F.col("count") >= F.col("needed")).select(*keys, "custom_segment")
 
 
 def code_rule_members(profiles: DataFrame, rules: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from audiloom.sources.schemas import SNAPSHOT_TABLES
 SOURCES = ("activity", *SNAPSHOT_TABLES)
 LOOKUP_KEY = ["namespace", "code"]
 UNKNOWN_ADDRESS = "0"
+PARTIAL_PERSONA = "partial_persona"
 
 
 @dataclass(frozen=True)
@@ -54,11 +55,15 @@ def activity_codes(activity: DataFrame, policy: SignalPolicy = SignalPolicy()) -
 
 
 def persona_codes(persona: DataFrame, policy: SignalPolicy = SignalPolicy()) -> DataFrame:
-    """The source codes of persona rows: their interests and their app use."""
-    lists = ["ic_segment_list", "apc_segment_list"]
-    if policy.null_list_as_empty:
-        lists = [F.coalesce(codes, F.array()) for codes in lists]
-    return _one_row_per_code(persona, "persona", F.concat(*lists))
+    """The source codes of persona rows: their interests and their app use.
+
+    If the policy admits rows with one null list, their codes have the origin `PARTIAL_PERSONA`.
+    """
+    interests, apps = F.col("ic_segment_list"), F.col("apc_segment_list")
+    if not policy.null_list_as_empty:
+        return _one_row_per_code(persona, "persona", F.concat(interests, apps))
+    origin = F.when(interests.isNull() | apps.isNull(), PARTIAL_PERSONA).otherwise("persona")
+    return _one_row_per_code(persona, "persona", F.coalesce(F.concat(interests, apps), interests, apps), origin=origin)
 
 
 def location_codes(locations: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Estimates from mergeable summaries, whose size does not grow with the number of devices."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,6 @@ from audiloom.operators.purchases import valid_purchases
 from audiloom.operators.ranking import with_rows_before
 from audiloom.operators.rules import rule_definitions
 from audiloom.operators.signals import activity_codes, exposed_signals
-from audiloom.session import shuffle_partitions
 from audiloom.sources.scratch import materialize
 
 # Sketch sizes as powers of two. 2^14 entries give a standard error of 0.8%, and 2^13 give 1.1%.
@@ -94,14 +96,25 @@ def price_quantiles(events: DataFrame) -> DataFrame:
 def heavy_device_ids(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     """(deviceid, rows_estimate) for the ids that hold at least `min_share` of the rows that have an id.
 
-    A first pass keeps a Misra-Gries summary, which cannot miss a heavy id. A second counts only the ids in the
-    summary, so the log's distinct ids are never shuffled and the reported counts are in fact exact.
+    A first pass notes, in every batch of rows, the ids with half that share. What it overlooks of any id is thus
+    less than half the share, so no heavy id is missed. A second pass counts only the candidates, so the log's
+    distinct ids are never shuffled and the reported counts are in fact exact.
     """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The frequent ids of each batch, and under a null id the number of its other rows."""
+        for batch in batches:
+            tally = pa.RecordBatch.from_struct_array(batch.column(0).value_counts())
+            frequent = tally.filter(tally["counts"].to_numpy() >= min_share / 2 * len(batch))
+            rest = pa.record_batch([[None], [len(batch) - frequent["counts"].to_numpy().sum()]], tally.schema)
+            yield from (part.rename_columns(["candidate", "noted"]) for part in (frequent, rest))
+
     ids = events.select("deviceid").where(F.col("deviceid").isNotNull())
-    # The summaries are merged in one place, so their number must not grow with the number of files.
-    summary = ids.coalesce(shuffle_partitions(events.sparkSession)).freqItems(["deviceid"], min_share / 2)
-    # The summary holds at most 2 / min_share ids.
-    candidates = F.broadcast(summary.select(F.explode("deviceid_freqItems").alias("candidate")))
+    summaries = ids.mapInArrow(summarise, "candidate string, noted bigint")
+    noted = materialize(summaries.groupBy("candidate").agg(F.sum("noted").alias("noted")), "noted-ids")
+    likely = noted.where(F.col("noted") >= min_share / 2 * noted.agg(F.sum("noted")).scalar())
+    # At most 2 / min_share ids can pass that test.
+    candidates = F.broadcast(likely.select("candidate"))
     tagged = ids.join(candidates, F.col("deviceid") == F.col("candidate"), "left")
     counts = materialize(tagged.groupBy("candidate").count(), "candidate-counts")
     total = counts.agg(F.sum("count")).scalar()

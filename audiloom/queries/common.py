@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiloom.functions.codes import joined
-from audiloom.operators.audiences import build_memberships, evaluation_day
+from audiloom.operators.audiences import evaluation_day, rule_matches
 from audiloom.operators.dictionary import build_dictionary
 from audiloom.operators.profiles import build_profiles
 from audiloom.operators.rules import active_rules
@@ -50,9 +50,14 @@ def stored_profiles_on(inputs: Inputs, run_date: str) -> DataFrame:
 
 def members_on(inputs: Inputs, run_date: str) -> DataFrame:
     """The memberships of a run date, from profiles without audiences."""
+    return matches_on(inputs, run_date).distinct()
+
+
+def matches_on(inputs: Inputs, run_date: str) -> DataFrame:
+    """`members_on` before repeats are removed."""
     profiles = profiles_for_rules(inputs, active_rules(inputs["segment_rules"], run_date), run_date)
-    members, _ = build_memberships(inputs, profiles, run_date)
-    return members
+    matches, _ = rule_matches(inputs, profiles, run_date)
+    return matches
 
 
 def active_audiences(inputs: Inputs, run_date: str) -> DataFrame:

@@ -16,6 +16,7 @@ from audiloom.queries import common_sql as sql
 from audiloom.queries.common import (
     EXAMPLE_WORDS,
     RUN_DATE,
+    matches_on,
     members_on,
     profiles_for_rules,
     profiles_on,
@@ -148,7 +149,7 @@ FROM ({sql.PURCHASES}) WHERE day = '20230730' AND amount > 10000000 AND amount <
 def audience_lists_job(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The published list of audiences of every device whose id has a type."""
     warehouse, day = scratch_warehouse(spark), membership_day(run_date)
-    delivery.publish_audience_lists(warehouse, members_on(Inputs(spark, data_dir), run_date), day)
+    delivery.publish_audience_lists(warehouse, matches_on(Inputs(spark, data_dir), run_date), day)
     return with_joined_segments(warehouse.read_day(schemas.AUDIENCE_LISTS, day))
 
 

@@ -9,7 +9,13 @@ from audiloom.functions.codes import joined
 from audiloom.functions.days import day_range, shift_day
 from audiloom.operators import coverage, history
 from audiloom.operators.dictionary import build_dictionary
-from audiloom.operators.profiles import activity_lookback, build_profile_days, merge_signals, restrict_to_exposed
+from audiloom.operators.profiles import (
+    activity_lookback,
+    build_profile_days,
+    exposure_losses,
+    merge_signals,
+    restrict_to_exposed,
+)
 from audiloom.operators.signals import source_codes, translated_signals
 from audiloom.plans.delivery import upsert_current_profiles
 from audiloom.queries import common_sql as sql
@@ -57,21 +63,21 @@ WHERE NOT starts_with(scode, 'CID') GROUP BY scode
 def profiles_under_edition(
     spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, edition: str = "20230801"
 ) -> DataFrame:
-    """What is left of a day's merged signals under a dictionary built from another product edition.
-
-    It shows which codes stored profiles would lose if the pinned edition were moved on.
-    """
+    """The codes that each profile would keep and lose if the pinned product edition were moved on."""
     inputs = Inputs(spark, data_dir)
-    merged = merge_signals(_all_signals(inputs, run_date), run_date)
-    return with_joined_segments(restrict_to_exposed(merged, build_dictionary(inputs, category_edition=edition)))
+    profiles = restrict_to_exposed(merge_signals(_all_signals(inputs, run_date), run_date), build_dictionary(inputs))
+    compared = exposure_losses(profiles, build_dictionary(inputs, category_edition=edition))
+    lost = joined(F.col("lost_list")).alias("lost_segments")
+    return with_joined_segments(compared.select("scode", "segment_list", lost, "day", "scode_type"))
 
 
 _EXPOSED_IN_NEWER_EDITION = sql.EXPOSED_CODES.replace("day = '20230701'", "day = '20230801'")
-PROFILES_UNDER_EDITION_SQL = sql.as_profiles(
-    f"""SELECT DISTINCT scode, segment FROM ({sql.signals()})
-    WHERE {sql.eligible("scode")} AND segment IN ({_EXPOSED_IN_NEWER_EDITION})""",
-    RUN_DATE,
-)
+PROFILES_UNDER_EDITION_SQL = f"""
+SELECT scode, coalesce(string_agg(segment, ',' ORDER BY segment) FILTER (stays), '') AS segments,
+    coalesce(string_agg(segment, ',' ORDER BY segment) FILTER (stays IS NOT TRUE), '') AS lost_segments,
+    '{RUN_DATE}' AS day, {sql.id_type("scode")} AS scode_type
+FROM (SELECT *, segment IN ({_EXPOSED_IN_NEWER_EDITION}) AS stays FROM ({sql.holdings()})) GROUP BY scode
+"""
 
 
 def source_segment_counts(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from audiloom.operators import quality
 from audiloom.operators.categories import edition_of
 from audiloom.operators.dictionary import build_dictionary
-from audiloom.operators.signals import SignalPolicy, exposed_signals, source_codes
+from audiloom.operators.signals import PARTIAL_PERSONA, SignalPolicy, exposed_signals, source_codes
 from audiloom.plans.intake import quarantine_device_ids
 from audiloom.queries import common_sql as sql
 from audiloom.queries.common import RUN_DATE, scratch_warehouse
@@ -106,12 +106,8 @@ GROUP BY source, code HAVING count(*) FILTER (exposure = 'yes') = 0
 def null_list_losses(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The holders that each segment would gain if a persona row with one null list still gave the other list."""
     inputs = Inputs(spark, data_dir)
-    dictionary = build_dictionary(inputs)
-    strict, forgiving = (
-        exposed_signals(source_codes(inputs, run_date, policy=policy), dictionary)
-        for policy in (SignalPolicy(), SignalPolicy(null_list_as_empty=True))
-    )
-    return quality.policy_impact(strict, forgiving).drop("lost")
+    codes = source_codes(inputs, run_date, policy=SignalPolicy(null_list_as_empty=True))
+    return quality.sole_contribution(exposed_signals(codes, build_dictionary(inputs)), PARTIAL_PERSONA)
 
 
 NULL_LIST_LOSSES_SQL = f"""

@@ -56,7 +56,10 @@ def test_signs_repeats_and_versions(spark):
     assert rows_of(members, "custom_segment") == {row[0] for row in rule_rows if row[0].startswith("yes")}
 
 
-def test_all_rules_at_once_equal_each_rule_alone(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_all_rules_at_once_equal_each_rule_alone(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("audiloom.operators.frames.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("audiloom.operators.rules.HOLDERS_PER_SLICE", 10)
     generator = random.Random(1)
     held = {f"d{number}": set(generator.sample("abcdefgh", generator.randint(1, 6))) for number in range(60)}
     rule_rows = [
