@@ -15,6 +15,7 @@ from audiloom.functions.days import parse_day
 from audiloom.operators.categories import PINNED_EDITION
 from audiloom.plans import authoring, delivery, estimates, intake, live
 from audiloom.plans.daily import DailyJob
+from audiloom.plans.repair import repair_late_input
 from audiloom.session import build_session
 from audiloom.sources.brand_file import read_brand_file
 from audiloom.sources.database import read_targets
@@ -90,7 +91,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last", required=True, type=_day, help="the last run date")
     backfill.add_argument("--reset", action="store_true", help="start from empty output tables")
 
-    for daily in (run, backfill):
+    repair = command("repair", _repair, publishing)
+    repair.add_argument("--late", required=True, nargs=2, action="append", metavar=("TABLE", "DAY"))
+    repair.add_argument("--output", help="a new folder for the corrections as Parquet")
+
+    for daily in (run, backfill, repair):
         daily.add_argument("--edition", type=_day, default=PINNED_EDITION, help="the edition of the product taxonomy")
 
     by_keywords = command("add-keyword-audience", _add_keyword_audience, dated)
@@ -149,6 +154,15 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     DailyJob(*_open(spark, args), args.edition).backfill(args.first, args.last, args.reset)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish again the days that depend on input which arrived late, and count the corrections."""
+    late = {name: [day for table, day in args.late if table == name] for name, _ in args.late}
+    corrections = repair_late_input(DailyJob(*_open(spark, args), args.edition), late)
+    if args.output:
+        corrections.write.parquet(args.output)
+    corrections.groupBy("output", "day", "action").count().orderBy("day", "output", "action").show(1000)
+
+
 def _add_keyword_audience(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register an audience of the codes that some words find in the date's published dictionary."""
     _, warehouse = _open(spark, args)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from audiloom.plans import authoring, delivery, intake
 from audiloom.plans.daily import DailyJob
+from audiloom.plans.repair import before_arrival, repair_late_input
 from audiloom.sources import schemas
 from audiloom.sources.warehouse import UnpublishedDayError
 from tests.builders import (
@@ -58,6 +59,26 @@ def test_audiences_and_profiles_feed_each_other_with_a_lag_of_two_days(spark, jo
     assert [[rule.custom_segment for rule in rules] for rules in rejected.values()] == [["broken"]] * 3
 
 
+def test_a_rule_that_fails_on_the_data_does_not_stop_the_run(spark, job):
+    rules = [query_rule("buyers", BUYERS), query_rule("bad", f"{BUYERS}\nAND xpath_string(price, 'a') = 'x'")]
+    job = replace(job, inputs=job.inputs.replacing(query_rules=table(spark, "query_rules", rules)))
+    assert [rule.custom_segment for rule in job.run("20230728")] == ["bad"]
+    assert lists_of(job.warehouse.read(schemas.PROFILES)) == {READER: ["10"], BUYER: ["buyers"]}
+
+
+def test_a_repair_follows_late_events_through_the_loop_and_touches_no_other_day(job):
+    late = {"commerce_events": ["20230726"]}
+    replace(job, inputs=before_arrival(job.inputs, late)).backfill("20230728", "20230730")
+    assert rows_of(repair_late_input(job, late)) == {
+        ("members", "20230727", BUYER, "buyers", "add"),
+        ("profiles", "20230728", BUYER, "buyers", "add"),
+        ("members", "20230729", BUYER, "earlier buyers", "add"),
+        ("profiles", "20230730", BUYER, "earlier buyers", "add"),
+    }
+    tables = (schemas.DICTIONARY, schemas.MEMBERS, schemas.PROFILES)
+    assert [len(job.warehouse.superseded(stored)) for stored in tables] == [0, 2, 2]
+
+
 def test_a_rerun_mends_a_half_written_day_and_doubles_nothing(spark, job):
     tables = (schemas.DICTIONARY, schemas.MEMBERS, schemas.PROFILES)
     job.publish_dictionary("20230728")
