@@ -14,6 +14,7 @@ from audiloom.llm.joins import document_key, lookup
 from audiloom.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 
 
@@ -61,9 +62,10 @@ def hashed_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     numbered = F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
     keyed = docs.select(document_key().alias("document"), F.xxhash64(host).alias("host"), "text")
-    words = _words(F.regexp_replace(F.lower("line"), "[0-9]+", "0"))
-    summary = let(words, lambda each: F.struct(F.xxhash64(each).alias("line"), F.size(each).alias("n_words")))
-    return with_fields(keyed.select("document", "host", numbered).where(F.col("line").rlike(_WORD)), summary)
+    normal = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), "[0-9]+", "0"), _ODD_SPACING, " "))
+    lines = keyed.select("document", "host", numbered).where(F.col("line").rlike(_WORD)).withColumn("line", normal)
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    return lines.withColumns({"line": F.xxhash64("line"), "n_words": spaces + 1})
 
 
 def frequent_lines(lines: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
