@@ -85,6 +85,7 @@ def remove_repeated_passages(docs: DataFrame, max_chunk: int = MAX_CHUNK, min_sp
     text too, it goes but for a few words at each end. That is certain from `min_span + 2 * max_chunk + 16`
     characters on, and usual from two thirds of that. Rows with equal id and text are one document and get the
     same result; different texts under one id are different documents. Null and empty texts stay as they are.
+    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
     marked, spans = with_facts(docs, repeated_spans(docs, max_chunk, min_span))
     removed = F.coalesce(F.col(spans), F.array())

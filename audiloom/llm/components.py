@@ -1,7 +1,7 @@
 """Connected components of a graph too large for one machine.
 
 Links are rows of (node, parent) with `node > parent`. Passes alternate the large-star step of Kiveris et al. (2014)
-with a contraction inside each task, which does the work of their small-star step and more. Neither adds links.
+with a union-find inside each task, which does the work of their small-star step and more. Neither adds links.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +18,7 @@ LINKS = "node bigint, parent bigint"
 HELD_LINKS = 500_000
 
 
-def contract(pieces: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def shrink_to_stars(pieces: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Replace links, given as arrays of two rows, by stars that connect the same nodes, in bounded memory."""
     held, size = [], 0
     for piece in pieces:
@@ -45,12 +45,12 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         raised = salted_lookup(links.toDF("node", "via"), above, ["via"], "node", "left")
         raised = raised.select("node", F.coalesce("grandparent", "via").alias("parent"))
         by_node = raised.repartition("node").sortWithinPartitions("node")
-        links = materialize(by_node.mapInArrow(_contract_batches, LINKS), "links")
+        links = materialize(by_node.mapInArrow(_shrink_batches, LINKS), "links")
     return links
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return contract(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+def _shrink_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return shrink_to_stars(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -48,6 +48,7 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Over
     `benchmark` has `item_id` and `text`. ASCII case and punctuation are ignored. Item ids are listed once each,
     sorted as strings; an item with a null id hits words but is not listed. Items and documents without words
     match nothing. Each row is judged by its own text, so null and repeated document ids make no difference.
+    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
     searched, found = _search(docs, benchmark, rule)
     columns = {name: F.col(found)[name] for name in ("n_words", "n_hit", "spans", "item_ids")}

@@ -86,6 +86,7 @@ def apply_line_rules(docs: DataFrame, host: str = "source", rules: LineRules = L
     Rows with a null host form one host, and a host's documents are those that have a word. Rows with equal id and
     text count as one document and get the same result; a null id is an id like any other. A null or empty text
     has no words and is not kept. Texts are shuffled only if the caller goes on to use `text` or `clean_text`.
+    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
     lines = materialize(hashed_lines(docs, host), "lines")
     removed = lookup(lines, frequent_lines(lines, rules).drop("documents"), ["host", "line"], "document", "inner")

@@ -72,6 +72,7 @@ def extract_main_text(pages: DataFrame, labeller: BiLSTM) -> DataFrame:
 
     Each page is read whole and by itself, without a shuffle, so null or repeated ids and URLs make no difference.
     Null or empty `html`, and a page without an article, give an empty text.
+    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
     extract = blockwise(partial(_extract, labeller), "text string, n_blocks bigint, n_kept_blocks bigint")
     return with_fields(pages, extract(whole_text("html")))

@@ -5,7 +5,8 @@ rakes a weight for each combination: dimension after dimension, the weights are
 of every value meet its target. A document is drawn with the weight of its combination as its probability.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +22,8 @@ from audiloom.llm.words import Words
 from audiloom.operators.frames import union_all
 from audiloom.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 KEYWORD_BYTES = 6
 # A value that cannot reach its target would drive its weights to infinity.
 _MAX_WEIGHT = 1e9
@@ -41,14 +44,15 @@ class Mixture:
     Weights are scaled to sum to one over the values that have tokens. No document is drawn twice, so a value may
     fall short of its target; the first column is then met as closely as it can be, and the others give way.
 
-    Raking ends when a sweep changes no probability by more than `tolerance`. Up to `local_cells` combinations are
-    raked in memory, and more by the same steps as Spark jobs.
+    Raking ends when a sweep changes no probability by more than `tolerance`, or with a warning after `max_sweeps`.
+    Up to `local_cells` combinations are raked in memory, and more by the same steps as Spark jobs.
     """
 
     targets: Mapping[str, Temperature | Mapping[object, float]]
     budget: float = 0.5
     seed: int = 0
     tolerance: float = 1e-6
+    max_sweeps: int = 10_000
     local_cells: int = 200_000
 
     def __post_init__(self):
@@ -74,6 +78,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> DataFram
     The draw depends on the seed and `doc_id` alone, so reruns agree, and rows that share an id (null too) share a
     draw. Null is a value like any other in a target column. Null or negative tokens count as none, and a
     combination without tokens is never drawn.
+    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
     cell, draw, rate = (spare_name(docs, name) for name in ("cell", "draw", "rate"))
     cells = _cells_with_targets(docs, mixture, tokens)
@@ -128,6 +133,11 @@ def _margin(cells: DataFrame, dimension: int, target: Temperature | Mapping[obje
     return summed.withColumn("wish", wish).withColumns({"value": F.xxhash64("value"), "dimension": F.lit(dimension)})
 
 
+def _sweeps(mixture: Mixture) -> Iterator[int]:
+    yield from range(mixture.max_sweeps)
+    log.warning("weights have not settled after %d sweeps; the targets may be at odds", mixture.max_sweeps)
+
+
 def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
     table = cells.toArrow().sort_by("cell")
     tokens = table["tokens"].to_numpy()
@@ -135,21 +145,22 @@ def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
         (np.unique(table[f"value_{n}"].to_numpy(), return_inverse=True)[1], table[f"target_{n}"].to_numpy())
         for n in reversed(range(len(mixture.targets)))
     ]
-    weights, change = np.full(len(tokens), float(mixture.budget)), np.inf
-    while change > mixture.tolerance:
+    weights = np.full(len(tokens), float(mixture.budget))
+    for _ in _sweeps(mixture):
         before = np.minimum(weights, 1)
         for values, targets in dimensions:
             expected = np.bincount(values, tokens * np.minimum(weights, 1))[values]
             factors = np.divide(targets, expected, out=np.zeros(len(tokens)), where=expected > 0)
             weights = np.minimum(weights * factors, _MAX_WEIGHT)
-        change = np.abs(np.minimum(weights, 1) - before).max(initial=0)
+        if np.abs(np.minimum(weights, 1) - before).max(initial=0) <= mixture.tolerance:
+            break
     return cells.sparkSession.createDataFrame(pa.table({"cell": table["cell"], "probability": np.minimum(weights, 1)}))
 
 
 def _rake_in_spark(cells: DataFrame, mixture: Mixture) -> DataFrame:
     probability = F.least("weight", F.lit(1.0))
-    cells, change = cells.withColumn("weight", F.lit(float(mixture.budget))), np.inf
-    while change > mixture.tolerance:
+    cells = cells.withColumn("weight", F.lit(float(mixture.budget)))
+    for _ in _sweeps(mixture):
         cells = cells.withColumn("before", probability)
         for n in reversed(range(len(mixture.targets))):
             expected = cells.groupBy(f"value_{n}").agg(F.sum(F.col("tokens") * probability).alias("expected"))
@@ -157,7 +168,8 @@ def _rake_in_spark(cells: DataFrame, mixture: Mixture) -> DataFrame:
             scaled = salted_lookup(cells, expected, [f"value_{n}"], "cell", "inner")
             scaled = scaled.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
             cells = materialize(scaled.drop("expected"), "mixture-weights")
-        change = cells.agg(F.max(F.abs(probability - F.col("before")))).first()[0]
+        if cells.where(F.abs(probability - F.col("before")) > mixture.tolerance).isEmpty():
+            break
     return cells.select("cell", probability)
 
 

@@ -74,6 +74,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
     Only the text is read and nothing is shuffled, so equal texts get equal scores whatever their ids. A null
     text is scored as the empty one, all of whose measurements are zero.
+    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
     names = pa.array([" & ".join(FEATURES[feature] for feature in term) for term in model.tables])
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from audiloom.llm.arrays import bounded_runs, ranges
 from audiloom.llm.columns import blockwise, spare_name, whole_text
-from audiloom.llm.components import LINKS, contract, smallest_reachable
+from audiloom.llm.components import LINKS, shrink_to_stars, smallest_reachable
 from audiloom.llm.golay import MAX_DISTANCE, fuzzy_keys
 from audiloom.llm.joins import document_key, salted_lookup, with_facts
 from audiloom.operators.frames import spread
@@ -76,7 +76,7 @@ def fingerprint_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) ->
     across = slices.join(later, "key").where(F.col("slice") < F.col("other_slice"))
     within = slices.withColumns({"other_slice": F.col("slice"), "others": F.col("members")})
     tiles = spread(within.unionByName(across), "key", "slice", "other_slice").select("members", "others")
-    return tiles.mapInArrow(lambda batches: contract(_near_pairs(batches, simhash.max_distance)), LINKS)
+    return tiles.mapInArrow(lambda batches: shrink_to_stars(_near_pairs(batches, simhash.max_distance)), LINKS)
 
 
 def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -84,6 +84,7 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
     Null and empty texts have fingerprint zero and link like any other. Repeated rows are all returned. A row with
     a null id is grouped by its text, and `component_id` is null only if its whole group has no id.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     kept_id = F.col("keeper.doc_id").alias("component_id")
     return _with_keepers(docs, simhash).select("document.doc_id", "fingerprint", kept_id)

@@ -147,6 +147,7 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     Counts are those of the tokenizer itself, without truncation, padding or begin and end tokens. The string of
     a special token inside a text is one token. Null and empty texts have none. Ids are not read, so rows with
     null or repeated ids are counted like any other.
+    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
     tokens = blockwise(counter.count, "bigint")(whole_text())
     return docs.withColumns({"n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "n_tokens": tokens})

@@ -91,6 +91,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     Only the whole text is read and nothing is shuffled, so rows with null or repeated ids are scored like any
     other. A null text is scored as a text without words.
+    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
     return with_fields(docs, _verdict(model, threshold))
 

@@ -10,7 +10,7 @@ from audiloom.sources.literals import literal_table
 SYLLABLES = "ka lo mi ren tu sha vé nor ßi pel quo din ba ex ul ñe".split()
 ODD_TEXTS = [None, "", " \t\n", "one", "two words", "İSTANBUL ΟΔΥΣΣΕΥΣ é 😀 漢字\x00\x1f\x85 end", "\n\nx\r\n"]
 # Names that the operators use for their own working columns.
-CLASHING = ("result", "Document", "fact", "salt", "found", "latest", "blob", "site", "loss", "cell", "draw", "row", "a.b")
+CLASHING = "result Document fact salt found latest blob site loss cell draw row a.b".split()
 
 
 def prose(seed, words=80):

@@ -33,7 +33,8 @@ def test_held_out_sample_documents_are_classified_well(spark, data_root):
     rows = quality_scores(spark, str(data_root / "sf0.01")).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.85
+        predicted = [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert predicted.count(label) > 0.85 * len(predicted)
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):

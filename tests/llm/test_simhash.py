@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from audiloom.llm.components import LINKS, contract, smallest_reachable
+from audiloom.llm.components import LINKS, shrink_to_stars, smallest_reachable
 from audiloom.llm.golay import fuzzy_keys, nearby_indices
 from audiloom.llm.queries import near_duplicates
 from audiloom.llm.simhash import SimHash, drop_near_duplicates, fingerprint_links
@@ -67,10 +67,10 @@ def test_crowded_keys_lose_no_link_and_emit_few(spark):
     assert len(links) < 8 * len(values)
 
 
-def test_contraction_in_bounded_memory_keeps_the_components(monkeypatch):
+def test_shrinking_in_bounded_memory_keeps_the_components(monkeypatch):
     monkeypatch.setattr("audiloom.llm.components.HELD_LINKS", 40)
     links = np.random.default_rng(0).integers(-200, 200, (2, 240))
-    stars = [tuple(row.values()) for batch in contract(np.hsplit(links, 24)) for row in batch.to_pylist()]
+    stars = [tuple(row.values()) for batch in shrink_to_stars(np.hsplit(links, 24)) for row in batch.to_pylist()]
     assert groups_of(range(-200, 200), stars) == groups_of(range(-200, 200), links.T.tolist())
 
 

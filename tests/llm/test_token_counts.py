@@ -11,7 +11,7 @@ from audiloom.llm.token_counts import TokenCounter, count_tokens, tokenizer_file
 from tests.llm.corpora import collected, documents, with_odd_rows
 
 PIECES = [
-    *"aZs19.,!'\n\t\r\x0b\x1c\x85  ́ßİΣéǅŉКд漢😀가",
+    *"aZs19.,!'\n\t\r\x0b\x1c\x85\u00a0\u2003\u0301ßİΣéǅŉКд漢😀\u1100\u1161",
     *[" ", " ", " ", "the", "Tion", "'ll", "'S", "<|endoftext|>", "<|STARTOFTEXT|>", "<|", "|>"],
 ]
 
