@@ -120,7 +120,8 @@ def _with_keepers(docs: DataFrame, simhash: SimHash) -> DataFrame:
     grouped = distinct.join(members, "fingerprint", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
     grouped = materialize(grouped.withColumn("root", F.coalesce("root", "fingerprint")), "grouped-simhashes")
     by_root = grouped.groupBy("root").agg(first.alias("keeper"))
-    keepers = salted_lookup(grouped, by_root, ["root"], "fingerprint", "inner")
+    # Every root has a keeper. As a left join, this cannot be re-planned to run by root, which would undo the salt.
+    keepers = salted_lookup(grouped, by_root, ["root"], "fingerprint", "left")
     found = salted_lookup(prints, keepers.select("fingerprint", "keeper"), ["fingerprint"], "document", "left")
     return found.withColumn("keeper", F.coalesce("keeper", "document"))
 
