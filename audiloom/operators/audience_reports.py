@@ -67,8 +67,11 @@ def segment_affinity(members: DataFrame, profiles: DataFrame, size: int = 10, mi
     `affinity` is a code's share among the members that have a profile, over its share among all profiles.
     """
     profiled = members.select("scode", "custom_segment").join(profiles.select("scode", "segment_list"), "scode")
-    sizes = profiled.groupBy("custom_segment").agg(F.count("*").alias("profiled"))
-    shared = held_codes(profiled).groupBy("custom_segment", "segment").agg(F.count("*").alias("shared"))
+    # A null code on every profile lets the one aggregation count the profiled members too.
+    marked = profiled.withColumn("segment_list", F.array_append("segment_list", F.lit(None).cast("string")))
+    counts = held_codes(marked).groupBy("custom_segment", "segment").agg(F.count("*").alias("shared"))
+    shared = materialize(counts, "audience-codes")
+    sizes = shared.where(F.col("segment").isNull()).select("custom_segment", F.col("shared").alias("profiled"))
     candidates = shared.where(F.col("shared") >= min_shared).join(code_holders(profiles), "segment")
     # The quotient has 25 decimals, which tell apart any two ratios of twelve-digit counts. Doubles would not.
     ratio = F.col("shared").cast("decimal(25,12)") / F.col("holders").cast("decimal(12,0)")
