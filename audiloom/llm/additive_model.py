@@ -26,9 +26,9 @@ class Boosting:
     bins: int = 128
     pairs: int = 6
     learning_rate: float = 0.05
-    leaf_penalty: float = 0.5
+    leaf_penalty: float = 0.01
     min_evidence: float = 10.0
-    tolerance: float = 1e-4
+    tolerance: float = 1e-5
 
 
 @dataclass(frozen=True)
@@ -105,17 +105,15 @@ class _Booster:
         while previous - (loss := self._loss()) >= self._boosting.tolerance:
             previous, min_gain = loss, self._boosting.min_evidence * self._noise()
             for term, table in tables.items():
-                step = self._boosting.learning_rate * self._tree(self._histogram(term), min_gain, depth=2)
+                tree = self._feature_tree if len(term) == 1 else self._pair_tree
+                step = self._boosting.learning_rate * tree(self._histogram(term), min_gain)
                 table += step
                 self._margins += step[tuple(self._bins[list(term)])]
         return tables
 
     def interaction_strength(self, pair: Term) -> float:
         """The gain of the best split of a pair's grid into four quadrants."""
-        low = self._histogram(pair).cumsum(axis=1).cumsum(axis=2)
-        rows, columns, whole = low[:, :, -1:], low[:, -1:, :], low[:, -1:, -1:]
-        quadrants = (low, rows - low, columns - low, whole - rows - columns + low)
-        return float(sum(map(self._worth, quadrants)).max())
+        return float(self._quadrant_worth(self._histogram(pair)).max())
 
     def _loss(self) -> float:
         losses = np.logaddexp(0, self._margins) - self._labels * self._margins
@@ -137,18 +135,30 @@ class _Booster:
     def _worth(self, sums: np.ndarray) -> np.ndarray:
         return sums[0] ** 2 / (sums[1] + self._boosting.leaf_penalty)
 
-    def _tree(self, histogram: np.ndarray, min_gain: float, depth: int) -> np.ndarray:
-        """A greedy regression tree over a grid, as the Newton step of each cell's leaf."""
-        axes = range(1, histogram.ndim)
-        whole = histogram.sum(axis=tuple(axes))
-        best, split = self._worth(whole) + min_gain, None
-        for axis in axes if depth else ():
-            below = histogram.sum(axis=tuple(other for other in axes if other != axis)).cumsum(axis=1)[:, :-1]
-            worth = self._worth(below) + self._worth(whole[:, None] - below)
-            if len(worth) and worth.max() > best:
-                best, split = worth.max(), (axis, worth.argmax() + 1)
-        if split is None:
-            return np.full(histogram.shape[1:], whole[0] / (whole[1] + self._boosting.leaf_penalty))
-        axis, place = split
-        sides = np.split(histogram, [place], axis)
-        return np.concatenate([self._tree(side, min_gain, depth - 1) for side in sides], axis - 1)
+    def _quadrant_worth(self, histogram: np.ndarray) -> np.ndarray:
+        """For each cell of a pair's grid, the worth of the four quadrants that meet just beyond it."""
+        low = histogram.cumsum(axis=1).cumsum(axis=2)
+        rows, columns, whole = low[:, :, -1:], low[:, -1:, :], low[:, -1:, -1:]
+        return sum(map(self._worth, (low, rows - low, columns - low, whole - rows - columns + low)))
+
+    def _leaf(self, histogram: np.ndarray) -> np.ndarray:
+        """The Newton step of a leaf, for each of its cells."""
+        return np.full(histogram.shape[1:], histogram[0].sum() / (histogram[1].sum() + self._boosting.leaf_penalty))
+
+    def _feature_tree(self, histogram: np.ndarray, min_gain: float, depth: int = 2) -> np.ndarray:
+        """A greedy regression tree over the bins of one feature."""
+        below = histogram.cumsum(axis=1)
+        gains = self._worth(below) + self._worth(below[:, -1:] - below) - self._worth(below[:, -1])
+        if not depth or gains.max() <= min_gain:
+            return self._leaf(histogram)
+        sides = np.split(histogram, [gains.argmax() + 1], axis=1)
+        return np.concatenate([self._feature_tree(side, min_gain, depth - 1) for side in sides])
+
+    def _pair_tree(self, histogram: np.ndarray, min_gain: float) -> np.ndarray:
+        """The best four quadrants. Both cuts are chosen together, since in a pure interaction neither gains alone."""
+        worth = self._quadrant_worth(histogram)
+        if worth.max() - worth[-1, -1] <= 2 * min_gain:
+            return self._leaf(histogram)
+        row, column = np.unravel_index(worth.argmax(), worth.shape)
+        halves = np.split(histogram, [row + 1], axis=1)
+        return np.block([[self._leaf(part) for part in np.split(half, [column + 1], axis=2)] for half in halves])

@@ -35,7 +35,7 @@ def _syndromes(words: np.ndarray) -> np.ndarray:
 
 
 def _correction_table() -> np.ndarray:
-    """By syndrome, the bits to flip to reach each nearby codeword: the nearest first, and -1 where there are no more."""
+    """By syndrome, the bits to flip to reach each nearby codeword: the nearest first, padded with -1."""
     flips = [1 << bit for bit in range(_LENGTH)]
     errors = np.array([sum(bits) for weight in range(4) for bits in combinations(flips, weight)])
     nearest = errors[np.argsort(_syndromes(errors))]

@@ -42,13 +42,14 @@ def test_the_index_finds_what_a_scan_finds(alphabet):
     ended = [*symbols, 0]
     assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda start: ended[start:])
     index = FMIndex(np.array(symbols), sample_rate=7)
-    for phrase in [symbols[start : start + random.randint(1, 9)] for start in range(0, 300, 13)] + [[alphabet + 1], [0]]:
+    present = [symbols[start : start + random.randint(1, 9)] for start in range(0, 300, 13)]
+    for phrase in [*present, [alphabet + 1], [0]]:
         length = np.array([len(phrase)])
         expected = [start for start in range(300) if symbols[start : start + len(phrase)] == phrase]
         assert sorted(index.locate(*index.search(np.array(phrase), length, length))) == expected
 
 
-@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(shard_bytes=700, benchmark_bytes=500)], ids=["whole", "cut"])
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(shard_bytes=700, benchmark_bytes=500)])
 def test_overlap_equals_brute_force(spark, rule):
     long, other = prose("item", 30), prose("other", 20)
     items = [(10, long), (9, long), (9, long), (2, other), (3, "Two, WORDS"), (4, ""), (5, None), (None, "one")]

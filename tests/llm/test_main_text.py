@@ -16,7 +16,8 @@ FIRST, SECOND, NOISE = (" ".join(prose(seed, 50).split()) for seed in range(3))
 LAYOUTS = {
     "landmarks": f"""<body class="has-sidebar"><header><h1>Site</h1></header><div role=alert>{NOISE}</div>
         <main><article><h1>Title</h1><p>{FIRST}<div class="adBox">{NOISE}</div><p>{SECOND}</article>
-        <section id=comments><article><p>{NOISE}</article></section></main><aside>{NOISE}</aside><footer>End</footer>""",
+        <section id=comments><article><p>{NOISE}</article></section></main>
+        <aside>{NOISE}</aside><footer>End</footer>""",
     "classes": f"""<div id=top-menu><a>Home</a></div><div class="entry-content"><h2>Title</h2>{FIRST}<br><br>{SECOND}
         <form><label>Mail</label><textarea>{NOISE}</textarea></form></div><div class="post-comments">{NOISE}</div>""",
     "unmarked article": f"<nav><a>Home</a></nav><div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><footer>{NOISE}</footer>",

@@ -29,7 +29,8 @@ def test_the_query_reports_exact_spans_also_among_odd_rows(spark, tmp_path):
     rows = with_odd_rows([*enumerate(CASES), (None, next(iter(CASES)))])
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = secret_findings(spark, str(tmp_path)).collect()
-    assert Counter((row.doc_id, row.spans) for row in found) == Counter((key, CASES.get(text, "")) for key, text in rows)
+    expected = Counter((doc_id, CASES.get(text, "")) for doc_id, text in rows)
+    assert Counter((row.doc_id, row.spans) for row in found) == expected
     by_id = {row.doc_id: row for row in found}
     assert by_id[0][1:5] == (1, 0, 1, hashlib.sha256(b"assign:12:44,hex:12:44").hexdigest())
     assert by_id[4][1:5] == (0, 0, 0, hashlib.sha256(b"").hexdigest())

@@ -33,7 +33,7 @@ def groups_of(nodes, links):
 
 
 def near_groups(values):
-    return groups_of(values, (pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() < 4))
+    return groups_of(values, ((a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() < 4))
 
 
 def test_fingerprints_equal_a_plain_loop():
