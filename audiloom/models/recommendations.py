@@ -13,7 +13,6 @@ from audiloom.functions.identity import is_eligible
 from audiloom.models.groups import by_group, held_items, item_totals, settle_groups, with_fits
 from audiloom.operators.frames import broadcast_if_small, cached_by_device
 from audiloom.operators.ranking import with_rows_before
-from audiloom.sources.scratch import materialize
 
 
 def recommend_categories(history: DataFrame, size: int = 10, tastes: int = 24, tolerance: float = 0.001) -> DataFrame:

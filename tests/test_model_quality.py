@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
