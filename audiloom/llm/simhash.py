@@ -21,7 +21,7 @@ from audiloom.llm.arrays import bounded_runs, ranges
 from audiloom.llm.columns import blockwise, spare_name, whole_text
 from audiloom.llm.components import LINKS, shrink_to_stars, smallest_reachable
 from audiloom.llm.golay import MAX_DISTANCE, fuzzy_keys
-from audiloom.llm.joins import document_key, salted_lookup, with_facts
+from audiloom.llm.joins import document_key, lookup, salted_lookup, with_facts
 from audiloom.operators.frames import spread
 from audiloom.sources.scratch import materialize
 
@@ -66,19 +66,29 @@ class SimHash:
 def fingerprint_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """(node, parent) links that connect exactly those distinct values of `fingerprint` that near pairs connect."""
     keyed = fingerprints.select("fingerprint").mapInArrow(_key_batches, "key bigint, fingerprint bigint")
-    in_key = Window.partitionBy("key").orderBy("fingerprint")
-    placed = keyed.withColumns({"place": F.row_number().over(in_key) - 1, "next": F.lead("fingerprint").over(in_key)})
-    in_company = placed.where((F.col("place") > 0) | F.col("next").isNotNull())
-    sliced = in_company.groupBy("key", F.floor(F.col("place") / simhash.slice_size).alias("slice"))
-    slices = materialize(sliced.agg(F.collect_list("fingerprint").alias("members")), "key-slices")
-
-    later = slices.where(F.col("slice") > 0).toDF("key", "other_slice", "others")
-    across = slices.join(later, "key").where(F.col("slice") < F.col("other_slice"))
-    within = slices.withColumns({"other_slice": F.col("slice"), "others": F.col("members")})
-    tiles = spread(within.unionByName(across), "key", "slice", "other_slice").select("members", "others")
+    tiles = comparison_tiles(keyed, simhash.slice_size)
     return tiles.mapInArrow(lambda batches: shrink_to_stars(_near_pairs(batches, simhash.max_distance)), LINKS)
 
 
+def comparison_tiles(keyed: DataFrame, slice_size: int) -> DataFrame:
+    """(members, others): lists of about `slice_size` at most, across which any two fingerprints of a `key` meet.
+
+    Keys are counted first, task by task, so that a crowded one is cut into slices before its rows are shuffled.
+    Each slice then goes to one tile with itself and one with every other slice. No task ever holds the whole key.
+    """
+    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / slice_size).alias("slices")).where(F.col("slices") > 1)
+    sized = lookup(keyed, crowded, ["key"], "fingerprint", "left").fillna({"slices": 1})
+    sliced = spread(sized.withColumn("slice", F.pmod(F.xxhash64("fingerprint"), F.col("slices"))), "key", "slice")
+    in_company = (F.count("*").over(Window.partitionBy("key", "slice")) > 1) | (F.col("slices") > 1)
+    meeting = sliced.withColumn("in_company", in_company).where("in_company")
+    slices = meeting.groupBy("key", "slice", "slices").agg(F.collect_list("fingerprint").alias("members"))
+
+    dealt = slices.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    placed = dealt.select("key", F.sort_array(F.array("slice", "other")).alias("tile"), "members")
+    tiles = spread(placed, "key", "tile").groupBy("key", "tile").agg(F.collect_list("members").alias("sides"))
+    return tiles.select(F.element_at("sides", 1).alias("members"), F.element_at("sides", -1).alias("others"))
+
+
 def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row; the last is the smallest id that links lead to.
 

@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from audiloom.llm.components import LINKS, shrink_to_stars, smallest_reachable
 from audiloom.llm.golay import fuzzy_keys, nearby_indices
 from audiloom.llm.queries import near_duplicates
-from audiloom.llm.simhash import SimHash, drop_near_duplicates, fingerprint_links
+from audiloom.llm.simhash import SimHash, comparison_tiles, drop_near_duplicates, fingerprint_links
 from audiloom.sources.literals import literal_table
+from tests.builders import plan_of
 from tests.llm.corpora import ODD_TEXTS, collected, documents, prose, with_odd_rows
 
 
@@ -67,6 +69,18 @@ def test_crowded_keys_lose_no_link_and_emit_few(spark):
     assert len(links) < 8 * len(values)
 
 
+def test_a_key_with_a_third_of_all_rows_is_never_gathered_in_one_task(spark):
+    key = F.when(F.col("id") < 300, -1).otherwise(F.floor(F.col("id") / 2))
+    tiles = comparison_tiles(spark.range(901).select(key.alias("key"), F.col("id").alias("fingerprint")), 30)
+    assert not re.search(r"hashpartitioning\(key#\d+L, \d+\)", plan_of(tiles))
+    rows = tiles.withColumn("task", F.spark_partition_id()).collect()
+    met = {(min(a, b), max(a, b)) for row in rows for a in row.members for b in row.others if a != b}
+    assert met == {*combinations(range(300), 2), *((first, first + 1) for first in range(300, 900, 2))}
+    assert max(len(side) for row in rows for side in (row.members, row.others)) < 60
+    crowded_tiles = Counter(row.task for row in rows if row.members[0] < 300)
+    assert max(crowded_tiles.values()) < crowded_tiles.total() / 3
+
+
 def test_shrinking_in_bounded_memory_keeps_the_components(monkeypatch):
     monkeypatch.setattr("audiloom.llm.components.HELD_LINKS", 40)
     links = np.random.default_rng(0).integers(-200, 200, (2, 240))
