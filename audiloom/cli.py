@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from audiloom import queries
 from audiloom.functions.days import parse_day
 from audiloom.operators.categories import PINNED_EDITION
-from audiloom.plans import authoring, delivery, estimates, intake, live
+from audiloom.plans import authoring, delivery, erasure, estimates, intake, live, retention
 from audiloom.plans.daily import DailyJob
 from audiloom.plans.repair import repair_late_input
 from audiloom.session import build_session
@@ -71,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--brand-file", help="read the brand entries from this CSV file")
     publishing.add_argument("--targets-from", nargs=2, metavar=("URL", "TABLE"), help="read the targets over JDBC")
     publishing.add_argument("--stored-events", action="store_true", help="read the events that load-events has stored")
+    publishing.add_argument("--stored-inputs", action="store_true", help="read the tables that load-inputs has stored")
 
     dated = argparse.ArgumentParser(add_help=False, parents=[publishing])
     dated.add_argument("--date", required=True, type=_day, help="the run date, as yyyyMMdd")
@@ -111,8 +112,15 @@ def _parser() -> argparse.ArgumentParser:
     command("deliver", _deliver, dated)
     command("sketch", _sketch, dated)
     command("load-events", _load_events, publishing)
+    command("load-inputs", _load_inputs, publishing)
     command("quarantine", _quarantine, publishing)
 
+    expire = command("expire", _expire, publishing)
+    expire.add_argument("--cutoff", required=True, type=_day, help="the earliest day that a run may still read")
+
+    erase = command("erase", _erase, publishing)
+    erase.add_argument("--devices", required=True, help="a text file or folder with one device id per line")
+
     stream = command("stream", _stream, dated)
     stream.add_argument("name", choices=live.JOB_NAMES)
     stream.add_argument("--arrivals", required=True, help="the folder in which the job's input files arrive")
@@ -141,7 +149,8 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Wareho
         elsewhere["targets"] = read_targets(spark, *args.targets_from)
     if args.stored_events:
         elsewhere["commerce_events"] = warehouse.read(EVENT_STORE)
-    return Inputs(spark, args.inputs, **elsewhere), warehouse
+    inputs = Inputs(spark, args.inputs, **elsewhere)
+    return retention.with_stored_inputs(inputs, warehouse) if args.stored_inputs else inputs, warehouse
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,6 +205,26 @@ def _load_events(spark: SparkSession, args: argparse.Namespace) -> None:
     intake.load_events(warehouse, inputs["commerce_events"])
 
 
+def _load_inputs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the delivered days of all six growing tables, replacing earlier deliveries of those days."""
+    inputs, warehouse = _open(spark, args)
+    retention.store_inputs(warehouse, inputs)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take old days out of the stored inputs, and print the folders that may now be deleted."""
+    _, warehouse = _open(spark, args)
+    for folder in retention.expire_inputs(warehouse, args.cutoff):
+        print(folder)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take devices out of the published tables for good, and print the old folders that must still be deleted."""
+    _, warehouse = _open(spark, args)
+    for folder in erasure.erase_devices(warehouse, spark.read.text(args.devices).selectExpr("value AS scode")):
+        print(folder)
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set aside the input rows whose device id can never reach a profile."""
     inputs, warehouse = _open(spark, args)

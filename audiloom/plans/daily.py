@@ -5,7 +5,7 @@
 3. the profiles of D, from the signals and those memberships.
 
 Every step reads what earlier steps published and replaces one whole day, so a run that failed or that used
-wrong inputs is mended by running it again.
+wrong inputs is mended by running it again. Devices on the opt-out list are never published.
 """
 
 import logging
@@ -25,6 +25,7 @@ from audiloom.operators.signals import SignalPolicy
 from audiloom.operators.stored_queries import RuleOutcome
 from audiloom.operators.targets import TargetPolicy
 from audiloom.plans.authoring import with_registered_rules
+from audiloom.plans.erasure import without_opt_outs
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import DICTIONARY, MEMBERS, PROFILES
 from audiloom.sources.scratch import scratch_scope
@@ -73,7 +74,7 @@ class DailyJob:
         inputs = with_registered_rules(self.inputs, self.warehouse)
         with scratch_scope():
             members, rejected = build_memberships(inputs, profiles, run_date)
-            self.warehouse.replace_day(MEMBERS, membership_day(run_date), members)
+            self.warehouse.replace_day(MEMBERS, membership_day(run_date), without_opt_outs(members, self.warehouse))
         return rejected
 
     def publish_profiles(self, run_date: str, with_audiences: bool = True) -> None:
@@ -81,7 +82,7 @@ class DailyJob:
         dictionary = self.warehouse.read_day(DICTIONARY, run_date)
         members = self.warehouse.read_day(MEMBERS, membership_day(run_date)) if with_audiences else None
         profiles = build_profiles(self.inputs, dictionary, run_date, members, self.signal_policy)
-        self.warehouse.replace_day(PROFILES, run_date, profiles)
+        self.warehouse.replace_day(PROFILES, run_date, without_opt_outs(profiles, self.warehouse))
 
     @cached_property
     def _entries(self) -> DataFrame:

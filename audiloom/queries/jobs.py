@@ -10,7 +10,7 @@ from audiloom.operators.audiences import evaluation_day, membership_day
 from audiloom.operators.dictionary import build_dictionary
 from audiloom.operators.rules import active_rules, code_rule_members
 from audiloom.operators.stored_queries import run_query_rules
-from audiloom.plans import authoring, delivery
+from audiloom.plans import authoring, delivery, retention
 from audiloom.plans.daily import DailyJob, published_counts
 from audiloom.queries import common_sql as sql
 from audiloom.queries.common import (
@@ -26,6 +26,7 @@ from audiloom.queries.common import (
 from audiloom.queries.dictionary import with_brand_file
 from audiloom.sources import schemas
 from audiloom.sources.inputs import Inputs
+from audiloom.sources.scratch import materialize
 
 
 def dictionary_job(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -182,3 +183,26 @@ def _stored_rule(rules: DataFrame, audience: str, day: str) -> DataFrame:
 
 def _on_day(members: DataFrame, day: str) -> DataFrame:
     return members.select("scode", "custom_segment", F.lit(day).alias("day"), "scode_type")
+
+
+def input_retention_job(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The rows per stored input day, before and after expiring the days that a rerun of the last week does not need."""
+    warehouse = scratch_warehouse(spark)
+    retention.store_inputs(warehouse, Inputs(spark, data_dir))
+    before = materialize(retention.stored_row_counts(warehouse).withColumnRenamed("row_count", "rows_before"), "counts")
+    retention.expire_inputs(warehouse, evaluation_day(shift_day(run_date, -6)))
+    both = before.join(retention.stored_row_counts(warehouse), ["source", "day"], "left")
+    expired, rows_after = F.col("row_count").isNull(), F.coalesce("row_count", F.lit(0))
+    return both.select("source", "day", expired.alias("expired"), "rows_before", rows_after.alias("rows_after"))
+
+
+RETAINED_INPUT_DAYS_SQL = f"""
+WITH days AS ({" UNION ALL ".join(f"SELECT '{name}' AS source, day FROM {name}" for name in schemas.INPUT_STORE)}),
+counted AS (
+    SELECT source, day, count(*) AS rows_before, if(source IN ('activity', 'commerce_events'), '20230724',
+        max(day) FILTER (day <= '20230724') OVER (PARTITION BY source)) AS first_kept
+    FROM days GROUP BY source, day
+)
+SELECT source, day, coalesce(day < first_kept, false) AS expired, rows_before, if(expired, 0, rows_before) AS rows_after
+FROM counted
+"""

@@ -73,7 +73,9 @@ PROFILES = Table(
 )
 SEGMENT_RULES = Table("segment_rules", INPUT_SCHEMAS["segment_rules"], "orc")
 QUERY_RULES = Table("query_rules", INPUT_SCHEMAS["query_rules"], "orc")
-EVENT_STORE = Table("commerce_events", INPUT_SCHEMAS["commerce_events"], "orc")
+INPUT_STORE = {name: Table(name, INPUT_SCHEMAS[name], "orc") for name in DEVICE_ID_COLUMNS}
+EVENT_STORE = INPUT_STORE["commerce_events"]
+OPT_OUTS = Table("opted_out_devices", "scode string", "parquet", ())
 AUDIENCE_LISTS = Table(
     "audience_lists", "scode string, segment_list array<string>, scode_type string, day string", "parquet"
 )

@@ -4,7 +4,7 @@ import hashlib
 import re
 import secrets
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -18,7 +18,9 @@ from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import Table
 
 PUBLISHED = "_PUBLISHED"
+EXPIRED = "_EXPIRED"
 BEGUN_DAYS = "_begun_days"
+EXPIRED_DAYS = "_expired_days"
 STAGED = "_staged"
 SUPERSEDED = "_superseded"
 DAY_PREFIX = "day="
@@ -28,7 +30,7 @@ COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class UnpublishedDayError(RuntimeError):
-    """A job needs a day that was never written, or whose write did not finish."""
+    """A job needs a day that was never written, whose write did not finish, or that has expired."""
 
 
 class Warehouse:
@@ -70,13 +72,16 @@ class Warehouse:
     def register_partitions(self, table: Table) -> None:
         """Make partitions that were written by path visible to table reads. Repeating it changes nothing."""
         self.spark.catalog.recoverPartitions(self.name(table))
+        version = self._current_version(table)
+        for name in _expired_folders(version):
+            self._register_day(table, version, name)
 
     def read(self, table: Table) -> DataFrame:
         """All rows of the table, through the catalog. A day lost in an interrupted switch is an error."""
         version = self.create(table)
-        stored = set(version.names(DAY_PREFIX))
+        stored, expired = set(version.names(DAY_PREFIX)), set((version / EXPIRED_DAYS).names(""))
         for day in (version / BEGUN_DAYS).names(""):
-            if f"{DAY_PREFIX}{day}" not in stored:
+            if f"{DAY_PREFIX}{day}" not in stored and day not in expired:
                 raise _unpublished(table, day)
         return self.spark.table(self.name(table))
 
@@ -86,22 +91,37 @@ class Warehouse:
         version = self.create(table)
         folder = version / f"{DAY_PREFIX}{day}"
         begun = folder.exists() or (version / BEGUN_DAYS).is_marked(day) or (version / STAGED).is_marked(day)
-        if not folder.is_marked(PUBLISHED) and (begun or not missing_ok):
+        if not _is_readable(folder) and (begun or not missing_ok):
             raise _unpublished(table, day)
         return self.spark.table(self.name(table)).where(F.col("day") == day)
 
     def published_days(self, table: Table) -> list[str]:
         """The days that `read_day` accepts, in order."""
         version = self.create(table)
-        complete = (name for name in version.names(DAY_PREFIX) if (version / name).is_marked(PUBLISHED))
+        complete = (name for name in version.names(DAY_PREFIX) if _is_readable(version / name))
         return [unquote(name.removeprefix(DAY_PREFIX)) for name in complete]
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders of replaced versions and days. No new read needs them, so retention may delete them."""
+        """The folders of replaced versions and of replaced or expired days. No new read needs them."""
         home, current = self.root / table.name, self.create(table)
         versions = [(home / name).path for name in home.names(VERSION_PREFIX)]
         days = [(current / SUPERSEDED / name).path for name in (current / SUPERSEDED).names("")]
-        return [path for path in versions if path < current.path] + days
+        expired = [(current / name).path for name in _expired_folders(current)]
+        return [path for path in versions if path < current.path] + days + expired
+
+    def expire_days(self, table: Table, days: Collection[str]) -> None:
+        """Take days out of the table without touching their data files, whose folders `superseded` then lists.
+
+        Repeating it changes nothing, and a day that is written again later is readable again.
+        """
+        version = self.create(table)
+        for name in version.names(DAY_PREFIX):
+            if unquote(day := name.removeprefix(DAY_PREFIX)) in days:
+                (version / EXPIRED_DAYS).mark(day)
+                (version / name).mark(EXPIRED)
+        # Earlier ones too, in case a call died between marking a day and telling the catalog.
+        for name in _expired_folders(version):
+            self._register_day(table, version, name)
 
     def replace_day(self, table: Table, day: str, rows: DataFrame) -> None:
         """Make `rows` the whole content of one day, clearing audiences and id types that they no longer have.
@@ -167,8 +187,8 @@ class Warehouse:
             staged.remove()
 
     def _register_day(self, table: Table, version: Folder, day_folder: str) -> None:
-        """Make the catalog's partitions of one day those that its folder holds. No other day is listed."""
-        name, stored = self.name(table), {day_folder}
+        """Make the catalog's partitions of one day those in its folder, or none if it has expired."""
+        name, stored = self.name(table), set() if (version / day_folder).is_marked(EXPIRED) else {day_folder}
         for column in table.partitions[1:]:
             stored = {f"{path}/{entry}" for path in stored for entry in (version / path).names(f"{column}=")}
         listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name} {_partition(day_folder)}").collect()}
@@ -215,6 +235,16 @@ class Warehouse:
         return home / f"{VERSION_PREFIX}{max(numbers, default=0) + 1:06d}"
 
 
+def _is_readable(day_folder: Folder) -> bool:
+    return day_folder.is_marked(PUBLISHED) and not day_folder.is_marked(EXPIRED)
+
+
+def _expired_folders(version: Folder) -> list[str]:
+    """The names of the day folders that have expired but are still there."""
+    once_expired = {f"{DAY_PREFIX}{day}" for day in (version / EXPIRED_DAYS).names("")}
+    return [name for name in version.names(DAY_PREFIX) if name in once_expired and (version / name).is_marked(EXPIRED)]
+
+
 def _unpublished(table: Table, day: str) -> UnpublishedDayError:
     return UnpublishedDayError(f"day {day} of {table.name} is not published; run the step that writes it")
 

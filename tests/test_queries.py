@@ -33,6 +33,7 @@ STATEMENTS = {
     jobs.query_audience_job: jobs.BIG_SPENDER_AUDIENCE_SQL,
     jobs.audience_lists_job: jobs.AUDIENCE_LISTS_SQL,
     jobs.audience_delta_export: jobs.AUDIENCE_CHANGES_SQL,
+    jobs.input_retention_job: jobs.RETAINED_INPUT_DAYS_SQL,
     dictionary.target_entries: dictionary.TARGET_ENTRIES_SQL,
     dictionary.segment_name_parts: dictionary.SEGMENT_NAME_PARTS_SQL,
     dictionary.segment_families: dictionary.SEGMENT_FAMILIES_SQL,
