@@ -2,7 +2,7 @@
 
 Each task cuts its documents into shards and builds an FM-index over the words of each. Every window of the
 benchmark is searched backwards through that index, its occurrences are located, and they are merged into spans.
-Words are compared themselves, not by hash, and no document is shuffled.
+Words are compared themselves, not by hash, and the search shuffles no document.
 """
 
 import math
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from audiloom.llm.arrays import lists_by_owner, ranges, utf8_bytes
 from audiloom.llm.columns import blockwise, spare_name, whole_text
 from audiloom.llm.fm_index import FMIndex
+from audiloom.llm.joins import document_key, with_facts
 from audiloom.llm.spans import replace_spans
 from audiloom.llm.words import Words
+from audiloom.operators.frames import union_all
 from audiloom.sources.scratch import materialize
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
@@ -93,19 +95,37 @@ def _contaminated(found: Column, rule: OverlapRule) -> Column:
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, str]:
-    """The documents with a column of what was found in them, and that column's name."""
+    """The documents with a column of what was found in them, and that column's name.
+
+    The passes for further parts of a large benchmark store only their hits, which the last pass merges with its own.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / rule.benchmark_bytes)
-    found, latest = spare_name(docs, "found"), spare_name(docs, "latest")
-    spans, item_ids = F.array().cast(_SPANS), F.array()
-    for part in range(parts):
+
+    def search(part: int, earlier_spans: Column) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        search = blockwise(partial(_search_shard, _Windows.of(chosen.toArrow(), rule.window)), _FOUND, rule.shard_bytes)
-        docs = (materialize(docs, "overlap") if part else docs).withColumn(latest, search(whole_text(), spans))
-        all_ids = F.sort_array(F.array_compact(F.array_union(F.col(latest)["item_ids"], item_ids)))
-        docs = docs.withColumn(found, F.col(latest).withField("item_ids", all_ids)).drop(latest)
-        spans, item_ids = F.col(found)["spans"], F.col(found)["item_ids"]
-    return docs, found
+        in_shard = partial(_search_shard, _Windows.of(chosen.toArrow(), rule.window))
+        return blockwise(in_shard, _FOUND, rule.shard_bytes)(whole_text(), earlier_spans)
+
+    def stored_hits(part: int) -> DataFrame:
+        searched = docs.select(document_key().alias("document"), search(part, F.array().cast(_SPANS)).alias("found"))
+        return materialize(searched.where(F.col("found.n_hit") > 0), "overlap")
+
+    marked, earlier = _with_hits(docs, [stored_hits(part) for part in range(1, parts)])
+    spans, item_ids = (F.coalesce(F.col(earlier)[name], F.array()) for name in ("spans", "item_ids"))
+    found = spare_name(docs, "found")
+    all_ids = F.sort_array(F.array_compact(F.array_union(F.col(found)["item_ids"], item_ids)))
+    searched = marked.withColumn(found, search(0, spans))
+    return searched.withColumn(found, F.col(found).withField("item_ids", all_ids)).drop(earlier), found
+
+
+def _with_hits(docs: DataFrame, hits: list[DataFrame]) -> tuple[DataFrame, str]:
+    """Add a column with the spans and item ids of all `hits` in a document, null if it has none, and give its name."""
+    if not hits:
+        earlier = spare_name(docs, "fact")
+        return docs.withColumn(earlier, F.lit(None).cast(f"struct<spans: {_SPANS}, item_ids: array<string>>")), earlier
+    united = (F.flatten(F.collect_set(f"found.{name}")).alias(name) for name in ("spans", "item_ids"))
+    return with_facts(docs, union_all(hits).groupBy("document").agg(F.struct(*united)))
 
 
 def _search_shard(windows: _Windows, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:

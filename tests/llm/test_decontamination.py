@@ -9,6 +9,7 @@ from audiloom.llm.decontamination import OverlapRule, cut_overlap, drop_contamin
 from audiloom.llm.fm_index import FMIndex, suffix_array
 from audiloom.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
 from audiloom.sources.literals import literal_table
+from audiloom.sources.scratch import materialize
 from tests.llm.corpora import assert_equals_statement, collected, documents, prose, with_odd_rows
 
 
@@ -63,6 +64,22 @@ def test_overlap_equals_brute_force(spark, rule):
         assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == by_brute_force(row.text, items)
 
 
+def test_a_benchmark_in_parts_stores_its_hits_and_no_copy_of_the_corpus(spark, monkeypatch):
+    stored = []
+
+    def recording(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr("audiloom.llm.decontamination.materialize", recording)
+    passage = prose("passage", 60).split()
+    items = [(start, " ".join(passage[start : start + 20])) for start in range(0, 41, 5)]
+    docs = documents(spark, [*((number, prose(number)) for number in range(20)), *[(20, " ".join(passage))] * 2])
+    found = find_overlap(docs, benchmark_of(spark, items), OverlapRule(benchmark_bytes=600)).where("n_hit > 0")
+    assert [(row.n_hit, len(row.spans), len(row.item_ids)) for row in collected(found)] == [(60, 1, 9)] * 2
+    assert stored and all(hits.columns == ["document", "found"] and hits.count() <= 2 for hits in stored)
+
+
 def test_spans_are_merged_and_cut_by_code_points(spark):
     docs = documents(spark, [(1, "é😀 ab: cd, ef! é ab cd"), (2, "ab cd"), (3, None), (4, "clean")])
     items = benchmark_of(spark, [(1, "ab cd"), (2, "cd ef")])
