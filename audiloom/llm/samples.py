@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.llm.columns import whole_text
+from audiloom.llm.columns import blockwise, whole_text
+from audiloom.llm.words import Words
 from audiloom.sources.scratch import materialize
 
+SIGNATURES = 6
+# Multiplying by an odd number reorders 64-bit hashes. Each signature takes the first hash in two such orders.
+_ORDERS = np.random.default_rng(0).integers(2**64, size=(SIGNATURES, 2), dtype=np.uint64) | np.uint64(1)
+
 
 def lot(*columns: Column | str) -> Column:
     """A number in [0, 1) that depends on the columns alone, so a retried task draws the same."""
@@ -25,11 +32,40 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
 
     Copies of a text are one example, with the greatest labels given. Rows without an id or without any label are
     left out, and so is an id that stands for different texts, since its label fits only one of them.
+    The draw needs the ids alone, so the texts of the corpus are scanned once.
     """
     marks = F.array(*(F.max((F.col(name).cast("int") > 0).cast("int")) for name in columns))
     known = labels.groupBy("doc_id").agg(marks.alias("labels")).where(F.exists("labels", lambda mark: mark.isNotNull()))
-    ids = docs.groupBy("doc_id").agg((F.min(F.hash("text")) == F.max(F.hash("text"))).alias("one_text"))
-    usable = materialize(known.join(ids.where("one_text"), "doc_id", "left_semi"), "labelled-ids")
-    texts = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(usable, lot("doc_id"), max_rows)), "doc_id")
+    usable = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labelled-ids")
+    drawn = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(usable, lot("doc_id"), max_rows)), "doc_id")
+    one_text = F.min(F.xxhash64("text")) == F.max(F.xxhash64("text"))
+    by_id = drawn.groupBy("doc_id", "labels").agg(F.min(whole_text()).alias("text"), one_text.alias("one_text"))
     greatest = F.array(*(F.max(F.col("labels")[place]) for place in range(len(columns))))
-    return texts.groupBy(whole_text().alias("text")).agg(F.min("doc_id").alias("doc_id"), greatest.alias("labels"))
+    return by_id.where("one_text").groupBy("text").agg(F.min("doc_id").alias("doc_id"), greatest.alias("labels"))
+
+
+def varied_examples(sample: DataFrame) -> DataFrame:
+    """A stored `labelled_sample` without the rows whose labels, and most of whose wording, an earlier row has.
+
+    A page that was copied a thousand times with small edits would otherwise teach a model all of its words.
+    The ids that are broadcast are those of the sample, so its bound holds for them.
+    """
+    signatures = blockwise(_signatures, "array<bigint>")("text").alias("signatures")
+    signed = sample.select("doc_id", "labels", signatures).select("doc_id", "labels", F.posexplode("signatures"))
+    firsts = signed.groupBy("labels", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    original = firsts.groupBy("doc_id").count().where(F.col("count") == SIGNATURES).select("doc_id")
+    return sample.join(F.broadcast(materialize(original, "varied-ids")), "doc_id", "left_semi")
+
+
+def _signatures(texts: pa.Array) -> list[list[int]]:
+    """Numbers of which two texts share each with the squared Jaccard similarity of their runs of three words."""
+    words = Words.of(texts)
+    owners, hashes = words.owners(), words.vocabulary_hashes().astype(np.uint64)[words.ids]
+    runs = hashes.copy()
+    for step, factor in enumerate(_ORDERS[0], 1):
+        runs[:-step] += hashes[step:] * factor * (owners[:-step] == owners[step:])
+    signatures, worded = np.zeros((len(texts), SIGNATURES), np.uint64), words.counts > 0
+    starts = (np.cumsum(words.counts) - words.counts)[worded]
+    for (number, _), order in np.ndenumerate(_ORDERS):
+        signatures[worded, number] += np.minimum.reduceat(runs * order, starts)
+    return signatures.view(np.int64).tolist()
