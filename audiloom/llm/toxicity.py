@@ -1,6 +1,7 @@
 """Finding toxic documents with a classifier chain over the words that mark toxic training documents.
 
-No word list is built in. The marker words are learned from the labels, in whatever languages those cover.
+No word list is built in. The markers are learned from the labels, in whatever languages those cover. A marker is
+a word or a stem such as `idio*`, which also catches the inflections and compounds that no labelled document uses.
 """
 
 import json
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from audiloom.llm.arrays import bounded_runs, lists_by_owner
 from audiloom.llm.classifier_chain import SparseMatrix, fit_chain, fit_logistic, predict_chain
 from audiloom.llm.columns import BLOCK_BYTES, blockwise, whole_text, with_fields
-from audiloom.llm.samples import labelled_sample
+from audiloom.llm.samples import labelled_sample, varied_examples
 from audiloom.llm.words import Words
 from audiloom.sources.scratch import materialize, scratch_scope
 
@@ -25,6 +26,7 @@ MAX_TRAINING_ROWS = 30_000
 MAX_MARKERS = 2_000
 THRESHOLD = 0.5
 MIN_MARKER_LIFT = 4.0
+STEM_LENGTHS = (4, 5, 6, 7)
 
 # Quotation marks, dashes and other punctuation beyond ASCII that may cling to a word.
 _PUNCTUATION = "\u00a0¡«»¿–—‘’‚“”„…、。「」！，？"
@@ -35,7 +37,7 @@ _DESCRIPTION = "array<struct<marker: int, surprise: double>>"
 class ToxicityModel:
     """One linear model per category, in the order of the chain. The last category is the overall verdict.
 
-    `markers` gives for each marker word a generous estimate of its uses per byte of harmless text.
+    `markers` gives for each marker a generous estimate of its uses per byte of harmless text.
     """
 
     markers: dict[str, float]
@@ -64,17 +66,17 @@ def fit_toxicity_model(
     max_rows: int = MAX_TRAINING_ROWS,
     max_markers: int = MAX_MARKERS,
 ) -> ToxicityModel:
-    """Fit a chain on at most `max_rows` labelled documents, described by at most `max_markers` words.
+    """Fit a chain on at most `max_rows` labelled documents, described by at most `max_markers` words and stems.
 
     `categories` are 0/1 columns of `labels` in the order of the chain, with the overall verdict last. Where the
     labels give nothing but that verdict, `kinds` asks for so many categories to be discovered: the toxic
     documents are grouped by the abusive words they use, and `kind_1`, `kind_2` and so on lead the chain.
 
-    A null label leaves a document out of that category's model. Copies of a text count once, and ids that are
-    null or stand for several texts are ignored. Without any toxic example, the model rejects nothing.
+    A null label leaves a document out of that category's model. Copies and near copies count once, and ids that
+    are null or stand for several texts are ignored. Without any toxic example, the model rejects nothing.
     """
     with scratch_scope():
-        sample = materialize(labelled_sample(docs, labels, categories, max_rows), "toxicity-sample")
+        sample = varied_examples(materialize(labelled_sample(docs, labels, categories, max_rows), "toxicity-sample"))
         markers = _marker_words(sample, max_markers)
         described = blockwise(partial(_describe, markers), _DESCRIPTION)("text").alias("described")
         fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
@@ -112,7 +114,7 @@ def _verdict(model: ToxicityModel, threshold: float) -> Column:
 
 
 def _marker_words(sample: DataFrame, limit: int) -> dict[str, float]:
-    """The words that most clearly set documents of any category apart, with their rates in the other documents."""
+    """The words and stems that most clearly set documents of any category apart, with their rates in the others."""
     flagged = sample.select("text", (F.array_max("labels") == 1).alias("toxic"))
     clean_size = F.when(~F.col("toxic"), F.octet_length("text"))
     sizes = flagged.agg(F.count_if("toxic"), F.count(clean_size), F.sum(clean_size))
@@ -126,19 +128,32 @@ def _marker_words(sample: DataFrame, limit: int) -> dict[str, float]:
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block of texts, in how many toxic and clean ones each word occurs."""
+    """For each block of texts, in how many toxic and clean ones each word and stem occurs."""
     for batch in batches:
         for run in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
             words, toxic = Words.of(batch["text"][run]), batch["toxic"][run].to_numpy(False)
-            pairs, _ = np.unique(words.ids.astype(np.int64) * len(toxic) + words.owners(), return_counts=True)
-            ids, owners = np.divmod(pairs, len(toxic))
-            sides = (ids[toxic[owners]], ids[~toxic[owners]])
-            counts = [np.bincount(side, minlength=len(words.vocabulary)) for side in sides]
-            yield pa.record_batch([_bare(words), *counts], ["word", "toxic", "clean"])
+            used, users = _distinct_pairs(words.ids, words.owners())
+            for form in _forms(words):
+                encoded = form.dictionary_encode(null_encoding="encode")
+                ids, owners = _distinct_pairs(encoded.indices.to_numpy()[used], users)
+                sides = (ids[toxic[owners]], ids[~toxic[owners]])
+                counts = [np.bincount(side, minlength=len(encoded.dictionary)) for side in sides]
+                yield pa.record_batch([encoded.dictionary, *counts], ["word", "toxic", "clean"]).drop_null()
 
 
-def _bare(words: Words) -> pa.Array:
-    return pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION).cast(pa.string())
+def _distinct_pairs(ids: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs, _ = np.unique(ids.astype(np.int64) << 32 | owners, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _forms(words: Words) -> Iterator[pa.Array]:
+    """The vocabulary without case and clinging punctuation, then its stems of each length; null for shorter words."""
+    bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION).cast(pa.string())
+    yield bare
+    lengths = pc.utf8_length(bare)
+    for length in STEM_LENGTHS:
+        star = pc.if_else(pc.greater_equal(lengths, length), "*", pa.scalar(None, pa.string()))
+        yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, length), star, "")
 
 
 def _describe(markers: dict[str, float], texts: pa.Array) -> pa.ListArray:
@@ -146,10 +161,11 @@ def _describe(markers: dict[str, float], texts: pa.Array) -> pa.ListArray:
 
     Without the allowance for chance, any very long text would gather enough stray markers to look toxic.
     """
-    words = Words.of(texts)
-    found = pc.index_in(_bare(words), pa.array(list(markers), pa.string())).fill_null(-1).to_numpy()[words.ids]
-    width = max(len(markers), 1)
-    cells, counts = np.unique(words.owners()[found >= 0] * width + found[found >= 0], return_counts=True)
+    words, listed, width = Words.of(texts), pa.array(list(markers), pa.string()), max(len(markers), 1)
+    by_word = np.stack([pc.index_in(form, listed).fill_null(-1).to_numpy() for form in _forms(words)])
+    marked = (by_word >= 0).any(axis=0)[words.ids]
+    found = by_word[:, words.ids[marked]]
+    cells, counts = np.unique((words.owners()[marked] * width + found)[found >= 0], return_counts=True)
     (owners, used), sizes = np.divmod(cells, width), pc.binary_length(texts).to_numpy()
     by_chance = np.fromiter(markers.values(), float)[used] * sizes[owners]
     surprise = np.maximum(np.log2((1 + counts) / (1 + by_chance)), 0)

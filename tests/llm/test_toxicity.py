@@ -51,6 +51,27 @@ def test_labelled_categories_are_predicted_on_unseen_and_odd_rows(spark):
     assert model.probabilities(pa.array([prose(1, 25_000) + " zorp krunk" * 200]))[-1][0] > 0.5
 
 
+def fitted(spark, texts, toxic, **options):
+    labels = literal_table(spark, enumerate(map(int, toxic)), "doc_id bigint, toxic int")
+    return fit_toxicity_model(documents(spark, list(enumerate(texts))), labels, **options)
+
+
+def test_forms_of_an_abusive_word_that_no_labelled_document_has_are_caught(spark):
+    toxic = [number % 8 == 0 for number in range(200)]
+    texts = [prose(number) + f" zorp{number}a zorp{number}b" * abusive for number, abusive in enumerate(toxic)]
+    unseen = pa.array([f"{prose('new')} Zorpish zorpers", f"{prose('new')} zor zo"])
+    assert (fitted(spark, texts, toxic).probabilities(unseen)[-1] > 0.5).tolist() == [True, False]
+
+
+def test_near_copies_of_one_toxic_page_do_not_crowd_out_the_other_abuse(spark):
+    toxic = [number % 8 == 0 for number in range(200)]
+    texts = [prose(number) + " zorp zorp" * abusive for number, abusive in enumerate(toxic)]
+    copies = [f"{prose('viral', 300)} krunk krunk {prose(f'edit {number}', 5)}" for number in range(100)]
+    model = fitted(spark, texts + copies, toxic + [True] * 100, max_markers=50)
+    unseen = pa.array([f"{prose('new')} zorp zorp", prose("new")])
+    assert (model.probabilities(unseen)[-1] > 0.5).tolist() == [True, False]
+
+
 def test_held_out_sample_documents_are_classified_well_with_discovered_kinds(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     model = fit_toxicity_model(docs, labels.where("doc_id % 5 > 0"), kinds=4)
