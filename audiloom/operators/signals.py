@@ -20,6 +20,7 @@ from audiloom.operators.regions import HOME_PREFIX, WORK_PREFIX
 from audiloom.operators.snapshots import snapshot_days
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import SNAPSHOT_TABLES
+from audiloom.sources.scratch import materialize
 
 SOURCES = ("activity", *SNAPSHOT_TABLES)
 LOOKUP_KEY = ["namespace", "code"]
@@ -122,9 +123,12 @@ def translated_signals(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def exposed_signals(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Source codes turned into `segment`, for eligible ids and exposed codes: what profiles are made of."""
-    eligible = codes.where(is_eligible(F.col("scode")))
-    return eligible.join(broadcast_if_small(exposed_lookup(dictionary)), LOOKUP_KEY).drop(*LOOKUP_KEY)
+    """Source codes turned into `segment`, for eligible ids and exposed codes: what profiles are made of.
+
+    The lookup is stored first, so the dictionary is built once, for measuring it and for every later join.
+    """
+    lookup = broadcast_if_small(materialize(exposed_lookup(dictionary), "exposed-codes"))
+    return codes.where(is_eligible(F.col("scode"))).join(lookup, LOOKUP_KEY).drop(*LOOKUP_KEY)
 
 
 def _one_row_per_code(
