@@ -1,7 +1,8 @@
 """Opt-outs: taking devices out of what has been published, and keeping them out of later runs.
 
-This covers memberships, profiles and the three delivery tables. It does not cover the inputs, the quarantine or
-the tables of streaming jobs, nor copies that other systems have fetched; give those systems the stored list.
+This covers memberships, profiles, the three delivery tables and whatever reaches a streaming job from then on. It
+does not cover the inputs, the quarantine or what streaming jobs stored earlier, nor copies that other systems have
+fetched; give those systems the stored list.
 """
 
 import logging

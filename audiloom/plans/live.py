@@ -1,10 +1,13 @@
 """The streaming jobs, set up with what a daily run has published."""
 
+from functools import partial
+
 from audiloom.operators.audiences import membership_day
 from audiloom.operators.profiles import build_profiles
 from audiloom.operators.rules import active_rules
 from audiloom.operators.signals import SNAPSHOTS_ONLY
 from audiloom.plans.authoring import with_registered_rules
+from audiloom.plans.erasure import without_opt_outs
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import DICTIONARY, MEMBERS
 from audiloom.sources.scratch import materialize
@@ -25,7 +28,14 @@ def stream_job(name: str, inputs: Inputs, warehouse: Warehouse, run_date: str) -
     """The job of that name, with its tables in the warehouse's folder `streams`.
 
     Restarting a job with a later run date applies that run's dictionary, rules and members to later arrivals.
+    The opt-out list is read anew for every batch, so a running job stores nothing more about a device that joins it.
     """
+    job = _set_up(name, inputs, warehouse, run_date)
+    job.screen = partial(without_opt_outs, warehouse=warehouse)
+    return job
+
+
+def _set_up(name: str, inputs: Inputs, warehouse: Warehouse, run_date: str) -> StreamJob:
     spark, folder = warehouse.spark, (warehouse.root / "streams" / name).path
     if name in SELF_CONTAINED:
         return SELF_CONTAINED[name](spark, folder)

@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,7 @@ class StreamJob(ABC):
     """A job that consumes the input table `source` as a stream, with its checkpoint and tables in `folder`.
 
     Started again on the same folder, it goes on where it stopped, without losing or doubling rows.
+    Every batch passes through `screen` before it is processed, which by default lets all rows through.
     """
 
     source: str
@@ -26,6 +28,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self.screen: Callable[[DataFrame], DataFrame] = lambda batch: batch
         self._fixed_sides: list[DataFrame] = []
 
     def fixed_side(self, rows: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ class StreamJob(ABC):
         """Process a batch every `interval`, such as '5 minutes'; without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = (self.folder / "checkpoint").path
-        writer = self.prepare(arrivals).writeStream.foreachBatch(self.process)
+        writer = self.prepare(arrivals).writeStream.foreachBatch(self._screen_and_process)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     @abstractmethod
@@ -57,3 +60,6 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The result so far, read from the job's tables."""
+
+    def _screen_and_process(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(self.screen(batch), batch_id)

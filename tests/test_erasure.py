@@ -6,7 +6,10 @@ from audiloom.cli import main
 from audiloom.plans.daily import DailyJob
 from audiloom.plans.delivery import deliver
 from audiloom.plans.erasure import ERASED_TABLES, erase_devices
-from audiloom.sources.schemas import MEMBERS, OPT_OUTS, PROFILES
+from audiloom.plans.live import JOB_NAMES, stream_job
+from audiloom.sources.inputs import Inputs
+from audiloom.sources.schemas import DEVICE_ID_COLUMNS, MEMBERS, OPT_OUTS, PROFILES
+from audiloom.streaming.job import read_arrivals
 from tests.builders import adid, devices_of, event, inputs_of, lists_of, members_of, profiles_of, query_rule, rows_of
 
 LEAVER, STAYER = adid(1), adid(2)
@@ -53,3 +56,33 @@ def test_opt_outs_add_up_and_hold_against_signals_and_stored_queries(spark, ware
     DailyJob(inputs, warehouse).run("20230801")
     assert rows_of(warehouse.read(MEMBERS), "scode") == {STAYER}
     assert lists_of(warehouse.read(PROFILES)) == {STAYER: ["10", "buyers"]}
+
+
+def test_a_running_stream_stops_storing_a_device_once_it_opts_out(spark, warehouse, tmp_path):
+    landing, job = str(tmp_path / "landing"), stream_job("repeat_buyers", inputs_of(spark), warehouse, "20230801")
+    purchases = inputs_of(spark, commerce_events=[event(LEAVER), event(STAYER)] * 2)["commerce_events"].coalesce(1)
+    purchases.write.parquet(landing)
+    query = job.start(read_arrivals(spark, job.source, landing), "1 second")
+    try:
+        query.processAllAvailable()
+        erase_devices(warehouse, devices_of(spark, [LEAVER]))
+        purchases.write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(row.scode, row.repeat_count) for row in job.result().collect()] == [(STAYER, 4)]
+
+
+def test_every_streaming_job_screens_its_arrivals(spark, warehouse, data_root):
+    inputs = Inputs(spark, str(data_root / "sf0.001"))
+    DailyJob(inputs, warehouse).publish_dictionary("20230801")
+    warehouse.replace_day(MEMBERS, "20230731", members_of(spark, {"one": [STAYER]}))
+    sources = ("commerce_events", "activity", "locations")
+    devices = {row[0] for name in sources for row in inputs[name].select(DEVICE_ID_COLUMNS[name]).collect()}
+    leavers = sorted(devices - {None})[::2]
+    erase_devices(warehouse, devices_of(spark, leavers))
+    for name in JOB_NAMES:
+        job = stream_job(name, inputs, warehouse, "20230801")
+        arriving = job.prepare(inputs[job.source]).select("scode").distinct()
+        assert rows_of(job.screen(arriving)) == rows_of(arriving) - set(leavers)
+        job.release()
