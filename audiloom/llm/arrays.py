@@ -1,6 +1,6 @@
 """Small NumPy and Arrow helpers for code that runs inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
+def sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """Every `width` consecutive values combined, such as to their minimum. The parts combined may overlap."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = combine(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def lists_by_owner(values: pa.Array, owners: np.ndarray, count: int) -> pa.ListArray:
     """One list for each of `count` owners, from values that are sorted by owner."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)

@@ -3,6 +3,7 @@
 A gear hash rolls over each text, and the text is cut where the hash is lowest. Cuts depend on nearby characters
 alone, so an insertion moves none but its neighbours, and a passage falls into the same chunks wherever it stands.
 Of all chunks with one digest only the first in the corpus is original. Long runs of the others are removed.
+Such runs stop short of a repeat's ends and can miss one of short words, so repeats are also matched word for word.
 """
 
 from functools import partial
@@ -14,12 +15,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from audiloom.llm.arrays import sliding
 from audiloom.llm.columns import blockwise, whole_text
 from audiloom.llm.joins import document_key, with_facts
 from audiloom.llm.spans import replace_spans
+from audiloom.llm.word_repeats import repeated_windows
+from audiloom.sources.scratch import materialize
 
 MAX_CHUNK = 80
 MIN_SPAN = 150
+MIN_WORDS = 51
 GEAR_BITS = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) % 2**GEAR_BITS for byte in range(256)], np.uint16)
 
@@ -48,8 +53,8 @@ def chunk_bounds(text: str, max_chunk: int = MAX_CHUNK) -> list[int]:
     code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)[:-1]
     cost = gear_hashes(code_points) | (code_points > 32).astype(np.int32) << GEAR_BITS
     margin = np.zeros(max_chunk - 1, np.int32)
-    lowest = np.concatenate([margin, _sliding(np.minimum, cost, max_chunk), margin])
-    cuts = np.flatnonzero(cost == _sliding(np.maximum, lowest, max_chunk))
+    lowest = np.concatenate([margin, sliding(np.minimum, cost, max_chunk), margin])
+    cuts = np.flatnonzero(cost == sliding(np.maximum, lowest, max_chunk))
     return [0, *(_thin_ties(cuts, cost[cuts], max_chunk // 2) + 1).tolist(), len(text)]
 
 
@@ -59,8 +64,8 @@ def chunks(docs: DataFrame, max_chunk: int = MAX_CHUNK) -> DataFrame:
     return docs.select(document_key().alias("document"), cut.alias("chunks")).select("document.*", F.inline("chunks"))
 
 
-def repeated_spans(docs: DataFrame, max_chunk: int = MAX_CHUNK, min_span: int = MIN_SPAN) -> DataFrame:
-    """(document, spans): the stretches of at least `min_span` characters in which no chunk is original.
+def repeated_runs(docs: DataFrame, max_chunk: int = MAX_CHUNK, min_span: int = MIN_SPAN) -> DataFrame:
+    """(document, start, end): the stretches of at least `min_span` characters in which no chunk is original.
 
     They are the gaps between a document's original chunks. Finding those takes one aggregation and no join, so a
     passage that fills a third of the corpus sends one row per chunk from each task. A chance collision of two
@@ -74,36 +79,43 @@ def repeated_spans(docs: DataFrame, max_chunk: int = MAX_CHUNK, min_span: int =
     gap = F.struct(gap_start.alias("start"), F.col("start").alias("end"))
     gaps = originals.unionByName(text_ends).select("doc_id", "checksum", gap.alias("gap"))
     long_gaps = gaps.where(F.col("gap.end") - F.col("gap.start") >= max(min_span, 1))
-    listed = long_gaps.groupBy("doc_id", "checksum").agg(F.sort_array(F.collect_list("gap")).alias("spans"))
-    return listed.select(F.struct("doc_id", "checksum").alias("document"), "spans")
-
-
-def remove_repeated_passages(docs: DataFrame, max_chunk: int = MAX_CHUNK, min_span: int = MIN_SPAN) -> DataFrame:
+    return long_gaps.select(F.struct("doc_id", "checksum").alias("document"), "gap.*")
+
+
+def repeated_spans(
+    docs: DataFrame, max_chunk: int = MAX_CHUNK, min_span: int = MIN_SPAN, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """(document, spans): all repeats of at least `min_words` words and all `repeated_runs`, merged where they meet."""
+    runs = materialize(repeated_runs(docs, max_chunk, min_span), "repeated-runs")
+    found = runs.unionByName(repeated_windows(docs, min_words))
+    in_order = Window.partitionBy("document").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = found.withColumn("opens", F.col("start") > reached)
+    numbered = opening.withColumn("number", F.count_if("opens").over(in_order))
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
+    merged = numbered.groupBy("document", "number").agg(span.alias("span"))
+    return merged.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+
+
+def remove_repeated_passages(
+    docs: DataFrame, max_chunk: int = MAX_CHUNK, min_span: int = MIN_SPAN, min_words: int = MIN_WORDS
+) -> DataFrame:
     """Every row with repeats cut from its `text`, and with `removed_spans` and their length, `removed_chars`.
 
     A passage stays where it first occurs, by `doc_id` (null first) and position. Elsewhere, later in the same
-    text too, it goes but for a few words at each end. That is certain from `min_span + 2 * max_chunk + 16`
+    text too, it goes whole if it has `min_words` words, however short they are. One of fewer words, as in a script
+    without spaces, may go but for a little at each end. That is certain from `min_span + 2 * max_chunk + 16`
     characters on, and usual from two thirds of that. Rows with equal id and text are one document and get the
     same result; different texts under one id are different documents. Null and empty texts stay as they are.
     An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
-    marked, spans = with_facts(docs, repeated_spans(docs, max_chunk, min_span))
+    marked, spans = with_facts(docs, repeated_spans(docs, max_chunk, min_span, min_words))
     removed = F.coalesce(F.col(spans), F.array())
     length = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     shortened = replace_spans(marked, F.col(spans))
     return shortened.withColumns({"removed_spans": removed, "removed_chars": length}).drop(spans)
 
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every `width` consecutive values."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = extreme(values[:-step], values[step:])
-        covered += step
-    return values
-
-
 def _thin_ties(cuts: np.ndarray, costs: np.ndarray, spacing: int) -> np.ndarray:
     """Periodic text ties at every period. Of such a run keep both ends, and about one cut per `spacing` places."""
     tied = costs[1:] == costs[:-1]

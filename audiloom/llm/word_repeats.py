@@ -1,0 +1,131 @@
+"""Finding every window of so many words that occurs earlier in a corpus, without shuffling a row for each word.
+
+A window's seed is the lowest hash of the phrases in it, so equal windows have equal seeds wherever they stand.
+Neighbouring windows that take their seed from one place form a chunk. A chunk whose seed no other has repeats
+nothing, and one that equals an earlier chunk repeats whole. Only the rest are compared window by window.
+"""
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from audiloom.llm.arrays import lists_by_owner, ranges, sliding, utf8_bytes, utf8_strings
+from audiloom.llm.columns import blockwise, whole_text
+from audiloom.llm.joins import document_key, lookup, with_facts
+from audiloom.sources.scratch import materialize
+
+# Longer phrases give more chunks, and shorter ones more seeds that are shared by chance. Results are the same.
+SEED_WORDS = 16
+
+_STRETCHES = "array<struct<start: int, end: int, seed: bigint, digest: bigint>>"
+_PLACE = ["document", "start", "end"]
+
+
+def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
+    """(document, start, end): overlapping spans that cover just the windows of `width` words seen before.
+
+    Words lie between ASCII white space, whose kind and amount do not matter. They are compared by 64-bit hashes.
+    """
+    if width < 1:
+        raise ValueError("a window needs at least one word")
+    cut = blockwise(partial(_chunks_of, width), _STRETCHES)(whole_text())
+    seeded = materialize(_sharing_a_seed(_stored(docs, cut)), "seeded-chunks")
+    originals = materialize(_firsts(seeded), "original-chunks")
+
+    marked, starts = with_facts(docs, _sharing_a_seed(originals).groupBy("document").agg(F.collect_list("start")))
+    opened = blockwise(partial(_windows_of_chunks, width), _STRETCHES)(whole_text(), F.col(starts))
+    windows = _stored(marked.where(F.col(starts).isNotNull()), opened)
+    copies = seeded.join(originals, _PLACE, "anti")
+    return copies.unionByName(windows.join(_firsts(windows), _PLACE, "anti")).select(*_PLACE)
+
+
+def _stored(docs: DataFrame, stretches: Column) -> DataFrame:
+    listed = docs.select(document_key().alias("document"), stretches.alias("stretches"))
+    return materialize(listed.select("document", F.inline("stretches")), "word-stretches")
+
+
+def _firsts(stretches: DataFrame) -> DataFrame:
+    firsts = stretches.groupBy("seed", "digest").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    return firsts.select("seed", "first.*")
+
+
+def _sharing_a_seed(chunks: DataFrame) -> DataFrame:
+    shared = chunks.groupBy("seed").count().where(F.col("count") > 1).select("seed")
+    return lookup(chunks, shared, ["seed"], "document", "inner")
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """All windows of some texts: the number of their text, their offsets in it, and whether they open a chunk."""
+
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    seeds: np.ndarray
+    digests: np.ndarray
+    opens: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, width: int) -> "_Windows":
+        hashes, starts, ends, bounds = _hashed_words(texts)
+        counts = np.maximum(np.diff(bounds) - width + 1, 0)
+        owners, firsts = np.repeat(np.arange(len(texts)), counts), ranges(bounds[:-1], counts)
+        phrases_in_window = max(width - SEED_WORDS, 0) + 1
+        phrases = sliding(_joint_hash, hashes, min(SEED_WORDS, width))
+        seeds = sliding(np.minimum, phrases, phrases_in_window)[firsts]
+        digests = sliding(_joint_hash, hashes, width)[firsts]
+        # A chunk ends when its seed drops out, even if an equal phrase follows. So none holds a window twice.
+        opens = firsts == bounds[owners]
+        opens[1:] |= (seeds[1:] != seeds[:-1]) | (phrases[firsts] == seeds)[:-1]
+        return cls(owners, starts[firsts], ends[firsts + width - 1], seeds, digests, opens)
+
+
+def _chunks_of(width: int, texts: pa.Array) -> pa.Array:
+    windows = _Windows.of(texts, width)
+    firsts, lasts = np.flatnonzero(windows.opens), np.flatnonzero(np.roll(windows.opens, -1))
+    return _listed(windows, firsts, lasts, np.add.reduceat(windows.digests, firsts), len(texts))
+
+
+def _windows_of_chunks(width: int, texts: pa.Array, chunk_starts: pa.Array) -> pa.Array:
+    windows = _Windows.of(texts, width)
+    owners = np.repeat(np.arange(len(texts)), pc.list_value_length(chunk_starts).to_numpy())
+    places = (windows.owners << 32 | windows.starts)[windows.opens]
+    wanted = np.isin(places, owners << 32 | chunk_starts.flatten().to_numpy())
+    chosen = np.flatnonzero(wanted[np.cumsum(windows.opens) - 1])
+    return _listed(windows, chosen, chosen, windows.digests[chosen], len(texts))
+
+
+def _listed(windows: _Windows, firsts: np.ndarray, lasts: np.ndarray, digests: np.ndarray, count: int) -> pa.Array:
+    fields = [windows.starts[firsts], windows.ends[lasts], windows.seeds[firsts].view(np.int64), digests.view(np.int64)]
+    stretches = pa.StructArray.from_arrays(fields, ["start", "end", "seed", "digest"])
+    return lists_by_owner(stretches, windows.owners[firsts], count)
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's hash, start and end in code points, and where each text's words begin, followed by the total."""
+    data, bounds = utf8_bytes(texts)
+    inside = np.pad((data != 32) & ((data < 9) | (data > 13)), 1)
+    joined = inside[:-1] & inside[1:]
+    joined[bounds] = False
+    starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
+    words = utf8_strings(data[inside[1:-1]], np.append(0, np.cumsum(ends - starts))).dictionary_encode()
+    vocabulary = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[words.indices.to_numpy()]
+
+    word_bounds, continuations = np.searchsorted(starts, bounds), np.flatnonzero(data >> 6 == 2)
+    starts, ends, bounds = (offsets - np.searchsorted(continuations, offsets) for offsets in (starts, ends, bounds))
+    origins = np.repeat(bounds[:-1], np.diff(word_bounds))
+    return hashes, (starts - origins).astype(np.int32), (ends - origins).astype(np.int32), word_bounds
+
+
+def _joint_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = left * np.uint64(0x9E3779B97F4A7C15) + right
+    mixed ^= mixed >> 32
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ mixed >> 29

@@ -1,4 +1,6 @@
+import re
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pytest
@@ -11,18 +13,35 @@ def pieces(text):
     return [text[start:end] for start, end in pairwise(chunk_bounds(text))]
 
 
-def one_by_one(texts):
-    """Each text without its long runs of chunks that were seen before."""
+def one_by_one(texts, min_span=MIN_SPAN):
+    """Each text without its long runs of chunks, and all its stretches of 51 words, that were seen before."""
     seen = set()
     for text in texts:
-        kept, run = "", ""
-        for piece in [*pieces(text), None]:
-            if piece in seen:
-                run += piece
-                continue
-            kept, run = kept + (run if len(run) < MIN_SPAN else "") + (piece or ""), ""
-            seen |= {piece} - {None}
-        yield kept
+        cut, run = set(), 0
+        for start, end in pairwise(chunk_bounds(text)):
+            if text[start:end] not in seen:
+                run = end
+            elif end - run >= min_span:
+                cut.update(range(run, end))
+            seen.add(text[start:end])
+        words = list(re.finditer(r"\S+", text, re.ASCII))
+        for first in range(len(words) - 50):
+            stretch = tuple(word[0] for word in words[first : first + 51])
+            if stretch in seen:
+                cut.update(range(words[first].start(), words[first + 50].end()))
+            seen.add(stretch)
+        yield "".join(character for place, character in enumerate(text) if place not in cut)
+
+
+def short_words(seed, words, length):
+    """Made-up words that fill exactly `length` characters."""
+    random, (size, longer) = Random(seed), divmod(length - words + 1, words)
+    return " ".join("".join(random.choices("abcdefghijklmnoé漢😀", k=size + (at < longer))) for at in range(words))
+
+
+def shortened(spark, texts, **limits):
+    rows = collected(remove_repeated_passages(documents(spark, list(enumerate(texts))), **limits))
+    return sorted(rows, key=lambda row: row.doc_id)
 
 
 def test_the_hashes_are_those_of_a_rolling_loop():
@@ -62,5 +81,34 @@ def test_later_occurrences_go_and_everything_else_stays(spark):
     assert {(row.doc_id, row.text) for row in rows if row not in planted} == set(with_odd_rows([]))
 
 
+def test_a_repeat_of_51_words_goes_whole_however_short_they_are(spark):
+    passages = [short_words(length, 51, length) for length in [101, 130, 170, *range(200, 281)]]
+    texts = [f"{prose(at, 30)} {passage} {prose(f'end {at}', 30)}" for at, passage in enumerate(passages * 2)]
+    rows = shortened(spark, texts)
+
+    assert [row.removed_chars > 0 for row in rows] == [False] * len(passages) + [True] * len(passages)
+    assert all(row.removed_chars >= len(passage) for row, passage in zip(rows[len(passages) :], passages, strict=True))
+    assert [row.text for row in rows] == list(one_by_one(texts))
+
+
+def test_a_repeat_is_found_though_its_parts_first_occur_elsewhere(spark):
+    words = short_words("parts", 51, 101).split()
+    texts = [" ".join(words[:50]), " ".join(words[1:]), f"one {' '.join(words)} two", "\n".join(["x", *words, "y"])]
+    assert [row.text for row in shortened(spark, texts)] == [*texts[:3], "x\n\ny"]
+
+
+def test_repeated_words_equal_brute_force_in_spliced_and_periodic_texts(spark):
+    random = Random(0)
+    stocks = [prose("stock", 200).split(), ["so"] * 200, ["a", "b", "c"] * 70, prose("loop", 20).split() * 10]
+
+    def excerpt():
+        return " ".join(random.choice(stocks)[random.randrange(100) :][: random.randrange(90)])
+
+    texts = ["la " * 52] + [" ".join(excerpt() for _ in range(random.randrange(5))) for _ in range(150)]
+    rows = shortened(spark, texts, min_span=10**6)
+    assert [row.text for row in rows] == list(one_by_one(texts, min_span=10**6))
+    assert all(row.removed_chars == len(texts[row.doc_id]) - len(row.text) for row in rows)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
