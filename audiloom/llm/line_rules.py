@@ -23,8 +23,9 @@ class LineRules:
     """The limits. Percentages are of words, except the one of a host's documents.
 
     A line is frequent if it is in more than `max_documents` documents of its host, and in more than
-    `max_host_percent` of them. A document needs `min_words`, before and after such lines go, and must keep
-    `min_kept_percent`. At most `max_repeat_percent` may lie in windows of `window` words that it has twice.
+    `max_host_percent` of them or, however large the host, more than `max_on_any_host`. A document needs
+    `min_words`, before and after such lines go, and must keep `min_kept_percent`. At most `max_repeat_percent`
+    may lie in windows of `window` words that it has twice.
     """
 
     max_documents: int = 5
@@ -33,6 +34,7 @@ class LineRules:
     min_kept_percent: int = 30
     window: int = 5
     max_repeat_percent: int = 20
+    max_on_any_host: int = 100
 
 
 def text_statistics(text: Column, window: int = 5) -> Column:
@@ -69,14 +71,15 @@ def hashed_lines(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def frequent_lines(lines: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """(host, line, documents) for those of `hashed_lines` that exceed both limits.
+    """(host, line, documents) for those of `hashed_lines` that are frequent by the `rules`.
 
     Counts are exact. They are summed per task first, so neither a large host nor a ubiquitous line is a hot key.
     """
     counted = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
     hosts = lines.groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
     common = lookup(counted.where(F.col("documents") > rules.max_documents), hosts, ["host"], "line", "inner")
-    frequent = common.where(100 * F.col("documents") > rules.max_host_percent * F.col("host_documents"))
+    over_share = 100 * F.col("documents") > rules.max_host_percent * F.col("host_documents")
+    frequent = common.where(over_share | (F.col("documents") > rules.max_on_any_host))
     return frequent.drop("host_documents")
 
 

@@ -172,7 +172,7 @@ WITH docs AS (
 ), losses AS (
     SELECT doc_id, count(*) AS lost_lines, sum(len(line))::BIGINT AS lost_words
     FROM (FROM lines QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY source, line)
-        > greatest(5, count(DISTINCT doc_id) OVER (PARTITION BY source) / 200))
+        > greatest(5, least(100, count(DISTINCT doc_id) OVER (PARTITION BY source) / 200)))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

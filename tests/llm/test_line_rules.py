@@ -2,6 +2,9 @@ import re
 from collections import Counter
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 from audiloom.llm.line_rules import LineRules, apply_line_rules, hashed_lines
 from audiloom.llm.queries import LINE_RULE_VERDICTS_SQL, line_rule_verdicts
 from tests.llm.corpora import assert_equals_statement, collected, documents, prose, with_odd_rows
@@ -46,6 +49,23 @@ def test_lines_are_frequent_by_distinct_documents_of_one_host(spark):
     ]
 
 
+@pytest.mark.parametrize(("size", "limit"), [(2_000, 10), (30_000, 100)])
+def test_the_limit_follows_the_size_of_a_host_only_up_to_a_ceiling(spark, tmp_path, size, limit):
+    number = F.col("id")
+    own = F.translate(number.cast("string"), "0123456789", "abcdefghij")
+    over = F.when(number <= limit, "one two three four five six seven eight nine ten")
+    within = F.when(number >= size - limit, "just rare enough")
+    text = F.concat_ws("\n", own, over, within).alias("text")
+    docs = spark.range(size).select(number.alias("doc_id"), text, F.lit("large").alias("source"))
+    docs.toPandas().to_parquet(tmp_path / "documents.parquet")
+    docs.limit(0).toPandas().to_parquet(tmp_path / "benchmark.parquet")
+
+    judged = line_rule_verdicts(spark, str(tmp_path))
+    touched = judged.where("removed_lines > 0").select("doc_id", "removed_words", "base_failed", "kept").collect()
+    assert sorted(touched) == [(doc_id, 10, False, False) for doc_id in range(limit + 1)]
+    assert_equals_statement(judged, LINE_RULE_VERDICTS_SQL, tmp_path)
+
+
 def test_an_empty_table_stays_empty_and_no_python_runs(spark):
     docs = documents(spark, [])
     judged = apply_line_rules(docs)
