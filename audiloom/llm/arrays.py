@@ -29,6 +29,13 @@ def sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values with their bits well mixed, by the finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 def lists_by_owner(values: pa.Array, owners: np.ndarray, count: int) -> pa.ListArray:
     """One list for each of `count` owners, from values that are sorted by owner."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)

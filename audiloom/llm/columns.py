@@ -1,19 +1,24 @@
 """Column expressions over texts that several operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from audiloom.llm.arrays import bounded_runs
 
 BLOCK_BYTES = 2 * 1024 * 1024
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def whole_text(column: str = "text") -> Column:
     """The column as valid UTF-8, with null read as empty."""
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
@@ -40,6 +45,30 @@ def blockwise(compute: Callable, returns: str, block_bytes: int = BLOCK_BYTES) -
     return F.arrow_udf(in_blocks, spark_type).asNondeterministic()
 
 
+def map_blocks(
+    rows: DataFrame, values: Column, compute: Callable, returns: str, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """The columns to `keep`, by default all, followed or replaced by those that `compute` gives for texts or lists.
+
+    Unlike `blockwise`, this hands on each block's result at once, which suits results far larger than their input.
+    """
+    added = StructType.fromDDL(returns)
+    types = to_arrow_type(added)
+    kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in added.names]
+    given = rows.select(values, *map(named, kept)).toDF(*(f"_{number}" for number in range(len(kept) + 1)))
+    schema = StructType(given.schema.fields[1:] + added.fields)
+
+    def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = pc.list_value_length if pa.types.is_list(batch[0].type) else pc.binary_length
+            for run in bounded_runs(length(batch[0]).fill_null(0).to_numpy(), BLOCK_BYTES):
+                block, *others = batch[run].columns
+                results = [each.cast(field.type) for each, field in zip(compute(block), types, strict=True)]
+                yield pa.record_batch(others + results, schema.names)
+
+    return given.mapInArrow(in_blocks, schema).toDF(*kept, *added.names)
+
+
 def spare_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that none of the existing columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from audiloom.llm.chunk_dedup import remove_repeated_passages
 from audiloom.llm.decontamination import find_overlap
+from audiloom.llm.divergence import audit_sources
 from audiloom.llm.line_rules import apply_line_rules
 from audiloom.llm.main_text import extract_main_text, fit_block_labeller
+from audiloom.llm.manifest import build_manifest
 from audiloom.llm.mixing import Mixture, Temperature, mix, with_tokens_and_topic
+from audiloom.llm.piece_model import PieceModel
+from audiloom.llm.pieces import round_trip
 from audiloom.llm.quality_classifier import fit_quality_model, score_quality
 from audiloom.llm.secret_ledger import SecretLedger
 from audiloom.llm.secret_rules import BASE_RULES
@@ -18,6 +22,7 @@ from audiloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from audiloom.sources.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 QUALITY_THRESHOLD = 0.3
 TOXICITY_KINDS = 4
@@ -182,3 +187,59 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
     coalesce(lost_lines, 0) AS removed_lines, coalesce(lost_words, 0) AS removed_words
 FROM docs LEFT JOIN repeats USING (doc_id) LEFT JOIN losses USING (doc_id)
 """
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's digest, with the proof that ties it to the one root of the whole table."""
+    return build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source in each language, how far every other source is from it, and the 200 terms it overuses most."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents
+), uses AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, q, coalesce(n, 0) AS used,
+        1 + 1000000000 * (used + 1) // sum(used + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)
+), items AS (
+    SELECT own.lang, own.source, 'pair' AS part, other.source AS item, coalesce(distance, 0) AS value
+    FROM sources own JOIN sources other ON own.lang = other.lang AND own.source <> other.source
+    LEFT JOIN (
+        SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS distance
+        FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+    ) summed ON (summed.lang, summed.source, summed.item) = (own.lang, own.source, other.source)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE used > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of their decoding, and how many bytes fit 2,048 tokens."""
+    model = PieceModel.read(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return round_trip(read_table(spark, data_dir, "documents"), model, keep=["doc_id"]).select(
+        "doc_id",
+        F.size("ends").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.element_at("ends", F.least(F.size("ends"), F.lit(CONTEXT_TOKENS))).alias("context_bytes"),
+    )

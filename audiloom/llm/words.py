@@ -9,7 +9,9 @@ import xxhash
 from audiloom.llm.arrays import utf8_bytes, utf8_strings
 
 # Lower-cases A to Z, and turns every other ASCII character but letters and digits into a zero byte.
-_FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+LETTERS_AND_DIGITS = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+# The same, but digits end a word too.
+LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 0 for byte in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -27,9 +29,9 @@ class Words:
     ends: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array, alphabet: bytes = LETTERS_AND_DIGITS) -> "Words":
         data, bounds = utf8_bytes(texts)
-        folded = data.tobytes().translate(_FOLD)
+        folded = data.tobytes().translate(alphabet)
         inside = np.frombuffer(b"\0" + folded + b"\0", np.uint8) != 0
         joined = inside[:-1] & inside[1:]
         joined[bounds] = False
@@ -43,6 +45,11 @@ class Words:
         """For every word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def distinct_uses(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every distinct word of every text: the number of the text, the word's id, and how often it is used."""
+        pairs, counts = np.unique(self.owners() << 32 | self.ids, return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
     def vocabulary_hashes(self) -> np.ndarray:
         """A 32-bit hash of each distinct word, the same in every process."""
         encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
