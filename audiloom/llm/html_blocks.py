@@ -1,166 +1,155 @@
-"""Reading a web page as a sequence of leaf blocks of text, each with the path of elements that leads to it."""
+"""Reading a web page as a sequence of leaf blocks of text, and the tree of elements around them.
+
+The reader knows how HTML is displayed, but nothing about what any element or class name means.
+"""
 
-import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# The steps of a tag path, each with the elements that count as that step.
-_STRUCTURE = {
-    "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
-    "paragraph": "p",
-    "list": "ul ol dl",
-    "item": "li dt dd",
-    "table": "table",
-    "cell": "td th caption",
-    "quote": "blockquote",
-    "code": "pre",
-    "figure": "figure figcaption",
-    "box": "div section center details",
-}
-# The parts of a page, each with the elements and then the words in class, id, role or itemprop that announce it.
-_CONTENT = {
-    "article": ("article", "article articlebody entry post story"),
-    "main": ("main", "content main"),
-}
-_FURNITURE = {
-    "menu": ("nav menu", "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar topbar"),
-    "header": ("header", "banner header masthead"),
-    "footer": ("footer", "contentinfo copyright foot footer legal"),
-    "sidebar": ("aside", "aside complementary recommended related share sharing side sidebar social tags widget"),
-    "notice": ("dialog", "alert consent cookie cookies dialog disclaimer gdpr modal notice popup"),
-    "advert": ("", "ad ads adsense advert advertisement advertising adverts promo sponsor sponsored"),
-    "form": ("form button label select textarea", "form login newsletter search signup subscribe"),
-    "comments": ("", "comment commentlist comments discussion replies reply respond"),
-}
-PATH_STEPS = (*_STRUCTURE, *_CONTENT, *_FURNITURE, "furniture")
-STEP = {name: 1 << place for place, name in enumerate(PATH_STEPS)}
-CONTENT_STEPS = sum(STEP[name] for name in _CONTENT)
-FURNITURE_STEPS = sum(STEP[name] for name in (*_FURNITURE, "furniture"))
-
-_PARTS = {STEP[name]: signs for name, signs in _CONTENT.items()}
-_PARTS |= {STEP[name] | STEP["furniture"]: signs for name, signs in _FURNITURE.items()}
-_STEP_OF_TAG = {tag: STEP[name] for name, tags in _STRUCTURE.items() for tag in tags.split()}
-_STEP_OF_TAG |= {tag: step for step, (tags, _) in _PARTS.items() for tag in tags.split()}
-_STEP_OF_WORD = {word: step for step, (_, words) in _PARTS.items() for word in words.split()}
-
-# Kinds of elements in HTML: without content, never shown as text, and starting a new line.
+# Kinds of elements in HTML: without content, never shown as text, boxes within a line, and starting a new line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset("audio canvas iframe noscript object script style svg template title video".split())
-_BREAKING = frozenset({*_STEP_OF_TAG, *"address body fieldset hgroup hr html legend summary tr".split()})
 _CONTROLS = frozenset("button label select textarea".split())
+_BREAKING = _CONTROLS | frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre section summary table td th tr "
+    "ul".split()
+)
 # Elements whose end tag may be left out, by the start tags that then end them.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
+_NAMING = frozenset(("class", "id", "role", "itemprop"))
+
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class such as `has-sidebar` or `tag-social` tells something about an element, but not what it is.
-_QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element that holds the blocks from `first` to before `end`. `names` are its classes, `#id` and roles."""
+
+    tag: str
+    names: str
+    parent: "Element | None"
+    first: int
+    end: int = 0
 
 
 class Block(NamedTuple):
-    """`path` has one bit for each of `PATH_STEPS`. `climb` counts the elements closed since the last block."""
+    """`inline_names` are those of the inline elements around the whole text, inside the `element`."""
 
     text: str
-    path: int
+    element: Element
+    inline_names: str
     link_share: float
-    climb: int
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with character references decoded and white space made single.
+class Page(NamedTuple):
+    """The blocks, and the elements that hold any, in page order. The first element stands for the page itself."""
+
+    blocks: list[Block]
+    elements: list[Element]
 
-    Broken markup is read as far as it makes sense: stray end tags are ignored, and open elements end with the page.
+
+def read_page(html: str) -> Page:
+    """The visible text, with character references decoded and white space made single.
+
+    An inline element never ends a block. Broken markup is read as far as it makes sense: stray end tags are ignored,
+    and open elements end with the page.
     """
-    reader = _BlockReader()
+    reader = _PageReader()
     reader.feed(html)
     reader.close()
-    reader.end_block()
-    return reader.blocks
+    return reader.page()
 
 
-class _Element(NamedTuple):
+class _Open(NamedTuple):
     tag: str
-    path: int
+    element: Element
     breaks: bool
     unshown: bool
     block_tag: str
+    inline_names: str
 
 
-class _BlockReader(HTMLParser):
+class _PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._open = [_Element("", 0, True, False, "")]
+        self._blocks: list[Block] = []
+        self._elements = [Element("page", "", None, 0)]
+        self._open = [_Open("", self._elements[0], True, False, "", "")]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._inline_names: set[str] = set()
         self._linked = 0
-        self._climb = 0
+
+    def page(self) -> Page:
+        self._end_block()
+        for entry in self._open:
+            entry.element.end = len(self._blocks)
+        return Page(self._blocks, [element for element in self._elements if element.first < element.end])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID:
+        if tag in _VOID or tag in ("html", "body"):
             if tag == "br":
                 self.handle_data(" ")
-            elif tag == "hr":
-                self.end_block()
+            elif tag in ("hr", "body"):
+                self._end_block()
             return
         if tag in _BREAKING and tag not in _CONTROLS:
             while (enclosing := self._open[-1].block_tag) == "p" or enclosing in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(enclosing)
-        parent, step, unshown = self._open[-1], _STEP_OF_TAG.get(tag, 0), tag in _UNSHOWN
-        if attrs and tag not in ("html", "body") and not parent.path & STEP["code"]:
-            announced, hidden = _read_attributes(attrs)
-            step, unshown = step | announced, unshown or hidden
-        breaks = not parent.unshown and (tag in _BREAKING or bool(step & FURNITURE_STEPS))
-        if breaks:
-            self.end_block()
-        # Whatever wraps the main element, such as a form around the whole page, is no furniture.
-        path = (parent.path | step) & ~FURNITURE_STEPS if tag == "main" else parent.path | step
-        block_tag = tag if tag in _BREAKING or unshown else parent.block_tag
-        self._open.append(_Element(tag, path if breaks else parent.path, breaks, unshown or parent.unshown, block_tag))
+        _, element, _, unshown, block_tag, inline_names = self._open[-1]
+        names, hides = _read_attributes(attrs) if attrs else ("", False)
+        hides = hides or tag in _UNSHOWN
+        if breaks := tag in _BREAKING and not unshown:
+            self._end_block()
+            element, inline_names = Element(tag, names, element, len(self._blocks)), ""
+            self._elements.append(element)
+        elif element.tag != "pre":
+            inline_names = inline_names or names
+        block_tag = tag if tag in _BREAKING or hides else block_tag
+        self._open.append(_Open(tag, element, breaks, unshown or hides, block_tag, inline_names))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag]:
-            if tag in ("p", "br"):
+            if tag in ("p", "br", "body"):
                 self.handle_data(" ")
             return
         while True:
             if self._open[-1].breaks:
-                self.end_block()
-                self._climb += 1
+                # An inline end tag, as in `<b><p></b>`, closes no block that was opened after it.
+                if tag not in _BREAKING:
+                    self._open_tags[tag] -= 1
+                    return
+                self._end_block()
+                self._open[-1].element.end = len(self._blocks)
             closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            self._open_tags[closed] = max(self._open_tags[closed] - 1, 0)
             if closed == tag:
                 return
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unshown:
             self._pieces.append(data)
-            if self._open_tags["a"]:
-                self._linked += len(data.strip())
+            if visible := len(data.strip()):
+                self._inline_names.add(self._open[-1].inline_names)
+                self._linked += visible if self._open_tags["a"] else 0
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Read `<![...>` as a comment, as browsers do. Some versions of the base class raise an error."""
         return self.parse_bogus_comment(start, report)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._open[-1].path, min(self._linked / len(text), 1.0), self._climb))
-                self._climb = 0
-            self._pieces, self._linked = [], 0
-
-
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """The parts of a page that an element's attributes announce, and whether they hide it."""
-    steps, hidden = 0, False
-    for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop"):
-            names = " ".join(each for each in (value or "").split() if not each.startswith(_QUALIFIERS))
-            for word in _NAME_WORD.findall(names):
-                steps |= _STEP_OF_WORD.get(word.lower(), 0)
-        elif name == "hidden" or (name == "style" and "display:none" in (value or "").replace(" ", "")):
-            hidden = True
-    return steps, hidden
+                names = self._inline_names.pop() if len(self._inline_names) == 1 else ""
+                self._blocks.append(Block(text, self._open[-1].element, names, min(self._linked / len(text), 1.0)))
+            self._pieces, self._inline_names, self._linked = [], set(), 0
+
+
+def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[str, bool]:
+    """The names that an element's attributes give it, and whether they hide it."""
+    given = {name: value or "" for name, value in attrs}
+    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    return " ".join("#" * (name == "id") + value for name, value in given.items() if name in _NAMING), hidden

@@ -5,7 +5,8 @@ directions at once, without padding.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,29 +17,55 @@ _DIRECTIONS = np.array([[0], [1]])
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and the schedule of Adam, whose rate falls in a straight line to zero."""
+    """The size of the network, and how Adam trains it.
+
+    A `held_out` share of the sequences is only measured. An epoch that lowers their loss by less than `min_gain` of
+    it, or less than `tolerance`, is a stall and cuts the rate to a third; after `stalls` of them training ends.
+    A feature is learned if `min_sequences` have it. Rarer ones count as nothing, just as unseen ones will.
+    """
 
     embedding: int = 32
     hidden: int = 16
-    steps: int = 400
-    batch: int = 24
-    learning_rate: float = 0.02
+    batch: int = 48
+    learning_rate: float = 0.01
     weight_decay: float = 0.02
+    held_out: float = 0.1
+    min_gain: float = 0.05
+    tolerance: float = 1e-4
+    stalls: int = 4
+    min_sequences: int = 3
     seed: int = 0
 
 
+class Sequences(NamedTuple):
+    """A dense vector for every place, and `spans` of (feature, first, end): hashed features of runs of places."""
+
+    vectors: np.ndarray
+    spans: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Sequence["Sequences"]) -> "Sequences":
+        vectors, spans, lengths = map(np.concatenate, zip(*parts, strict=True))
+        sizes = np.array([len(part.vectors) for part in parts])
+        spans[:, 1:] += np.repeat(np.cumsum(sizes) - sizes, [len(part.spans) for part in parts])[:, None]
+        return cls(vectors, spans, lengths)
+
+
 @dataclass(frozen=True)
 class BiLSTM:
-    """A dense embedding, one LSTM layer in each direction, and a logistic output over all three."""
+    """An embedding of vectors and sorted `features`, one LSTM layer in each direction, and a logistic output."""
 
+    features: np.ndarray
     weights: dict[str, np.ndarray]
 
     @classmethod
-    def untrained(cls, inputs: int, training: Training = Training()) -> "BiLSTM":
+    def untrained(cls, inputs: int, features: np.ndarray, training: Training = Training()) -> "BiLSTM":
         random, embedding, hidden = np.random.default_rng(training.seed), training.embedding, training.hidden
         # The gates are input, forget and output, followed by the candidate. The forget gate starts open.
         gate_bias = np.tile(np.repeat([0.0, 1.0, 0.0, 0.0], hidden), (2, 1, 1))
         weights = {
+            "features": np.zeros((len(features), embedding)),
             "embed": random.normal(0, inputs**-0.5, (inputs, embedding)),
             "embed_bias": np.zeros(embedding),
             "input": random.normal(0, embedding**-0.5, (2, embedding, 4 * hidden)),
@@ -47,23 +74,30 @@ class BiLSTM:
             "output": random.normal(0, 0.1, 2 * hidden + embedding),
             "output_bias": np.zeros(1),
         }
-        return cls({name: values.astype(np.float32) for name, values in weights.items()})
+        return cls(features, {name: values.astype(np.float32) for name, values in weights.items()})
+
+    def probabilities(self, inputs: Sequences) -> np.ndarray:
+        return self._output(self._summaries(inputs))
 
-    def probabilities(self, inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return self._output(self._summaries(inputs, lengths))
+    def loss(self, inputs: Sequences, labels: np.ndarray) -> float:
+        """The mean log loss."""
+        return -np.log(np.maximum(np.abs(1 - labels - self.probabilities(inputs)), 1e-7)).mean()
 
-    def gradients(self, inputs: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the mean log loss, by backpropagation through time."""
+    def gradients(self, inputs: Sequences, labels: np.ndarray) -> dict[str, np.ndarray]:
+        """The gradient of the loss, by backpropagation through time."""
         weights, tape = self.weights, []
         hidden = weights["recurrent"].shape[1]
-        summaries = self._summaries(inputs, lengths, tape)
+        summaries = self._summaries(inputs, tape)
         d_margins = (self._output(summaries) - labels) / len(labels)
         d_forward, d_backward, d_embedded = np.split(np.outer(d_margins, weights["output"]), [hidden, 2 * hidden], 1)
         d_driven, d_recurrent = self._unwind(tape, np.stack([d_forward, d_backward]))
         embedded = summaries[:, 2 * hidden :]
         d_embedded = (d_embedded + (d_driven @ weights["input"].mT).sum(axis=0)) * (1 - embedded**2)
+        rows, firsts, ends = self._known(inputs.spans)
+        d_before = np.cumulative_sum(d_embedded, axis=0, include_initial=True)
         return {
-            "embed": inputs.T @ d_embedded,
+            "features": _sums_at(rows, d_before[ends] - d_before[firsts], len(self.features)).astype(embedded.dtype),
+            "embed": inputs.vectors.T @ d_embedded,
             "embed_bias": d_embedded.sum(axis=0),
             "input": embedded.T @ d_driven,
             "recurrent": d_recurrent,
@@ -72,15 +106,29 @@ class BiLSTM:
             "output_bias": d_margins.sum(keepdims=True),
         }
 
+    def _known(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the spans of learned features: their rows in the embedding, their first places and their ends."""
+        rows = np.searchsorted(self.features, spans[:, 0])
+        known = np.append(self.features, -1)[rows] == spans[:, 0]
+        return rows[known], spans[known, 1], spans[known, 2]
+
+    def _embedded(self, inputs: Sequences) -> np.ndarray:
+        """A feature is added where its run starts and taken off where it ends, so a long run costs no more."""
+        rows, firsts, ends = self._known(inputs.spans)
+        values, size = self.weights["features"][rows], len(inputs.vectors) + 1
+        active = np.cumsum(_sums_at(firsts, values, size) - _sums_at(ends, values, size), axis=0)[:-1]
+        dense = inputs.vectors @ self.weights["embed"] + self.weights["embed_bias"]
+        return np.tanh(dense + active.astype(dense.dtype))
+
     def _output(self, summaries: np.ndarray) -> np.ndarray:
         return sigmoid(summaries @ self.weights["output"] + self.weights["output_bias"])
 
-    def _summaries(self, inputs: np.ndarray, lengths: np.ndarray, tape: list | None = None) -> np.ndarray:
+    def _summaries(self, inputs: Sequences, tape: list | None = None) -> np.ndarray:
         """Each element's forward state, backward state and embedding. `tape` receives what `_unwind` needs."""
         weights = self.weights
         hidden = weights["recurrent"].shape[1]
-        embedded = np.tanh(inputs @ weights["embed"] + weights["embed_bias"])
-        states = np.zeros((2, len(inputs), hidden), embedded.dtype)
+        embedded, lengths = self._embedded(inputs), inputs.lengths
+        states = np.zeros((2, len(embedded), hidden), embedded.dtype)
         state = cell = np.zeros((2, len(lengths), hidden), embedded.dtype)
         for places in _steps(lengths):
             old_state, old_cell = state[:, : places.shape[1]], cell[:, : places.shape[1]]
@@ -112,22 +160,55 @@ class BiLSTM:
         return d_driven, d_recurrent
 
 
-def fit_lstm(sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], training: Training = Training()) -> BiLSTM:
-    """Train on non-empty sequences of input vectors with a 0/1 label for each element."""
-    model = BiLSTM.untrained(sequences[0].shape[1], training)
-    random = np.random.default_rng(training.seed)
-    means, squares = dict.fromkeys(model.weights, 0.0), dict.fromkeys(model.weights, 0.0)
-    for step in range(1, training.steps + 1):
-        batch = random.integers(len(sequences), size=training.batch)
-        inputs, wanted = (np.concatenate([each[number] for number in batch]) for each in (sequences, labels))
-        lengths = np.array([len(labels[number]) for number in batch])
-        rate = training.learning_rate * (1 - (step - 1) / training.steps)
-        for name, gradient in model.gradients(inputs, lengths, wanted).items():
-            means[name] = 0.9 * means[name] + 0.1 * gradient
-            squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
-            direction = means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8)
-            model.weights[name] -= rate * (direction + training.weight_decay * model.weights[name])
-    return model
+def fit_lstm(sequences: Sequence[Sequences], labels: Sequence[np.ndarray], training: Training = Training()) -> BiLSTM:
+    """Train on two or more whole, non-empty sequences with a 0/1 label for each place. The best epoch is returned."""
+    if len(sequences) < 2:
+        raise ValueError("one sequence is needed to learn from, and one to hold out")
+
+    def gathered(numbers: np.ndarray) -> tuple[Sequences, np.ndarray]:
+        return Sequences.joined([sequences[n] for n in numbers]), np.concatenate([labels[n] for n in numbers])
+
+    random, lengths = np.random.default_rng(training.seed), np.array(list(map(len, labels)))
+    held, taught = np.split(random.permutation(len(labels)), [max(int(training.held_out * len(labels)), 1)])
+    seen, uses = np.unique(np.concatenate([np.unique(sequences[n].spans[:, 0]) for n in taught]), return_counts=True)
+    model = BiLSTM.untrained(sequences[0].vectors.shape[1], seen[uses >= training.min_sequences], training)
+    adam, exam = _Adam(training.weight_decay), gathered(held)
+    best, lowest, stalls = model, model.loss(*exam), 0
+    while stalls < training.stalls:
+        # A batch takes as many steps as its longest sequence, so those of roughly equal length go together.
+        by_length = taught[np.argsort(lengths[taught] * random.uniform(1, 2, len(taught)))]
+        batches = np.array_split(by_length, -(-len(taught) // training.batch))
+        for number in random.permutation(len(batches)):
+            gradients = model.gradients(*gathered(batches[number]))
+            model = replace(model, weights=adam.step(model.weights, gradients, training.learning_rate / 3**stalls))
+        loss = model.loss(*exam)
+        stalls += not lowest - loss > max(training.min_gain * lowest, training.tolerance)
+        if loss < lowest:
+            best, lowest = model, loss
+    return best
+
+
+class _Adam:
+    def __init__(self, weight_decay: float):
+        self._weight_decay = weight_decay
+        self._means, self._squares, self._steps = {}, {}, 0
+
+    def step(self, weights: dict, gradients: dict, rate: float) -> dict[str, np.ndarray]:
+        self._steps += 1
+        moved = {}
+        for name, gradient in gradients.items():
+            mean = self._means[name] = 0.9 * self._means.get(name, 0.0) + 0.1 * gradient
+            square = self._squares[name] = 0.99 * self._squares.get(name, 0.0) + 0.01 * gradient**2
+            direction = mean / (1 - 0.9**self._steps) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-6)
+            moved[name] = weights[name] - rate * (direction + self._weight_decay * weights[name])
+        return moved
+
+
+def _sums_at(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """A matrix of `size` rows, each the sum of the rows of `values` that have its place."""
+    width = values.shape[1]
+    cells = places[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), values.ravel(), size * width).reshape(size, width)
 
 
 def _steps(lengths: np.ndarray) -> Iterator[np.ndarray]:

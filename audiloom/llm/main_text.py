@@ -1,10 +1,10 @@
 """Extracting the article from web pages with a recurrent block labeller.
 
-A page becomes a sequence of leaf blocks. Each block is a vector of its tag path, its hashed words and its shape.
+A page becomes a sequence of leaf blocks, each described by its tag path, its hashed words and its shape.
 A bidirectional LSTM reads the whole sequence and decides for every block whether it belongs to the article.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import compress
 
@@ -14,57 +14,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.llm.columns import blockwise, whole_text, with_fields
-from audiloom.llm.html_blocks import PATH_STEPS, Block, read_blocks
+from audiloom.llm.html_blocks import Block, read_page
 from audiloom.llm.lstm import BiLSTM, Training, fit_lstm
-from audiloom.llm.page_lessons import lessons
+from audiloom.llm.page_lessons import Lesson, lessons
 from audiloom.llm.samples import bounded_sample, lot
-from audiloom.llm.words import Words
+from audiloom.llm.tag_paths import describe_pages
 
 MAX_TRAINING_PAGES = 250
 MAX_TRAINING_PAGE_BYTES = 256 * 1024
-LAYOUTS = 1_000
-LESSON_BLOCKS = 64
-WORD_BUCKETS = 32
+LAYOUTS = 5_000
 
 
-def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """One row per block: the steps of its path, its words' shares by hash bucket, and four numbers on its shape."""
-    texts, paths, link_shares, climbs = zip(*blocks, strict=True)
-    words = Words.of(pa.array(texts, pa.large_string()))
-    cells = words.owners() * WORD_BUCKETS + (words.vocabulary_hashes() % WORD_BUCKETS)[words.ids]
-    hashed = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
-    steps = np.array(paths)[:, None] >> np.arange(len(PATH_STEPS)) & 1
-    shape = [np.log1p(np.minimum(words.counts, 90)) / 3, words.counts < 5, link_shares, np.minimum(climbs, 3) / 3]
-    return np.hstack([steps, hashed / (words.counts[:, None] + 8), np.transpose(shape)], dtype=np.float32)
-
-
-def fit_labeller_on(pages: Sequence[str], training: Training = Training()) -> BiLSTM:
-    """Train a labeller on the HTML of some pages. Without any, it learns the common layouts alone."""
-    sequences, labels = zip(*lessons(pages, LAYOUTS, LESSON_BLOCKS, training.seed), strict=True)
-    vectors = block_vectors([block for blocks in sequences for block in blocks])
-    bounds = np.cumsum([len(blocks) for blocks in sequences])[:-1]
-    return fit_lstm(np.split(vectors, bounds), [np.array(each, np.float32) for each in labels], training)
+def fit_labeller_on(taught: Iterable[Lesson], training: Training = Training()) -> BiLSTM:
+    """Train on whole labelled pages: those of `lessons`, and any that you have labelled yourself."""
+    taught = [lesson for lesson in taught if lesson.labels]
+    labels = [np.array(lesson.labels, np.float32) for lesson in taught]
+    return fit_lstm([describe_pages([lesson.page]) for lesson in taught], labels, training)
 
 
 def fit_block_labeller(
     pages: DataFrame,
     max_pages: int = MAX_TRAINING_PAGES,
     max_page_bytes: int = MAX_TRAINING_PAGE_BYTES,
+    layouts: int = LAYOUTS,
     training: Training = Training(),
 ) -> BiLSTM:
-    """Train on a repeatable sample of at most `max_pages` rows of (page_id, html), none above `max_page_bytes`."""
+    """Train on `layouts` built pages, set in the words of a repeatable sample of (page_id, html).
+
+    The sample has at most `max_pages` rows, none above `max_page_bytes`.
+    """
     usable = pages.where(F.octet_length("html").between(1, max_page_bytes))
     sample = bounded_sample(usable.select("page_id", "html"), lot("page_id", "html"), max_pages)
-    return fit_labeller_on(sorted({row[0] for row in sample.select(whole_text("html")).collect()}), training)
+    wording = sorted({row[0] for row in sample.select(whole_text("html")).collect()})
+    return fit_labeller_on(lessons(wording, layouts, training.seed), training)
 
 
 def article_blocks(labeller: BiLSTM, pages: Sequence[str]) -> list[tuple[list[Block], np.ndarray]]:
     """For each page its blocks, and the probability that each belongs to the article."""
-    read = [read_blocks(html) for html in pages]
-    lengths = np.array([len(blocks) for blocks in read], np.int64)
-    every_block = [block for blocks in read for block in blocks]
-    likely = labeller.probabilities(block_vectors(every_block), lengths) if every_block else np.empty(0)
-    return list(zip(read, np.split(likely, np.cumsum(lengths))[:-1], strict=True))
+    read = [read_page(html) for html in pages]
+    sequences = describe_pages(read)
+    likely = np.split(labeller.probabilities(sequences), np.cumsum(sequences.lengths))[:-1]
+    return [(page.blocks, each) for page, each in zip(read, likely, strict=True)]
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLSTM) -> DataFrame:

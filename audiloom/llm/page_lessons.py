@@ -1,120 +1,278 @@
-"""Training examples for the block labeller, from pages that nobody has labelled.
+"""Training pages for the block labeller, whose labels are known because the pages are built here.
 
-A page that marks up its article labels its own blocks. So that the network does not learn one site's template,
-the words of each page are also set in other layouts, and some examples have their telling markup erased. On
-those it has only words, links, lengths and the surrounding blocks to go by.
+Words from real pages are set in random layouts. The markup ranges from helpful to useless to misleading: a part may
+have a telling tag or name, or a random one, and wrappers around the article are named after things that it is not.
+No rule ever reads the markup to label a block, so the network has no rule's mistakes to copy.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from html import escape
 from random import Random
+from string import ascii_lowercase
+from typing import NamedTuple
 
-from audiloom.llm.html_blocks import CONTENT_STEPS, FURNITURE_STEPS, STEP, Block, read_blocks
+from audiloom.llm.html_blocks import Page, read_page
 
-Lesson = tuple[list[Block], list[bool]]
+# Put into every text of the article. It is not part of any word, so the network cannot see it.
+ARTICLE_MARK = "\x01"
 
-# Common ways to write the parts of a page. Each field is filled with words of the page being laid out anew.
-_BEFORE = (
-    "<nav><ul>{items}</ul></nav>",
-    "<div class=menu>{links}</div>",
-    "<header><h1>{phrase}</h1><p>{sentence}</p></header>",
-    "<header><div>{link}</div><nav>{links}</nav></header>",
-    "<header>{sentence}</header>",
-    "<div class=notice><p>{prose} {link}</p><button>{phrase}</button></div>",
-    "<div class=notice>{sentence}</div>",
-)
-_ANYWHERE = (
-    "<div class=ad>{sentence}</div>",
-    "<div class=ad><p>{prose}</p></div>",
-    "<aside><h3>{phrase}</h3><ul>{items}</ul></aside>",
-    "<aside><p>{prose}</p></aside>",
-    "<div class=share>{links}</div>",
-    "<form><p>{sentence}</p><label>{phrase}</label><button>{phrase}</button></form>",
-)
-_AFTER = (
-    "<section class=comments><h2>{phrase}</h2><div>{link}<p>{prose}</p></div><div>{link}<p>{prose}</p></div></section>",
-    "<div class=comments><article><p>{prose}</p></article><article><p>{prose}</p></article></div>",
-    "<ol class=comments><li>{prose}</li><li><blockquote>{sentence}</blockquote><p>{prose}</p></li></ol>",
-    "<footer>{sentence}</footer>",
-    "<footer><ul>{items}</ul><p>{sentence}</p></footer>",
+# The parts of a page besides the article: their own tags, the usual words in their names, and what they hold.
+_PARTS = {
+    "menu": (
+        "nav nav menu",
+        "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar topbar",
+        ("<ul{name}>{items}</ul>", "<ul>{items}</ul>", "<ol>{items}</ol>", "{links}", "{link}", "{phrase}"),
+    ),
+    "header": (
+        "header",
+        "banner header masthead",
+        ("<h1>{phrase}</h1><p>{sentence}</p>", "<h1>{link}</h1>", "<h1>{phrase}</h1>", "{link}{menu}", "{sentence}"),
+    ),
+    "footer": (
+        "footer",
+        "contentinfo copyright foot footer legal",
+        ("{sentence}", "{phrase}", "{prose}", "{links}", "<ul>{items}</ul><p>{sentence}</p>", "<p>{sentence}</p>"),
+    ),
+    "sidebar": (
+        "aside",
+        "aside complementary recommended related share sharing side sidebar social tags widget",
+        ("{heading}<ul>{items}</ul>", "{heading}<p>{prose}</p>", "<p>{prose}</p>", "{prose}", "{links}", "{teasers}"),
+    ),
+    "notice": (
+        "dialog",
+        "alert consent cookie cookies dialog disclaimer gdpr modal notice popup",
+        ("<p>{prose} {link}</p><button>{phrase}</button>", "{sentence} {link}", "{prose}", "<p>{sentence}</p>"),
+    ),
+    "advert": (
+        "",
+        "ad ads adsense advert advertisement advertising adverts promo sponsor sponsored",
+        ("{sentence}", "{prose}", "{phrase}", "<p>{prose}</p>", "<a>{sentence}</a>", "{heading}<p>{sentence}</p>"),
+    ),
+    "form": (
+        "form",
+        "form login newsletter search signup subscribe",
+        ("<p>{sentence}</p><label>{phrase}</label><button>{phrase}</button>", "{heading}<textarea>{prose}</textarea>"),
+    ),
+    "comments": (
+        "",
+        "comment commentlist comments discussion replies reply respond",
+        ("{heading}{remarks}", "{remarks}", "{remarks}", "<p>{prose}</p>", "{prose}"),
+    ),
+}
+_CONTENT_WORDS = "article articlebody content entry main post story".split()
+_NEUTRAL_WORDS = "area block body box col container inner layout left page right row site text top wrap wrapper".split()
+_PART_WORDS = [word for _, words, _ in _PARTS.values() for word in words.split()]
+
+_BEFORE = "menu menu header header notice advert form sidebar".split()
+_WITHIN = "advert advert advert sidebar sidebar form notice menu".split()
+_AFTER = "comments comments comments sidebar sidebar advert form menu notice".split()
+_REMARKS = (
+    "<div{name}>{link}<p>{prose}</p></div>",
+    "<div{name}><div{name}>{phrase}</div><div{name}>{prose}</div></div>",
+    "<article{name}><p>{prose}</p></article>",
+    "<article{name}><header>{phrase}</header><p>{prose}</p></article>",
+    "<ol><li><blockquote>{sentence}</blockquote><p>{prose}</p></li><li>{prose}</li></ol>",
+    "<div{name}><p>{prose}</p></div>",
+    "<p>{prose}</p>",
 )
 _IN_ARTICLE = (
-    "<h2>{phrase}</h2>",
+    "{heading}",
+    "{heading}",
     "<p>{phrase}</p>",
-    "<p>{sentence} {link} {phrase}</p>",
+    "<p>{sentence} <a{misleading}>{phrase}</a> {phrase}</p>",
     "<p>{link}</p>",
-    "<ul><li>{phrase}</li><li>{sentence}</li><li>{link}</li></ul>",
-    "<table><tr><th>{phrase}<th>{phrase}<tr><td>{phrase}<td>{sentence}</table>",
-    "<blockquote><p>{prose}</p></blockquote>",
+    "<ul{name}><li>{phrase}</li><li>{sentence}</li><li>{link}</li></ul>",
+    "<ol><li><p>{sentence}</p></li><li>{prose}</li></ol>",
+    "<dl><dt>{phrase}<dd>{sentence}</dl>",
+    "<table{name}><caption>{phrase}</caption><tr><th>{phrase}<th>{phrase}<tr><td>{phrase}<td>{sentence}</table>",
+    "<blockquote{name}><p>{prose}</p></blockquote>",
+    "<blockquote>{sentence}</blockquote>",
     "<pre>{sentence}</pre>",
-    "<figure><figcaption>{sentence}</figcaption></figure>",
-    "<section><h3>{phrase}</h3><p>{prose}</p></section>",
-    "<div>{prose}</div>",
+    "<details><summary>{phrase}</summary><p>{prose}</p></details>",
+    "<figure{name}><figcaption>{sentence}</figcaption></figure>",
+    "<section{anchor}>{heading}<p>{prose}</p></section>",
+    "<section{anchor}>{heading}<p>{prose}</p><p>{sentence}</p></section>",
+    "<section{anchor}><p>{prose}</p></section>",
+    "<h2{anchor}>{phrase}</h2>",
+    "<div{name}>{prose}</div>",
+    "<div{name}><p>{prose}</p></div>",
     "{prose}",
 )
-_ARTICLES = (
-    "<article>{}</article>",
-    "<main>{}</main>",
-    "<main><article>{}</article></main>",
-    "<div class=post>{}</div>",
-    "<div id=content>{}</div>",
+_TITLES = (
+    "",
+    "<h1{name}>{phrase}</h1>",
+    "<h1>{sentence}</h1>",
+    "<h1{name}>{sentence}</h1>",
+    "<h2>{sentence}</h2>",
+    "<h2>{phrase}</h2>",
 )
-_PAGES = ("{}", "{}", "<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>")
+_FIELD = re.compile(r"\{(\w+)\}")
 _WORDS = {"phrase": (1, 4), "sentence": (5, 16), "prose": (8, 90)}
 
 
-def lessons(pages: Sequence[str], layouts: int, max_blocks: int, seed: int = 0) -> Iterator[Lesson]:
-    """Labelled block sequences of at most `max_blocks`: from each self-labelling page, and from `layouts` new ones."""
+class Lesson(NamedTuple):
+    """A whole page, and for each of its blocks whether it is part of the article."""
+
+    page: Page
+    labels: list[bool]
+
+
+def lessons(pages: Sequence[str], count: int, seed: int = 0) -> Iterator[Lesson]:
+    """`count` new pages, set in the words of the given ones in turn. Without any, words are made up."""
     random = Random(seed)
-    read = [blocks for blocks in map(read_blocks, pages) if blocks]
-    words = [" ".join(block.text for block in blocks).split() for blocks in read] or [["text"]]
-    relaid = [read_blocks(_Typesetter(words[number % len(words)], random).page()) for number in range(layouts)]
-    for blocks in read + relaid:
-        labels = [bool(block.path & CONTENT_STEPS) and not block.path & FURNITURE_STEPS for block in blocks]
-        if not any(labels):
-            continue
-        erased = random.choice([CONTENT_STEPS, FURNITURE_STEPS, CONTENT_STEPS | FURNITURE_STEPS])
-        for version in (blocks, [_erase(block, erased) for block in blocks]):
-            for start in range(0, len(blocks), max_blocks):
-                yield version[start : start + max_blocks], labels[start : start + max_blocks]
-
-
-def _erase(block: Block, steps: int) -> Block:
-    """The block as if the given parts of the page were plain boxes.
-
-    Furniture keeps its mark where nothing else could tell it from the article: inside a marked article, and where
-    it is running prose.
-    """
-    is_prose = block.link_share < 0.3 and block.text.count(" ") >= _WORDS["sentence"][1]
-    if not block.path & steps or block.path & ~steps & CONTENT_STEPS or (block.path & FURNITURE_STEPS and is_prose):
-        return block
-    return block._replace(path=block.path & ~steps | STEP["box"])
-
-
-class _Typesetter:
-    """Sets words in a random layout. As a mapping, it gives fresh text for each field of a template."""
+    texts = (" ".join(block.text for block in read_page(html).blocks).replace(ARTICLE_MARK, "") for html in pages)
+    sources = [words for text in texts if (words := text.split())] or [[_gibberish(random) for _ in range(999)]]
+    for number in range(count):
+        page = read_page(Typesetter(sources[number % len(sources)], random).page())
+        yield Lesson(page, [ARTICLE_MARK in block.text for block in page.blocks])
+
+
+class Typesetter:
+    """Sets words in a random layout. Each `{field}` of a template is filled by the method `_field`, or is a part."""
 
     def __init__(self, words: list[str], random: Random):
         self._words = words
         self._random = random
+        self._mark = ""
+        # A site names its parts in a known way always, sometimes or never.
+        self._telling = random.choice([0.0, 0.5, 0.9, 1.0])
+        self._nesting, self._naming = random.choice([0, 0, 1, 1, 2]), random.choice([0.0, 0.5, 0.9])
 
     def page(self) -> str:
         random = self._random
-        body = ["<p>{prose}</p>"] * random.choice([1, 1, 2, 3, 5, 8]) + random.sample(_IN_ARTICLE, random.randint(0, 3))
-        body += random.sample(_BEFORE + _ANYWHERE + _AFTER, random.choice([0, 0, 1, 2]))
+        if self._chance(0.03):
+            return "".join(self._part(kind, True) for kind in random.choices(list(_PARTS), k=random.randint(1, 4)))
+        tag = random.choice(["article"] * 4 + ["main", "named", "named", "div", "div"])
+        # Beside an article that no tag marks, other running text has to say what it is.
+        plain = tag in ("named", "div")
+        middle = self._article(tag)
+        if tag != "main" and self._chance(0.4):
+            before = self._parts(["menu", "advert", "notice"], 1, plain)
+            middle = f"<main{self._wrapper_name()}>{before}{middle}{self._parts(_AFTER, 2, plain)}</main>"
+        middle = self._wrapped(self._wrapped(middle) + self._parts(_AFTER, 2, plain))
+        footer = self._part("footer", plain) if self._chance(0.7) else ""
+        return self._wrapped(self._parts(_BEFORE, 4, plain) + middle + footer + self._parts(["notice"], 1, plain))
+
+    def _article(self, tag: str) -> str:
+        random = self._random
+        size = random.choice([1, 1, 2, 2, 3, 4, 6, 9]) * (8 if self._chance(0.01) else 1)
+        body = random.choices(["<p>{prose}</p>", "<p>{prose}</p>", "<p{name}>{sentence}</p>"], k=size - 1)
+        body += random.choices(_IN_ARTICLE, k=random.choice([0, 0, 1, 2, 4]))
+        body.append("<p>{phrase}</p>" if tag == "article" and self._chance(0.15) else "<p>{prose}</p>")
+        if self._chance(0.1):
+            body = [part.replace("<p>{prose}</p>", "{prose}<br><br>") for part in body]
+        title = random.choice(_TITLES[1:4] if tag == "div" else _TITLES)
+        if title and tag != "div" and self._chance(0.3):
+            lead = random.choice(["", "<p>{sentence}</p>"])
+            box = random.choice(["header", "header", "div"])
+            named = random.choice(["", f' class="{random.choice(_CONTENT_WORDS)}-header"'])
+            title = f"<{box}{named}>{title}{lead}</{box}>"
+
+        self._mark = ARTICLE_MARK
+        title, body = self._fill(title), list(map(self._fill, body))
+        self._mark = ""
+        body += [self._part(kind, True, inside=True) for kind in random.choices(_WITHIN, k=random.choice([0, 0, 1, 3]))]
         random.shuffle(body)
-        title = random.choice(["", "<h1>{phrase}</h1>", "<h1>{sentence}</h1>"])
-        before = random.sample(_BEFORE + _ANYWHERE, random.randint(0, 3))
-        after = random.sample(_ANYWHERE + _AFTER, random.randint(0, 3))
-        parts = [*before, random.choice(_ARTICLES).format(title + "".join(body)), *after]
-        return random.choice(_PAGES).format("".join(parts)).format_map(self)
-
-    def __getitem__(self, field: str) -> str:
-        if field == "link":
-            return f"<a>{self['phrase']}</a>"
-        if field in ("links", "items"):
-            entry = "{link} " if field == "links" else "<li>{link}</li>"
-            return (entry * self._random.randint(2, 6)).format_map(self)
-        length = self._random.randint(*_WORDS[field])
-        start = self._random.randrange(len(self._words))
-        return escape(" ".join(self._words[(start + offset) % len(self._words)] for offset in range(length)))
+        text = "".join(body)
+        if self._chance(0.3):
+            text = f"<div{self._content_name() if self._chance(self._telling) else self._name()}>{text}</div>"
+        closing = (kind for kind in ("sidebar", "footer", "comments") if self._chance(0.15))
+        text += "".join(self._part(kind, True, inside=kind != "comments") for kind in closing)
+        if tag == "named":
+            return f"<div{self._content_name()}>{title}{text}</div>"
+        return f"<{tag}{self._name() if tag == 'div' else self._wrapper_name()}>{title}{text}</{tag}>"
+
+    def _parts(self, kinds: list[str], most: int, marked: bool) -> str:
+        count = self._random.randint(0, most) if self._chance(0.8) else 0
+        return "".join(self._part(kind, marked) for kind in self._random.choices(kinds, k=count))
+
+    def _part(self, kind: str, marked: bool = False, inside: bool = False) -> str:
+        """One part. If `marked`, its tag, its name or its many links say what it is; else that depends on the site."""
+        random, (tags, words, contents) = self._random, _PARTS[kind]
+        template = random.choice(contents)
+        content = self._fill(template)
+        if self._chance(0.15):
+            content = f"<div{self._name()}>{content}</div>"
+        elif not template.startswith(("<", "{heading", "{remarks", "{teasers", "{link}{")) and self._chance(0.05):
+            return f"<div><span{self._named(random.choice(words.split()))}>{content}</span></div>"
+        own_tag = tags and self._chance(0.15 if kind == "notice" else 0.5)
+        tag = random.choice(tags.split() if own_tag else ["div"] * 4 + ["section"] * (not inside))
+        marked = marked and (inside or not template.endswith(("{links}", "{items}</ul>")))
+        tells = self._chance(self._telling / 2) if own_tag else marked or self._chance(self._telling)
+        name = self._named(random.choice(words.split())) if tells else self._name()
+        return f"<{tag}{name}>{content}</{tag}>"
+
+    def _wrapped(self, content: str) -> str:
+        for _ in range(self._random.randint(0, self._nesting)):
+            tags = self._random.choice(["div"] * 7 + ["section", "form", "form", "center", "table tr td"]).split()
+            for tag in reversed(tags):
+                content = f"<{tag}{self._wrapper_name()}>{content}</{tag}>"
+        return content
+
+    def _fill(self, template: str) -> str:
+        def filled(match: re.Match) -> str:
+            if match[1] in _WORDS:
+                return self._text(*_WORDS[match[1]])
+            return self._part(match[1]) if match[1] in _PARTS else getattr(self, f"_{match[1]}")()
+
+        return _FIELD.sub(filled, template)
+
+    def _text(self, fewest: int, most: int) -> str:
+        start, length = self._random.randrange(len(self._words)), round(self._random.triangular(fewest, most, fewest))
+        return self._mark + escape(" ".join(self._words[(start + step) % len(self._words)] for step in range(length)))
+
+    def _heading(self) -> str:
+        level = self._random.choice("2223346")
+        return self._fill(f"<h{level}>{{phrase}}</h{level}>")
+
+    def _link(self) -> str:
+        return self._fill("<a>{phrase}</a>")
+
+    def _links(self) -> str:
+        return self._fill("{link} " * self._random.randint(2, 6))
+
+    def _items(self) -> str:
+        return self._fill("<li>{link}</li>" * self._random.randint(1, 6))
+
+    def _teasers(self) -> str:
+        return self._fill("<article><h3>{link}</h3><p>{sentence}</p></article>" * self._random.randint(1, 3))
+
+    def _remarks(self) -> str:
+        return self._fill(self._random.choice(_REMARKS) * self._random.choice([1, 1, 2, 3, 6]))
+
+    def _name(self) -> str:
+        """No name, or one that says nothing."""
+        word = self._random.choice([_gibberish(self._random), self._random.choice(_NEUTRAL_WORDS)])
+        return self._named(word) if self._chance(self._naming) else ""
+
+    def _content_name(self) -> str:
+        name = "-".join(self._random.sample(_CONTENT_WORDS, self._random.randint(1, 2)))
+        return self._named(name) if self._chance(0.3) else f' class="{name}"'
+
+    def _misleading(self) -> str:
+        """A name such as `sidebar-right`, which mentions a part of the page, on an element that is no such part."""
+        random = self._random
+        other = random.choice([_gibberish(random), random.choice(_NEUTRAL_WORDS), random.choice(_CONTENT_WORDS)])
+        return self._named("-".join(random.sample([random.choice(_PART_WORDS), other], 2)))
+
+    def _wrapper_name(self) -> str:
+        return self._random.choice([self._name, self._name, self._misleading, self._misleading, self._content_name])()
+
+    def _anchor(self) -> str:
+        """The id of a section, from the words of its heading, which may be any."""
+        words = [_gibberish(self._random), self._random.choice([*_PART_WORDS, *_NEUTRAL_WORDS])]
+        return f' id="{"-".join(self._random.sample(words, 2))}"' if self._chance(0.8) else ""
+
+    def _named(self, word: str) -> str:
+        random = self._random
+        other = random.choice([_gibberish(random), random.choice(_NEUTRAL_WORDS * 2 + _CONTENT_WORDS)])
+        name = random.choice([word, word, f"{word}-{other}", f"{other}_{word}", f"{word} {_gibberish(random)}"])
+        return f' {random.choice(["class", "class", "id"])}="{name}"'
+
+    def _chance(self, probability: float) -> bool:
+        return self._random.random() < probability
+
+
+def _gibberish(random: Random) -> str:
+    return "".join(random.choices(ascii_lowercase, k=random.randint(5, 9)))

@@ -1,29 +1,53 @@
 import html
 import re
+from dataclasses import replace
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from audiloom.llm.html_blocks import read_blocks
-from audiloom.llm.lstm import BiLSTM, Training, fit_lstm
-from audiloom.llm.main_text import article_blocks, extract_main_text, fit_block_labeller, fit_labeller_on
+from audiloom.llm.html_blocks import read_page
+from audiloom.llm.lstm import BiLSTM, Sequences, Training, fit_lstm
+from audiloom.llm.main_text import LAYOUTS, article_blocks, extract_main_text, fit_block_labeller, fit_labeller_on
+from audiloom.llm.page_lessons import lessons
 from audiloom.llm.queries import page_texts
+from audiloom.llm.tag_paths import describe_pages
 from audiloom.sources.literals import literal_table
 from tests.llm.corpora import prose
 
 FIRST, SECOND, NOISE = (" ".join(prose(seed, 50).split()) for seed in range(3))
-LAYOUTS = {
+BODY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+MENU, END = "<nav><ul><li><a>Home</a><li><a>News</a></ul></nav>", "<footer>All rights reserved</footer>"
+WHOLE_PAGES = {
     "landmarks": f"""<body class="has-sidebar"><header><h1>Site</h1></header><div role=alert>{NOISE}</div>
         <main><article><h1>Title</h1><p>{FIRST}<div class="adBox">{NOISE}</div><p>{SECOND}</article>
         <section id=comments><article><p>{NOISE}</article></section></main>
         <aside>{NOISE}</aside><footer>End</footer>""",
     "classes": f"""<div id=top-menu><a>Home</a></div><div class="entry-content"><h2>Title</h2>{FIRST}<br><br>{SECOND}
         <form><label>Mail</label><textarea>{NOISE}</textarea></form></div><div class="post-comments">{NOISE}</div>""",
-    "unmarked article": f"<nav><a>Home</a></nav><div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><footer>{NOISE}</footer>",
+    "unmarked article": f"<nav><a>Home</a></nav><div>{BODY}</div><footer>{NOISE}</footer>",
     "no marks": f"""<div><ul><li><a>Home</a><li><a>News</a><li><a>Shop</a></ul></div>
-        <div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><div><a>Terms</a> <a>Contact</a></div>""",
+        <div>{BODY}</div><div><a>Terms</a> <a>Contact</a></div>""",
+    "a form around everything": f"<form id=whole>{MENU}<article>{BODY}</article>{END}</form>",
+    "foreign names": f"""<div class=kopfzeile><a>Start</a> <a>Suche</a></div><div class=werbung>Buy this one now</div>
+        <div class=inhalt><article class=beitrag>{BODY}</article><div class=seitenleiste><h3>More</h3><p>{NOISE}</div>
+        </div><div class=fusszeile>All rights are reserved here</div>""",
 }
+BETWEEN_MENU_AND_FOOTER = {
+    "a wrapper named after the sidebar": f'<div class="content-sidebar-wrap"><article>{BODY}</article></div>',
+    "a layout class": f'<div class="layout sidebar-right"><article>{BODY}</article><aside>{NOISE}</aside></div>',
+    "comments open": f'<main><article class="post comments-open">{BODY}</article></main>',
+    "an anchor": f'<article><h1>Title</h1><p>{FIRST}</p><section id="side-effects"><p>{SECOND}</p></section></article>',
+    "a named link": f"<article>{BODY}</article>".replace(FIRST[9:30], f"<a class=related-link>{FIRST[9:30]}</a>"),
+    "a title in a header": f"<article><header><h1>Title</h1></header><p>{FIRST}</p><p>{SECOND}</p></article>",
+    "a comment service": f'<article>{BODY}</article><div id="remark_thread"><p>{NOISE}</p></div>',
+    "foreign comments": f'<article>{BODY}</article><div class="kommentare"><p>{NOISE}</p><p>{NOISE}</p></div>',
+    "teasers": f"<article>{BODY}</article><div class=sidebar><article><h3><a>Next</a></h3><p>{NOISE}</article></div>",
+    "generated names": f'<article><h1>Title</h1><div class="css-1ad9x"><p>{FIRST}<p>{SECOND}</div></article>',
+    "very deep": "<div>" * 300 + f"<article>{BODY}</article>" + "</div>" * 300,
+}
+PAGES = WHOLE_PAGES | {name: MENU + middle + END for name, middle in BETWEEN_MENU_AND_FOOTER.items()}
 
 
 def marked_article(page):
@@ -33,7 +57,7 @@ def marked_article(page):
 
 @pytest.fixture(scope="module")
 def labeller(data_root):
-    return fit_labeller_on(pq.read_table(data_root / "sf0.01/pages.parquet")["html"].to_pylist())
+    return fit_labeller_on(lessons(pq.read_table(data_root / "sf0.01/pages.parquet")["html"].to_pylist(), LAYOUTS))
 
 
 def extracted(labeller, pages):
@@ -43,6 +67,17 @@ def extracted(labeller, pages):
     ]
 
 
+@pytest.fixture
+def tiny():
+    """A small random network in double precision, with inputs and labels."""
+    random = np.random.default_rng(0)
+    spans = np.array([[5, 0, 2], [7, 1, 2], [5, 2, 6], [6, 3, 4], [9, 6, 7]])
+    inputs = Sequences(random.normal(size=(7, 3)), spans, np.array([2, 4, 0, 1]))
+    model = BiLSTM.untrained(3, np.array([5, 7, 9]), Training(embedding=3, hidden=2))
+    weights = {name: random.normal(0, 0.7, values.shape) for name, values in model.weights.items()}
+    return replace(model, weights=weights), inputs, random.integers(2, size=7)
+
+
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
@@ -51,40 +86,94 @@ def extracted(labeller, pages):
         ("<ul><li>a<ul><li>b</ul><li>c</ul></div><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ("<![odd]>a < b", ["a < b"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<b><p>a</b>b <span class=ad>c</span>d</p>", ["ab cd"]),
     ],
-    ids=range(5),
+    ids=range(6),
 )
 def test_blocks_are_read_from_broken_markup(page, texts):
-    assert [block.text for block in read_blocks(page)] == texts
+    assert [block.text for block in read_page(page).blocks] == texts
+
+
+def test_the_order_of_a_path_shows_in_its_features_and_its_depth_costs_little():
+    def features(page):
+        return describe_pages([read_page(page)]).spans[:, 0]
+
+    assert set(features("<div class=sidebar><article><p>a")) != set(features("<article><div class=sidebar><p>a"))
+    assert len(features("".join(f"<div id=level-{depth}>a" for depth in range(5000)))) < 5 * 5000
+
+
+def test_probabilities_equal_a_plain_forward_pass(tiny):
+    model, inputs, _ = tiny
+    weights, table = model.weights, dict(zip(model.features, model.weights["features"]))
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
 
+    def embed(place):
+        held = sum(table.get(feature, 0) for feature, first, end in inputs.spans if first <= place < end)
+        return np.tanh(inputs.vectors[place] @ weights["embed"] + weights["embed_bias"] + held)
 
-def test_gradients_equal_finite_differences():
-    random, lengths = np.random.default_rng(0), np.array([2, 4, 0, 1])
-    inputs, labels = random.normal(size=(7, 3)), random.integers(2, size=7)
-    small = BiLSTM.untrained(3, Training(embedding=3, hidden=2))
-    model = BiLSTM({name: values.astype(float) for name, values in small.weights.items()})
+    def read(places, way):
+        state = cell = np.zeros(2)
+        for place in places:
+            driven = embed(place) @ weights["input"][way] + state @ weights["recurrent"][way]
+            admit, keep, show, candidate = np.split(driven + weights["gate_bias"][way, 0], 4)
+            cell = logistic(admit) * np.tanh(candidate) + logistic(keep) * cell
+            state = logistic(show) * np.tanh(cell)
+        return state
+
+    summaries = [
+        np.concatenate([read(range(first, place + 1), 0), read(range(end - 1, place - 1, -1), 1), embed(place)])
+        for first, end in [(0, 2), (2, 6), (6, 7)]
+        for place in range(first, end)
+    ]
+    margins = summaries @ weights["output"] + weights["output_bias"]
+    assert model.probabilities(inputs) == pytest.approx(logistic(margins))
+
+
+def test_gradients_equal_finite_differences(tiny):
+    (model, inputs, labels), random = tiny, np.random.default_rng(1)
 
     def loss(name, shift):
-        likely = BiLSTM(model.weights | {name: model.weights[name] + shift}).probabilities(inputs, lengths)
-        return -np.log(np.where(labels, likely, 1 - likely)).mean()
+        return replace(model, weights=model.weights | {name: model.weights[name] + shift}).loss(inputs, labels)
 
-    for name, gradient in model.gradients(inputs, lengths, labels).items():
+    for name, gradient in model.gradients(inputs, labels).items():
         shift = 1e-6 * random.normal(size=gradient.shape)
         assert (loss(name, shift) - loss(name, -shift)) / 2 == pytest.approx((gradient * shift).sum(), rel=1e-4, abs=0)
 
 
 def test_context_reaches_an_element_from_both_ends():
-    random = np.random.default_rng(0)
-    sequences = [(random.random((8, 1)) < 0.08).astype(np.float32) for _ in range(400)]
-    model = fit_lstm(sequences, [np.full(8, each.max()) for each in sequences], Training(steps=150))
-    inputs = np.zeros((24, 1), np.float32)
-    inputs[[0, 23]] = 1
-    assert (model.probabilities(inputs, np.array([8, 8, 8])) > 0.5).tolist() == [True] * 8 + [False] * 8 + [True] * 8
+    def sequences(vectors):
+        return Sequences(vectors.astype(np.float32), np.empty((0, 3), np.int64), np.full(len(vectors) // 8, 8))
+
+    signals = np.random.default_rng(0).random((2000, 8, 1)) < 0.08
+    model = fit_lstm(list(map(sequences, signals)), [np.full(8, each.max(), np.float32) for each in signals])
+    likely = model.probabilities(sequences(np.isin(np.arange(24), [0, 23])[:, None]))
+    assert (likely > 0.5).tolist() == [True] * 8 + [False] * 8 + [True] * 8
+
+
+@pytest.mark.parametrize("layout", PAGES)
+def test_hand_written_layouts(labeller, layout):
+    assert extracted(labeller, [PAGES[layout]]) == [f"Title {FIRST} {SECOND}"]
+
+
+def test_the_network_beats_a_rule_over_names_on_unseen_layouts(labeller):
+    content = re.compile(r"\b(article|main|content|entry|post|story)\b")
+    furniture = re.compile(
+        r"\b(nav|menu|header|foot|aside|side|form|dialog|ads?\b|advert|promo|sponsor|comment|repl|cookie|related|shar)"
+    )
 
+    def by_rule(element):
+        path = ""
+        while element:
+            path, element = f"{path} {element.tag} {element.names}".replace("_", " "), element.parent
+        return bool(content.search(path)) and not furniture.search(path)
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_layouts_that_the_training_pages_lack(labeller, layout):
-    assert extracted(labeller, [LAYOUTS[layout]]) == [f"Title {FIRST} {SECOND}"]
+    unseen = list(lessons([prose(seed, 500) for seed in range(20)], 500, seed=Random(1).getrandbits(32)))
+    learned = [(labeller.probabilities(describe_pages([page])) >= 0.5).tolist() == labels for page, labels in unseen]
+    ruled = [[by_rule(block.element) for block in page.blocks] == labels for page, labels in unseen]
+    assert np.mean(learned) > 0.9 and np.mean(ruled) < 0.5
+    assert max(len(labels) for _, labels in unseen) > 64
 
 
 def test_unseen_sample_pages_are_extracted_exactly(labeller, data_root):
@@ -99,8 +188,8 @@ def test_odd_pages_and_empty_tables(spark, labeller):
     pages = literal_table(spark, rows, "page_id bigint, html string, text string, result string").coalesce(2)
     result = extract_main_text(pages, labeller).collect()
     assert len(result) == len(rows) and all(row.text == expected[row.html] and row.result == "kept" for row in result)
-    unschooled = fit_block_labeller(pages.limit(0), training=Training(steps=1))
-    assert extract_main_text(pages.limit(0), unschooled).collect() == []
+    assert extracted(labeller, ["", ""]) == ["", ""]
+    assert extract_main_text(pages.limit(0), fit_block_labeller(pages.limit(0), layouts=20)).collect() == []
 
 
 def test_the_query_gives_every_article(spark, data_root):
