@@ -1,139 +1,116 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text, and the text is cut where the hash is lowest. Cuts depend on nearby characters
-alone, so an insertion moves none but its neighbours, and a passage falls into the same chunks wherever it stands.
-Of all chunks with one digest only the first in the corpus is original. Long runs of the others are removed.
-Such runs stop short of a repeat's ends and can miss one of short words, so repeats are also matched word for word.
+Every passage of `min_words` holds a whole gear chunk, so only chunks whose digest occurs twice can lie in a repeat.
+These are extended to exactly the words that repeat. A chunk travels with a second digest of its surroundings: all
+the windows that it anchors. If those equal an earlier chunk's, they repeat whole. What is left are the chunks at the
+edges of repeats, and only their surroundings are read again and compared window by window.
 """
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiloom.llm.arrays import sliding
+from audiloom.llm.arrays import lists_by_owner
 from audiloom.llm.columns import blockwise, whole_text
-from audiloom.llm.joins import document_key, with_facts
+from audiloom.llm.gear_chunks import MIN_WIDTH, ChunkedTexts
+from audiloom.llm.joins import AnnotatedTexts, document_key, lookup
 from audiloom.llm.spans import replace_spans
-from audiloom.llm.word_repeats import repeated_windows
 from audiloom.sources.scratch import materialize
 
-MAX_CHUNK = 80
-MIN_SPAN = 150
 MIN_WORDS = 51
-GEAR_BITS = 16
-GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) % 2**GEAR_BITS for byte in range(256)], np.uint16)
 
-_CHUNKS = "array<struct<start: int, end: int, digest: bigint>>"
+_CHUNKS = "array<struct<start: int, end: int, digest: bigint, surroundings: bigint>>"
+_WINDOWS = "array<struct<start: int, end: int, digest: bigint>>"
+_PLACE = ["doc_id", "checksum", "start", "end"]
 
 
-def gear_hashes(code_points: np.ndarray) -> np.ndarray:
-    """After every character, the value of `hash = 2 * hash + GEAR[its low byte]` in 16 bits.
+def chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, checksum, start, end, digest, surroundings) per chunk. The span is that of its surroundings."""
+    if min_words < MIN_WIDTH:
+        raise ValueError(f"a repeat needs at least {MIN_WIDTH} words")
+    return _listed(docs, blockwise(partial(_chunks_of, min_words), _CHUNKS)(whole_text()))
 
-    Doubling pushes a character out after 16 steps, so four shifted additions give all values at once.
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every row with repeats cut from its `text`, and with `removed_spans` and their length, `removed_chars`.
+
+    A passage stays where it first occurs, by `doc_id` (null first) and position. Elsewhere, later in the same text
+    too, it goes whole if it has `min_words` words, and nothing else goes. Words lie between ASCII white space, whose
+    kind and amount do not matter; in scripts without spaces every character is one. Digests have 64 bits.
+    Rows with equal id and text are one document and get the same result; different texts under one id are different
+    documents. Null and empty texts stay as they are. The texts are shuffled at most once.
+    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
-    hashes = GEAR.take(code_points.astype(np.uint8))
-    for reach in (1, 2, 4, 8):
-        hashes[reach:] += hashes[:-reach] << reach
-    return hashes
+    texts = AnnotatedTexts(docs)
+    duplicates = materialize(_sharing_a_digest(materialize(chunks(docs, min_words), "chunks")), "duplicate-chunks")
+    variants = materialize(_firsts(duplicates, "digest", "surroundings"), "chunk-variants")
+
+    marked, edges = texts.with_facts(_sharing_a_digest(variants).groupBy(_document()).agg(F.collect_list("start")))
+    opened = blockwise(partial(_windows_around, min_words), _WINDOWS)(whole_text(), F.col(edges))
+    windows = materialize(_listed(marked.where(F.col(edges).isNotNull()), opened), "edge-windows")
+
+    repeats = _without(duplicates, variants).unionByName(_without(windows, _firsts(windows, "digest")))
+    marked, spans = texts.with_facts(_merged(repeats))
+    removed = F.coalesce(F.col(spans), F.array())
+    length = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    shortened = replace_spans(marked, F.col(spans))
+    return shortened.withColumns({"removed_spans": removed, "removed_chars": length}).drop(spans)
 
 
-def chunk_bounds(text: str, max_chunk: int = MAX_CHUNK) -> list[int]:
-    """Where the chunks of a text start, followed by its length. Chunks average half of `max_chunk` characters.
+def _document() -> Column:
+    return F.struct("doc_id", "checksum").alias("document")
 
-    Every stretch of `max_chunk` places is cut at its lowest hash, after white space if it has any. Unlike a test
-    for zero bits, this needs no forced cuts to bound a chunk, and those are what an insertion would shift.
-    """
-    if len(text) <= max_chunk:
-        return [0, len(text)] if text else [0]
-    code_points = np.frombuffer(text.encode("utf-32-le"), np.uint32)[:-1]
-    cost = gear_hashes(code_points) | (code_points > 32).astype(np.int32) << GEAR_BITS
-    margin = np.zeros(max_chunk - 1, np.int32)
-    lowest = np.concatenate([margin, sliding(np.minimum, cost, max_chunk), margin])
-    cuts = np.flatnonzero(cost == sliding(np.maximum, lowest, max_chunk))
-    return [0, *(_thin_ties(cuts, cost[cuts], max_chunk // 2) + 1).tolist(), len(text)]
 
+def _listed(docs: DataFrame, stretches: Column) -> DataFrame:
+    return docs.select(document_key().alias("document"), stretches.alias("all")).select("document.*", F.inline("all"))
 
-def chunks(docs: DataFrame, max_chunk: int = MAX_CHUNK) -> DataFrame:
-    """(doc_id, checksum, start, end, digest) for every chunk of every text."""
-    cut = blockwise(partial(_cut_texts, max_chunk), _CHUNKS)(whole_text())
-    return docs.select(document_key().alias("document"), cut.alias("chunks")).select("document.*", F.inline("chunks"))
 
+def _sharing_a_digest(stretches: DataFrame) -> DataFrame:
+    shared = stretches.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    return lookup(stretches, shared, ["digest"], F.struct(*_PLACE), "inner")
 
-def repeated_runs(docs: DataFrame, max_chunk: int = MAX_CHUNK, min_span: int = MIN_SPAN) -> DataFrame:
-    """(document, start, end): the stretches of at least `min_span` characters in which no chunk is original.
 
-    They are the gaps between a document's original chunks. Finding those takes one aggregation and no join, so a
-    passage that fills a third of the corpus sends one row per chunk from each task. A chance collision of two
-    digests removes nothing by itself while `min_span` exceeds `max_chunk`.
-    """
-    place = F.struct("doc_id", "checksum", "start", "end")
-    originals = chunks(docs, max_chunk).groupBy("digest").agg(F.min(place).alias("first")).select("first.*")
-    lengths = docs.select(document_key().alias("document"), F.length(whole_text()).alias("start"))
-    text_ends = lengths.select("document.*", "start", F.col("start").alias("end")).distinct()
-    gap_start = F.lag("end", 1, 0).over(Window.partitionBy("doc_id", "checksum").orderBy("start"))
-    gap = F.struct(gap_start.alias("start"), F.col("start").alias("end"))
-    gaps = originals.unionByName(text_ends).select("doc_id", "checksum", gap.alias("gap"))
-    long_gaps = gaps.where(F.col("gap.end") - F.col("gap.start") >= max(min_span, 1))
-    return long_gaps.select(F.struct("doc_id", "checksum").alias("document"), "gap.*")
-
-
-def repeated_spans(
-    docs: DataFrame, max_chunk: int = MAX_CHUNK, min_span: int = MIN_SPAN, min_words: int = MIN_WORDS
-) -> DataFrame:
-    """(document, spans): all repeats of at least `min_words` words and all `repeated_runs`, merged where they meet."""
-    runs = materialize(repeated_runs(docs, max_chunk, min_span), "repeated-runs")
-    found = runs.unionByName(repeated_windows(docs, min_words))
+def _firsts(stretches: DataFrame, *keys: str) -> DataFrame:
+    """The earliest place of each key. A passage that is everywhere sends just one row per key from each task."""
+    return stretches.groupBy(*keys).agg(F.min(F.struct(*_PLACE)).alias("first")).select("digest", "first.*")
+
+
+def _without(stretches: DataFrame, firsts: DataFrame) -> DataFrame:
+    stretches, firsts = (side.select(_document(), "start", "end") for side in (stretches, firsts))
+    return stretches.join(firsts, stretches.columns, "anti")
+
+
+def _merged(repeats: DataFrame) -> DataFrame:
+    """(document, spans), with overlapping spans made one."""
     in_order = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = found.withColumn("opens", F.col("start") > reached)
+    opening = repeats.distinct().withColumn("opens", F.col("start") > reached)
     numbered = opening.withColumn("number", F.count_if("opens").over(in_order))
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     merged = numbered.groupBy("document", "number").agg(span.alias("span"))
     return merged.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
-def remove_repeated_passages(
-    docs: DataFrame, max_chunk: int = MAX_CHUNK, min_span: int = MIN_SPAN, min_words: int = MIN_WORDS
-) -> DataFrame:
-    """Every row with repeats cut from its `text`, and with `removed_spans` and their length, `removed_chars`.
+def _chunks_of(width: int, texts: pa.Array) -> pa.Array:
+    cut = ChunkedTexts.of(texts, width)
+    lasts = np.append(cut.runs, len(cut.windows))[1:] - 1
+    digests = {"digest": cut.chunk_digests(), "surroundings": np.add.reduceat(cut.window_digests(), cut.runs)}
+    return _as_lists(cut, cut.runs, lasts, digests, len(texts))
 
-    A passage stays where it first occurs, by `doc_id` (null first) and position. Elsewhere, later in the same
-    text too, it goes whole if it has `min_words` words, however short they are. One of fewer words, as in a script
-    without spaces, may go but for a little at each end. That is certain from `min_span + 2 * max_chunk + 16`
-    characters on, and usual from two thirds of that. Rows with equal id and text are one document and get the
-    same result; different texts under one id are different documents. Null and empty texts stay as they are.
-    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
-    """
-    marked, spans = with_facts(docs, repeated_spans(docs, max_chunk, min_span, min_words))
-    removed = F.coalesce(F.col(spans), F.array())
-    length = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    shortened = replace_spans(marked, F.col(spans))
-    return shortened.withColumns({"removed_spans": removed, "removed_chars": length}).drop(spans)
+
+def _windows_around(width: int, texts: pa.Array, chunk_starts: pa.Array) -> pa.Array:
+    cut = ChunkedTexts.of(texts, width)
+    owners = np.repeat(np.arange(len(texts)), pc.list_value_length(chunk_starts).to_numpy())
+    places = cut.owners[cut.runs] << 32 | cut.starts[cut.windows[cut.runs]]
+    wanted = np.isin(places, owners << 32 | chunk_starts.flatten().to_numpy())
+    chosen = np.flatnonzero(np.repeat(wanted, np.diff(cut.runs, append=len(cut.windows))))
+    return _as_lists(cut, chosen, chosen, {"digest": cut.window_digests()[chosen]}, len(texts))
 
 
-def _thin_ties(cuts: np.ndarray, costs: np.ndarray, spacing: int) -> np.ndarray:
-    """Periodic text ties at every period. Of such a run keep both ends, and about one cut per `spacing` places."""
-    tied = costs[1:] == costs[:-1]
-    if not tied.any():
-        return cuts
-    tied &= np.diff(cuts) <= spacing
-    run_starts = np.maximum.accumulate(np.where(np.append(False, tied), 0, cuts))
-    laps = (cuts - run_starts) // max(spacing, 1)
-    return cuts[~(np.append(False, tied & (laps[1:] == laps[:-1])) & np.append(tied, False))]
-
-
-def _cut_texts(max_chunk: int, texts: pa.Array) -> pa.Array:
-    starts, ends, digests, offsets = [], [], [], [0]
-    for text in texts.to_pylist():
-        bounds = chunk_bounds(text, max_chunk)
-        starts += bounds[:-1]
-        ends += bounds[1:]
-        digests += [xxhash.xxh3_64_intdigest(text[start:end].encode()) for start, end in pairwise(bounds)]
-        offsets.append(len(starts))
-    fields = [np.array(starts, np.int32), np.array(ends, np.int32), np.array(digests, np.uint64).view(np.int64)]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["start", "end", "digest"]))
+def _as_lists(cut: ChunkedTexts, firsts: np.ndarray, lasts: np.ndarray, digests: dict, count: int) -> pa.Array:
+    fields = [*cut.spans(firsts, lasts), *(each.view(np.int64) for each in digests.values())]
+    return lists_by_owner(pa.StructArray.from_arrays(fields, ["start", "end", *digests]), cut.owners[firsts], count)

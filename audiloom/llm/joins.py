@@ -1,14 +1,15 @@
 """Joins that bring small facts to many rows, without piling a popular key into one task."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.llm.columns import spare_name
-from audiloom.operators.frames import broadcast_if_small, fits_broadcast
+from audiloom.operators.frames import broadcast_if_small, fits_broadcast, spread
 from audiloom.session import shuffle_partitions
-from audiloom.sources.scratch import materialize
+from audiloom.sources.scratch import materialize, scratch_path
 
 
 def document_key() -> Column:
@@ -27,7 +28,40 @@ def with_facts(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(key, document_key()).join(stored, key, "left").drop(key), fact
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+class AnnotatedTexts:
+    """Documents that are given facts several times over, and are shuffled at most once for all of them.
+
+    The first facts that are too many to broadcast have the documents stored in buckets, where later ones find them.
+    """
+
+    def __init__(self, docs: DataFrame):
+        self._key, self._fact = spare_name(docs, "document"), spare_name(docs, "fact")
+        self._docs, self._in_buckets = docs.withColumn(self._key, document_key()), False
+
+    def with_facts(self, facts: DataFrame) -> tuple[DataFrame, str]:
+        """As the function `with_facts`."""
+        stored = materialize(facts.toDF(self._key, self._fact), "document-facts")
+        is_small = fits_broadcast(stored)
+        if not is_small and not self._in_buckets:
+            self._docs, self._in_buckets = _bucketed(self._docs, self._key), True
+        # A hash join leaves the texts unsorted, so they are not spilled either.
+        side = stored.hint("broadcast" if is_small else "shuffle_hash")
+        return self._docs.join(side, self._key, "left").drop(self._key), self._fact
+
+
+def _bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """A scratch table that Spark knows to be hashed by `key`. Its entry in the catalog is needed only to open it."""
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = spread(rows, key).write.format("parquet").bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, path=scratch_path(spark, "bucketed-documents"))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str
+) -> DataFrame:
     """Join `rows` to a table of any size that has one row per key, as an inner or left join.
 
     The rows of a key are dealt over all tasks by the column `spread_by`. A row of the table is copied only to
@@ -40,7 +74,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     return salted.join(answers, [*keys, salt], how).drop(salt)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str) -> DataFrame:
     """As `salted_lookup`, for a table that is often small: it is measured, and broadcast if it fits."""
     table = materialize(table, "lookup")
     if fits_broadcast(table):

@@ -1,30 +1,28 @@
 import re
-from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from audiloom.llm.chunk_dedup import GEAR, MAX_CHUNK, MIN_SPAN, chunk_bounds, gear_hashes, remove_repeated_passages
+from audiloom.llm.chunk_dedup import remove_repeated_passages
+from audiloom.llm.gear_chunks import SHIFT, ChunkedTexts, gear_hashes
+from audiloom.llm.queries import deduplicated_passages
+from audiloom.llm.tables import read_table
+from audiloom.sources.scratch import materialize
+from tests.builders import plan_of
 from tests.llm.corpora import collected, documents, prose, with_odd_rows
 
 
-def pieces(text):
-    return [text[start:end] for start, end in pairwise(chunk_bounds(text))]
+def chunked(text):
+    return ChunkedTexts.of(pa.array([text]), 51)
 
 
-def one_by_one(texts, min_span=MIN_SPAN):
-    """Each text without its long runs of chunks, and all its stretches of 51 words, that were seen before."""
+def one_by_one(texts):
+    """Each text without all its stretches of 51 words that were seen before."""
     seen = set()
     for text in texts:
-        cut, run = set(), 0
-        for start, end in pairwise(chunk_bounds(text)):
-            if text[start:end] not in seen:
-                run = end
-            elif end - run >= min_span:
-                cut.update(range(run, end))
-            seen.add(text[start:end])
-        words = list(re.finditer(r"\S+", text, re.ASCII))
+        cut, words = set(), list(re.finditer(r"[⺀-鿿]|[^\s⺀-鿿]+", text, re.ASCII))
         for first in range(len(words) - 50):
             stretch = tuple(word[0] for word in words[first : first + 51])
             if stretch in seen:
@@ -39,30 +37,36 @@ def short_words(seed, words, length):
     return " ".join("".join(random.choices("abcdefghijklmnoé漢😀", k=size + (at < longer))) for at in range(words))
 
 
-def shortened(spark, texts, **limits):
-    rows = collected(remove_repeated_passages(documents(spark, list(enumerate(texts))), **limits))
+def unspaced(seed, characters):
+    return "".join(map(chr, Random(seed).choices(range(0x4E00, 0x4F00), k=characters)))
+
+
+def shortened(spark, texts):
+    rows = collected(remove_repeated_passages(documents(spark, list(enumerate(texts)))))
     return sorted(rows, key=lambda row: row.doc_id)
 
 
 def test_the_hashes_are_those_of_a_rolling_loop():
-    code_points, value, rolled = [ord(character) for character in prose(1) + "漢😀"], 0, []
-    for code_point in code_points:
-        value = (2 * value + int(GEAR[code_point % 256])) % 2**16
+    gears, value, rolled = np.random.default_rng(0).integers(2**64, size=100, dtype=np.uint64), 0, []
+    for gear in gears.tolist():
+        value = ((value << SHIFT) + gear) % 2**64
         rolled.append(value)
-    assert gear_hashes(np.array(code_points)).tolist() == rolled
+    assert gear_hashes(gears).tolist() == rolled
 
 
-@pytest.mark.parametrize("unit", [prose(2, 2000), prose(3, 2000).replace(" ", ""), "a", "the "], ids=range(4))
-def test_chunks_rebuild_the_text_and_are_neither_huge_nor_all_tiny(unit):
-    text = (unit * 9000)[:9000]
-    assert "".join(pieces(text)) == text
-    assert max(map(len, pieces(text))) <= MAX_CHUNK
-    assert len(text) / len(pieces(text)) > MAX_CHUNK / 4
+@pytest.mark.parametrize("text", [prose(2, 2000), unspaced(0, 2000)], ids=["spaced", "unspaced"])
+def test_chunks_follow_each_other_and_every_window_holds_its_anchor(text):
+    cut = chunked(text)
+    firsts, ends = np.repeat(cut.chunks, np.diff(cut.runs, append=len(cut.windows)), axis=1)
+    assert len(cut.windows) == 1950 and np.all((cut.windows <= firsts) & (ends <= cut.windows + 51))
+    assert np.array_equal(cut.chunks[0, 1:], cut.chunks[1, :-1])
+    assert np.diff(cut.chunks, axis=0).max() <= 22 and np.diff(cut.chunks, axis=0).mean() > 9
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = prose(4, 2000)
-    assert len(set(pieces(text)) - set(pieces(text[:700] + "inserted" + text[700:]))) <= 4
+    before, after = (set(chunked(each).chunk_digests()) for each in (text, f"{text[:700]} inserted {text[700:]}"))
+    assert 0 < len(before - after) <= 4
 
 
 def test_later_occurrences_go_and_everything_else_stays(spark):
@@ -105,10 +109,38 @@ def test_repeated_words_equal_brute_force_in_spliced_and_periodic_texts(spark):
         return " ".join(random.choice(stocks)[random.randrange(100) :][: random.randrange(90)])
 
     texts = ["la " * 52] + [" ".join(excerpt() for _ in range(random.randrange(5))) for _ in range(150)]
-    rows = shortened(spark, texts, min_span=10**6)
-    assert [row.text for row in rows] == list(one_by_one(texts, min_span=10**6))
+    rows = shortened(spark, texts)
+    assert [row.text for row in rows] == list(one_by_one(texts))
     assert all(row.removed_chars == len(texts[row.doc_id]) - len(row.text) for row in rows)
 
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_characters_are_words_in_a_script_without_spaces(spark):
+    texts = [unspaced(1, 80), f"前{unspaced(1, 80)[:51]}後", f"前{unspaced(1, 80)[10:60]}後"]
+    assert [row.text for row in shortened(spark, texts)] == [texts[0], "前後", texts[2]]
+
+
+def test_without_broadcasts_the_texts_are_shuffled_only_into_their_buckets(spark, monkeypatch):
+    session, plans = spark.newSession(), []
+
+    def recording(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("audiloom.operators.frames.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("audiloom.llm.chunk_dedup.materialize", recording)
+    result = remove_repeated_passages(documents(session, [(n, f"{prose(n)} {prose('shared')}") for n in range(4)]))
+    for plan in (plans[-1], plan_of(result)):
+        assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_the_query_equals_brute_force_on_the_sample(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    texts = [row.text for row in read_table(spark, folder, "documents").orderBy("doc_id").collect()]
+    rows = sorted(deduplicated_passages(spark, folder).collect())
+    assert [row.text for row in rows] == list(one_by_one(texts))
+    assert [row.has_repeats for row in rows] == [row.text != text for row, text in zip(rows, texts)]
