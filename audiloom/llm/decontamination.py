@@ -1,7 +1,7 @@
 """Finding and removing the passages of a benchmark in training documents.
 
-Each task cuts its documents into shards and builds an FM-index over the words of each. Every window of the
-benchmark is searched backwards through that index, its occurrences are located, and they are merged into spans.
+Each task cuts its documents into shards and builds an FM-index over the words of each, once. All parts of the
+benchmark are searched backwards through that index, the occurrences are located, and they are merged into spans.
 Words are compared themselves, not by hash, and the search shuffles no document.
 """
 
@@ -12,10 +12,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.llm.arrays import lists_by_owner, ranges, utf8_bytes
+from audiloom.llm.arrays import lists_by_owner, utf8_bytes
+from audiloom.llm.benchmark_windows import FIRST_WORD, BenchmarkPart
 from audiloom.llm.columns import blockwise, spare_name, whole_text
 from audiloom.llm.fm_index import FMIndex
 from audiloom.llm.joins import document_key, with_facts
@@ -26,7 +28,7 @@ from audiloom.sources.scratch import materialize
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
 _FOUND = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids array<string>"
-_TEXT_END, _FIRST_WORD = 1, 2
+_TEXT_END = FIRST_WORD - 1
 
 
 @dataclass(frozen=True)
@@ -34,14 +36,18 @@ class OverlapRule:
     """What counts as overlap, and how much is held in memory at once.
 
     A window is `window` consecutive words of an item, or all of a shorter item. A document is contaminated if
-    windows cover at least `min_percent` of its words. A shard holds about `shard_bytes` of documents. A benchmark
-    larger than `benchmark_bytes` is searched in parts of about that size, with one pass over the documents each.
+    windows cover at least `min_percent` of its words. The other settings change the plan, never the result.
+
+    The benchmark is broadcast in parts of about `part_bytes`. One scan of the documents takes up to `benchmark_bytes`
+    of it, which a task holds in memory; anything beyond needs further scans. A shard holds a quarter as many bytes
+    as the benchmark, from `shard_bytes` to eight times that, since a larger index answers for more text at once.
     """
 
     window: int = 13
     min_percent: int = 5
     shard_bytes: int = 2 * 1024 * 1024
-    benchmark_bytes: int = 8 * 1024 * 1024
+    part_bytes: int = 8 * 1024 * 1024
+    benchmark_bytes: int = 256 * 1024 * 1024
 
 
 def find_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -69,27 +75,6 @@ def cut_overlap(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Overl
     return replace_spans(searched, F.col(found)["spans"]).drop(found)
 
 
-@dataclass(frozen=True)
-class _Windows:
-    """The windows of some items, each as a stretch of the items' joint words, with its item's place in `item_ids`."""
-
-    vocabulary: pa.Array
-    word_ids: np.ndarray
-    ends: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
-    item_ids: pa.Array
-
-    @classmethod
-    def of(cls, benchmark: pa.Table, window: int) -> "_Windows":
-        words = Words.of(benchmark["text"].combine_chunks())
-        lengths = np.minimum(words.counts, window)
-        counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
-        ends = ranges(np.cumsum(words.counts) - words.counts + lengths, counts)
-        items = np.repeat(np.arange(len(counts)), counts)
-        return cls(words.vocabulary, words.ids, ends, lengths[items], items, benchmark["item_id"].combine_chunks())
-
-
 def _contaminated(found: Column, rule: OverlapRule) -> Column:
     return (found["n_hit"] > 0) & (100 * found["n_hit"] >= rule.min_percent * found["n_words"])
 
@@ -97,21 +82,27 @@ def _contaminated(found: Column, rule: OverlapRule) -> Column:
 def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, str]:
     """The documents with a column of what was found in them, and that column's name.
 
-    The passes for further parts of a large benchmark store only their hits, which the last pass merges with its own.
+    Further scans for a huge benchmark store only their hits, which the last scan merges with its own.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / rule.benchmark_bytes)
+    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+    scans = math.ceil(size / rule.benchmark_bytes)
+    parts = scans * math.ceil(size / scans / rule.part_bytes)
+    shard_bytes = min(max(size // scans // 4, rule.shard_bytes), 8 * rule.shard_bytes)
 
-    def search(part: int, earlier_spans: Column) -> Column:
+    def shared(part: int) -> Broadcast:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        in_shard = partial(_search_shard, _Windows.of(chosen.toArrow(), rule.window))
-        return blockwise(in_shard, _FOUND, rule.shard_bytes)(whole_text(), earlier_spans)
+        return docs.sparkSession.sparkContext.broadcast(BenchmarkPart.of(chosen.toArrow(), rule.window))
+
+    def search(scan: int, earlier_spans: Column) -> Column:
+        in_shard = partial(_search_shard, [shared(part) for part in range(scan, parts, scans)])
+        return blockwise(in_shard, _FOUND, shard_bytes)(whole_text(), earlier_spans)
 
-    def stored_hits(part: int) -> DataFrame:
-        searched = docs.select(document_key().alias("document"), search(part, F.array().cast(_SPANS)).alias("found"))
+    def stored_hits(scan: int) -> DataFrame:
+        searched = docs.select(document_key().alias("document"), search(scan, F.array().cast(_SPANS)).alias("found"))
         return materialize(searched.where(F.col("found.n_hit") > 0), "overlap")
 
-    marked, earlier = _with_hits(docs, [stored_hits(part) for part in range(1, parts)])
+    marked, earlier = _with_hits(docs, [stored_hits(scan) for scan in range(1, scans)])
     spans, item_ids = (F.coalesce(F.col(earlier)[name], F.array()) for name in ("spans", "item_ids"))
     found = spare_name(docs, "found")
     all_ids = F.sort_array(F.array_compact(F.array_union(F.col(found)["item_ids"], item_ids)))
@@ -128,16 +119,15 @@ def _with_hits(docs: DataFrame, hits: list[DataFrame]) -> tuple[DataFrame, str]:
     return with_facts(docs, union_all(hits).groupBy("document").agg(F.struct(*united)))
 
 
-def _search_shard(windows: _Windows, texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
+def _search_shard(parts: list[Broadcast], texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
     words = Words.of(texts)
     owners, text_ends = words.owners(), np.cumsum(words.counts)
-    index = FMIndex(np.insert(words.ids + _FIRST_WORD, text_ends, _TEXT_END))
-    symbols = pc.index_in(windows.vocabulary, words.vocabulary).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
-    rows, counts = index.search(symbols[windows.word_ids], windows.ends, windows.lengths)
+    index = FMIndex(np.insert(words.ids + FIRST_WORD, text_ends, _TEXT_END))
+    occurring = [part.value.search(index, words.vocabulary) for part in parts]
+    item_ids = pa.concat_arrays([each.item_ids for each in occurring]).dictionary_encode(null_encoding="encode")
 
     # Equal windows are one phrase, which is located once.
-    occurring = np.flatnonzero(counts)
-    phrases, phrase_of = np.unique(np.stack([rows, counts, windows.lengths])[:, occurring], axis=1, return_inverse=True)
+    phrases, phrase_of = np.unique(np.hstack([each[:3] for each in occurring]), axis=1, return_inverse=True)
     rows, counts, lengths = phrases
     positions = index.locate(rows, counts)
     starts = positions - np.searchsorted(text_ends + np.arange(len(texts)), positions)
@@ -151,14 +141,14 @@ def _search_shard(windows: _Windows, texts: pa.Array, earlier_spans: pa.Array) -
     spans = pa.StructArray.from_arrays([*bounds, first - first_words[holders], sizes], earlier.type.names)
 
     in_texts = pa.table({"phrase": np.repeat(np.arange(len(rows)), counts), "text": owners[starts]})
-    in_items = pa.table({"phrase": phrase_of.ravel(), "item": windows.items[occurring]})
+    in_items = pa.table({"phrase": phrase_of.ravel(), "item": item_ids.indices})
     shared = _distinct(_distinct(in_texts).join(_distinct(in_items), "phrase", use_threads=False).drop("phrase"))
     shared = shared.sort_by("text")
     fields = {
         "n_words": words.counts,
         "n_hit": np.bincount(holders, sizes, len(texts)).astype(np.int64),
         "spans": lists_by_owner(spans, holders, len(texts)),
-        "item_ids": lists_by_owner(windows.item_ids.take(shared["item"].to_numpy()), shared["text"], len(texts)),
+        "item_ids": lists_by_owner(item_ids.dictionary.take(shared["item"].to_numpy()), shared["text"], len(texts)),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -79,23 +79,32 @@ class FMIndex:
         symbols = np.append(symbols, 0).astype(np.int32)
         suffixes = suffix_array(symbols)
         sampled = suffixes % sample_rate == 0
-        self._size, self._largest = len(symbols), symbols.max()
+        self._first_rows = np.append(0, np.cumsum(np.bincount(symbols)))
         self._preceding = WaveletTree(symbols[suffixes - 1])
         self._sampled = RankedBits(sampled)
         self._samples = suffixes[sampled]
 
-    def search(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search for the phrases `symbols[end - length : end]`: each one's first row and its count."""
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self._size)
-        active = np.arange(len(ends))
-        for step in range(lengths.max(initial=0)):
-            active = active[(lengths[active] > step) & (low[active] < high[active])]
-            wanted = symbols[ends[active] - 1 - step]
-            occurs = (wanted > 0) & (wanted <= self._largest)
-            high[active[~occurs]] = low[active[~occurs]]
-            active, wanted = active[occurs], wanted[occurs]
-            low[active], high[active] = self._preceding.sorted_rank(np.stack([low[active], high[active]]), wanted)
-        return low, high - low
+    def search(self, symbols: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Backward search for the phrases `symbols[end - length : end]`.
+
+        Gives three rows: each phrase's first row in the index, its count, and how many of its last symbols occur.
+        """
+        found, active = np.zeros((3, len(ends)), np.int64), np.flatnonzero(lengths)
+        for step in range(1, lengths.max(initial=0) + 1):
+            wanted = symbols[ends[active] - step]
+            known = (wanted > 0) & (wanted < len(self._first_rows) - 1)
+            active, wanted = active[known], wanted[known]
+            if not len(active):
+                break
+            if step == 1:
+                bounds = self._first_rows[np.stack([wanted, wanted + 1])]
+            else:
+                bounds = self._preceding.sorted_rank(bounds[:, known], wanted)
+            occurs, is_whole = bounds[0] < bounds[1], lengths[active] == step
+            found[2, active[occurs]] = step
+            found[:2, active[is_whole]] = bounds[0, is_whole], (bounds[1] - bounds[0])[is_whole]
+            active, bounds = active[occurs & ~is_whole], bounds[:, occurs & ~is_whole]
+        return found
 
     def locate(self, first_rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The positions of all occurrences, phrase after phrase. Each is walked back to a sampled suffix."""

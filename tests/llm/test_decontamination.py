@@ -3,13 +3,17 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from audiloom.llm.benchmark_windows import FIRST_WORD, BenchmarkPart
 from audiloom.llm.decontamination import OverlapRule, cut_overlap, drop_contaminated, find_overlap
 from audiloom.llm.fm_index import FMIndex, suffix_array
 from audiloom.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
+from audiloom.llm.words import Words
 from audiloom.sources.literals import literal_table
 from audiloom.sources.scratch import materialize
+from tests.builders import plan_of
 from tests.llm.corpora import assert_equals_statement, collected, documents, prose, with_odd_rows
 
 
@@ -47,10 +51,31 @@ def test_the_index_finds_what_a_scan_finds(alphabet):
     for phrase in [*present, [alphabet + 1], [0]]:
         length = np.array([len(phrase)])
         expected = [start for start in range(300) if symbols[start : start + len(phrase)] == phrase]
-        assert sorted(index.locate(*index.search(np.array(phrase), length, length))) == expected
+        assert sorted(index.locate(*index.search(np.array(phrase), length, length)[:2])) == expected
 
 
-@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(shard_bytes=700, benchmark_bytes=500)])
+@pytest.mark.parametrize("vocabulary", [2, 6, 5000])
+def test_skipping_finds_the_windows_of_a_full_search_with_far_fewer_probes(vocabulary, monkeypatch):
+    random = Random(vocabulary)
+    shard = [f"w{random.randrange(vocabulary)}" for _ in range(20_000)]
+
+    def item():
+        copied = shard[random.randrange(19_000) :][: random.choice([0, 0, 0, 11, 12, 13, 14, 30])]
+        before, after = (random.choices(shard, k=random.randrange(least, 150)) for least in (0, 13))
+        return before + copied + after
+
+    items, present = [item() for _ in range(200)], {tuple(shard[start : start + 13]) for start in range(len(shard))}
+    windows = [(number, tuple(each[at : at + 13])) for number, each in enumerate(items) for at in range(len(each) - 12)]
+    words, probes = Words.of(pa.array([" ".join(shard)])), []
+    index = FMIndex(words.ids + FIRST_WORD)
+    monkeypatch.setattr(index, "search", lambda *given: probes.append(len(given[1])) or FMIndex.search(index, *given))
+    part = BenchmarkPart.of(pa.table({"item_id": range(200), "text": list(map(" ".join, items))}), 13)
+    found = part.search(index, words.vocabulary).item_ids.to_pylist()
+    assert sorted(found) == [number for number, window in windows if window in present]
+    assert sum(probes) <= len(windows) * {2: 1, 6: 0.3, 5000: 0.15}[vocabulary]
+
+
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(shard_bytes=700, part_bytes=200, benchmark_bytes=500)])
 def test_overlap_equals_brute_force(spark, rule):
     long, other = prose("item", 30), prose("other", 20)
     items = [(10, long), (9, long), (9, long), (2, other), (3, "Two, WORDS"), (4, ""), (5, None), (None, "one")]
@@ -80,6 +105,15 @@ def test_a_benchmark_in_parts_stores_its_hits_and_no_copy_of_the_corpus(spark, m
     assert stored and all(hits.columns == ["document", "found"] and hits.count() <= 2 for hits in stored)
 
 
+def test_all_parts_of_a_benchmark_share_one_scan_and_one_index(spark, monkeypatch):
+    monkeypatch.delattr("audiloom.llm.decontamination.materialize")
+    items = benchmark_of(spark, [(number, prose(number, 20)) for number in range(6)])
+    docs = documents(spark, [(1, " ".join(prose(number, 20) for number in range(6)))])
+    found = find_overlap(docs, items, OverlapRule(part_bytes=300))
+    assert plan_of(found).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(found)
+    assert [(row.n_hit, row.item_ids) for row in found.collect()] == [(120, list("012345"))]
+
+
 def test_spans_are_merged_and_cut_by_code_points(spark):
     docs = documents(spark, [(1, "é😀 ab: cd, ef! é ab cd"), (2, "ab cd"), (3, None), (4, "clean")])
     items = benchmark_of(spark, [(1, "ab cd"), (2, "cd ef")])
