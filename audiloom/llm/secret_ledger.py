@@ -55,9 +55,11 @@ class SecretLedger:
         Spans are (kind, start, end) in code points, ordered by start and then as the rules are listed. Keys may
         be null or repeated: every row gets the spans of its own text. A null text is the empty blob.
         Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+        A key named `blob` or `spans` comes back as `blob_` or `spans_`.
         """
         located = salted_lookup(self._catch_up(versions, keys), self._spans(), ["blob"], "site", "left")
-        places = [F.col("place")[key].alias(key) for key in keys if key not in ("blob", "spans")]
+        names = {key: spare_name(versions, key.lower()) if key.lower() in ("blob", "spans") else key for key in keys}
+        places = [F.col("place")[key].alias(name) for key, name in names.items()]
         blob = F.lower(F.hex("blob"))
         return located.select(*places, blob.alias("blob"), F.coalesce("spans", F.array()).alias("spans"))
 

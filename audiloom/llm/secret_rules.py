@@ -39,12 +39,13 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]+", hint=r"[0-9a-f]{24}", min_length=24),
 )
 
-# Beyond those: private keys in PEM form, JSON web tokens, and passwords inside URLs.
+# Beyond those: private keys in PEM form with any header lines, JSON web tokens, and passwords inside URLs.
 RULES = (
     *BASE_RULES,
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[A-Za-z-]++: [^\r\n]*+)*+"
+        r"[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----",
         hint="PRIVATE KEY-----",
     ),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", hint=r"\.eyJ"),

@@ -18,6 +18,8 @@ CASES = {
     "db://app:madeup@example.org": "url_password:9:15",
     "eyJaaaaaaaa.eyJbbbbbbbb.cccccccc": "web_token:0:32",
     "-----BEGIN PRIVATE KEY-----\nAAAA\n-----END PRIVATE KEY-----": "private_key:0:58",
+    "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nAAAA\n"
+    "-----END RSA PRIVATE KEY-----": "private_key:0:117",
 }
 
 
@@ -71,3 +73,9 @@ def test_an_empty_table_has_no_findings(spark, tmp_path):
 def test_the_query_equals_its_statement(spark, data_root):
     folder = str(data_root / "sf0.01")
     assert_equals_statement(secret_findings(spark, folder), SECRET_COUNTS_SQL, folder)
+
+
+def test_a_key_named_like_a_result_comes_back_under_another_name(spark, tmp_path):
+    versions = history(spark, [("a", 1, HEX)]).toDF("blob", "spans", "text")
+    found = SecretLedger(spark, str(tmp_path)).scan(versions, keys=("blob", "spans")).first()
+    assert (found.blob_, found.spans_, found.spans) == ("a", 1, [("hex", 0, 32)])

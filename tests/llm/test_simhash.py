@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from audiloom.llm.components import LINKS, shrink_to_stars, smallest_reachable
 from audiloom.llm.golay import fuzzy_keys, nearby_indices
 from audiloom.llm.queries import near_duplicates
-from audiloom.llm.simhash import SimHash, comparison_tiles, drop_near_duplicates, fingerprint_links
+from audiloom.llm.simhash import (
+    SimHash,
+    comparison_tiles,
+    drop_near_duplicates,
+    fingerprint_links,
+    near_duplicate_groups,
+)
 from audiloom.sources.literals import literal_table
 from tests.builders import plan_of
 from tests.llm.corpora import ODD_TEXTS, collected, documents, prose, with_odd_rows
@@ -121,3 +127,10 @@ def test_the_query_equals_brute_force(spark, data_root):
 def test_a_distance_beyond_the_guarantee_is_refused():
     with pytest.raises(ValueError, match="distance"):
         SimHash(max_distance=4)
+
+
+def test_groups_of_null_ids_repeated_rows_and_no_rows(spark):
+    rows = [(5, prose(1)), (5, prose(1)), (None, prose(1)), (7, prose(1)), (None, prose(2)), (8, None), (9, "")]
+    groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id").collect()
+    assert Counter(map(tuple, groups)) == Counter([(5, 5), (5, 5), (None, 5), (7, 5), (None, None), (8, 8), (9, 8)])
+    assert near_duplicate_groups(documents(spark, [])).collect() == []
