@@ -37,6 +37,12 @@ class SparseMatrix:
         rows = (np.cumsum(wanted) - 1)[self.rows[kept]]
         return SparseMatrix(rows, self.columns[kept], self.values[kept], int(wanted.sum()), self.width)
 
+    def scaled(self, factors: np.ndarray) -> "SparseMatrix":
+        """The matrix with each column multiplied by its factor."""
+        values = self.values * factors[self.columns]
+        kept = values != 0
+        return SparseMatrix(self.rows[kept], self.columns[kept], values[kept], self.height, self.width)
+
     def with_column(self, values: np.ndarray) -> "SparseMatrix":
         rows = np.append(self.rows, np.arange(self.height))
         columns = np.append(self.columns, np.full(self.height, self.width))

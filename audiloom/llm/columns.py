@@ -24,6 +24,11 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def language_hash(docs: DataFrame) -> Column:
+    """A hash of `lang`. Without such a column, all rows have that of null."""
+    return F.xxhash64("lang" if "lang" in docs.columns else F.lit(None))
+
+
 def blockwise(compute: Callable, returns: str, block_bytes: int = BLOCK_BYTES) -> Callable[..., Column]:
     """A column function that hands `compute` its rows in blocks of about `block_bytes` of text.
 

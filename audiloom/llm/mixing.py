@@ -1,12 +1,12 @@
 """Sampling a corpus so that its tokens meet target shares along several dimensions at once.
 
 Tokens are summed for every combination of, say, source, language and topic. Iterative proportional fitting then
-rakes a weight for each combination: dimension after dimension, the weights are scaled until the expected tokens
-of every value meet its target. A document is drawn with the weight of its combination as its probability.
+rakes a probability for each combination, until the expected tokens of every value meet its target. A document is
+drawn with the probability of its combination.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,18 +15,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.llm.columns import blockwise, spare_name, whole_text, with_fields
-from audiloom.llm.joins import lookup, salted_lookup
+from audiloom.llm.columns import blockwise, named, spare_name, whole_text
+from audiloom.llm.joins import lookup
+from audiloom.llm.raking import Factors, Sums, log_weights, rake, sum_cells
 from audiloom.llm.samples import lot
-from audiloom.llm.words import Words
+from audiloom.llm.token_counts import TokenCounter
+from audiloom.llm.topics import TOPICS, fit_topic_model, with_topics
 from audiloom.operators.frames import union_all
 from audiloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-KEYWORD_BYTES = 6
-# A value that cannot reach its target would drive its weights to infinity.
-_MAX_WEIGHT = 1e9
+# The values of all dimensions together. Their factors are held in memory and sent to tasks; combinations have no limit.
+MAX_VALUES = 4_000_000
+
+
+class UnmetTargetsError(ValueError):
+    """A strict mixture cannot be drawn from this corpus."""
 
 
 @dataclass(frozen=True)
@@ -41,58 +46,107 @@ class Mixture:
     """The wanted sample: `budget` is its share of all tokens, and `targets` gives the shares by column.
 
     A target is a `Temperature`, or weights by value, where None stands for null and unlisted values get nothing.
-    Weights are scaled to sum to one over the values that have tokens. No document is drawn twice, so a value may
-    fall short of its target; the first column is then met as closely as it can be, and the others give way.
+    No document is drawn twice. A value with too few tokens is taken whole, and the others make up for it in
+    proportion to their weights. Where columns contradict each other, the first is met and the others give way.
 
-    Raking ends when a sweep changes no probability by more than `tolerance`, or with a warning after `max_sweeps`.
-    Up to `local_cells` combinations are raked in memory, and more by the same steps as Spark jobs.
+    What remains unmet is reported in the `Calibration`; beyond `allowed_miss` of the budget, it is also logged, or
+    refused if `strict`. Up to `local_cells` combinations are summed in memory, and more by Spark, with equal results.
     """
 
     targets: Mapping[str, Temperature | Mapping[object, float]]
     budget: float = 0.5
     seed: int = 0
     tolerance: float = 1e-6
-    max_sweeps: int = 10_000
+    allowed_miss: float = 1e-3
+    strict: bool = False
     local_cells: int = 200_000
 
     def __post_init__(self):
-        if not self.targets or not 0 < self.budget <= 1 or self.tolerance <= 0:
-            raise ValueError("a mixture needs a target, a budget in (0, 1] and a positive tolerance")
+        if not self.targets or not 0 < self.budget <= 1 or self.tolerance < 1e-12:
+            raise ValueError("a mixture needs a target, a budget in (0, 1] and a tolerance of at least 1e-12")
         listed = [target for target in self.targets.values() if not isinstance(target, Temperature)]
         if any(weight < 0 for target in listed for weight in target.values()):
             raise ValueError("target weights cannot be negative")
 
 
-def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
-    """Add `n_tokens` and `topic`, for corpora that come without them.
+@dataclass(frozen=True)
+class Calibration:
+    """The fitted `probabilities` of a mixture, as (cell, probability), and what they achieve.
 
-    Tokens are words here. The topic is a hash bucket of the text's keyword, its most repeated long word, so texts
-    that dwell on the same word share a topic. A text without long words has a null topic.
+    `shortfall` is the share of the budget that no wanted value can supply. `misplaced` is the share of it that falls
+    on other values than it should, in the column where that is largest.
     """
-    return with_fields(docs, blockwise(partial(_describe, topics), "n_tokens bigint, topic int")(whole_text()))
+
+    mixture: Mixture
+    probabilities: DataFrame
+    shortfall: float
+    misplaced: float
+
+
+def with_tokens_and_topic(docs: DataFrame, counter: TokenCounter, topics: int = TOPICS) -> DataFrame:
+    """Add `n_tokens` and a learned `topic`, each unless there is such a column. Store the result before mixing it."""
+    given = {name.lower() for name in docs.columns}
+    described = docs if "topic" in given else with_topics(docs, fit_topic_model(docs, topics))
+    tokens = blockwise(counter.count, "bigint")(whole_text())
+    return described if "n_tokens" in given else described.withColumn("n_tokens", tokens)
+
+
+def calibrate(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> Calibration:
+    """Rake the probabilities on the tokens of all rows. Null or negative tokens count as none."""
+    cells, margins = _cells_and_margins(docs, mixture, tokens)
+    values = [margin["value"].to_numpy() for margin in margins]
+    budget = mixture.budget * margins[0]["tokens"].to_numpy().sum()
+    if cells.count() <= mixture.local_cells:
+        sums = partial(sum_cells, *_placed(values, cells.toArrow().sort_by("cell")))
+    else:
+        sums = partial(_sum_in_spark, cells, values)
+    raked = rake(sums, [margin["wish"].to_numpy() for margin in margins], budget, mixture.tolerance)
+
+    shortfall = max(budget - raked.expected[0].sum(), 0) / (budget or 1)
+    misplaced = max((got - due).clip(0).sum() for got, due in zip(raked.expected, raked.targets)) / (budget or 1)
+    if max(shortfall, misplaced) > mixture.allowed_miss:
+        problem = f"{shortfall:.1%} of the budget cannot be supplied, and {misplaced:.1%} falls on the wrong values"
+        if mixture.strict:
+            raise UnmetTargetsError(problem)
+        log.warning(problem)
+    probabilities = cells.mapInArrow(partial(_probabilities, values, raked.factors), "cell bigint, probability double")
+    return Calibration(mixture, probabilities, float(shortfall), float(misplaced))
+
+
+def with_probabilities(docs: DataFrame, calibration: Calibration) -> DataFrame:
+    """Add each row's `probability`. A combination that had no tokens in the calibration is never drawn."""
+    cell, draw, rate = (spare_name(docs, name) for name in ("cell", "draw", "rate"))
+    keyed = docs.withColumns({cell: _cell(calibration.mixture), draw: _draw(calibration.mixture)})
+    rated = lookup(keyed, calibration.probabilities.toDF(cell, rate), [cell], draw, "left")
+    return rated.withColumn("probability", F.coalesce(F.col(rate), F.lit(0.0))).drop(cell, draw, rate)
+
+
+def is_drawn(mixture: Mixture) -> Column:
+    """Whether a row with a `probability` is in the sample. That depends on the seed and `doc_id` alone."""
+    return _draw(mixture) < F.col("probability")
 
 
 def mix(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> DataFrame:
-    """Add to every row its calibrated `probability`, and whether it is `selected`.
+    """Add to every row its calibrated `probability`, whether it is `selected`, and the `shortfall` and `misplaced`
+    shares of the whole calibration.
 
-    The draw depends on the seed and `doc_id` alone, so reruns agree, and rows that share an id (null too) share a
-    draw. Null is a value like any other in a target column. Null or negative tokens count as none, and a
-    combination without tokens is never drawn.
-    An empty table stays empty. Other columns pass through, but one named like a result is replaced.
+    Reruns agree, and rows that share an id (null too) share a draw. Null is a value like any other in a target
+    column. An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
-    cell, draw, rate = (spare_name(docs, name) for name in ("cell", "draw", "rate"))
-    cells = _cells_with_targets(docs, mixture, tokens)
-    rake = _rake_in_memory if cells.count() <= mixture.local_cells else _rake_in_spark
-    keyed = docs.withColumns({cell: _cell(mixture), draw: lot(F.lit(mixture.seed), "doc_id")})
-    rated = lookup(keyed, rake(cells, mixture).toDF(cell, rate), [cell], draw, "left")
-    probability = F.coalesce(F.col(rate), F.lit(0.0))
-    return rated.withColumns({"probability": probability, "selected": F.col(draw) < probability}).drop(cell, draw, rate)
+    calibration = calibrate(docs, mixture, tokens)
+    misses = {name: F.lit(round(getattr(calibration, name), 5)) for name in ("shortfall", "misplaced")}
+    return with_probabilities(docs, calibration).withColumns({"selected": is_drawn(mixture)} | misses)
+
+
+def draw_sample(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> DataFrame:
+    """The rows that `mix` selects, with their `probability` and otherwise unchanged."""
+    return with_probabilities(docs, calibrate(docs, mixture, tokens)).where(is_drawn(mixture))
 
 
 def mixture_report(mixed: DataFrame, columns: Sequence[str], tokens: str = "n_tokens") -> DataFrame:
     """For each value of each column in the result of `mix`: its available, expected and selected tokens."""
-    values = [F.struct(F.lit(name).alias("dimension"), F.col(name).cast("string").alias("value")) for name in columns]
-    rows = mixed.select(F.inline(F.array(*values)), F.col(tokens).alias("tokens"), "probability", "selected")
+    values = [F.struct(F.lit(name).alias("dimension"), named(name).cast("string").alias("value")) for name in columns]
+    rows = mixed.select(F.inline(F.array(*values)), named(tokens).alias("tokens"), "probability", "selected")
     return rows.groupBy("dimension", "value").agg(
         F.sum("tokens").alias("available"),
         F.sum(F.col("tokens") * F.col("probability")).alias("expected"),
@@ -101,29 +155,29 @@ def mixture_report(mixed: DataFrame, columns: Sequence[str], tokens: str = "n_to
 
 
 def _cell(mixture: Mixture) -> Column:
-    return F.xxhash64(*(F.xxhash64(name) for name in mixture.targets))
+    return F.xxhash64(*(F.xxhash64(named(name)) for name in mixture.targets))
 
 
-def _cells_with_targets(docs: DataFrame, mixture: Mixture, tokens: str) -> DataFrame:
-    """One row per combination: `cell`, `tokens`, and for dimension n the hashed `value_n` and its `target_n`."""
-    values = [F.col(name).alias(f"value_{n}") for n, name in enumerate(mixture.targets)]
-    total = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("tokens")
+def _draw(mixture: Mixture) -> Column:
+    return lot(F.lit(mixture.seed), "doc_id")
+
+
+def _cells_and_margins(docs: DataFrame, mixture: Mixture, tokens: str) -> tuple[DataFrame, list[pa.Table]]:
+    """Stored cells of (cell, tokens, value_0, ...), and each dimension's sorted (value, tokens, wish), all hashed."""
+    names = [f"value_{n}" for n in range(len(mixture.targets))]
+    values = [named(column).alias(name) for column, name in zip(mixture.targets, names, strict=True)]
+    total = F.sum(F.greatest(named(tokens).try_cast("double"), F.lit(0))).alias("tokens")
     cells = docs.groupBy(_cell(mixture).alias("cell"), *values).agg(total).where(F.col("tokens") > 0)
     cells = materialize(cells, "mixture-cells")
     margins = union_all(_margin(cells, n, target) for n, target in enumerate(mixture.targets.values()))
-    margins = materialize(margins, "mixture-margins")
-    scale = F.try_divide(mixture.budget * F.sum("tokens"), F.sum("wish"))
-    scales = dict(margins.groupBy("dimension").agg(scale).collect())
-    for n in range(len(values)):
-        target = (F.col("wish") * (scales.get(n) or 0.0)).alias(f"target_{n}")
-        targets = margins.where(F.col("dimension") == n).select(F.col("value").alias(f"value_{n}"), target)
-        hashed = cells.withColumn(f"value_{n}", F.xxhash64(f"value_{n}"))
-        cells = lookup(hashed, targets, [f"value_{n}"], "cell", "inner")
-    return materialize(cells, "mixture-targets")
+    if cells.count() * len(names) > MAX_VALUES and margins.count() > MAX_VALUES:
+        raise ValueError(f"shares for over {MAX_VALUES:,} values cannot be fitted; group the small ones first")
+    table = margins.toArrow().sort_by("value")
+    by_dimension = [table.filter(table["dimension"].to_numpy() == n) for n in range(len(names))]
+    return cells.withColumns({name: F.xxhash64(name) for name in names}), by_dimension
 
 
 def _margin(cells: DataFrame, dimension: int, target: Temperature | Mapping[object, float]) -> DataFrame:
-    """(dimension, value, tokens, wish) for one dimension, where wishes are target shares before scaling."""
     if isinstance(target, Temperature):
         wish = F.pow("tokens", target.exponent)
     else:
@@ -133,53 +187,29 @@ def _margin(cells: DataFrame, dimension: int, target: Temperature | Mapping[obje
     return summed.withColumn("wish", wish).withColumns({"value": F.xxhash64("value"), "dimension": F.lit(dimension)})
 
 
-def _sweeps(mixture: Mixture) -> Iterator[int]:
-    yield from range(mixture.max_sweeps)
-    log.warning("weights have not settled after %d sweeps; the targets may be at odds", mixture.max_sweeps)
-
-
-def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    table = cells.toArrow().sort_by("cell")
-    tokens = table["tokens"].to_numpy()
-    dimensions = [
-        (np.unique(table[f"value_{n}"].to_numpy(), return_inverse=True)[1], table[f"target_{n}"].to_numpy())
-        for n in reversed(range(len(mixture.targets)))
-    ]
-    weights = np.full(len(tokens), float(mixture.budget))
-    for _ in _sweeps(mixture):
-        before = np.minimum(weights, 1)
-        for values, targets in dimensions:
-            expected = np.bincount(values, tokens * np.minimum(weights, 1))[values]
-            factors = np.divide(targets, expected, out=np.zeros(len(tokens)), where=expected > 0)
-            weights = np.minimum(weights * factors, _MAX_WEIGHT)
-        if np.abs(np.minimum(weights, 1) - before).max(initial=0) <= mixture.tolerance:
-            break
-    return cells.sparkSession.createDataFrame(pa.table({"cell": table["cell"], "probability": np.minimum(weights, 1)}))
-
-
-def _rake_in_spark(cells: DataFrame, mixture: Mixture) -> DataFrame:
-    probability = F.least("weight", F.lit(1.0))
-    cells = cells.withColumn("weight", F.lit(float(mixture.budget)))
-    for _ in _sweeps(mixture):
-        cells = cells.withColumn("before", probability)
-        for n in reversed(range(len(mixture.targets))):
-            expected = cells.groupBy(f"value_{n}").agg(F.sum(F.col("tokens") * probability).alias("expected"))
-            factor = F.coalesce(F.try_divide(f"target_{n}", "expected"), F.lit(0.0))
-            scaled = salted_lookup(cells, expected, [f"value_{n}"], "cell", "inner")
-            scaled = scaled.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
-            cells = materialize(scaled.drop("expected"), "mixture-weights")
-        if cells.where(F.abs(probability - F.col("before")) > mixture.tolerance).isEmpty():
-            break
-    return cells.select("cell", probability)
-
-
-def _describe(topics: int, texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
-    long = np.flatnonzero(words.ends - words.starts >= KEYWORD_BYTES)
-    hashes = words.vocabulary_hashes()[words.ids[long]]
-    uses, counts = np.unique(words.owners()[long] << 32 | hashes, return_counts=True)
-    # The count stands above the hash, so the greatest entry is the most repeated word, with ties decided by hash.
-    keywords = np.zeros(len(texts), np.int64)
-    np.maximum.at(keywords, uses >> 32, counts << 32 | uses & 0xFFFFFFFF)
-    topic = pa.array((keywords & 0xFFFFFFFF) % topics, mask=keywords == 0)
-    return pa.StructArray.from_arrays([words.counts, topic], ["n_tokens", "topic"])
+def _placed(values: Sequence[np.ndarray], cells: pa.Table | pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each dimension the places of the cells' values among all of its `values`; and the cells' tokens."""
+    places = [np.searchsorted(known, cells[f"value_{n}"].to_numpy()) for n, known in enumerate(values)]
+    return places, cells["tokens"].to_numpy()
+
+
+def _sum_in_spark(cells: DataFrame, values: Sequence[np.ndarray], dimension: int, factors: Factors) -> Sums:
+    """`sum_cells` as one scan of the stored cells, which shuffles one row per value and batch and writes nothing."""
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = sum_cells(*_placed(values, batch), dimension, factors)
+            places = np.flatnonzero(sums.possible)
+            yield pa.record_batch([places, *(each[places] for each in sums)], ["place", *Sums._fields])
+
+    parts = cells.mapInArrow(in_batches, ", ".join(["place bigint", *(f"{name} double" for name in Sums._fields)]))
+    places, *totals = parts.groupBy("place").sum(*Sums._fields).toArrow().columns
+    return Sums(*(np.bincount(places.to_numpy(), each.to_numpy(), len(values[dimension])) for each in totals))
+
+
+def _probabilities(
+    values: Sequence[np.ndarray], factors: Factors, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        weights = log_weights(factors, _placed(values, batch)[0])
+        yield pa.record_batch([batch["cell"], np.exp(np.minimum(weights, 0))], ["cell", "probability"])

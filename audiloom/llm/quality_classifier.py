@@ -58,10 +58,11 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn the 0/1 column `label` of `labels` from the texts of at most `max_rows` labelled documents.
 
-    Executors measure the texts, and only the measurements are gathered. Copies of a text count once. Null labels
-    are ignored, as are ids that are null or stand for several texts. Without examples, everything scores 0.5.
+    Executors measure the texts, and only the measurements are gathered. Copies of a text count once, with the mean of
+    their labels. Null labels are ignored, as are ids that are null or stand for several texts. Without examples,
+    everything scores 0.5.
     """
-    sample = labelled_sample(docs, labels, [label], max_rows)
+    sample = labelled_sample(docs, labels, [label], max_rows, F.avg)
     features = blockwise(lambda texts: measure_texts(texts).tolist(), "array<double>")("text")
     rows = sample.select("doc_id", F.col("labels")[0].alias("label"), features.alias("features"))
     table = rows.toArrow().sort_by("doc_id")

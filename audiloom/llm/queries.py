@@ -19,13 +19,12 @@ from audiloom.llm.simhash import near_duplicate_groups
 from audiloom.llm.tables import read_table
 from audiloom.llm.token_counts import TokenCounter, count_tokens, tokenizer_file
 from audiloom.llm.toxicity import fit_toxicity_model, score_toxicity
-from audiloom.sources.scratch import scratch_path
+from audiloom.sources.scratch import materialize, scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 QUALITY_THRESHOLD = 0.3
-TOXICITY_KINDS = 4
 # Half of the tokens, in equal parts from all sources, with small languages and topics raised a little.
 BALANCED_MIXTURE = Mixture({"source": Temperature(0), "lang": Temperature(0.8), "topic": Temperature(0.8)}, budget=0.5)
 
@@ -87,10 +86,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely every document is to be toxic, overall and for each kind of abuse found among the labelled ones."""
+    """How likely every document is to be toxic, and to be in each category that leads up to that verdict.
+
+    The categories are two grades of severity and `n_kinds` kinds of abuse: zero if the labelled documents show none.
+    """
     docs = read_table(spark, data_dir, "documents")
-    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels"), kinds=TOXICITY_KINDS)
-    return score_toxicity(docs, model).select("doc_id", "toxic", "toxicity", "category_scores")
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels"), discover=True)
+    n_kinds = F.lit(len(model.kinds)).alias("n_kinds")
+    return score_toxicity(docs, model).select("doc_id", "toxic", "toxicity", "category_scores", n_kinds)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +140,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of entering a sample balanced by source, language and topic, and whether it did."""
-    mixed = mix(with_tokens_and_topic(read_table(spark, data_dir, "documents")), BALANCED_MIXTURE)
-    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+def balanced_sample(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's chance of entering a sample balanced by source, language and topic, and whether it did.
+
+    `shortfall` and `misplaced` are the shares of the budget that the corpus cannot supply, or not in those proportions.
+    """
+    counter = TokenCounter.prove(tokenizer_file(TOKENIZER, tokenizer_dir))
+    described = with_tokens_and_topic(read_table(spark, data_dir, "documents"), counter)
+    stored = materialize(described.select("doc_id", "source", "lang", "topic", "n_tokens"), "described-documents")
+    return mix(stored, BALANCED_MIXTURE)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

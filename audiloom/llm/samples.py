@@ -1,13 +1,13 @@
 """Bounded, repeatable samples on which models are fitted."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.llm.columns import blockwise, whole_text
+from audiloom.llm.columns import blockwise, language_hash, whole_text
 from audiloom.llm.words import Words
 from audiloom.sources.scratch import materialize
 
@@ -27,21 +27,25 @@ def bounded_sample(rows: DataFrame, draw: Column, max_rows: int) -> DataFrame:
     return rows.where(draw < share).orderBy(draw).limit(max_rows)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int) -> DataFrame:
-    """(doc_id, text, labels) for at most `max_rows` documents. `labels` lists the given columns as 0, 1 or null.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int, pool: Callable[[Column], Column] = F.max
+) -> DataFrame:
+    """(doc_id, text, labels, language) for at most `max_rows` documents. `labels` lists the given 0/1 columns.
 
-    Copies of a text are one example, with the greatest labels given. Rows without an id or without any label are
-    left out, and so is an id that stands for different texts, since its label fits only one of them.
-    The draw needs the ids alone, so the texts of the corpus are scanned once.
+    Copies of a text are one example, whose labels the aggregate `pool` combines. Rows without an id or without any
+    label are left out, and so is an id that stands for different texts, since its label fits only one of them.
+    `language` is a hash of any `lang`. The draw needs the ids alone, so the texts of the corpus are scanned once.
     """
-    marks = F.array(*(F.max((F.col(name).cast("int") > 0).cast("int")) for name in columns))
+    marks = F.array(*(pool((F.col(name).cast("int") > 0).cast("int")) for name in columns))
     known = labels.groupBy("doc_id").agg(marks.alias("labels")).where(F.exists("labels", lambda mark: mark.isNotNull()))
     usable = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labelled-ids")
-    drawn = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(usable, lot("doc_id"), max_rows)), "doc_id")
-    one_text = F.min(F.xxhash64("text")) == F.max(F.xxhash64("text"))
-    by_id = drawn.groupBy("doc_id", "labels").agg(F.min(whole_text()).alias("text"), one_text.alias("one_text"))
-    greatest = F.array(*(F.max(F.col("labels")[place]) for place in range(len(columns))))
-    return by_id.where("one_text").groupBy("text").agg(F.min("doc_id").alias("doc_id"), greatest.alias("labels"))
+    texts = docs.select("doc_id", "text", language_hash(docs).alias("language"))
+    drawn = texts.join(F.broadcast(bounded_sample(usable, lot("doc_id"), max_rows)), "doc_id")
+    one_text = (F.min(F.xxhash64("text")) == F.max(F.xxhash64("text"))).alias("one_text")
+    language = F.min("language").alias("language")
+    by_id = drawn.groupBy("doc_id", "labels").agg(F.min(whole_text()).alias("text"), one_text, language)
+    pooled = F.array(*(pool(F.col("labels")[place]) for place in range(len(columns)))).alias("labels")
+    return by_id.where("one_text").groupBy("text").agg(F.min("doc_id").alias("doc_id"), pooled, language)
 
 
 def varied_examples(sample: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ a word or a stem such as `idio*`, which also catches the inflections and compoun
 
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from audiloom.llm.abuse_kinds import discover_kinds
 from audiloom.llm.arrays import bounded_runs, lists_by_owner
 from audiloom.llm.classifier_chain import SparseMatrix, fit_chain, fit_logistic, predict_chain
 from audiloom.llm.columns import BLOCK_BYTES, blockwise, whole_text, with_fields
@@ -23,13 +24,15 @@ from audiloom.llm.words import Words
 from audiloom.sources.scratch import materialize, scratch_scope
 
 MAX_TRAINING_ROWS = 30_000
-MAX_MARKERS = 2_000
 THRESHOLD = 0.5
 MIN_MARKER_LIFT = 4.0
+# The value of the likelihood-ratio statistic that chance exceeds once in twenty times.
+MIN_MARKER_EVIDENCE = 3.84
 STEM_LENGTHS = (4, 5, 6, 7)
 
 # Quotation marks, dashes and other punctuation beyond ASCII that may cling to a word.
 _PUNCTUATION = "\u00a0¡«»¿–—‘’‚“”„…、。「」！，？"
+_KIND = "kind_"
 _DESCRIPTION = "array<struct<marker: int, surprise: double>>"
 
 
@@ -44,6 +47,11 @@ class ToxicityModel:
     categories: list[str]
     chain: list[np.ndarray]
 
+    @property
+    def kinds(self) -> list[str]:
+        """The categories that are kinds of abuse found in the training documents; possibly none."""
+        return [name for name in self.categories if name.startswith(_KIND)]
+
     def probabilities(self, texts: pa.Array) -> list[np.ndarray]:
         return predict_chain(self.chain, _features(_describe(self.markers, texts), len(self.markers)))
 
@@ -61,31 +69,33 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str] = ("toxic",),
-    kinds: int = 0,
+    discover: bool = False,
     folds: int = 3,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_markers: int = MAX_MARKERS,
 ) -> ToxicityModel:
-    """Fit a chain on at most `max_rows` labelled documents, described by at most `max_markers` words and stems.
+    """Fit a chain on at most `max_rows` labelled documents, described by every word and stem that sets them apart.
 
     `categories` are 0/1 columns of `labels` in the order of the chain, with the overall verdict last. Where the
-    labels give nothing but that verdict, `kinds` asks for so many categories to be discovered: the toxic
-    documents are grouped by the abusive words they use, and `kind_1`, `kind_2` and so on lead the chain.
+    labels give nothing but that verdict, `discover` derives categories to lead the chain, none of which follows the
+    column `lang`. `kind_1`, `kind_2` and so on are groups of abusive words that keep apart, if there are any.
+    `varied` and `dense` are the toxic documents with more different abusive words, and more of them for their length,
+    than the median toxic document of their language.
 
     A null label leaves a document out of that category's model. Copies and near copies count once, and ids that
     are null or stand for several texts are ignored. Without any toxic example, the model rejects nothing.
     """
     with scratch_scope():
         sample = varied_examples(materialize(labelled_sample(docs, labels, categories, max_rows), "toxicity-sample"))
-        markers = _marker_words(sample, max_markers)
+        markers = _marker_words(sample)
         described = blockwise(partial(_describe, markers), _DESCRIPTION)("text").alias("described")
-        fold = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold")
-        table = sample.select("doc_id", "labels", fold, described).toArrow().sort_by("doc_id")
+        fold, size = F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"), F.octet_length("text").alias("size")
+        table = sample.select("doc_id", "labels", "language", fold, size, described).toArrow().sort_by("doc_id")
     features = _features(table["described"].combine_chunks(), len(markers))
     given = table["labels"].combine_chunks().flatten().cast(pa.float64()).to_numpy(False).reshape(-1, len(categories))
-    discovered = _discover_kinds(features, given[:, -1], len(markers), kinds)
-    names = [f"kind_{number + 1}" for number in range(kinds)] + list(categories)
-    return ToxicityModel(markers, names, fit_chain(features, np.hstack([discovered, given]), table["fold"].to_numpy()))
+    derived = _derived_categories(features, list(markers), given[:, -1], table) if discover else {}
+    chained = derived | dict(zip(categories, given.T, strict=True))
+    chain = fit_chain(features, np.column_stack(list(chained.values())), table["fold"].to_numpy())
+    return ToxicityModel(markers, list(chained), chain)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -113,8 +123,8 @@ def _verdict(model: ToxicityModel, threshold: float) -> Column:
     return blockwise(judge, f"toxicity double, toxic boolean, category_scores struct<{by_category}>")(whole_text())
 
 
-def _marker_words(sample: DataFrame, limit: int) -> dict[str, float]:
-    """The words and stems that most clearly set documents of any category apart, with their rates in the others."""
+def _marker_words(sample: DataFrame) -> dict[str, float]:
+    """All words and stems that set documents of any category apart, by a G-test, with their rates in the others."""
     flagged = sample.select("text", (F.array_max("labels") == 1).alias("toxic"))
     clean_size = F.when(~F.col("toxic"), F.octet_length("text"))
     sizes = flagged.agg(F.count_if("toxic"), F.count(clean_size), F.sum(clean_size))
@@ -122,9 +132,17 @@ def _marker_words(sample: DataFrame, limit: int) -> dict[str, float]:
     tallies = flagged.mapInArrow(_tally_words, "word string, toxic bigint, clean bigint")
     totals = tallies.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     lift = F.col("toxic") / max(toxic_docs, 1) / ((F.col("clean") + 0.5) / (clean_docs + 1))
-    candidates = totals.where((F.col("toxic") > 1) & (lift >= MIN_MARKER_LIFT))
-    best = candidates.orderBy(F.desc(F.col("toxic") * F.log(lift)), "word").limit(limit)
-    return {row["word"]: MIN_MARKER_LIFT * (row["clean"] + 1) / (clean_bytes or 1) for row in best.collect()}
+    toxic, clean, sizes = F.col("toxic"), F.col("clean"), (F.lit(toxic_docs), F.lit(clean_docs))
+    evidence = 2 * (_log_likelihood(toxic, clean) + _log_likelihood(sizes[0] - toxic, sizes[1] - clean))
+    is_telling = (lift >= MIN_MARKER_LIFT) & (evidence - 2 * _log_likelihood(*sizes) >= MIN_MARKER_EVIDENCE)
+    markers = sorted(totals.where((toxic > 1) & is_telling).select("word", "clean").collect())
+    return {word: MIN_MARKER_LIFT * (uses + 1) / (clean_bytes or 1) for word, uses in markers}
+
+
+def _log_likelihood(toxic: Column, clean: Column) -> Column:
+    """Of so many toxic and clean documents, at their own rate."""
+    first, second = (F.when(count > 0, count * F.log(count / (toxic + clean))).otherwise(0) for count in (toxic, clean))
+    return first + second
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,28 +198,26 @@ def _features(described: pa.ListArray, markers: int) -> SparseMatrix:
     return used.with_column(np.ones(len(described)))
 
 
-def _discover_kinds(features: SparseMatrix, toxic: np.ndarray, markers: int, kinds: int) -> np.ndarray:
-    """0/1 labels that put each toxic row into one of `kinds` groups, by spherical k-means on its abusive words."""
+def _derived_categories(
+    features: SparseMatrix, markers: list[str], toxic: np.ndarray, rows: pa.Table
+) -> dict[str, np.ndarray]:
+    """Labels of kind and severity, from the markers to which a model of the overall verdict gives weight."""
     known, members = ~np.isnan(toxic), toxic == 1
-    labels = np.where(known[:, None], np.zeros(kinds), np.nan)
-    if not kinds or not members.any():
-        return labels
-    abusive = (fit_logistic(features.only(known), toxic[known]) > 0) & (np.arange(features.width) < markers)
-    uses = features.only(members)
-
-    def closeness(group: np.ndarray) -> np.ndarray:
-        centre = uses.column_sums(group) * abusive
-        return uses.times(centre / (np.linalg.norm(centre) or 1.0))
-
-    # Each group is founded by the users of the commonest word among the rows that no group resembles yet.
-    near = np.zeros((kinds, uses.height))
-    for kind in range(kinds):
-        unexplained = uses.column_sums(near.max(axis=0) < 0.1) * abusive
-        if unexplained.any():
-            near[kind] = closeness(uses.times(np.arange(uses.width) == unexplained.argmax()) > 0)
-    fit = -np.inf
-    while near.max(axis=0).sum() > fit:
-        fit, groups = near.max(axis=0).sum(), near.argmax(axis=0)
-        near = np.stack([closeness(groups == kind) for kind in range(kinds)])
-    labels[members] = np.eye(kinds)[near.argmax(axis=0)]
-    return labels
+    weights = fit_logistic(features.only(known), toxic[known])
+    weighty = {marker for marker, weight in zip(markers, weights) if weight > 0}
+    # The penalty puts the weight on either a word or one of its stems, but both are abusive.
+    stems = [{marker, *(f"{marker[:length]}*" for length in STEM_LENGTHS)} for marker in markers]
+    related = set().union(*(forms for forms in stems if forms & weighty))
+    is_word = np.array([not marker.endswith("*") for marker in markers] + [False])
+    uses = features.only(members).scaled(np.array([marker in related for marker in markers] + [False]))
+    uses = replace(uses, values=np.ones(len(uses.values)))
+
+    languages, sizes = (rows[name].to_numpy()[members] for name in ("language", "size"))
+    derived = {f"{_KIND}{n}": kind for n, kind in enumerate(discover_kinds(uses, is_word, languages).T, 1)}
+    words = uses.times(is_word)
+    for name, measure in {"varied": words, "dense": words / np.maximum(sizes, 1)}.items():
+        medians = {language: np.median(measure[languages == language]) for language in np.unique(languages)}
+        derived[name] = measure > np.array([medians[language] for language in languages])
+    labels = np.tile(np.where(known, 0.0, np.nan), (len(derived), 1))
+    labels[:, members] = list(derived.values())
+    return dict(zip(derived, labels, strict=True))

@@ -3,10 +3,13 @@ from dataclasses import replace
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from audiloom.llm.mixing import Mixture, Temperature, mix, mixture_report, with_tokens_and_topic
+from audiloom.llm.mixing import Mixture, Temperature, UnmetTargetsError, calibrate, mix, mixture_report
+from audiloom.llm.queries import balanced_sample, token_counts
+from audiloom.llm.topics import fit_topic_model, with_topics
 from audiloom.sources.literals import literal_table
-from tests.llm.corpora import collected, documents, with_odd_rows
+from tests.llm.corpora import collected, documents, prose, with_odd_rows
 
 
 def corpus(spark, rows):
@@ -40,20 +43,85 @@ def test_a_value_with_too_few_tokens_is_taken_whole_and_an_unlisted_one_not_at_a
     rows = [("large", 960), ("small", 10), ("unlisted", 30), ("hollow", None), ("hollow", -5)]
     docs = corpus(spark, [(number, source, "en", 0, tokens) for number, (source, tokens) in enumerate(rows)])
     mixed = sorted(mix(docs, Mixture({"source": {"large": 1, "small": 1, "hollow": 1}}, budget=0.48)).collect())
-    assert [row.probability for row in mixed] == pytest.approx([0.25, 1, 0, 0, 0])
+    assert [row.probability for row in mixed] == pytest.approx([470 / 960, 1, 0, 0, 0])
     assert [row.selected for row in mixed[1:]] == [True, False, False, False]
 
 
+def test_probabilities_equal_a_plain_raking_loop_also_where_some_reach_one(spark):
+    random = Random(3)
+    cells = {(source, lang, topic): random.randint(1, 30) ** 2 for source in "abc" for lang in "xy" for topic in (0, 1)}
+    weights, budget = dict.fromkeys(cells, 1.0), 0.6 * sum(cells.values())
+    for dimension in [0, 1, 2] * 1000:
+        expected = Counter()
+        for cell, tokens in cells.items():
+            expected[cell[dimension]] += tokens * min(weights[cell], 1)
+        for cell in cells:
+            weights[cell] *= budget / len(expected) / expected[cell[dimension]]
+    docs = corpus(spark, [(number, *cell, tokens) for number, (cell, tokens) in enumerate(cells.items())])
+    mixed = sorted(mix(docs, Mixture(dict.fromkeys(["source", "lang", "topic"], Temperature(0)), 0.6)).collect())
+    assert [row.probability for row in mixed] == pytest.approx([min(each, 1) for each in weights.values()], rel=1e-4)
+    assert max(weights.values()) > 1
+
+
+def test_a_dominant_source_makes_up_for_the_exhausted_ones(spark):
+    sources = ["hot"] * 14 + ["a", "a", "a", "b", "b", "c"]
+    docs = corpus(spark, [(n, sources[n % 20], "en" if n % 7 else "de", n % 3, 10) for n in range(2100)])
+    mixed = mix(docs, Mixture({"source": Temperature(0), "lang": Temperature(0.8), "topic": Temperature(0.8)}))
+    expected = {row.value: row.expected for row in mixture_report(mixed, ["source"]).collect()}
+    assert expected == pytest.approx({"hot": 4200, "a": 3150, "b": 2100, "c": 1050}, rel=1e-5)
+    assert mixed.select("shortfall", "misplaced").distinct().collect() == [(0, 0)]
+
+
+def test_targets_that_cannot_be_met_are_reported_or_refused(spark):
+    docs = corpus(spark, [(0, "a", "en", 0, 500), (1, "b", "de", 0, 400), (2, "c", "de", 0, 100)])
+    assert calibrate(docs, Mixture({"source": {"c": 1}})).shortfall == pytest.approx(0.8)
+    at_odds = Mixture({"source": {"a": 1, "b": 1}, "lang": {"en": 9, "de": 1}}, budget=0.2)
+    mixed = sorted(mix(docs, at_odds).collect())
+    assert [row.probability for row in mixed] == pytest.approx([0.2, 0.25, 0]) and mixed[0].misplaced == 0.4
+    with pytest.raises(UnmetTargetsError):
+        mix(docs, replace(at_odds, strict=True))
+
+
 def test_odd_rows_keep_their_columns_and_repeated_ids_share_a_draw(spark):
-    given = with_odd_rows([(1, "Walrus, walrus and a penguin", None), (2, "the WALRUS")])
-    docs = with_tokens_and_topic(documents(spark, given).withColumnRenamed("lang", "selected"))
-    rows = collected(mix(docs, Mixture({"source": Temperature(1)})))
-    by_id = {row.doc_id: row for row in rows}
+    given, mixture = with_odd_rows([(1, "Walrus", None), (2, "the WALRUS")]), Mixture({"source": Temperature(1)})
+    docs = documents(spark, given).withColumnRenamed("lang", "selected")
+    rows = collected(mix(docs, mixture, tokens="n_chars"))
     assert Counter(row[:2] for row in rows) == Counter(row[:2] for row in given)
     assert [row.probability for row in rows] == pytest.approx([0.5] * len(rows))
     assert len({row.selected for row in rows if row.doc_id == 9101}) == 1
-    assert by_id[1].topic == by_id[2].topic is not None and by_id[9000].topic is None
-    assert [by_id[doc_id].n_tokens for doc_id in (1, 9000, 9100)] == [5, 0, 25_000]
+    assert mix(docs.limit(0), mixture, tokens="n_chars").collect() == []
+
+
+def about(topic, number, lang=""):
+    """Mostly filler that all topics share, and some words that belong to one."""
+    own = Random(number).choices([f"subject{topic}term{term}" for term in range(60)], k=20)
+    return " ".join(lang + word for word in prose(number, 60).split() + own)
+
+
+def test_planted_topics_are_recovered_for_rows_outside_the_sample(spark):
+    planted = {number: [0, 0, 0, 0, 1, 1, 2, 3][number % 8] for number in range(1600)}
+    rows = [(number, about(topic, number)) for number, topic in planted.items()]
+    docs = documents(spark, with_odd_rows(rows + [(number, about(1, 4)) for number in range(2000, 2800)]))
+    found = {row.doc_id: row.topic for row in collected(with_topics(docs, fit_topic_model(docs, 4, max_rows=400)))}
+    assert len({(topic, found[number]) for number, topic in planted.items()}) == len(set(map(found.get, planted))) == 4
+    assert found[2000] == found[4] and found[9000] is None
+
+
+def test_topics_do_not_repeat_the_languages(spark):
+    rows = [(number, about(number % 2, number, lang := "xyz"[number % 3]), lang) for number in range(600)]
+    docs = documents(spark, rows).withColumn("lang", F.col("source"))
+    found = {(row.lang, row.doc_id % 2, row.topic) for row in with_topics(docs, fit_topic_model(docs, 6)).collect()}
+    assert len(found) == len({(lang, topic) for lang, _, topic in found}) == 6
+
+
+def test_the_query_weighs_real_tokens_and_meets_its_budget_among_odd_rows(spark, tmp_path):
+    rows = with_odd_rows([(n, about(n % 3, n), "hot" if n % 10 < 7 else f"s{n % 10}") for n in range(300)])
+    documents(spark, [*rows, (500, "漢字" * 500, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    mixed, counted = (query(spark, str(tmp_path)).collect() for query in (balanced_sample, token_counts))
+    weighed, exact = (Counter((row.doc_id, row.n_tokens) for row in each) for each in (mixed, counted))
+    assert weighed == exact
+    budget = sum(row.n_tokens for row in mixed) / 2
+    assert sum(row.n_tokens * row.probability for row in mixed) == pytest.approx(budget, rel=1e-4)
 
 
 def test_senseless_mixtures_are_refused():

@@ -2,6 +2,7 @@ import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from audiloom.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from audiloom.llm.quality_classifier import fit_quality_model, score_quality
@@ -60,3 +61,33 @@ def test_the_training_sample_keeps_its_bound(spark):
     docs = documents(spark, [(number, prose(number, 5)) for number in range(500)] * 2)
     labels = literal_table(spark, [(number, 1) for number in range(2000)], LABELS)
     assert labelled_sample(docs, labels, ["quality"], max_rows=20).count() == 20
+
+
+def test_one_good_label_does_not_outvote_the_bad_ones_of_its_copies(spark):
+    docs = documents(spark, [(number, prose(number // 10)) for number in range(300)])
+    labels = literal_table(spark, [(number, int(number % 10 == 0)) for number in range(300)], LABELS)
+    assert max(row.score for row in score_quality(docs, fit_quality_model(docs, labels)).collect()) < 0.2
+
+
+def test_the_tables_equal_trees_boosted_row_by_row():
+    random, boosting = np.random.default_rng(0), Boosting(pairs=0, min_evidence=0, tolerance=1e-3)
+    features = random.integers(6, size=(200, 2)).astype(float)
+    labels = (features[:, 0] % 3 + features[:, 1] / 2 + random.normal(size=200) > 2).astype(float)
+
+    def tree(values, rows, likely, depth):
+        def ratio(rows, power):
+            return (labels - likely)[rows].sum() ** power / (likely[rows] @ (1 - likely[rows]) + boosting.leaf_penalty)
+
+        splits = [(rows & (values <= cut), rows & (values > cut)) for cut in np.unique(values[rows])]
+        sides = max(splits, key=lambda split: ratio(split[0], 2) + ratio(split[1], 2))
+        if not depth or not sides[1].any():
+            return rows * ratio(rows, 1)
+        return sum(tree(values, side, likely, depth - 1) for side in sides)
+
+    margins, previous = np.full(200, np.log((labels.sum() + 0.5) / (200.5 - labels.sum()))), np.inf
+    while previous - (loss := np.mean(np.log1p(np.exp(margins)) - labels * margins)) >= boosting.tolerance:
+        previous = loss
+        for values in features.T:
+            margins += boosting.learning_rate * tree(values, np.ones(200, bool), 1 / (1 + np.exp(-margins)), 2)
+    fitted = fit_additive_model(features, labels, boosting)
+    assert fitted.probabilities(features) == pytest.approx(1 / (1 + np.exp(-margins)))

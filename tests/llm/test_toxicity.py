@@ -1,9 +1,12 @@
+import re
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from audiloom.llm.classifier_chain import SparseMatrix, fit_chain, out_of_fold, predict_chain
+from audiloom.llm.classifier_chain import L1_PENALTY, L2_PENALTY, SparseMatrix, fit_chain, out_of_fold, predict_chain
+from audiloom.llm.queries import toxicity_scores
 from audiloom.llm.tables import read_table
 from audiloom.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
 from audiloom.sources.literals import literal_table
@@ -67,16 +70,75 @@ def test_near_copies_of_one_toxic_page_do_not_crowd_out_the_other_abuse(spark):
     toxic = [number % 8 == 0 for number in range(200)]
     texts = [prose(number) + " zorp zorp" * abusive for number, abusive in enumerate(toxic)]
     copies = [f"{prose('viral', 300)} krunk krunk {prose(f'edit {number}', 5)}" for number in range(100)]
-    model = fitted(spark, texts + copies, toxic + [True] * 100, max_markers=50)
+    model = fitted(spark, texts + copies, toxic + [True] * 100)
     unseen = pa.array([f"{prose('new')} zorp zorp", prose("new")])
     assert (model.probabilities(unseen)[-1] > 0.5).tolist() == [True, False]
 
 
-def test_held_out_sample_documents_are_classified_well_with_discovered_kinds(spark, data_root):
+def test_held_out_sample_documents_are_classified_well_and_no_category_is_a_language(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
-    model = fit_toxicity_model(docs, labels.where("doc_id % 5 > 0"), kinds=4)
+    model = fit_toxicity_model(docs, labels.where("doc_id % 5 > 0"), discover=True)
     unseen = docs.join(labels.where("doc_id % 5 = 0"), "doc_id").toArrow()
-    *kinds, overall = model.probabilities(unseen["text"].combine_chunks())
+    *leading, overall = model.probabilities(unseen["text"].combine_chunks())
     toxic = unseen["toxic"].to_numpy() == 1
     assert np.mean(overall[toxic] > 0.5) > 0.85 and np.mean(overall[~toxic] > 0.5) < 0.01
-    assert all((kind > 0.5).any() for kind in kinds)
+    assert model.categories == ["varied", "dense", "toxic"]
+    assert all(len(unseen["lang"].filter(category > 0.5).unique()) >= 3 for category in leading)
+
+
+def test_planted_kinds_in_two_languages_are_grouped_by_kind(spark):
+    # Made-up abuse. The languages share no word, but those of one kind have common stems.
+    stems = [["zorpal", "blargo", "snerki", "fumbut"], ["krunko", "smoosh", "whompa", "grixel"]]
+    random, rows = Random(0), []
+    for number in range(1200):
+        lang, kind = ["xx", "yy"][number % 2], number // 2 % 6
+        abuse = random.sample(stems[kind], 3) if kind < 2 else []
+        rows.append((number, " ".join(word + lang for word in [*re.findall(r"\w+", prose(number, 30)), *abuse]), lang))
+    docs = literal_table(spark, rows, "doc_id bigint, text string, lang string")
+    labels = literal_table(spark, [(n, int(n // 2 % 6 < 2)) for n in range(1000)], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(docs, labels, discover=True)
+    scores = model.probabilities(pa.array([text for _, text, _ in rows[1008:]]))
+    assert model.kinds == ["kind_1", "kind_2"]
+    assert {frozenset(np.flatnonzero(kind > 0.5) % 12) for kind in scores[:2]} == {frozenset({0, 1}), frozenset({2, 3})}
+
+
+def test_no_marker_is_lost_however_many_there_are(spark):
+    # Each made-up abusive word is in three toxic documents.
+    abusive, random = [f"{number:x}q" for number in range(256, 2756)], Random(0)
+    dealt = [word for _ in range(3) for word in random.sample(abusive, len(abusive))]
+    texts = [" ".join([prose(number, 20), *dealt[50 * number : 50 * number + 50]]) for number in range(900)]
+    assert set(abusive) <= set(fitted(spark, texts, [number < 150 for number in range(900)]).markers)
+
+
+def test_the_chain_equals_plain_loops_of_proximal_gradient_descent(monkeypatch):
+    monkeypatch.setattr("audiloom.llm.classifier_chain.TOLERANCE", 1e-13)
+    random, folds = np.random.default_rng(0), np.arange(90) % 3
+    dense = random.normal(size=(90, 3))
+    labels = (dense[:, :2] + dense[:, 1:] + random.normal(size=(90, 2)) > 0).astype(float)
+
+    def likely(rows, weights):
+        return 1 / (1 + np.exp(-rows @ weights))
+
+    def descend(rows, wanted):
+        weights = np.zeros(rows.shape[1])
+        for _ in range(5000):
+            weights = weights - 0.02 * (rows.T @ (likely(rows, weights) - wanted) + L2_PENALTY * weights)
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - 0.02 * L1_PENALTY, 0)
+        return weights
+
+    without = [descend(dense[folds != fold], labels[folds != fold, 0]) for fold in range(3)]
+    unseen = [likely(row, without[fold]) for row, fold in zip(dense, folds)]
+    first, second = descend(dense, labels[:, 0]), descend(np.column_stack([dense, unseen]), labels[:, 1])
+    expected = likely(np.column_stack([dense, likely(dense, first)]), second)
+    chain = fit_chain(sparse(dense), labels, folds)
+    assert predict_chain(chain, sparse(dense))[-1] == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_query_scores_odd_rows_and_says_that_it_found_no_kinds(spark, tmp_path):
+    rows = with_odd_rows([(number, prose(number) + " zorp blarg" * (number % 8 == 0)) for number in range(200)])
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(number, int(number % 8 == 0)) for number in range(150)] + [(9000, 1), (None, None)]
+    literal_table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    scored = toxicity_scores(spark, str(tmp_path)).collect()
+    assert len(scored) == len(rows) and {row.n_kinds for row in scored} == {0}
+    assert {row.doc_id for row in scored if row.toxic} == set(range(0, 200, 8))
