@@ -19,7 +19,8 @@ GENDER_SEGMENTS = ("3001", "3002")
 
 # The ridge penalty on the summed loss. Being fixed, it restrains rare codes and fades as devices grow in number.
 RIDGE_PENALTY = 20.0
-MAX_ITERATIONS = 50
+# MLlib wants a number of iterations. With the largest one, only the tolerance ends a fit.
+UNLIMITED = 2**31 - 1
 TOLERANCE = 1e-4
 
 
@@ -34,7 +35,7 @@ def with_probability(profiles: DataFrame, label: Column) -> DataFrame:
     if vectorizer is None:
         return profiles.withColumn("probability", F.lit(positives / examples if 0 < positives < examples else 0.5))
     regression = LogisticRegression(
-        regParam=RIDGE_PENALTY / examples, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        regParam=RIDGE_PENALTY / examples, standardization=False, maxIter=UNLIMITED, tol=TOLERANCE
     )
     scored = regression.fit(vectorizer.transform(training)).transform(vectorizer.transform(profiles))
     return scored.select(*profiles.columns, vector_to_array(F.col("probability"))[1].alias("probability"))

@@ -7,6 +7,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from audiloom.models import classifiers
 from audiloom.models.clusters import cluster_devices
@@ -177,3 +179,15 @@ def test_suggestions_recover_the_rest_of_a_topic_but_not_what_the_words_find(spa
     rules = table(spark, "segment_rules", [code_rule("c", ["c0", "c1"], words=["tea"]), code_rule("no words", ["a0"])])
     suggested = suggest_segments(rules, dictionary, profiles_of(spark, held | {ZERO_ID: codes}), size=5)
     assert rows_of(suggested, "custom_segment", "segment") == {("c", code) for code in TOPICS["c"][3:]}
+
+
+def test_a_slow_logistic_fit_runs_until_its_tolerance(spark, monkeypatch):
+    fits, real = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *given: fits.append(real(*given)) or fits[-1])
+    monkeypatch.setattr(classifiers, "RIDGE_PENALTY", 0.01)
+    monkeypatch.setattr(classifiers, "TOLERANCE", 1e-6)
+    # Nested lists make the codes nearly collinear.
+    held = {adid(number): [str(code) for code in range(number % 60 + 1)] for number in range(1, 301)}
+    classifiers.with_probability(profiles_of(spark, held).coalesce(1), F.size("segment_list") % 6 < 3)
+    *_, earlier, last = fits[0].summary.objectiveHistory
+    assert fits[0].summary.totalIterations > 50 and earlier - last < 1e-6
