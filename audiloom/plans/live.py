@@ -28,7 +28,8 @@ def stream_job(name: str, inputs: Inputs, warehouse: Warehouse, run_date: str) -
     """The job of that name, with its tables in the warehouse's folder `streams`.
 
     Restarting a job with a later run date applies that run's dictionary, rules and members to later arrivals.
-    The opt-out list is read anew for every batch, so a running job stores nothing more about a device that joins it.
+    The opt-out list is read anew for every batch, so nothing more about a device that joins it reaches the table.
+    From the job's next start on, nothing more reaches its checkpoint either.
     """
     job = _set_up(name, inputs, warehouse, run_date)
     job.screen = partial(without_opt_outs, warehouse=warehouse)

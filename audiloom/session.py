@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A run generates more than the default 100 classes, and the next day of a backfill needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams keep their state on disk, read it by key, and checkpoint only what a batch has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes building a plan markedly slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

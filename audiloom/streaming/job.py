@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from audiloom.operators.frames import persist_by_device
 from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import INPUT_SCHEMAS
+from audiloom.streaming.tables import BatchTable
+
+COMPACTION_SECONDS = 1800
 
 
 def read_arrivals(spark: SparkSession, table: str, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -17,13 +20,15 @@ def read_arrivals(spark: SparkSession, table: str, path: str, files_per_batch: i
 
 
 class StreamJob(ABC):
-    """A job that consumes the input table `source` as a stream, with its checkpoint and tables in `folder`.
+    """A job that consumes the input table `source` as a stream, with its checkpoint and its `table` in `folder`.
 
-    Started again on the same folder, it goes on where it stopped, without losing or doubling rows.
-    Every batch passes through `screen` before it is processed, which by default lets all rows through.
+    Started again on the same folder, it goes on where it stopped, without losing or doubling rows. A batch looks up
+    only its own keys in the state store and reads nothing of the table, so its cost does not grow with what is stored.
+    Rows pass through `screen` before they reach the state, and again before they are stored.
     """
 
     source: str
+    table: BatchTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -46,20 +51,37 @@ class StreamJob(ABC):
         """Process a batch every `interval`, such as '5 minutes'; without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = (self.folder / "checkpoint").path
-        writer = self.prepare(arrivals).writeStream.foreachBatch(self._screen_and_process)
+        changes = self.accumulate(self.screen(self.prepare(arrivals)))
+        writer = changes.writeStream.outputMode("update").foreachBatch(self._store)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
+    def run(self, arrivals: DataFrame, interval: str | None = None) -> None:
+        """`start` and wait for the end. The table is compacted then, and now and again beside the running stream."""
+        query = self.start(arrivals, interval)
+        while not query.awaitTermination(COMPACTION_SECONDS):
+            self.table.compact()
+        self.table.compact()
+
     @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The part of the work that needs no earlier rows, as a transformation of the stream."""
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring one batch of prepared rows into the job's tables. Doing so twice must change nothing."""
+    def accumulate(self, prepared: DataFrame) -> DataFrame:
+        """The part that keeps state: a stream of the keys that each batch adds or changes."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The result so far, read from the job's tables."""
+    def to_store(self, changes: DataFrame) -> DataFrame:
+        """The rows that one batch of changes brings to the table."""
+        return changes
 
-    def _screen_and_process(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(self.screen(batch), batch_id)
+    def result(self) -> DataFrame:
+        """The result so far, read from the job's table."""
+        return self.table.read()
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        # The state is committed only if every partition is read, which a join with an empty side would not do.
+        changes.persist().count()
+        try:
+            self.table.write(self.to_store(self.screen(changes)), batch_id)
+        finally:
+            changes.unpersist()

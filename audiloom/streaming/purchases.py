@@ -7,7 +7,8 @@ from audiloom.functions.days import as_day, time_slot
 from audiloom.functions.identity import device_id_type
 from audiloom.operators.purchases import REPEAT_PURCHASES, daily_purchase_counts, price_band_purchases, valid_purchases
 from audiloom.streaming.job import StreamJob
-from audiloom.streaming.tables import SetTable, TotalsTable, narrowed_to
+from audiloom.streaming.state import first_occurrences
+from audiloom.streaming.tables import BatchTable, KeyedTable, TotalsTable
 
 
 class PriceBandMembers(StreamJob):
@@ -17,16 +18,13 @@ class PriceBandMembers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._members = SetTable(self.folder / "members", "day string, scode string, scode_type string")
+        self.table = BatchTable(self.folder / "members", "day string, scode string, scode_type string")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return price_band_purchases(arrivals).select("day", "scode", device_id_type(F.col("scode")).alias("scode_type"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._members.add(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._members.read()
+    def accumulate(self, prepared: DataFrame) -> DataFrame:
+        return first_occurrences(prepared)
 
 
 class RepeatBuyers(StreamJob):
@@ -37,18 +35,17 @@ class RepeatBuyers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, min_count: int = REPEAT_PURCHASES):
         super().__init__(spark, folder)
         self._min_count = min_count
-        self._counts = TotalsTable(
-            self.folder / "counts", "day string, scode string, repeat_count bigint", repeat_count=F.sum("repeat_count")
-        )
+        schema = "day string, scode string, repeat_count bigint"
+        self.table = KeyedTable(self.folder / "counts", schema, ["repeat_count"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return valid_purchases(arrivals).select("day", "scode")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.merge(daily_purchase_counts(batch), batch_id)
+    def accumulate(self, prepared: DataFrame) -> DataFrame:
+        return daily_purchase_counts(prepared)
 
     def result(self) -> DataFrame:
-        return self._counts.read().where(F.col("repeat_count") >= self._min_count)
+        return self.table.read().where(F.col("repeat_count") >= self._min_count)
 
 
 class PurchaseBursts(StreamJob):
@@ -70,11 +67,11 @@ class PurchaseBursts(StreamJob):
             "last_time": F.max("last_time"),
             "purchases": F.sum("purchases"),
         }
-        self._slots = TotalsTable(
+        self.table = KeyedTable(
             self.folder / "slots",
             "day string, scode string, slot timestamp_ntz, "
             "first_time timestamp_ntz, last_time timestamp_ntz, purchases bigint",
-            **self._span,
+            list(self._span),
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -89,13 +86,13 @@ class PurchaseBursts(StreamJob):
         )
         return spans
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._slots.merge(self._joined(batch, "day", "scode", "slot"), batch_id)
+    def accumulate(self, prepared: DataFrame) -> DataFrame:
+        return self._joined(prepared, "day", "scode", "slot")
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("scode").orderBy("slot")
         reach = F.timestamp_add("MINUTE", F.lit(self._gap_minutes), F.lag("last_time").over(in_order))
-        starts = self._slots.read().withColumn("after_gap", F.col("first_time") > reach)
+        starts = self.table.read().withColumn("after_gap", F.col("first_time") > reach)
         bursts = self._joined(starts.withColumn("burst", F.count_if("after_gap").over(in_order)), "scode", "burst")
         return bursts.where(F.col("purchases") >= self._min_count).drop("burst")
 
@@ -115,38 +112,34 @@ class AudienceConversions(StreamJob):
         super().__init__(spark, folder)
         self._members = self.fixed_side(members.select("scode", "custom_segment"))
         self._first_day = first_day
-        self._purchases = SetTable(
-            self.folder / "purchases",
-            "day string, scode string, event_time timestamp_ntz, platform string, price string, received_on string",
-        )
-        self._totals = TotalsTable(
+        self.table = TotalsTable(
             self.folder / "totals",
             "day string, custom_segment string, hour_start timestamp_ntz, purchases bigint, buyers bigint",
-            purchases=F.sum("purchases"),
-            buyers=F.sum("buyers"),
+            ["purchases", "buyers"],
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return _by_event_day(arrivals.where(F.col("day") >= self._first_day))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._purchases.history(self._purchases.add(batch, batch_id))
-        is_new = F.col("batch") == batch_id
-        per_buyer = (
-            narrowed_to(history, history.where(is_new), ["scode"])
-            .groupBy("day", "scode", time_slot(F.col("event_time"), minutes=60).alias("hour_start"))
-            .agg(F.count_if(is_new).alias("purchases"), F.bool_and(is_new).alias("new_buyer"))
-            .where(F.col("purchases") > 0)
-        )
-        gains = (
-            per_buyer.join(self._members, "scode")
+    def accumulate(self, prepared: DataFrame) -> DataFrame:
+        """Every event stands for a purchase and, without its details, for a buyer in that hour. Each is new once."""
+        purchase = F.struct("event_time", "platform", "price", "received_on")
+        hour_start = time_slot(F.col("event_time"), minutes=60).alias("hour_start")
+        both = F.explode(F.array(purchase, F.lit(None))).alias("purchase")
+        return first_occurrences(prepared.select("day", "scode", hour_start, both))
+
+    def to_store(self, changes: DataFrame) -> DataFrame:
+        news = (F.count("purchase").alias("purchases"), F.count_if(F.col("purchase").isNull()).alias("buyers"))
+        return (
+            changes.groupBy("day", "scode", "hour_start")
+            .agg(*news)
+            .join(self._members, "scode")
             .groupBy("day", "custom_segment", "hour_start")
-            .agg(F.sum("purchases").alias("purchases"), F.count_if("new_buyer").alias("buyers"))
+            .agg(F.sum("purchases").alias("purchases"), F.sum("buyers").alias("buyers"))
         )
-        self._totals.merge(gains, batch_id)
 
     def result(self) -> DataFrame:
-        return self._totals.read().drop("day")
+        return self.table.read().drop("day")
 
 
 def _by_event_day(events: DataFrame) -> DataFrame:

@@ -8,44 +8,46 @@ from audiloom.functions.identity import device_id_type, is_eligible
 from audiloom.operators.rules import RuleMatcher
 from audiloom.operators.signals import activity_codes, location_codes, translated_signals
 from audiloom.streaming.job import StreamJob
-from audiloom.streaming.tables import SetTable, TotalsTable
+from audiloom.streaming.state import batch_time, first_occurrences
+from audiloom.streaming.tables import BatchTable, KeyedTable
 
 
-class ActivityProfiles(StreamJob):
-    """Keeps each eligible device's category and brand segments per day, with the rows that the daily run misses."""
+class ActivityJob(StreamJob):
+    """A job on the category and brand segments that eligible devices browse."""
 
     source = "activity"
 
     def __init__(self, spark: SparkSession, folder: str, dictionary: DataFrame):
         super().__init__(spark, folder)
         self._dictionary = dictionary
-        self._lists = TotalsTable(
-            self.folder / "lists",
-            "day string, scode string, segment_list array<string>",
-            segment_list=code_set(F.flatten(F.collect_list("segment_list"))),
-        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         signals = translated_signals(activity_codes(arrivals.where(is_eligible(F.col("deviceid")))), self._dictionary)
         return signals.select("day", "scode", "segment")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        lists = self._lists.read().where(F.size("segment_list") > 0)
-        return lists.withColumn("scode_type", device_id_type(F.col("scode")))
+class ActivityProfiles(ActivityJob):
+    """Keeps each device's segments per day, with the rows that the daily run misses."""
+
+    def __init__(self, spark: SparkSession, folder: str, dictionary: DataFrame):
+        super().__init__(spark, folder, dictionary)
+        schema = "day string, scode string, segment_list array<string>"
+        self.table = KeyedTable(self.folder / "lists", schema, ["segment_list"])
+
+    def accumulate(self, prepared: DataFrame) -> DataFrame:
+        signals = prepared.where(F.col("segment").isNotNull())
+        return signals.groupBy("day", "scode").agg(collect_codes(F.col("segment")).alias("segment_list"))
 
-    def _merge(self, signals: DataFrame, batch_id: int) -> list[str]:
-        lists = signals.groupBy("day", "scode").agg(collect_codes(F.col("segment")).alias("segment_list"))
-        return self._lists.merge(lists, batch_id)
+    def result(self) -> DataFrame:
+        return self.table.read().withColumn("scode_type", device_id_type(F.col("scode")))
 
 
-class RuleMembers(ActivityProfiles):
+class RuleMembers(ActivityJob):
     """Matches devices against code-list rules as their activity arrives, and stores each membership once.
 
     A device is judged by its activity of one day, from all batches so far, together with its codes in
-    `standing_profiles`: (scode, segment_list) rows from the sources that do not stream.
+    `standing_profiles`: (scode, segment_list) rows from the sources that do not stream. It joins an audience with
+    the batch that completes the rule, so a rule that is added at a restart does not reach back to earlier batches.
     """
 
     def __init__(
@@ -54,16 +56,23 @@ class RuleMembers(ActivityProfiles):
         super().__init__(spark, folder, dictionary)
         self._standing = self.fixed_side(standing_profiles.select("scode", F.col("segment_list").alias("standing")))
         self._matcher = RuleMatcher(rules)
-        self._members = SetTable(self.folder / "members", "day string, scode string, custom_segment string")
+        self.table = BatchTable(self.folder / "members", "day string, scode string, custom_segment string")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        active = self._lists.written_by(batch_id, self._merge(batch, batch_id))
-        codes = F.array_union("segment_list", F.coalesce("standing", text_array([])))
-        profiles = active.join(self._standing, "scode", "left").withColumn("segment_list", codes)
-        self._members.add(self._matcher.matches(profiles), batch_id)
+    def accumulate(self, prepared: DataFrame) -> DataFrame:
+        """The devices with a new segment: all that they have `seen` that day, and what they had `before`."""
+        firsts = prepared.dropDuplicates().withColumn("signal", F.struct("segment", batch_time().alias("time")))
+        devices = firsts.groupBy("day", "scode").agg(F.collect_list("signal").alias("seen"))
+        return devices.withColumn("before", F.filter("seen", lambda signal: signal["time"] != batch_time()))
 
-    def result(self) -> DataFrame:
-        return self._members.read()
+    def to_store(self, changes: DataFrame) -> DataFrame:
+        devices = changes.join(self._standing, "scode", "left")
+
+        def memberships(signals: str) -> DataFrame:
+            codes = code_set(F.concat(F.col(signals)["segment"], F.coalesce("standing", text_array([]))))
+            profiles = devices.where(F.size(signals) > 0).select("day", "scode", codes.alias("segment_list"))
+            return self._matcher.matches(profiles)
+
+        return memberships("seen").subtract(memberships("before"))
 
 
 class LatestLocations(StreamJob):
@@ -74,16 +83,18 @@ class LatestLocations(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, as_of: str | None = None):
         super().__init__(spark, folder)
         self._as_of = as_of
-        self._segments = SetTable(self.folder / "segments", "scode string, segment string, day string")
+        self.table = BatchTable(self.folder / "segments", "scode string, segment string, day string")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         due = arrivals if self._as_of is None else arrivals.where(F.col("day") <= self._as_of)
         # Rows without an id or an address are stored too, because they can be all there is of a newer day.
         return location_codes(due).select("scode", F.col("code").alias("segment"), "day")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        current_day = max(self._segments.days(), default="")
-        self._segments.add(batch.where(F.col("day") >= current_day), batch_id)
+    def accumulate(self, prepared: DataFrame) -> DataFrame:
+        return first_occurrences(prepared)
+
+    def to_store(self, changes: DataFrame) -> DataFrame:
+        return changes.where(F.col("day") >= max(self.table.days(), default=""))
 
     def result(self) -> DataFrame:
-        return self._segments.read(self._segments.days()[-1:]).dropna()
+        return self.table.read(self.table.days()[-1:]).dropna()

@@ -1,24 +1,18 @@
-"""Tables that micro-batches add to and update.
+"""Tables that micro-batches write their changes to, without ever reading them.
 
-The jobs accept rows however late, so a watermark could never retire their state. They keep it in these
-Parquet tables, where days that no batch touches cost nothing. A batch writes only what it changes, into
-`day=<day>/generation=<n>/batch=<id>`, and looks only at earlier batches. Replaying it after a failure therefore
-rewrites the same folders with the same rows.
-
-Only a day's newest generation is read. Once that holds `BATCHES_PER_GENERATION` batches, the next batch to touch
-the day merges them into the first batch of a new generation, so the number of files to read stays bounded.
+What a job must remember is in Spark's state store, which a batch reads by key. The tables only receive the results.
+A batch writes to `day=<day>/generation=0/batch=<id>`, so replaying it after a failure rewrites the same folders with
+the same rows. Readers combine the batches. To keep their files few, `compact` merges all batches below some n into
+`generation=<n>`. That is a step of its own, which may run beside the stream.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from audiloom.operators.frames import broadcast_if_small
 from audiloom.sources.folders import Folder
 from audiloom.sources.literals import literal_table
 
@@ -29,20 +23,15 @@ MERGED = "_MERGED"
 BATCHES_PER_GENERATION = 8
 
 
-def narrowed_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, before any shuffle, the rows of `history` whose keys have a hash that no row of the batch has."""
-    hashes = broadcast_if_small(batch.select(F.xxhash64(*keys).alias("key_hash")))
-    return history.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
-
-
 class BatchTable:
-    """Rows with a `day`, filed by the batch that wrote them."""
+    """Rows with a `day`, to which every batch adds."""
 
     def __init__(self, folder: Folder, schema: str):
         self._folder = folder
         self._stored_schema = f"{schema}, generation bigint, batch bigint"
         self._columns = StructType.fromDDL(schema).fieldNames()
-        self._own_generations: dict[str, list[Folder]] = defaultdict(list)
+        self._own_batches: set[int] = set()
+        self._own_generations: set[Folder] = set()
 
     def days(self) -> list[str]:
         """The days that hold rows, in order."""
@@ -55,83 +44,73 @@ class BatchTable:
     def history(self, days: Collection[str] | None = None) -> DataFrame:
         """What is stored for some days, or for all, with its `batch`. Other days are not even listed."""
         spark = self._folder.spark
-        paths = [_generation(folder, _newest_generation(folder)).path for folder in self._day_folders(days).values()]
+        paths = [part.path for day in self._day_folders(days).values() for part in _live_parts(day).values()]
         reader = spark.read.schema(self._stored_schema).option("basePath", self._folder.path)
         rows = reader.parquet(*paths) if paths else literal_table(spark, [], self._stored_schema)
         return rows.select(*self._columns, "batch")
 
-    def written_by(self, batch_id: int, days: Collection[str]) -> DataFrame:
-        """The rows that the latest batch added or changed."""
-        return self.history(days).where(F.col("batch") == batch_id).drop("batch")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        # Rebalancing gives a day with a few late rows one file, and splits a busy day among tasks.
+        filed = rows.select(*self._columns, F.lit(0).alias("generation"), F.lit(batch_id).alias("batch"))
+        writer = filed.hint("rebalance", "day").write.partitionBy("day", "generation", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
+        self._own_batches.add(batch_id)
+
+    def compact(self) -> None:
+        """Merge every day of `BATCHES_PER_GENERATION` parts, but for its last batch, which may yet be replayed."""
+        for day, folder in self._day_folders().items():
+            parts, previous = _live_parts(folder), _newest_generation(folder)
+            if len(parts) < BATCHES_PER_GENERATION:
+                continue
+            number = max(parts)
+            generation = _generation(folder, number)
+            if not generation.exists():
+                self._own_generations.add(generation)
+            merged = self._current(self.history([day]).where(F.col("batch") < number)).drop("day")
+            merged.hint("rebalance").write.mode("overwrite").parquet((generation / f"{BATCH_PREFIX}{number - 1}").path)
+            generation.mark(MERGED)
+            self._remove_own_below(folder, previous)
 
     def _current(self, history: DataFrame) -> DataFrame:
         return history.drop("batch")
 
-    def _before(self, batch_id: int, days: Collection[str]) -> DataFrame:
-        """The history that a batch builds on, after merging the days that have gathered too many batches."""
-        for day, folder in self._day_folders(days).items():
-            batches = _generation(folder, _newest_generation(folder)).names(BATCH_PREFIX)
-            if len(set(batches) - {f"{BATCH_PREFIX}{batch_id}"}) >= BATCHES_PER_GENERATION:
-                self._start_generation(day, _generation(folder, batch_id), batch_id)
-        return self.history(days).where(F.col("batch") < batch_id)
-
-    def _start_generation(self, day: str, generation: Folder, batch_id: int) -> None:
-        own = self._own_generations[day]
-        if not generation.exists():
-            own.append(generation)
-        merged = self._current(self.history([day]).where(F.col("batch") < batch_id)).drop("day")
-        merged.hint("rebalance").write.mode("overwrite").parquet((generation / f"{BATCH_PREFIX}{batch_id - 1}").path)
-        generation.mark(MERGED)
-        # Of the generations that this run has made, the previous one stays for readers that are under way.
-        while len(own) > 2:
-            own.pop(0).remove()
-
-    def _write(self, rows: DataFrame, batch_id: int, days: Collection[str]) -> None:
-        newest = (F.when(F.col("day") == day, _newest_generation(at)) for day, at in self._day_folders(days).items())
-        places = {"generation": F.coalesce(*newest, F.lit(0)), "batch": F.lit(batch_id)}
-        # Rebalancing gives a day with a few late rows one file, and splits a busy day among tasks.
-        filed = rows.select(*self._columns).withColumns(places).hint("rebalance", "day")
-        writer = filed.write.partitionBy("day", "generation", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
+    def _remove_own_below(self, day: Folder, generation: int) -> None:
+        """Remove what this run wrote and a generation has replaced. What came later stays for readers under way."""
+        for number, folder in _numbered(_generation(day, 0), BATCH_PREFIX).items():
+            if number < generation and number in self._own_batches:
+                folder.remove()
+        for number, folder in _numbered(day, GENERATION_PREFIX).items():
+            if number < generation and folder in self._own_generations:
+                folder.remove()
 
     def _day_folders(self, days: Collection[str] | None = None) -> dict[str, Folder]:
         named = {unquote(name.removeprefix(DAY_PREFIX)): name for name in self._folder.names(DAY_PREFIX)}
         return {day: self._folder / name for day, name in named.items() if days is None or day in days}
 
 
-class SetTable(BatchTable):
-    """A table that holds each row once, however many batches bring it."""
+class KeyedTable(BatchTable):
+    """A table with one row per key, which is all columns but the `values`. A batch replaces the rows it brings."""
 
-    def add(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """Store the rows that are new, nulls comparing equal. Returns the days that the batch touched."""
-        with _with_days(rows.select(*self._columns).distinct()) as (arrived, days):
-            stored = self._current(narrowed_to(self._before(batch_id, days), arrived, self._columns))
-            self._write(arrived.subtract(stored), batch_id, days)
-        return days
+    def __init__(self, folder: Folder, schema: str, values: Sequence[str]):
+        super().__init__(folder, schema)
+        self._values = values
+        self._keys = [name for name in self._columns if name not in values]
 
+    def _current(self, history: DataFrame) -> DataFrame:
+        newest = (F.max_by(name, "batch").alias(name) for name in self._values)
+        return history.groupBy(*self._keys).agg(*newest).select(*self._columns)
 
-class TotalsTable(BatchTable):
-    """A table with one row per key, which includes `day`; the newest batch that wrote a key has its value.
 
-    `totals` gives, for each other column, the aggregate that combines several of its values into one.
-    """
+class TotalsTable(KeyedTable):
+    """A keyed table to whose values a batch adds."""
 
-    def __init__(self, folder: Folder, schema: str, **totals: Column):
-        super().__init__(folder, schema)
-        self._totals = totals
-        self._keys = [name for name in self._columns if name not in totals]
+    def _current(self, history: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._values)
+        return history.groupBy(*self._keys).agg(*sums).select(*self._columns)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> list[str]:
-        """Combine a batch's own totals with the stored ones. Returns the days that the batch touched."""
-        with _with_days(changes) as (arrived, days):
-            stored = self._current(narrowed_to(self._before(batch_id, days), arrived, self._keys))
-            totals = (total.alias(name) for name, total in self._totals.items())
-            self._write(arrived.unionByName(stored).groupBy(*self._keys).agg(*totals), batch_id, days)
-        return days
 
-    def _current(self, history: DataFrame) -> DataFrame:
-        values = (F.max_by(name, "batch").alias(name) for name in self._totals)
-        return history.groupBy(*self._keys).agg(*values).select(*self._columns)
+def _numbered(folder: Folder, prefix: str) -> dict[int, Folder]:
+    return {int(name.removeprefix(prefix)): folder / name for name in folder.names(prefix)}
 
 
 def _generation(day: Folder, number: int) -> Folder:
@@ -139,16 +118,13 @@ def _generation(day: Folder, number: int) -> Folder:
 
 
 def _newest_generation(day: Folder) -> int:
-    """The number of the day's last generation whose merge has finished. Generation 0 needs no merge."""
-    numbers = sorted((int(name.removeprefix(GENERATION_PREFIX)) for name in day.names(GENERATION_PREFIX)), reverse=True)
-    return next((number for number in numbers if _generation(day, number).is_marked(MERGED)), 0)
-
-
-@contextmanager
-def _with_days(rows: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
-    """`rows`, cached for the duration, and the calendar days on which they fall."""
-    cached = rows.persist()
-    try:
-        yield cached, [row.day for row in cached.select("day").distinct().collect()]
-    finally:
-        cached.unpersist()
+    """The number of the day's last generation whose merge has finished, or zero."""
+    generations = _numbered(day, GENERATION_PREFIX)
+    return next((number for number in sorted(generations, reverse=True) if generations[number].is_marked(MERGED)), 0)
+
+
+def _live_parts(day: Folder) -> dict[int, Folder]:
+    """The folders that a reader needs, by batch: the newest merge, and the batches after it."""
+    merged = _newest_generation(day)
+    later = {number: at for number, at in _numbered(_generation(day, 0), BATCH_PREFIX).items() if number >= merged}
+    return (_numbered(_generation(day, merged), BATCH_PREFIX) if merged else {}) | later

@@ -4,7 +4,6 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from audiloom.sources.folders import Folder
 from audiloom.sources.literals import literal_table
@@ -13,7 +12,7 @@ from audiloom.streaming.job import read_arrivals
 from audiloom.streaming.purchases import AudienceConversions, PriceBandMembers, PurchaseBursts, RepeatBuyers
 from audiloom.streaming.replay import replay
 from audiloom.streaming.signals import ActivityProfiles, LatestLocations, RuleMembers
-from audiloom.streaming.tables import BATCHES_PER_GENERATION, SetTable, TotalsTable
+from audiloom.streaming.tables import BATCHES_PER_GENERATION, BatchTable, TotalsTable
 from tests.builders import adid, code_rule, dictionary_of, entry, event, members_of, profiles_of, rows_of, table
 
 ONE, TWO = adid(1), adid(2)
@@ -32,7 +31,9 @@ def consume(spark, tmp_path):
                 # As if the process had died after writing this batch's output but before recording that.
                 for record in (folder / "checkpoint" / "commits").glob("*1*"):
                     record.unlink()
-        return rows_of(job.result())
+        rows = rows_of(job.result())
+        assert job.result().count() == len(rows)
+        return rows
 
     return run
 
@@ -135,24 +136,46 @@ def test_a_snapshot_of_nothing_but_null_ids_still_retires_the_one_before(consume
 
 def test_the_files_that_a_batch_reads_and_the_files_kept_stay_bounded(spark, tmp_path):
     schema = "day string, key int, total bigint"
-    totals = TotalsTable(Folder(spark, str(tmp_path)), schema, total=F.sum("total"))
+    totals = TotalsTable(Folder(spark, str(tmp_path)), schema, ["total"])
     for batch_id in sorted([*range(30), BATCHES_PER_GENERATION - 1, BATCHES_PER_GENERATION]):
-        totals.merge(literal_table(spark, [("20230730", batch_id % 3, 1)], schema), batch_id)
+        totals.write(literal_table(spark, [("20230730", batch_id % 3, 1)], schema), batch_id)
+        totals.compact()
         assert len(totals.history().inputFiles()) <= BATCHES_PER_GENERATION
     assert rows_of(totals.read(), "key", "total") == {(0, 10), (1, 10), (2, 10)}
     assert len(list(tmp_path.glob("day=*/generation=*"))) == 3
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 2 * BATCHES_PER_GENERATION
 
 
 def test_a_merge_that_died_halfway_is_ignored_and_done_again(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("audiloom.streaming.tables.BATCHES_PER_GENERATION", 2)
     schema, unfinished = "day string, key int", tmp_path / "day=20230730/generation=2/batch=1"
-    stored = SetTable(Folder(spark, str(tmp_path)), schema)
+    stored = BatchTable(Folder(spark, str(tmp_path)), schema)
     for batch_id in range(3):
-        if batch_id == 2:
-            unfinished.mkdir(parents=True)
-            (unfinished / "part-0.parquet").write_text("made up for the test")
-        stored.add(literal_table(spark, [("20230730", batch_id), ("20230730", None)], schema), batch_id)
-    assert rows_of(stored.read(), "key") == {0, 1, 2, None}
+        stored.write(literal_table(spark, [("20230730", batch_id or None)], schema), batch_id)
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-0.parquet").write_text("made up for the test")
+    for files in (3, 2):
+        assert rows_of(stored.read(), "key") == {None, 1, 2} and len(stored.read().inputFiles()) == files
+        stored.compact()
+
+
+@pytest.mark.parametrize("job_type", [PriceBandMembers, RepeatBuyers, PurchaseBursts])
+def test_a_batch_touches_only_its_own_keys_and_opens_no_stored_file(spark, tmp_path, job_type):
+    job, inbox = job_type(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+
+    def deliver(numbers):
+        events = [event(adid(number), price="2e7", time="2023-07-30 10:00") for number in numbers]
+        table(spark, job.source, events).coalesce(1).write.mode("append").parquet(inbox)
+        query = job.start(read_arrivals(spark, job.source, inbox))
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]
+
+    deliver(range(1, 1001))
+    for path in (tmp_path / "job").rglob("*.parquet"):
+        path.write_text("corrupted for the test")
+    state = deliver([1, 1, 2000])
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (1001, 2)
+    assert state["customMetrics"]["rocksdbGetCount"] < 20
 
 
 def test_the_event_store_can_be_replayed(spark, warehouse, tmp_path):
