@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from audiloom import queries
 from audiloom.functions.days import parse_day
 from audiloom.operators.categories import PINNED_EDITION
-from audiloom.plans import authoring, delivery, erasure, estimates, intake, live, retention
+from audiloom.plans import authoring, delivery, erasure, estimates, intake, live, release, retention
 from audiloom.plans.daily import DailyJob
 from audiloom.plans.repair import repair_late_input
 from audiloom.session import build_session
 from audiloom.sources.brand_file import read_brand_file
 from audiloom.sources.database import read_targets
 from audiloom.sources.inputs import Inputs
-from audiloom.sources.schemas import DICTIONARY, EVENT_STORE
+from audiloom.sources.schemas import DICTIONARY, EVENT_STORE, PROFILES
 from audiloom.sources.scratch import scratch_scope
 from audiloom.sources.warehouse import UnpublishedDayError, Warehouse
 from audiloom.streaming.job import read_arrivals
@@ -98,6 +98,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for daily in (run, backfill, repair):
         daily.add_argument("--edition", type=_day, default=PINNED_EDITION, help="the edition of the product taxonomy")
+        daily.add_argument("--audit", action="store_true", help="hold back a thin profile day, and stop")
+
+    command("held", _held, publishing)
+    command("release-held", _release_held, dated)
+    command("undo-release", _undo_release, dated)
 
     by_keywords = command("add-keyword-audience", _add_keyword_audience, dated)
     by_keywords.add_argument("audience", help="the audience's code")
@@ -153,25 +158,49 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Wareho
     return retention.with_stored_inputs(inputs, warehouse) if args.stored_inputs else inputs, warehouse
 
 
+def _daily_job(spark: SparkSession, args: argparse.Namespace) -> DailyJob:
+    return DailyJob(*_open(spark, args), args.edition, audited=args.audit)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dictionary, the memberships and the profiles of one run date."""
-    STEPS[args.step](DailyJob(*_open(spark, args), args.edition), args.date)
+    STEPS[args.step](_daily_job(spark, args), args.date)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a range of dates in order."""
-    DailyJob(*_open(spark, args), args.edition).backfill(args.first, args.last, args.reset)
+    _daily_job(spark, args).backfill(args.first, args.last, args.reset)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish again the days that depend on input which arrived late, and count the corrections."""
     late = {name: [day for table, day in args.late if table == name] for name, _ in args.late}
-    corrections = repair_late_input(DailyJob(*_open(spark, args), args.edition), late)
+    corrections = repair_late_input(_daily_job(spark, args), late)
     if args.output:
         corrections.write.parquet(args.output)
     corrections.groupBy("output", "day", "action").count().orderBy("day", "output", "action").show(1000)
 
 
+def _held(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the profile days that an audit has held back, each with its write and the reason."""
+    _, warehouse = _open(spark, args)
+    for offer, reason in warehouse.held_offers(PROFILES).items():
+        print(offer.day, offer.write, reason)
+
+
+def _release_held(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release the held profiles of a date after all."""
+    _, warehouse = _open(spark, args)
+    release.release_held_profiles(warehouse, args.date)
+
+
+def _undo_release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give a date back the profiles that it had before its latest release."""
+    _, warehouse = _open(spark, args)
+    if not warehouse.undo_release(PROFILES, args.date):
+        raise ValueError(f"no profiles of {args.date} have been released")
+
+
 def _add_keyword_audience(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register an audience of the codes that some words find in the date's published dictionary."""
     _, warehouse = _open(spark, args)
@@ -235,7 +264,7 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on arriving files, from where it last stopped."""
     job = live.stream_job(args.name, *_open(spark, args), args.date)
-    job.start(read_arrivals(spark, job.source, args.arrivals), args.interval).awaitTermination()
+    job.run(read_arrivals(spark, job.source, args.arrivals), args.interval)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

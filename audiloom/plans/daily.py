@@ -26,6 +26,7 @@ from audiloom.operators.stored_queries import RuleOutcome
 from audiloom.operators.targets import TargetPolicy
 from audiloom.plans.authoring import with_registered_rules
 from audiloom.plans.erasure import without_opt_outs
+from audiloom.plans.release import HeldDayError, offer_profiles
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import DICTIONARY, MEMBERS, PROFILES
 from audiloom.sources.scratch import scratch_scope
@@ -36,13 +37,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyJob:
-    """The three daily steps, for one set of inputs and one warehouse."""
+    """The three daily steps, for one set of inputs and one warehouse.
+
+    If `audited`, a profile day that is much thinner than the one before is held back, and its run fails.
+    """
 
     inputs: Inputs
     warehouse: Warehouse
     category_edition: str = PINNED_EDITION
     target_policy: TargetPolicy = TargetPolicy()
     signal_policy: SignalPolicy = SignalPolicy()
+    audited: bool = False
 
     def run(self, run_date: str) -> list[RuleOutcome]:
         """Run all steps for one date. Returns the query rules that were rejected."""
@@ -83,7 +88,11 @@ class DailyJob:
         members = self.warehouse.read_day(MEMBERS, membership_day(run_date)) if with_audiences else None
         with scratch_scope():
             profiles = build_profiles(self.inputs, dictionary, run_date, members, self.signal_policy)
-            self.warehouse.replace_day(PROFILES, run_date, without_opt_outs(profiles, self.warehouse))
+            profiles = without_opt_outs(profiles, self.warehouse)
+            if not self.audited:
+                self.warehouse.replace_day(PROFILES, run_date, profiles)
+            elif reason := offer_profiles(self.warehouse, run_date, profiles):
+                raise HeldDayError(f"the profiles of {run_date} are held: {reason}")
 
     @cached_property
     def _entries(self) -> DataFrame:

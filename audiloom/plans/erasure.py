@@ -23,6 +23,7 @@ def erase_devices(warehouse: Warehouse, devices: DataFrame) -> list[str]:
 
     Ids compare exactly; nulls and repeats are ignored. Days are filtered, not rebuilt from the inputs, and a day
     without a listed device is not rewritten. The list is stored first, so an interrupted call is simply repeated.
+    Earlier releases and held offers are given up, since an undo could otherwise bring the devices back.
 
     Returns the folders of superseded copies. No table reads them, but their files still hold the erased rows:
     the erasure is complete only once the owner of the storage has deleted them.
@@ -40,6 +41,7 @@ def erase_devices(warehouse: Warehouse, devices: DataFrame) -> list[str]:
             for day in sorted(days.intersection(warehouse.published_days(table))):
                 warehouse.replace_day(table, day, warehouse.read_day(table, day).join(listed, "scode", "left_anti"))
                 log.info("erased devices from day %s of %s", day, table.name)
+            warehouse.forget_history(table)
         elif not hits.isEmpty():
             warehouse.replace(table, warehouse.read(table).join(listed, "scode", "left_anti"))
             log.info("erased devices from %s", table.name)

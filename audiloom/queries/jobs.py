@@ -191,6 +191,8 @@ def input_retention_job(spark: SparkSession, data_dir: str, run_date: str = RUN_
     retention.store_inputs(warehouse, Inputs(spark, data_dir))
     before = materialize(retention.stored_row_counts(warehouse).withColumnRenamed("row_count", "rows_before"), "counts")
     retention.expire_inputs(warehouse, evaluation_day(shift_day(run_date, -6)))
+    for table in schemas.INPUT_STORE.values():
+        warehouse.remove_own_superseded(table)
     both = before.join(retention.stored_row_counts(warehouse), ["source", "day"], "left")
     expired, rows_after = F.col("row_count").isNull(), F.coalesce("row_count", F.lit(0))
     return both.select("source", "day", expired.alias("expired"), "rows_before", rows_after.alias("rows_after"))

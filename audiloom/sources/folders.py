@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can write to."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -36,19 +37,28 @@ class Folder:
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small new file into the folder."""
+        with closing(self._file_system().create((self / name)._hadoop_path(), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._file_system().open((self / name)._hadoop_path())) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder to a path that does not exist yet."""
+        """Rename the folder, or a file, to a path that does not exist yet."""
         file_system = self._file_system()
         file_system.mkdirs(target._hadoop_path().getParent())
         if target.exists() or not file_system.rename(self._hadoop_path(), target._hadoop_path()):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def remove(self) -> None:
-        """Delete the folder with its content. This is only for scratch folders of the current run."""
+        """Delete the folder with its content. This is only for folders that the current run has made."""
         self._file_system().delete(self._hadoop_path(), True)
 
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     def _file_system(self):
         return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())

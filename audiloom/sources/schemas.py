@@ -52,6 +52,10 @@ class Table:
     range_keys: tuple[str, ...] = ()
     bucket_key: str | None = None
 
+    @property
+    def has_days(self) -> bool:
+        return self.partitions[:1] == ("day",)
+
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()

@@ -1,12 +1,9 @@
-"""The published tables: external catalog tables below one folder."""
+"""The published tables: immutable folders below one location, and pointers that say which of them count."""
 
 import hashlib
-import re
-import secrets
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from urllib.parse import unquote
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,114 +11,93 @@ from pyspark.sql.types import StructType
 
 from audiloom.functions.days import parse_day
 from audiloom.session import shuffle_partitions
+from audiloom.sources.catalog import Catalog, partition_values, quoted
+from audiloom.sources.commits import COMMITS, NO_ROWS, Commit, HeldOffer, Release
 from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import Table
 
-PUBLISHED = "_PUBLISHED"
-EXPIRED = "_EXPIRED"
+WRITE_COLUMN = "write_id"
 BEGUN_DAYS = "_begun_days"
-EXPIRED_DAYS = "_expired_days"
-STAGED = "_staged"
-SUPERSEDED = "_superseded"
-DAY_PREFIX = "day="
+PUBLISHED = "_PUBLISHED"
 BUCKETS_PREFIX = "_buckets-"
 VERSION_PREFIX = "version-"
-COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
+# How Spark names the folder of a null or empty partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UnpublishedDayError(RuntimeError):
     """A job needs a day that was never written, whose write did not finish, or that has expired."""
 
 
+class Offer(NamedTuple):
+    """A whole day that is stored, but that readers do not see."""
+
+    table: Table
+    day: str
+    write: str
+
+
 class Warehouse:
     """Creates, replaces and reads the tables below `location`.
 
-    A table's files lie in `<location>/<table>/version-<n>/`. A new version or day is written beside the old one,
-    which it replaces only once it is complete and holds a `_PUBLISHED` marker. Nothing that was ever published is
-    deleted; `superseded` lists what retention may take. The files alone are enough to open a warehouse, so it
-    works with a metastore and without one. Each table takes one writer at a time.
+    Every write of a table with days goes to a new folder, `<table>/write_id=<id>/day=<day>`, and is never moved or
+    changed. A commit file then names the writes that count, and the table's view is pointed at them in one step.
+    So whenever a writer dies, readers have the whole old day or the whole new one, plain SQL included. A table
+    without days is replaced as a whole, by a new `version-<n>` folder.
+
+    Publishing deletes nothing; `superseded` lists what retention may take. The files alone are enough to open a
+    warehouse, so it works with a metastore and without one. Each table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.root = Folder(spark, location).qualified()
         self.database = database or f"audiloom_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
-        if not re.fullmatch(r"\w+", self.database, re.ASCII):
-            raise ValueError(f"{self.database!r} is not a database name")
-        self._opened: dict[Table, Folder] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.root.path)}")
+        self._catalog = Catalog(self.root, self.database)
+        self._shown: dict[Table, Commit | Folder] = {}
+        self._own_folders: set[str] = set()
 
     def name(self, table: Table) -> str:
         """The name by which SQL finds the table."""
         return f"{self.database}.{table.name}"
 
+    def storage_name(self, table: Table) -> str:
+        """The partitioned table behind the view of a table with days. It also has earlier releases and offers."""
+        return f"{self.name(table)}_writes"
+
     def exists(self, table: Table) -> bool:
-        return self._current_version(table) is not None
+        return (self._home(table) / COMMITS).exists() if table.has_days else self._current_version(table) is not None
 
     def create(self, table: Table) -> Folder:
-        """Create the table if it is absent, taking in any files that it already has. Returns its folder."""
-        folder = self._current_version(table)
-        if folder is None:
-            folder = self._next_version(table)
-            folder.mark(PUBLISHED)
-        if self._opened.get(table) != folder:
-            self._declare(table, folder)
-            self._opened[table] = folder
-        return folder
+        """Create the table if it is absent, and bring the catalog up to what its files say. Returns its folder."""
+        if not table.has_days:
+            return self._open_version(table)
+        self._open(table)
+        return self._home(table)
 
     def register_partitions(self, table: Table) -> None:
-        """Make partitions that were written by path visible to table reads. Repeating it changes nothing."""
-        self.spark.catalog.recoverPartitions(self.name(table))
-        version = self._current_version(table)
-        for name in _expired_folders(version):
-            self._register_day(table, version, name)
+        """Tell the catalog about all stored partitions, should it have lost some. Repeating it changes nothing."""
+        self._register_missing(table, self._open(table))
 
     def read(self, table: Table) -> DataFrame:
-        """All rows of the table, through the catalog. A day lost in an interrupted switch is an error."""
-        version = self.create(table)
-        stored, expired = set(version.names(DAY_PREFIX)), set((version / EXPIRED_DAYS).names(""))
-        for day in (version / BEGUN_DAYS).names(""):
-            if f"{DAY_PREFIX}{day}" not in stored and day not in expired:
-                raise _unpublished(table, day)
+        """All rows of the table as they are now. Later commits do not change what the DataFrame gives."""
+        self.create(table)
         return self.spark.table(self.name(table))
 
     def read_day(self, table: Table, day: str, missing_ok: bool = False) -> DataFrame:
-        """A published day. With `missing_ok`, a day that was never begun gives no rows."""
+        """A published day. With `missing_ok`, a day that was never begun, or has been undone, gives no rows."""
         parse_day(day)
-        version = self.create(table)
-        folder = version / f"{DAY_PREFIX}{day}"
-        begun = folder.exists() or (version / BEGUN_DAYS).is_marked(day) or (version / STAGED).is_marked(day)
-        if not _is_readable(folder) and (begun or not missing_ok):
-            raise _unpublished(table, day)
+        commit = self._open(table)
+        if not commit.in_force(day).complete:
+            begun = commit.releases.get(day, (self._home(table) / BEGUN_DAYS).is_marked(day))
+            if begun or not missing_ok:
+                raise UnpublishedDayError(f"day {day} of {table.name} is not published; run the step that writes it")
         return self.spark.table(self.name(table)).where(F.col("day") == day)
 
     def published_days(self, table: Table) -> list[str]:
         """The days that `read_day` accepts, in order."""
-        version = self.create(table)
-        complete = (name for name in version.names(DAY_PREFIX) if _is_readable(version / name))
-        return [unquote(name.removeprefix(DAY_PREFIX)) for name in complete]
-
-    def superseded(self, table: Table) -> list[str]:
-        """The folders of replaced versions and of replaced or expired days. No new read needs them."""
-        home, current = self.root / table.name, self.create(table)
-        versions = [(home / name).path for name in home.names(VERSION_PREFIX)]
-        days = [(current / SUPERSEDED / name).path for name in (current / SUPERSEDED).names("")]
-        expired = [(current / name).path for name in _expired_folders(current)]
-        return [path for path in versions if path < current.path] + days + expired
-
-    def expire_days(self, table: Table, days: Collection[str]) -> None:
-        """Take days out of the table without touching their data files, whose folders `superseded` then lists.
-
-        Repeating it changes nothing, and a day that is written again later is readable again.
-        """
-        version = self.create(table)
-        for name in version.names(DAY_PREFIX):
-            if unquote(day := name.removeprefix(DAY_PREFIX)) in days:
-                (version / EXPIRED_DAYS).mark(day)
-                (version / name).mark(EXPIRED)
-        # Earlier ones too, in case a call died between marking a day and telling the catalog.
-        for name in _expired_folders(version):
-            self._register_day(table, version, name)
+        commit = self._open(table)
+        return sorted(day for day in commit.releases if commit.in_force(day).complete)
 
     def replace_day(self, table: Table, day: str, rows: DataFrame) -> None:
         """Make `rows` the whole content of one day, clearing audiences and id types that they no longer have.
@@ -129,28 +105,26 @@ class Warehouse:
         They may derive from that very day. If the write fails, the day stays as it was.
         """
         parse_day(day)
-        arranged = _typed(table, rows.withColumn("day", F.lit(day))).drop("day")
-        if table.range_keys:
-            # In ranges, each small partition is gathered in one file and each large one spreads over many tasks.
-            arranged = arranged.repartitionByRange(shuffle_partitions(self.spark), *table.range_keys)
-        writer = arranged.write.format(table.file_format).partitionBy(*table.partitions[1:])
-        with self._staging_days(table, announced=[day]) as staged:
-            writer.save((staged / f"{DAY_PREFIX}{day}").path)
+        (self._home(table) / BEGUN_DAYS).mark(day)
+        self.release(self.offer_day(table, day, rows))
 
     def replace_days(self, table: Table, rows: DataFrame) -> None:
-        """Replace the days that occur in `rows`, and no others. If the write fails, all stay as they were."""
-        with self._staging_days(table) as staged:
-            _writer(table, rows.hint("rebalance", *table.partitions)).save(staged.path)
+        """Replace the days that occur in `rows`, all in one step, and no others."""
+        write, days = self._write(table, _writer(table, rows.hint("rebalance", *table.partitions)))
+        self._release(table, write, days)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows and leave the stored ones as they are."""
-        self.create(table)
-        # An attempt number of its own keeps the commit from taking along the task files of a killed write.
-        options = f"'{COMMIT_ATTEMPT}' = '{secrets.randbits(31)}'"
-        self.spark.sql(f"INSERT INTO {self.name(table)} WITH ({options}) TABLE {{rows}}", rows=_typed(table, rows))
+        (write, days), commit = self._write(table, _writer(table, rows)), self._open(table)
+        grown = {day: commit.in_force(day)._replace(writes=[*commit.in_force(day).writes, write]) for day in days}
+        self._commit(table, {day: [*commit.releases.get(day, [])[:-1], release] for day, release in grown.items()})
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may derive from the table itself, which stays intact on failure."""
+        if table.has_days:
+            write, days = self._write(table, _writer(table, rows))
+            self._commit(table, self._no_days(table) | dict.fromkeys(days, [Release([write], True)]), held={})
+            return
         folder = self._next_version(table)
         if table.bucket_key:
             # Spark writes buckets only through the catalog, so the new version is a table of its own meanwhile.
@@ -160,93 +134,195 @@ class Warehouse:
             folder.mark(f"{BUCKETS_PREFIX}{buckets}")
         else:
             _writer(table, rows).save(folder.path)
-        self._switch_to(table, folder)
+        self._own_folders.add(folder.path)
+        folder.mark(PUBLISHED)
+        self._open_version(table)
 
     def reset(self, table: Table) -> None:
-        """Drop the table, if there is one, and create it anew without rows."""
-        self._switch_to(table, self._next_version(table))
-
-    @contextmanager
-    def _staging_days(self, table: Table, announced: Sequence[str] = ()) -> Iterator[Folder]:
-        """A new folder to write days into. When the block succeeds, they take the place of the stored ones."""
-        version = self.create(table)
-        attempt = f"attempt-{uuid.uuid4().hex}"
-        staged = version / STAGED / attempt
-        for day in announced:
-            (version / STAGED).mark(day)
+        """Leave the table without rows, as if it were new."""
+        if table.has_days:
+            self._commit(table, self._no_days(table), held={})
+        else:
+            self._next_version(table).mark(PUBLISHED)
+            self._open_version(table)
+
+    def offer_day(self, table: Table, day: str, rows: DataFrame) -> Offer:
+        """Store `rows` as a candidate for one day. Nothing changes for readers until it is released."""
+        parse_day(day)
+        arranged = _typed(table, rows.withColumn("day", F.lit(day))).drop("day")
+        if table.range_keys:
+            # In ranges, each small partition is gathered in one file and each large one spreads over many tasks.
+            arranged = arranged.repartitionByRange(shuffle_partitions(self.spark), *table.range_keys)
+        writer = arranged.write.format(table.file_format).partitionBy(*table.partitions[1:])
+        write, _ = self._write(table, writer, f"day={day}")
+        return Offer(table, day, write)
+
+    def read_offer(self, offer: Offer) -> DataFrame:
+        """The rows of an offer, as they are stored."""
+        stored = self.spark.table(self.storage_name(offer.table))
+        return stored.where(F.col(WRITE_COLUMN) == offer.write).select(*offer.table.columns)
+
+    def release(self, offer: Offer) -> None:
+        """Let an offer, fresh or held, replace its whole day."""
+        self._release(offer.table, offer.write, [offer.day])
+
+    def hold(self, offer: Offer, reason: str) -> None:
+        """Keep an offer for inspection, with the reason why it was not released."""
+        self._commit(offer.table, {}, self._open(offer.table).held | {offer.write: HeldOffer(offer.day, reason)})
+
+    def held_offers(self, table: Table) -> dict[Offer, str]:
+        """The offers that are held, oldest first, with their reasons."""
+        return {Offer(table, held.day, write): held.reason for write, held in self._open(table).held.items()}
+
+    def undo_release(self, table: Table, day: str) -> bool:
+        """Give a day back the rows, possibly none, that it had before its latest release. False if it has none."""
+        commit = self._open(table)
+        if not commit.in_force(day).complete:
+            return False
+        earlier = commit.releases[day][:-1]
+        needed = {(write, day) for release in earlier[-1:] for write in release.writes}
+        if not needed <= self._day_folders(table).keys():
+            raise UnpublishedDayError(f"the previous release of day {day} of {table.name} has been deleted")
+        self._commit(table, {day: earlier})
+        return True
+
+    def forget_history(self, table: Table) -> None:
+        """Give up all earlier releases and held offers, so that their rows can never become visible."""
+        in_force = {day: listed[-1:] for day, listed in self._open(table).releases.items()}
+        self._unregister_forgotten(table, self._commit(table, in_force, held={}))
+
+    def expire_days(self, table: Table, days: Collection[str]) -> None:
+        """Take days out of the table and the catalog without touching their files, which `superseded` then lists.
+
+        Repeating it changes nothing, and a day that is written again later is readable again.
+        """
+        expired = dict.fromkeys(self._open(table).releases.keys() & set(days), [NO_ROWS])
+        self._unregister_forgotten(table, self._commit(table, expired))
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of replaced, expired and abandoned days or versions. No read needs them, though an undo may."""
+        if not table.has_days:
+            home, current = self._home(table), self._open_version(table)
+            return [path for name in home.names(VERSION_PREFIX) if (path := (home / name).path) < current.path]
+        commit, folders = self._open(table), self._day_folders(table)
+        unread = sorted(folders.keys() - commit.visible() - commit.offered(), key=lambda folder: folder[::-1])
+        return [folders[folder].path for folder in unread]
+
+    def remove_own_superseded(self, table: Table) -> None:
+        """Delete those `superseded` folders that this very object wrote. Any others are left to their owner."""
+        for path in self._own_folders.intersection(self.superseded(table)):
+            Folder(self.spark, path).remove()
+
+    def _home(self, table: Table) -> Folder:
+        return self.root / table.name
+
+    def _open(self, table: Table) -> Commit:
+        """The newest commit, which the catalog is made to show if another writer, or one that died, made it."""
+        home, name = self._home(table), self.storage_name(table)
+        while (commit := self._shown.get(table, Commit()).newest(home)) != self._shown.get(table):
+            if not commit.number and home.names(VERSION_PREFIX):
+                raise ValueError(f"{home.path} has an older layout; load its days into a new warehouse")
+            is_new = self._catalog.declare(name, table, home, leading=[WRITE_COLUMN])
+            if is_new and commit.remembered():
+                self.spark.catalog.recoverPartitions(name)
+                self._unregister_forgotten(table, commit)
+            elif commit.remembered():
+                self._register_missing(table, commit)
+            self._show(table, commit)
+        return commit
+
+    def _show(self, table: Table, commit: Commit) -> None:
+        folders = ", ".join(sorted(quoted(f"{day}/{write}") for write, day in commit.visible()))
+        visible = f"concat(coalesce(day, '{NULL_PARTITION}'), '/', {WRITE_COLUMN}) IN ({folders or 'NULL'})"
+        query = f"SELECT {', '.join(table.columns)} FROM {self.storage_name(table)} WHERE {visible}"
+        self._catalog.point(self.name(table), query)
+        self._shown[table] = commit
+
+    def _commit(self, table: Table, days: Mapping[str, list[Release]], held: dict | None = None) -> Commit:
+        """Give some days other releases, in one step."""
+        old = self._open(table)
+        new = old.followed_by(self._home(table), releases=old.releases | days, held=old.held if held is None else held)
+        self._show(table, new)
+        return new
+
+    def _release(self, table: Table, write: str, days: Collection[str]) -> None:
+        commit = self._open(table)
+        releases = {day: [*commit.releases.get(day, []), Release([write], True)] for day in days}
+        self._commit(table, releases, {other: offer for other, offer in commit.held.items() if other != write})
+
+    def _no_days(self, table: Table) -> dict[str, list[Release]]:
+        return dict.fromkeys([*self._open(table).releases, *(self._home(table) / BEGUN_DAYS).names("")], [])
+
+    def _write(self, table: Table, writer: DataFrameWriter, below: str = "") -> tuple[str, list[str]]:
+        """Save rows in a new folder and register its partitions, unseen by readers. Gives the write and its days."""
+        self._open(table)
+        home, write = self._home(table), uuid.uuid4().hex
+        paths = [f"{WRITE_COLUMN}={write}"]
         try:
-            yield staged
-            for name in staged.names(DAY_PREFIX):
-                (staged / name).mark(PUBLISHED)
-                (version / BEGUN_DAYS).mark(name.removeprefix(DAY_PREFIX))
-                if (version / name).exists():
-                    (version / name).move_to(version / SUPERSEDED / attempt / name)
-                (staged / name).move_to(version / name)
-                self._register_day(table, version, name)
-        finally:
-            staged.remove()
-
-    def _register_day(self, table: Table, version: Folder, day_folder: str) -> None:
-        """Make the catalog's partitions of one day those in its folder, or none if it has expired."""
-        name, stored = self.name(table), set() if (version / day_folder).is_marked(EXPIRED) else {day_folder}
+            writer.save((home / paths[0] / below).path)
+        except BaseException:
+            (home / paths[0]).remove()
+            raise
+        day_paths = _subfolders(home, paths, "day")
+        self._own_folders.update((home / path).path for path in day_paths)
+        self._register(table, day_paths)
+        return write, [partition_values(path)["day"] for path in day_paths]
+
+    def _register(self, table: Table, day_paths: list[str]) -> None:
+        paths = day_paths
         for column in table.partitions[1:]:
-            stored = {f"{path}/{entry}" for path in stored for entry in (version / path).names(f"{column}=")}
-        listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {name} {_partition(day_folder)}").collect()}
-        if gone := listed - stored:
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, gone))}")
-        if new := stored - listed:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, new))}")
-        self.spark.catalog.refreshTable(name)
-
-    def _switch_to(self, table: Table, version: Folder) -> None:
-        version.mark(PUBLISHED)
-        self.create(table)
-
-    def _declare(self, table: Table, folder: Folder) -> None:
-        """Point the catalog at `folder`. Dropping an external table leaves its files alone."""
-        name = self.name(table)
-        if self.spark.catalog.tableExists(name):
-            details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-            location = unquote(details["Location"])
-            if details["Type"] != "EXTERNAL" or not location.startswith(unquote(f"{self.root.path}/")):
-                raise ValueError(f"{name} belongs to another warehouse, at {location}")
-            # A metastore has followed other writers, which a session's own catalog has not.
-            if location == unquote(folder.path) and self.spark.conf.get("spark.sql.catalogImplementation") == "hive":
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        partitioning = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
-        for marker in folder.names(BUCKETS_PREFIX) if table.bucket_key else ():
-            partitioning += f" CLUSTERED BY ({table.bucket_key}) INTO {marker.removeprefix(BUCKETS_PREFIX)} BUCKETS"
-        self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING {table.file_format} "
-            f"{partitioning} LOCATION {_quoted(folder.path)}"
-        )
-        if table.partitions and folder.names(f"{table.partitions[0]}="):
-            self.register_partitions(table)
+            paths = _subfolders(self._home(table), paths, column)
+        self._catalog.add_partitions(self.storage_name(table), paths)
+
+    def _register_missing(self, table: Table, commit: Commit) -> None:
+        """Take in what writers with another catalog have committed."""
+        missing = commit.remembered() - set(map(_write_and_day, self._catalog.partitions(self.storage_name(table))))
+        stored = _subfolders(self._home(table), {f"{WRITE_COLUMN}={write}" for write, _ in missing}, "day")
+        self._register(table, [path for path in stored if _write_and_day(path) in missing])
+
+    def _day_folders(self, table: Table) -> dict[tuple[str, str], Folder]:
+        """The stored folders by write and day. What the tasks of a killed write left behind has an empty day."""
+        home = self._home(table)
+        writes = home.names(f"{WRITE_COLUMN}=")
+        debris = [f"{write}/_temporary" for write in writes if (home / write).is_marked("_temporary")]
+        return {_write_and_day(path): home / path for path in _subfolders(home, writes, "day") + debris}
+
+    def _unregister_forgotten(self, table: Table, commit: Commit) -> None:
+        name, remembered = self.storage_name(table), commit.remembered()
+        forgotten = [path for path in self._catalog.partitions(name) if _write_and_day(path) not in remembered]
+        self._catalog.drop_partitions(name, forgotten)
+
+    def _open_version(self, table: Table) -> Folder:
+        folder = self._current_version(table)
+        if folder is None:
+            folder = self._next_version(table)
+            folder.mark(PUBLISHED)
+        if self._shown.get(table) != folder:
+            stored = f"{self.name(table)}_v{folder.path.rpartition(VERSION_PREFIX)[2]}"
+            buckets = "".join(folder.names(BUCKETS_PREFIX)).removeprefix(BUCKETS_PREFIX)
+            self._catalog.declare(stored, table, folder, buckets=buckets)
+            self._catalog.point(self.name(table), f"SELECT {', '.join(table.columns)} FROM {stored}")
+            self._shown[table] = folder
+        return folder
 
     def _current_version(self, table: Table) -> Folder | None:
-        home = self.root / table.name
+        home = self._home(table)
         newest_first = (home / name for name in reversed(home.names(VERSION_PREFIX)))
         return next((version for version in newest_first if version.is_marked(PUBLISHED)), None)
 
     def _next_version(self, table: Table) -> Folder:
-        home = self.root / table.name
+        home = self._home(table)
         numbers = [int(name.removeprefix(VERSION_PREFIX)) for name in home.names(VERSION_PREFIX)]
         return home / f"{VERSION_PREFIX}{max(numbers, default=0) + 1:06d}"
 
 
-def _is_readable(day_folder: Folder) -> bool:
-    return day_folder.is_marked(PUBLISHED) and not day_folder.is_marked(EXPIRED)
+def _subfolders(home: Folder, paths: Collection[str], column: str) -> list[str]:
+    return [f"{path}/{name}" for path in paths for name in (home / path).names(f"{column}=")]
 
 
-def _expired_folders(version: Folder) -> list[str]:
-    """The names of the day folders that have expired but are still there."""
-    once_expired = {f"{DAY_PREFIX}{day}" for day in (version / EXPIRED_DAYS).names("")}
-    return [name for name in version.names(DAY_PREFIX) if name in once_expired and (version / name).is_marked(EXPIRED)]
-
-
-def _unpublished(table: Table, day: str) -> UnpublishedDayError:
-    return UnpublishedDayError(f"day {day} of {table.name} is not published; run the step that writes it")
+def _write_and_day(path: str) -> tuple[str, str]:
+    values = partition_values(path)
+    return values[WRITE_COLUMN], values.get("day", "")
 
 
 def _typed(table: Table, rows: DataFrame) -> DataFrame:
@@ -255,13 +331,3 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     return _typed(table, rows).write.format(table.file_format).partitionBy(*table.partitions)
-
-
-def _partition(path: str) -> str:
-    """The SQL clause for the partition at a relative path such as `day=20230801/scode_type=adid`."""
-    steps = (step.partition("=") for step in path.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {_quoted(unquote(value))}' for column, _, value in steps)})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

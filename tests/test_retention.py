@@ -7,6 +7,7 @@ import pytest
 from audiloom.cli import main
 from audiloom.operators.profiles import build_profiles
 from audiloom.plans import retention
+from audiloom.queries.jobs import input_retention_job
 from audiloom.sources.schemas import EVENT_STORE
 from audiloom.sources.warehouse import UnpublishedDayError, Warehouse
 from tests.builders import adid, dictionary_of, entry, event, inputs_of, lists_of, rows_of, table
@@ -56,7 +57,7 @@ def test_an_expired_day_may_be_deleted_or_delivered_again(spark, warehouse, tmp_
     events = [event(adid(1), day=day) for day in ("20230722", "20230723", CUTOFF)]
     warehouse.replace_days(EVENT_STORE, table(spark, "commerce_events", events))
     assert main(["expire", "--cutoff", CUTOFF, "--inputs", str(tmp_path), "--warehouse", warehouse.root.path]) == 0
-    oldest, _ = capsys.readouterr().out.splitlines()
+    oldest, redelivered = capsys.readouterr().out.splitlines()
     with pytest.raises(UnpublishedDayError):
         warehouse.read_day(EVENT_STORE, "20230723", missing_ok=True)
 
@@ -64,9 +65,17 @@ def test_an_expired_day_may_be_deleted_or_delivered_again(spark, warehouse, tmp_
     warehouse.replace_days(EVENT_STORE, table(spark, "commerce_events", [event(adid(2), day="20230723")]))
     assert rows_of(warehouse.read(EVENT_STORE), "deviceid", "day") == {(adid(2), "20230723"), (adid(1), CUTOFF)}
     assert warehouse.published_days(EVENT_STORE) == ["20230723", CUTOFF]
-    assert not any(Path(folder).name.startswith("day=") for folder in warehouse.superseded(EVENT_STORE))
+    assert warehouse.superseded(EVENT_STORE) == [redelivered]
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.storage_name(EVENT_STORE)}").count() == 2
 
 
 def test_a_store_that_was_never_loaded_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="never stored"):
         retention.with_stored_inputs(inputs_of(spark), warehouse)
+
+
+def test_the_query_leaves_no_file_of_an_expired_day_in_its_own_warehouse(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("audiloom.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    days = input_retention_job(spark, str(data_root / "sf0.001")).collect()
+    stored = {(path.parts[-4], path.parts[-2]) for path in tmp_path.rglob("*.orc")}
+    assert stored == {(row.source, f"day={row.day}") for row in days if not row.expired} and len(stored) < len(days)

@@ -1,11 +1,20 @@
+import shutil
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from audiloom.sources.catalog import Catalog
+from audiloom.sources.commits import NO_ROWS, Commit
+from audiloom.sources.folders import Folder
 from audiloom.sources.literals import literal_table
 from audiloom.sources.schemas import EVENT_STORE, MEMBERS, PROFILES
 from audiloom.sources.warehouse import UnpublishedDayError, Warehouse
 from tests.builders import bag, event, members_of, profiles_of, rows_of, table
 
+STEPS = {"save": DataFrameWriter, "add_partitions": Catalog, "write_text": Folder, "move_to": Folder, "point": Catalog}
+
 
 def failing(spark):
     """Members that cannot be computed to the end."""
@@ -66,15 +75,71 @@ def test_a_new_day_whose_write_failed_is_refused_until_it_is_written_again(spark
     assert rows_of(warehouse.read_day(PROFILES, "20230731"), "scode") == {"b"}
 
 
-def test_a_day_lost_between_the_two_moves_of_a_switch_is_never_overlooked(spark, warehouse):
+@pytest.mark.parametrize("is_done", [False, True], ids=["before", "after"])
+@pytest.mark.parametrize(("step", "owner"), STEPS.items(), ids=STEPS)
+def test_a_death_at_any_step_leaves_plain_sql_the_old_or_the_new_day(spark, warehouse, owner, step, is_done):
+    old, new = {"gone": ["a"], "kept": ["b"]}, {"kept": ["c"], "added": ["d"]}
+    warehouse.replace_day(MEMBERS, "20230731", members_of(spark, old))
+    real = getattr(owner, step)
+
+    def dying(*arguments):
+        if is_done:
+            real(*arguments)
+        raise SystemExit
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(owner, step, dying)
+        # A process that is killed cleans up nothing.
+        patch.setattr(Folder, "remove", lambda folder: None)
+        warehouse.replace_day(MEMBERS, "20230731", members_of(spark, new))
+    is_shown, is_committed = (step, is_done) == ("point", True), step == "point" or (step, is_done) == ("move_to", True)
+    assert rows_of(spark.sql(f"SELECT scode FROM {warehouse.name(MEMBERS)}")) == set("cd" if is_shown else "ab")
+
+    restarted = Warehouse(spark, warehouse.root.path)
+    assert rows_of(restarted.read_day(MEMBERS, "20230731"), "scode") == set("cd" if is_committed else "ab")
+    restarted.replace_day(MEMBERS, "20230731", members_of(spark, new))
+    assert bag(spark.sql(f"SELECT scode FROM {warehouse.name(MEMBERS)}")) == {("c",): 1, ("d",): 1}
+
+
+def test_publishing_moves_no_file_and_a_reader_under_way_keeps_its_day(spark, warehouse, tmp_path):
     warehouse.replace_day(PROFILES, "20230731", profiles_of(spark, {"a": "x"}))
-    version = warehouse.create(PROFILES)
-    (version / "day=20230731").move_to(version / "_superseded" / "interrupted")
-    with pytest.raises(UnpublishedDayError):
-        warehouse.read(PROFILES)
+    files, under_way = set(tmp_path.rglob("*.orc")), spark.sql(f"SELECT scode FROM {warehouse.name(PROFILES)}")
     warehouse.replace_day(PROFILES, "20230731", profiles_of(spark, {"b": "x"}))
+    assert files < set(tmp_path.rglob("*.orc")) and rows_of(under_way) == {"a"}
+
+    (replaced,) = warehouse.superseded(PROFILES)
+    shutil.rmtree(urlparse(replaced).path)
+    with pytest.raises(UnpublishedDayError, match="deleted"):
+        warehouse.undo_release(PROFILES, "20230731")
     assert rows_of(warehouse.read(PROFILES), "scode") == {"b"}
-    assert warehouse.superseded(PROFILES) == [f"{version.path}/_superseded/interrupted"]
+
+
+def test_reading_a_day_opens_no_file_of_another_day_or_release(spark, warehouse, tmp_path):
+    for day in ("20230730", "20230731"):
+        warehouse.replace_day(PROFILES, day, profiles_of(spark, {"a": "x"}))
+    for path in tmp_path.rglob("*.orc"):
+        path.write_text("corrupted for the test")
+    warehouse.replace_day(PROFILES, "20230731", profiles_of(spark, {"b": "x"}))
+    assert rows_of(warehouse.read_day(PROFILES, "20230731"), "scode") == {"b"}
+
+
+def test_a_warehouse_removes_only_superseded_folders_that_it_wrote_itself(spark, warehouse):
+    warehouse.replace_day(PROFILES, "20230731", profiles_of(spark, {"a": "x"}))
+    later = Warehouse(spark, warehouse.root.path)
+    later.replace_day(PROFILES, "20230731", profiles_of(spark, {"b": "x"}))
+    of_the_earlier_run = later.superseded(PROFILES)
+    later.replace_day(PROFILES, "20230731", profiles_of(spark, {"c": "x"}))
+    later.remove_own_superseded(PROFILES)
+    assert later.superseded(PROFILES) == of_the_earlier_run != []
+    assert rows_of(warehouse.read(PROFILES), "scode") == {"c"}
+
+
+def test_a_writer_that_another_has_overtaken_cannot_commit(spark, tmp_path):
+    home = Folder(spark, str(tmp_path))
+    first = Commit().followed_by(home, releases={"20230731": [NO_ROWS]})
+    with pytest.raises(OSError):
+        Commit().followed_by(home)
+    assert Commit().newest(home) == first
 
 
 @pytest.mark.parametrize("appending", [False, True])
