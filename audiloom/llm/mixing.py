@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.llm.columns import blockwise, named, spare_name, whole_text
+from audiloom.llm.columns import blockwise, language_hash, named, spare_name, whole_text, with_fields
 from audiloom.llm.joins import lookup
 from audiloom.llm.raking import Factors, Sums, log_weights, rake, sum_cells
 from audiloom.llm.samples import lot
 from audiloom.llm.token_counts import TokenCounter
-from audiloom.llm.topics import TOPICS, fit_topic_model, with_topics
+from audiloom.llm.topics import TOPICS, fit_topic_model
 from audiloom.operators.frames import union_all
 from audiloom.sources.scratch import materialize
 
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 # The values of all dimensions together. Their factors are held in memory and sent to tasks; combinations have no limit.
 MAX_VALUES = 4_000_000
 
+_ADDED_TYPES = {"n_tokens": "bigint", "topic": "int"}
+
 
 class UnmetTargetsError(ValueError):
     """A strict mixture cannot be drawn from this corpus."""
@@ -85,10 +87,19 @@ class Calibration:
 
 def with_tokens_and_topic(docs: DataFrame, counter: TokenCounter, topics: int = TOPICS) -> DataFrame:
     """Add `n_tokens` and a learned `topic`, each unless there is such a column. Store the result before mixing it."""
-    given = {name.lower() for name in docs.columns}
-    described = docs if "topic" in given else with_topics(docs, fit_topic_model(docs, topics))
-    tokens = blockwise(counter.count, "bigint")(whole_text())
-    return described if "n_tokens" in given else described.withColumn("n_tokens", tokens)
+    given, measures = {name.lower() for name in docs.columns}, {}
+    if "n_tokens" not in given:
+        # As a broadcast, the counter outlives a task, and with it the words that it has already merged.
+        shared = docs.sparkSession.sparkContext.broadcast(counter)
+        measures["n_tokens"] = lambda texts, _: shared.value.count(texts)
+    if "topic" not in given:
+        measures["topic"] = fit_topic_model(docs, topics).topics
+
+    def describe(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([measure(texts, languages) for measure in measures.values()], list(measures))
+
+    returns = ", ".join(f"{name} {_ADDED_TYPES[name]}" for name in measures)
+    return with_fields(docs, blockwise(describe, returns)(whole_text(), language_hash(docs))) if measures else docs
 
 
 def calibrate(docs: DataFrame, mixture: Mixture, tokens: str = "n_tokens") -> Calibration:

@@ -7,10 +7,10 @@ whole tokens: a pre-token equal to one of them counts as one. Only the other pre
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import pairwise, product
+from itertools import pairwise, product, repeat
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +21,17 @@ from tokenizers import Tokenizer
 
 from audiloom.llm.arrays import utf8_bytes, utf8_strings
 from audiloom.llm.columns import blockwise, whole_text
+from audiloom.llm.merges import Merges
 
 REMEMBERED_PIECES = 600_000
 REMEMBERED_LENGTH = 48
+# A longer pre-token would take a round for each of its characters, so the tokenizer merges it alone.
+MERGED_TOGETHER_LENGTH = 48
 # One character of each class that pre-tokenizers treat differently.
-_PROBE_CHARACTERS = "s1.' \n\u00a0\u0301"
+_PROBE_CHARACTERS = "sé1.' \n\u00a0\u0301"
+_PUNCTUATION = ".,;:!?)#$%&*"
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
+_LATIN_LEAD_BYTE = "é".encode()[0]
 # The letters of the Latin, Greek and Cyrillic scripts, no two of which combine under normalisation.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
@@ -47,6 +53,7 @@ class TokenCounter:
     whole_tokens: frozenset[str] = frozenset()
     cuts_at_words: bool = False
     spelling: dict[int, str] = field(default_factory=dict)
+    merges: Merges | None = None
     _piece_counts: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
@@ -63,32 +70,47 @@ class TokenCounter:
         strings = {entry.removesuffix(word_end) for entry in model["vocab"] if entry.endswith(word_end)}
         whole_tokens = frozenset(string for string in strings if len(plain._merge(string)) == 1)
         cuts = plain._survives_cuts()
-        return replace(plain, whole_tokens=whole_tokens, cuts_at_words=cuts, spelling=plain._spell() if cuts else {})
+        spelling = plain._spell() if cuts else {}
+        merges = None if model.get("continuing_subword_prefix") or model.get("ignore_merges") else Merges(model)
+        return replace(plain, whole_tokens=whole_tokens, cuts_at_words=cuts, spelling=spelling, merges=merges)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text. Equal pieces of the texts are looked at once."""
         pieces, bounds = _cut_at_words(texts) if self.cuts_at_words else (texts, np.arange(len(texts) + 1))
         encoded = pieces.dictionary_encode()
-        known = self._piece_counts
-        sizes = [known.get(piece) or self._count_piece(piece) for piece in encoded.dictionary.to_numpy(False)]
-        running = np.append(0, np.cumsum(np.array(sizes, np.int64)[encoded.indices.to_numpy()]))
-        return np.diff(running[bounds])
-
-    def _count_piece(self, piece: str) -> int:
-        if self._plain_word.fullmatch(piece):
-            size = self._count_pre_token(piece.translate(self.spelling))
-        else:
-            normal = self._normalize(piece)
-            if any(added in piece or added in normal for added in self._added_strings):
-                size = len(self._tokenizer.encode(piece, add_special_tokens=False))
+        distinct = encoded.dictionary.to_numpy(False)
+        sizes = np.fromiter(map(self._piece_counts.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(sizes < 0)
+        sizes[new] = self._count_pieces(distinct[new])
+        if len(self._piece_counts) < REMEMBERED_PIECES:
+            counted = zip(distinct[new], sizes[new].tolist(), strict=True)
+            self._piece_counts.update(each for each in counted if len(each[0]) <= REMEMBERED_LENGTH)
+        return np.diff(np.append(0, np.cumsum(sizes[encoded.indices.to_numpy()]))[bounds])
+
+    def _count_pieces(self, pieces: Sequence[str]) -> np.ndarray:
+        """Whole tokens count at once. The other pre-tokens are gathered, and merged together."""
+        sizes, owners, unproven = [0] * len(pieces), [], []
+        for number, piece in enumerate(pieces):
+            if self._plain_word.fullmatch(piece):
+                pre_tokens = [piece.translate(self.spelling)]
             else:
-                size = sum(map(self._count_pre_token, self._pre_tokens(normal)))
-        if len(self._piece_counts) < REMEMBERED_PIECES and len(piece) <= REMEMBERED_LENGTH:
-            self._piece_counts[piece] = size
-        return size
-
-    def _count_pre_token(self, pre_token: str) -> int:
-        return 1 if pre_token in self.whole_tokens else len(self._merge(pre_token))
+                normal = self._normalize(piece)
+                if any(added in piece or added in normal for added in self._added_strings):
+                    sizes[number] = len(self._tokenizer.encode(piece, add_special_tokens=False))
+                    continue
+                pre_tokens = self._pre_tokens(normal)
+            for pre_token in pre_tokens:
+                if pre_token in self.whole_tokens:
+                    sizes[number] += 1
+                elif self.merges and 0 < len(pre_token) <= MERGED_TOGETHER_LENGTH:
+                    owners.append(number)
+                    unproven.append(pre_token)
+                else:
+                    sizes[number] += len(self._merge(pre_token))
+        merged = self.merges.count(unproven) if unproven else np.empty(0)
+        for place in np.flatnonzero(merged < 0):
+            merged[place] = len(self._merge(unproven[place]))
+        return sizes + np.bincount(np.array(owners, np.int64), merged, len(pieces))
 
     def _normalize(self, text: str) -> str:
         normalizer = self._tokenizer.normalizer
@@ -101,7 +123,8 @@ class TokenCounter:
     def _survives_cuts(self) -> bool:
         """Whether pieces give the pre-tokens of the whole, for every sequence of four character classes."""
         for added in self._tokenizer.get_added_tokens_decoder().values():
-            if added.lstrip or added.rstrip or added.content.isalpha() or re.search(r"[\s.,]", added.content):
+            would_be_cut = re.search(rf"[\s{_PUNCTUATION}]", added.content)
+            if added.lstrip or added.rstrip or added.content.isalpha() or would_be_cut:
                 return False
         probes = ["".join(characters) for characters in product(_PROBE_CHARACTERS, repeat=4)]
         pieces, bounds = _cut_at_words(pa.array(probes))
@@ -156,16 +179,19 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
 def _cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the number of each text's first piece, followed by the total.
 
-    A piece starts at a space or line feed that follows visible ASCII, at a space that precedes it in the same
-    text, and at a full stop or comma that follows a small letter.
+    A piece starts at a space or line feed that follows visible ASCII, at a space that precedes it or an accented
+    letter in the same text, and at punctuation that follows a small letter. A lone line feed is a piece.
     """
     data, bounds = utf8_bytes(texts)
     visible, space = (data > 32) & (data < 127), data == 32
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (space | (data == 10))[1:] & visible[:-1]
-    cut[1:-1] |= ((data == ord(".")) | (data == ord(",")))[1:] & ((data >= ord("a")) & (data <= ord("z")))[:-1]
-    visible[bounds[bounds < len(data)]] = False
-    cut[:-2] |= space[:-1] & visible[1:]
+    punctuation = np.frombuffer(data.tobytes().translate(_IS_PUNCTUATION), bool)
+    cut[1:-1] |= punctuation[1:] & ((data >= ord("a")) & (data <= ord("z")))[:-1]
+    opening = visible | (data == _LATIN_LEAD_BYTE)
+    opening[bounds[bounds < len(data)]] = False
+    cut[:-2] |= space[:-1] & opening[1:]
+    cut[2:-1] |= visible[:-2] & (data == 10)[1:-1] & opening[2:]
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     return utf8_strings(data, cuts), np.searchsorted(cuts, bounds)

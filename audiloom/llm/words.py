@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from audiloom.llm.arrays import utf8_bytes, utf8_strings
+from audiloom.llm.arrays import scrambled, utf8_bytes, utf8_strings
 
 # Lower-cases A to Z, and turns every other ASCII character but letters and digits into a zero byte.
 LETTERS_AND_DIGITS = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -30,15 +30,9 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, alphabet: bytes = LETTERS_AND_DIGITS) -> "Words":
-        data, bounds = utf8_bytes(texts)
-        folded = data.tobytes().translate(alphabet)
-        inside = np.frombuffer(b"\0" + folded + b"\0", np.uint8) != 0
-        joined = inside[:-1] & inside[1:]
-        joined[bounds] = False
-        starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
+        folded, starts, ends, counts = _split(texts, alphabet)
         packed = np.frombuffer(folded.translate(None, b"\0"), np.uint8)
         encoded = utf8_strings(packed, np.append(0, np.cumsum(ends - starts))).dictionary_encode()
-        counts = np.diff(np.searchsorted(starts, bounds))
         return cls(encoded.dictionary, encoded.indices.to_numpy(), counts, starts, ends)
 
     def owners(self) -> np.ndarray:
@@ -54,3 +48,27 @@ class Words:
         """A 32-bit hash of each distinct word, the same in every process."""
         encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh32_intdigest, encoded), np.int64)
+
+
+def rough_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, and the words per text, without the cost of a vocabulary.
+
+    Words of one length with the same first and last eight bytes get one hash, so this suits features, not matching.
+    """
+    folded, starts, ends, counts = _split(texts, LETTERS_AND_DIGITS)
+    eight_bytes = np.ndarray(len(folded), "<u8", folded + bytes(8), strides=1)
+    lengths = (ends - starts).view(np.uint64)
+    beyond = 64 - 8 * np.minimum(lengths, 8)
+    heads, tails = eight_bytes[starts] << beyond, eight_bytes[np.maximum(ends - 8, starts)] << beyond
+    return scrambled(scrambled(heads + lengths) + tails), counts
+
+
+def _split(texts: pa.Array, alphabet: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The joint bytes as the alphabet folds them, where the words start and end, and the words per text."""
+    data, bounds = utf8_bytes(texts)
+    folded = data.tobytes().translate(alphabet)
+    inside = np.frombuffer(b"\0" + folded + b"\0", np.uint8) != 0
+    joined = inside[:-1] & inside[1:]
+    joined[bounds] = False
+    starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
+    return folded, starts, ends, np.diff(np.searchsorted(starts, bounds))

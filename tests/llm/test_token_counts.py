@@ -11,7 +11,7 @@ from audiloom.llm.token_counts import TokenCounter, count_tokens, tokenizer_file
 from tests.llm.corpora import collected, documents, with_odd_rows
 
 PIECES = [
-    *"aZs19.,!'\n\t\r\x0b\x1c\x85\u00a0\u2003\u0301ßİΣéǅŉКд漢😀\u1100\u1161",
+    *"aZs19.,!$)×'\n\t\r\x0b\x1c\x85\u00a0\u2003\u0301ßİΣéǅŉКд漢😀\u1100\u1161",
     *[" ", " ", " ", "the", "Tion", "'ll", "'S", "<|endoftext|>", "<|STARTOFTEXT|>", "<|", "|>"],
 ]
 
@@ -55,3 +55,11 @@ def test_the_query_counts_every_sample_document(spark, data_root):
     counts = zip(docs["doc_id"], docs["text"], library_counts(TOKENIZER, docs["text"]), strict=True)
     expected = [(doc_id, len(text.encode()), count, count > 2048) for doc_id, text, count in counts]
     assert sorted(token_counts(spark, str(data_root / "sf0.001")).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_merged_together_have_the_counts_of_words_merged_alone(name):
+    counter, random = TokenCounter.prove(tokenizer_file(name)), Random(0)
+    words = ["".join(random.choices(letters, k=random.randint(1, 40))) for letters in ["a", "ab.", "etaonisĠ"] * 3000]
+    library = Tokenizer.from_str(counter.definition).model
+    assert counter.merges.count([*words, "a漢b"]).tolist() == [len(library.tokenize(word)) for word in words] + [-1]
