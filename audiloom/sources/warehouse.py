@@ -300,7 +300,8 @@ class Warehouse:
         if self._shown.get(table) != folder:
             stored = f"{self.name(table)}_v{folder.path.rpartition(VERSION_PREFIX)[2]}"
             buckets = "".join(folder.names(BUCKETS_PREFIX)).removeprefix(BUCKETS_PREFIX)
-            self._catalog.declare(stored, table, folder, buckets=buckets)
+            if self._catalog.declare(stored, table, folder, buckets=buckets) and table.partitions:
+                self.spark.catalog.recoverPartitions(stored)
             self._catalog.point(self.name(table), f"SELECT {', '.join(table.columns)} FROM {stored}")
             self._shown[table] = folder
         return folder

@@ -153,7 +153,8 @@ def test_delivery_can_be_repeated(spark, warehouse, tmp_path):
     changes = rows_of(warehouse.read(schemas.AUDIENCE_CHANGES), "custom_segment", "scode", "action")
     assert changes == {("c1", adid(1), "remove"), ("c2", adid(2), "add")}
     files = list(tmp_path.glob("**/audience_changes/*/day=20230731/custom_segment=*/scode_type=adid/*.parquet"))
-    assert len(files) == 2
+    (replaced,) = warehouse.superseded(schemas.AUDIENCE_CHANGES)
+    assert len([path for path in files if not replaced.endswith(str(path.parents[2]))]) == 2
     assert lists_of(warehouse.read(schemas.AUDIENCE_LISTS)) == {adid(2): ["c1", "c2"], "CID1": ["c2"]}
     assert lists_of(warehouse.read(schemas.CURRENT_PROFILES)) == {adid(2): ["c1", "c2"]}
 
