@@ -2,7 +2,8 @@
 
 A cell is one combination of values, one from each dimension. Every value has a factor, and a cell's probability is
 the product of its values' factors, held at one. Only the factors are iterated on; the cells are just summed, wherever
-they lie. Factors are logarithms here, and are infinite for a value that is taken whole or not at all.
+they lie. Factors are logarithms here. They are infinite for a value of which all or no more is taken, and NaN for one
+that is not wanted at all.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,8 +13,10 @@ import numpy as np
 
 Factors = Sequence[np.ndarray]
 
-# How far a factor is pushed when no cell of its value can respond.
+# The most that one adjustment changes a factor.
 _LONGEST_STEP = 20.0
+# A logarithm this far below zero gives a probability of exactly zero.
+_UNDERFLOW = 1000.0
 
 
 class Sums(NamedTuple):
@@ -40,11 +43,11 @@ class Raked(NamedTuple):
 
 
 def log_weights(factors: Factors, values: Sequence[np.ndarray]) -> np.ndarray:
-    """The summed factors of some cells. Of several infinite ones, that of the earliest dimension counts."""
+    """The summed factors of some cells. An unwanted value decides; after it, the earliest infinite factor."""
     total = np.zeros(len(values[0]))
     for own, places in zip(factors, values, strict=True):
-        np.add(total, own[places], out=total, where=np.isfinite(total))
-    return total
+        np.add(total, own[places], out=total, where=np.isfinite(total) | np.isnan(own[places]))
+    return np.where(np.isnan(total), -np.inf, total)
 
 
 def sum_cells(values: Sequence[np.ndarray], tokens: np.ndarray, dimension: int, factors: Factors) -> Sums:
@@ -75,12 +78,12 @@ def rake(sums: Callable[[int, Factors], Sums], wishes: Sequence[np.ndarray], bud
     leave. Sweeps go on while they bring the tokens closer to the targets by `tolerance` of the budget. Targets that
     contradict each other thus end the fit too; the first dimension is then met, and `expected` shows the rest.
     """
-    factors, targets, free = [np.zeros(len(each)) for each in wishes], [], []
+    factors, targets, free = [np.where(each > 0, 0.0, np.nan) for each in wishes], [], []
     for dimension, wished in enumerate(wishes):
         low, high, *_ = sums(dimension, factors)
         targets.append(share_out(wished, low, high, targets[0].sum() if targets else budget))
         free.append((low < targets[-1]) & (targets[-1] < high))
-        factors[dimension] = np.select([free[-1], targets[-1] <= low], [0.0, -np.inf], np.inf)
+        factors[dimension] += np.select([free[-1], targets[-1] <= low], [0.0, -np.inf], np.inf)
 
     def adjust(dimension: int) -> float:
         """Scale the factors of one dimension towards its targets, and give the tokens by which it was off."""
@@ -95,6 +98,24 @@ def rake(sums: Callable[[int, Factors], Sums], wishes: Sequence[np.ndarray], bud
     previous, slack = np.inf, tolerance * budget
     while (off := sum(map(adjust, reversed(range(len(wishes)))))) > slack and previous - off > slack / 100:
         previous = off
-    while adjust(0) > slack:
-        continue
+    # Infinite factors of the later dimensions become merely overwhelming, so that the first can overrule them.
+    for dimension in reversed(range(1, len(wishes))):
+        vast = _UNDERFLOW + 2 * sum(np.abs(each[np.isfinite(each)]).max(initial=0) for each in factors)
+        factors[dimension] = factors[dimension].clip(-vast, vast)
+    _bisect_first(sums, factors, targets[0], slack)
     return Raked(factors, targets, [sums(dimension, factors).expected for dimension in range(len(wishes))])
+
+
+def _bisect_first(
+    sums: Callable[[int, Factors], Sums], factors: list[np.ndarray], targets: np.ndarray, slack: float
+) -> None:
+    """Meet the first dimension by bisection, which works however far contradictions have driven the factors."""
+    low, high, stride = np.full(len(targets), -np.inf), np.full(len(targets), np.inf), 1.0
+    while np.abs(off := (targets - sums(0, factors).expected) * np.isfinite(factors[0])).sum() > slack:
+        open_values = np.flatnonzero(off)
+        low, high, stride = np.where(off > 0, factors[0], low), np.where(off < 0, factors[0], high), 2 * stride
+        current = factors[0][open_values]
+        guess = np.clip((low[open_values] + high[open_values]) / 2, current - stride, current + stride)
+        if np.array_equal(guess, current):
+            return
+        factors[0][open_values] = guess

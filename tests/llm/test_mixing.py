@@ -1,12 +1,15 @@
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from audiloom.llm.mixing import Mixture, Temperature, UnmetTargetsError, calibrate, mix, mixture_report
 from audiloom.llm.queries import balanced_sample, token_counts
+from audiloom.llm.raking import rake, sum_cells
 from audiloom.llm.topics import fit_topic_model, with_topics
 from audiloom.sources.literals import literal_table
 from tests.llm.corpora import collected, documents, prose, with_odd_rows
@@ -82,6 +85,23 @@ def test_targets_that_cannot_be_met_are_reported_or_refused(spark):
         mix(docs, replace(at_odds, strict=True))
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_the_first_dimension_is_met_whatever_the_others_ask(seed):
+    random = np.random.default_rng(seed)
+    tokens = np.ceil(random.lognormal(5, 2.5, 25))
+    values = [np.unique(random.integers(size, size=25), return_inverse=True)[1] for size in (9, 4, 8)]
+    wishes = [random.random(each.max() + 1) for each in values]
+    raked = rake(partial(sum_cells, values, tokens), wishes, tokens.sum() / 2, 1e-6)
+    assert raked.targets[0].sum() == pytest.approx(tokens.sum() / 2)
+    assert raked.expected[0] == pytest.approx(raked.targets[0], abs=1e-6 * tokens.sum())
+
+
+def test_an_unwanted_value_of_a_later_dimension_stays_out_and_the_shortfall_shows():
+    values, tokens = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], np.array([10.0, 40, 20, 30])
+    raked = rake(partial(sum_cells, values, tokens), [np.ones(2), np.array([1.0, 0])], 50, 1e-6)
+    assert [each.tolist() for each in raked.expected] == [[10, 20], [30, 0]]
+
+
 def test_odd_rows_keep_their_columns_and_repeated_ids_share_a_draw(spark):
     given, mixture = with_odd_rows([(1, "Walrus", None), (2, "the WALRUS")]), Mixture({"source": Temperature(1)})
     docs = documents(spark, given).withColumnRenamed("lang", "selected")
