@@ -21,6 +21,7 @@ from audiloom.llm.benchmark_windows import FIRST_WORD, BenchmarkPart
 from audiloom.llm.columns import blockwise, spare_name, whole_text
 from audiloom.llm.fm_index import FMIndex
 from audiloom.llm.joins import document_key, with_facts
+from audiloom.llm.sharing import share
 from audiloom.llm.spans import replace_spans
 from audiloom.llm.words import Words
 from audiloom.operators.frames import union_all
@@ -92,7 +93,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[D
 
     def shared(part: int) -> Broadcast:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        return docs.sparkSession.sparkContext.broadcast(BenchmarkPart.of(chosen.toArrow(), rule.window))
+        return share(docs.sparkSession, BenchmarkPart.of(chosen.toArrow(), rule.window))
 
     def search(scan: int, earlier_spans: Column) -> Column:
         in_shard = partial(_search_shard, [shared(part) for part in range(scan, parts, scans)])

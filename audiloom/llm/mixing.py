@@ -19,6 +19,7 @@ from audiloom.llm.columns import blockwise, language_hash, named, spare_name, wh
 from audiloom.llm.joins import lookup
 from audiloom.llm.raking import Factors, Sums, log_weights, rake, sum_cells
 from audiloom.llm.samples import lot
+from audiloom.llm.sharing import share
 from audiloom.llm.token_counts import TokenCounter
 from audiloom.llm.topics import TOPICS, fit_topic_model
 from audiloom.operators.frames import union_all
@@ -90,7 +91,7 @@ def with_tokens_and_topic(docs: DataFrame, counter: TokenCounter, topics: int =
     given, measures = {name.lower() for name in docs.columns}, {}
     if "n_tokens" not in given:
         # As a broadcast, the counter outlives a task, and with it the words that it has already merged.
-        shared = docs.sparkSession.sparkContext.broadcast(counter)
+        shared = share(docs.sparkSession, counter)
         measures["n_tokens"] = lambda texts, _: shared.value.count(texts)
     if "topic" not in given:
         measures["topic"] = fit_topic_model(docs, topics).topics

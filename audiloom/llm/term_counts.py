@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from audiloom.llm.arrays import bounded_runs
 from audiloom.llm.columns import BLOCK_BYTES, whole_text
 from audiloom.llm.perfect_hash import PerfectHash, build_shard, shard_of
+from audiloom.llm.sharing import share
 from audiloom.llm.words import LETTERS, Words
 from audiloom.operators.frames import BROADCAST_BYTES, spread
 from audiloom.sources.scratch import materialize
@@ -90,7 +91,7 @@ def count_terms(docs: DataFrame, counting: Counting = Counting()) -> TermCounts:
     sharded, common_shards, has_rare = _deal(kept, counting)
     shards = materialize(spread(sharded, "shard").groupBy("shard").applyInArrow(_build, _SHARDS), "perfect-hashes")
     is_common = F.col("shard") < common_shards
-    hashes = docs.sparkSession.sparkContext.broadcast(_joined(shards.where(is_common), common_shards))
+    hashes = share(docs.sparkSession, _joined(shards.where(is_common), common_shards))
     recounted = texts.mapInArrow(partial(_recount, hashes, has_rare), from_arrow_schema(_TALLIES))
     tallies = materialize(recounted.withColumn("task", F.spark_partition_id()), "term-tallies")
     hashes.destroy()
