@@ -4,6 +4,9 @@ Every passage of `min_words` holds a whole gear chunk, so only chunks whose dige
 These are extended to exactly the words that repeat. A chunk travels with a second digest of its surroundings: all
 the windows that it anchors. If those equal an earlier chunk's, they repeat whole. What is left are the chunks at the
 edges of repeats, and only their surroundings are read again and compared window by window.
+
+Chunks are shuffled once, by digest. A crowded digest is cut into slices, and what a slice cannot settle by itself is
+compared window by window too, so the slices change the work but never the result.
 """
 
 from functools import partial
@@ -17,11 +20,12 @@ from pyspark.sql import functions as F
 from audiloom.llm.arrays import lists_by_owner
 from audiloom.llm.columns import blockwise, whole_text
 from audiloom.llm.gear_chunks import MIN_WIDTH, ChunkedTexts
-from audiloom.llm.joins import AnnotatedTexts, document_key, lookup
+from audiloom.llm.joins import AnnotatedTexts, document_key, stored_in_slices
 from audiloom.llm.spans import replace_spans
 from audiloom.sources.scratch import materialize
 
 MIN_WORDS = 51
+SLICE_ROWS = 100_000
 
 _CHUNKS = "array<struct<start: int, end: int, digest: bigint, surroundings: bigint>>"
 _WINDOWS = "array<struct<start: int, end: int, digest: bigint>>"
@@ -35,7 +39,7 @@ def chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return _listed(docs, blockwise(partial(_chunks_of, min_words), _CHUNKS)(whole_text()))
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Every row with repeats cut from its `text`, and with `removed_spans` and their length, `removed_chars`.
 
     A passage stays where it first occurs, by `doc_id` (null first) and position. Elsewhere, later in the same text
@@ -46,14 +50,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     An empty table stays empty. Other columns pass through, but one named like a result is replaced.
     """
     texts = AnnotatedTexts(docs)
-    duplicates = materialize(_sharing_a_digest(materialize(chunks(docs, min_words), "chunks")), "duplicate-chunks")
-    variants = materialize(_firsts(duplicates, "digest", "surroundings"), "chunk-variants")
+    duplicates = materialize(_duplicate_chunks(chunks(docs, min_words), slice_rows), "duplicate-chunks")
 
-    marked, edges = texts.with_facts(_sharing_a_digest(variants).groupBy(_document()).agg(F.collect_list("start")))
+    marked, edges = texts.with_facts(duplicates.where("NOT repeats").groupBy(_document()).agg(F.collect_set("start")))
     opened = blockwise(partial(_windows_around, min_words), _WINDOWS)(whole_text(), F.col(edges))
-    windows = materialize(_listed(marked.where(F.col(edges).isNotNull()), opened), "edge-windows")
+    windows = _listed(marked.where(F.col(edges).isNotNull()), opened)
 
-    repeats = _without(duplicates, variants).unionByName(_without(windows, _firsts(windows, "digest")))
+    repeats = duplicates.where("repeats").select(*_PLACE).unionByName(_repeated_windows(windows, slice_rows))
     marked, spans = texts.with_facts(_merged(repeats))
     removed = F.coalesce(F.col(spans), F.array())
     length = F.aggregate(removed, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -69,26 +72,36 @@ def _listed(docs: DataFrame, stretches: Column) -> DataFrame:
     return docs.select(document_key().alias("document"), stretches.alias("all")).select("document.*", F.inline("all"))
 
 
-def _sharing_a_digest(stretches: DataFrame) -> DataFrame:
-    shared = stretches.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    return lookup(stretches, shared, ["digest"], F.struct(*_PLACE), "inner")
+def _follows_another(*keys: str) -> Column:
+    """Whether an earlier place has the same keys. The copies of a repeated row tie, and so do not follow each other."""
+    return F.rank().over(Window.partitionBy(*keys).orderBy(*_PLACE)) > 1
 
 
-def _firsts(stretches: DataFrame, *keys: str) -> DataFrame:
-    """The earliest place of each key. A passage that is everywhere sends just one row per key from each task."""
-    return stretches.groupBy(*keys).agg(F.min(F.struct(*_PLACE)).alias("first")).select("digest", "first.*")
+def _duplicate_chunks(all_chunks: DataFrame, slice_rows: int) -> DataFrame:
+    """The places of the chunks that may lie in a repeat, and whether each `repeats` with all its surroundings."""
+    in_order = Window.partitionBy("digest", "slice").orderBy("surroundings", *_PLACE)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    varies = F.col("crowded") | (F.min("surroundings").over(whole) != F.max("surroundings").over(whole))
+    sliced = stored_in_slices(all_chunks, "digest", slice_rows)
+    shared = sliced.withColumns({"varies": varies, "copies": F.count("*").over(whole)}).where("varies OR copies > 1")
+    judged = shared.withColumn("repeats", _follows_another("digest", "slice", "surroundings"))
+    return judged.where("varies OR repeats").select(*_PLACE, "repeats")
 
 
-def _without(stretches: DataFrame, firsts: DataFrame) -> DataFrame:
-    stretches, firsts = (side.select(_document(), "start", "end") for side in (stretches, firsts))
-    return stretches.join(firsts, stretches.columns, "anti")
+def _repeated_windows(windows: DataFrame, slice_rows: int) -> DataFrame:
+    """The places of all windows but the first of each digest. Only the firsts of its slices meet in one task."""
+    sliced = stored_in_slices(windows, "digest", slice_rows).withColumn("repeats", _follows_another("digest", "slice"))
+    judged = materialize(sliced.where("repeats OR crowded"), "judged-windows")
+    finalists = judged.where("NOT repeats").select("digest", *_PLACE).distinct()
+    beaten = finalists.withColumn("repeats", _follows_another("digest"))
+    return judged.select(*beaten.columns).unionByName(beaten).where("repeats").select(*_PLACE)
 
 
 def _merged(repeats: DataFrame) -> DataFrame:
     """(document, spans), with overlapping spans made one."""
     in_order = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = repeats.distinct().withColumn("opens", F.col("start") > reached)
+    opening = repeats.distinct().select(_document(), "start", "end").withColumn("opens", F.col("start") > reached)
     numbered = opening.withColumn("number", F.count_if("opens").over(in_order))
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     merged = numbered.groupBy("document", "number").agg(span.alias("span"))

@@ -59,6 +59,19 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
     return stored
 
 
+def stored_in_slices(rows: DataFrame, key: str, slice_rows: int) -> DataFrame:
+    """Store `rows`, and add whether their key is `crowded` and a `slice` that about `slice_rows` of its rows share.
+
+    Slices are dealt by the place in the stored table, which spreads even equal rows and is the same in a retry.
+    """
+    stored = materialize(rows, "sliced-rows")
+    slices = stored.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("slice")).where(F.col("slice") > 1)
+    crowded = broadcast_if_small(materialize(slices, "crowded-keys"))
+    placed = stored.withColumn("lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    dealt = {"crowded": F.col("slice").isNotNull(), "slice": F.pmod("lot", F.coalesce("slice", F.lit(1)))}
+    return placed.join(crowded, key, "left").withColumns(dealt).drop("lot")
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str
 ) -> DataFrame:
