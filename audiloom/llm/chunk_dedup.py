@@ -98,10 +98,11 @@ def _repeated_windows(windows: DataFrame, slice_rows: int) -> DataFrame:
 
 
 def _merged(repeats: DataFrame) -> DataFrame:
-    """(document, spans), with overlapping spans made one."""
+    """(document, spans), with overlapping spans made one. A document has at most two spans a word."""
     in_order = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = repeats.distinct().select(_document(), "start", "end").withColumn("opens", F.col("start") > reached)
+    distinct = repeats.groupBy(_document()).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    opening = distinct.select("document", F.inline("spans")).withColumn("opens", F.col("start") > reached)
     numbered = opening.withColumn("number", F.count_if("opens").over(in_order))
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     merged = numbered.groupBy("document", "number").agg(span.alias("span"))

@@ -11,6 +11,8 @@ from audiloom.operators.frames import broadcast_if_small, fits_broadcast, spread
 from audiloom.session import shuffle_partitions
 from audiloom.sources.scratch import materialize, scratch_path
 
+PROBES_PER_SLICE = 1000
+
 
 def document_key() -> Column:
     """What tells documents apart: the id, and a checksum of the text in case ids are null or repeated."""
@@ -53,7 +55,7 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
     """A scratch table that Spark knows to be hashed by `key`. Its entry in the catalog is needed only to open it."""
     spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
     writer = spread(rows, key).write.format("parquet").bucketBy(shuffle_partitions(spark), key)
-    writer.saveAsTable(name, path=scratch_path(spark, "bucketed-documents"))
+    writer.saveAsTable(name, path=scratch_path(spark, "bucketed-documents"), compression="zstd")
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return stored
@@ -63,11 +65,14 @@ def stored_in_slices(rows: DataFrame, key: str, slice_rows: int) -> DataFrame:
     """Store `rows`, and add whether their key is `crowded` and a `slice` that about `slice_rows` of its rows share.
 
     Slices are dealt by the place in the stored table, which spreads even equal rows and is the same in a retry.
+    Every row is kept. Only the number of slices is an estimate, from about `PROBES_PER_SLICE` rows of each.
     """
-    stored = materialize(rows, "sliced-rows")
-    slices = stored.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("slice")).where(F.col("slice") > 1)
-    crowded = broadcast_if_small(materialize(slices, "crowded-keys"))
-    placed = stored.withColumn("lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    placed = materialize(rows, "sliced-rows").withColumn("lot", lot)
+    stride = max(slice_rows // PROBES_PER_SLICE, 1)
+    slices = F.ceil(F.count("*") * stride / slice_rows).alias("slice")
+    probed = placed.where(F.col("lot") % stride == 0).groupBy(key).agg(slices)
+    crowded = broadcast_if_small(materialize(probed.where(F.col("slice") > 1), "crowded-keys"))
     dealt = {"crowded": F.col("slice").isNotNull(), "slice": F.pmod("lot", F.coalesce("slice", F.lit(1)))}
     return placed.join(crowded, key, "left").withColumns(dealt).drop("lot")
 

@@ -114,6 +114,17 @@ def test_repeated_words_equal_brute_force_in_spliced_and_periodic_texts(spark):
     assert all(row.removed_chars == len(texts[row.doc_id]) - len(row.text) for row in rows)
 
 
+@pytest.mark.parametrize("slice_rows", [1, 7])
+def test_slices_of_crowded_digests_do_not_change_the_result(spark, slice_rows):
+    everywhere, phrase = prose("everywhere", 70), prose("phrase", 40)
+    texts = [f"{prose(at, 30)} {phrase if at % 3 else everywhere} {prose(f'end {at}', 30)}" for at in range(60)]
+    texts += [prose("copied")] * 30 + ["la " * 200, prose("one row, many times")]
+    given = [*enumerate(texts), *[(len(texts) - 1, texts[-1])] * 20, *[(3, texts[3])] * 20]
+    rows = remove_repeated_passages(documents(spark, given), slice_rows=slice_rows).collect()
+    expected = list(one_by_one(texts))
+    assert sorted((row.doc_id, row.text) for row in rows) == sorted((key, expected[key]) for key, _ in given)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
@@ -127,12 +138,13 @@ def test_without_broadcasts_the_texts_are_shuffled_only_into_their_buckets(spark
     session, plans = spark.newSession(), []
 
     def recording(rows, purpose):
-        plans.append(plan_of(rows))
+        if purpose == "sliced-rows":
+            plans.append(plan_of(rows))
         return materialize(rows, purpose)
 
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("audiloom.operators.frames.BROADCAST_BYTES", -1)
-    monkeypatch.setattr("audiloom.llm.chunk_dedup.materialize", recording)
+    monkeypatch.setattr("audiloom.llm.joins.materialize", recording)
     result = remove_repeated_passages(documents(session, [(n, f"{prose(n)} {prose('shared')}") for n in range(4)]))
     for plan in (plans[-1], plan_of(result)):
         assert "Bucketed: true" in plan and plan.count("Exchange") == 1
