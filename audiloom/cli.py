@@ -130,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=live.JOB_NAMES)
     stream.add_argument("--arrivals", required=True, help="the folder in which the job's input files arrive")
     stream.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
+    stream.add_argument("--open-days", type=int, help="keep state for only this many newest days; by default for all")
 
     query = command("query", _query, reading)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -264,7 +265,7 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on arriving files, from where it last stopped."""
     job = live.stream_job(args.name, *_open(spark, args), args.date)
-    job.run(read_arrivals(spark, job.source, args.arrivals), args.interval)
+    job.run(read_arrivals(spark, job.source, args.arrivals), args.interval, args.open_days)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

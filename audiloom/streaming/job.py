@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -9,8 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from audiloom.operators.frames import persist_by_device
 from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import INPUT_SCHEMAS
+from audiloom.streaming.state import with_closing_days, with_plain_days
 from audiloom.streaming.tables import BatchTable
 
+log = logging.getLogger(__name__)
+
 COMPACTION_SECONDS = 1800
 
 
@@ -47,20 +51,31 @@ class StreamJob(ABC):
         while self._fixed_sides:
             self._fixed_sides.pop().unpersist()
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process a batch every `interval`, such as '5 minutes'; without one, catch up and stop."""
+    def start(self, arrivals: DataFrame, interval: str | None = None, open_days: int | None = None) -> StreamingQuery:
+        """Process a batch every `interval`, such as '5 minutes'; without one, catch up and stop.
+
+        By default rows count however late they are, so the state only grows. With `open_days`, a day closes once a
+        row that many days newer has arrived: its state is freed, its results stay, and rows for it no longer count.
+        The number may change at a restart, but a folder is used either always with one or always without.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = (self.folder / "checkpoint").path
-        changes = self.accumulate(self.screen(self.prepare(arrivals)))
-        writer = changes.writeStream.outputMode("update").foreachBatch(self._store)
+        writer = self._changes(arrivals, open_days).writeStream.outputMode("update").foreachBatch(self._store)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    def run(self, arrivals: DataFrame, interval: str | None = None) -> None:
+    def run(self, arrivals: DataFrame, interval: str | None = None, open_days: int | None = None) -> None:
         """`start` and wait for the end. The table is compacted then, and now and again beside the running stream."""
-        query = self.start(arrivals, interval)
-        while not query.awaitTermination(COMPACTION_SECONDS):
+        query, has_ended, reported = self.start(arrivals, interval, open_days), False, -1
+        while not has_ended:
+            has_ended = query.awaitTermination(COMPACTION_SECONDS)
             self.table.compact()
-        self.table.compact()
+            if late := [number for number in batches_with_closed_days(query) if number > reported]:
+                log.warning("batches %s of %s brought rows for closed days, which do not count", late, self.folder.path)
+                reported = late[-1]
+
+    def admit(self, arrivals: DataFrame, open_days: int) -> tuple[DataFrame, int]:
+        """Where days close: the arrivals that may move the newest day, and how many days to keep open behind it."""
+        return arrivals, open_days
 
     @abstractmethod
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -78,6 +93,14 @@ class StreamJob(ABC):
         """The result so far, read from the job's table."""
         return self.table.read()
 
+    def _changes(self, arrivals: DataFrame, open_days: int | None) -> DataFrame:
+        if open_days is None:
+            return self.accumulate(self.screen(self.prepare(arrivals)))
+        if open_days < 1:
+            raise ValueError("at least the newest day must stay open")
+        admitted, kept_days = self.admit(arrivals, open_days)
+        return with_plain_days(self.accumulate(with_closing_days(self.screen(self.prepare(admitted)), kept_days)))
+
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         # The state is committed only if every partition is read, which a join with an empty side would not do.
         changes.persist().count()
@@ -85,3 +108,12 @@ class StreamJob(ABC):
             self.table.write(self.to_store(self.screen(changes)), batch_id)
         finally:
             changes.unpersist()
+
+
+def batches_with_closed_days(query: StreamingQuery) -> list[int]:
+    """Those of a query's recent batches in which rows came too late to count."""
+    return [
+        progress["batchId"]
+        for progress in query.recentProgress
+        if any(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"])
+    ]

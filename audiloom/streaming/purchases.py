@@ -1,9 +1,9 @@
-"""Streaming jobs on the commerce log. Late events always count, and batch boundaries never matter."""
+"""Streaming jobs on the commerce log. Late events count until their day is closed, and batch boundaries never matter."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audiloom.functions.days import as_day, time_slot
+from audiloom.functions.days import as_date, as_day, time_slot
 from audiloom.functions.identity import device_id_type
 from audiloom.operators.purchases import REPEAT_PURCHASES, daily_purchase_counts, price_band_purchases, valid_purchases
 from audiloom.streaming.job import StreamJob
@@ -48,7 +48,21 @@ class RepeatBuyers(StreamJob):
         return self.table.read().where(F.col("repeat_count") >= self._min_count)
 
 
-class PurchaseBursts(StreamJob):
+class DeviceClockJob(StreamJob):
+    """A job that files purchases under the day on the device's own clock."""
+
+    source = "commerce_events"
+
+    def admit(self, arrivals: DataFrame, open_days: int) -> tuple[DataFrame, int]:
+        """One wrong clock must not close the days of all others.
+
+        An event counts if its clock is at most `open_days` ahead of its receipt, and that many more days stay open.
+        """
+        ahead = F.datediff(F.col("event_time").cast("date"), as_date(F.col("day")))
+        return arrivals.where(ahead <= open_days), 2 * open_days
+
+
+class PurchaseBursts(DeviceClockJob):
     """Finds runs of a device's purchases with at most `gap_minutes` between them, by the device's clock.
 
     Purchases within one slot of that length always share a burst, so the job keeps one row per device and slot,
@@ -56,8 +70,6 @@ class PurchaseBursts(StreamJob):
     row, and may still extend a burst or connect two.
     """
 
-    source = "commerce_events"
-
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30, min_count: int = REPEAT_PURCHASES):
         super().__init__(spark, folder)
         self._gap_minutes = gap_minutes
@@ -100,14 +112,12 @@ class PurchaseBursts(StreamJob):
         return spans.groupBy(*keys).agg(*(total.alias(name) for name, total in self._span.items()))
 
 
-class AudienceConversions(StreamJob):
+class AudienceConversions(DeviceClockJob):
     """Counts purchases and buyers per audience and hour, for fixed `members` and events received from `first_day`.
 
     An event that is delivered again counts once.
     """
 
-    source = "commerce_events"
-
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame, first_day: str):
         super().__init__(spark, folder)
         self._members = self.fixed_side(members.select("scode", "custom_segment"))

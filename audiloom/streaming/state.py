@@ -1,8 +1,12 @@
-"""Telling, inside a stream, which rows a batch has brought for the first time."""
+"""A stream's state: which rows a batch has brought for the first time, and when a day may be forgotten."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from audiloom.functions.days import as_date, as_day
+
+SECONDS_PER_DAY = 86_400
+
 
 def batch_time() -> Column:
     """What tells batches apart. In a stream this is the batch's start, which the checkpoint keeps for a replay."""
@@ -17,3 +21,19 @@ def first_occurrences(rows: DataFrame) -> DataFrame:
     first, last = F.min("batch_time"), F.max("batch_time")
     seen = rows.withColumn("batch_time", batch_time()).groupBy(*rows.columns).agg((first == last).alias("is_new"))
     return seen.where("is_new").drop("is_new")
+
+
+def with_closing_days(rows: DataFrame, open_days: int) -> DataFrame:
+    """`day` as an event time, so that any state keyed by it is kept for only the newest `open_days` days.
+
+    The time is the day's start in UTC, whatever the session's zone. A row whose day is no date is left out.
+    """
+    number = F.unix_date(as_date(F.col("day"))).cast("long")
+    dated = rows.withColumn("day", F.timestamp_seconds(number * SECONDS_PER_DAY))
+    return dated.where(F.col("day").isNotNull()).withWatermark("day", f"{open_days} days")
+
+
+def with_plain_days(rows: DataFrame) -> DataFrame:
+    """`day` as text again, after `with_closing_days`."""
+    number = (F.unix_seconds("day") / SECONDS_PER_DAY).cast("int")
+    return rows.withColumn("day", as_day(F.date_from_unix_date(number)))

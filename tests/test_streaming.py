@@ -16,6 +16,7 @@ from audiloom.streaming.tables import BATCHES_PER_GENERATION, BatchTable, Totals
 from tests.builders import adid, code_rule, dictionary_of, entry, event, members_of, profiles_of, rows_of, table
 
 ONE, TWO = adid(1), adid(2)
+PURCHASE_JOBS = [PriceBandMembers, RepeatBuyers, PurchaseBursts, AudienceConversions]
 
 
 @pytest.fixture
@@ -178,6 +179,64 @@ def test_a_batch_touches_only_its_own_keys_and_opens_no_stored_file(spark, tmp_p
     assert state["customMetrics"]["rocksdbGetCount"] < 20
 
 
+@pytest.fixture
+def narrow(spark):
+    """A session with few state partitions, far from UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    return session
+
+
+def arrive(job, inbox, rows):
+    table(job.spark, job.source, rows).coalesce(1).write.mode("append").parquet(str(inbox))
+    return read_arrivals(job.spark, job.source, str(inbox))
+
+
+def test_a_closed_day_keeps_its_result_and_its_late_rows_are_reported(narrow, tmp_path, caplog):
+    job = RepeatBuyers(narrow, str(tmp_path / "job"), min_count=1)
+    days = ["20230728", "20230729", "20230730"]
+    job.run(arrive(job, tmp_path / "inbox", [event(ONE, day=day) for day in [*days, "no date"]]), open_days=2)
+    assert "closed days" not in caplog.text
+    job.run(arrive(job, tmp_path / "inbox", [event(ONE, day=day) for day in days]), open_days=2)
+    assert rows_of(job.result()) == {("20230728", ONE, 1), ("20230729", ONE, 2), ("20230730", ONE, 2)}
+    assert "closed days" in caplog.text
+    with pytest.raises(ValueError):
+        job.start(arrive(job, tmp_path / "inbox", []), open_days=0)
+
+
+def test_a_wrong_clock_does_not_close_the_days_of_other_devices(narrow, tmp_path):
+    job = PurchaseBursts(narrow, str(tmp_path / "job"), min_count=1)
+    ahead = [event(TWO, time="2099-01-01 00:00"), event(TWO, time="2023-07-31 00:00")]
+    for delivery in ([event(ONE, time="2023-07-30 10:00"), *ahead], [event(ONE, time="2023-07-30 10:01")]):
+        job.run(arrive(job, tmp_path / "inbox", delivery), open_days=1)
+    assert rows_of(job.result(), "scode", "purchases") == {(ONE, 2), (TWO, 1)}
+
+
+@pytest.mark.parametrize("job_type", [*PURCHASE_JOBS, ActivityProfiles, RuleMembers, LatestLocations])
+def test_state_is_kept_for_the_open_days_alone(narrow, tmp_path, job_type):
+    dates = range(10, 30)
+    rows = {
+        "commerce_events": [event(ONE, price="2e7", time=f"2023-07-{at} 10:00", day=f"202307{at}") for at in dates] * 3,
+        "activity": [(ONE, {1: 1}, None, f"202307{at}") for at in dates],
+        "locations": [(ONE, "5", "0", f"202307{at}") for at in dates],
+    }
+    dictionary = dictionary_of(narrow, entry("3041", "1", "category"))
+    arguments = {
+        AudienceConversions: (members_of(narrow, {"c": [ONE]}), "20230701"),
+        ActivityProfiles: (dictionary,),
+        RuleMembers: (dictionary, profiles_of(narrow, {}), table(narrow, "segment_rules", [code_rule("c", ["3041"])])),
+    }
+    job = job_type(narrow, str(tmp_path / "job"), *arguments.get(job_type, ()))
+    query = job.start(arrive(job, tmp_path / "inbox", rows[job.source]), open_days=2)
+    query.awaitTermination()
+    first, last = ([state["numRowsTotal"] for state in query.recentProgress[at]["stateOperators"]] for at in (0, -1))
+    kept_days = 4 if job_type in (PurchaseBursts, AudienceConversions) else 2
+    assert all(last) and last == [keys // len(dates) * kept_days for keys in first]
+    assert job.table.days() == [f"202307{at}" for at in dates]
+    assert job.result().count() == (1 if job_type is LatestLocations else len(dates))
+
+
 def test_the_event_store_can_be_replayed(spark, warehouse, tmp_path):
     warehouse.replace_days(EVENT_STORE, table(spark, "commerce_events", [event(ONE)] * 4))
     job = RepeatBuyers(spark, str(tmp_path / "job"))
