@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.operators.frames import broadcast_if_small
+from audiloom.operators.frames import join_lookup
 from audiloom.sources.scratch import materialize
 
 
@@ -79,7 +79,7 @@ def by_group(value: Column, groups: int) -> Column:
 def with_fits(devices: DataFrame, weights: DataFrame, groups: int) -> DataFrame:
     """Add `fits`: per group, the sum over the device's items of their (item, weights) rows."""
     sums = (F.sum(F.col("weights")[group]) for group in range(groups))
-    weighted = held_items(devices).join(broadcast_if_small(weights), "item")
+    weighted = join_lookup(held_items(devices), weights, ["item"])
     # With devices that are cached by id, both sides are in place already and a merge join moves nothing.
     return devices.hint("merge").join(weighted.groupBy("scode").agg(F.array(*sums).alias("fits")), "scode")
 

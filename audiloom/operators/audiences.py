@@ -29,16 +29,22 @@ def run_active_queries(inputs: Inputs, run_date: str) -> QueryRuleRun:
 def build_memberships(inputs: Inputs, profiles: DataFrame, run_date: str) -> tuple[DataFrame, list[RuleOutcome]]:
     """The members of all active rules, and the query rules that were rejected.
 
-    `profiles` are those of the evaluation day.
+    `profiles` are the stored ones of the evaluation day.
     """
-    matches, rejected = rule_matches(inputs, profiles, run_date)
+    matches, rejected = rule_matches(inputs, profiles, run_date, stored=True)
     return matches.distinct(), rejected
 
 
-def rule_matches(inputs: Inputs, profiles: DataFrame, run_date: str) -> tuple[DataFrame, list[RuleOutcome]]:
-    """As `build_memberships`, but a member may repeat. That saves a shuffle where repeats do no harm."""
+def rule_matches(
+    inputs: Inputs, profiles: DataFrame, run_date: str, stored: bool = False
+) -> tuple[DataFrame, list[RuleOutcome]]:
+    """As `build_memberships`, but a member may repeat. That saves a shuffle where repeats do no harm.
+
+    Only profiles that are `stored` are probed for their common codes, since others would have to be built twice.
+    """
     queries = run_active_queries(inputs, run_date)
-    by_codes = RuleMatcher(active_rules(inputs["segment_rules"], run_date)).matches(profiles)
+    matcher = RuleMatcher(active_rules(inputs["segment_rules"], run_date), profiles if stored else None)
+    by_codes = matcher.matches(profiles)
     return by_codes.select("scode", "custom_segment", "scode_type").unionByName(queries.matches()), queries.rejected
 
 

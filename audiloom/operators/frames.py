@@ -1,6 +1,6 @@
 """Ways of combining frames that several operators share."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -11,6 +11,7 @@ from audiloom.session import shuffle_partitions
 from audiloom.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+POPULAR_ROWS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +33,24 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join with a lookup table of any size. Keys with more than `POPULAR_ROWS` rows are not shuffled.
+
+    A table that fits is broadcast. Of a larger one only the entries of popular keys are, and the other rows are
+    shuffled. That takes two more scans of `rows`. Should even those entries not fit, adaptive execution splits them.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys)
+    is_popular = (F.count("*") > POPULAR_ROWS).alias("is_popular")
+    popular = materialize(rows.groupBy(*keys).agg(is_popular).where("is_popular").select(*keys), "popular-keys")
+    if popular.isEmpty():
+        return rows.join(lookup, keys)
+    entries = broadcast_if_small(materialize(lookup.join(popular, keys, "left_semi"), "popular-entries"))
+    others = rows.join(broadcast_if_small(popular), keys, "left_anti")
+    return rows.join(entries, keys).unionByName(others.join(lookup, keys))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash `rows` over all shuffle partitions, for steps whose work is far greater than their input's size."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from audiloom.functions.codes import code_set, holds_all, text_array
 from audiloom.operators.frames import SaltedSide, fits_broadcast
+from audiloom.sources.scratch import materialize
 
 # The status that switches a rule on, and the signs of all-of and any-of rules.
 ACTIVE = "use"
@@ -14,6 +15,9 @@ ALL_OF = "and"
 ANY_OF = "or"
 
 HOLDERS_PER_SLICE = 100_000
+# How many lists show which codes are common, and how many of those are ranked. Both change only the work.
+PROBED_LISTS = 10_000
+RANKED_CODES = 1000
 
 
 def active_rules(rules: DataFrame, as_of: str | None = None) -> DataFrame:
@@ -76,23 +80,32 @@ def campaign_targets(
     return chosen
 
 
+def trigger_index(rules: DataFrame, stored_profiles: DataFrame | None = None) -> DataFrame:
+    """(custom_segment, trigger, needed): the codes whose holders a rule has to look at.
+
+    Each code of an any-of rule is a trigger. An all-of rule has only its rarest, and lists all of them as `needed`.
+    Rarity is judged from some of the `stored_profiles`. Without them, the codes that most rules name count as common.
+    """
+    common = F.col("common")
+    rarest_first = F.concat(F.array_except("codes", common), F.reverse(F.array_intersect(common, "codes")))
+    triggers = F.when(F.col("needs_all"), F.slice(rarest_first, 1, 1)).otherwise(F.col("codes"))
+    typical = rules if stored_profiles is None else stored_profiles
+    ranked = rule_definitions(rules).withColumn("common", _commonest_codes(typical))
+    needed = F.when(F.col("needs_all"), F.col("codes"))
+    return ranked.select("custom_segment", F.explode(triggers).alias("trigger"), needed.alias("needed"))
+
+
 class RuleMatcher:
     """Evaluates any number of code-list rules in one scan of the profiles.
 
-    Rules that are few enough to broadcast are indexed by the codes that can trigger them. Each code of an any-of
-    rule is a trigger. An all-of rule has a single trigger, and its other codes are checked on the profile's own
+    Rules that are few enough to broadcast are found through their `trigger_index`, and checked on the profile's own
     row, so nothing is shuffled. More rules than that are joined to single codes, with the holders of popular
     codes cut into slices, and the hits are counted per rule. Versions of an audience never pool their codes.
     """
 
-    def __init__(self, rules: DataFrame):
+    def __init__(self, rules: DataFrame, stored_profiles: DataFrame | None = None):
         self._rules = rule_definitions(rules)
-        triggers = F.when(F.col("needs_all"), F.slice("codes", 1, 1)).otherwise(F.col("codes"))
-        index = self._rules.select(
-            "custom_segment",
-            F.explode(triggers).alias("trigger"),
-            F.when(F.col("needs_all"), F.col("codes")).alias("needed"),
-        )
+        index = materialize(trigger_index(rules, stored_profiles), "rule-index")
         self._index = F.broadcast(index) if fits_broadcast(index) else None
 
     def matches(self, profiles: DataFrame) -> DataFrame:
@@ -126,5 +139,13 @@ def code_rule_members(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     return RuleMatcher(rules).matches(profiles).select("scode", "custom_segment", "scode_type").distinct()
 
 
+def _commonest_codes(lists: DataFrame) -> Column:
+    """The codes that the first lists hold most often, commonest first. The scan stops once it has enough of them."""
+    probed = lists.select("segment_list").coalesce(1).limit(PROBED_LISTS)
+    counts = probed.select(F.explode(code_set(F.col("segment_list"))).alias("code")).groupBy("code").count()
+    ranked = F.sort_array(F.collect_list(F.struct("count", "code")), asc=False)
+    return counts.agg(F.slice(ranked["code"], 1, RANKED_CODES)).scalar()
+
+
 def _distinct(codes: Iterable[str | None]) -> list[str]:
     return sorted(set(codes) - {None})

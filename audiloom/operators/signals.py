@@ -15,7 +15,7 @@ from audiloom.functions.days import day_bits, shift_day
 from audiloom.functions.identity import is_eligible
 from audiloom.operators.dictionary import GLOBAL_NAMESPACE, exposed_lookup
 from audiloom.operators.entries import CARRIER_NAMESPACE, CATEGORY_NAMESPACE
-from audiloom.operators.frames import broadcast_if_small, union_all
+from audiloom.operators.frames import broadcast_if_small, join_lookup, union_all
 from audiloom.operators.regions import HOME_PREFIX, WORK_PREFIX
 from audiloom.operators.snapshots import snapshot_days
 from audiloom.sources.inputs import Inputs
@@ -127,8 +127,8 @@ def exposed_signals(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     The lookup is stored first, so the dictionary is built once, for measuring it and for every later join.
     """
-    lookup = broadcast_if_small(materialize(exposed_lookup(dictionary), "exposed-codes"))
-    return codes.where(is_eligible(F.col("scode"))).join(lookup, LOOKUP_KEY).drop(*LOOKUP_KEY)
+    lookup = materialize(exposed_lookup(dictionary), "exposed-codes")
+    return join_lookup(codes.where(is_eligible(F.col("scode"))), lookup, LOOKUP_KEY).drop(*LOOKUP_KEY)
 
 
 def _one_row_per_code(

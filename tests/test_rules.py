@@ -56,6 +56,20 @@ def test_signs_repeats_and_versions(spark):
     assert rows_of(members, "custom_segment") == {row[0] for row in rule_rows if row[0].startswith("yes")}
 
 
+def test_an_all_of_rule_is_triggered_by_its_rarest_code(spark):
+    profiles = profiles_of(spark, {"one": "abc", "two": "ab", "three": "a"})
+    lists = {"pair": "ab", "triple": "abc", "unheld": "acz", "ends": "ac"}
+    given = table(spark, "segment_rules", [code_rule(name, list(codes), "and") for name, codes in lists.items()])
+    by_profiles = rows_of(rules.trigger_index(given, profiles), "custom_segment", "trigger")
+    assert by_profiles == {("pair", "b"), ("triple", "c"), ("unheld", "z"), ("ends", "c")}
+    by_rules = rows_of(rules.trigger_index(given), "custom_segment", "trigger")
+    assert by_rules == {("pair", "b"), ("triple", "b"), ("unheld", "z"), ("ends", "c")}
+
+    expected = {("one", "pair"), ("one", "triple"), ("one", "ends"), ("two", "pair")}
+    for probed in (profiles, profiles.limit(0), None):
+        assert rows_of(rules.RuleMatcher(given, probed).matches(profiles), "scode", "custom_segment") == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
 def test_all_rules_at_once_equal_each_rule_alone(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("audiloom.operators.frames.BROADCAST_BYTES", broadcast_bytes)
