@@ -1,7 +1,9 @@
-"""A SentencePiece BPE model that gives each piece the bytes of the original text that it stands for.
+"""A SentencePiece model that gives each piece the bytes of the original text that it stands for.
 
-Texts are normalised here, which records their alignment. They are then cut between any two characters that no piece
-has side by side, so that no merge can cross a cut. The library merges each distinct stretch once.
+Texts are normalised here, which records their alignment. For BPE with byte fallback they are then cut between any two
+characters that no piece has side by side, so that no merge can cross a cut, and the library merges each distinct
+stretch once. Other models get each text whole: a unigram model's choice depends on the rounding of all scores before
+it, and without byte fallback a run of unknown characters is a single piece.
 """
 
 from collections import defaultdict
@@ -22,7 +24,8 @@ from audiloom.llm.character_map import SPACE_MARK, Aligned, CharacterMap, Normal
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _LEADING_SPACE, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-_PIECE_TYPE, _USER_DEFINED, _BPE = 3, 4, 2
+_PIECE_TYPE, _USER_DEFINED = 3, 4
+_UNIGRAM, _BPE = 1, 2
 # Appended to a model file, this overrides its normaliser: no character map, no leading space, no squeezing.
 _ALL_OFF = bytes([_CHARACTER_MAP << 3 | 2, 0, _LEADING_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
 _NO_NORMALIZER = bytes([_NORMALIZER << 3 | 2, len(_ALL_OFF)]) + _ALL_OFF
@@ -37,13 +40,14 @@ class Encoded(NamedTuple):
 
 
 class PieceModel:
-    """A BPE model with byte fallback, from the content of its file. Other kinds of model are refused."""
+    """A BPE or unigram model, from the content of its file. Other kinds of model are refused."""
 
     def __init__(self, definition: bytes):
         model = _fields(definition)
         trainer, normalizer = (_settings(model[part]) for part in (_TRAINER, _NORMALIZER))
-        if trainer.get(_MODEL_TYPE) != _BPE or not trainer.get(_BYTE_FALLBACK):
-            raise ValueError("only BPE models with byte fallback are supported")
+        kind = trainer.get(_MODEL_TYPE, _UNIGRAM)
+        if not model[_PIECES] or kind not in (_UNIGRAM, _BPE):
+            raise ValueError("only BPE and unigram models are supported")
         if trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
             raise ValueError("only models that mark the space before a word are supported")
         rules = normalizer.get(_CHARACTER_MAP, b"")
@@ -51,6 +55,7 @@ class PieceModel:
         if (rules or squeeze) and any(_USER_DEFINED in _fields(piece)[_PIECE_TYPE] for piece in model[_PIECES]):
             raise ValueError("user-defined pieces are supported only in models that leave texts as they are")
         self._definition = definition
+        self._by_stretches = kind == _BPE and bool(trainer.get(_BYTE_FALLBACK))
         self.normalizer = Normalizer(CharacterMap(rules), leading, squeeze)
 
     @classmethod
@@ -58,17 +63,17 @@ class PieceModel:
         return cls(Path(path).read_bytes())
 
     def __getstate__(self) -> dict:
-        return {"_definition": self._definition, "normalizer": self.normalizer}
+        return {"_definition": self._definition, "_by_stretches": self._by_stretches, "normalizer": self.normalizer}
 
     def encode(self, texts: pa.Array, begin_and_end: bool = True) -> Encoded:
         """The library's ids, with spans that follow each other without a gap.
 
         Of several pieces from one character or rule, the last has the whole span and the others have empty ones.
-        So have the begin and end ids, at the two ends of the text.
+        So have the begin and end ids, at the two ends of the text; a model that lacks one of them goes without it.
         """
         normal = self.normalizer.normalize(texts)
-        ids = self._merge(normal)
-        places = np.append(0, np.cumsum(self._piece_bytes[ids]))
+        ids, lengths = self._merge(normal) if self._by_stretches else self._segment(normal)
+        places = np.append(0, np.cumsum(lengths))
         firsts = np.searchsorted(places, normal.bounds)
         counts, sizes = np.diff(firsts), pc.binary_length(texts).to_numpy()
         sources = (np.cumsum(sizes) - sizes).astype(np.int32)
@@ -76,10 +81,12 @@ class PieceModel:
         ends = np.roll(starts, -1)
         ends[firsts[1:][counts > 0] - 1] = (normal.limits - sources)[counts > 0]
         if begin_and_end:
-            edges, spans = np.repeat(firsts, 2)[1:-1], np.column_stack([0 * sizes, sizes]).ravel()
-            ids = np.insert(ids, edges, np.tile(self._frame, len(texts)))
+            frame = np.array([self._library.bos_id(), self._library.eos_id()])
+            edges = np.column_stack([firsts[:-1], firsts[1:]])[:, frame >= 0].ravel()
+            spans = np.column_stack([0 * sizes, sizes])[:, frame >= 0].ravel()
+            ids = np.insert(ids, edges, np.tile(frame[frame >= 0], len(texts)))
             starts, ends = np.insert(starts, edges, spans), np.insert(ends, edges, spans)
-            firsts += 2 * np.arange(len(firsts))
+            firsts += np.count_nonzero(frame >= 0) * np.arange(len(firsts))
         return Encoded(*(pa.ListArray.from_arrays(firsts.astype(np.int32), values) for values in (ids, starts, ends)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -89,14 +96,27 @@ class PieceModel:
         bounds = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
         return pa.array([self._library.decode(flat[start:end]) for start, end in pairwise(bounds)], pa.string())
 
-    def _merge(self, normal: Aligned) -> np.ndarray:
+    def _merge(self, normal: Aligned) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many normalised bytes each covers."""
         data, cut = normal.data, np.zeros(len(normal.data) + 1, bool)
         cut[1:-1] = self._never_adjacent.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cut[normal.bounds] = True
         stretches = utf8_strings(data, np.flatnonzero(cut)).dictionary_encode()
         distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
         merged = self._merger.encode(distinct, num_threads=1) if distinct else []
-        return pa.array(merged, pa.list_(pa.int32())).take(stretches.indices).flatten().to_numpy()
+        ids = pa.array(merged, pa.list_(pa.int32())).take(stretches.indices).flatten().to_numpy()
+        return ids, self._piece_bytes[ids]
+
+    def _segment(self, normal: Aligned) -> tuple[np.ndarray, np.ndarray]:
+        """As `_merge`, for whole texts. Pieces are asked for by spelling, which tells how long an unknown one is."""
+        texts = utf8_strings(normal.data, normal.bounds).to_pylist()
+        spelled = (pa.array(self._merger.encode(text, out_type=str), pa.string()) for text in texts)
+        pieces = pa.chunked_array(spelled, pa.string()).combine_chunks().dictionary_encode()
+        ids = np.array([self._library.piece_to_id(piece) for piece in pieces.dictionary.to_pylist()], np.int32)
+        written = pc.binary_length(pc.replace_substring(pieces.dictionary, SPACE_MARK, " ")).to_numpy()
+        lengths = np.where(ids == self._library.unk_id(), written, self._piece_bytes[ids])
+        uses = pieces.indices.to_numpy()
+        return ids[uses], lengths[uses]
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:
@@ -106,13 +126,6 @@ class PieceModel:
     def _merger(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._definition + _NO_NORMALIZER)
 
-    @cached_property
-    def _frame(self) -> list[int]:
-        frame = [self._library.bos_id(), self._library.eos_id()]
-        if min(frame) < 0:
-            raise ValueError("the model has no begin and end ids")
-        return frame
-
     @cached_property
     def _surfaces(self) -> list[bytes]:
         """The normalised bytes that each piece covers. For a byte piece, one that stands in for any."""

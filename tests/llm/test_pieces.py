@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from audiloom.llm.piece_model import PieceModel
+from audiloom.llm.piece_model import PieceModel, _fields
 from audiloom.llm.pieces import decode_ids, encode_texts, pieces_within, round_trip
 from audiloom.llm.queries import PIECE_MODEL, piece_digests
 from audiloom.llm.tables import read_table
@@ -19,6 +19,7 @@ from tests.llm.corpora import ODD_TEXTS, collected, documents, prose, with_odd_r
 
 # Characters that normalisation joins, splits, drops or turns into spaces, and some that only bytes can spell.
 AWKWARD = [*"ab E.1 \n\t\x00\x01\x7f▁ＡｶﾞﷺΩ㍿ﬁİ¨漢😀🫨̣́ 　​�각", "the", "<s>"]
+UNIGRAM, BPE, WORDS, CHARACTERS = 1, 2, 3, 4
 
 
 def field(number, content):
@@ -38,11 +39,43 @@ def library(definition):
     return SentencePieceProcessor(model_proto=definition)
 
 
+@pytest.fixture(scope="module")
+def without_bytes(definition):
+    """The same model without its 256 byte pieces, and so with unknown ones."""
+    parts, no_byte_fallback = _fields(definition), b"\x98\x02\x00"
+    pieces = b"".join(field(1, piece) for piece in parts[1][:3] + parts[1][3 + 256 :])
+    return pieces + field(2, parts[2][0] + no_byte_fallback) + field(3, parts[3][0])
+
+
+def normaliser(rules, leading_space, squeeze_spaces):
+    compiled = (files("sentencepiece") / f"package_data/{rules}.bin").read_bytes() if rules else b""
+    return field(3, field(2, compiled) + bytes([3 << 3, leading_space, 4 << 3, squeeze_spaces]))
+
+
 @pytest.mark.parametrize("rules", [None, "nmt_nfkc", "nfkc_cf"])
 @pytest.mark.parametrize(("leading_space", "squeeze_spaces"), [(1, 0), (1, 1), (0, 0), (0, 1)])
 def test_ids_and_byte_spans_equal_the_librarys_under_every_normaliser(definition, rules, leading_space, squeeze_spaces):
-    compiled = (files("sentencepiece") / f"package_data/{rules}.bin").read_bytes() if rules else b""
-    changed = definition + field(3, field(2, compiled) + bytes([3 << 3, leading_space, 4 << 3, squeeze_spaces]))
+    assert_equals_library(definition + normaliser(rules, leading_space, squeeze_spaces))
+
+
+@pytest.mark.parametrize("rules", [None, "nmt_nfkc"])
+@pytest.mark.parametrize(("kind", "byte_fallback"), [(UNIGRAM, True), (UNIGRAM, False), (BPE, False)])
+def test_unigram_models_and_unknown_pieces_equal_the_librarys(definition, without_bytes, rules, kind, byte_fallback):
+    pieces = definition if byte_fallback else without_bytes
+    assert_equals_library(pieces + field(2, bytes([3 << 3, kind])) + normaliser(rules, 1, bool(rules)))
+
+
+def test_a_unigram_model_without_a_begin_id_encodes_odd_rows(spark, without_bytes):
+    absent_begin_piece = b"\xf2\x02\x08<absent>"
+    changed = without_bytes + field(2, bytes([3 << 3, UNIGRAM]) + absent_begin_piece) + normaliser("nmt_nfkc", 1, 1)
+    library, model = SentencePieceProcessor(model_proto=changed), PieceModel(changed)
+    assert library.bos_id() < 0 and model.encode(pa.array([], pa.string())).ids.to_pylist() == []
+    for row in collected(decode_ids(encode_texts(documents(spark, with_odd_rows([])), model), model)):
+        assert row.ids == library.encode(row.text or "", add_eos=True) and row.decoded == library.decode(row.ids)
+        assert len(row.starts) == len(row.ids) and row.starts[-1] == row.ends[-1] == len((row.text or "").encode())
+
+
+def assert_equals_library(changed):
     library, model, random = SentencePieceProcessor(model_proto=changed), PieceModel(changed), Random(0)
     texts = ["".join(random.choices(AWKWARD, k=random.randrange(9))) for _ in range(3000)]
     texts += [*ODD_TEXTS[1:], " " * 70 + "x", "ab" * 3000, prose(1, 3000)]
@@ -79,7 +112,8 @@ def test_a_span_of_bytes_selects_the_pieces_that_spell_it(spark, definition, lib
 
 
 def test_other_kinds_of_model_are_refused(definition):
-    for content in (definition + field(2, bytes([3 << 3, 1])), b"", b'{"model": {}}'):
+    others = [definition + field(2, bytes([3 << 3, kind])) for kind in (WORDS, CHARACTERS)]
+    for content in (*others, b"", b'{"model": {}}'):
         with pytest.raises(ValueError):
             PieceModel(content)
 
