@@ -18,7 +18,7 @@ from audiloom.llm.columns import blockwise, spare_name, whole_text
 from audiloom.llm.joins import lookup, salted_lookup
 from audiloom.llm.secret_rules import RULES, SecretRule
 from audiloom.llm.spans import replace_spans
-from audiloom.operators.frames import broadcast_if_small
+from audiloom.operators.frames import broadcast_if_small, fits_broadcast
 from audiloom.sources.folders import Folder
 from audiloom.sources.literals import literal_table
 from audiloom.sources.scratch import materialize
@@ -26,13 +26,15 @@ from audiloom.sources.scratch import materialize
 _FINDINGS = "array<struct<rule: string, start: int, end: int>>"
 _ENTRY = f"blob binary, rules array<string>, findings {_FINDINGS}"
 _COMPLETE = "_COMPLETE"
+_REPLACES = "_REPLACES"
 
 
 class SecretLedger:
     """A ledger in a folder that all executors can reach, used with one set of rules.
 
     Every scan adds a subfolder, which counts only once it is complete, so a failed scan can simply be repeated.
-    Findings of rule versions that are no longer in the set stay stored but are not reported.
+    Findings of rule versions that are no longer in the set stay stored but are not reported. A small scan shuffles
+    only the entries of its own blobs, and `compact` keeps the subfolders few.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[SecretRule] = RULES):
@@ -44,10 +46,18 @@ class SecretLedger:
         self._versions = F.lit([rule.version for rule in rules])
 
     def entries(self) -> DataFrame:
-        """(blob, rules, findings): one row for each blob in each scan that had work to do on it."""
-        scans = [self._folder / name for name in self._folder.names("scan-")]
-        paths = [scan.path for scan in scans if scan.is_marked(_COMPLETE)]
-        return self._spark.read.schema(_ENTRY).parquet(*paths) if paths else literal_table(self._spark, [], _ENTRY)
+        """(blob, rules, findings): one row for each blob in each scan that had work to do on it, or merge of scans."""
+        return self._read(self._live_scans())
+
+    def compact(self) -> list[str]:
+        """Merge all complete scans into one with a row per blob, and list the folders that nothing reads any more.
+
+        No file is deleted. The merge takes over in one step, so it may fail, or run beside a scan, without harm.
+        """
+        if len(live := self._live_scans()) > 1:
+            united = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("rules", "findings"))
+            self._add(self._read(live).groupBy("blob").agg(*united), replaces=[*live, *self._replaced_scans()])
+        return [(self._folder / name).path for name in self._replaced_scans()]
 
     def scan(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For each row, its `keys` (such as path and revision), its `blob` in hexadecimal and its `spans`.
@@ -57,7 +67,8 @@ class SecretLedger:
         Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
         A key named `blob` or `spans` comes back as `blob_` or `spans_`.
         """
-        located = salted_lookup(self._catch_up(versions, keys), self._spans(), ["blob"], "site", "left")
+        index, entries = self._catch_up(versions, keys)
+        located = salted_lookup(index, self._spans(entries), ["blob"], "site", "left")
         names = {key: spare_name(versions, key.lower()) if key.lower() in ("blob", "spans") else key for key in keys}
         places = [F.col("place")[key].alias(name) for key, name in names.items()]
         blob = F.lower(F.hex("blob"))
@@ -65,41 +76,74 @@ class SecretLedger:
 
     def redact(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), mask: str = "[REDACTED]") -> DataFrame:
         """All rows and columns, with `mask` in place of every secret. Rows without one are unchanged."""
-        self._catch_up(versions, keys)
+        _, entries = self._catch_up(versions, keys)
         blob, site, spans = (spare_name(versions, name) for name in ("blob", "site", "spans"))
         addressed = versions.withColumns({blob: _address(), site: F.xxhash64(*keys)})
-        located = lookup(addressed, self._spans().toDF(blob, spans), [blob], site, "left")
+        located = lookup(addressed, self._spans(entries).toDF(blob, spans), [blob], site, "left")
         return replace_spans(located, F.col(spans), mask).drop(blob, site, spans)
 
-    def _catch_up(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Record all unseen pairs of blob and rule version, and give (place, site, blob) for every row."""
+    def _complete_scans(self) -> list[str]:
+        return [name for name in self._folder.names("scan-") if (self._folder / name).is_marked(_COMPLETE)]
+
+    def _live_scans(self) -> list[str]:
+        complete = self._complete_scans()
+        return sorted(set(complete) - self._replaced_by(complete))
+
+    def _replaced_scans(self) -> list[str]:
+        complete = self._complete_scans()
+        return sorted(set(complete) & self._replaced_by(complete))
+
+    def _replaced_by(self, scans: Sequence[str]) -> set[str]:
+        merges = (scan for name in scans if (scan := self._folder / name).is_marked(_REPLACES))
+        return {name for merge in merges for name in merge.read_text(_REPLACES).split()}
+
+    def _read(self, scans: Sequence[str]) -> DataFrame:
+        paths = [(self._folder / name).path for name in scans]
+        return self._spark.read.schema(_ENTRY).parquet(*paths) if paths else literal_table(self._spark, [], _ENTRY)
+
+    def _add(self, entries: DataFrame, replaces: Sequence[str] = ()) -> None:
+        scan = self._folder / f"scan-{uuid.uuid4().hex}"
+        entries.write.parquet(scan.path)
+        if replaces:
+            scan.write_text(_REPLACES, "\n".join(replaces))
+        scan.mark(_COMPLETE)
+
+    def _catch_up(self, versions: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Record all unseen pairs of blob and rule version.
+
+        Gives (place, site, blob) for every row, and entries among which are all those of these blobs.
+        """
         place, site = F.struct(*keys).alias("place"), F.xxhash64(*keys).alias("site")
         addressed = versions.select(place, site, _address().alias("blob"), "text")
         index = materialize(addressed.drop("text"), "blob-index")
-        orders = materialize(self._orders(index), "scan-orders")
+        is_increment = bool(self._live_scans()) and fits_broadcast(index.select("blob"))
+
+        def known() -> DataFrame:
+            stored = self.entries()
+            return stored.join(F.broadcast(index.select("blob")), "blob", "left_semi") if is_increment else stored
+
+        orders = materialize(self._orders(index, known()), "scan-orders")
         if not orders.where(F.size("rules") > 0).isEmpty():
             due = _with_orders(addressed, orders).where(F.size("rules") > 0)
             findings = blockwise(partial(_apply_rules, self._rules), _FINDINGS)(whole_text(), "rules")
             entries = due.select("blob", "rules", findings.alias("findings")).dropDuplicates(["blob"])
-            scan = self._folder / f"scan-{uuid.uuid4().hex}"
             named = F.transform("rules", lambda number: self._versions[number])
-            entries.withColumn("rules", named).write.parquet(scan.path)
-            scan.mark(_COMPLETE)
-        return index
+            self._add(entries.withColumn("rules", named))
+        return index, known()
 
-    def _orders(self, index: DataFrame) -> DataFrame:
+    def _orders(self, index: DataFrame, entries: DataFrame) -> DataFrame:
         """(blob, site, rules): the numbers of the rules to apply there. One site of a blob does all its work."""
         numbers = F.transform("rules", lambda version: F.array_position(self._versions, version).cast("int") - 1)
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list(numbers)).alias("seen"))
+        seen = entries.groupBy("blob").agg(F.flatten(F.collect_list(numbers)).alias("seen"))
         unseen = F.array_except(F.lit(list(range(len(self._rules)))), F.coalesce("seen", F.array()))
         blobs = index.groupBy("blob").agg(F.min("site").alias("site")).join(seen, "blob", "left")
         work = blobs.select("blob", "site", unseen.alias("rules"))
         sites = index.select("blob", "site").distinct().join(work, ["blob", "site"], "left")
         return sites.withColumn("rules", F.coalesce("rules", F.array()))
 
-    def _spans(self) -> DataFrame:
+    def _spans(self, entries: DataFrame) -> DataFrame:
         """(blob, spans) for the blobs in which the current rules have found something."""
-        findings = self.entries().select("blob", F.inline("findings"))
+        findings = entries.select("blob", F.inline("findings"))
         listed = F.array_position(self._versions, F.col("rule")).cast("int")
         ordered = F.sort_array(F.collect_set(F.struct("start", listed.alias("listed"), "end")))
         kinds = F.lit([rule.kind for rule in self._rules])

@@ -1,11 +1,16 @@
 import hashlib
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
 
 from audiloom.llm.queries import SECRET_COUNTS_SQL, secret_findings
 from audiloom.llm.secret_ledger import SecretLedger
 from audiloom.llm.secret_rules import BASE_RULES
 from audiloom.sources.literals import literal_table
+from tests.builders import plan_of
 from tests.llm.corpora import assert_equals_statement, collected, documents, with_odd_rows
 
 # Every credential here is made up for the test.
@@ -57,6 +62,30 @@ def test_each_blob_meets_each_rule_version_once_and_findings_reach_all_paths(spa
     assert len(pairs) == 3 * 4 and set(pairs.values()) == {1}
 
 
+def test_a_compacted_ledger_remembers_every_pair_and_finding_in_one_row_per_blob(spark, tmp_path, monkeypatch):
+    keys, rows = ("path", "revision"), [("a", 1, f"{HEX} {ACCESS}"), ("a", 2, None), ("b", 1, ACCESS)]
+    ledger = SecretLedger(spark, str(tmp_path), BASE_RULES)
+    assert ledger.compact() == []
+    SecretLedger(spark, str(tmp_path), BASE_RULES[:2]).scan(history(spark, rows[:2]), keys)
+    before, scans = sorted(ledger.scan(history(spark, rows), keys).collect()), sorted(map(str, tmp_path.iterdir()))
+
+    with monkeypatch.context() as dying, pytest.raises(OSError):
+        dying.setattr("audiloom.sources.folders.Folder.mark", Mock(side_effect=OSError))
+        ledger.compact()
+    assert ledger.entries().count() == 5
+
+    assert ledger.compact() == ledger.compact() == scans
+    for path in (path for scan in scans for path in Path(scan).glob("*.parquet")):
+        path.write_text("corrupted for the test")
+    assert sorted(ledger.scan(history(spark, rows), keys).collect()) == before
+    assert ledger.entries().count() == 3
+
+    increment = ledger.scan(history(spark, [("c", 1, HEX), rows[2]]), keys)
+    assert "LeftSemi, BuildRight" in plan_of(increment)
+    assert {row.path: row.spans[0].kind for row in increment.collect()} == {"b": "access", "c": "hex"}
+    assert len(ledger.compact()) == 4 and ledger.entries().count() == 4
+
+
 def test_redaction_masks_overlapping_spans_once_also_without_broadcasts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("audiloom.operators.frames.BROADCAST_BYTES", -1)
     docs = documents(spark, with_odd_rows([(1, f'é token="{HEX}" and {ACCESS}')]))
