@@ -64,11 +64,14 @@ def _bucketed(rows: DataFrame, key: str) -> DataFrame:
 def stored_in_slices(rows: DataFrame, key: str, slice_rows: int) -> DataFrame:
     """Store `rows`, and add whether their key is `crowded` and a `slice` that about `slice_rows` of its rows share.
 
-    Slices are dealt by the place in the stored table, which spreads even equal rows and is the same in a retry.
+    Where a task's fair share of the table is smaller than that, so are the slices.
+    They are dealt by the place in the stored table, which spreads even equal rows and is the same in a retry.
     Every row is kept. Only the number of slices is an estimate, from about `PROBES_PER_SLICE` rows of each.
     """
     lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     placed = materialize(rows, "sliced-rows").withColumn("lot", lot)
+    fair_share = placed.count() // shuffle_partitions(rows.sparkSession)
+    slice_rows = min(slice_rows, max(fair_share, PROBES_PER_SLICE))
     stride = max(slice_rows // PROBES_PER_SLICE, 1)
     slices = F.ceil(F.count("*") * stride / slice_rows).alias("slice")
     probed = placed.where(F.col("lot") % stride == 0).groupBy(key).agg(slices)
