@@ -65,17 +65,20 @@ def build_manifest(docs: DataFrame, keep: Sequence[str] = (), band_levels: int =
     )
 
 
-def verify(rows: DataFrame, leaf: Column | None = None) -> DataFrame:
-    """Add `folded_root`, to which each row's `proof` leads, and `verified`: whether that is its `root`.
+def verify(rows: DataFrame, leaf: Column | None = None, trusted_root: str | None = None) -> DataFrame:
+    """Add `folded_root`, to which each row's `proof` leads, and `verified`: whether that is the `trusted_root`.
 
-    The fold starts from `leaf`, by default the digest of the row's own fields. A row without a proof fails.
+    Without one the column `root` is trusted, which detects damage but not a sender who replaces root and proof too.
+    The fold starts from `leaf`, by default the digest of the row's own fields. A row without a proof fails, and so
+    does one with a step that leaves out the digest below it, since such a proof would fit any row.
     """
 
     def climb(digest: Column, step: Column) -> Column:
-        return F.sha2(F.replace(step, F.lit(OWN_PLACE), digest), 256)
+        return F.when(step.contains(OWN_PLACE), F.sha2(F.replace(step, F.lit(OWN_PLACE), digest), 256))
 
     folded = rows.withColumn("folded_root", F.aggregate("proof", leaf_digest() if leaf is None else leaf, climb))
-    return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+    root = F.col("root") if trusted_root is None else F.lit(trusted_root)
+    return folded.withColumn("verified", F.coalesce(F.col("folded_root") == root, F.lit(False)))
 
 
 def siblings_digest(proof: Column) -> Column:

@@ -14,6 +14,7 @@ from audiloom.llm.manifest import (
 )
 from audiloom.llm.queries import dataset_manifest
 from audiloom.llm.tables import read_table
+from audiloom.sources.literals import literal_table
 from tests.llm.corpora import CLASHING, collected, documents, prose, with_odd_rows
 
 
@@ -91,6 +92,17 @@ def test_a_change_to_any_field_fails_that_row_alone(spark):
     assert {str(row.doc_id): row.proof_sha256 for row in audited} == siblings
 
 
+def test_forged_proofs_and_roots_do_not_verify(spark):
+    # Made-up forgeries: steps that ignore the leaf, missing steps, and a sound proof that leads to another root.
+    left, right, forged = digest("left"), digest("right"), digest("forged")
+    root = digest(left, right)
+    rows = [(left, [f".{right}"], root), (forged, [f".{right}"], digest(forged, right))]
+    rows += [(forged, proof, root) for proof in ([left + right], [".", left + right], [None], [], None)]
+    claims = literal_table(spark, rows, "leaf string, proof array<string>, root string")
+    assert [row.verified for row in verify(claims, F.col("leaf")).collect()] == [True] * 2 + [False] * 5
+    assert [row.verified for row in verify(claims.drop("root"), F.col("leaf"), root).collect()] == [True] + [False] * 6
+
+
 def test_a_stored_manifest_verifies_the_sample_and_names_what_changed(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
     dataset_manifest(spark, folder).write.parquet(str(tmp_path / "manifest"))
