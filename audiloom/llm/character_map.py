@@ -4,7 +4,10 @@ A model's rules are compiled into a character map: a double-array trie over UTF-
 replacements. At each place the longest rule applies. All places of a block of texts walk down the trie together.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +51,17 @@ class Aligned:
 
 
 class CharacterMap:
-    """A compiled map: the size of the trie, the trie, and the replacements, each ended by a zero byte."""
+    """A compiled map: the size of the trie, the trie, and the replacements, each ended by a zero byte.
 
-    def __init__(self, compiled: bytes):
+    The `protected` strings, a model's user-defined pieces, replace themselves and come before any rule of the map.
+    """
+
+    def __init__(self, compiled: bytes, protected: Sequence[bytes] = ()):
         size = int.from_bytes(compiled[:4], "little")
         self._units = np.frombuffer(compiled[4 : 4 + size], "<u4").astype(np.int64)
-        self._replacements = np.frombuffer(compiled[4 + size :], np.uint8)
+        replacements = [compiled[4 + size :], *(string + b"\0" for string in protected)]
+        self._protected = dict(zip(protected, accumulate(map(len, replacements))))
+        self._replacements = np.frombuffer(b"".join(replacements), np.uint8)
         self._replacement_ends = np.flatnonzero(self._replacements == 0)
 
     def apply(self, texts: Aligned) -> tuple[Aligned, np.ndarray]:
@@ -62,9 +70,9 @@ class CharacterMap:
         All bytes of a replacement come from the start of its match.
         """
         blank = texts.data == SPACE
-        if not len(self._units):
+        if not len(self._units) and not self._protected:
             return texts, blank
-        starts, lengths, values = self._longest_matches(texts)
+        starts, lengths, values = self._matches(texts)
         taken = _leftmost(starts, starts + lengths)
         starts, lengths, values = starts[taken], lengths[taken], values[taken]
         sizes = self._replacement_ends[np.searchsorted(self._replacement_ends, values)] - values
@@ -76,6 +84,21 @@ class CharacterMap:
         blank[ranges(starts, lengths)] = np.repeat((sizes == 1) & (self._replacements[values] == SPACE), lengths)
         return Aligned(data, places[texts.bounds], np.repeat(texts.origins, widths), texts.limits), blank
 
+    def _matches(self, texts: Aligned) -> Sequence[np.ndarray]:
+        """As `_longest_matches`, but where protected strings start, the longest of those counts."""
+        if not self._protected:
+            return self._longest_matches(texts)
+        pattern = re.compile(b"|".join(map(re.escape, sorted(self._protected, key=len, reverse=True))))
+        data, found = texts.data.tobytes(), []
+        for place, end in pairwise(texts.bounds.tolist()):
+            while match := pattern.search(data, place, end):
+                found.append((match.start(), len(match[0]), self._protected[match[0]]))
+                place = match.start() + 1
+        matches = np.array(found, np.int64).reshape(-1, 3).T
+        if len(self._units):
+            matches = np.hstack([matches, self._longest_matches(texts)])
+        return matches[:, np.unique(matches[0], return_index=True)[1]]
+
     def _longest_matches(self, texts: Aligned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every place at which a rule matches, with the length of the longest and the offset of its replacement."""
         root = self._children(np.zeros(1, np.int64))

@@ -24,7 +24,7 @@ from audiloom.llm.character_map import SPACE_MARK, Aligned, CharacterMap, Normal
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _CHARACTER_MAP, _LEADING_SPACE, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-_PIECE_TYPE, _USER_DEFINED = 3, 4
+_SPELLING, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
 _UNIGRAM, _BPE = 1, 2
 # Appended to a model file, this overrides its normaliser: no character map, no leading space, no squeezing.
 _ALL_OFF = bytes([_CHARACTER_MAP << 3 | 2, 0, _LEADING_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
@@ -52,11 +52,13 @@ class PieceModel:
             raise ValueError("only models that mark the space before a word are supported")
         rules = normalizer.get(_CHARACTER_MAP, b"")
         leading, squeeze = (bool(normalizer.get(setting, True)) for setting in (_LEADING_SPACE, _SQUEEZE_SPACES))
-        if (rules or squeeze) and any(_USER_DEFINED in _fields(piece)[_PIECE_TYPE] for piece in model[_PIECES]):
-            raise ValueError("user-defined pieces are supported only in models that leave texts as they are")
+        pieces = map(_fields, model[_PIECES])
+        protected = [piece[_SPELLING][-1] for piece in pieces if _USER_DEFINED in piece[_PIECE_TYPE]]
+        if any(b" " in piece for piece in protected):
+            raise ValueError(f"user-defined pieces must spell a space as {SPACE_MARK}")
         self._definition = definition
         self._by_stretches = kind == _BPE and bool(trainer.get(_BYTE_FALLBACK))
-        self.normalizer = Normalizer(CharacterMap(rules), leading, squeeze)
+        self.normalizer = Normalizer(CharacterMap(rules, protected), leading, squeeze)
 
     @classmethod
     def read(cls, path: str | Path) -> "PieceModel":

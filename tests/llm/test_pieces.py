@@ -20,6 +20,7 @@ from tests.llm.corpora import ODD_TEXTS, collected, documents, prose, with_odd_r
 # Characters that normalisation joins, splits, drops or turns into spaces, and some that only bytes can spell.
 AWKWARD = [*"ab E.1 \n\t\x00\x01\x7f▁ＡｶﾞﷺΩ㍿ﬁİ¨漢😀🫨̣́ 　​�각", "the", "<s>"]
 UNIGRAM, BPE, WORDS, CHARACTERS = 1, 2, 3, 4
+USER_DEFINED = 4
 
 
 def field(number, content):
@@ -65,6 +66,15 @@ def test_unigram_models_and_unknown_pieces_equal_the_librarys(definition, withou
     assert_equals_library(pieces + field(2, bytes([3 << 3, kind])) + normaliser(rules, 1, bool(rules)))
 
 
+@pytest.mark.parametrize(("rules", "squeeze_spaces"), [(None, 0), (None, 1), ("nmt_nfkc", 1), ("nfkc_cf", 0)])
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_user_defined_pieces_escape_normalisation(definition, kind, rules, squeeze_spaces):
+    own = ["<Mask>", "<Mask>Ａ", "Ａﬁ", "ﬁE", "\n\n", "▁<Sep>", "ｶ\t"]
+    pieces = b"".join(field(1, field(1, piece.encode()) + bytes([3 << 3, USER_DEFINED])) for piece in own)
+    settings = field(2, bytes([3 << 3, kind])) + normaliser(rules, 1, squeeze_spaces)
+    assert_equals_library(definition + pieces + settings, [*AWKWARD, *own * 2, "<Sep>", "<Mas", "k>"])
+
+
 def test_a_unigram_model_without_a_begin_id_encodes_odd_rows(spark, without_bytes):
     absent_begin_piece = b"\xf2\x02\x08<absent>"
     changed = without_bytes + field(2, bytes([3 << 3, UNIGRAM]) + absent_begin_piece) + normaliser("nmt_nfkc", 1, 1)
@@ -75,9 +85,9 @@ def test_a_unigram_model_without_a_begin_id_encodes_odd_rows(spark, without_byte
         assert len(row.starts) == len(row.ids) and row.starts[-1] == row.ends[-1] == len((row.text or "").encode())
 
 
-def assert_equals_library(changed):
+def assert_equals_library(changed, alphabet=AWKWARD):
     library, model, random = SentencePieceProcessor(model_proto=changed), PieceModel(changed), Random(0)
-    texts = ["".join(random.choices(AWKWARD, k=random.randrange(9))) for _ in range(3000)]
+    texts = ["".join(random.choices(alphabet, k=random.randrange(9))) for _ in range(3000)]
     texts += [*ODD_TEXTS[1:], " " * 70 + "x", "ab" * 3000, prose(1, 3000)]
     encoded = model.encode(pa.array(texts), begin_and_end=False)
     for text, ids, starts, ends in zip(texts, *(lists.to_pylist() for lists in encoded), strict=True):
