@@ -67,6 +67,11 @@ def quarantined_rows(inputs: Inputs) -> DataFrame:
     return union_all(map(set_aside, DEVICE_ID_COLUMNS))
 
 
+def with_quarantined_id(rows: DataFrame) -> DataFrame:
+    """`quarantined_rows` with `scode`: the device id of each, whichever source it came from."""
+    return rows.withColumn("scode", F.coalesce(*(F.col(name)[column] for name, column in DEVICE_ID_COLUMNS.items())))
+
+
 def platform_id_agreement(events: DataFrame) -> DataFrame:
     """Rows and devices per day by the id type that the platform implies and the one that the id has."""
     platform_type = F.coalesce(platform_id_type(F.col("platform")), F.lit("none")).alias("platform_type")

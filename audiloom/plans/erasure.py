@@ -1,8 +1,8 @@
 """Opt-outs: taking devices out of what has been published, and keeping them out of later runs.
 
-This covers memberships, profiles, the three delivery tables and whatever reaches a streaming job from then on. It
-does not cover the inputs, the quarantine or what streaming jobs stored earlier, nor copies that other systems have
-fetched; give those systems the stored list.
+This covers memberships, profiles, the three delivery tables, the quarantine and the tables of the streaming jobs. It
+does not cover the inputs, the state in a streaming job's checkpoint or totals without ids, nor copies that other
+systems have fetched; give those systems the stored list.
 """
 
 import logging
@@ -10,8 +10,19 @@ import logging
 from pyspark.sql import DataFrame
 
 from audiloom.operators.frames import broadcast_if_small
-from audiloom.sources.schemas import AUDIENCE_CHANGES, AUDIENCE_LISTS, CURRENT_PROFILES, MEMBERS, OPT_OUTS, PROFILES
+from audiloom.operators.quality import with_quarantined_id
+from audiloom.sources.schemas import (
+    AUDIENCE_CHANGES,
+    AUDIENCE_LISTS,
+    CURRENT_PROFILES,
+    MEMBERS,
+    OPT_OUTS,
+    PROFILES,
+    QUARANTINE,
+    Table,
+)
 from audiloom.sources.warehouse import Warehouse
+from audiloom.streaming.registry import JOB_TYPES, job_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +34,8 @@ def erase_devices(warehouse: Warehouse, devices: DataFrame) -> list[str]:
 
     Ids compare exactly; nulls and repeats are ignored. Days are filtered, not rebuilt from the inputs, and a day
     without a listed device is not rewritten. The list is stored first, so an interrupted call is simply repeated.
-    Earlier releases and held offers are given up, since an undo could otherwise bring the devices back.
+    Earlier releases and held offers are given up, since an undo could otherwise bring the devices back. Streaming
+    jobs may keep running, but a batch that was under way can still store a device: repeat the call after it.
 
     Returns the folders of superseded copies. No table reads them, but their files still hold the erased rows:
     the erasure is complete only once the owner of the storage has deleted them.
@@ -33,19 +45,14 @@ def erase_devices(warehouse: Warehouse, devices: DataFrame) -> list[str]:
     if not new.isEmpty():
         warehouse.replace(OPT_OUTS, known.unionByName(new))
     listed = broadcast_if_small(warehouse.read(OPT_OUTS))
-    tables = [table for table in ERASED_TABLES if warehouse.exists(table)]
-    for table in tables:
-        hits = warehouse.read(table).join(listed, "scode", "left_semi")
-        if table.partitions:
-            days = {row.day for row in hits.select("day").distinct().collect()}
-            for day in sorted(days.intersection(warehouse.published_days(table))):
-                warehouse.replace_day(table, day, warehouse.read_day(table, day).join(listed, "scode", "left_anti"))
-                log.info("erased devices from day %s of %s", day, table.name)
-            warehouse.forget_history(table)
-        elif not hits.isEmpty():
-            warehouse.replace(table, warehouse.read(table).join(listed, "scode", "left_anti"))
-            log.info("erased devices from %s", table.name)
-    return [path for table in tables for path in warehouse.superseded(table)]
+    superseded = []
+    for table in filter(warehouse.exists, (*ERASED_TABLES, QUARANTINE)):
+        _erase_from(warehouse, table, listed)
+        superseded += warehouse.superseded(table)
+    for name, job_type in JOB_TYPES.items():
+        if (folder := job_folder(warehouse, name)).exists():
+            superseded += job_type.erase(folder, listed)
+    return superseded
 
 
 def without_opt_outs(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -53,3 +60,17 @@ def without_opt_outs(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     if not warehouse.exists(OPT_OUTS):
         return rows
     return rows.join(broadcast_if_small(warehouse.read(OPT_OUTS)), "scode", "left_anti")
+
+
+def _erase_from(warehouse: Warehouse, table: Table, listed: DataFrame) -> None:
+    rows = with_quarantined_id(warehouse.read(table)) if table == QUARANTINE else warehouse.read(table)
+    hits = rows.join(listed, "scode", "left_semi")
+    if table.has_days:
+        days = {row.day for row in hits.select("day").distinct().collect()}
+        for day in sorted(days.intersection(warehouse.published_days(table))):
+            warehouse.replace_day(table, day, warehouse.read_day(table, day).join(listed, "scode", "left_anti"))
+            log.info("erased devices from day %s of %s", day, table.name)
+        warehouse.forget_history(table)
+    elif not hits.isEmpty():
+        warehouse.replace(table, rows.join(listed, "scode", "left_anti"))
+        log.info("erased devices from %s", table.name)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.functions.commerce import is_valid_purchase
-from audiloom.operators.quality import device_id_rows, quarantined_rows, verdict_counts
+from audiloom.operators.quality import device_id_rows, quarantined_rows, verdict_counts, with_quarantined_id
+from audiloom.plans.erasure import without_opt_outs
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.schemas import EVENT_STORE, QUARANTINE
 from audiloom.sources.warehouse import Warehouse
@@ -30,6 +31,9 @@ def stored_event_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine_device_ids(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Replace the quarantine with the input rows whose id is unusable, and account for all rows by verdict."""
-    warehouse.replace(QUARANTINE, quarantined_rows(inputs))
+    """Replace the quarantine with the input rows whose id is unusable, and account for all rows by verdict.
+
+    Rows of opted-out ids are counted but not stored.
+    """
+    warehouse.replace(QUARANTINE, without_opt_outs(with_quarantined_id(quarantined_rows(inputs)), warehouse))
     return verdict_counts(device_id_rows(inputs))

@@ -13,15 +13,11 @@ from audiloom.sources.schemas import DICTIONARY, MEMBERS
 from audiloom.sources.scratch import materialize
 from audiloom.sources.warehouse import Warehouse
 from audiloom.streaming.job import StreamJob
-from audiloom.streaming.purchases import AudienceConversions, PriceBandMembers, PurchaseBursts, RepeatBuyers
-from audiloom.streaming.signals import ActivityProfiles, LatestLocations, RuleMembers
+from audiloom.streaming.purchases import AudienceConversions
+from audiloom.streaming.registry import JOB_TYPES, job_folder
+from audiloom.streaming.signals import ActivityProfiles, RuleMembers
 
-SELF_CONTAINED = {
-    "price_band_members": PriceBandMembers,
-    "repeat_buyers": RepeatBuyers,
-    "purchase_bursts": PurchaseBursts,
-}
-JOB_NAMES = (*SELF_CONTAINED, "audience_conversions", "activity_profiles", "rule_members", "latest_locations")
+JOB_NAMES = tuple(JOB_TYPES)
 
 
 def stream_job(name: str, inputs: Inputs, warehouse: Warehouse, run_date: str) -> StreamJob:
@@ -37,11 +33,9 @@ def stream_job(name: str, inputs: Inputs, warehouse: Warehouse, run_date: str) -
 
 
 def _set_up(name: str, inputs: Inputs, warehouse: Warehouse, run_date: str) -> StreamJob:
-    spark, folder = warehouse.spark, (warehouse.root / "streams" / name).path
-    if name in SELF_CONTAINED:
-        return SELF_CONTAINED[name](spark, folder)
-    if name == "latest_locations":
-        return LatestLocations(spark, folder)
+    if name not in JOB_TYPES:
+        raise ValueError(f"there is no streaming job {name!r}; choose one of {', '.join(JOB_NAMES)}")
+    spark, folder = warehouse.spark, job_folder(warehouse, name).path
     if name == "audience_conversions":
         day = membership_day(run_date)
         return AudienceConversions(spark, folder, warehouse.read_day(MEMBERS, day), day)
@@ -52,4 +46,4 @@ def _set_up(name: str, inputs: Inputs, warehouse: Warehouse, run_date: str) -> S
         standing = materialize(build_profiles(inputs, dictionary, run_date, policy=SNAPSHOTS_ONLY), "snapshot-profiles")
         rules = active_rules(with_registered_rules(inputs, warehouse)["segment_rules"], run_date)
         return RuleMembers(spark, folder, dictionary, standing, rules)
-    raise ValueError(f"there is no streaming job {name!r}; choose one of {', '.join(JOB_NAMES)}")
+    return JOB_TYPES[name](spark, folder)

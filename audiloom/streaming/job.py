@@ -2,7 +2,6 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +10,11 @@ from audiloom.operators.frames import persist_by_device
 from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import INPUT_SCHEMAS
 from audiloom.streaming.state import with_closing_days, with_plain_days
-from audiloom.streaming.tables import BatchTable
+from audiloom.streaming.tables import BatchTable, Screen
 
 log = logging.getLogger(__name__)
 
+CHECKPOINT = "checkpoint"
 COMPACTION_SECONDS = 1800
 
 
@@ -32,14 +32,28 @@ class StreamJob(ABC):
     """
 
     source: str
-    table: BatchTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.screen: Callable[[DataFrame], DataFrame] = lambda batch: batch
+        self.table = self.table_in(self.folder)
+        self.screen: Screen = lambda batch: batch
         self._fixed_sides: list[DataFrame] = []
 
+    @staticmethod
+    @abstractmethod
+    def table_in(folder: Folder) -> BatchTable:
+        """The table that a job of this kind keeps in its folder."""
+
+    @classmethod
+    def erase(cls, folder: Folder, devices: DataFrame) -> list[str]:
+        """Take devices out of the finished batches of the job in `folder`, and give the folders now superseded.
+
+        An unfinished batch is left to the job, which may write it again. Repeat the erasure once it has.
+        """
+        finished = (int(name) for name in (folder / CHECKPOINT / "commits").names("") if name.isdigit())
+        return cls.table_in(folder).erase(devices, max(finished, default=-1))
+
     def fixed_side(self, rows: DataFrame) -> DataFrame:
         """Keep rows that every batch joins on `scode` in place until `release`. Lost parts are computed again."""
         self._fixed_sides.append(persist_by_device(rows))
@@ -59,7 +73,7 @@ class StreamJob(ABC):
         The number may change at a restart, but a folder is used either always with one or always without.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        checkpoint = (self.folder / "checkpoint").path
+        checkpoint = (self.folder / CHECKPOINT).path
         writer = self._changes(arrivals, open_days).writeStream.outputMode("update").foreachBatch(self._store)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -68,7 +82,7 @@ class StreamJob(ABC):
         query, has_ended, reported = self.start(arrivals, interval, open_days), False, -1
         while not has_ended:
             has_ended = query.awaitTermination(COMPACTION_SECONDS)
-            self.table.compact()
+            self.table.compact(self.screen)
             if late := [number for number in batches_with_closed_days(query) if number > reported]:
                 log.warning("batches %s of %s brought rows for closed days, which do not count", late, self.folder.path)
                 reported = late[-1]

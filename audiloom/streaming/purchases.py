@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from audiloom.functions.days import as_date, as_day, time_slot
 from audiloom.functions.identity import device_id_type
 from audiloom.operators.purchases import REPEAT_PURCHASES, daily_purchase_counts, price_band_purchases, valid_purchases
+from audiloom.sources.folders import Folder
 from audiloom.streaming.job import StreamJob
 from audiloom.streaming.state import first_occurrences
 from audiloom.streaming.tables import BatchTable, KeyedTable, TotalsTable
@@ -16,9 +17,9 @@ class PriceBandMembers(StreamJob):
 
     source = "commerce_events"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = BatchTable(self.folder / "members", "day string, scode string, scode_type string")
+    @staticmethod
+    def table_in(folder: Folder) -> BatchTable:
+        return BatchTable(folder / "members", "day string, scode string, scode_type string")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return price_band_purchases(arrivals).select("day", "scode", device_id_type(F.col("scode")).alias("scode_type"))
@@ -35,8 +36,10 @@ class RepeatBuyers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, min_count: int = REPEAT_PURCHASES):
         super().__init__(spark, folder)
         self._min_count = min_count
-        schema = "day string, scode string, repeat_count bigint"
-        self.table = KeyedTable(self.folder / "counts", schema, ["repeat_count"])
+
+    @staticmethod
+    def table_in(folder: Folder) -> BatchTable:
+        return KeyedTable(folder / "counts", "day string, scode string, repeat_count bigint", ["repeat_count"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return valid_purchases(arrivals).select("day", "scode")
@@ -79,11 +82,14 @@ class PurchaseBursts(DeviceClockJob):
             "last_time": F.max("last_time"),
             "purchases": F.sum("purchases"),
         }
-        self.table = KeyedTable(
-            self.folder / "slots",
+
+    @staticmethod
+    def table_in(folder: Folder) -> BatchTable:
+        return KeyedTable(
+            folder / "slots",
             "day string, scode string, slot timestamp_ntz, "
             "first_time timestamp_ntz, last_time timestamp_ntz, purchases bigint",
-            list(self._span),
+            ["first_time", "last_time", "purchases"],
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -122,8 +128,11 @@ class AudienceConversions(DeviceClockJob):
         super().__init__(spark, folder)
         self._members = self.fixed_side(members.select("scode", "custom_segment"))
         self._first_day = first_day
-        self.table = TotalsTable(
-            self.folder / "totals",
+
+    @staticmethod
+    def table_in(folder: Folder) -> BatchTable:
+        return TotalsTable(
+            folder / "totals",
             "day string, custom_segment string, hour_start timestamp_ntz, purchases bigint, buyers bigint",
             ["purchases", "buyers"],
         )

@@ -7,6 +7,7 @@ from audiloom.functions.codes import code_set, collect_codes, text_array
 from audiloom.functions.identity import device_id_type, is_eligible
 from audiloom.operators.rules import RuleMatcher
 from audiloom.operators.signals import activity_codes, location_codes, translated_signals
+from audiloom.sources.folders import Folder
 from audiloom.streaming.job import StreamJob
 from audiloom.streaming.state import batch_time, first_occurrences
 from audiloom.streaming.tables import BatchTable, KeyedTable
@@ -29,10 +30,9 @@ class ActivityJob(StreamJob):
 class ActivityProfiles(ActivityJob):
     """Keeps each device's segments per day, with the rows that the daily run misses."""
 
-    def __init__(self, spark: SparkSession, folder: str, dictionary: DataFrame):
-        super().__init__(spark, folder, dictionary)
-        schema = "day string, scode string, segment_list array<string>"
-        self.table = KeyedTable(self.folder / "lists", schema, ["segment_list"])
+    @staticmethod
+    def table_in(folder: Folder) -> BatchTable:
+        return KeyedTable(folder / "lists", "day string, scode string, segment_list array<string>", ["segment_list"])
 
     def accumulate(self, prepared: DataFrame) -> DataFrame:
         signals = prepared.where(F.col("segment").isNotNull())
@@ -56,7 +56,10 @@ class RuleMembers(ActivityJob):
         super().__init__(spark, folder, dictionary)
         self._standing = self.fixed_side(standing_profiles.select("scode", F.col("segment_list").alias("standing")))
         self._matcher = RuleMatcher(rules)
-        self.table = BatchTable(self.folder / "members", "day string, scode string, custom_segment string")
+
+    @staticmethod
+    def table_in(folder: Folder) -> BatchTable:
+        return BatchTable(folder / "members", "day string, scode string, custom_segment string")
 
     def accumulate(self, prepared: DataFrame) -> DataFrame:
         """The devices with a new segment: all that they have `seen` that day, and what they had `before`."""
@@ -83,7 +86,10 @@ class LatestLocations(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, as_of: str | None = None):
         super().__init__(spark, folder)
         self._as_of = as_of
-        self.table = BatchTable(self.folder / "segments", "scode string, segment string, day string")
+
+    @staticmethod
+    def table_in(folder: Folder) -> BatchTable:
+        return BatchTable(folder / "segments", "scode string, segment string, day string")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         due = arrivals if self._as_of is None else arrivals.where(F.col("day") <= self._as_of)

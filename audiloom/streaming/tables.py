@@ -2,11 +2,11 @@
 
 What a job must remember is in Spark's state store, which a batch reads by key. The tables only receive the results.
 A batch writes to `day=<day>/generation=0/batch=<id>`, so replaying it after a failure rewrites the same folders with
-the same rows. Readers combine the batches. To keep their files few, `compact` merges all batches below some n into
-`generation=<n>`. That is a step of its own, which may run beside the stream.
+the same rows. Readers combine the batches. To keep their files few, `compact` merges all batches up to some n into
+`batch=<n>` of a new generation, and `erase` does the same to take devices out. Both may run beside the stream.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -19,9 +19,12 @@ from audiloom.sources.literals import literal_table
 DAY_PREFIX = "day="
 GENERATION_PREFIX = "generation="
 BATCH_PREFIX = "batch="
+CLAIMED = "_CLAIMED"
 MERGED = "_MERGED"
 BATCHES_PER_GENERATION = 8
 
+Screen = Callable[[DataFrame], DataFrame]
+
 
 class BatchTable:
     """Rows with a `day`, to which every batch adds."""
@@ -43,11 +46,7 @@ class BatchTable:
 
     def history(self, days: Collection[str] | None = None) -> DataFrame:
         """What is stored for some days, or for all, with its `batch`. Other days are not even listed."""
-        spark = self._folder.spark
-        paths = [part.path for day in self._day_folders(days).values() for part in _live_parts(day).values()]
-        reader = spark.read.schema(self._stored_schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*paths) if paths else literal_table(spark, [], self._stored_schema)
-        return rows.select(*self._columns, "batch")
+        return self._read_parts(part for day in self._day_folders(days).values() for part in _live_parts(day).values())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         # Rebalancing gives a day with a few late rows one file, and splits a busy day among tasks.
@@ -56,32 +55,61 @@ class BatchTable:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._folder.path)
         self._own_batches.add(batch_id)
 
-    def compact(self) -> None:
-        """Merge every day of `BATCHES_PER_GENERATION` parts, but for its last batch, which may yet be replayed."""
-        for day, folder in self._day_folders().items():
-            parts, previous = _live_parts(folder), _newest_generation(folder)
-            if len(parts) < BATCHES_PER_GENERATION:
-                continue
-            number = max(parts)
-            generation = _generation(folder, number)
-            if not generation.exists():
-                self._own_generations.add(generation)
-            merged = self._current(self.history([day]).where(F.col("batch") < number)).drop("day")
-            merged.hint("rebalance").write.mode("overwrite").parquet((generation / f"{BATCH_PREFIX}{number - 1}").path)
-            generation.mark(MERGED)
-            self._remove_own_below(folder, previous)
+    def compact(self, screen: Screen = lambda rows: rows) -> None:
+        """Merge every day of `BATCHES_PER_GENERATION` parts, but for its last batch, which may yet be replayed.
+
+        Rows with a device id pass through `screen`, so that a merge cannot undo an erasure that runs beside it.
+        """
+        for day in self._day_folders().values():
+            if len(parts := _live_parts(day)) >= BATCHES_PER_GENERATION:
+                # What this merge replaces stays until the next one, for readers under way.
+                replaced_earlier = _replaced(day)
+                self._merge(day, max(parts) - 1, screen)
+                self._remove_own(day, replaced_earlier)
+
+    def erase(self, devices: DataFrame, last_batch: int) -> list[str]:
+        """Take the ids in `scode` out of all batches up to `last_batch`, and give the `superseded` folders.
+
+        Only days that hold one of them are written again. A table without device ids is left alone.
+        """
+        if "scode" not in self._columns:
+            return []
+        hits = self.history().where(F.col("batch") <= last_batch).join(devices, "scode", "left_semi")
+        for day in self._day_folders([row.day for row in hits.select("day").distinct().collect()]).values():
+            self._merge(day, last_batch, lambda rows: rows.join(devices, "scode", "left_anti"))
+        return self.superseded()
+
+    def superseded(self) -> list[str]:
+        """The folders that merges have replaced. No read that starts now needs them."""
+        return [part.path for day in self._day_folders().values() for part in _replaced(day)]
+
+    def _read_parts(self, parts: Iterable[Folder]) -> DataFrame:
+        spark, paths = self._folder.spark, [part.path for part in parts]
+        reader = spark.read.schema(self._stored_schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*paths) if paths else literal_table(spark, [], self._stored_schema)
+        return rows.select(*self._columns, "batch")
+
+    def _merge(self, day: Folder, last_batch: int, screen: Screen) -> None:
+        """Write a day's batches up to `last_batch` as a new generation. Readers turn to it once it is whole."""
+        generation = _generation(day, max(_numbered(day, GENERATION_PREFIX)) + 1)
+        generation.write_text(CLAIMED, "")
+        self._own_generations.add(generation)
+        parts = _live_parts(day)
+        # Another merge may have gone further in the meantime, and its rows cannot be told apart by batch.
+        last_batch = max(last_batch, min(parts))
+        merged = self._current(self._read_parts(parts[number] for number in parts if number <= last_batch)).drop("day")
+        kept = screen(merged) if "scode" in self._columns else merged
+        kept.hint("rebalance").write.parquet((generation / f"{BATCH_PREFIX}{last_batch}").path)
+        generation.mark(MERGED)
 
     def _current(self, history: DataFrame) -> DataFrame:
         return history.drop("batch")
 
-    def _remove_own_below(self, day: Folder, generation: int) -> None:
-        """Remove what this run wrote and a generation has replaced. What came later stays for readers under way."""
-        for number, folder in _numbered(_generation(day, 0), BATCH_PREFIX).items():
-            if number < generation and number in self._own_batches:
-                folder.remove()
-        for number, folder in _numbered(day, GENERATION_PREFIX).items():
-            if number < generation and folder in self._own_generations:
-                folder.remove()
+    def _remove_own(self, day: Folder, parts: list[Folder]) -> None:
+        """Remove those parts of a day that this run wrote."""
+        own = self._own_generations | {_generation(day, 0) / f"{BATCH_PREFIX}{number}" for number in self._own_batches}
+        for part in own.intersection(parts):
+            part.remove()
 
     def _day_folders(self, days: Collection[str] | None = None) -> dict[str, Folder]:
         named = {unquote(name.removeprefix(DAY_PREFIX)): name for name in self._folder.names(DAY_PREFIX)}
@@ -125,6 +153,17 @@ def _newest_generation(day: Folder) -> int:
 
 def _live_parts(day: Folder) -> dict[int, Folder]:
     """The folders that a reader needs, by batch: the newest merge, and the batches after it."""
-    merged = _newest_generation(day)
-    later = {number: at for number, at in _numbered(_generation(day, 0), BATCH_PREFIX).items() if number >= merged}
-    return (_numbered(_generation(day, merged), BATCH_PREFIX) if merged else {}) | later
+    newest = _newest_generation(day)
+    merged = _numbered(_generation(day, newest), BATCH_PREFIX) if newest else {}
+    batches = _numbered(_generation(day, 0), BATCH_PREFIX)
+    return merged | {number: part for number, part in batches.items() if number > max(merged, default=-1)}
+
+
+def _replaced(day: Folder) -> list[Folder]:
+    """The batches that the newest merge holds, and the generations before it, finished or not."""
+    newest = _newest_generation(day)
+    if not newest:
+        return []
+    last_batch = max(_numbered(_generation(day, newest), BATCH_PREFIX))
+    batches = [part for number, part in _numbered(_generation(day, 0), BATCH_PREFIX).items() if number <= last_batch]
+    return batches + [part for number, part in _numbered(day, GENERATION_PREFIX).items() if 0 < number < newest]

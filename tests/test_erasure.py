@@ -1,15 +1,21 @@
+import shutil
 from urllib.parse import urlparse
 
+import pytest
 from pyarrow import orc, parquet
 
 from audiloom.cli import main
 from audiloom.plans.daily import DailyJob
 from audiloom.plans.delivery import deliver
 from audiloom.plans.erasure import ERASED_TABLES, erase_devices
+from audiloom.plans.intake import quarantine_device_ids
 from audiloom.plans.live import JOB_NAMES, stream_job
+from audiloom.sources.folders import Folder
 from audiloom.sources.inputs import Inputs
-from audiloom.sources.schemas import DEVICE_ID_COLUMNS, MEMBERS, OPT_OUTS, PROFILES
+from audiloom.sources.literals import literal_table
+from audiloom.sources.schemas import DEVICE_ID_COLUMNS, MEMBERS, OPT_OUTS, PROFILES, QUARANTINE
 from audiloom.streaming.job import read_arrivals
+from audiloom.streaming.tables import BatchTable, TotalsTable
 from tests.builders import adid, devices_of, event, inputs_of, lists_of, members_of, profiles_of, query_rule, rows_of
 
 LEAVER, STAYER = adid(1), adid(2)
@@ -86,3 +92,72 @@ def test_every_streaming_job_screens_its_arrivals(spark, warehouse, data_root):
         arriving = job.prepare(inputs[job.source]).select("scode").distinct()
         assert rows_of(job.screen(arriving)) == rows_of(arriving) - set(leavers)
         job.release()
+
+
+def test_a_stream_loses_what_it_stored_about_a_device_and_goes_on(spark, warehouse, tmp_path):
+    landing, stored = str(tmp_path / "landing"), tmp_path / "warehouse/streams/repeat_buyers/counts"
+    purchases = inputs_of(spark, commerce_events=[event(LEAVER), event(STAYER)] * 3)["commerce_events"].coalesce(1)
+
+    def after_a_delivery():
+        purchases.write.mode("append").parquet(landing)
+        job = stream_job("repeat_buyers", inputs_of(spark), warehouse, "20230801")
+        job.run(read_arrivals(spark, job.source, landing))
+        return job
+
+    job = after_a_delivery()
+    assert rows_of(job.result(), "scode") == {LEAVER, STAYER}
+    folders = erase_devices(warehouse, devices_of(spark, [LEAVER]))
+    assert rows_of(job.result(), "scode", "repeat_count") == {(STAYER, 3)}
+    assert erase_devices(warehouse, devices_of(spark, [LEAVER])) == folders and files_naming(LEAVER, stored)
+    for folder in folders:
+        shutil.rmtree(urlparse(folder).path)
+    assert rows_of(after_a_delivery().result(), "scode", "repeat_count") == {(STAYER, 6)}
+    assert files_naming(LEAVER, stored) == []
+
+
+def test_erasures_between_batches_replays_and_merges_lose_and_double_nothing(spark, tmp_path, monkeypatch):
+    schema = "day string, scode string"
+    stored = BatchTable(Folder(spark, str(tmp_path)), schema)
+
+    def write(batch_id, day, *devices):
+        stored.write(literal_table(spark, [(day, device) for device in devices], schema), batch_id)
+
+    def devices():
+        return "".join(sorted(row.scode or "-" for row in stored.read().collect()))
+
+    write(0, "20230729", "z")
+    write(1, "20230730", "a", "b", "c", None)
+    write(2, "20230730", "d")
+    with monkeypatch.context() as dying, pytest.raises(ZeroDivisionError):
+        dying.setattr(Folder, "mark", lambda *_: 1 / 0)
+        stored.erase(devices_of(spark, ["a"]), last_batch=1)
+    assert devices() == "-abcdz"
+    for device in "ab":
+        stored.erase(devices_of(spark, [device]), last_batch=1)
+    write(2, "20230730", "d", "e")
+    assert devices() == "-cdez" and len(list(tmp_path.glob("day=20230729/generation=*"))) == 1
+
+    monkeypatch.setattr("audiloom.streaming.tables.BATCHES_PER_GENERATION", 3)
+    write(3, "20230730", "f")
+    stored.compact(lambda rows: rows.where("scode IS DISTINCT FROM 'c'"))
+    assert devices() == "-defz"
+    for folder in stored.erase(devices_of(spark, list("defz")), last_batch=3):
+        shutil.rmtree(folder)
+    assert devices() == "-" and not any(files_naming(device, tmp_path) for device in "abcdefz")
+
+
+def test_totals_without_ids_are_left_alone(spark, tmp_path):
+    schema = "day string, buyers bigint"
+    totals = TotalsTable(Folder(spark, str(tmp_path)), schema, ["buyers"])
+    totals.write(literal_table(spark, [("20230730", 2)], schema), 0)
+    assert totals.erase(devices_of(spark, [LEAVER]), last_batch=0) == [] and rows_of(totals.read(), "buyers") == {2}
+
+
+def test_an_erased_id_leaves_the_quarantine_and_does_not_return(spark, warehouse):
+    inputs = inputs_of(spark, commerce_events=[event("gone"), event(None)], carriers=[("gone", 1, "20230730")])
+    counts = rows_of(quarantine_device_ids(warehouse, inputs))
+    assert warehouse.read(QUARANTINE).count() == 3
+    assert erase_devices(warehouse, devices_of(spark, ["gone"])) == warehouse.superseded(QUARANTINE) != []
+    for _ in range(2):
+        assert [row.commerce_events.deviceid for row in warehouse.read(QUARANTINE).collect()] == [None]
+        assert rows_of(quarantine_device_ids(warehouse, inputs)) == counts
