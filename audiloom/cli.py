@@ -119,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load-events", _load_events, publishing)
     command("load-inputs", _load_inputs, publishing)
     command("quarantine", _quarantine, publishing)
+    command("superseded", _superseded, publishing)
 
     expire = command("expire", _expire, publishing)
     expire.add_argument("--cutoff", required=True, type=_day, help="the earliest day that a run may still read")
@@ -248,6 +249,13 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders and commit files that nothing reads any more. Run it while nothing is being published."""
+    _, warehouse = _open(spark, args)
+    for path in retention.superseded_paths(warehouse):
+        print(path)
+
+
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take devices out of the published tables for good, and print the old folders that must still be deleted."""
     _, warehouse = _open(spark, args)

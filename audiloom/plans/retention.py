@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from audiloom.functions.days import parse_day
 from audiloom.operators.frames import union_all
 from audiloom.sources.inputs import Inputs
-from audiloom.sources.schemas import INPUT_STORE, SNAPSHOT_TABLES
+from audiloom.sources.schemas import INPUT_STORE, SNAPSHOT_TABLES, WAREHOUSE_TABLES
 from audiloom.sources.warehouse import Warehouse
+from audiloom.streaming.registry import JOB_TYPES, job_folder
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,20 @@ def days_to_expire(source: str, days: Sequence[str], cutoff: str) -> list[str]:
     return [day for day in days if day < cutoff]
 
 
+def superseded_paths(warehouse: Warehouse) -> list[str]:
+    """Every folder and commit file that no table or streaming job reads, in the order in which to delete them.
+
+    Ask while nothing is being published, since a write under way looks like an abandoned one. Once a replaced day
+    has been deleted, the release that replaced it can no longer be undone.
+    """
+    paths = []
+    for table in filter(warehouse.exists, WAREHOUSE_TABLES):
+        paths += warehouse.superseded(table) + warehouse.superseded_commits(table)
+    for name, job_type in JOB_TYPES.items():
+        paths += job_type.table_in(job_folder(warehouse, name)).superseded()
+    return paths
+
+
 def stored_row_counts(warehouse: Warehouse) -> DataFrame:
     """(source, day, row_count) for every day that the store holds."""
     days = (warehouse.read(table).select(F.lit(name).alias("source"), "day") for name, table in INPUT_STORE.items())

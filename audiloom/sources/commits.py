@@ -37,16 +37,20 @@ class Commit:
     held: dict[str, HeldOffer] = field(default_factory=dict)
 
     def newest(self, home: Folder) -> "Commit":
-        """The last commit in `home`: this one, unless it has a successor."""
-        if not (home / COMMITS).is_marked(_file_name(self.number + 1)):
+        """The last commit in `home`. While this one is stored and has no successor, the folder is not even listed."""
+        log = home / COMMITS
+        is_last = not log.is_marked(_file_name(self.number + 1)) and log.is_marked(_file_name(self.number))
+        if is_last or not (names := log.names(COMMIT_PREFIX)):
             return self
-        stored = json.loads((home / COMMITS).read_text((home / COMMITS).names(COMMIT_PREFIX)[-1]))
+        stored = json.loads(log.read_text(names[-1]))
         releases = {day: [Release(*each) for each in listed] for day, listed in stored["releases"].items()}
         return Commit(stored["number"], releases, {write: HeldOffer(*held) for write, held in stored["held"].items()})
 
     def followed_by(self, home: Folder, **changes) -> "Commit":
         """Store the next commit. Its file gets its name only once it is whole, and not if another writer was first."""
         commit, draft = replace(self, number=self.number + 1, **changes), f"draft-{uuid.uuid4().hex}"
+        if max((home / COMMITS).names(COMMIT_PREFIX), default="") > _file_name(self.number):
+            raise OSError(f"another writer has committed to {home.path} in the meantime")
         (home / COMMITS).write_text(draft, json.dumps(asdict(commit)))
         (home / COMMITS / draft).move_to(home / COMMITS / _file_name(commit.number))
         return commit
@@ -67,5 +71,10 @@ class Commit:
         return {(write, day) for day, release in released for write in release.writes} | self.offered()
 
 
+def superseded_commits(home: Folder) -> list[str]:
+    """All commit files but the newest, which stands alone. Delete them in this order, oldest first."""
+    return [(home / COMMITS / name).path for name in (home / COMMITS).names(COMMIT_PREFIX)[:-1]]
+
+
 def _file_name(number: int) -> str:
     return f"{COMMIT_PREFIX}{number:09d}.json"

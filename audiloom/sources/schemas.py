@@ -107,3 +107,19 @@ QUARANTINE = Table(
 )
 ACTIVITY_SKETCHES = Table("activity_sketches", "segment string, sketch binary, day string", "parquet")
 PROFILE_SKETCHES = Table("profile_sketches", "segment string, sketch binary, day string", "parquet")
+
+WAREHOUSE_TABLES = (
+    DICTIONARY,
+    MEMBERS,
+    PROFILES,
+    SEGMENT_RULES,
+    QUERY_RULES,
+    *INPUT_STORE.values(),
+    OPT_OUTS,
+    AUDIENCE_LISTS,
+    AUDIENCE_CHANGES,
+    CURRENT_PROFILES,
+    QUARANTINE,
+    ACTIVITY_SKETCHES,
+    PROFILE_SKETCHES,
+)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from audiloom.functions.days import parse_day
 from audiloom.session import shuffle_partitions
 from audiloom.sources.catalog import Catalog, partition_values, quoted
-from audiloom.sources.commits import COMMITS, NO_ROWS, Commit, HeldOffer, Release
+from audiloom.sources.commits import COMMITS, NO_ROWS, Commit, HeldOffer, Release, superseded_commits
 from audiloom.sources.folders import Folder
 from audiloom.sources.schemas import Table
 
@@ -208,6 +208,10 @@ class Warehouse:
         unread = sorted(folders.keys() - commit.visible() - commit.offered(), key=lambda folder: folder[::-1])
         return [folders[folder].path for folder in unread]
 
+    def superseded_commits(self, table: Table) -> list[str]:
+        """The commit files that neither a read nor an undo needs, in the order in which to delete them."""
+        return superseded_commits(self._home(table))
+
     def remove_own_superseded(self, table: Table) -> None:
         """Delete those `superseded` folders that this very object wrote. Any others are left to their owner."""
         for path in self._own_folders.intersection(self.superseded(table)):

@@ -1,12 +1,14 @@
 import shutil
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from audiloom.cli import main
 from audiloom.sources.catalog import Catalog
-from audiloom.sources.commits import NO_ROWS, Commit
+from audiloom.sources.commits import NO_ROWS, Commit, superseded_commits
 from audiloom.sources.folders import Folder
 from audiloom.sources.literals import literal_table
 from audiloom.sources.schemas import EVENT_STORE, MEMBERS, PROFILES
@@ -141,6 +143,30 @@ def test_a_writer_that_another_has_overtaken_cannot_commit(spark, tmp_path):
         Commit().followed_by(home)
     assert Commit().newest(home) == first
 
+    second = first.followed_by(home)
+    Path(*superseded_commits(home)).unlink()
+    with pytest.raises(OSError):
+        Commit().followed_by(home)
+    assert Commit().newest(home) == first.newest(home) == second
+
+
+def test_old_and_new_readers_lose_nothing_when_all_that_is_superseded_is_deleted(spark, warehouse, tmp_path, capsys):
+    warehouse.replace_day(PROFILES, "20230730", profiles_of(spark, {"a": ["1"]}))
+    writer = Warehouse(spark, warehouse.root.path, f"{warehouse.database}_writer")
+    for device in "bc":
+        writer.replace_day(PROFILES, "20230731", profiles_of(spark, {device: ["1"]}))
+    assert main(["superseded", "--inputs", str(tmp_path), "--warehouse", warehouse.root.path]) == 0
+    folder, *commits = (Path(urlparse(line).path) for line in capsys.readouterr().out.splitlines())
+    assert len(commits) == 2
+    shutil.rmtree(folder)
+    for commit in commits:
+        commit.unlink()
+
+    for reader in (warehouse, Warehouse(spark, warehouse.root.path, f"{warehouse.database}_reader")):
+        assert rows_of(reader.read(PROFILES), "scode") == {"a", "c"}
+    warehouse.replace_day(PROFILES, "20230730", profiles_of(spark, {"d": ["1"]}))
+    assert rows_of(writer.read(PROFILES), "scode") == {"c", "d"}
+
 
 @pytest.mark.parametrize("appending", [False, True])
 def test_the_finished_tasks_of_a_killed_write_never_reach_the_table(spark, warehouse, appending):
