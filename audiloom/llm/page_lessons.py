@@ -57,21 +57,24 @@ _PARTS = {
     "comments": (
         "",
         "comment commentlist comments discussion replies reply respond",
-        ("{heading}{remarks}", "{remarks}", "{remarks}", "<p>{prose}</p>", "{prose}"),
+        ("{heading}{remarks}", "{heading}{remarks}", "{remarks}", "{remarks}", "<p>{prose}</p>", "{prose}"),
     ),
 }
 _CONTENT_WORDS = "article articlebody content entry main post story".split()
 _NEUTRAL_WORDS = "area block body box col container inner layout left page right row site text top wrap wrapper".split()
 _PART_WORDS = [word for _, words, _ in _PARTS.values() for word in words.split()]
+_PLAIN_TAGS = ("div", "section")
 
 _BEFORE = "menu menu header header notice advert form sidebar".split()
 _WITHIN = "advert advert advert sidebar sidebar form notice menu".split()
 _AFTER = "comments comments comments sidebar sidebar advert form menu notice".split()
+_BARE_MENUS = ("", "{links}", "{links}", "<center>{links}</center>", "<div>{links}</div>")
 _REMARKS = (
     "<div{name}>{link}<p>{prose}</p></div>",
     "<div{name}><div{name}>{phrase}</div><div{name}>{prose}</div></div>",
     "<article{name}><p>{prose}</p></article>",
     "<article{name}><header>{phrase}</header><p>{prose}</p></article>",
+    "<article{name}><footer>{phrase}</footer><p>{prose}</p></article>",
     "<ol><li><blockquote>{sentence}</blockquote><p>{prose}</p></li><li>{prose}</li></ol>",
     "<div{name}><p>{prose}</p></div>",
     "<p>{prose}</p>",
@@ -143,16 +146,28 @@ class Typesetter:
         random = self._random
         if self._chance(0.03):
             return "".join(self._part(kind, True) for kind in random.choices(list(_PARTS), k=random.randint(1, 4)))
-        tag = random.choice(["article"] * 4 + ["main", "named", "named", "div", "div"])
+        tag = random.choice(["article"] * 4 + ["main", "named", "named", "div", "div", "section"])
         # Beside an article that no tag marks, other running text has to say what it is.
-        plain = tag in ("named", "div")
+        plain = tag == "named" or tag in _PLAIN_TAGS
         middle = self._article(tag)
         if tag != "main" and self._chance(0.4):
             before = self._parts(["menu", "advert", "notice"], 1, plain)
             middle = f"<main{self._wrapper_name()}>{before}{middle}{self._parts(_AFTER, 2, plain)}</main>"
         middle = self._wrapped(self._wrapped(middle) + self._parts(_AFTER, 2, plain))
         footer = self._part("footer", plain) if self._chance(0.7) else ""
-        return self._wrapped(self._parts(_BEFORE, 4, plain) + middle + footer + self._parts(["notice"], 1, plain))
+        top = self._parts(_BEFORE, 4, plain)
+        if self._chance(0.06):
+            return self._in_cells(top, middle, footer)
+        if self._chance(0.08):
+            above, below = map(self._fill, random.choices(_BARE_MENUS, k=2))
+            middle = f"{above}<hr>{middle}<hr>{below}"
+        return self._wrapped(top + middle + footer + self._parts(["notice"], 1, plain))
+
+    def _in_cells(self, top: str, middle: str, footer: str) -> str:
+        """A page laid out as a table, whose menus are bare cells of links."""
+        above, beside, below = map(self._fill, self._random.choices(["", "{links}", "<ul>{items}</ul>"], k=3))
+        rows = [[top], [above], self._random.sample([beside, middle], 2), [below], [footer]]
+        return f"<table>{''.join('<tr>' + ''.join(f'<td>{cell}</td>' for cell in row) for row in rows)}</table>"
 
     def _article(self, tag: str) -> str:
         random = self._random
@@ -162,8 +177,11 @@ class Typesetter:
         body.append("<p>{phrase}</p>" if tag == "article" and self._chance(0.15) else "<p>{prose}</p>")
         if self._chance(0.1):
             body = [part.replace("<p>{prose}</p>", "{prose}<br><br>") for part in body]
-        title = random.choice(_TITLES[1:4] if tag == "div" else _TITLES)
-        if title and tag != "div" and self._chance(0.3):
+        elif self._chance(0.15):
+            for name in (self._name() for _ in range(random.randint(1, 3))):
+                body = [f"<div{name}>{part}</div>" for part in body]
+        title = random.choice(_TITLES[1:4] if tag in _PLAIN_TAGS else _TITLES)
+        if title and tag not in _PLAIN_TAGS and self._chance(0.3):
             lead = random.choice(["", "<p>{sentence}</p>"])
             box = random.choice(["header", "header", "div"])
             named = random.choice(["", f' class="{random.choice(_CONTENT_WORDS)}-header"'])
@@ -177,11 +195,17 @@ class Typesetter:
         text = "".join(body)
         if self._chance(0.3):
             text = f"<div{self._content_name() if self._chance(self._telling) else self._name()}>{text}</div>"
+        elif title and self._chance(0.12):
+            # Page builders set title and text in boxes of one kind, whatever its name suggests.
+            for name in (self._misleading() for _ in range(random.randint(1, 2))):
+                title, text = f"<div{name}>{title}</div>", f"<div{name}>{text}</div>"
         closing = (kind for kind in ("sidebar", "footer", "comments") if self._chance(0.15))
         text += "".join(self._part(kind, True, inside=kind != "comments") for kind in closing)
+        if tag in _PLAIN_TAGS and self._chance(0.25):
+            return title + text
         if tag == "named":
             return f"<div{self._content_name()}>{title}{text}</div>"
-        return f"<{tag}{self._name() if tag == 'div' else self._wrapper_name()}>{title}{text}</{tag}>"
+        return f"<{tag}{self._name() if tag in _PLAIN_TAGS else self._wrapper_name()}>{title}{text}</{tag}>"
 
     def _parts(self, kinds: list[str], most: int, marked: bool) -> str:
         count = self._random.randint(0, most) if self._chance(0.8) else 0
@@ -239,7 +263,8 @@ class Typesetter:
         return self._fill("<article><h3>{link}</h3><p>{sentence}</p></article>" * self._random.randint(1, 3))
 
     def _remarks(self) -> str:
-        return self._fill(self._random.choice(_REMARKS) * self._random.choice([1, 1, 2, 3, 6]))
+        count = self._random.randint(12, 45) if self._chance(0.08) else self._random.choice([1, 1, 2, 3, 6])
+        return self._fill(self._random.choice(_REMARKS) * count)
 
     def _name(self) -> str:
         """No name, or one that says nothing."""

@@ -57,6 +57,8 @@ def _steps(page: Page) -> Iterator[tuple[tuple, int, int]]:
     for element in reversed(page.elements[1:]):
         if element.tag in _LANDMARKS or below[element]:
             below[element.parent] |= below[element] | {element.tag}.intersection(_LANDMARKS)
+    # A name that also stands around the title, such as a page builder's `widget`, does not set an element apart.
+    of_title = {name for element in page.elements if "h1" in below[element] for name in element.names.split()}
 
     above, nearest, core = {None: "page"}, {None: ()}, _core(page, prose)
     for element in page.elements:
@@ -66,7 +68,10 @@ def _steps(page: Page) -> Iterator[tuple[tuple, int, int]]:
             yield (_of_core, above[element], below[element]), first, end
         nearest[element] = (tag, *nearest[parent][: NEAREST_STEPS - 1])
         share = int(4 * (prose[end] - prose[first]) / (prose[-1] + 1)) if end - first > 1 else None
-        yield (_of_element, nearest[element][:2], element.names, above[parent], below[element], share), first, end
+        names = element.names
+        if names and of_title and not below[element]:
+            names = " ".join(name for name in names.split() if name not in of_title)
+        yield (_of_element, nearest[element][:2], names, above[parent], below[element], share), first, end
     for place, block in enumerate(page.blocks):
         yield (_of_block, nearest[block.element], block.inline_names, above[block.element]), place, place + 1
 

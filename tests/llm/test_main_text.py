@@ -15,6 +15,7 @@ from audiloom.llm.queries import page_texts
 from audiloom.llm.tag_paths import describe_pages
 from audiloom.sources.literals import literal_table
 from tests.llm.corpora import prose
+from tests.llm.site_layouts import ARTICLE, SITES
 
 FIRST, SECOND, NOISE = (" ".join(prose(seed, 50).split()) for seed in range(3))
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
@@ -157,6 +158,11 @@ def test_hand_written_layouts(labeller, layout):
     assert extracted(labeller, [PAGES[layout]]) == [f"Title {FIRST} {SECOND}"]
 
 
+@pytest.mark.parametrize("site", SITES)
+def test_the_markup_of_common_sites(labeller, site):
+    assert extracted(labeller, [SITES[site]]) == [ARTICLE]
+
+
 def test_the_network_beats_a_rule_over_names_on_unseen_layouts(labeller):
     content = re.compile(r"\b(article|main|content|entry|post|story)\b")
     furniture = re.compile(
