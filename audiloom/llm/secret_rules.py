@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -11,7 +11,8 @@ class SecretRule:
     """Finds secrets of one kind: `group` of each leftmost, non-overlapping match, if it is long enough.
 
     `hint` is an RE2 pattern that occurs in every text with such a secret. It runs in linear time, and spares
-    most texts the slower search for positions.
+    most texts the slower search for positions. With `whole_match`, a span covers all of the match, while
+    `min_length` still applies to `group`.
     """
 
     kind: str
@@ -19,6 +20,7 @@ class SecretRule:
     hint: str = ""
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -26,8 +28,9 @@ class SecretRule:
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            if match.end(self.group) - match.start(self.group) >= self.min_length:
+                yield match.span(0 if self.whole_match else self.group)
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -51,3 +54,6 @@ RULES = (
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", hint=r"\.eyJ"),
     SecretRule("url_password", r"://[^\s:/@]+:([^\s/@]+)@", hint="://", group=1, min_length=4),
 )
+
+# A report points at an assignment from its name onwards, whereas a mask covers the value alone.
+REPORT_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in RULES)

@@ -16,10 +16,10 @@ from tests.llm.corpora import assert_equals_statement, collected, documents, wit
 # Every credential here is made up for the test.
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "X" * 16
 CASES = {
-    f'😀é TOKEN = "{HEX}"': "assign:12:44,hex:12:44",
+    f'😀é TOKEN = "{HEX}"': "assign:3:44,hex:12:44",
     f"{ACCESS} {ACCESS[:-1]} {HEX[:23]}": "access:0:20",
     "token:token:abcdefg api_key=short ſecret=abcdefg": "",
-    "'Passwd' : hunter22, ApiKey=a/b+c=": "assign:11:19,assign:28:34",
+    "'Passwd' : hunter22, ApiKey=a/b+c=": "assign:1:19,assign:21:34",
     "db://app:madeup@example.org": "url_password:9:15",
     "eyJaaaaaaaa.eyJbbbbbbbb.cccccccc": "web_token:0:32",
     "-----BEGIN PRIVATE KEY-----\nAAAA\n-----END PRIVATE KEY-----": "private_key:0:58",
@@ -39,10 +39,20 @@ def test_the_query_reports_exact_spans_also_among_odd_rows(spark, tmp_path):
     expected = Counter((doc_id, CASES.get(text, "")) for doc_id, text in rows)
     assert Counter((row.doc_id, row.spans) for row in found) == expected
     by_id = {row.doc_id: row for row in found}
-    assert by_id[0][1:5] == (1, 0, 1, hashlib.sha256(b"assign:12:44,hex:12:44").hexdigest())
+    assert by_id[0][1:5] == (1, 0, 1, hashlib.sha256(b"assign:3:44,hex:12:44").hexdigest())
     assert by_id[4][1:5] == (0, 0, 0, hashlib.sha256(b"").hexdigest())
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    # The credentials are made up for the test. The first letter of the name also ends the hexadecimal run.
+    docs, ledger = documents(spark, [(1, f"{HEX}api_key: 'made-up' token=short")]), str(tmp_path / "ledger")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "hex:0:33,assign:32:49"
+    found = secret_findings(spark, str(tmp_path), ledger).collect()
+    assert found == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+    assert SecretLedger(spark, ledger).redact(docs, mask="#").first().text == "#pi_key: '#' token=short"
+
+
 def test_each_blob_meets_each_rule_version_once_and_findings_reach_all_paths(spark, tmp_path):
     keys, folder, leak = ("path", "revision"), str(tmp_path), f"key {HEX}"
     old = [("a", 1, leak), ("a", 2, "removed"), ("copy", 1, leak)]
