@@ -61,15 +61,21 @@ def varied_examples(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(materialize(original, "varied-ids")), "doc_id", "left_semi")
 
 
-def _signatures(texts: pa.Array) -> list[list[int]]:
-    """Numbers of which two texts share each with the squared Jaccard similarity of their runs of three words."""
-    words = Words.of(texts)
-    owners, hashes = words.owners(), words.vocabulary_hashes().astype(np.uint64)[words.ids]
-    runs = hashes.copy()
+def wording_signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Numbers of which two texts share each with the squared Jaccard similarity of their runs of three words.
+
+    `hashes` are those of the words, one text after the other, and `counts` has the words per text.
+    """
+    owners, runs = np.repeat(np.arange(len(counts)), counts), hashes.copy()
     for step, factor in enumerate(_ORDERS[0], 1):
         runs[:-step] += hashes[step:] * factor * (owners[:-step] == owners[step:])
-    signatures, worded = np.zeros((len(texts), SIGNATURES), np.uint64), words.counts > 0
-    starts = (np.cumsum(words.counts) - words.counts)[worded]
+    signatures, worded = np.zeros((len(counts), SIGNATURES), np.uint64), counts > 0
+    starts = (np.cumsum(counts) - counts)[worded]
     for (number, _), order in np.ndenumerate(_ORDERS):
         signatures[worded, number] += np.minimum.reduceat(runs * order, starts)
-    return signatures.view(np.int64).tolist()
+    return signatures.view(np.int64)
+
+
+def _signatures(texts: pa.Array) -> list[list[int]]:
+    words = Words.of(texts)
+    return wording_signatures(words.vocabulary_hashes().astype(np.uint64)[words.ids], words.counts).tolist()

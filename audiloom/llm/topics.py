@@ -1,11 +1,15 @@
-"""A topic for every document: latent semantic analysis and k-means, fitted on a bounded sample.
+"""A topic for every document: latent semantic analysis and k-means, fitted on the whole corpus.
 
 A text is its words, weighted by how rare they are in its language and hashed into a short signed vector. Taking off
 the mean of its language leaves what it is about, so topics do not simply repeat the languages. The strongest
 directions of what is left are clustered, and a document belongs to the centre that it points to most.
+
+A fit reads the texts once and stores their word counts. Every later step is a sum over all stored rows in Spark,
+and the driver receives only the totals, whose size does not grow with the number of documents.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,20 +21,30 @@ from pyspark.sql import functions as F
 
 from audiloom.llm.arrays import bounded_runs
 from audiloom.llm.columns import BLOCK_BYTES, blockwise, language_hash, whole_text
-from audiloom.llm.samples import bounded_sample, lot, varied_examples
+from audiloom.llm.joins import lookup
+from audiloom.llm.samples import SIGNATURES, bounded_sample, lot, wording_signatures
 from audiloom.llm.words import rough_word_hashes
-from audiloom.operators.frames import spread
+from audiloom.operators.frames import fits_broadcast
 from audiloom.sources.scratch import materialize, scratch_scope
 
 TOPICS = 8
-MAX_TRAINING_ROWS = 5_000
 WORD_BUCKETS = 2**20
 SKETCH_WIDTH = 1024
 STARTS = 10
+# The starts are compared on the totals of the cells into which this many random planes cut the documents.
+CELL_PLANES = 14
+# Clustering has settled when a round brings the documents closer to their centres by less than this share.
+TOLERANCE = 1e-4
 # A word that this share of a language's texts uses counts half. Rarer ones say little about a broad topic.
 RARE_SHARE = 0.02
 
 _MIN_ROW_BYTES = 1024
+_WORD_COUNTS = "buckets binary, counts binary, language bigint, signatures array<bigint>"
+
+# For every bucket that a text uses: the text's number, the bucket, and how many of its words fall there.
+Uses = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Some keys, and a row of numbers for each.
+Keyed = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -46,46 +60,42 @@ class TopicModel:
     baselines: np.ndarray
 
     def topics(self, texts: pa.Array, languages: pa.Array) -> pa.Array:
-        """The topic of each text, or null if it has no word that the sample used in its language."""
+        """The topic of each text, or null if it has no word that the fitted texts of its language share."""
         hashed, found = languages.to_numpy(), []
         known = np.where(np.isin(hashed, self.languages), np.searchsorted(self.languages, hashed), -1)
         for run in _blocks(texts):
-            sketches = _sketches(self.rarity, texts[run], languages[run])
+            uses = _bucket_uses(*rough_word_hashes(texts[run]), hashed[run])
+            sketches = _sketches(self.rarity, uses, len(hashed[run]))
             scores = sketches @ self.centres - self.baselines[known[run]]
             found.append(pa.array(scores.argmax(axis=1), mask=~sketches.any(axis=1)))
         return pa.concat_arrays(found)
 
 
-def fit_topic_model(
-    docs: DataFrame, topics: int = TOPICS, max_rows: int = MAX_TRAINING_ROWS, seed: int = 0
-) -> TopicModel:
-    """Fit up to `topics` topics on at most `max_rows` whole texts, drawn by their hashes alone.
+def fit_topic_model(docs: DataFrame, topics: int = TOPICS, max_rows: int | None = None, seed: int = 0) -> TopicModel:
+    """Fit up to `topics` topics on all whole texts. For a quick trial, `max_rows` draws that many distinct ones.
 
-    Copies and near copies count once, so a page that fills a third of the corpus gets no topic to itself.
+    Copies and near copies share one vote, so a page that fills a third of the corpus gets no topic to itself.
     A missing `lang` column, like a null in it, is one language. An empty table gives a model that knows no word.
     """
     if topics < 1:
         raise ValueError("there must be at least one topic")
-    texts = docs.select(F.xxhash64("text"), language_hash(docs), whole_text()).toDF("doc_id", "labels", "text")
+    texts, random = docs.select(whole_text(), language_hash(docs)).toDF("text", "language"), np.random.default_rng(seed)
     with scratch_scope():
-        ids = materialize(texts.select("doc_id").distinct(), "text-hashes")
-        drawn = texts.join(F.broadcast(bounded_sample(ids, lot("doc_id", F.lit(seed)), max_rows)), "doc_id")
-        unique = drawn.groupBy("doc_id").agg(F.min("labels").alias("labels"), F.min("text").alias("text"))
-        sample = varied_examples(materialize(spread(unique, "doc_id"), "topic-sample"))
-        sample = sample.withColumnRenamed("labels", "language")
-        rarity = _rarity(sample)
-        sketch = blockwise(partial(_sketch_lists, rarity), "array<float>")("text", "language")
-        table = sample.select("doc_id", "language", sketch.alias("sketch")).toArrow().sort_by("doc_id")
-
-    sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WIDTH)
-    worded = sketches.any(axis=1)
-    sketches = sketches[worded]
-    languages, spoken = np.unique(table["language"].to_numpy()[worded], return_inverse=True)
-    if not len(sketches):
-        return TopicModel(rarity, np.zeros((SKETCH_WIDTH, 1)), languages, np.zeros((1, 1)))
-    means = np.stack([sketches[spoken == each].mean(axis=0) for each in range(len(languages))] + [sketches.mean(0)])
-    centres = _centres(sketches - means[spoken], topics, np.random.default_rng(seed))
-    return TopicModel(rarity, centres, languages, means @ centres)
+        words = _with_votes(_word_counts(texts if max_rows is None else _drawn(texts, max_rows, seed)))
+        rarity = _rarity(words)
+        languages, sums = _totals(words, partial(_language_sums, rarity))
+        if not len(languages):
+            return TopicModel(rarity, np.zeros((SKETCH_WIDTH, 1)), languages, np.zeros((1, 1)))
+        sums = np.vstack([sums, sums.sum(axis=0)])
+        means = sums[:, 1:] / sums[:, :1]
+        _, products = _totals(words, partial(_products, rarity))
+        # Around their mean, the topics span one direction fewer than their number. Any further one would be noise.
+        directions = np.linalg.eigh(products - sums[:-1, 1:].T @ means[:-1]).eigenvectors[:, -max(topics - 1, 1) :]
+        planes = directions.T @ random.standard_normal((SKETCH_WIDTH, CELL_PLANES))
+        project = partial(_points, rarity, languages, means, directions, planes)
+        points = materialize(words.mapInArrow(project, "cell bigint, point array<double>"), "topic-points")
+        centres = directions @ _centres(points, topics, random).T
+    return TopicModel(rarity, centres.astype(np.float32), languages, means @ centres)
 
 
 def with_topics(docs: DataFrame, model: TopicModel) -> DataFrame:
@@ -96,71 +106,208 @@ def with_topics(docs: DataFrame, model: TopicModel) -> DataFrame:
     return docs.withColumn("topic", blockwise(model.topics, "int")(whole_text(), language_hash(docs)))
 
 
-def _blocks(texts: pa.Array) -> Iterator[slice]:
+def _drawn(texts: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    hashes = materialize(hashed.select("hash").distinct(), "text-hashes")
+    return hashed.join(F.broadcast(bounded_sample(hashes, lot("hash", F.lit(seed)), max_rows)), "hash").drop("hash")
+
+
+def _blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of texts whose bytes and whose sketches are both bounded."""
-    return bounded_runs(np.maximum(pc.binary_length(texts).to_numpy(), _MIN_ROW_BYTES), BLOCK_BYTES)
+    return bounded_runs(np.maximum(pc.binary_length(texts).to_numpy(), _MIN_ROW_BYTES), block_bytes)
 
 
-def _bucket_uses(texts: pa.Array, languages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every bucket that a text uses: the text's number, the bucket, and how many of its words fall there."""
-    hashes, counts = rough_word_hashes(texts)
-    texts_and_languages = np.arange(len(texts)) * WORD_BUCKETS + languages.to_numpy() % WORD_BUCKETS
-    uses = np.repeat(texts_and_languages, counts) ^ hashes.view(np.int64) & WORD_BUCKETS - 1
+def _bucket_uses(hashes: np.ndarray, lengths: np.ndarray, languages: np.ndarray) -> Uses:
+    texts_and_languages = np.arange(len(lengths)) * WORD_BUCKETS + languages % WORD_BUCKETS
+    uses = np.repeat(texts_and_languages, lengths) ^ hashes.view(np.int64) & WORD_BUCKETS - 1
     uses, counts = np.unique(uses, return_counts=True)
     return uses // WORD_BUCKETS, uses & WORD_BUCKETS - 1, counts
 
 
-def _rarity(sample: DataFrame) -> np.ndarray:
-    """For each bucket, its inverse document frequency within its language, damped where few texts use it."""
-    sizes = dict(sample.groupBy("language").count().collect())
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """The stored `_WORD_COUNTS` of every text that has a word. Buckets and counts are packed as 32-bit integers."""
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[run] for batch in batches for run in _blocks(batch["text"])):
-            owners, buckets, _ = _bucket_uses(block["text"], block["language"])
-            peers = np.array([sizes[language] for language in block["language"].to_pylist()])
-            yield pa.record_batch([buckets, peers[owners]], ["bucket", "peers"])
-
-    uses = sample.select("text", "language").mapInArrow(tally, "bucket bigint, peers bigint")
-    counted = uses.groupBy("bucket").agg(F.count("*").alias("users"), F.max("peers").alias("peers"))
-    users, peers = F.col("users"), F.col("peers")
-    weight = F.log((peers + 1) / users) * users / (users + RARE_SHARE * peers + 2)
-    shared = counted.where(users > 1).select("bucket", weight.alias("weight")).toArrow()
-    rarity = np.zeros(WORD_BUCKETS, np.float16)
-    rarity[shared[0].to_numpy()] = shared[1].to_numpy()
+            hashes, lengths = rough_word_hashes(block["text"])
+            owners, *uses = _bucket_uses(hashes, lengths, block["language"].to_numpy())
+            bounds = pa.py_buffer(4 * np.searchsorted(owners, np.arange(len(block) + 1)).astype(np.int32))
+            buffers = ([None, bounds, pa.py_buffer(each.astype("<i4"))] for each in uses)
+            packed = [pa.Array.from_buffers(pa.binary(), len(block), each) for each in buffers]
+            columns = [*packed, block["language"], _lists(wording_signatures(hashes, lengths))]
+            yield pa.record_batch(columns, ["buckets", "counts", "language", "signatures"]).filter(lengths > 0)
+
+    return materialize(texts.mapInArrow(count, _WORD_COUNTS), "word-counts")
+
+
+def _stored_uses(block: pa.RecordBatch) -> Uses:
+    owners = np.repeat(np.arange(len(block)), pc.binary_length(block["buckets"]).to_numpy() // 4)
+    packed = (b"".join(block[name].to_numpy(zero_copy_only=False)) for name in ("buckets", "counts"))
+    return owners, *(np.frombuffer(each, "<i4") for each in packed)
+
+
+def _stored_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of word counts. They are smaller than those of texts, as their sketches are summed in double precision."""
+    return (batch[run] for batch in batches for run in _blocks(batch["buckets"], BLOCK_BYTES // 2))
+
+
+def _with_votes(words: DataFrame) -> DataFrame:
+    """Replace each row's signatures by its `vote`: one over the number of texts in its language with that wording.
+
+    One signature may be shared through a mere common line, so the second most widely shared one gives that number.
+    """
+    placed = words.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    marks = F.array(*(F.xxhash64("language", F.lit(n), F.col("signatures")[n]) for n in range(SIGNATURES)))
+    signed = placed.select("place", F.explode(marks).alias("mark"))
+    shared = lookup(signed, signed.groupBy("mark").count().where(F.col("count") > 1), ["mark"], "place", "inner")
+    copies = F.get(F.sort_array(F.collect_list("count"), asc=False), 1).alias("copies")
+    copied = materialize(shared.groupBy("place").agg(copies).dropna(), "copied-texts")
+    if fits_broadcast(copied):
+        joined = placed.join(F.broadcast(copied), "place", "left")
+    else:
+        joined = materialize(placed.drop("signatures").join(copied.hint("shuffle_hash"), "place", "left"), "voters")
+    return joined.select("buckets", "counts", "language", (1 / F.coalesce("copies", F.lit(1))).alias("vote"))
+
+
+def _totals(rows: DataFrame, terms: Callable[[Iterable[pa.RecordBatch]], Iterable[Keyed]]) -> Keyed:
+    """The sorted keys that `terms` gives for the rows, and the sum of the vectors that it gives for each.
+
+    A task hands on one vector per key however many rows it has read, so there is just one task for each core.
+    """
+
+    def add_up(parts: Iterable[Keyed]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for keys, vectors in parts:
+            for key, vector in zip(keys.tolist(), vectors, strict=True):
+                sums[key] += vector
+        if sums:
+            yield pa.record_batch([pa.array(list(sums)), _lists(np.stack(list(sums.values())))], ["key", "total"])
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add_up((batch["key"].to_numpy(), _matrix(batch["total"])) for batch in batches)
+
+    schema, cores = "key bigint, total array<double>", rows.sparkSession.sparkContext.defaultParallelism
+    subtotals = rows.coalesce(cores).mapInArrow(lambda batches: add_up(terms(batches)), schema)
+    table = subtotals.repartition("key").mapInArrow(merge, schema).toArrow().sort_by("key")
+    return table["key"].to_numpy(), _matrix(table["total"].combine_chunks())
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1 if len(lists) else 0)
+
+
+def _rarity(words: DataFrame) -> np.ndarray:
+    """For each bucket, its inverse document frequency within its language, damped where few texts use it."""
+    sizes, rarity = dict(words.groupBy("language").sum("vote").collect()), np.zeros(WORD_BUCKETS, np.float16)
+    if not sizes:
+        return rarity
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[Keyed]:
+        users, shares = tallies = np.zeros((2, WORD_BUCKETS))
+        for block in _stored_blocks(batches):
+            (owners, buckets, _), votes = _stored_uses(block), block["vote"].to_numpy()
+            peers = np.array([sizes[language] for language in block["language"].to_numpy().tolist()])
+            np.add.at(users, buckets, votes[owners])
+            np.add.at(shares, buckets, (votes / peers)[owners])
+        yield np.arange(tallies.size // SKETCH_WIDTH), tallies.reshape(-1, SKETCH_WIDTH)
+
+    users, shares = _totals(words, tally)[1].reshape(2, WORD_BUCKETS)
+    shared = users.round(6) > 1
+    # Where words of several languages fall into one bucket, this is the harmonic mean of those languages' sizes.
+    users, peers = users[shared], users[shared] / shares[shared]
+    rarity[shared] = np.log((peers + 1) / users).clip(0) * users / (users + RARE_SHARE * peers + 2)
     return rarity
 
 
-def _sketches(rarity: np.ndarray, texts: pa.Array, languages: pa.Array) -> np.ndarray:
-    owners, buckets, counts = _bucket_uses(texts, languages)
+def _sketches(rarity: np.ndarray, uses: Uses, texts: int) -> np.ndarray:
+    owners, buckets, counts = uses
     weights = np.sqrt(counts) * rarity[buckets] * (1 - 2 * (buckets & 1))
-    sums = np.bincount(owners * SKETCH_WIDTH + (buckets >> 1 & SKETCH_WIDTH - 1), weights, len(texts) * SKETCH_WIDTH)
+    sums = np.bincount(owners * SKETCH_WIDTH + (buckets >> 1 & SKETCH_WIDTH - 1), weights, texts * SKETCH_WIDTH)
     return _unit(sums.reshape(-1, SKETCH_WIDTH).astype(np.float32))
 
 
-def _sketch_lists(rarity: np.ndarray, texts: pa.Array, languages: pa.Array) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(_sketches(rarity, texts, languages).ravel(), SKETCH_WIDTH)
+def _sketched(rarity: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Block by block, the languages, votes and sketches of the texts that have a known word."""
+    for block in _stored_blocks(batches):
+        sketches = _sketches(rarity, _stored_uses(block), len(block))
+        worded = sketches.any(axis=1)
+        yield block["language"].to_numpy()[worded], block["vote"].to_numpy()[worded], sketches[worded]
+
+
+def _language_sums(rarity: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[Keyed]:
+    """By language, the sum of the votes, followed by that of the sketches times their votes."""
+    for languages, votes, sketches in _sketched(rarity, batches):
+        spoken = np.unique(languages)
+        ballots = (spoken[:, None] == languages) * votes
+        yield spoken, np.column_stack([ballots.sum(axis=1), ballots @ sketches])
+
+
+def _products(rarity: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[Keyed]:
+    """Row by row, the sum of the outer products of the sketches with themselves, times their votes."""
+    for _, votes, sketches in _sketched(rarity, batches):
+        weighted = sketches * np.sqrt(votes)[:, None]
+        yield np.arange(SKETCH_WIDTH), weighted.T @ weighted
+
+
+def _points(
+    rarity: np.ndarray,
+    languages: np.ndarray,
+    means: np.ndarray,
+    directions: np.ndarray,
+    planes: np.ndarray,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Where each text points from the mean of its language, with its vote as length, and its cell among the planes."""
+    origins = means @ directions
+    for spoken, votes, sketches in _sketched(rarity, batches):
+        # A text that is the mean of its language points nowhere, rather than where rounding errors take it.
+        points = _unit((sketches @ directions - origins[np.searchsorted(languages, spoken)]).round(9))
+        cells = (points @ planes > 0) @ (1 << np.arange(CELL_PLANES))
+        yield pa.record_batch([cells, _lists(points * votes[:, None])], ["cell", "point"])
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def _centres(centred: np.ndarray, topics: int, random: np.random.Generator) -> np.ndarray:
-    """One column per topic: the tightest of several clusterings in the leading directions, as sketches again."""
-    # Around their mean, the topics span one direction fewer than their number. Any further one would be noise.
-    directions = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -max(topics - 1, 1) :]
-    points = _unit(centred @ directions)
-    attempts = (_k_means(points, topics, random) for _ in range(STARTS))
-    return directions @ max(attempts, key=lambda centres: (points @ centres.T).max(axis=1).sum()).T
-
-
-def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Spherical k-means from a k-means++ start, until a round brings the points no closer to their centres."""
-    centres = points[random.integers(len(points), size=1)]
-    while len(centres) < count and (gaps := (1 - (points @ centres.T).max(axis=1)).clip(0).astype(float)).sum() > 1e-3:
-        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
-    closeness = -np.inf
-    while (scores := points @ centres.T).max(axis=1).sum() > closeness:
-        closeness = scores.max(axis=1).sum()
-        centres = _unit(np.eye(len(centres), dtype=points.dtype)[scores.argmax(axis=1)].T @ points)
-    return centres
+def _centres(points: DataFrame, topics: int, random: np.random.Generator) -> np.ndarray:
+    """One row per topic: k-means over all points, started from the tightest of several clusterings of their cells."""
+
+    def by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[Keyed]:
+        return ((batch["cell"].to_numpy(), _matrix(batch["point"])) for batch in batches)
+
+    def by_centre(centres: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[Keyed]:
+        return ((np.arange(len(centres)), _cluster_sums(_matrix(batch["point"]), centres)) for batch in batches)
+
+    _, cells = _totals(points, by_cell)
+    attempts = (_k_means(partial(_cluster_sums, cells), _start(cells, topics, random)) for _ in range(STARTS))
+    start, _ = max(attempts, key=lambda attempt: round(attempt[1], 6))
+    return _k_means(lambda centres: _totals(points, partial(by_centre, centres))[1], start)[0]
+
+
+def _start(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Up to `count` centres by k-means++, in which a point weighs as much as it is long."""
+    lengths, centres = np.linalg.norm(points, axis=1), []
+    gaps = lengths
+    while len(centres) < count and gaps.sum() > 1e-3:
+        centres.append(points[drawn := random.choice(len(points), p=gaps / gaps.sum())] / lengths[drawn])
+        gaps = (lengths - (points @ np.transpose(centres)).max(axis=1)).clip(0)
+    return np.array(centres or [np.zeros(points.shape[1])])
+
+
+def _cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.eye(len(centres))[(points @ centres.T).argmax(axis=1)].T @ points
+
+
+def _k_means(cluster_sums: Callable[[np.ndarray], np.ndarray], centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """Spherical k-means until it has settled: the centres, and how close the points are to them in all."""
+    closeness = 0.0
+    while True:
+        sums = cluster_sums(centres)
+        centres, before, closeness = _unit(sums), closeness, np.linalg.norm(sums, axis=1).sum()
+        if closeness - before <= TOLERANCE * closeness:
+            return centres, closeness

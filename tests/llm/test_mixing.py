@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from audiloom.llm.mixing import Mixture, Temperature, UnmetTargetsError, calibrate, mix, mixture_report
 from audiloom.llm.queries import balanced_sample, token_counts
 from audiloom.llm.raking import rake, sum_cells
-from audiloom.llm.topics import fit_topic_model, with_topics
+from audiloom.llm.topics import RARE_SHARE, fit_topic_model, with_topics
 from audiloom.sources.literals import literal_table
 from tests.llm.corpora import collected, documents, prose, with_odd_rows
 
@@ -134,6 +134,23 @@ def test_topics_do_not_repeat_the_languages(spark):
     assert len(found) == len({(lang, topic) for lang, _, topic in found}) == 6
 
 
+def test_every_text_of_a_large_corpus_counts_towards_the_weights_of_its_words(spark):
+    docs = documents(spark, [(n, f"pair{n // 2} own{n}") for n in range(12_000)])
+    model = fit_topic_model(docs)
+    assert with_topics(docs, model).where(F.col("topic").isNull()).count() == 0
+    of_two_users = np.log(12_001 / 2) * 2 / (2 + RARE_SHARE * 12_000 + 2)
+    assert np.median(model.rarity[model.rarity > 0]) == pytest.approx(of_two_users, rel=1e-3)
+
+
+def test_topics_depend_neither_on_partitions_nor_on_broadcasts_nor_on_copies(spark, monkeypatch):
+    rows = [(number, about(number % 3, number)) for number in range(300)]
+    docs = documents(spark, rows)
+    expected = sorted(with_topics(docs, fit_topic_model(docs)).collect())
+    monkeypatch.setattr("audiloom.operators.frames.BROADCAST_BYTES", -1)
+    model = fit_topic_model(documents(spark, rows + rows[:3] * 200).repartition(5))
+    assert sorted(with_topics(docs, model).collect()) == expected
+
+
 def test_the_query_weighs_real_tokens_and_meets_its_budget_among_odd_rows(spark, tmp_path):
     rows = with_odd_rows([(n, about(n % 3, n), "hot" if n % 10 < 7 else f"s{n % 10}") for n in range(300)])
     documents(spark, [*rows, (500, "漢字" * 500, None)]).write.parquet(f"{tmp_path}/documents.parquet")
