@@ -48,6 +48,12 @@ def test_mixing_uses_given_topics_and_tokens_and_draws_half_of_them(spark):
     assert Counter(row.source for row in sample) == {"s7": 400, "s8": 400, "s9": 400, "hot": pytest.approx(800, abs=70)}
 
 
+def test_mixing_learns_its_topics_from_every_document(spark):
+    docs = documents(spark, [(number, f"pair{number // 2} own{number}") for number in range(12_000)])
+    topics = Counter(row.topic for row in corpus_pipeline.mix_sources(spark, docs, "").select("topic").collect())
+    assert None not in topics and topics.total() == pytest.approx(6000, abs=200)
+
+
 def test_empty_tables_give_an_empty_sample(spark, tmp_path):
     sample = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], labels=[], benchmark=[]))
     assert sample.collect() == [] and {"doc_id", "text", "probability"} <= set(sample.columns)
