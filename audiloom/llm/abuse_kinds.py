@@ -5,9 +5,11 @@ each language is split by itself, and only where documents that took no part in
 different languages are then the same kind if they share words or stems. A corpus may well turn out to have no kinds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from audiloom.llm.classifier_chain import SparseMatrix
 
@@ -26,17 +28,48 @@ def discover_kinds(uses: SparseMatrix, is_word: np.ndarray, languages: np.ndarra
     centres, kinds = [], np.full(uses.height, -1)
     for language in np.unique(languages):
         members = (languages == language) & (words.times(np.ones(words.width)) > 0)
-        groups, taken = list(_groups(words, members)), set()
-        for group in groups if len(groups) > 1 else ():
-            centre = uses.column_sums(group) / np.linalg.norm(uses.column_sums(group))
-            likeness = {kind: centre @ other / np.linalg.norm(other) for kind, other in enumerate(centres)}
-            alike = [kind for kind in likeness if likeness[kind] >= MIN_LIKENESS and kind not in taken]
-            kinds[group] = kind = max(alike, key=likeness.get, default=len(centres))
-            centres[kind : kind + 1] = [centre + sum(centres[kind : kind + 1])]
-            taken.add(kind)
+        groups = list(_groups(words, members))
+        if len(groups) > 1:
+            for group, kind in zip(groups, _kinds_of(map(uses.column_sums, groups), centres), strict=True):
+                kinds[group] = kind
     return np.where(kinds[:, None] < 0, np.nan, kinds[:, None] == np.arange(len(centres)))
 
 
+def discover_kinds_in_spark(toxic: DataFrame, width: int) -> list[Column]:
+    """As `discover_kinds`, from counts over a stored table of any size, and with true, false or null for each kind.
+
+    `toxic` has `doc_id`, `language`, its abusive markers as numbers below `width` in `uses`, and of those the `words`.
+    """
+    worded, centres, kinds = F.size("words") > 0, [], F.lit(None)
+    for (language,) in sorted(toxic.where(worded).select("language").distinct().collect()):
+        members = worded & (F.col("language") == language)
+        groups = list(_groups_in_spark(toxic, members, width))
+        if len(groups) > 1:
+            users = (_users(toxic.where(group), "uses", width) for group in groups)
+            for group, kind in zip(groups, _kinds_of(users, centres), strict=True):
+                kinds = F.when(group, kind).otherwise(kinds)
+    return [kinds == kind for kind in range(len(centres))]
+
+
+def only_markers(column: str, wanted: np.ndarray) -> Column:
+    """Those of a column's marker numbers for which `wanted` is true."""
+    numbers = ", ".join(map(str, [-1, *np.flatnonzero(wanted)]))
+    return F.expr(f"filter({column}, marker -> marker IN ({numbers}))")
+
+
+def _kinds_of(groups: Iterable[np.ndarray], centres: list[np.ndarray]) -> Iterator[int]:
+    """A different kind for each group of one language, by its users of each marker. The groups join the `centres`."""
+    taken = set()
+    for users in groups:
+        centre = users / np.linalg.norm(users)
+        likeness = {kind: centre @ other / np.linalg.norm(other) for kind, other in enumerate(centres)}
+        alike = [kind for kind in likeness if likeness[kind] >= MIN_LIKENESS and kind not in taken]
+        kind = max(alike, key=likeness.get, default=len(centres))
+        centres[kind : kind + 1] = [centre + sum(centres[kind : kind + 1])]
+        taken.add(kind)
+        yield kind
+
+
 def _groups(words: SparseMatrix, members: np.ndarray) -> Iterator[np.ndarray]:
     """The members, split in two for as long as one half of them confirms the split that the other half suggests."""
     judges = members & (np.random.default_rng(0).random(len(members)) < 0.5)
@@ -51,14 +84,49 @@ def _groups(words: SparseMatrix, members: np.ndarray) -> Iterator[np.ndarray]:
         yield members
 
 
+def _groups_in_spark(toxic: DataFrame, members: Column, width: int) -> Iterator[Column]:
+    """As `_groups`, with a condition on the rows for each group."""
+    rows, is_judge = toxic.where(members), F.xxhash64("doc_id") % 2 == 0
+    counted = rows.where(is_judge).groupBy(*_words_by_side(rows.where(~is_judge), width)).count().toArrow()
+    if not _rarely_mix(*(column.to_numpy() for column in counted.columns)):
+        yield members
+        return
+    on_first, on_second = _words_by_side(rows, width)
+    first = on_first > on_second
+    if 0 < rows.where(first).count() < rows.count():
+        yield from _groups_in_spark(toxic, members & first, width)
+        yield from _groups_in_spark(toxic, members & ~first, width)
+    else:
+        yield members
+
+
+def _users(rows: DataFrame, column: str, width: int) -> np.ndarray:
+    markers, counts = rows.select(F.explode(column)).groupBy("col").count().toArrow().columns
+    return np.bincount(markers.to_numpy(), counts.to_numpy(), width)
+
+
+def _words_by_side(rows: DataFrame, width: int) -> list[Column]:
+    """How many words a document has on either of the rows' `_sides`, which follow from one total per pair of words."""
+    pairs = rows.select(F.explode("words").alias("word"), "words").withColumn("other", F.explode("words"))
+    totals = pairs.groupBy("word", "other").agg(F.sum(1 / F.size("words"))).toArrow().sort_by("other")
+    meetings = SparseMatrix(*(column.to_numpy() for column in totals.columns), width, width)
+    sides = _first_axis(meetings.times(np.ones(width)).round(), meetings.times)
+    return [F.size(only_markers("words", side)) for side in (sides > 0, sides < 0)]
+
+
 def _sides(words: SparseMatrix) -> np.ndarray:
     """1, -1 or 0 for each word: its sign on the first axis of a correspondence analysis, by reciprocal averaging."""
     users, lengths = words.column_sums(np.ones(words.height)), np.maximum(words.times(np.ones(words.width)), 1)
-    axis, strength = np.random.default_rng(0).normal(size=words.width) * (users > 0), -1.0
+    return _first_axis(users, lambda axis: words.column_sums(words.times(axis) / lengths))
+
+
+def _first_axis(users: np.ndarray, average: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The signs of `_sides`. For each word, `average` sums its users' mean places on an axis."""
+    axis, strength = np.random.default_rng(0).normal(size=len(users)) * (users > 0), -1.0
     while True:
         axis = (axis - axis @ users / max(users.sum(), 1)) * (users > 0)
         axis /= np.sqrt(axis**2 @ users) or 1
-        averaged = words.column_sums(words.times(axis) / lengths)
+        averaged = average(axis)
         if axis @ averaged - strength < 1e-7:
             return np.sign(axis)
         axis, strength = averaged / np.maximum(users, 1), axis @ averaged
@@ -66,9 +134,13 @@ def _sides(words: SparseMatrix) -> np.ndarray:
 
 def _keep_apart(words: SparseMatrix, sides: np.ndarray) -> bool:
     """Whether far fewer documents use words of both sides than would if they drew their words at random."""
-    first, second = words.times(sides > 0), words.times(sides < 0)
-    used = (first + second)[first + second > 0]
-    share = first.sum() / max(used.sum(), 1)
-    by_chance, mixing = 1 - share**used - (1 - share) ** used, np.sum(first * second > 0)
-    deviation = np.sqrt(max(by_chance @ (1 - by_chance), 1))
-    return mixing < min(MAX_MIXING * by_chance.sum(), by_chance.sum() - MIN_DEVIATIONS * deviation)
+    return _rarely_mix(words.times(sides > 0), words.times(sides < 0), np.ones(words.height))
+
+
+def _rarely_mix(first: np.ndarray, second: np.ndarray, documents: np.ndarray) -> bool:
+    """`_keep_apart`, where so many `documents` have so many words on the `first` and the `second` side."""
+    used = first + second
+    share = documents @ first / max(documents @ used, 1)
+    by_chance, mixing = (1 - share**used - (1 - share) ** used) * (used > 0), documents @ (first * second > 0)
+    expected, deviation = documents @ by_chance, np.sqrt(max(documents @ (by_chance * (1 - by_chance)), 1))
+    return mixing < min(MAX_MIXING * expected, expected - MIN_DEVIATIONS * deviation)

@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples on which models are fitted."""
+"""The examples on which models are fitted: all of them, or bounded, repeatable samples."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from audiloom.llm.columns import blockwise, language_hash, whole_text
 from audiloom.llm.words import Words
+from audiloom.operators.frames import fits_broadcast
 from audiloom.sources.scratch import materialize
 
 SIGNATURES = 6
@@ -36,8 +37,7 @@ def labelled_sample(
     label are left out, and so is an id that stands for different texts, since its label fits only one of them.
     `language` is a hash of any `lang`. The draw needs the ids alone, so the texts of the corpus are scanned once.
     """
-    marks = F.array(*(pool((F.col(name).cast("int") > 0).cast("int")) for name in columns))
-    known = labels.groupBy("doc_id").agg(marks.alias("labels")).where(F.exists("labels", lambda mark: mark.isNotNull()))
+    known = _labels_by_id(labels, columns, pool)
     usable = materialize(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), "labelled-ids")
     texts = docs.select("doc_id", "text", language_hash(docs).alias("language"))
     drawn = texts.join(F.broadcast(bounded_sample(usable, lot("doc_id"), max_rows)), "doc_id")
@@ -55,12 +55,51 @@ def varied_examples(sample: DataFrame) -> DataFrame:
     The ids that are broadcast are those of the sample, so its bound holds for them.
     """
     signatures = blockwise(_signatures, "array<bigint>")("text").alias("signatures")
-    signed = sample.select("doc_id", "labels", signatures).select("doc_id", "labels", F.posexplode("signatures"))
-    firsts = signed.groupBy("labels", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
-    original = firsts.groupBy("doc_id").count().where(F.col("count") == SIGNATURES).select("doc_id")
+    original = _original_ids(sample.select("doc_id", "labels", signatures))
     return sample.join(F.broadcast(materialize(original, "varied-ids")), "doc_id", "left_semi")
 
 
+def all_examples(docs: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored `varied_examples` of all labelled documents, however many there are.
+
+    Copies are found by digests and signatures. The texts are shuffled only if the chosen ids are too many to broadcast.
+    """
+    keys = docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("hash"),
+        F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
+        language_hash(docs).alias("language"),
+        blockwise(_signatures, "array<bigint>")(whole_text()).alias("signatures"),
+    )
+    labelled = materialize(keys, "text-keys").join(_labels_by_id(labels, columns, F.max), "doc_id")
+    shared = [F.min(name).alias(name) for name in ("language", "signatures")]
+    one_text, repeated = (F.min("hash") == F.max("hash")).alias("one_text"), (F.count("*") > 1).alias("repeated")
+    by_id = labelled.groupBy("doc_id", "labels").agg(F.min("digest").alias("digest"), one_text, repeated, *shared)
+    pooled = F.array(*(F.max(F.col("labels")[place]) for place in range(len(columns)))).alias("labels")
+    first = F.min("doc_id").alias("doc_id"), F.min_by("repeated", "doc_id").alias("repeated")
+    distinct = materialize(by_id.where("one_text").groupBy("digest").agg(*first, pooled, *shared), "distinct-texts")
+    chosen = materialize(distinct.drop("digest", "signatures").join(_original_ids(distinct), "doc_id"), "varied-ids")
+
+    def with_texts(ids: DataFrame) -> DataFrame:
+        side = ids.drop("repeated").hint("broadcast" if fits_broadcast(ids) else "shuffle_hash")
+        return docs.select("doc_id", whole_text().alias("text")).join(side, "doc_id")
+
+    once, several = with_texts(chosen.where(~F.col("repeated"))), with_texts(chosen.where("repeated"))
+    return materialize(once.unionByName(several.dropDuplicates(["doc_id"])), "examples")
+
+
+def _labels_by_id(labels: DataFrame, columns: Sequence[str], pool: Callable[[Column], Column]) -> DataFrame:
+    marks = F.array(*(pool((F.col(name).cast("int") > 0).cast("int")) for name in columns))
+    return labels.groupBy("doc_id").agg(marks.alias("labels")).where(F.exists("labels", lambda mark: mark.isNotNull()))
+
+
+def _original_ids(signed: DataFrame) -> DataFrame:
+    """The ids that come first for every one of their `signatures`, among the rows with the same `labels`."""
+    marks = signed.select("doc_id", "labels", F.posexplode("signatures"))
+    firsts = marks.groupBy("labels", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    return firsts.groupBy("doc_id").count().where(F.col("count") == SIGNATURES).select("doc_id")
+
+
 def wording_signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Numbers of which two texts share each with the squared Jaccard similarity of their runs of three words.
 

@@ -40,6 +40,14 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert {row[:2] for row in collected(corpus_pipeline.run(spark, folder))} == mixed
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark, tmp_path):
+    # Abuse made up for the test. Each word of it is in just two documents, and is learned only from both.
+    rows = [(n, (f" {n // 2:x}q " if n < 400 else " ").join(f"{n}{part}" for part in "abcd")) for n in range(40_000)]
+    folder = write_corpus(spark, tmp_path, rows, labels=[(n, 1, int(n < 400)) for n, _ in rows])
+    kept = corpus_pipeline.remove_toxic(spark, read_table(spark, folder, "documents"), folder)
+    assert kept.agg(F.count("*"), F.min("doc_id")).first() == (39_600, 400)
+
+
 def test_mixing_uses_given_topics_and_tokens_and_draws_half_of_them(spark):
     rows = [(number, None, "hot" if number % 10 < 7 else f"s{number % 10}") for number in range(4000)]
     given = {"topic": F.lit("sport"), "n_tokens": F.lit(7), "selected": F.lit("by hand")}

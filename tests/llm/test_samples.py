@@ -1,8 +1,10 @@
-from audiloom.llm.samples import labelled_sample, varied_examples
+import pytest
+
+from audiloom.llm.samples import all_examples, labelled_sample, varied_examples
 from audiloom.sources.literals import literal_table
 from audiloom.sources.scratch import materialize
 from tests.builders import plan_of
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, with_odd_rows
 
 
 def test_the_draw_reads_no_text_and_leaves_out_ids_that_stand_for_several(spark, monkeypatch):
@@ -28,3 +30,15 @@ def test_near_copies_with_equal_labels_are_one_example(spark):
     assert sorted(row.doc_id for row in varied_examples(sample).collect()) == [*range(30), 100, 150, 200, 201, 202]
     assert varied_examples(sample.where("doc_id = 200")).count() == 1
     assert varied_examples(sample.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_all_examples_are_those_of_a_sample_with_room_for_every_row(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("audiloom.operators.frames.BROADCAST_BYTES", broadcast_bytes)
+    rows = [(n, prose(n % 20)) for n in range(30)] + [(n, f"{prose('page', 400)} {n}") for n in range(100, 120)]
+    docs = materialize(documents(spark, with_odd_rows(rows + rows[:5])), "documents")
+    marks = [(doc_id, [0, 1, None][n % 3], n % 2 or None) for n, (doc_id, _) in enumerate(with_odd_rows(rows))]
+    labels = literal_table(spark, marks, "doc_id bigint, rude int, toxic int")
+    expected = varied_examples(materialize(labelled_sample(docs, labels, ["rude", "toxic"], 1000), "sample"))
+    found = all_examples(docs, labels, ["rude", "toxic"]).select(expected.columns).collect()
+    assert len(found) > 20 and sorted(found) == sorted(expected.collect())

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from audiloom.llm.classifier_chain import L1_PENALTY, L2_PENALTY, SparseMatrix, fit_chain, out_of_fold, predict_chain
+from audiloom.llm.distributed_chain import fit_distributed_chain
 from audiloom.llm.queries import toxicity_scores
 from audiloom.llm.tables import read_table
 from audiloom.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
@@ -134,6 +135,45 @@ def test_the_chain_equals_plain_loops_of_proximal_gradient_descent(monkeypatch):
     assert predict_chain(chain, sparse(dense))[-1] == pytest.approx(expected, abs=1e-4)
 
 
+def test_a_chain_fitted_by_spark_equals_one_fitted_in_memory(spark, monkeypatch):
+    for module in ("classifier_chain", "distributed_chain"):
+        monkeypatch.setattr(f"audiloom.llm.{module}.TOLERANCE", 1e-13)
+    random, folds = np.random.default_rng(0), np.arange(90) % 3
+    dense = random.normal(size=(90, 12)) * (random.random((90, 12)) < 0.6)
+    features, labels = sparse(dense), (dense[:, :2] + dense[:, 1:3] + random.normal(size=(90, 2)) > 0).astype(float)
+    labels[::7, 0] = labels[::11, 1] = np.nan
+
+    def examples(batch):
+        wanted = np.isin(np.arange(90), batch["id"].to_numpy())
+        return features.only(wanted), labels[wanted], folds[wanted]
+
+    chain = fit_distributed_chain(spark.range(0, 120, numPartitions=4).where("id < 90"), examples, 12, 2, 3)
+    assert np.concatenate(chain) == pytest.approx(np.concatenate(fit_chain(features, labels, folds)), abs=1e-3)
+
+
+def test_spark_derives_the_same_kinds_and_grades_as_a_fit_in_memory(spark, monkeypatch):
+    # Made-up abuse of two kinds, which the third language mixes.
+    stems = [["zorpal", "blargo", "snerki", "fumbut"], ["krunko", "smoosh", "whompa", "grixel"]]
+    random, rows, labels = Random(0), [], []
+    for number in range(1500):
+        lang, kind = ["xx", "yy", None][number % 3], number // 3 % 6
+        abuse = random.sample(stems[kind % 2] if lang else stems[0] + stems[1], random.randint(2, 4) * (kind < 2))
+        words = [*re.findall(r"\w+", prose(number, 30)), *abuse]
+        rows.append((number, " ".join(f"{word}{lang}" for word in words), lang))
+        labels.append((number, None if number % 97 == 0 else int(kind < 2)))
+    docs = literal_table(spark, rows, "doc_id bigint, text string, lang string")
+    table = literal_table(spark, labels, "doc_id bigint, toxic int")
+    in_memory = fit_toxicity_model(docs, table, discover=True)
+    monkeypatch.setattr("audiloom.llm.toxicity.LOCAL_ROWS", 1000)
+    by_spark = fit_toxicity_model(docs, table, discover=True, max_rows=None)
+
+    assert by_spark.markers == in_memory.markers
+    assert by_spark.categories == in_memory.categories == ["kind_1", "kind_2", "varied", "dense", "toxic"]
+    texts = pa.array([text for _, text, lang in rows if lang])
+    found, expected = (np.array(model.probabilities(texts)) > 0.5 for model in (by_spark, in_memory))
+    assert np.array_equal(found[[0, 1, 4]], expected[[0, 1, 4]]) and np.mean(found == expected, axis=1).min() > 0.99
+
+
 def test_the_query_scores_odd_rows_and_says_that_it_found_no_kinds(spark, tmp_path):
     rows = with_odd_rows([(number, prose(number) + " zorp blarg" * (number % 8 == 0)) for number in range(200)])
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
