@@ -1,5 +1,7 @@
 """Small NumPy and Arrow helpers for code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -57,3 +59,13 @@ def utf8_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The probabilities for log-odds, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
+def release_freed_memory() -> None:
+    """Give the system back what this process has freed.
+
+    Arrow and the C library each keep their own freed memory, so a worker would hold the sum of their peaks for good.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

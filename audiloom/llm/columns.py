@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from audiloom.llm.arrays import bounded_runs
+from audiloom.llm.arrays import bounded_runs, release_freed_memory
 
 BLOCK_BYTES = 2 * 1024 * 1024
 
@@ -44,6 +44,7 @@ def blockwise(compute: Callable, returns: str, block_bytes: int = BLOCK_BYTES) -
     def in_blocks(*columns: pa.Array) -> pa.Array:
         sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy()
         results = [compute(*(column[run] for column in columns)) for run in bounded_runs(sizes, block_bytes)]
+        release_freed_memory()
         return pa.concat_arrays([as_arrow(values) for values in results or [[]]])
 
     # The results are repeatable. The flag only stops the optimizer from computing them again inside a filter.

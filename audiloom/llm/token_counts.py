@@ -10,23 +10,28 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import pairwise, product, repeat
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from audiloom.llm.arrays import utf8_bytes, utf8_strings
+from audiloom.llm.arrays import bounded_runs, utf8_bytes, utf8_strings
 from audiloom.llm.columns import blockwise, whole_text
 from audiloom.llm.merges import Merges
+from audiloom.llm.words import rough_hashes
 
 REMEMBERED_PIECES = 600_000
 REMEMBERED_LENGTH = 48
 # A longer pre-token would take a round for each of its characters, so the tokenizer merges it alone.
 MERGED_TOGETHER_LENGTH = 48
+# Cutting texts and merging pieces take many times the size of their input, so both go in runs of so many bytes.
+_CUT_AT_ONCE_BYTES = 512 * 1024
+_MERGED_AT_ONCE_BYTES = 64 * 1024
 # One character of each class that pre-tokenizers treat differently.
 _PROBE_CHARACTERS = "sé1.' \n\u00a0\u0301"
 _PUNCTUATION = ".,;:!?)#$%&*"
@@ -41,6 +46,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+class _PieceCounts:
+    """The token counts of short pieces that have been seen, in flat arrays.
+
+    Every worker keeps them, and as Python strings in a dictionary they would take several times the memory.
+    A hash only says where to look: a count is used only if the piece stored with it is equal.
+    """
+
+    def __init__(self):
+        # Sorted hashes, each with the number of its entry below it. Entry 0 has no count, and precedes every hash.
+        self._index, self._counts = np.zeros(1, np.uint64), np.full(1, -1, np.int32)
+        self._bytes, self._bounds = np.zeros(0, np.uint8), np.zeros(2, np.int32)
+
+    def get(self, pieces: pa.Array, count: Callable[[Sequence[str]], np.ndarray]) -> np.ndarray:
+        """The count of each of some distinct pieces. `count` is asked for those that are not remembered."""
+        data, bounds = utf8_bytes(pieces)
+        hashes = rough_hashes(data.tobytes(), bounds[:-1], bounds[1:]) << 32
+        order, nearest = np.argsort(hashes), np.empty_like(hashes)
+        nearest[order] = self._index[np.searchsorted(self._index, hashes[order] | 0xFFFFFFFF) - 1]
+        entries = nearest & 0xFFFFFFFF
+        is_equal = pc.equal(utf8_strings(self._bytes, self._bounds).take(entries), pieces).to_numpy(False)
+        counts = np.where(is_equal, self._counts[entries], -1)
+        new = np.flatnonzero(counts < 0)
+        for run in bounded_runs(np.diff(bounds)[new], _MERGED_AT_ONCE_BYTES):
+            counts[new[run]] = count(pieces.take(new[run]).to_numpy(False))
+        if len(self._index) <= REMEMBERED_PIECES:
+            kept = (nearest - entries != hashes) & (pc.utf8_length(pieces).to_numpy() <= REMEMBERED_LENGTH)
+            self._add(pieces.filter(kept), hashes[kept], counts[kept])
+        return counts
+
+    def _add(self, pieces: pa.Array, hashes: np.ndarray, counts: np.ndarray) -> None:
+        data, bounds = utf8_bytes(pieces)
+        numbered = hashes | len(self._index) + np.arange(len(hashes), dtype=np.uint64)
+        self._index, self._counts = np.append(self._index, numbered), np.append(self._counts, counts)
+        self._index.sort(kind="stable")
+        self._bounds = np.append(self._bounds, len(self._bytes) + bounds[1:].astype(np.int32))
+        self._bytes = np.append(self._bytes, data)
+
+
 @dataclass(frozen=True)
 class TokenCounter:
     """A tokenizer's definition, with what has been established about it beforehand.
@@ -54,7 +97,7 @@ class TokenCounter:
     cuts_at_words: bool = False
     spelling: dict[int, str] = field(default_factory=dict)
     merges: Merges | None = None
-    _piece_counts: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _piece_counts: _PieceCounts = field(default_factory=_PieceCounts, init=False, repr=False, compare=False)
 
     @classmethod
     def prove(cls, path: str | Path) -> "TokenCounter":
@@ -75,16 +118,17 @@ class TokenCounter:
         return replace(plain, whole_tokens=whole_tokens, cuts_at_words=cuts, spelling=spelling, merges=merges)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens in each text. Equal pieces of the texts are looked at once."""
+        """The number of tokens in each text. The working memory does not grow with the number of texts."""
+        counts = np.zeros(len(texts), np.int64)
+        for run in bounded_runs(np.diff(utf8_bytes(texts)[1]), _CUT_AT_ONCE_BYTES):
+            counts[run] = self._count_run(texts[run])
+        return counts
+
+    def _count_run(self, texts: pa.Array) -> np.ndarray:
+        """Equal pieces of the texts are looked at once."""
         pieces, bounds = _cut_at_words(texts) if self.cuts_at_words else (texts, np.arange(len(texts) + 1))
         encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(False)
-        sizes = np.fromiter(map(self._piece_counts.get, distinct, repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(sizes < 0)
-        sizes[new] = self._count_pieces(distinct[new])
-        if len(self._piece_counts) < REMEMBERED_PIECES:
-            counted = zip(distinct[new], sizes[new].tolist(), strict=True)
-            self._piece_counts.update(each for each in counted if len(each[0]) <= REMEMBERED_LENGTH)
+        sizes = self._piece_counts.get(encoded.dictionary, self._count_pieces)
         return np.diff(np.append(0, np.cumsum(sizes[encoded.indices.to_numpy()]))[bounds])
 
     def _count_pieces(self, pieces: Sequence[str]) -> np.ndarray:

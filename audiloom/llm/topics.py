@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiloom.llm.arrays import bounded_runs
+from audiloom.llm.arrays import bounded_runs, release_freed_memory
 from audiloom.llm.columns import BLOCK_BYTES, blockwise, language_hash, whole_text
 from audiloom.llm.joins import lookup
 from audiloom.llm.samples import SIGNATURES, bounded_sample, lot, wording_signatures
@@ -63,7 +63,7 @@ class TopicModel:
         """The topic of each text, or null if it has no word that the fitted texts of its language share."""
         hashed, found = languages.to_numpy(), []
         known = np.where(np.isin(hashed, self.languages), np.searchsorted(self.languages, hashed), -1)
-        for run in _blocks(texts):
+        for run in _blocks(texts, BLOCK_BYTES // 4):
             uses = _bucket_uses(*rough_word_hashes(texts[run]), hashed[run])
             sketches = _sketches(self.rarity, uses, len(hashed[run]))
             scores = sketches @ self.centres - self.baselines[known[run]]
@@ -180,6 +180,7 @@ def _totals(rows: DataFrame, terms: Callable[[Iterable[pa.RecordBatch]], Iterabl
         for keys, vectors in parts:
             for key, vector in zip(keys.tolist(), vectors, strict=True):
                 sums[key] += vector
+        release_freed_memory()
         if sums:
             yield pa.record_batch([pa.array(list(sums)), _lists(np.stack(list(sums.values())))], ["key", "total"])
 

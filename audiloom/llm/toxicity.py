@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.llm.abuse_kinds import discover_kinds, discover_kinds_in_spark, only_markers
-from audiloom.llm.arrays import bounded_runs, lists_by_owner
+from audiloom.llm.arrays import bounded_runs, lists_by_owner, release_freed_memory
 from audiloom.llm.classifier_chain import SparseMatrix, fit_chain, fit_logistic, predict_chain
 from audiloom.llm.columns import BLOCK_BYTES, blockwise, whole_text, with_fields
 from audiloom.llm.distributed_chain import Examples, fit_distributed_chain
@@ -199,6 +199,7 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sides = (ids[toxic[owners]], ids[~toxic[owners]])
                 counts = [np.bincount(side, minlength=len(encoded.dictionary)) for side in sides]
                 yield pa.record_batch([encoded.dictionary, *counts], ["word", "toxic", "clean"]).drop_null()
+        release_freed_memory()
 
 
 def _distinct_pairs(ids: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -56,11 +56,16 @@ def rough_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Words of one length with the same first and last eight bytes get one hash, so this suits features, not matching.
     """
     folded, starts, ends, counts = _split(texts, LETTERS_AND_DIGITS)
-    eight_bytes = np.ndarray(len(folded), "<u8", folded + bytes(8), strides=1)
+    return rough_hashes(folded, starts, ends), counts
+
+
+def rough_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each stretch of `data`, a hash of its length and its first and last eight bytes."""
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
     lengths = (ends - starts).view(np.uint64)
     beyond = 64 - 8 * np.minimum(lengths, 8)
     heads, tails = eight_bytes[starts] << beyond, eight_bytes[np.maximum(ends - 8, starts)] << beyond
-    return scrambled(scrambled(heads + lengths) + tails), counts
+    return scrambled(scrambled(heads + lengths) + tails)
 
 
 def _split(texts: pa.Array, alphabet: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 import json
+import tracemalloc
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -63,3 +65,25 @@ def test_words_merged_together_have_the_counts_of_words_merged_alone(name):
     words = ["".join(random.choices(letters, k=random.randint(1, 40))) for letters in ["a", "ab.", "etaonisĠ"] * 3000]
     library = Tokenizer.from_str(counter.definition).model
     assert counter.merges.count([*words, "a漢b"]).tolist() == [len(library.tokenize(word)) for word in words] + [-1]
+
+
+def test_many_different_words_are_counted_and_remembered_in_little_memory():
+    counter, random = TokenCounter.prove(tokenizer_file(TOKENIZER)), Random(0)
+    texts = [" ".join("".join(random.choices(ascii_lowercase, k=8)) for _ in range(200)) for _ in range(1000)]
+    block = pa.array(texts)
+    tracemalloc.start()
+    try:
+        counts = counter.count(block)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < 4 * block.nbytes and peak < 12 * block.nbytes
+    assert counts.tolist() == counter.count(block).tolist() == library_counts(TOKENIZER, texts)
+
+
+def test_a_remembered_word_is_not_taken_for_one_that_differs_in_the_middle():
+    counter = TokenCounter.prove(tokenizer_file(TOKENIZER))
+    words = [f"internat{middle}business" for middle in ("ional", "qzxjk", "aaaaa")]
+    assert len(set(library_counts(TOKENIZER, words))) > 1
+    for texts in ([], [""], words[:1], words[1:], ["", *words]):
+        assert counter.count(pa.array(texts, pa.string())).tolist() == library_counts(TOKENIZER, texts)
