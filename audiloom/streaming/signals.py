@@ -1,12 +1,13 @@
 """Streaming jobs on activity and locations. Arrival order and batch boundaries never matter."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audiloom.functions.codes import code_set, collect_codes, text_array
 from audiloom.functions.identity import device_id_type, is_eligible
 from audiloom.operators.rules import RuleMatcher
 from audiloom.operators.signals import activity_codes, location_codes, translated_signals
+from audiloom.session import shuffle_partitions
 from audiloom.sources.folders import Folder
 from audiloom.streaming.job import StreamJob
 from audiloom.streaming.state import batch_time, first_occurrences
@@ -68,14 +69,24 @@ class RuleMembers(ActivityJob):
         return devices.withColumn("before", F.filter("seen", lambda signal: signal["time"] != batch_time()))
 
     def to_store(self, changes: DataFrame) -> DataFrame:
-        devices = changes.join(self._standing, "scode", "left")
-
-        def memberships(signals: str) -> DataFrame:
-            codes = code_set(F.concat(F.col(signals)["segment"], F.coalesce("standing", text_array([]))))
-            profiles = devices.where(F.size(signals) > 0).select("day", "scode", codes.alias("segment_list"))
-            return self._matcher.matches(profiles)
+        """The memberships that begin with this batch: those that match what is `seen`, but not what was `before`.
 
-        return memberships("seen").subtract(memberships("before"))
+        Both are matched in one pass, and compared in the partitions in which the join has put each device.
+        """
+        devices = changes.join(self._standing, "scode", "left")
+        both = F.stack(F.lit(2), F.lit(False), "before", F.lit(True), "seen").alias("with_batch", "signals")
+        moments = devices.select("day", "scode", "standing", both).where(F.size("signals") > 0)
+        codes = code_set(F.concat(F.col("signals")["segment"], F.coalesce("standing", text_array([]))))
+        matches = self._matcher.matches(moments.select("day", "scode", "with_batch", codes.alias("segment_list")))
+        # With the day first, the table's writer needs no sort of its own.
+        earliest_first = Window.partitionBy("day", "scode", "custom_segment").orderBy("with_batch")
+        earliest = matches.withColumn("place", F.row_number().over(earliest_first)).where(F.col("place") == 1)
+        return earliest.where("with_batch").select("day", "scode", "custom_segment")
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        # The batch is held in the order of the fixed side, so no task has to sort both devices and their matches.
+        by_device = changes.repartition(shuffle_partitions(self.spark), "scode").sortWithinPartitions("scode")
+        super()._store(by_device, batch_id)
 
 
 class LatestLocations(StreamJob):

@@ -121,6 +121,26 @@ def test_an_all_of_rule_is_completed_across_batches_but_not_across_days(spark, c
     }
 
 
+def test_a_membership_is_stored_once_despite_nulls_and_repeats(spark, consume, dictionary):
+    either = code_rule("either", ["3041", "3042", None, "s"])
+    rules = [either, either, code_rule("either", ["3041", "3043"], "and"), code_rule("mixed", ["3042", "t"], "and")]
+    rules += [code_rule(None, ["3041"]), code_rule("no codes", None, "and")]
+    first = (ONE, {1: 1}, {1: None}, "20230730")
+    deliveries = [
+        [first, first, (None, {1: 1}, None, "20230730"), (TWO, None, {}, "20230730")],
+        [first],
+        [(ONE, {2: 1, 3: 1}, None, "20230730"), (TWO, {2: 1}, None, "20230730"), (adid(3), None, None, "20230730")],
+    ]
+    lists = [(TWO, ["s"]), (TWO, ["s", "t", None]), (TWO, None), (None, ["s"])]
+    standing = literal_table(spark, lists, "scode string, segment_list array<string>")
+    assert consume(RuleMembers, deliveries, dictionary, standing, table(spark, "segment_rules", rules)) == {
+        ("20230730", ONE, "either"),
+        ("20230730", ONE, None),
+        ("20230730", TWO, "either"),
+        ("20230730", TWO, "mixed"),
+    }
+
+
 def test_a_newer_snapshot_retires_older_ones_for_good(consume):
     deliveries = [
         [("retired", "1", "1", "20230715"), ("future", "1", "1", "20230802")],
