@@ -7,12 +7,13 @@ D-1, which feeds profile day D. Exactly those days are published again, oldest f
 import logging
 from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audiloom.functions.days import parse_day, shift_day
 from audiloom.operators.audiences import evaluation_day, membership_day
 from audiloom.operators.frames import union_all
+from audiloom.operators.profiles import held_codes
 from audiloom.operators.rules import active_rules
 from audiloom.operators.snapshots import snapshot_days
 from audiloom.operators.stored_queries import run_query_rules
@@ -33,6 +34,7 @@ def repair_late_input(job: DailyJob, late: LateDays) -> DataFrame:
     """Publish again what depends on the `late` days of each table, which the job's inputs now hold.
 
     Returns the corrections as (output, day, scode, segment, action), where the action is 'add' or 'remove'.
+    They are stored, so the replaced releases may be deleted once this has returned.
     Repairing again changes nothing, so a repair that was interrupted is simply repeated.
     """
     if unknown := late.keys() - DEVICE_ID_COLUMNS.keys():
@@ -51,7 +53,7 @@ def repair_late_input(job: DailyJob, late: LateDays) -> DataFrame:
             balances.append(_republish(job, PROFILES, run_date, job.publish_profiles, run_date))
     net = union_all(balances).groupBy("output", "day", "scode", "segment").agg(F.sum("balance").alias("balance"))
     action = F.when(F.col("balance") > 0, "add").otherwise("remove")
-    return net.where(F.col("balance") != 0).withColumn("action", action).drop("balance")
+    return materialize(net.where(F.col("balance") != 0).withColumn("action", action).drop("balance"), "corrections")
 
 
 def before_arrival(inputs: Inputs, late: LateDays) -> Inputs:
@@ -83,14 +85,34 @@ def _queries_differ(job: DailyJob, late: LateDays, run_date: str) -> bool:
 
 
 def _republish(job: DailyJob, table: Table, day: str, step: Callable[[str], object], run_date: str) -> DataFrame:
-    """Run a step again, and give the day's holdings from before with balance -1 and from after with balance 1."""
-    output, code = ("members", F.col("custom_segment")) if table == MEMBERS else ("profiles", F.explode("segment_list"))
+    """Run a step again, and give the day's holdings from before with balance -1 and from after with balance 1.
 
-    def holdings(balance: int) -> DataFrame:
-        stored = job.warehouse.read_day(table, day).select("day", "scode", code.alias("segment"))
-        return stored.withColumns({"output": F.lit(output), "balance": F.lit(balance)})
-
-    before = materialize(holdings(-1), "before-repair")
+    Publishing leaves the replaced files as they are, so both releases are read where they are stored.
+    """
+    before = job.warehouse.read_day(table, day).withColumn("balance", F.lit(-1))
     step(run_date)
     log.info("published day %s of %s again", day, table.name)
-    return before.unionByName(materialize(holdings(1), "after-repair"))
+    both = before.unionByName(job.warehouse.read_day(table, day).withColumn("balance", F.lit(1)))
+    if table == PROFILES:
+        return _changed_holdings(both).withColumn("output", F.lit("profiles"))
+    holdings = both.select("day", "scode", F.col("custom_segment").alias("segment"), "balance")
+    return holdings.withColumn("output", F.lit("members"))
+
+
+def _changed_holdings(profiles: DataFrame) -> DataFrame:
+    """(day, scode, segment, balance) for the profiles of two releases, without the codes that a device has kept.
+
+    Lists are compared whole, so an unchanged code never becomes a row. A device that has some code twice in one
+    release passes on all its codes, since only their sum tells what is left.
+    """
+
+    def codes(balance: int) -> Column:
+        return F.flatten(F.collect_list(F.when(F.col("balance") == balance, F.col("segment_list"))))
+
+    devices = profiles.groupBy("scode", "day").agg(codes(-1).alias("before"), codes(1).alias("after"))
+    before, after = F.col("before"), F.col("after")
+    no_repeats = (F.array_distinct(before) == before) & (F.array_distinct(after) == after)
+    lost = F.when(no_repeats, F.array_except(before, after)).otherwise(before)
+    gained = F.when(no_repeats, F.array_except(after, before)).otherwise(after)
+    sides = F.stack(F.lit(2), F.lit(-1), lost, F.lit(1), gained).alias("balance", "segment_list")
+    return held_codes(devices.where(before != after).select("day", "scode", sides))

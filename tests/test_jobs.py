@@ -7,6 +7,8 @@ from audiloom.plans import authoring, delivery, intake
 from audiloom.plans.daily import DailyJob
 from audiloom.plans.repair import before_arrival, repair_late_input
 from audiloom.sources import schemas
+from audiloom.sources.literals import literal_table
+from audiloom.sources.scratch import materialize
 from audiloom.sources.warehouse import UnpublishedDayError
 from tests.builders import (
     adid,
@@ -79,6 +81,38 @@ def test_a_repair_follows_late_events_through_the_loop_and_touches_no_other_day(
     assert [len(job.warehouse.superseded(stored)) for stored in tables] == [0, 2, 2]
 
 
+def test_a_repair_stores_only_its_corrections_and_they_outlive_the_replaced_days(job, monkeypatch):
+    late, stored = {"commerce_events": ["20230726"]}, []
+
+    def recording(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr("audiloom.plans.repair.materialize", recording)
+    replace(job, inputs=before_arrival(job.inputs, late)).run("20230728")
+    corrections = repair_late_input(job, late)
+    for published in (schemas.MEMBERS, schemas.PROFILES):
+        job.warehouse.forget_history(published)
+        job.warehouse.remove_own_superseded(published)
+    assert rows_of(corrections, "output", "scode", "action") == {("members", BUYER, "add"), ("profiles", BUYER, "add")}
+    assert [rows.count() for rows in stored] == [2]
+
+
+def test_a_repair_counts_null_and_repeated_holdings_of_the_replaced_day(spark, job):
+    job.publish_dictionary("20230728")
+    job.publish_memberships("20230728")
+    lists = [(READER, ["10", "x", "x"]), (READER, ["10"]), (BUYER, [None]), (None, ["y"]), ("a", None), ("b", [])]
+    profiles = literal_table(spark, [(*row, "20230728", "adid") for row in lists], schemas.PROFILES.schema)
+    job.warehouse.replace_day(schemas.PROFILES, "20230728", profiles)
+    assert rows_of(repair_late_input(job, {"persona": ["20230701"]}), "scode", "segment", "action") == {
+        (READER, "10", "remove"),
+        (READER, "x", "remove"),
+        (BUYER, None, "remove"),
+        (BUYER, "buyers", "add"),
+        (None, "y", "remove"),
+    }
+
+
 def test_a_rerun_mends_a_half_written_day_and_doubles_nothing(spark, job):
     tables = (schemas.DICTIONARY, schemas.MEMBERS, schemas.PROFILES)
     job.publish_dictionary("20230728")
