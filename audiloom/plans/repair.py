Look for affected stored queries once in late_input_repair

Symptom: late_input_repair read the stored queries twice for each membership day it examined, even when no text named a late table. Until the previous commit it also copied every holding of each repaired day to scratch, before and after.
Evidence: On the small input, with neither change: 7,724,882 rows read, 156 scans, 154 stages, 513 tasks, 55 MB shuffled, 1,176,693 rows written and 34 MB in the largest task. The copies were 843,903 rows; the search for affected queries took 4 scans and 4 stages.
Fix: Check once whether any active text names a late table, and compare query results day by day only if one does. The previous commit compares the two releases where they are stored and keeps only the corrections.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1350 -> 1490 s, shuffle 6.14 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 4.49 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 6217 -> 4794 s, shuffle 36.11 -> 24.50 GB, spill 6.61 -> 0.15 GB, read 30.25 -> 26.58 GB, longest task 51 -> 16 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 2595 -> 1459 s, shuffle 6.06 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.31 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 470 -> 134 MB.

@@ -43,10 +43,11 @@ def repair_late_input(job: DailyJob, late: LateDays) -> DataFrame:
         parse_day(day)
     member_days, profile_days = (set(job.warehouse.published_days(table)) for table in (MEMBERS, PROFILES))
     stale_profiles = _runs_reading(job, late, sorted(profile_days))
+    queries = _queries_naming(job, late)
     balances = [literal_table(job.inputs.spark, [], _BALANCES)]
     for run_date in sorted(profile_days | {shift_day(day, 1) for day in member_days}):
-        day = membership_day(run_date)
-        if day in member_days and (evaluation_day(run_date) in stale_profiles or _queries_differ(job, late, run_date)):
+        day, reads_stale = membership_day(run_date), evaluation_day(run_date) in stale_profiles
+        if day in member_days and (reads_stale or _queries_differ(job, late, queries, run_date)):
             balances.append(_republish(job, MEMBERS, day, job.publish_memberships, run_date))
             stale_profiles |= {run_date} & profile_days
         if run_date in stale_profiles:
@@ -71,11 +72,18 @@ def _runs_reading(job: DailyJob, late: LateDays, run_dates: list[str]) -> set[st
     return {run_date for name in sources for run_date, day in days_read[name].items() if day in late[name]}
 
 
-def _queries_differ(job: DailyJob, late: LateDays, run_date: str) -> bool:
-    """Whether stored SQL is affected. It may read any day, so texts that name a late table are run both ways."""
-    inputs = with_registered_rules(job.inputs, job.warehouse)
+def _queries_naming(job: DailyJob, late: LateDays) -> DataFrame | None:
+    """The active query rules of any date whose text names a late table, or None if there are none."""
     names_table = F.arrays_overlap(F.split(F.lower("query"), r"\W+"), F.lit(list(late)).cast("array<string>"))
-    rules = active_rules(inputs["query_rules"], run_date).where(names_table)
+    rules = active_rules(with_registered_rules(job.inputs, job.warehouse)["query_rules"]).where(names_table)
+    return None if rules.isEmpty() else rules
+
+
+def _queries_differ(job: DailyJob, late: LateDays, queries: DataFrame | None, run_date: str) -> bool:
+    """Whether stored SQL is affected. It may read any day, so `queries`, which name a late table, are run both ways."""
+    if queries is None:
+        return False
+    inputs, rules = with_registered_rules(job.inputs, job.warehouse), active_rules(queries, run_date)
     with scratch_scope():
         then, now = (
             run_query_rules(rules, each, evaluation_day(run_date)).members()

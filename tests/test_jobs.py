@@ -1,8 +1,10 @@
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from audiloom.operators.stored_queries import run_query_rules
 from audiloom.plans import authoring, delivery, intake
 from audiloom.plans.daily import DailyJob
 from audiloom.plans.repair import before_arrival, repair_late_input
@@ -113,6 +115,21 @@ def test_a_repair_counts_null_and_repeated_holdings_of_the_replaced_day(spark, j
     }
 
 
+def test_a_repair_compares_stored_queries_only_if_one_names_a_late_table(spark, job):
+    rules = [query_rule("buyers", BUYERS)] * 2 + [query_rule("no text", None), query_rule(None, "FROM persona")]
+    job = replace(job, inputs=job.inputs.replacing(query_rules=table(spark, "query_rules", rules)))
+    late = {"persona": ["20230701"]}
+    early = replace(job, inputs=before_arrival(job.inputs, late))
+    early.publish_memberships("20230728")
+    with patch("audiloom.plans.repair.run_query_rules", wraps=run_query_rules) as runs:
+        assert repair_late_input(job, late).isEmpty()
+    assert not runs.called
+
+    authoring.register_query_audience(job.warehouse, job.inputs, "known", "SELECT scode FROM Persona", "20230729")
+    early.publish_memberships("20230729")
+    assert rows_of(repair_late_input(job, late)) == {("members", "20230728", READER, "known", "add")}
+
+
 def test_a_rerun_mends_a_half_written_day_and_doubles_nothing(spark, job):
     tables = (schemas.DICTIONARY, schemas.MEMBERS, schemas.PROFILES)
     job.publish_dictionary("20230728")
