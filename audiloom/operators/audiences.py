@@ -26,11 +26,15 @@ def run_active_queries(inputs: Inputs, run_date: str) -> QueryRuleRun:
     return run_query_rules(active_rules(inputs["query_rules"], run_date), inputs, evaluation_day(run_date))
 
 
-def build_memberships(inputs: Inputs, profiles: DataFrame, run_date: str) -> tuple[DataFrame, list[RuleOutcome]]:
+def build_memberships(inputs: Inputs, profiles: DataFrame | None, run_date: str) -> tuple[DataFrame, list[RuleOutcome]]:
     """The members of all active rules, and the query rules that were rejected.
 
-    `profiles` are the stored ones of the evaluation day.
+    `profiles` are the stored ones of the evaluation day, or None if there is no such day. Code-list rules
+    then match nobody, so they are not indexed.
     """
+    if profiles is None:
+        queries = run_active_queries(inputs, run_date)
+        return queries.members(), queries.rejected
     matches, rejected = rule_matches(inputs, profiles, run_date, stored=True)
     return matches.distinct(), rejected
 

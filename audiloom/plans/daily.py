@@ -49,33 +49,37 @@ class DailyJob:
     signal_policy: SignalPolicy = SignalPolicy()
     audited: bool = False
 
-    def run(self, run_date: str) -> list[RuleOutcome]:
+    def run(self, run_date: str, dictionary_from: str | None = None) -> list[RuleOutcome]:
         """Run all steps for one date. Returns the query rules that were rejected."""
         parse_day(run_date)
-        self.publish_dictionary(run_date)
+        self.publish_dictionary(run_date, dictionary_from)
         rejected = self.publish_memberships(run_date)
         self.publish_profiles(run_date)
         log.info("finished the run for %s", run_date)
         return rejected
 
     def backfill(self, first_date: str, last_date: str, reset: bool = False) -> dict[str, list[RuleOutcome]]:
-        """Run a range of dates in order, since each feeds later ones. `reset` starts from empty tables."""
+        """Run a range of dates in order, since each feeds later ones. `reset` starts from empty tables.
+
+        The dictionary does not depend on the date, so the taxonomies are read and merged for the first one only.
+        """
         run_dates = day_range(first_date, last_date)
         if reset:
             for table in (DICTIONARY, MEMBERS, PROFILES):
                 self.warehouse.reset(table)
-        return {run_date: self.run(run_date) for run_date in run_dates}
+        return {date: self.run(date, dictionary_from=None if date == first_date else first_date) for date in run_dates}
 
-    def publish_dictionary(self, run_date: str) -> None:
-        """Step 1: merge the taxonomies."""
-        self.warehouse.replace_day(DICTIONARY, run_date, self._entries)
+    def publish_dictionary(self, run_date: str, dictionary_from: str | None = None) -> None:
+        """Step 1: merge the taxonomies, or take the entries of the published day `dictionary_from`."""
+        entries = self.warehouse.read_day(DICTIONARY, dictionary_from) if dictionary_from else self._entries
+        self.warehouse.replace_day(DICTIONARY, run_date, entries)
 
     def publish_memberships(self, run_date: str) -> list[RuleOutcome]:
         """Step 2: evaluate the active rules. Returns the query rules that were rejected.
 
         On the first two days there are no profiles to read yet, and code-list rules match nobody.
         """
-        profiles = self.warehouse.read_day(PROFILES, evaluation_day(run_date), missing_ok=True)
+        profiles = self._stored_profiles(evaluation_day(run_date))
         inputs = with_registered_rules(self.inputs, self.warehouse)
         with scratch_scope():
             members, rejected = build_memberships(inputs, profiles, run_date)
@@ -94,6 +98,11 @@ class DailyJob:
             elif reason := offer_profiles(self.warehouse, run_date, profiles):
                 raise HeldDayError(f"the profiles of {run_date} are held: {reason}")
 
+    def _stored_profiles(self, day: str) -> DataFrame | None:
+        """None for a day that was never begun or has been undone. An unfinished or expired day is refused."""
+        profiles = self.warehouse.read_day(PROFILES, day, missing_ok=True)
+        return profiles if day in self.warehouse.published_days(PROFILES) else None
+
     @cached_property
     def _entries(self) -> DataFrame:
         return build_dictionary(self.inputs, self.category_edition, self.target_policy)

@@ -4,6 +4,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from audiloom.operators.rules import RuleMatcher
 from audiloom.operators.stored_queries import run_query_rules
 from audiloom.plans import authoring, delivery, intake
 from audiloom.plans.daily import DailyJob
@@ -63,6 +64,22 @@ def test_audiences_and_profiles_feed_each_other_with_a_lag_of_two_days(spark, jo
     assert [[rule.custom_segment for rule in rules] for rules in rejected.values()] == [["broken"]] * 3
 
 
+def test_a_backfill_reads_the_taxonomies_once_and_gives_every_day_the_same_entries(spark, warehouse):
+    brand = (1, "7", "407", "Brand", "brand", "", "yes")
+    brands = materialize(table(spark, "brands", [brand, brand, (2, *[None] * 6)]), "brands")
+    job = DailyJob(inputs_of(spark).replacing(brands=brands), warehouse)
+    warehouse.replace_day(schemas.DICTIONARY, "20230728", dictionary_of(spark, entry("stale")))
+    with patch.object(warehouse, "replace_day", wraps=warehouse.replace_day) as writes:
+        job.backfill("20230728", "20230729")
+    written = [call.args[2] for call in writes.call_args_list if call.args[0] == schemas.DICTIONARY]
+    assert [set(brands.inputFiles()) <= set(rows.inputFiles()) for rows in written] == [True, False]
+
+    job.publish_dictionary("20230730")
+    days = (warehouse.read_day(schemas.DICTIONARY, day) for day in ("20230728", "20230729", "20230730"))
+    first, copied, merged = (bag(day.drop("day")) for day in days)
+    assert first == copied == merged
+
+
 def test_a_rule_that_fails_on_the_data_does_not_stop_the_run(spark, job):
     rules = [query_rule("buyers", BUYERS), query_rule("bad", f"{BUYERS}\nAND xpath_string(price, 'a') = 'x'")]
     job = replace(job, inputs=job.inputs.replacing(query_rules=table(spark, "query_rules", rules)))
@@ -146,6 +163,27 @@ def test_a_rerun_mends_a_half_written_day_and_doubles_nothing(spark, job):
     assert [bag(job.warehouse.read(stored)) for stored in tables] == first
 
 
+def test_code_rules_are_indexed_only_when_there_is_a_profile_day_to_match(spark, job):
+    events = table(spark, "commerce_events", [event(device, day="20230726") for device in (BUYER, BUYER, None, "-")])
+    job = replace(job, inputs=job.inputs.replacing(commerce_events=events))
+    buyers = [(BUYER, "20230727", "buyers", "adid"), ("-", "20230727", "buyers", None)]
+    with patch("audiloom.operators.audiences.RuleMatcher", wraps=RuleMatcher) as matcher:
+        assert [rule.custom_segment for rule in job.publish_memberships("20230728")] == ["broken"]
+        assert sorted(job.warehouse.read(schemas.MEMBERS).collect()) == sorted(buyers)
+        assert not matcher.called
+
+        job.warehouse.replace_day(schemas.PROFILES, "20230726", profiles_of(spark, {READER: ["10"]}))
+        job.publish_memberships("20230728")
+        assert rows_of(job.warehouse.read(schemas.MEMBERS), "scode") == {BUYER, "-", READER}
+        assert matcher.call_count == 1
+
+
+def test_memberships_are_not_built_on_a_half_written_profile_day(spark, job):
+    job.warehouse.append(schemas.PROFILES, profiles_of(spark, {READER: ["10"]}, "20230726"))
+    with pytest.raises(UnpublishedDayError):
+        job.publish_memberships("20230728")
+
+
 def test_withdrawing_every_rule_empties_the_day(spark, job):
     job.publish_memberships("20230728")
     assert not job.warehouse.read(schemas.MEMBERS).isEmpty()
