@@ -14,7 +14,7 @@ from audiloom.functions.days import has_day, in_days_up_to
 from audiloom.functions.identity import device_id_type, is_eligible, is_excluded
 from audiloom.operators.dictionary import code_exposure
 from audiloom.operators.frames import broadcast_if_small
-from audiloom.operators.signals import SignalPolicy, activity_codes, exposed_signals, source_codes
+from audiloom.operators.signals import SignalPolicy, SourceDays, activity_codes, exposed_signals, source_codes
 from audiloom.sources.inputs import Inputs
 
 
@@ -24,13 +24,15 @@ def build_profiles(
     run_date: str,
     members: DataFrame | None = None,
     policy: SignalPolicy = SignalPolicy(),
+    days_read: SourceDays | None = None,
 ) -> DataFrame:
     """The profiles of one run date: every eligible device with its exposed codes and its audiences.
 
     `members` are (scode, custom_segment) rows; audience codes need no dictionary entry. Ids and codes are
     filtered where they are read, so device rows are shuffled once, and only those that end up in a profile.
     """
-    signals = exposed_signals(source_codes(inputs, run_date, policy=policy), dictionary).select("scode", "segment")
+    codes = source_codes(inputs, run_date, policy=policy, days_read=days_read)
+    signals = exposed_signals(codes, dictionary).select("scode", "segment")
     if members is not None:
         signals = signals.unionByName(audience_signals(members))
     return collect_profiles(signals, run_date)

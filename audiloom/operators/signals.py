@@ -5,6 +5,7 @@ Every source is first brought into one shape, its source codes: (day, source, or
 null code, so that its device is not lost. A join with the dictionary then turns source codes into segments.
 """
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +28,8 @@ LOOKUP_KEY = ["namespace", "code"]
 UNKNOWN_ADDRESS = "0"
 PARTIAL_PERSONA = "partial_persona"
 
+SourceDays = dict[str, dict[str, str]]
+
 
 @dataclass(frozen=True)
 class SignalPolicy:
@@ -86,11 +89,21 @@ def carrier_codes(carriers: DataFrame) -> DataFrame:
     return _one_row_per_code(carriers, "carriers", F.array("pred_carrier"), CARRIER_NAMESPACE)
 
 
-def source_codes(inputs: Inputs, *run_dates: str, policy: SignalPolicy = SignalPolicy()) -> DataFrame:
+def source_days(inputs: Inputs, sources: Collection[str], run_dates: Sequence[str]) -> SourceDays:
+    """For each source, the day that each run date reads of it, if any. One search serves all the dates."""
+    days_read = snapshot_days({name: inputs[name] for name in sources if name in SNAPSHOT_TABLES}, run_dates)
+    if "activity" in sources:
+        days_read["activity"] = {run_date: shift_day(run_date, -1) for run_date in run_dates}
+    return days_read
+
+
+def source_codes(
+    inputs: Inputs, *run_dates: str, policy: SignalPolicy = SignalPolicy(), days_read: SourceDays | None = None
+) -> DataFrame:
     """All that the given runs read: the activity of the day before each, and the snapshots in force on it.
 
     A snapshot that serves several runs is read once. The added column `runs` has bit i set in the rows that
-    the i-th run date reads.
+    the i-th run date reads. A caller that has the `source_days` of these dates passes them as `days_read`.
     """
     readers = {
         "activity": partial(activity_codes, policy=policy),
@@ -99,13 +112,12 @@ def source_codes(inputs: Inputs, *run_dates: str, policy: SignalPolicy = SignalP
         "predictions": prediction_codes,
         "carriers": carrier_codes,
     }
-    days_read = snapshot_days({name: inputs[name] for name in policy.sources if name in SNAPSHOT_TABLES}, run_dates)
-    days_read["activity"] = {run_date: shift_day(run_date, -1) for run_date in run_dates}
+    days_read = days_read or source_days(inputs, policy.sources, run_dates)
 
     def read(source: str) -> DataFrame:
-        day, days = F.col("day"), days_read[source]
-        codes = readers[source](inputs[source].where(day.isin(sorted(set(days.values())))))
-        return codes.withColumn("runs", day_bits(day, [days.get(run_date) for run_date in run_dates]))
+        day, days = F.col("day"), [days_read[source].get(run_date) for run_date in run_dates]
+        codes = readers[source](inputs[source].where(day.isin(sorted(set(days) - {None}))))
+        return codes.withColumn("runs", day_bits(day, days))
 
     return union_all(map(read, policy.sources))
 

@@ -21,7 +21,7 @@ from audiloom.operators.categories import PINNED_EDITION
 from audiloom.operators.dictionary import build_dictionary
 from audiloom.operators.frames import union_all
 from audiloom.operators.profiles import build_profiles
-from audiloom.operators.signals import SignalPolicy
+from audiloom.operators.signals import SignalPolicy, SourceDays, source_days
 from audiloom.operators.stored_queries import RuleOutcome
 from audiloom.operators.targets import TargetPolicy
 from audiloom.plans.authoring import with_registered_rules
@@ -49,12 +49,14 @@ class DailyJob:
     signal_policy: SignalPolicy = SignalPolicy()
     audited: bool = False
 
-    def run(self, run_date: str, dictionary_from: str | None = None) -> list[RuleOutcome]:
+    def run(
+        self, run_date: str, dictionary_from: str | None = None, days_read: SourceDays | None = None
+    ) -> list[RuleOutcome]:
         """Run all steps for one date. Returns the query rules that were rejected."""
         parse_day(run_date)
         self.publish_dictionary(run_date, dictionary_from)
         rejected = self.publish_memberships(run_date)
-        self.publish_profiles(run_date)
+        self.publish_profiles(run_date, days_read=days_read)
         log.info("finished the run for %s", run_date)
         return rejected
 
@@ -62,12 +64,14 @@ class DailyJob:
         """Run a range of dates in order, since each feeds later ones. `reset` starts from empty tables.
 
         The dictionary does not depend on the date, so the taxonomies are read and merged for the first one only.
+        The snapshots in force are looked up once for the whole range.
         """
         run_dates = day_range(first_date, last_date)
         if reset:
             for table in (DICTIONARY, MEMBERS, PROFILES):
                 self.warehouse.reset(table)
-        return {date: self.run(date, dictionary_from=None if date == first_date else first_date) for date in run_dates}
+        days_read = source_days(self.inputs, self.signal_policy.sources, run_dates) if run_dates else None
+        return {date: self.run(date, None if date == first_date else first_date, days_read) for date in run_dates}
 
     def publish_dictionary(self, run_date: str, dictionary_from: str | None = None) -> None:
         """Step 1: merge the taxonomies, or take the entries of the published day `dictionary_from`."""
@@ -86,12 +90,15 @@ class DailyJob:
             self.warehouse.replace_day(MEMBERS, membership_day(run_date), without_opt_outs(members, self.warehouse))
         return rejected
 
-    def publish_profiles(self, run_date: str, with_audiences: bool = True) -> None:
-        """Step 3: merge the signals. Refuses to run unless the days that it builds on are fully published."""
+    def publish_profiles(self, run_date: str, with_audiences: bool = True, days_read: SourceDays | None = None) -> None:
+        """Step 3: merge the signals. Refuses to run unless the days that it builds on are fully published.
+
+        `days_read` are the `source_days` of some dates that include this one, if they are known already.
+        """
         dictionary = self.warehouse.read_day(DICTIONARY, run_date)
         members = self.warehouse.read_day(MEMBERS, membership_day(run_date)) if with_audiences else None
         with scratch_scope():
-            profiles = build_profiles(self.inputs, dictionary, run_date, members, self.signal_policy)
+            profiles = build_profiles(self.inputs, dictionary, run_date, members, self.signal_policy, days_read)
             profiles = without_opt_outs(profiles, self.warehouse)
             if not self.audited:
                 self.warehouse.replace_day(PROFILES, run_date, profiles)

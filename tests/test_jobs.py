@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from audiloom.operators.rules import RuleMatcher
+from audiloom.operators.snapshots import snapshot_days
 from audiloom.operators.stored_queries import run_query_rules
 from audiloom.plans import authoring, delivery, intake
 from audiloom.plans.daily import DailyJob
@@ -80,6 +81,24 @@ def test_a_backfill_reads_the_taxonomies_once_and_gives_every_day_the_same_entri
     assert first == copied == merged
 
 
+def test_a_backfill_looks_up_the_snapshots_once_and_each_date_reads_its_own(spark, warehouse):
+    old = [(READER, [10], [], "20230101")] * 2 + [(None, [10], [], "20230101"), (BUYER, None, [10], "20230101")]
+    inputs = inputs_of(
+        spark,
+        targets=[(10, "IC_books", "Books", "IC")],
+        persona=[*old, (BUYER, [10, None], [], "20230729"), (adid(3), [10], [], "20230730")],
+        predictions=[(adid(4), [10], "20230729"), (adid(5), [], "20230729")],
+    )
+    with patch("audiloom.operators.signals.snapshot_days", wraps=snapshot_days) as searches:
+        DailyJob(inputs, warehouse).backfill("20230728", "20230729")
+    assert searches.call_count == 1
+    assert rows_of(warehouse.read(schemas.PROFILES), "day", "scode", "segment_list") == {
+        ("20230728", READER, ("10",)),
+        ("20230729", BUYER, ("10",)),
+        ("20230729", adid(4), ("10",)),
+    }
+
+
 def test_a_rule_that_fails_on_the_data_does_not_stop_the_run(spark, job):
     rules = [query_rule("buyers", BUYERS), query_rule("bad", f"{BUYERS}\nAND xpath_string(price, 'a') = 'x'")]
     job = replace(job, inputs=job.inputs.replacing(query_rules=table(spark, "query_rules", rules)))
