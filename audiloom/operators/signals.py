@@ -122,13 +122,20 @@ def source_codes(
     return union_all(map(read, policy.sources))
 
 
-def translated_signals(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
+def code_translations(dictionary: DataFrame) -> DataFrame:
+    """The part of the `exposed_lookup` for source codes that are not global already."""
+    return exposed_lookup(dictionary).where(F.col("namespace") != GLOBAL_NAMESPACE)
+
+
+def translated_signals(codes: DataFrame, dictionary: DataFrame, translations: DataFrame | None = None) -> DataFrame:
     """Source codes turned into `segment`, for every id and with hidden and unknown global codes left in.
 
-    `segment` is null where a row had no code, or a code that no exposed entry translates.
+    `segment` is null where a row had no code, or a code that no exposed entry translates. A caller that
+    translates many times passes the dictionary's `code_translations`, stored and ready to join, as `translations`.
     """
+    if translations is None:
+        translations = broadcast_if_small(code_translations(dictionary))
     is_global = F.col("namespace") == GLOBAL_NAMESPACE
-    translations = broadcast_if_small(exposed_lookup(dictionary).where(~is_global))
     segment = F.when(is_global, F.nullif("code", F.lit(""))).otherwise(F.col("segment"))
     joined = codes.where(F.col("scode").isNotNull()).join(translations, LOOKUP_KEY, "left")
     return joined.withColumn("segment", segment).drop(*LOOKUP_KEY)

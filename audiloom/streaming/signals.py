@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from audiloom.functions.codes import code_set, collect_codes, text_array
 from audiloom.functions.identity import device_id_type, is_eligible
+from audiloom.operators.frames import broadcast_if_small
 from audiloom.operators.rules import RuleMatcher
-from audiloom.operators.signals import activity_codes, location_codes, translated_signals
+from audiloom.operators.signals import activity_codes, code_translations, location_codes, translated_signals
 from audiloom.session import shuffle_partitions
 from audiloom.sources.folders import Folder
+from audiloom.sources.scratch import materialize
 from audiloom.streaming.job import StreamJob
 from audiloom.streaming.state import batch_time, first_occurrences
 from audiloom.streaming.tables import BatchTable, KeyedTable
@@ -22,10 +24,12 @@ class ActivityJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dictionary: DataFrame):
         super().__init__(spark, folder)
         self._dictionary = dictionary
+        # A stream runs the fixed side of a join anew for every batch, so that side is built and measured here.
+        self._translations = broadcast_if_small(materialize(code_translations(dictionary), "code-translations"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        signals = translated_signals(activity_codes(arrivals.where(is_eligible(F.col("deviceid")))), self._dictionary)
-        return signals.select("day", "scode", "segment")
+        codes = activity_codes(arrivals.where(is_eligible(F.col("deviceid"))))
+        return translated_signals(codes, self._dictionary, self._translations).select("day", "scode", "segment")
 
 
 class ActivityProfiles(ActivityJob):
