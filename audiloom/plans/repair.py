@@ -6,6 +6,7 @@ D-1, which feeds profile day D. Exactly those days are published again, oldest f
 
 import logging
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,13 @@ from audiloom.operators.audiences import evaluation_day, membership_day
 from audiloom.operators.frames import union_all
 from audiloom.operators.profiles import held_codes
 from audiloom.operators.rules import active_rules
-from audiloom.operators.snapshots import snapshot_days
+from audiloom.operators.signals import SourceDays, source_days
 from audiloom.operators.stored_queries import run_query_rules
 from audiloom.plans.authoring import with_registered_rules
 from audiloom.plans.daily import DailyJob
 from audiloom.sources.inputs import Inputs
 from audiloom.sources.literals import literal_table
-from audiloom.sources.schemas import DEVICE_ID_COLUMNS, MEMBERS, PROFILES, SNAPSHOT_TABLES, Table
+from audiloom.sources.schemas import DEVICE_ID_COLUMNS, MEMBERS, PROFILES, Table
 from audiloom.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,9 @@ def repair_late_input(job: DailyJob, late: LateDays) -> DataFrame:
     for day in (day for days in late.values() for day in days):
         parse_day(day)
     member_days, profile_days = (set(job.warehouse.published_days(table)) for table in (MEMBERS, PROFILES))
-    stale_profiles = _runs_reading(job, late, sorted(profile_days))
+    sources = job.signal_policy.sources
+    days_read = source_days(job.inputs, late.keys() & sources, sorted(profile_days)) if profile_days else {}
+    stale_profiles = _runs_reading(late, days_read)
     queries = _queries_naming(job, late)
     balances = [literal_table(job.inputs.spark, [], _BALANCES)]
     for run_date in sorted(profile_days | {shift_day(day, 1) for day in member_days}):
@@ -51,7 +54,11 @@ def repair_late_input(job: DailyJob, late: LateDays) -> DataFrame:
             balances.append(_republish(job, MEMBERS, day, job.publish_memberships, run_date))
             stale_profiles |= {run_date} & profile_days
         if run_date in stale_profiles:
-            balances.append(_republish(job, PROFILES, run_date, job.publish_profiles, run_date))
+            # The other sources are looked up at the first stale day, for it and all that may follow.
+            remaining = sorted(date for date in profile_days if date >= run_date)
+            days_read |= source_days(job.inputs, sources - days_read.keys(), remaining)
+            publish = partial(job.publish_profiles, days_read=days_read)
+            balances.append(_republish(job, PROFILES, run_date, publish, run_date))
     net = union_all(balances).groupBy("output", "day", "scode", "segment").agg(F.sum("balance").alias("balance"))
     action = F.when(F.col("balance") > 0, "add").otherwise("remove")
     return materialize(net.where(F.col("balance") != 0).withColumn("action", action).drop("balance"), "corrections")
@@ -62,14 +69,9 @@ def before_arrival(inputs: Inputs, late: LateDays) -> Inputs:
     return inputs.replacing(**{name: inputs[name].where(~F.col("day").isin(*days)) for name, days in late.items()})
 
 
-def _runs_reading(job: DailyJob, late: LateDays, run_dates: list[str]) -> set[str]:
+def _runs_reading(late: LateDays, days_read: SourceDays) -> set[str]:
     """The run dates whose profiles read a late day of activity, or a late snapshot."""
-    sources = [name for name in job.signal_policy.sources if name in late]
-    if not run_dates:
-        return set()
-    days_read = snapshot_days({name: job.inputs[name] for name in sources if name in SNAPSHOT_TABLES}, run_dates)
-    days_read["activity"] = {run_date: shift_day(run_date, -1) for run_date in run_dates}
-    return {run_date for name in sources for run_date, day in days_read[name].items() if day in late[name]}
+    return {run_date for name, days in days_read.items() for run_date, day in days.items() if day in late[name]}
 
 
 def _queries_naming(job: DailyJob, late: LateDays) -> DataFrame | None:

@@ -119,6 +119,22 @@ def test_a_repair_follows_late_events_through_the_loop_and_touches_no_other_day(
     assert [len(job.warehouse.superseded(stored)) for stored in tables] == [0, 2, 2]
 
 
+def test_a_repair_looks_up_each_snapshot_table_once_for_all_its_days(spark, warehouse):
+    inputs = inputs_of(
+        spark,
+        targets=[(10, "IC_books", "Books", "IC")],
+        persona=[(READER, [10], [], "20230728")] * 2 + [(None, [10], [], "20230728"), (BUYER, None, [], "20230728")],
+        predictions=[(adid(3), [10], "20230101"), (adid(4), [10, None], "20230729")],
+    )
+    job, late = DailyJob(inputs, warehouse), {"persona": ["20230728"]}
+    assert repair_late_input(job, late).isEmpty()
+    replace(job, inputs=before_arrival(inputs, late)).backfill("20230728", "20230729")
+    with patch("audiloom.operators.signals.snapshot_days", wraps=snapshot_days) as searches:
+        corrections = repair_late_input(job, late)
+    assert sorted(name for call in searches.call_args_list for name in call.args[0]) == sorted(schemas.SNAPSHOT_TABLES)
+    assert rows_of(corrections) == {("profiles", day, READER, "10", "add") for day in ("20230728", "20230729")}
+
+
 def test_a_repair_stores_only_its_corrections_and_they_outlive_the_replaced_days(job, monkeypatch):
     late, stored = {"commerce_events": ["20230726"]}, []
 
